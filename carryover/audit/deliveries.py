@@ -14,12 +14,12 @@ from carryover.functions import charsets
 from carryover.functions.dates import parse_mixed_date, print_seconds
 from carryover.functions.delimited import split_cells
 from carryover.functions.numbers import parse_money
-from carryover.functions.text import strip
+from carryover.functions.text import strip_sql
 from carryover.operators.aggregate import control_totals
 from carryover.operators.conform import conform_columns
 from carryover.sources import layouts
 from carryover.sources.drop_folder import route
-from carryover.sources.extracts import KEYWORDS, column_drift, column_rules, summarize_issues
+from carryover.sources.extracts import KEYWORDS, column_rules, summarize_issues
 from carryover.sources.source import Source
 
 # The destination's row size limit and the bytes that a row takes before any text. A cell takes
@@ -80,8 +80,8 @@ def report_column_drift(
     spark: SparkSession, data_dir: str, drop_folder: str | None = None
 ) -> DataFrame:
     """Report per file the declared columns that it lacks and its columns that will be dropped."""
-    source = Source(spark, data_dir)
-    return column_drift(source.extracts(drop_folder).inventory(), source.codes).drop("client_code")
+    extracts = Source(spark, data_dir).extracts(drop_folder)
+    return extracts.column_drift(extracts.inventory()).drop("client_code")
 
 
 def report_coercion_issues(
@@ -122,18 +122,21 @@ def profile_row_width(
     limit: int = ROW_LIMIT,
 ) -> DataFrame:
     """Find per file the records that could exceed the destination's row size, without a shuffle."""
-
-    def cell_sizes(record):
-        populated = F.filter(split_cells(record, F.col("damaged")), lambda cell: strip(cell) != "")
-        return F.transform(populated, lambda cell: F.least(2 * F.length(cell), F.lit(CELL_POINTER_BYTES)))
-
-    files = Source(spark, data_dir).extracts(drop_folder).split()
-    widths = f"transform(sizes, cells -> aggregate(cells, {floor}, (width, cell) -> width + cell))"
-    measured = files.withColumn("sizes", F.transform("body", cell_sizes))
-    return measured.withColumn("widths", F.expr(widths)).selectExpr(
-        "file_name",
-        "CAST(size(widths) AS bigint) AS row_count",
-        "coalesce(array_max(widths), 0) AS widest",
-        f"CAST(size(filter(widths, width -> width > {limit})) AS bigint) AS rows_over",
-        "coalesce(array_max(transform(sizes, cells -> size(cells))), 0) AS most_populated",
+    is_populated = f"cell >= '!' AND cell < '~' OR cell != '' AND {strip_sql('cell')} != ''"
+    populated = f"filter({split_cells('record', 'damaged')}, cell -> {is_populated})"
+    sizes = f"transform({populated}, cell -> least(2 * length(cell), {CELL_POINTER_BYTES}))"
+    width = f"aggregate(cells, {floor}, (bytes, cell) -> bytes + cell)"
+    return (
+        Source(spark, data_dir)
+        .extracts(drop_folder)
+        .split()
+        .selectExpr("file_name", f"transform(body, record -> {sizes}) AS sizes")
+        .selectExpr("*", f"transform(sizes, cells -> {width}) AS widths")
+        .selectExpr(
+            "file_name",
+            "CAST(size(widths) AS bigint) AS row_count",
+            "coalesce(array_max(widths), 0) AS widest",
+            f"CAST(size(filter(widths, width -> width > {limit})) AS bigint) AS rows_over",
+            "coalesce(array_max(transform(sizes, cells -> size(cells))), 0) AS most_populated",
+        )
     )

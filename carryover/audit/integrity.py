@@ -7,8 +7,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.codes.codebook import Codebook
-from carryover.runtime import collect_bookkeeping, local_frame
+from carryover.codes.codebook import Codebook, Rule
+from carryover.runtime import local_frame
 from carryover.sources.source import Source
 from carryover.sources.target import REFERENCE_COLUMNS, Target
 from carryover.sources.warehouse import Warehouse
@@ -16,18 +16,22 @@ from carryover.sources.warehouse import Warehouse
 ROUTE_SEPARATOR = " -> "
 
 
-def foreign_keys(codes: Codebook, blocking: bool = False) -> DataFrame:
-    """The distinct key rules; if ``blocking``, only those that stop a delete in another table."""
-    rules = codes.rules("foreign_key")
-    if blocking:
-        rules = rules.where("kind = 'restrict' AND scope != label")
-    return rules.selectExpr("scope table_name", "code column_name", "label parent_table").distinct()
+def foreign_keys(codes: Codebook, blocking: bool = False) -> set[tuple[str, str, str]]:
+    """Each key's table, column and parent table; if ``blocking``, those that stop a delete there."""
 
+    def blocks(rule: Rule) -> bool:
+        return rule.kind == "restrict" and len({rule.scope, rule.label} - {None}) == 2
 
-def _references(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row per non-null reference and key rule, with the ``parent`` id that it names."""
+    rules = [rule for rule in codes.rules("foreign_key") if blocks(rule) or not blocking]
+    return {(rule.scope, rule.code, rule.label) for rule in rules}
+
+
+def _references(rows: DataFrame, keys: Collection[tuple[str, str, str]]) -> DataFrame:
+    """One row per non-null reference and key, with the ``parent`` id that it names."""
+    layout = "table_name string, column_name string, parent_table string"
+    listed = F.broadcast(local_frame(rows.sparkSession, keys, layout))
     references = rows.unpivot(["row_id", "table_name"], REFERENCE_COLUMNS, "column_name", "parent")
-    return references.where("parent IS NOT NULL").join(keys, ["table_name", "column_name"])
+    return references.where("parent IS NOT NULL").join(listed, ["table_name", "column_name"])
 
 
 def _as_parents(rows: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def find_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """List references that name no row of their parent table, after the changes in ``output_dir``."""
     source = Source(spark, data_dir)
     rows = Target(source, Warehouse(spark, output_dir)).rows()
-    references = _references(rows, source.codes.small(foreign_keys(source.codes)))
+    references = _references(rows, foreign_keys(source.codes))
     return references.join(_as_parents(rows), ["parent", "parent_table"], "left_anti").selectExpr(
         "row_id", "column_name", "parent_table", "table_name", "parent AS missing_id"
     )
@@ -53,7 +57,7 @@ def find_delete_blockers(
     load_id = target.latest_load() if load_id is None else load_id
     parents = _as_parents(target.rows().where(F.col("load_id") == load_id))
     return (
-        _references(target.rows(), source.codes.small(foreign_keys(source.codes, blocking=True)))
+        _references(target.rows(), foreign_keys(source.codes, blocking=True))
         .join(parents, ["parent", "parent_table"], "left_semi")
         .selectExpr("parent_table", "table_name AS child_table", "column_name AS child_column")
         .groupBy("parent_table", "child_table", "child_column")
@@ -93,8 +97,8 @@ def table_dependency_closure(
     distributed.
     """
     source = Source(spark, data_dir)
-    keys = collect_bookkeeping(foreign_keys(source.codes, blocking=True), "foreign keys")
-    routes = _shortest_routes({(key.parent_table, key.table_name) for key in keys}, starts, max_depth)
+    edges = {(parent, child) for child, _, parent in foreign_keys(source.codes, blocking=True)}
+    routes = _shortest_routes(edges, starts, max_depth)
     tables = local_frame(spark, routes, "table_name string, shortest_depth int, reached_via string")
     sizes = source.declared("target_rows").groupBy("table_name").count()
     return tables.join(sizes, "table_name", "left").selectExpr(

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carryover.functions.text import clean_text_sql
 from carryover.operators.aggregate import control_totals, zero_filled
 from carryover.operators.reshape import unpivot_roles
 from carryover.sources.source import Source
@@ -32,6 +33,11 @@ AMOUNT_METRICS = {
 }
 
 
+def _loads(source: Source) -> DataFrame:
+    loads = source.declared("lookup_labels").where("domain = 'load'")
+    return loads.selectExpr("label_id AS load_id", "ref_id AS session_id")
+
+
 def load_metrics(
     spark: SparkSession,
     data_dir: str,
@@ -51,7 +57,7 @@ def load_metrics(
         {"table_name": table, "scope": F.col("load_id" if column == "load_id" else "session_id")}
         for table, column in scopes.items()
     ]
-    wanted = unpivot_roles(source.codes.loads(), ["load_id"], tables)
+    wanted = unpivot_roles(_loads(source), ["load_id"], tables)
     found = wanted.join(measured, ["table_name", "scope"], "left")
     columns = ["row_count", *metrics]
     return zero_filled(found, columns).select("load_id", "table_name", *columns)
@@ -71,9 +77,9 @@ def load_census(spark: SparkSession, data_dir: str) -> DataFrame:
     clues = lineages.selectExpr(
         "*", "stack(3, 'load', own_load, 'session', create_session_id, 'session', session_id)"
     )
-    loads = source.codes.loads().selectExpr("load_id", "stack(2, 'load', load_id, 'session', session_id)")
+    loads = _loads(source).selectExpr("load_id", "stack(2, 'load', load_id, 'session', session_id)")
     return (
-        clues.join(source.codes.small(loads), ["col0", "col1"])
+        clues.join(loads, ["col0", "col1"])
         .select("load_id", *lineages.columns)
         .distinct()
         .groupBy("load_id", "table_name")
@@ -87,10 +93,10 @@ def load_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_client_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the loads under each client entity with their number of accounts."""
     source = Source(spark, data_dir)
-    clients = source.codes.labels("entity").where("parent_id IS NOT NULL")
+    clients = source.declared("lookup_labels").where("domain = 'entity' AND parent_id IS NOT NULL")
     accounts = source.declared("target_rows").where("table_name = 'account'")
     return (
-        clients.selectExpr("label_id AS entity_id", "upper(label) AS client_code")
+        clients.selectExpr("label_id entity_id", f"upper({clean_text_sql('label')}) client_code")
         .join(accounts.groupBy("entity_id", "load_id").count(), "entity_id", "left")
         .selectExpr("entity_id", "client_code", "load_id", "coalesce(count, 0) AS accounts")
     )

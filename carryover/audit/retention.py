@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carryover.codes.codebook import ids_of
 from carryover.functions.numbers import MONEY_TOTAL, money_total
-from carryover.functions.text import match_key
 from carryover.operators.conform import union_all
 from carryover.operators.joins import flag_matching, lookup, one_per_key
 from carryover.operators.retention import CLAUSES
@@ -16,9 +16,9 @@ from carryover.sources.source import Source
 
 def _with_status(source: Source, settings: Settings) -> DataFrame:
     """Flagged account rows with the ``status_id`` and ``status`` that they resolve to, if any."""
-    statuses = source.codes.small(source.codes.resolutions("account_status"))
-    take = {"status_id": "label_id", "status": "label"}
-    return lookup(source.flagged_accounts(settings), statuses, {"key": match_key("ma_status")}, take)
+    flagged = source.flagged_accounts(settings)
+    resolved = source.codes.resolve(flagged, "ma_status", "account_status", "status_id")
+    return resolved.withColumnRenamed("status_id_label", "status")
 
 
 def retention_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -108,9 +108,9 @@ def reconcile_population(
 ) -> DataFrame:
     """Compare the accounts that should have migrated with each client's latest load, both ways."""
     source = Source(spark, data_dir)
-    loads = source.codes.small(source.codes.latest_loads())
+    loads = ids_of(source.codes.latest_loads())
     actual = source.declared("target_rows").where("table_name = 'account'")
-    staged = source.flagged_accounts(settings).join(loads, "client_code", "left")
+    staged = lookup(source.flagged_accounts(settings), [F.col("client_code")], loads, "load_id bigint")
     return (
         flag_matching(staged, actual, ["load_id", "debt_code"], "present")
         .groupBy("client_code", "load_id")

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carryover.codes.codebook import Codebook
+from carryover.codes.codebook import Codebook, key_of
 from carryover.errors import MappingError
+from carryover.functions.literals import is_among
 from carryover.functions.numbers import money_total
-from carryover.functions.text import match_key, quoted
 from carryover.operators.aggregate import zero_filled
-from carryover.operators.joins import lookup
 from carryover.operators.reshape import amount_codes, unpivot_amounts
 from carryover.runtime import collect_bookkeeping, local_frame
 from carryover.settings import DEFAULTS, Settings
@@ -24,57 +24,68 @@ log = logging.getLogger(__name__)
 CHARGE_PREFIX = "chg_"
 DEFAULT_MASTER_COST = "Default Master Cost"
 
+_REVIEW = """cost_code string, undecided boolean, uncatalogued boolean, no_column boolean,
+    overridden boolean, proposed_label string"""
 
-def charges(costs: DataFrame, *keep: str) -> DataFrame:
-    """One row per non-zero ``chg_<code>`` cell, with its ``cost_code`` and ``amount``."""
-    return unpivot_amounts(costs, keep, CHARGE_PREFIX, "cost_code")
 
+def charges(costs: DataFrame, *keep: str, only: Collection[str] | None = None) -> DataFrame:
+    """One row per non-zero ``chg_<code>`` cell, with its ``cost_code`` and ``amount``.
 
-def cost_decisions(codes: Codebook) -> DataFrame:
-    """Per ``cost_code`` with any rule, the first rule of each cost domain, as a struct or null."""
-    domains = ("cost_type", "master_cost", "not_cost", "cost_catalog")
-    firsts = [
-        F.expr(f"min(struct(rule_id, label)) FILTER (WHERE domain = '{domain}') AS {quoted(domain)}")
-        for domain in domains
-    ]
-    rules = codes.rules(*domains).where("code IS NOT NULL")
-    return rules.groupBy(F.upper("code").alias("cost_code")).agg(*firsts)
+    With ``only``, the columns of other codes are not even read.
+    """
+    columns = amount_codes(costs, CHARGE_PREFIX)
+    wanted = {code: name for code, name in columns.items() if only is None or code in only}
+    return unpivot_amounts(costs, keep, wanted, "cost_code")
 
 
-def cost_types(codes: Codebook) -> DataFrame:
-    """The ``cost_type_id`` and ``master_cost_id`` of each code that migrates as a cost."""
-    decided = cost_decisions(codes).where("cost_type IS NOT NULL AND not_cost IS NULL")
-    sought = {
-        "cost_type": F.col("cost_type.label"),
-        "master_cost": F.nvl2("master_cost", "master_cost.label", F.lit(DEFAULT_MASTER_COST)),
-    }
-    for domain, label in sought.items():
-        labels = codes.small(codes.by_match_key(domain))
-        decided = lookup(decided, labels, {"key": match_key(label)}, {f"{domain}_id": "label_id"})
-    return decided.select("cost_code", "cost_type_id", "master_cost_id")
+def charge_profile(costs: DataFrame, *by: str, only: Collection[str] | None = None) -> DataFrame:
+    """The number and the total of the charges per code and per value of ``by``."""
+    grouped = charges(costs, *by, only=only).groupBy(*by, "cost_code")
+    return grouped.agg(F.count("*").alias("charged_rows"), money_total("amount").alias("charged_total"))
+
 
+def _decided(codes: Codebook) -> set[str]:
+    return {*codes.first_rules("cost_type"), *codes.first_rules("not_cost")}
 
-def charge_profile(costs: DataFrame, codes: Codebook) -> DataFrame:
-    """Rows and money per client and charged code, with the ``decision`` made for that code.
 
-    One undecided code stops the whole client: migrating the rest would understate its balances.
+def undecided_charges(costs: DataFrame, codes: Codebook) -> DataFrame:
+    """Per client, the money on codes that are neither a cost nor excluded.
+
+    Any of it stops the whole client, since migrating the rest would understate its balances.
     """
-    charged = (
-        charges(costs, "client_code")
-        .groupBy("client_code", "cost_code")
-        .agg(F.count("*").alias("charged_rows"), money_total("amount").alias("charged_total"))
-    )
-    decision = F.expr("nvl2(not_cost, 'excluded', nvl2(cost_type, 'mapped', 'unmapped'))")
-    stopped = F.max(decision == "unmapped").over(Window.partitionBy("client_code"))
-    return charged.join(codes.small(cost_decisions(codes)), "cost_code", "left").select(
-        *charged.columns, decision.alias("decision"), stopped.alias("client_stopped")
-    )
+    undecided = set(amount_codes(costs, CHARGE_PREFIX)) - _decided(codes)
+    return charge_profile(costs, "client_code", only=undecided)
+
+
+def cost_types(codes: Codebook) -> dict[str, tuple[int | None, int | None]]:
+    """The ids of the cost type and the master cost of each code that migrates as a cost."""
+
+    def label_id(domain: str, text: str | None) -> int | None:
+        label = codes.by_match_key(domain).get(key_of(text))
+        return label and label.label_id
+
+    masters = {code: rule.label for code, rule in codes.first_rules("master_cost").items()}
+    return {
+        code: (
+            label_id("cost_type", rule.label),
+            label_id("master_cost", masters.get(code, DEFAULT_MASTER_COST)),
+        )
+        for code, rule in codes.first_rules("cost_type").items()
+        if code not in codes.first_rules("not_cost")
+    }
 
 
 def check_unmapped_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the charges of every client and name those that would stop it."""
     source = Source(spark, data_dir)
-    return charge_profile(source.staged("costs"), source.codes)
+    decision = (
+        F.when(is_among("cost_code", source.codes.first_rules("not_cost")), "excluded")
+        .when(is_among("cost_code", source.codes.first_rules("cost_type")), "mapped")
+        .otherwise("unmapped")
+    )
+    stopped = F.max(decision == "unmapped").over(Window.partitionBy("client_code"))
+    profile = charge_profile(source.staged("costs"), "client_code")
+    return profile.withColumns({"decision": decision, "client_stopped": stopped})
 
 
 def reconcile_cost_codes(
@@ -87,33 +98,27 @@ def reconcile_cost_codes(
     as an error, and raised as one under ``settings.strict``.
     """
     source = Source(spark, data_dir)
-    costs = source.staged("costs")
-    columns = [(code, True) for code in amount_codes(costs, CHARGE_PREFIX)]
-    money = charges(costs).groupBy("cost_code")
-    money = money.agg(F.count("*").alias("charged_rows"), money_total("amount").alias("charged_total"))
-    differs = match_key("cost_catalog.label") != match_key("cost_type.label")
-    compared = (
-        cost_decisions(source.codes)
-        .where("coalesce(cost_type, not_cost, cost_catalog) IS NOT NULL")
-        .join(local_frame(spark, columns, "cost_code string, has_column boolean"), "cost_code", "full")
-        .join(money, "cost_code", "left")
-        .withColumns({"decided": F.isnotnull(F.coalesce("cost_type", "not_cost")), "differs": differs})
-        .selectExpr(
-            "cost_code",
-            "cost_catalog IS NOT NULL AND NOT decided AS undecided",
-            "cost_catalog IS NULL AND NOT decided AS uncatalogued",
-            "cost_catalog IS NOT NULL AND has_column IS NULL AS no_column",
-            "differs AND isnotnull(cost_catalog.label || cost_type.label) AS overridden",
-            "charged_rows",
-            "charged_total",
-            "IF(decided, NULL, cost_catalog.label) AS proposed_label",
-        )
+    costs, decided = source.staged("costs"), _decided(source.codes)
+    columns = amount_codes(costs, CHARGE_PREFIX)
+    catalog, chosen = (
+        {code: rule.label for code, rule in source.codes.first_rules(domain).items()}
+        for domain in ("cost_catalog", "cost_type")
     )
-    compared = zero_filled(compared, ["charged_rows", "charged_total"])
-    review = Warehouse(spark, output_dir).publish("cost_code_review", compared)
-    homeless = review.where("charged_rows > 0 AND (undecided OR uncatalogued)").select("cost_code")
-    if found := sorted(row.cost_code for row in collect_bookkeeping(homeless, "cost codes")):
-        message = f"charged cost codes without a decision: {', '.join(found)}"
+
+    def verdict(code: str) -> tuple:
+        listed, open_, old, new = code in catalog, code not in decided, catalog.get(code), chosen.get(code)
+        overridden = bool(old and new and key_of(old) != key_of(new))
+        gaps = (listed and open_, open_ and not listed, listed and code not in columns, overridden)
+        return (code, *gaps, old if open_ else None)
+
+    verdicts = local_frame(spark, map(verdict, {*columns, *catalog, *decided}), _REVIEW)
+    money = ["charged_rows", "charged_total"]
+    compared = zero_filled(verdicts.join(charge_profile(costs), "cost_code", "left"), money)
+    ordered = compared.select(*verdicts.columns[:-1], *money, "proposed_label")
+    review = Warehouse(spark, output_dir).publish("cost_code_review", ordered)
+    charged = collect_bookkeeping(review.where("charged_rows > 0"), "cost codes")
+    if homeless := sorted({row.cost_code for row in charged} - decided):
+        message = f"charged cost codes without a decision: {', '.join(homeless)}"
         if settings.strict:
             raise MappingError(message)
         log.error(message)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.codes.codebook import Codebook
+from carryover.codes.codebook import Codebook, first_by, upper
 from carryover.operators.joins import lookup
 from carryover.sources.source import Source
 
@@ -16,19 +16,19 @@ def resolve_clients(accounts: DataFrame, codes: Codebook) -> DataFrame:
     A client's rows may name several groups; the smallest that has the client wins, then the
     lowest entity. The entity brings its default ``workflow_id``.
     """
-    entities = codes.labels("entity")
-    groups = entities.selectExpr("label_id AS parent_id", "upper(label) AS client_group")
-    filed = (
-        entities.join(groups, "parent_id")
-        .groupBy(F.upper("label").alias("client"), "client_group")
-        .agg(F.expr("min(struct(client_group, label_id entity_id, ref_id workflow_id)) AS entity"))
+    names = {entity.label_id: upper(entity.label) for entity in codes.labels("entity")}
+    clients = [entity for entity in codes.labels("entity") if entity.label and names.get(entity.parent_id)]
+    filed = first_by(clients, lambda entity: (names[entity.label_id], names[entity.parent_id]))
+    stated = lookup(
+        accounts.groupBy("client_code", F.upper("client_group").alias("group")).count(),
+        [F.upper("client_code"), F.col("group")],
+        {key: (key[1], entity.label_id, entity.ref_id) for key, entity in filed.items()},
+        "client_group string, entity_id bigint, workflow_id bigint",
     )
-    stated = accounts.groupBy("client_code", "client_group").count()
-    keys = {"client": F.upper("client_code"), "client_group": F.upper("client_group")}
+    first = F.expr("min_by(struct(client_group, entity_id, workflow_id), client_group) AS entity")
     return (
-        lookup(stated, codes.small(filed), keys, {"entity": "entity"})
-        .groupBy("client_code")
-        .agg(F.sum("count").alias("account_rows"), F.min("entity").alias("entity"))
+        stated.groupBy("client_code")
+        .agg(F.sum("count").alias("account_rows"), first)
         .selectExpr("client_code", "account_rows", "entity.*", "entity IS NOT NULL AS resolved")
     )
 
@@ -36,4 +36,5 @@ def resolve_clients(accounts: DataFrame, codes: Codebook) -> DataFrame:
 def validate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which clients could be migrated, writing nothing."""
     source = Source(spark, data_dir)
-    return resolve_clients(source.staged("accounts"), source.codes).drop("workflow_id")
+    accounts = source.staged("accounts", "client_code", "client_group")
+    return resolve_clients(accounts, source.codes).drop("workflow_id")

@@ -1,116 +1,150 @@
-"""The new system's lookups and the migration's mapping rules, as dictionaries to join against.
+"""The new system's lookups and the migration's mapping rules.
 
-Labels repeat in several spellings and rules contradict each other, so every dictionary is first
-reduced to one row per key: the lowest label id and the first rule win.
+Both are hand-kept settings that do not grow with the data, so they are read once, behind a check
+of their size, and each dictionary is settled before any job runs. Labels repeat in several
+spellings and rules contradict each other: the lowest label id and the first rule win.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import copy
+import re
+from collections.abc import Callable, Hashable, Iterable
+from datetime import datetime
+from functools import cached_property
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.functions.text import clean_text, match_key
+from carryover.functions.text import NOT_IN_KEYS, NO_BREAK_SPACE, WHITE_SPACE, match_key
 from carryover.operators.joins import lookup
+from carryover.runtime import collect_bookkeeping
 
-MAX_BROADCAST_BYTES = 4 << 20
+Entry = TypeVar("Entry")
+
+
+class Label(NamedTuple):
+    """A row of ``lookup_labels``."""
+
+    label_id: int
+    domain: str
+    label: str | None
+    description: str | None
+    parent_id: int | None
+    ref_id: int | None
+    active: bool | None
+    created_at: datetime | None
+
+
+class Rule(NamedTuple):
+    """A row of ``mapping_rules``."""
+
+    rule_id: int
+    domain: str
+    scope: str | None
+    code: str | None
+    label: str | None
+    kind: str | None
+    width: int | None
+
+
+def upper(text: str | None) -> str:
+    """A setting's text as it is compared ignoring case; empty for none."""
+    return (text or "").upper()
+
+
+def key_of(text: str | None) -> str:
+    """The match key of a setting's text."""
+    return re.sub(NOT_IN_KEYS, "", upper(text))
+
+
+def first_by(entries: Iterable[Entry], key: Callable[[Entry], Hashable]) -> dict[Hashable, Entry]:
+    """The first entry for each key. An empty key matches nothing, so it is left out."""
+    return {key(entry): entry for entry in reversed(list(entries)) if key(entry)}
+
+
+def _cleaned(entry: Entry, *fields: str) -> Entry:
+    texts = {name: (getattr(entry, name) or "").replace(NO_BREAK_SPACE, " ") for name in fields}
+    return entry._replace(**{name: text.strip(WHITE_SPACE) or None for name, text in texts.items()})
 
 
 class Codebook:
-    """Lookup labels and mapping rules.
-
-    While their files take at most ``MAX_BROADCAST_BYTES``, each dictionary is worked out in one
-    task and broadcast. Beyond that, or if the size is not known, they are ordinary tables.
-    """
-
-    def __init__(self, labels: DataFrame, rules: DataFrame, stored_bytes: int | None = None):
-        self._stored = (labels, rules, stored_bytes)
-        self._is_small = stored_bytes is not None and stored_bytes <= MAX_BROADCAST_BYTES
-        if self._is_small:
-            labels, rules = labels.coalesce(1), rules.coalesce(1)
-        self._labels = labels.withColumns({c: clean_text(c) for c in ("label", "description")})
-        self._rules = rules.withColumns({c: clean_text(c) for c in ("code", "label")})
-
-    def without_rules(self, *domains: str) -> Codebook:
-        """This codebook for data to which the rules of these domains were already applied."""
-        labels, rules, stored_bytes = self._stored
-        return Codebook(labels, rules.where(~F.col("domain").isin(*domains)), stored_bytes)
-
-    def small(self, dictionary: DataFrame) -> DataFrame:
-        """Mark for broadcast a frame that has at most one row per label or rule."""
-        return F.broadcast(dictionary) if self._is_small else dictionary
-
-    def labels(self, *domains: str) -> DataFrame:
-        """The cleaned labels of some domains."""
-        return self._labels.where(F.col("domain").isin(*domains))
-
-    def rules(self, *domains: str) -> DataFrame:
-        """The cleaned rules of some domains."""
-        return self._rules.where(F.col("domain").isin(*domains))
-
-    def first_rules(self, domain: str) -> DataFrame:
-        """Per upper-cased ``code``, the ``label`` of its first rule."""
-        by_code = self.rules(domain).where("code IS NOT NULL").groupBy(F.upper("code").alias("code"))
-        return by_code.agg(F.min_by("label", "rule_id").alias("label"))
-
-    def by_text(self, domain: str, within: Sequence[str] = (), active: bool = False) -> DataFrame:
-        """Per upper-cased label, as ``key``, and per value of ``within``, the lowest label."""
-        labels = self.labels(domain).where("active") if active else self.labels(domain)
-        return _lowest_labels(labels.withColumn("key", F.upper("label")), within)
-
-    def by_match_key(self, *domains: str) -> DataFrame:
-        """Per ``domain`` and match ``key``, the lowest label."""
-        return _lowest_labels(self.labels(*domains).withColumn("key", match_key("label")), ["domain"])
-
-    def resolutions(self, *domains: str) -> DataFrame:
-        """Per ``domain`` and match ``key``, the label it resolves to, and whether ``by_alias``.
+    """Lookup labels and mapping rules, each read when first needed."""
+
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = read
+
+    @cached_property
+    def _labels(self) -> list[Label]:
+        rows = collect_bookkeeping(self._read("lookup_labels"), "lookup labels")
+        return sorted((_cleaned(Label(*r), "label", "description") for r in rows), key=lambda r: r[0])
+
+    @cached_property
+    def _rules(self) -> list[Rule]:
+        rows = collect_bookkeeping(self._read("mapping_rules"), "mapping rules")
+        return sorted((_cleaned(Rule(*row), "code", "label") for row in rows), key=lambda r: r[0])
+
+    def without_rules(self, domain: str) -> Codebook:
+        """This codebook for data to which a domain's rules were already applied."""
+        other = copy.copy(self)
+        other._rules = [rule for rule in self._rules if rule.domain != domain]
+        return other
+
+    def labels(self, domain: str) -> list[Label]:
+        """A domain's labels, cleaned, lowest id first."""
+        return [label for label in self._labels if label.domain == domain]
+
+    def rules(self, domain: str) -> list[Rule]:
+        """A domain's rules, cleaned, in order."""
+        return [rule for rule in self._rules if rule.domain == domain]
+
+    def first_rules(self, domain: str) -> dict[str, Rule]:
+        """The first rule per upper-cased code."""
+        return first_by(self.rules(domain), lambda rule: upper(rule.code))
+
+    def by_text(self, domain: str) -> dict[str, Label]:
+        """The lowest label per upper-cased text."""
+        return first_by(self.labels(domain), lambda label: upper(label.label))
+
+    def by_parent_and_text(self, domain: str) -> dict[tuple[int, str], Label]:
+        """The lowest label per parent and upper-cased text."""
+        placed = [label for label in self.labels(domain) if label.label and label.parent_id is not None]
+        return first_by(placed, lambda label: (label.parent_id, upper(label.label)))
+
+    def by_match_key(self, domain: str) -> dict[str, Label]:
+        """The lowest label per match key."""
+        return first_by(self.labels(domain), lambda label: key_of(label.label))
+
+    def resolutions(self, domain: str) -> dict[str, Label]:
+        """The label that each match key stands for.
 
         A label's own key beats an alias. An alias whose first rule names no label stays out.
         """
-        direct = self.by_match_key(*domains).select("domain", "key", "label_id", "label")
-        aliases = (
-            self.rules(*domains)
-            .groupBy("domain", match_key("code").alias("alias"))
-            .agg(F.min_by(match_key("label"), "rule_id").alias("key"))
-            .join(direct, ["domain", "key"])
-            .where("alias != ''")
-            .selectExpr("domain", "alias AS key", "label_id", "label", "true AS by_alias")
-        )
-        candidates = direct.withColumn("by_alias", F.lit(False)).union(aliases)
-        best = F.min(F.struct("by_alias", "label_id", "label")).alias("best")
-        return candidates.groupBy("domain", "key").agg(best).select("domain", "key", "best.*")
-
-    def label_id(self, domain: str, label: str) -> Column:
+        direct = self.by_match_key(domain)
+        aliases = first_by(self.rules(domain), lambda rule: key_of(rule.code))
+        named = {key: direct.get(key_of(rule.label)) for key, rule in aliases.items()}
+        return {key: label for key, label in {**named, **direct}.items() if label}
+
+    def label_id(self, domain: str, text: str) -> Column:
         """The id of one named label, ignoring case, as a constant; null if there is none."""
-        named = self.labels(domain).where(F.upper("label") == label.upper())
-        return named.agg(F.min("label_id")).scalar()
+        label = self.by_text(domain).get(upper(text))
+        return F.expr(f"CAST({label.label_id if label else 'NULL'} AS bigint)")
 
     def look_up(self, rows: DataFrame, value: Column | str, domain: str, into: str) -> DataFrame:
         """Add the id of the label that equals a value, ignoring case."""
-        dictionary = self.small(self.by_text(domain))
-        return lookup(rows, dictionary, {"key": F.upper(value)}, {into: "label_id"})
+        return lookup(rows, [F.upper(value)], ids_of(self.by_text(domain)), f"{into} bigint")
 
     def resolve(self, rows: DataFrame, value: Column | str, domain: str, into: str) -> DataFrame:
-        """Add the id of the label that a value stands for, by its match key or by an alias."""
-        dictionary = self.small(self.resolutions(domain))
-        return lookup(rows, dictionary, {"key": match_key(value)}, {into: "label_id"})
-
-    def loads(self) -> DataFrame:
-        """The target's earlier loads: ``load_id``, ``session_id``, client and creation time."""
-        return self.labels("load").selectExpr(
-            "label_id AS load_id", "ref_id AS session_id", "upper(label) AS client_code", "created_at"
-        )
-
-    def latest_loads(self) -> DataFrame:
-        """Per client its highest ``load_id`` and that load's ``created_at``."""
-        by_client = self.loads().where("client_code IS NOT NULL").groupBy("client_code")
-        return by_client.agg(
-            F.max("load_id").alias("load_id"), F.max_by("created_at", "load_id").alias("created_at")
-        )
-
-
-def _lowest_labels(labels: DataFrame, within: Sequence[str]) -> DataFrame:
-    lowest = F.min(F.struct("label_id", "label", "description")).alias("lowest")
-    grouped = labels.where("key != ''").groupBy(*within, "key")
-    return grouped.agg(lowest).select(*within, "key", "lowest.*")
+        """Add the id of the label that a value stands for, and its text as ``<into>_label``."""
+        found = {key: (label.label_id, label.label) for key, label in self.resolutions(domain).items()}
+        return lookup(rows, [match_key(value)], found, f"{into} bigint, {into}_label string")
+
+    def latest_loads(self) -> dict[str, Label]:
+        """Per upper-cased client, its highest load in the target."""
+        return first_by(reversed(self.labels("load")), lambda load: upper(load.label))
+
+
+def ids_of(labels: dict[Hashable, Label]) -> dict[Hashable, tuple[int]]:
+    """A dictionary of labels reduced to their ids."""
+    return {key: (label.label_id,) for key, label in labels.items()}

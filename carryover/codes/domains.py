@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from carryover.codes.codebook import Codebook
 from carryover.codes.users import rewrite_operators
 from carryover.errors import MappingError, ReconciliationError
-from carryover.functions.text import clean_text, match_key, normalize_label
+from carryover.functions.literals import sql_literal
+from carryover.functions.text import clean_text, clean_text_sql, match_key, normalize_label, quoted
 from carryover.operators.conform import union_all
 from carryover.operators.joins import lookup
-from carryover.runtime import collect_bookkeeping, concurrently
+from carryover.runtime import concurrently
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
 
@@ -29,14 +30,14 @@ class CodedColumn:
     origin: str | None = None
 
     @property
-    def value(self) -> Column:
-        """The cleaned code."""
-        return clean_text(self.path) if "." in self.path else F.col(self.path)
+    def value(self) -> str:
+        """SQL for the cleaned code."""
+        return clean_text_sql(self.path) if "." in self.path else self.path
 
     @property
-    def applies(self) -> Column:
-        """Whether the row is one in which the column has this meaning."""
-        return F.lit(True) if self.origin is None else F.col("origin") == self.origin
+    def applies(self) -> str:
+        """SQL for whether the row is one in which the column has this meaning."""
+        return "true" if self.origin is None else f"origin = '{self.origin}'"
 
 
 CODED_COLUMNS = (
@@ -75,24 +76,26 @@ def with_label_id(rows: DataFrame, codes: Codebook, column: str, domain: str, in
     return resolved.withColumn(into, F.coalesce(into, fallback))
 
 
-def _fallback(domain: Column, value: Column) -> Column:
-    def label(fallbacks: dict[str, str]) -> Column:
-        return F.coalesce(*[F.when(domain == name, text) for name, text in fallbacks.items()])
+def _fallback(domain: str, value: str) -> Column:
+    def label(fallbacks: dict[str, str]) -> str:
+        branches = " ".join(f"WHEN '{name}' THEN {sql_literal(text)}" for name, text in fallbacks.items())
+        return f"CASE {domain} {branches} END"
 
-    return F.nvl2(value, label(UNMAPPED_FALLBACKS), label(BLANK_FALLBACKS))
+    return F.expr(f"nvl2({value}, {label(UNMAPPED_FALLBACKS)}, {label(BLANK_FALLBACKS)})")
 
 
 def rewrite_codes(rows: DataFrame, table: str, codes: Codebook) -> DataFrame:
     """A staged table with each code replaced by its label, its fallback or else itself."""
-    for column in (column for column in CODED_COLUMNS if column.table == table):
-        dictionary = codes.small(codes.resolutions(column.domain))
-        rows = lookup(rows, dictionary, {"key": match_key(column.value)}, {"_label": "label"})
-        label = F.coalesce("_label", _fallback(F.lit(column.domain), column.value))
-        value = F.coalesce(F.when(column.applies, label), column.value)
+    columns = {f"_code_{n}": column for n, column in enumerate(CODED_COLUMNS) if column.table == table}
+    found = rows.selectExpr("*", *[f"{column.value} AS {code}" for code, column in columns.items()])
+    rewritten: dict[str, Column] = {}
+    for code, column in columns.items():
+        found = codes.resolve(found, code, column.domain, f"{code}_id")
+        label = F.coalesce(f"{code}_id_label", _fallback(f"'{column.domain}'", code))
+        value = F.coalesce(F.when(F.expr(column.applies), label), code)
         name, _, field = column.path.partition(".")
-        rows = rows.withColumn(name, F.col(name).withField(field, value) if field else value)
-        rows = rows.drop("_label")
-    return rows
+        rewritten[name] = rewritten.get(name, F.col(name)).withField(field, value) if field else value
+    return found.withColumns(rewritten).selectExpr(*map(quoted, rows.columns))
 
 
 def code_decisions(source: Source, columns: Sequence[CodedColumn] = CODED_COLUMNS) -> DataFrame:
@@ -102,13 +105,12 @@ def code_decisions(source: Source, columns: Sequence[CodedColumn] = CODED_COLUMN
     """
 
     def cells(table: str) -> DataFrame:
-        coded = [
-            F.when(c.applies, F.struct(F.lit(c.domain).alias("domain"), c.value.alias("old_value")))
-            for c in columns
-            if c.table == table
-        ]
-        name = F.lit(f"legacy_{table}").alias("table_name")
-        return source.staged(table).select(name, F.inline(F.array(*coded)))
+        coded = ", ".join(
+            f"IF({column.applies}, struct('{column.domain}' domain, {column.value} old_value), NULL)"
+            for column in columns
+            if column.table == table
+        )
+        return source.staged(table).selectExpr(f"'legacy_{table}' table_name", f"inline(array({coded}))")
 
     counts = (
         union_all(map(cells, dict.fromkeys(column.table for column in columns)))
@@ -116,29 +118,26 @@ def code_decisions(source: Source, columns: Sequence[CodedColumn] = CODED_COLUMN
         .groupBy("table_name", "domain", "old_value")
         .agg(F.count("*").alias("cells"))
     )
-    dictionary = source.codes.resolutions(*{column.domain for column in columns})
-    keys = {"domain": F.col("domain"), "key": match_key("old_value")}
-    found = lookup(counts, source.codes.small(dictionary), keys, {"label": "label", "alias": "by_alias"})
-    return found.withColumn("fallback", _fallback(F.col("domain"), F.col("old_value"))).selectExpr(
+    known = {}
+    for domain in {column.domain for column in columns}:
+        direct = source.codes.by_match_key(domain)
+        for key, label in source.codes.resolutions(domain).items():
+            known[domain, key] = (label.label, "label" if key in direct else "alias")
+    found = lookup(counts, [F.col("domain"), match_key("old_value")], known, "label string, via string")
+    return found.withColumn("fallback", _fallback("domain", "old_value")).selectExpr(
         "table_name",
         "domain",
         "old_value",
         "coalesce(label, fallback, old_value) AS new_value",
-        """CASE WHEN alias THEN 'alias' WHEN NOT alias THEN 'label'
-            WHEN fallback IS NOT NULL THEN 'fallback'
-            WHEN old_value IS NULL THEN 'blank' ELSE 'unresolved' END AS outcome""",
+        "coalesce(via, nvl2(fallback, 'fallback', nvl2(old_value, 'unresolved', 'blank'))) outcome",
         "cells",
     )
 
 
 def require_fallback_labels(codes: Codebook) -> None:
     """Refuse to rewrite codes to a fallback that the new system does not have."""
-    fallbacks = {**BLANK_FALLBACKS, **UNMAPPED_FALLBACKS}
-    wanted = [label.upper() for label in fallbacks.values()]
-    labels = codes.labels(*fallbacks).select("domain", F.upper("label").alias("label"))
-    present = collect_bookkeeping(labels.where(F.col("label").isin(wanted)), "fallback labels")
-    missing = {name: text for name, text in fallbacks.items() if (name, text.upper()) not in present}
-    if missing:
+    fallbacks = {**BLANK_FALLBACKS, **UNMAPPED_FALLBACKS}.items()
+    if missing := {name: text for name, text in fallbacks if text.upper() not in codes.by_text(name)}:
         raise MappingError(f"fallback labels missing from their lookups: {missing}")
 
 

@@ -24,8 +24,8 @@ def with_incident_type(
     default: str = DEFAULT_INCIDENT_TYPE,
 ) -> DataFrame:
     """Add the type of ``cause_description``: by keyword, else as a label, else the default."""
-    labels = codes.small(codes.by_text("incident_type"))
-    named = lookup(rows, labels, {"key": F.upper("cause_description")}, {"incident_type": "label"})
+    labels = {key: (label.label,) for key, label in codes.by_text("incident_type").items()}
+    named = lookup(rows, [F.upper("cause_description")], labels, "incident_type string")
     chosen = F.coalesce(first_keyword("cause_description", rules), "incident_type", F.lit(default))
     typed = named.withColumn("incident_type", chosen)
     return codes.look_up(typed, "incident_type", "incident_type", "incident_type_id")

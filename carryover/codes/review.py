@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carryover.codes.codebook import Codebook
 from carryover.codes.domains import CODED_COLUMNS, code_decisions
 from carryover.codes.users import operator_inventory, rewrite_operators
-from carryover.functions.text import match_key
-from carryover.operators.joins import lookup
+from carryover.functions.literals import is_among
+from carryover.functions.text import clean_text, match_key
 from carryover.sources.source import Source
 
 ALIAS_DOMAINS = (
@@ -21,12 +20,21 @@ ALIAS_DOMAINS = (
 )
 
 
-def mapping_problems(codes: Codebook) -> DataFrame:
+def mapping_problems(source: Source) -> DataFrame:
     """One row per alias rule and problem. Only those of operator rules can be ``fatal``."""
-    labels = codes.labels(*ALIAS_DOMAINS, "user").groupBy("domain", match_key("label").alias("key"))
-    keys = {"domain": F.expr("IF(domain = 'operator', 'user', domain)"), "key": match_key("label")}
-    counted = codes.small(labels.count().where("key != ''"))
-    rules = lookup(codes.rules(*ALIAS_DOMAINS), counted, keys, {"candidates": "count"})
+    labels = (
+        source.declared("lookup_labels")
+        .groupBy(F.col("domain").alias("lookup"), match_key("label").alias("key"))
+        .agg(F.count("*").alias("candidates"))
+        .where("key != ''")
+    )
+    keys = {"lookup": F.expr("IF(domain = 'operator', 'user', domain)"), "key": match_key("label")}
+    rules = (
+        source.declared("mapping_rules")
+        .where(is_among("domain", ALIAS_DOMAINS))
+        .withColumns({"code": clean_text("code"), "label": clean_text("label"), **keys})
+        .join(labels, list(keys), "left")
+    )
     problems = """array_compact(array(
         IF(candidates IS NULL, 'missing_target', NULL),
         IF(candidates > 1, 'ambiguous_target', NULL),
@@ -44,7 +52,7 @@ def mapping_problems(codes: Codebook) -> DataFrame:
 
 def check_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List alias rules whose label is missing, ambiguous or too long for the staged column."""
-    return mapping_problems(Source(spark, data_dir).codes)
+    return mapping_problems(Source(spark, data_dir))
 
 
 def top_unresolved_codes(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
@@ -54,8 +62,8 @@ def top_unresolved_codes(spark: SparkSession, data_dir: str, top: int = 20) -> D
     columns = [c for c in CODED_COLUMNS if c.domain in ("account_status", "payment_method")]
     values = code_decisions(source, columns).where("outcome = 'unresolved'")
     operators = rewrite_operators(operator_inventory(source).selectExpr("*", "operator code"), codes)
-    users = codes.small(codes.by_match_key("user").select("key"))
-    strangers = operators.withColumn("key", match_key("operator")).join(users, "key", "left_anti")
+    is_user = is_among("key", codes.by_match_key("user"))
+    strangers = operators.withColumn("key", match_key("operator")).where(~is_user)
     busiest_first = Window.partitionBy("domain").orderBy(F.desc("row_count"), "code")
     return (
         values.selectExpr("domain", "upper(old_value) AS code", "cells AS row_count")

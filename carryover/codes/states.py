@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.codes.codebook import Codebook
-from carryover.functions.text import clean_text, match_key
-from carryover.operators.joins import lookup
+from carryover.functions.text import clean_text
 from carryover.runtime import concurrently
 from carryover.sources.source import Source
 from carryover.sources.target import Target
@@ -22,11 +21,10 @@ def repair_states(addresses: DataFrame, codes: Codebook, in_scope: Column) -> Da
     lacking = F.coalesce(in_scope & F.isnull("state_id"), F.lit(False))
     rows = addresses.withColumns({"_lacking": lacking, "_state": F.when(lacking, clean_text("state"))})
     rows = codes.look_up(rows, "_state", "state", "_exact_id")
-    variants = codes.small(codes.resolutions("state"))
-    rows = lookup(rows, variants, {"key": match_key("_state")}, {"_id": "label_id", "_label": "label"})
+    rows = codes.resolve(rows, "_state", "state", "_id")
     return rows.withColumns(
         {
-            "state": F.expr("nvl2(_exact_id, state, coalesce(_label, state))"),
+            "state": F.expr("nvl2(_exact_id, state, coalesce(_id_label, state))"),
             "state_id": F.coalesce("state_id", "_exact_id", "_id"),
             "outcome": F.expr(
                 """CASE WHEN NOT _lacking THEN 'untouched' WHEN _exact_id IS NOT NULL THEN 'exact'

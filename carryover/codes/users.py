@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.codes.codebook import Codebook
+from carryover.codes.codebook import Codebook, Label, first_by, upper
 from carryover.operators.conform import union_all
 from carryover.operators.joins import lookup
+from carryover.runtime import local_frame
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
@@ -18,17 +20,13 @@ log = logging.getLogger(__name__)
 
 OPERATOR_TABLES = ("accounts", "payments", "activity", "notes")
 
+_FINDING = "finding string, operator_code string, user_name string, user_id bigint, fatal boolean"
 
-def users_by_name(codes: Codebook) -> DataFrame:
-    """Per upper-cased ``name``, how many ``namesakes`` share it and the ``user_id`` chosen.
 
-    An active user comes first, then the lowest id.
-    """
-    by_name = codes.labels("user").where("label IS NOT NULL").groupBy(F.upper("label").alias("name"))
-    return by_name.agg(
-        F.expr("coalesce(min(label_id) FILTER (WHERE active), min(label_id)) AS user_id"),
-        F.count("*").alias("namesakes"),
-    )
+def users_by_name(codes: Codebook) -> dict[str, Label]:
+    """The user behind each upper-cased name: an active one first, then the lowest id."""
+    ranked = sorted(codes.labels("user"), key=lambda user: not user.active)
+    return first_by(ranked, lambda user: upper(user.label))
 
 
 def with_user(rows: DataFrame, codes: Codebook, settings: Settings) -> DataFrame:
@@ -37,48 +35,40 @@ def with_user(rows: DataFrame, codes: Codebook, settings: Settings) -> DataFrame
     Unlike in other domains an alias wins over a direct match, since legacy initials can happen
     to be somebody else's user name, and punctuation matters.
     """
-    aliases = codes.first_rules("operator").withColumn("how", F.lit("alias"))
-    aliased = lookup(
-        rows, codes.small(aliases), {"code": F.upper("operator")}, {"_name": "label", "_how": "how"}
-    )
-    name = F.expr("upper(IF(_how IS NULL, operator, _name))")
-    found = lookup(aliased, codes.small(users_by_name(codes)), {"name": name}, {"_id": "user_id"})
-    return found.withColumns(
-        {
-            "user_id": F.coalesce("_id", F.lit(settings.default_user_id)),
-            "matched_by": F.expr("IF(_id IS NULL, 'default', coalesce(_how, 'name'))"),
-        }
-    ).drop("_name", "_how", "_id")
+    users = users_by_name(codes)
+    sought = {name: (name, "name") for name in users}
+    sought.update({c: (upper(r.label), "alias") for c, r in codes.first_rules("operator").items()})
+    found = {code: (users[name].label_id, how) for code, (name, how) in sought.items() if name in users}
+    matched = lookup(rows, [F.upper("operator")], found, "user_id bigint, matched_by string")
+    return matched.fillna({"user_id": settings.default_user_id, "matched_by": "default"})
 
 
 def rewrite_operators(rows: DataFrame, codes: Codebook) -> DataFrame:
     """Replace each aliased ``operator`` by the user name that its rule gives."""
-    aliases = codes.small(codes.first_rules("operator"))
-    found = lookup(rows, aliases, {"code": F.upper("operator")}, {"_code": "code", "_name": "label"})
-    return found.withColumn("operator", F.nvl2("_code", "_name", "operator")).drop("_code", "_name")
+    aliases = {code: (True, rule.label) for code, rule in codes.first_rules("operator").items()}
+    found = lookup(rows, [F.upper("operator")], aliases, "_aliased boolean, _name string")
+    return found.withColumn("operator", F.nvl2("_aliased", "_name", "operator")).select(rows.columns)
 
 
 def operator_inventory(source: Source) -> DataFrame:
     """The ``row_count`` of each upper-cased ``operator`` per ``source_table``."""
     cells = union_all(
-        source.staged(table).selectExpr(f"'legacy_{table}' source_table", "upper(operator) operator")
+        source.staged(table, "operator").selectExpr(f"'legacy_{table}' source_table", "operator")
         for table in OPERATOR_TABLES
     )
-    counts = cells.groupBy("source_table", "operator").agg(F.count("operator").alias("row_count"))
-    return counts.where("row_count > 0")
+    by_code = cells.groupBy("source_table", F.upper("operator").alias("operator"))
+    return by_code.agg(F.count("operator").alias("row_count")).where("row_count > 0")
 
 
-def operator_findings(codes: Codebook) -> DataFrame:
-    """Aliases to an unknown user, which are ``fatal``, and names that needed the tie-break."""
+def operator_findings(codes: Codebook) -> list[tuple]:
+    """Aliases to an unknown user, which are fatal, and user names that needed the tie-break."""
     users = users_by_name(codes)
-    aliases = codes.first_rules("operator").withColumn("name", F.upper("label"))
-    unknown = aliases.join(users, "name", "left_anti").selectExpr(
-        "'unknown_user' AS finding", "code AS operator_code", "name AS user_name", "true AS fatal"
-    )
-    shared = users.where("namesakes > 1").selectExpr(
-        "'shared_name' AS finding", "name AS user_name", "user_id", "false AS fatal"
-    )
-    return union_all([unknown, shared])
+    namesakes = Counter(upper(user.label) for user in codes.labels("user"))
+    aliases = codes.first_rules("operator").items()
+    return [
+        *[("unknown_user", c, r.label, None, True) for c, r in aliases if upper(r.label) not in users],
+        *[("shared_name", None, u.label, u.label_id, False) for n, u in users.items() if namesakes[n] > 1],
+    ]
 
 
 def map_operators(
@@ -88,10 +78,11 @@ def map_operators(
 
     Doubtful aliases and user names are published as ``operator_finding``.
     """
-    source = Source(spark, data_dir)
-    findings = Warehouse(spark, output_dir).publish("operator_finding", operator_findings(source.codes))
-    if not findings.where("fatal").isEmpty():
-        log.error("an operator alias names an unknown user; see the table operator_finding")
+    source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
+    findings = operator_findings(source.codes)
+    warehouse.commit(warehouse.write("operator_finding", local_frame(spark, findings, _FINDING)))
+    if unknown := [code for _, code, _, _, fatal in findings if fatal]:
+        log.error("these operator aliases name an unknown user: %s", unknown)
     return with_user(operator_inventory(source), source.codes, settings).selectExpr(
         "source_table", "operator AS operator_code", "row_count", "user_id", "matched_by"
     )

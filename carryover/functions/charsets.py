@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carryover.functions.literals import sql_literal
+
 HEAD_BYTES = 262_144
 
 # One of these endings completes any UTF-8 character that the end of the head cuts short.
@@ -17,17 +16,20 @@ _COMPLETIONS = ("80", "8080", "A080", "808080", "A08080")
 _WINDOWS_BYTES = bytes(range(0x80, 0xA0))
 
 
-def _starts_with(content: str, *marks: str) -> Column:
-    listed = ", ".join(f"X'{mark}'" for mark in marks)
-    return F.expr(f"substring({content}, 1, {len(marks[0]) // 2}) IN ({listed})")
+def _has_utf8_mark(content: str) -> str:
+    return f"substring({content}, 1, 3) = X'EFBBBF'"
+
+
+def _has_utf16_mark(content: str) -> str:
+    return f"substring({content}, 1, 2) IN (X'FFFE', X'FEFF')"
 
 
-def _is_utf8(data: str) -> Column:
-    return F.expr(f"is_valid_utf8(CAST({data} AS STRING))")
+def _is_utf8(data: str) -> str:
+    return f"is_valid_utf8(string({data}))"
 
 
-def _is_ascii(data: str) -> Column:
-    return F.expr(f"length(CAST({data} AS STRING)) = length({data})") & _is_utf8(data)
+def _is_ascii(data: str) -> str:
+    return f"(length(string({data})) = length({data}) AND {_is_utf8(data)})"
 
 
 def _head(content: str) -> str:
@@ -36,7 +38,7 @@ def _head(content: str) -> str:
 
 def has_byte_order_mark(content: str) -> Column:
     """Whether the bytes start with the UTF-8 mark or either UTF-16 mark."""
-    return _starts_with(content, "EFBBBF") | _starts_with(content, "FFFE", "FEFF")
+    return F.expr(f"{_has_utf8_mark(content)} OR {_has_utf16_mark(content)}")
 
 
 def detect_encoding(content: str) -> Column:
@@ -46,51 +48,46 @@ def detect_encoding(content: str) -> Column:
     and which can read whatever follows.
     """
     head = _head(content)
-    completed = reduce(or_, [_is_utf8(f"concat({head}, X'{end}')") for end in _COMPLETIONS])
-    return (
-        F.when((F.length(content) == 0) | _starts_with(content, "EFBBBF"), "utf-8")
-        .when(_starts_with(content, "FFFE", "FEFF"), "utf-16")
-        .when(_is_ascii(head), "cp1252")
-        .when(_is_utf8(head) | ((F.length(content) >= HEAD_BYTES) & completed), "utf-8")
-        .otherwise("cp1252")
+    completed = " OR ".join(_is_utf8(f"concat({head}, X'{end}')") for end in _COMPLETIONS)
+    return F.expr(
+        f"""CASE WHEN length({content}) = 0 OR {_has_utf8_mark(content)} THEN 'utf-8'
+            WHEN {_has_utf16_mark(content)} THEN 'utf-16'
+            WHEN {_is_ascii(head)} THEN 'cp1252'
+            WHEN {_is_utf8(head)} OR length({content}) >= {HEAD_BYTES} AND ({completed}) THEN 'utf-8'
+            ELSE 'cp1252' END"""
     )
 
 
 def has_late_non_ascii(content: str) -> Column:
     """Whether the encoding was a guess that matters: only the head is pure ASCII."""
-    return (F.length(content) > HEAD_BYTES) & _is_ascii(_head(content)) & ~_is_ascii(content)
+    beyond_head = f"length({content}) > {HEAD_BYTES}"
+    return F.expr(f"{beyond_head} AND {_is_ascii(_head(content))} AND NOT {_is_ascii(content)}")
 
 
 def decode_content(content: str, encoding: str) -> Column:
     """All the bytes as text, without a byte order mark. Undecodable ones become U+FFFD."""
-    unmarked = f"substring({content}, IF(substring({content}, 1, 3) = X'EFBBBF', 4, 1))"
-    return (
-        F.when(F.col(encoding) == "utf-8", F.make_valid_utf8(F.expr(unmarked).cast("string")))
-        .when(F.col(encoding) == "cp1252", _decode_cp1252(content))
-        .when(_starts_with(content, "FFFE"), _decode_utf16(content, "UTF-16LE", ".{}"))
-        .otherwise(_decode_utf16(content, "UTF-16BE", "{}."))
+    as_latin = sql_literal(_WINDOWS_BYTES.decode("iso-8859-1"))
+    as_windows = sql_literal(_WINDOWS_BYTES.decode("cp1252", errors="replace"))
+    return F.expr(
+        f"""CASE WHEN {encoding} = 'utf-8'
+            THEN make_valid_utf8(string(substring({content}, IF({_has_utf8_mark(content)}, 4, 1))))
+            WHEN {encoding} = 'cp1252' AND {_is_ascii(content)} THEN string({content})
+            WHEN {encoding} = 'cp1252'
+            THEN translate(decode({content}, 'ISO-8859-1'), {as_latin}, {as_windows})
+            WHEN substring({content}, 1, 2) = X'FFFE' THEN {_decode_utf16(content, "LE", ".{}")}
+            ELSE {_decode_utf16(content, "BE", "{}.")} END"""
     )
 
 
-def _decode_cp1252(content: str) -> Column:
-    translated = F.translate(
-        F.decode(content, "ISO-8859-1"),
-        _WINDOWS_BYTES.decode("iso-8859-1"),
-        _WINDOWS_BYTES.decode("cp1252", errors="replace"),
-    )
-    return F.when(_is_ascii(content), F.col(content).cast("string")).otherwise(translated)
-
-
-def _decode_utf16(content: str, charset: str, unit: str) -> Column:
+def _decode_utf16(content: str, byte_order: str, unit: str) -> str:
     """Decode UTF-16; ``unit`` places a pattern for the high byte within a code unit.
 
     Spark's ``decode`` fails the job on a lone surrogate or a cut unit, so those are replaced
     first, while each byte is still one ISO-8859-1 character.
     """
+    charset = f"UTF-16{byte_order}"
     plain, high, low = map(unit.format, (r"[^\xD8-\xDF]", r"[\xD8-\xDB]", r"[\xDC-\xDF]"))
-    repaired = F.regexp_replace(
-        F.decode(F.expr(f"substring({content}, 3)"), "ISO-8859-1"),
-        rf"(?s)\G((?:{plain}|{high}{low})*+)(?:{high}.\z|..?)",
-        "$1" + "\ufffd".encode(charset).decode("iso-8859-1"),
-    )
-    return F.decode(F.encode(repaired, "ISO-8859-1"), charset)
+    next_flaw = rf"(?s)\G((?:{plain}|{high}{low})*+)(?:{high}.\z|..?)"
+    mended = sql_literal("$1" + "\ufffd".encode(charset).decode("iso-8859-1"))
+    units = f"regexp_replace(decode(substring({content}, 3), 'ISO-8859-1'), r'{next_flaw}', {mended})"
+    return f"decode(encode({units}, 'ISO-8859-1'), '{charset}')"

@@ -1,14 +1,12 @@
-"""Splitting comma-separated text into records and cells.
+"""SQL expressions that split comma-separated text into records and cells.
 
 Spark's CSV source binds every file of a scan to one header and one encoding, and silently swaps
-reordered columns. These expressions let one scan read files that each have their own.
+reordered columns. These expressions let one scan read files that each have their own. They take
+and return SQL text, so that they can stand inside the lambda of an array function.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The spellings of "no value" that spreadsheet and data-frame exports write.
 NULL_TOKENS = (
     "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
@@ -22,34 +20,38 @@ _CELL = rf'((?:"{_INSIDE_QUOTES}")?+[^,]*+),'
 _QUOTED_CELL = rf'(?s)\A(?:"({_INSIDE_QUOTES})")?+(.*)'
 
 
-def has_unbalanced_quotes(text: str) -> Column:
+def has_unbalanced_quotes(text: str) -> str:
     """Whether the text holds an odd number of double quotes, so that quoting cannot be trusted."""
-    return F.expr(f"(octet_length({text}) - octet_length(replace({text}, '\"'))) % 2 = 1")
+    return f"""(octet_length({text}) - octet_length(replace({text}, '"'))) % 2 = 1"""
 
 
-def split_records(text: str, ignore_quotes: Column) -> Column:
+def split_records(text: str, ignore_quotes: str) -> str:
     """The records of a text. Ignoring quotes, these are its lines, the empty ones included."""
-    return F.when(ignore_quotes, F.split(text, "\r?\n")).otherwise(
-        F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    )
+    lines = rf"split(replace({text}, '\r\n', '\n'), '\n')"
+    return f"""IF({ignore_quotes} OR NOT contains({text}, '"'), {lines},
+        regexp_extract_all({text}, r'{_RECORD}', 0))"""
 
 
-def split_raw_cells(record: Column, ignore_quotes: Column) -> Column:
+def split_raw_cells(record: str, ignore_quotes: str) -> str:
     """The cells of a record, still wearing their quotes."""
-    return F.when(ignore_quotes | ~record.contains('"'), F.split(record, ",")).otherwise(
-        F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
-    )
+    return f"""IF({ignore_quotes} OR NOT contains({record}, '"'), split({record}, ','),
+        regexp_extract_all({record} || ',', r'{_CELL}', 1))"""
 
 
-def unquote(cell: Column, ignore_quotes: Column) -> Column:
-    """Undo a cell's quoting. Whatever follows the closing quote is kept as it is."""
-    inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
-    return F.when(ignore_quotes | ~cell.startswith('"'), cell).otherwise(
-        F.concat(inside, F.regexp_extract(cell, _QUOTED_CELL, 2))
-    )
+def unquote(cell: str, ignore_quotes: str) -> str:
+    """A cell with its quoting undone. Whatever follows the closing quote is kept as it is."""
+    inside, after = (f"regexp_extract({cell}, r'{_QUOTED_CELL}', {group})" for group in (1, 2))
+    return f"""IF({ignore_quotes} OR NOT startswith({cell}, '"'), {cell},
+        replace({inside}, '""', '"') || {after})"""
 
 
-def split_cells(record: Column, ignore_quotes: Column) -> Column:
+def split_cells(record: str, ignore_quotes: str) -> str:
     """The cells of a record with their quoting undone."""
-    raw = split_raw_cells(record, ignore_quotes)
-    return F.transform(raw, lambda cell: unquote(cell, ignore_quotes))
+    cells = split_raw_cells(record, ignore_quotes)
+    return f"transform({cells}, raw_cell -> {unquote('raw_cell', ignore_quotes)})"
+
+
+def or_null(cell: str) -> str:
+    """A cell, or null if it is empty or a null token."""
+    tokens = ", ".join(f"'{token}'" for token in ("", *NULL_TOKENS))
+    return f"IF({cell} IN ({tokens}), NULL, {cell})"

@@ -16,37 +16,37 @@ _ZERO = r"\A[+-]?(?:0+\.?0*|\.0+)[eE][+-]?\d+\z"
 _VANISHING = rf"\A{_MANTISSA}[eE]-0*[1-9]\d{{4,}}\z"
 
 
-def _where_like(text: Column | str, pattern: str, value: Column | int) -> Column:
-    return F.when(F.rlike(text, F.lit(pattern)), value)
-
-
 def parse_money(column: str) -> Column:
     """Read a decimal numeral as money, rounding half away from zero. All else gives null."""
-    return F.coalesce(
-        _where_like(column, _NUMERAL, F.col(column).try_cast(MONEY)),
-        _where_like(column, f"{_ZERO}|{_VANISHING}", F.lit(0).cast(MONEY)),
+    return F.expr(
+        f"""coalesce(
+            IF({column} RLIKE r'{_NUMERAL}', try_cast({column} AS {MONEY}), NULL),
+            IF({column} RLIKE r'{_ZERO}|{_VANISHING}', 0, NULL))"""
     )
 
 
 def parse_integer(column: str) -> Column:
-    """Read a whole number, also one written like ``12.0`` or ``1e3``. All else gives null."""
-    text = F.col(column)
-    rounded = text.try_cast("decimal(19,0)")
-    is_whole = _significant_digits(text) == _significant_digits(rounded.cast("string"))
-    return F.coalesce(
-        _where_like(text, _DIGITS, text.try_cast("bigint")),
-        _where_like(text, _NUMERAL, F.when(is_whole, rounded.try_cast("bigint"))),
-        _where_like(text, _ZERO, 0),
-    )
+    """Read a whole number, also one written like ``12.0`` or ``1e3``. All else gives null.
 
+    A numeral is whole if rounding it leaves its significant digits as they were.
+    """
+
+    def significant_digits(numeral: str) -> str:
+        return rf"btrim(regexp_replace(string({numeral}), r'[eE].*|\D', ''), '0')"
 
-def _significant_digits(numeral: Column) -> Column:
-    return F.btrim(F.regexp_replace(numeral, r"[eE].*|\D", ""), F.lit("0"))
+    rounded = f"try_cast({column} AS decimal(19,0))"
+    return F.expr(
+        f"""CASE WHEN {column} RLIKE r'{_DIGITS}' THEN try_cast({column} AS bigint)
+            WHEN {column} RLIKE r'{_ZERO}' THEN 0
+            WHEN {column} IS NULL OR {column} NOT RLIKE r'{_NUMERAL}' THEN NULL
+            WHEN {significant_digits(column)} = {significant_digits(rounded)}
+            THEN try_cast({rounded} AS bigint) END"""
+    )
 
 
-def money_total(amount: Column | str) -> Column:
+def money_total(column: str) -> Column:
     """Aggregate: the exact sum, or 0 without values."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
+    return F.expr(f"CAST(coalesce(sum({column}), 0) AS {MONEY_TOTAL})")
 
 
 def money_average(column: str) -> Column:

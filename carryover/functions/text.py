@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carryover.functions.literals import sql_literal
+
 CRLF = "\r\n"
 NO_BREAK_SPACE = "\u00a0"
+NOT_IN_KEYS = "[^A-Z0-9]+"
 
 # The characters that have the Unicode White_Space property.
 WHITE_SPACE = (
@@ -27,9 +30,9 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def strip(text: Column | str) -> Column:
-    """Remove outer Unicode white space. Spark's ``trim`` removes plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip_sql(text: str) -> str:
+    """SQL that removes outer Unicode white space. Spark's ``trim`` removes plain spaces only."""
+    return f"btrim({text}, '{WHITE_SPACE}')"
 
 
 def clean_text_sql(column: str) -> str:
@@ -38,11 +41,11 @@ def clean_text_sql(column: str) -> str:
     Most values start and end in printable ASCII and need no work. Testing for that first is
     about three times cheaper than trimming them all.
     """
-    last_byte = f"substring(CAST({column} AS BINARY), -1)"
+    last_byte = f"substring(binary({column}), -1)"
+    stripped = strip_sql(f"replace({column}, '{NO_BREAK_SPACE}', ' ')")
     return (
-        f"IF({column} >= '!' AND {column} < '~' AND {last_byte} >= X'21' AND {last_byte} < X'7F'"
-        f" AND NOT contains({column}, '{NO_BREAK_SPACE}'), {column},"
-        f" nullif(btrim(replace({column}, '{NO_BREAK_SPACE}', ' '), '{WHITE_SPACE}'), ''))"
+        f"IF({column} < '!' OR {column} >= '~' OR {last_byte} < X'21' OR {last_byte} > X'7E'"
+        f" OR contains({column}, '{NO_BREAK_SPACE}'), nullif({stripped}, ''), {column})"
     )
 
 
@@ -59,7 +62,7 @@ def normalize_label(text: Column | str) -> Column:
 
 def match_key(text: Column | str) -> Column:
     """Reduce text to A-Z and 0-9, so that ``Direct Debit`` meets ``DIRECT-DEBIT``."""
-    return F.regexp_replace(F.upper(F.coalesce(text, F.lit(""))), "[^A-Z0-9]+", "")
+    return F.regexp_replace(F.upper(F.coalesce(text, F.lit(""))), NOT_IN_KEYS, "")
 
 
 def clean_reference(text: Column | str) -> Column:
@@ -67,9 +70,10 @@ def clean_reference(text: Column | str) -> Column:
     return F.regexp_replace(text, "[\r\n ]+", "")
 
 
-def is_any_of(text: Column | str, *values: str) -> Column:
+def is_any_of(column: str, *values: str) -> Column:
     """Whether text equals one of the values, ignoring case. False for null."""
-    return F.coalesce(F.upper(text).isin([value.upper() for value in values]), F.lit(False))
+    listed = ", ".join(sql_literal(value.upper()) for value in values)
+    return F.expr(f"coalesce(upper({column}) IN ({listed}), false)")
 
 
 def first_keyword(text: Column | str, rules: Sequence[tuple[str, str]]) -> Column:

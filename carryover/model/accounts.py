@@ -63,8 +63,9 @@ def accounts(build: Build) -> list[Output]:
 
 def workflow_lines(build: Build) -> list[Output]:
     """Start each account on the default workflow of its client's entity, under its own id."""
-    clients = resolve_clients(build.source.staged("accounts"), build.codes).where("resolved")
-    entities = build.codes.small(clients.select("client_code", "entity_id", "workflow_id"))
+    stated = build.source.staged("accounts", "client_code", "client_group")
+    # Every resolved client is an entity of the codebook, whose size has been checked.
+    entities = F.broadcast(resolve_clients(stated, build.codes).where("resolved"))
     lines = build.table("account").join(entities, "client_code")
     columns = ("account_id AS workflow_line_id", *OWNER, "entity_id", "workflow_id", "status_id")
     return [Output("workflow_line", lines.selectExpr(*columns))]
@@ -91,9 +92,12 @@ def account_outcomes(build: Build) -> list[Output]:
     work = build.table("account").withColumns(
         {"work_record_id": F.col("account_id"), "closed_at": build.now}
     )
-    outcomes = build.codes.small(build.codes.by_text("outcome"))
-    take = {"outcome_id": "label_id", "outcome": "label", "meaning": "description"}
-    known = lookup(work, outcomes, {"key": F.upper("result_code")}, take).where("outcome IS NOT NULL")
+    known = lookup(
+        work,
+        [F.upper("result_code")],
+        {key: (o.label_id, o.label, o.description) for key, o in build.codes.by_text("outcome").items()},
+        "outcome_id bigint, outcome string, meaning string",
+    ).where("outcome_id IS NOT NULL")
     records = work.selectExpr(
         "work_record_id", *OWNER, "closed_at - INTERVAL 1 SECOND AS opened_at", "closed_at"
     )

@@ -7,21 +7,23 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.codes.codebook import Codebook
+from carryover.codes.codebook import Codebook, Label, Rule, first_by, upper
+from carryover.functions.literals import constant
 from carryover.model.build import DEBT, OWNER, Build, Output, single_load
 from carryover.operators.conform import unpack
-from carryover.operators.joins import insert_missing, lookup
+from carryover.operators.joins import insert_missing
 from carryover.operators.ordering import assign_ids
 from carryover.operators.reshape import unpivot_attributes
+from carryover.runtime import local_frame
 from carryover.settings import DEFAULTS, Settings
 
 
-def _rules_with_group(codes: Codebook) -> DataFrame:
-    """The attribute rules whose scope names an active group."""
-    groups = codes.small(codes.by_text("attribute_group", active=True))
-    take = {"group_id": "label_id", "group_name": "label"}
-    rules = lookup(codes.rules("attribute"), groups, {"key": F.upper("scope")}, take)
-    return rules.where("group_id IS NOT NULL")
+def _rules_with_group(codes: Codebook) -> list[tuple[Rule, Label]]:
+    """The attribute rules whose scope names an active group, each with that group."""
+    active = [group for group in codes.labels("attribute_group") if group.active]
+    groups = first_by(active, lambda group: upper(group.label))
+    rules = [rule for rule in codes.rules("attribute") if upper(rule.scope) in groups]
+    return [(rule, groups[upper(rule.scope)]) for rule in rules]
 
 
 def attribute_groups(build: Build) -> list[Output]:
@@ -30,19 +32,21 @@ def attribute_groups(build: Build) -> list[Output]:
     Only the debts are numbered. An instance's id follows from its debt's number and its group's
     place, which spares sorting a dozen times as many rows.
     """
-    configured = F.sort_array(F.collect_set(F.struct("group_id", "group_name")))
-    groups = _rules_with_group(build.codes).agg(configured).scalar()
+    configured = sorted({(group.label_id, group.label) for _, group in _rules_with_group(build.codes)})
+    groups = constant(
+        [{"place": n, "group_id": id_, "group_name": name} for n, (id_, name) in enumerate(configured)],
+        "array<struct<place int, group_id bigint, group_name string>>",
+    )
     rows = build.migrated_accounts()
     debts = assign_ids(rows.select(*OWNER).distinct(), "debt_no", DEBT, first=0)
-    instances = (
-        debts.withColumn("groups", groups)
-        .selectExpr(*OWNER, "debt_no * size(groups) AS block", "posexplode(groups)")
-        .selectExpr(
-            f"{build.next_id('group_instance')} + block + pos AS group_instance_id", *OWNER, "col.*"
-        )
+    instances = debts.select("*", F.inline(groups)).selectExpr(
+        f"{build.next_id('group_instance')} + debt_no * {len(configured)} + place group_instance_id",
+        *OWNER,
+        "group_id",
+        "group_name",
     )
-    clients = rows.select("load_id", "client_code").distinct().withColumn("groups", groups)
-    links = clients.selectExpr("load_id", "client_code", "explode(groups.group_id) AS group_id")
+    clients = rows.select("load_id", "client_code").distinct()
+    links = clients.select("*", F.inline(groups)).drop("place", "group_name")
     if build.warehouse.has("client_attribute_group"):
         existing = build.warehouse.read("client_attribute_group")
         links = insert_missing(links, existing, ["client_code", "group_id"])
@@ -55,18 +59,17 @@ def attribute_groups(build: Build) -> list[Output]:
 
 def attribute_values(build: Build) -> list[Output]:
     """A typed value per account row and rule whose custom field is filled."""
-    codes = build.codes
-    catalog = codes.small(codes.by_text("attribute", within=["parent_id"]))
-    keys = {"parent_id": F.col("group_id"), "key": F.upper("label")}
-    rules = (
-        lookup(_rules_with_group(codes), catalog, keys, {"attribute_id": "label_id"})
-        .where("attribute_id IS NOT NULL")
-        .selectExpr("upper(code) AS rule_field", "group_id", "attribute_id")
-    )
+    catalog = build.codes.by_parent_and_text("attribute")
+    served = [
+        (upper(rule.code), group.label_id, attribute.label_id)
+        for rule, group in _rules_with_group(build.codes)
+        if (attribute := catalog.get((group.label_id, upper(rule.label))))
+    ]
+    rules = local_frame(build.source.spark, served, "field string, group_id long, attribute_id long")
     rows = replace(build, source=build.source.with_custom_fields()).migrated_accounts()
     filled = unpivot_attributes(unpack(rows.select(*OWNER, "debt_info"), "debt_info"), OWNER)
-    values = filled.join(codes.small(rules), F.expr("upper(field) = rule_field"))
-    return [Output("attribute_value", values.drop("field", "rule_field"))]
+    values = filled.withColumn("field", F.upper("field")).join(F.broadcast(rules), "field")
+    return [Output("attribute_value", values.drop("field"))]
 
 
 def build_attribute_groups(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from carryover.codes.codebook import Codebook
 from carryover.functions.dates import moment
+from carryover.functions.literals import is_among
 from carryover.operators.joins import resolve_keys
 from carryover.operators.ordering import assign_ids
 from carryover.runtime import collect_bookkeeping, concurrently, local_frame
@@ -129,7 +130,7 @@ class Build:
 
     def table(self, name: str) -> DataFrame:
         """The loads' published rows of a table."""
-        return self.warehouse.read(name).where(F.expr(f"load_id IN ({self._listed_ids})"))
+        return self.warehouse.read(name).where(is_among("load_id", self.load_ids))
 
     def link(
         self, rows: DataFrame, parent: str, on: Sequence[str], where: str = "true"
@@ -181,7 +182,7 @@ class Build:
         records = [(load_id, name, run_no) for load_id in self.load_ids]
         progress = local_frame(spark, records, "load_id bigint, step string, run_no int")
         outputs = [self._stamped(output) for output in step(self)]
-        outputs.append(Output(PROGRESS, progress.coalesce(1)))
+        outputs.append(Output(PROGRESS, progress))
         self.warehouse.commit(*concurrently(spark, self._write, outputs))
 
     def _stamped(self, output: Output) -> Output:
@@ -204,10 +205,6 @@ class Build:
             output.check(self.warehouse.read_back(written))
         return written
 
-    @property
-    def _listed_ids(self) -> str:
-        return ", ".join(map(str, self.load_ids)) or "NULL"
-
     @cached_property
     def _load_table(self) -> DataFrame:
         """Broadcast, since the loads are a bounded list that is already in memory."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.codes.codebook import Codebook
+from carryover.codes.codebook import Codebook, ids_of
 from carryover.codes.domains import with_label_id
 from carryover.functions.text import first_keyword
 from carryover.model.build import OWNER, Build, Output, single_load
@@ -72,10 +72,9 @@ def _issues(numbered: DataFrame, codes: Codebook) -> DataFrame:
     keyed = numbered.where("zid IS NOT NULL")
     issues = unpivot_roles(keyed, ["complaint_id", *OWNER, "zid"], slots)
     rooted = codes.resolve(issues, "issue", "complaint_root", "root_id").where("root_id IS NOT NULL")
-    catalog = codes.small(codes.by_text("complaint_sub_issue", within=["parent_id"]))
-    keys = {"parent_id": F.col("root_id"), "key": F.upper("sub_issue")}
+    catalog = ids_of(codes.by_parent_and_text("complaint_sub_issue"))
     return (
-        lookup(rooted, catalog, keys, {"sub_issue_id": "label_id"})
+        lookup(rooted, [F.col("root_id"), F.upper("sub_issue")], catalog, "sub_issue_id bigint")
         .groupBy(*OWNER, "zid", "position", "root_id", "sub_issue_id")
         .agg(F.min("complaint_id").alias("complaint_id"))
     )

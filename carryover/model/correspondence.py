@@ -20,7 +20,7 @@ CHANNELS = ("SMS", "Email", "Letter", "Phone", "IVR")
 CONTACT_WINDOWS = (7, 30)
 
 
-def call_channel(contact_type: Column | str) -> Column:
+def call_channel(contact_type: str) -> Column:
     """``Phone`` or ``IVR`` for a contact attempt that is a call, otherwise null."""
     phone = F.when(is_any_of(contact_type, *PHONE_CALLS), "Phone")
     return phone.when(is_any_of(contact_type, VOICE_RESPONSE), "IVR")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.codes.codebook import Codebook
+from carryover.codes.codebook import Codebook, upper
 from carryover.codes.users import with_user
 from carryover.errors import MappingError, ReconciliationError
 from carryover.functions.dates import newest_first, print_minutes
@@ -90,14 +91,13 @@ def line_entries(build: Build) -> list[Output]:
 def _treatment_entry_type(codes: Codebook) -> int:
     """Installations spell this label with and without spaces and hyphens."""
 
-    def loosely(label: Column) -> Column:
-        return F.translate(F.upper(label), " \t-", "")
+    def loosely(label: str | None) -> str:
+        return re.sub("[ \t-]", "", upper(label))
 
-    named = loosely(F.col("label")) == loosely(F.lit(TREATMENT_ENTRY_TYPE))
-    found = codes.labels("entry_type").where(named).agg(F.min("label_id")).first()[0]
-    if found is None:
-        raise MappingError(f"no entry type is called {TREATMENT_ENTRY_TYPE!r}")
-    return found
+    for label in codes.labels("entry_type"):
+        if loosely(label.label) == loosely(TREATMENT_ENTRY_TYPE):
+            return label.label_id
+    raise MappingError(f"no entry type is called {TREATMENT_ENTRY_TYPE!r}")
 
 
 def _treatment_rows(build: Build, entry_type_id: int | None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.codes.charges import charge_profile, charges, cost_types
+from carryover.codes.charges import charges, cost_types, undecided_charges
 from carryover.codes.users import with_user
 from carryover.functions.numbers import MONEY, MONEY_TOTAL, money_total
 from carryover.functions.text import clean_reference, is_any_of
@@ -14,7 +14,7 @@ from carryover.model.build import DEBT, OWNER, Build, Output, single_load
 from carryover.model.lists import typed_items
 from carryover.operators.aggregate import merge_duplicates
 from carryover.operators.conform import union_all
-from carryover.operators.joins import one_per_key, resolve_keys
+from carryover.operators.joins import lookup, one_per_key, resolve_keys
 from carryover.operators.reshape import unpivot_roles
 from carryover.runtime import materialize
 from carryover.settings import DEFAULTS, Settings
@@ -67,11 +67,11 @@ def statement_invoices(build: Build) -> list[Output]:
 
 def costs(build: Build) -> list[Output]:
     """A cost per charge, except for clients with money on a code that nobody has decided."""
-    codes, staged = build.codes, build.staged("costs")
-    profile = charge_profile(staged, codes).where("decision = 'unmapped'")
-    undecided = materialize(profile.drop("decision", "client_stopped"), "undecided")
+    staged, types = build.staged("costs"), cost_types(build.codes)
+    undecided = materialize(undecided_charges(staged, build.codes), "undecided")
     sound = staged.join(undecided.select("client_code"), "client_code", "left_anti")
-    long_form = charges(sound, *DEBT, "client_code").join(codes.small(cost_types(codes)), "cost_code")
+    charged = charges(sound, *DEBT, "client_code", only=types)
+    long_form = lookup(charged, [F.col("cost_code")], types, "cost_type_id long, master_cost_id long")
     starts = one_per_key(build.staged("accounts"), DEBT, F.min("date_of_debt").alias("cost_date"))
     dated = build.migrated(long_form).join(starts, list(DEBT))
     return [
@@ -137,8 +137,7 @@ def _allocation_targets(build: Build) -> DataFrame:
     invoices = invoices.selectExpr(
         *DEBT, f"{PRINCIPAL} AS type_id", "sought", "sought AS allocated_to", "principal_id"
     )
-    typed_codes = build.codes.first_rules("cost_type").selectExpr("code AS cost_code")
-    charged = charges(build.staged("costs"), *DEBT).join(build.codes.small(typed_codes), "cost_code")
+    charged = charges(build.staged("costs"), *DEBT, only=build.codes.first_rules("cost_type"))
     firsts = charged.groupBy(*DEBT).agg(F.min("cost_code").alias("cost_code"))
     fees = build.link(firsts, "cost", [*DEBT, "cost_code"]).selectExpr(
         *DEBT, f"{COST} AS type_id", "'' AS sought", "cost_code AS allocated_to", "cost_id"

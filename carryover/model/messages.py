@@ -25,23 +25,21 @@ _IDENTITY_RESULTS = ("check_type", "completed", "left_message", "wrong_number")
 _COMMUNICATION = ("communication_id", *OWNER, "zid", "queued_at", "user_id")
 
 
-def current_templates(codes: Codebook) -> DataFrame:
-    """Per upper-cased template code, as ``key``, the template's latest active version."""
-    versions = codes.labels("template_version").where("active").groupBy("parent_id")
-    latest = versions.agg(
-        F.max("label_id").alias("version_id"),
-        F.max_by("ref_id", "label_id").alias("document_group_id"),
-    )
-    templates = codes.by_text("template").selectExpr("key", "label_id AS template_id")
-    return templates.join(latest.withColumnRenamed("parent_id", "template_id"), "template_id")
+def current_templates(codes: Codebook) -> dict[str, tuple[int, int, int | None]]:
+    """Per upper-cased code: the template, its latest active version and that version's group."""
+    latest = {version.parent_id: version for version in codes.labels("template_version") if version.active}
+    return {
+        code: (template.label_id, version.label_id, version.ref_id)
+        for code, template in codes.by_text("template").items()
+        if (version := latest.get(template.label_id))
+    }
 
 
 def posted_documents(build: Build) -> DataFrame:
     """Document history that was not merely linked to, with its template where it has one."""
     documents = build.events("DOCUMENT").where(~is_any_of("doc_link_via", "H"))
-    take = {name: name for name in ("template_id", "version_id", "document_group_id")}
-    templates = build.codes.small(current_templates(build.codes))
-    return lookup(documents, templates, {"key": F.upper("document_code")}, take)
+    layout = "template_id bigint, version_id bigint, document_group_id bigint"
+    return lookup(documents, [F.upper("document_code")], current_templates(build.codes), layout)
 
 
 def _with_known_party(build: Build, rows: DataFrame) -> DataFrame:

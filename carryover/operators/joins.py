@@ -6,11 +6,19 @@ key. Whatever skew is left sits on the other side, where adaptive execution can
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carryover.functions.literals import constant
+from carryover.runtime import local_frame
+
+MAX_INLINE_ENTRIES = 48
+
+_KEY_SEPARATOR = "\x00"
+
 
 def one_per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Reduce rows to one per key, as the unique side of a join.
@@ -37,19 +45,27 @@ def best_match(
 
 
 def lookup(
-    rows: DataFrame, dictionary: DataFrame, on: Mapping[str, Column], take: Mapping[str, str]
+    rows: DataFrame, on: Sequence[Column], entries: Mapping[Hashable, Sequence], layout: str
 ) -> DataFrame:
-    """Add columns from a dictionary that has one row per key; without a match they are null.
+    """Add the columns of ``layout`` from a dictionary of settings; without a match they are null.
 
-    ``on`` gives, per key column of the dictionary, the rows' value for it. ``take`` gives, per
-    new column, the dictionary's column that fills it.
+    The entries' keys are text, or tuples if ``on`` has several expressions. A short dictionary
+    becomes a constant in the plan. Spark searches those entry by entry, so a longer one is
+    broadcast as a hash table; having been built in memory, it is known to fit.
     """
-    keys = {f"_lookup_{name}": value for name, value in on.items()}
-    entries = dictionary.selectExpr(
-        *[f"{name} AS _lookup_{name}" for name in on],
-        *[f"{source} AS {name}" for name, source in take.items()],
-    )
-    return rows.withColumns(keys).join(entries, list(keys), "left").drop(*keys)
+
+    def joined(key: Hashable) -> str:
+        return _KEY_SEPARATOR.join(map(str, key)) if len(on) > 1 else key
+
+    key = reduce(lambda left, right: F.concat(left, F.lit(_KEY_SEPARATOR), right), on)
+    if len(entries) > MAX_INLINE_ENTRIES:
+        listed = [(joined(key), *values) for key, values in entries.items()]
+        dictionary = local_frame(rows.sparkSession, listed, f"_key string, {layout}")
+        return rows.withColumn("_key", key).join(F.broadcast(dictionary), "_key", "left").drop("_key")
+    names = [column.split()[0] for column in layout.split(",")]
+    inline = {joined(key): dict(zip(names, values)) for key, values in entries.items()}
+    found = rows.withColumn("_found", constant(inline, f"map<string, struct<{layout}>>")[key])
+    return found.select("*", "_found.*").drop("_found")
 
 
 def resolve_keys(

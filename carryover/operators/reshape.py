@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carryover.functions.literals import constant
 from carryover.functions.numbers import MONEY
 from carryover.functions.text import clean_text, quoted
 
@@ -74,13 +75,14 @@ def amount_codes(rows: DataFrame, prefix: str) -> dict[str, str]:
     return {name[len(prefix) :].upper(): name for name in named}
 
 
-def unpivot_amounts(rows: DataFrame, keep: Sequence[str], prefix: str, code: str) -> DataFrame:
-    """Turn wide ``<prefix><code>`` columns into one ``amount`` per non-zero cell."""
-    columns = amount_codes(rows, prefix)
-    amounts = F.expr(f"CAST(array({', '.join(map(quoted, columns.values()))}) AS array<{MONEY}>)")
-    codes = F.lit(list(columns)).cast("array<string>")
-    cells = rows.select(*keep, F.posexplode(amounts).alias("_index", "amount"))
-    return cells.where("amount != 0").select(*keep, F.get(codes, "_index").alias(code), "amount")
+def unpivot_amounts(
+    rows: DataFrame, keep: Sequence[str], columns: Mapping[str, str], code: str
+) -> DataFrame:
+    """Turn wide money columns, given by code, into one ``amount`` per non-zero cell."""
+    amounts = f"CAST(array({', '.join(map(quoted, columns.values()))}) AS array<{MONEY}>)"
+    cells = rows.selectExpr(*keep, f"posexplode({amounts}) AS (_index, amount)").where("amount != 0")
+    named = F.get(constant(list(columns), "array<string>"), "_index").alias(code)
+    return cells.select(*keep, named, "amount")
 
 
 def unpivot_attributes(rows: DataFrame, keep: Sequence[str]) -> DataFrame:

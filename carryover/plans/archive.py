@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.functions.dates import moment
+from carryover.functions.literals import is_among
 from carryover.functions.text import clean_text
 from carryover.operators.conform import union_all
 from carryover.runtime import collect_bookkeeping, concurrently, local_frame
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.layouts import STAGED_TABLES
 from carryover.sources.source import Source
-from carryover.sources.warehouse import Warehouse, Write, is_among
+from carryover.sources.warehouse import Warehouse, Write
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,7 @@ def archive_tables(
     """
     spark, clients = warehouse.spark, [client for client, _, _ in loads]
     rows = [(f"{load[0]}/{table}", load[0], table, *load[1:], None) for load in loads for table in tables]
-    entries = local_frame(spark, rows, _ENTRY).coalesce(1)
+    entries = local_frame(spark, rows, _ENTRY)
     if dry_run:
         return _with_sizes(entries, tables, "rows_archived")
     writes = concurrently(spark, lambda t: _write_snapshots(warehouse, *t, clients), tables.items())
@@ -84,16 +85,17 @@ def archive_staging(
 ) -> DataFrame:
     """Archive the staged rows, unchanged, of every client that has a load, or only of some."""
     source = Source(spark, data_dir)
-    loads = source.codes.latest_loads()
-    if clients is not None:
-        loads = loads.where(is_among("client_code", [client.upper() for client in clients]))
+    loads = [
+        (client, load.label_id, load.created_at)
+        for client, load in source.codes.latest_loads().items()
+        if clients is None or client in map(str.upper, clients)
+    ]
     owner = F.upper(clean_text("client_code"))
     staged = {
         name: source.stored(name).withColumn(CLIENT, owner).hint("rebalance", CLIENT)
         for name in (f"legacy_{table}" for table in tables)
     }
-    listed = [tuple(load) for load in collect_bookkeeping(loads, "loads")]
-    catalog = archive_tables(Warehouse(spark, output_dir), staged, listed, dry_run)
+    catalog = archive_tables(Warehouse(spark, output_dir), staged, loads, dry_run)
     return catalog.select(*_SNAPSHOT, "load_id", "archived_at", "rows_archived")
 
 

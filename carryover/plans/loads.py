@@ -8,7 +8,6 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from carryover.codes.codebook import Codebook
 from carryover.errors import LoadError
@@ -65,8 +64,8 @@ class LoadRegister:
                 raise LoadError(f"load {row.load_id} was opened by another job or with other settings")
         fresh = sorted((d for d in deliveries.items() if d not in known), key=lambda d: d[0] or "")
         if fresh:
-            in_target = codes.loads().agg(F.max("load_id"), F.max("session_id")).first()
-            taken = [in_target, *self._rows.values()]
+            in_target = [(load.label_id, load.ref_id) for load in codes.labels("load")]
+            taken = [(0, 0), *in_target, *self._rows.values()]
             load_id, session_id = (max(row[column] or 0 for row in taken) for column in (0, 1))
             opened = [
                 _LoadRow(load_id + n, session_id + n, client, delivery, request.to_json(), False)
@@ -98,7 +97,7 @@ class LoadRegister:
 
     def _store(self, rows: Sequence[Row]) -> None:
         if rows:
-            frame = local_frame(self.warehouse.spark, rows, _LAYOUT).coalesce(1)
+            frame = local_frame(self.warehouse.spark, rows, _LAYOUT)
             ids = [row.load_id for row in rows]
             self.warehouse.commit(self.warehouse.write(LOADS, frame, "load_id", ids))
             self._rows.update(zip(ids, rows))

@@ -15,11 +15,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.codes.charges import charge_profile
+from carryover.codes.charges import undecided_charges
 from carryover.codes.clients import resolve_clients
 from carryover.codes.domains import CODED_TABLES, publish_canonical_staging
 from carryover.codes.review import mapping_problems
 from carryover.errors import MappingError
+from carryover.functions.literals import is_among
 from carryover.functions.numbers import MONEY_TOTAL, money_total
 from carryover.model import catalog
 from carryover.model.build import PROGRESS, Build
@@ -33,7 +34,7 @@ from carryover.sources.extracts import KEYWORDS, staging_table
 from carryover.sources.filesystem import full_path
 from carryover.sources.source import Source
 from carryover.sources.target import Target
-from carryover.sources.warehouse import Warehouse, is_among
+from carryover.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -49,9 +50,9 @@ def judge_clients(
     """The status of the given clients, or of all that have accounts: the first gate each fails."""
     codes = source.codes
     checks = {
-        "clients": resolve_clients(source.staged("accounts"), codes),
-        "charged codes": charge_profile(source.staged("costs"), codes).where("decision = 'unmapped'"),
-        "mapping problems": mapping_problems(codes).where("fatal"),
+        "clients": resolve_clients(source.staged("accounts", "client_code", "client_group"), codes),
+        "charged codes": undecided_charges(source.staged("costs"), codes),
+        "mapping problems": mapping_problems(source).where("fatal"),
     }
     found, undecided, fatal = concurrently(
         source.spark, lambda what: collect_bookkeeping(checks[what], what), checks
@@ -156,7 +157,7 @@ def run_migration(
     extracts = source.extracts(drop_folder)
     if clients is not None:
         extracts = extracts.where(is_among("client_code", clients))
-    per_client = staging.stage_files(extracts, source.codes, warehouse).groupBy("client_code")
+    per_client = staging.stage_files(extracts, warehouse).groupBy("client_code")
     per_client = per_client.agg(F.hex(F.bit_xor("fingerprint")), F.bool_and("success"))
     staged = collect_bookkeeping(per_client, "clients")
     deliveries = {client: fingerprint for client, fingerprint, _ in staged}

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carryover.codes.charges import CHARGE_PREFIX
-from carryover.codes.codebook import Codebook
 from carryover.errors import MappingError, ReconciliationError
+from carryover.functions.literals import is_among
 from carryover.functions.numbers import MONEY, money_total
 from carryover.functions.text import quoted
 from carryover.operators.conform import conform_columns, union_all
@@ -22,13 +23,12 @@ from carryover.sources import layouts
 from carryover.sources.extracts import (
     KEYWORDS,
     Extracts,
-    column_drift,
     rejected_lines,
     staging_table,
     summarize_issues,
 )
 from carryover.sources.source import Source
-from carryover.sources.warehouse import Warehouse, is_among
+from carryover.sources.warehouse import Warehouse
 
 STAGING_REPORT = "staging_report"
 
@@ -41,7 +41,7 @@ def _with_client(staged: DataFrame) -> DataFrame:
 
 
 def stage_files(
-    extracts: Extracts, codes: Codebook, warehouse: Warehouse, keywords: Sequence[str] | None = None
+    extracts: Extracts, warehouse: Warehouse, keywords: Sequence[str] | None = None
 ) -> DataFrame:
     """Replace the staged tables of every delivering client, and report per client and keyword.
 
@@ -54,7 +54,7 @@ def stage_files(
         raise MappingError("no column rules are declared, so no file can be staged")
     senders = collect_bookkeeping(extracts.files.select("client_code").distinct(), "clients")
     clients = [row.client_code for row in senders]
-    inventory = materialize(extracts.where(F.col("keyword").isin(keywords)).inventory(), "files")
+    inventory = materialize(extracts.where(is_among("keyword", keywords)).inventory(), "files")
     failed = inventory.where("size(rejects) > 0").select(*_TABLE).distinct()
     failed = collect_bookkeeping(failed, "failed tables")
 
@@ -70,7 +70,7 @@ def stage_files(
     reports = {
         STAGING_REPORT: _staging_report(inventory, staged),
         "rejected_line": rejected_lines(inventory),
-        "column_drift": column_drift(inventory, codes),
+        "column_drift": extracts.column_drift(inventory),
         "coercion_issue": summarize_issues(issues),
     }
     saved = concurrently(spark, lambda r: warehouse.write(*r, "client_code", clients), reports.items())
@@ -124,9 +124,8 @@ def stage_extracts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_folder: str | None = None
 ) -> DataFrame:
     """Stage a delivery, and show per client and table that no row was lost on the way."""
-    source = Source(spark, data_dir)
-    extracts = source.extracts(drop_folder)
-    return stage_files(extracts, source.codes, Warehouse(spark, output_dir)).drop("fingerprint")
+    extracts = Source(spark, data_dir).extracts(drop_folder)
+    return stage_files(extracts, Warehouse(spark, output_dir)).drop("fingerprint")
 
 
 def restage_payments(
@@ -137,7 +136,7 @@ def restage_payments(
     extracts, table = source.extracts(drop_folder), staging_table(KEYWORDS["payments"])
     layout = StructType.fromDDL(f"client_code string, payment_amount {MONEY}")
     before = _with_client(warehouse.read(table))
-    stage_files(extracts, source.codes, warehouse, [KEYWORDS["payments"]])
+    stage_files(extracts, warehouse, [KEYWORDS["payments"]])
     after = union_all(
         conform_columns(_with_client(warehouse.read_back(write)), layout)
         for write in warehouse.writes(table)
@@ -165,12 +164,14 @@ def quarantine_bad_lines(
     """
     warehouse = Warehouse(spark, output_dir)
     extracts = Source(spark, data_dir).extracts(drop_folder)
-    damaged = materialize(extracts.damaged().split().drop("header", "body", "records"), "damaged")
+    damaged = extracts.damaged().split().select(*extracts.files.columns, "rejects")
+    damaged = materialize(damaged, "damaged")
+    readable = replace(extracts, files=damaged.where("size(rejects) = 0").drop("rejects"))
     rejects = rejected_lines(damaged)
     tables = {
         "rejected_line": rejects,
         "failed_table": rejects.groupBy(*_TABLE).agg(F.count("*").alias("rows_rejected")),
-        "recovered_record": Extracts(damaged.where("size(rejects) = 0"), {}).cells_by_header(),
+        "recovered_record": readable.cells_by_header(),
     }
     warehouse.commit(*concurrently(spark, lambda table: warehouse.write(*table), tables.items()))
     return warehouse.read("rejected_line").drop(*_TABLE)
@@ -207,7 +208,7 @@ def check_file_layouts(
     warehouse = Warehouse(spark, output_dir)
     report = warehouse.publish("file_layout", compared)
     sound = report.where("group_ok").select("file_name", "records_before")
-    records = Extracts(extracts.files.join(sound, "file_name"), {}).cells_by_header("records_before")
+    records = replace(extracts, files=extracts.files.join(sound, "file_name")).cells_by_header("records_before")
     combined = records.withColumn("row_no", F.expr("records_before + record_no"))
     warehouse.publish("combined_record", combined.drop("records_before"))
     return report

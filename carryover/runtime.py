@@ -87,10 +87,11 @@ def collect_bookkeeping(rows: DataFrame, what: str) -> list[Row]:
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn bookkeeping rows into a DataFrame that needs no Python on the executors."""
+    """Turn bookkeeping rows into a one-partition DataFrame that needs no Python on the executors."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def concurrently(

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from carryover.functions.literals import is_among
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -44,18 +45,13 @@ def route(files: DataFrame, keywords: Collection[str]) -> DataFrame:
     Adds ``source_db``, ``client_code``, ``keyword``, ``sequence_no`` and whether the keyword is
     ``known``.
     """
-    stem = F.expr("left(file_name, length(file_name) - 4)")
-
-    def if_marked(value: Column) -> Column:
-        return F.when(stem.rlike(_MARKER), value)
-
-    sequence = F.nullif(F.regexp_extract(stem, _SEQUENCE, 1), F.lit(""))
-    routed = files.where(F.col("file_name").endswith(".csv")).withColumns(
-        {
-            "source_db": if_marked(F.get(F.split(stem, "_"), 0)),
-            "client_code": if_marked(F.get(F.split(stem, "_"), 1)),
-            "keyword": if_marked(F.upper(F.substr(F.regexp_extract(stem, _KEYWORD, 1), F.lit(2)))),
-            "sequence_no": F.coalesce(sequence.cast("int"), F.lit(0)),
-        }
+    stem = "substring(file_name, 1, length(file_name) - 4)"
+    marked = f"IF({stem} RLIKE r'{_MARKER}', {stem}, NULL)"
+    routed = files.where("endswith(file_name, '.csv')").selectExpr(
+        "*",
+        f"get(split({marked}, '_'), 0) AS source_db",
+        f"get(split({marked}, '_'), 1) AS client_code",
+        f"upper(substring(regexp_extract({marked}, r'{_KEYWORD}', 1), 2)) AS keyword",
+        f"int('0' || regexp_extract({stem}, r'{_SEQUENCE}', 1)) AS sequence_no",
     )
-    return routed.withColumn("known", F.coalesce(F.col("keyword").isin(*keywords), F.lit(False)))
+    return routed.withColumn("known", is_among("keyword", keywords))

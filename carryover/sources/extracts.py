@@ -5,9 +5,8 @@ A file is decoded and split where it is scanned, inside the JVM, so reading take
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +14,9 @@ from pyspark.sql import functions as F
 from carryover.codes.codebook import Codebook
 from carryover.functions import delimited
 from carryover.functions.charsets import decode_content, detect_encoding
-from carryover.functions.text import clean_text, quoted, strip
+from carryover.functions.literals import constant, is_among, sql_literal
+from carryover.functions.text import clean_text, quoted, strip_sql
 from carryover.operators.conform import AS_DELIVERED, DeclaredColumn, coerce_types, issue_with
-from carryover.runtime import collect_bookkeeping
 from carryover.sources.drop_folder import route
 
 # The keyword of the extract that fills each staged table.
@@ -30,13 +29,35 @@ KEYWORDS = {
 
 FILE_COLUMNS = ("file_name", "client_code", "keyword", "sequence_no")
 
+_DECLARED = "map<string, array<struct<header string, name string, kind string, width int>>>"
 
+_NAMES = f"transform({delimited.split_cells('first', 'damaged')}, cell -> {strip_sql('cell')})"
+
+_KEPT_NAMES = """transform(names, (name, i) -> IF(
+    name = '' OR startswith(name, 'Unnamed') OR array_position(names, name) <= i, NULL, name))"""
+
+# Only a line that contains one of the header's names is split to see whether it repeats them all.
+_RECORDS = f"""filter(body, line -> NOT (
+    damaged AND size(split(line, ',')) > size(header)
+    OR contains(line, clue) AND array_min(zip_with(
+        header, {delimited.split_cells("line", "damaged")},
+        (name, cell) -> name IS NULL OR name <=> {strip_sql("cell")}))))"""
+
+_REJECTS = """filter(
+    transform(IF(damaged, lines, array()), (line, i) -> struct(
+        i + 1L AS line_no,
+        line AS raw_line,
+        array_size(header) AS expected_cells,
+        size(split(line, ',')) AS found_cells)),
+    line -> line.found_cells > line.expected_cells)"""
+
+
+@dataclass(frozen=True)
 class Extracts:
-    """The known files of a delivery, read by the ``column`` rules of their keyword."""
+    """The known files of a delivery, and the columns declared for each keyword."""
 
-    def __init__(self, files: DataFrame, rules: Mapping[str, Sequence[DeclaredColumn]]):
-        self.files = files
-        self.rules = rules
+    files: DataFrame
+    rules: Mapping[str, Sequence[DeclaredColumn]]
 
     @classmethod
     def among(cls, dropped: DataFrame, codes: Codebook) -> Extracts:
@@ -46,23 +67,21 @@ class Extracts:
 
     def where(self, condition: Column) -> Extracts:
         """The extracts among these whose routing meets a condition."""
-        return Extracts(self.files.where(condition), self.rules)
-
-    def damaged(self) -> Extracts:
-        """The extracts among these whose quotes do not pair up."""
-        # Exploding keeps Spark from copying the decoding into each part of the condition.
-        decoded = self.files.withColumn("encoding", detect_encoding("content")).withColumn(
-            "text", F.explode(F.array(decode_content("content", "encoding")))
-        )
-        unbalanced = decoded.where(delimited.has_unbalanced_quotes("text"))
-        return Extracts(unbalanced.select(self.files.columns), self.rules)
+        return replace(self, files=self.files.where(condition))
 
     def grouped_by(self, column: str) -> Extracts:
         """These extracts shuffled into even tasks that each see few values of a routing column.
 
         Before a partitioned write, this keeps every task from opening a file per partition.
         """
-        return Extracts(self.files.hint("rebalance", column), self.rules)
+        return replace(self, files=self.files.hint("rebalance", column))
+
+    def damaged(self) -> Extracts:
+        """The extracts among these whose quotes do not pair up."""
+        # A filter would have Spark copy the decoding into every use of the text.
+        once_if_damaged = F.expr("explode(array_repeat(0, int(damaged)))")
+        found = self._decoded().select("*", once_if_damaged)
+        return replace(self, files=found.select(self.files.columns))
 
     def columns(self, keyword: str) -> list[DeclaredColumn]:
         """A keyword's staging columns; of two rules for one column the first counts."""
@@ -80,22 +99,18 @@ class Extracts:
         remains of those without repeated headers and rejected lines, and ``rejects`` holds the
         latter. A file is ``damaged`` if its quotes do not pair up; they are then plain text.
         """
-        damaged = F.col("damaged")
         return (
-            self.files.withColumn("encoding", detect_encoding("content"))
-            .withColumn("text", decode_content("content", "encoding"))
-            .withColumn("damaged", delimited.has_unbalanced_quotes("text"))
-            .withColumn("lines", delimited.split_records("text", damaged))
-            .withColumn("filled", F.array_remove("lines", ""))
-            .withColumns(
-                {
-                    "names": F.transform(delimited.split_cells(F.get("filled", 0), damaged), strip),
-                    "body": F.expr("slice(filled, 2, size(filled))"),
-                }
+            self._decoded()
+            .selectExpr("*", f"{delimited.split_records('text', 'damaged')} AS lines")
+            .selectExpr("*", "array_remove(lines, '') AS filled")
+            .selectExpr("*", "get(filled, 0) AS first", "slice(filled, 2, size(filled)) AS body")
+            .selectExpr("*", f"{_NAMES} AS names")
+            .selectExpr("*", f"{_KEPT_NAMES} AS header")
+            .selectExpr("*", """substring_index(coalesce(array_max(header), ''), '"', 1) AS clue""")
+            .selectExpr(
+                *self.files.columns, "damaged", "header", "body",
+                f"{_RECORDS} AS records", f"{_REJECTS} AS rejects",
             )
-            .withColumn("header", F.expr(_KEPT_NAMES))
-            .withColumns({"records": F.filter("body", _is_record), "rejects": F.expr(_REJECTS)})
-            .drop("text", "lines", "filled", "names")
         )
 
     def inventory(self) -> DataFrame:
@@ -110,33 +125,25 @@ class Extracts:
 
     def cells(self, keyword: str, headers: Mapping[str, str]) -> DataFrame:
         """A keyword's records as text, with the cell under ``headers[name]`` in column ``name``."""
-        files = self.where(F.col("keyword") == keyword).split()
-        places = [f"_place_{index}" for index in range(len(headers))]
-        placed = files.withColumns(
-            {
-                place: (F.array_position("header", header) - 1).cast("int")
-                for place, header in zip(places, headers.values())
-            }
-        )
-        damaged = F.col("damaged")
-        picked = (
-            _numbered_records(placed, places)
-            .withColumn("_cells", delimited.split_raw_cells(F.col("record"), damaged))
-            .withColumns({place: F.get("_cells", place) for place in places})
-            .withColumns({place: delimited.unquote(F.col(place), damaged) for place in places})
+        names, record = list(map(quoted, headers)), (*FILE_COLUMNS, "record_no")
+        places = [f"int(array_position(header, {sql_literal(text)})) - 1" for text in headers.values()]
+        files = self.where(is_among("keyword", [keyword])).split()
+        return (
+            _numbered_records(files.selectExpr("*", f"array({', '.join(places)}) AS places"))
+            .selectExpr("*", f"{delimited.split_raw_cells('record', 'damaged')} AS cells")
+            .selectExpr(*record, "damaged", *[f"get(cells, places[{i}]) {n}" for i, n in enumerate(names)])
+            .selectExpr(*record, *[f"{delimited.unquote(name, 'damaged')} {name}" for name in names])
+            .selectExpr(*record, *[f"{delimited.or_null(name)} {name}" for name in names])
         )
-        named = [f"{_or_null(place)} AS {quoted(name)}" for place, name in zip(places, headers)]
-        return picked.selectExpr(*FILE_COLUMNS, "record_no", *named)
 
     def cells_by_header(self, *keep: str) -> DataFrame:
         """All records as a map from header to text in ``cells``, with some columns of their file."""
-        cells = delimited.split_cells(F.col("record"), F.col("damaged"))
-        entries = f"transform(header, (name, i) -> struct(name, {_or_null('get(_cells, i)')}))"
+        entries = f"zip_with(header, texts, (name, cell) -> struct(name, {delimited.or_null('cell')}))"
+        cells = f"map_from_entries(filter({entries}, entry -> entry.name IS NOT NULL)) AS cells"
         return (
-            _numbered_records(self.split(), ["header", *keep])
-            .withColumn("_cells", cells)
-            .withColumn("cells", F.expr(f"map_from_entries(filter({entries}, e -> e.name > ''))"))
-            .select(*FILE_COLUMNS, *keep, "record_no", "cells")
+            _numbered_records(self.split())
+            .selectExpr("*", f"{delimited.split_cells('record', 'damaged')} AS texts")
+            .selectExpr(*FILE_COLUMNS, *keep, "record_no", cells)
         )
 
     def typed(self, keyword: str) -> DataFrame:
@@ -154,49 +161,59 @@ class Extracts:
             keyword: [asdict(column) for column in self.columns(keyword) if kind in (None, column.kind)]
             for keyword in self.rules
         }
-        layout = "map<string, array<struct<header string, name string, kind string, width int>>>"
-        files = self.where(F.col("keyword").isin([k for k, columns in declared.items() if columns]))
-        placed = files.split().withColumn(
-            "columns",
-            F.transform(
-                F.from_json(F.lit(json.dumps(declared)), layout)[F.col("keyword")],
-                lambda column: column.withField("place", F.array_position("header", column.header) - 1),
-            ),
-        )
-        damaged = F.col("damaged")
+        placed = """transform(declared, column -> struct(
+            column.name AS column_name, column.kind, column.width,
+            int(array_position(header, column.header)) - 1 AS place)) AS columns"""
+        table = ("client_code", "keyword")
+        cell = (*table, "column_name", "kind", "width")
         return (
-            placed.select("*", F.explode_outer("records").alias("record"))
-            .withColumn("_cells", delimited.split_raw_cells(F.col("record"), damaged))
-            .select("client_code", "keyword", "damaged", "_cells", F.inline_outer("columns"))
-            .withColumn("value", delimited.unquote(F.expr("get(_cells, int(place))"), damaged))
-            .withColumn("value", F.expr(_or_null("value")))
-            .withColumns({"value": clean_text("value"), "column_name": F.col("name")})
-            .select("client_code", "keyword", "column_name", "kind", "width", "value")
+            self.where(is_among("keyword", [name for name, columns in declared.items() if columns]))
+            .split()
+            .withColumn("declared", constant(declared, _DECLARED)[F.col("keyword")])
+            .selectExpr("*", placed)
+            .selectExpr(*table, "damaged", "columns", "explode_outer(records) AS record")
+            .selectExpr("*", f"{delimited.split_raw_cells('record', 'damaged')} AS cells")
+            .selectExpr(*table, "damaged", "cells", "inline_outer(columns)")
+            .selectExpr(*cell, f"{delimited.unquote('get(cells, place)', 'damaged')} AS value")
+            .selectExpr(*cell, f"{delimited.or_null('value')} AS value")
+            .withColumn("value", clean_text("value"))
         )
 
     def lost_cells(self) -> DataFrame:
         """One row per cell that typing would cut or turn into null, with the ``issue``."""
-        # Exploding keeps Spark from copying the cleaning into every branch of a filter.
-        issues = F.explode(F.split(issue_with("value", "kind", "width"), ","))
-        return self.long_cells().withColumn("issue", issues)
+        # A filter would have Spark copy the cleaning into every use of the value.
+        cells = self.long_cells().withColumn("issue", issue_with("value", "kind", "width"))
+        return cells.selectExpr("*", "explode(array_repeat(0, nvl2(issue, 1, 0)))")
 
     def coercion_issues(self, keyword: str, typed: DataFrame) -> DataFrame:
-        """One row per cell of a keyword's typed records that was cut or turned into null."""
+        """The same as :meth:`lost_cells`, from a keyword's records as they were staged."""
         columns = self.columns(keyword)
         lost = ", ".join(f"{AS_DELIVERED}.{quoted(column.name)}" for column in columns)
-        cells = typed.selectExpr(
-            "client_code", f"posexplode(CAST(array({lost}) AS array<string>)) AS (place, value)"
+        issues = [{"column_name": column.name, "issue": column.issue} for column in columns]
+        described = constant(issues, "array<struct<column_name string, issue string>>")
+        return (
+            typed.selectExpr("*", f"posexplode(CAST(array({lost}) AS array<string>)) AS (_place, _lost)")
+            .where("_lost IS NOT NULL")
+            .withColumn("_column", F.get(described, "_place"))
+            .selectExpr("client_code", "keyword", "_column.*", "_lost AS value")
         )
 
-        def of_column(texts: list[str]) -> Column:
-            return F.get(F.lit(texts).cast("array<string>"), "place")
-
-        return cells.where("value IS NOT NULL").select(
-            "client_code",
-            F.lit(keyword).alias("keyword"),
-            of_column([column.name for column in columns]).alias("column_name"),
-            of_column([column.issue for column in columns]).alias("issue"),
-            "value",
+    def column_drift(self, inventory: DataFrame) -> DataFrame:
+        """Per file, the declared columns that are ``missing`` and the ``extra`` ones it delivers."""
+        declared = {keyword: list(map(asdict, rules)) for keyword, rules in self.rules.items()}
+        missing = "array_distinct(filter(declared, rule -> NOT array_contains(header, rule.header)).name)"
+        extra = "array_except(header, declared.header)"
+        differences = f"""concat(
+            transform({missing}, name -> struct('missing' AS drift, name AS column_name)),
+            transform({extra}, name -> struct('extra' AS drift, name AS column_name)))"""
+        files = inventory.withColumn("declared", constant(declared, _DECLARED)[F.col("keyword")])
+        return files.selectExpr("file_name", "client_code", f"inline({differences})")
+
+    def _decoded(self) -> DataFrame:
+        return (
+            self.files.withColumn("encoding", detect_encoding("content"))
+            .withColumn("text", decode_content("content", "encoding"))
+            .selectExpr("*", f"{delimited.has_unbalanced_quotes('text')} AS damaged")
         )
 
 
@@ -208,36 +225,16 @@ def staging_table(keyword: str) -> str:
 def column_rules(codes: Codebook) -> dict[str, list[DeclaredColumn]]:
     """The declared columns of each keyword, in rule order."""
     declared: dict[str, list[DeclaredColumn]] = {}
-    rules = collect_bookkeeping(codes.rules("column").where("scope IS NOT NULL"), "column rules")
-    for rule in sorted(rules, key=lambda rule: rule.rule_id):
-        column = DeclaredColumn(rule.code or "", rule.label, rule.kind, rule.width)
-        declared.setdefault(rule.scope, []).append(column)
+    for rule in codes.rules("column"):
+        if rule.scope is not None:
+            column = DeclaredColumn(rule.code or "", rule.label, rule.kind, rule.width)
+            declared.setdefault(rule.scope, []).append(column)
     return declared
 
 
 def rejected_lines(inventory: DataFrame) -> DataFrame:
     """One row per rejected line of the inventoried files."""
-    return inventory.select("file_name", "client_code", "keyword", F.inline_outer("rejects")).where(
-        "line_no IS NOT NULL"
-    )
-
-
-def column_drift(inventory: DataFrame, codes: Codebook) -> DataFrame:
-    """Per file, the declared columns that are ``missing`` and the ``extra`` ones it delivers."""
-    declared = codes.rules("column").groupBy(F.col("scope").alias("keyword"))
-    declared = declared.agg(F.collect_list(F.struct("code", "label")).alias("declared"))
-    files = inventory.join(codes.small(declared), "keyword").selectExpr(
-        "file_name",
-        "client_code",
-        """IF(header IS NULL, NULL, array_distinct(
-            filter(declared, rule -> array_contains(header, rule.code) IS NOT TRUE).label
-        )) AS missing""",
-        "array_except(header, declared.code) AS extra",
-    )
-    differences = """concat(
-        transform(missing, name -> struct('missing' AS drift, name AS column_name)),
-        transform(extra, name -> struct('extra' AS drift, name AS column_name)))"""
-    return files.selectExpr("file_name", "client_code", f"inline({differences})")
+    return inventory.selectExpr("file_name", "client_code", "keyword", "inline(rejects)")
 
 
 def summarize_issues(issues: DataFrame) -> DataFrame:
@@ -255,42 +252,7 @@ def summarize_issues(issues: DataFrame) -> DataFrame:
     )
 
 
-_KEPT_NAMES = """transform(names, (name, i) -> IF(
-    name = '' OR startswith(name, 'Unnamed') OR array_position(names, name) <= i, NULL, name))"""
-
-_REJECTS = """filter(
-    transform(IF(damaged, lines, array()), (line, i) -> struct(
-        i + 1L AS line_no,
-        line AS raw_line,
-        array_size(header) AS expected_cells,
-        size(split(line, ',')) AS found_cells)),
-    line -> line.found_cells > line.expected_cells)"""
-
-
-def _is_record(line: Column) -> Column:
-    """Neither a rejected line nor a repeated header.
-
-    Only a line that contains the first header name is split to see whether it repeats them all.
-    """
-    damaged = F.col("damaged")
-    rejected = damaged & (F.size(F.split(line, ",")) > F.size("header"))
-    first_name = F.expr("substring_index(coalesce(header[0], array_max(header), ''), '\"', 1)")
-    agreements = F.zip_with(
-        "header",
-        delimited.split_cells(line, damaged),
-        lambda name, cell: F.isnull(name) | F.equal_null(name, strip(cell)),
-    )
-    return ~(rejected | (line.contains(first_name) & F.array_min(agreements)))
-
-
-def _numbered_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _numbered_records(files: DataFrame) -> DataFrame:
     # A plain posexplode would first test the array for emptiness, parsing each file twice.
-    records = files.selectExpr(
-        *FILE_COLUMNS, "damaged", *keep, "posexplode_outer(records) AS (record_no, record)"
-    )
-    return records.where("record IS NOT NULL").withColumn("record_no", F.expr("record_no + 1L"))
-
-
-def _or_null(cell: str) -> str:
-    tokens = ", ".join(f"'{token}'" for token in ("", *delimited.NULL_TOKENS))
-    return f"IF({cell} IN ({tokens}), NULL, {cell})"
+    records = files.selectExpr("*", "posexplode_outer(records) AS (index, record)")
+    return records.where("record IS NOT NULL").selectExpr("*", "index + 1L AS record_no")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Mapping
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from carryover.settings import Settings
 from carryover.sources import layouts
 from carryover.sources.drop_folder import read_drop_folder
 from carryover.sources.extracts import Extracts
-from carryover.sources.filesystem import size_in_bytes
 
 
 class Source:
@@ -27,6 +25,7 @@ class Source:
         split_skewed_joins(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.codes = Codebook(self.declared)
         self.debt_key: tuple[str, ...] = ("debt_code",)
         self._staged: dict[str, DataFrame] = {}
 
@@ -44,12 +43,17 @@ class Source:
             return self.stored(name)
         return self.spark.read.schema(layouts.BY_TABLE[name]).parquet(self.path(name))
 
-    def staged(self, table: str) -> DataFrame:
-        """A legacy table with its text cleaned. Struct fields are cleaned when unpacked."""
-        if table not in self._staged:
-            rows = self.declared(f"legacy_{table}")
-            self._staged[table] = clean_columns(rows, layouts.UPPER_CASE_COLUMNS)
-        return self._staged[table]
+    def staged(self, table: str, *columns: str) -> DataFrame:
+        """A legacy table, or some of its columns, with text cleaned.
+
+        Struct fields are cleaned when they are unpacked.
+        """
+        if table in self._staged:
+            return self._staged[table].select(*columns) if columns else self._staged[table]
+        rows = self.declared(f"legacy_{table}")
+        if columns:
+            return clean_columns(rows.selectExpr(*columns), layouts.UPPER_CASE_COLUMNS)
+        return self._staged.setdefault(table, clean_columns(rows, layouts.UPPER_CASE_COLUMNS))
 
     def events(self, origin: str) -> DataFrame:
         """The activity of one origin, with its details as cleaned columns."""
@@ -69,25 +73,17 @@ class Source:
 
     def flagged_accounts(self, settings: Settings) -> DataFrame:
         """Every account row with its retention flags."""
-        accounts, payments = self.staged("accounts"), self.staged("payments")
-        return with_retention_flags(accounts, payments, settings, self.debt_key)
+        return with_retention_flags(self.staged("accounts"), self._paid(), settings, self.debt_key)
 
     def debts(self, settings: Settings) -> DataFrame:
         """Every debt that has an account row, with whether retention has ``kept`` it."""
-        accounts, payments = self.staged("accounts"), self.staged("payments")
-        return debt_retention(accounts, payments, settings, self.debt_key)
+        accounts = self.staged("accounts", *self.debt_key, "closed", "last_pay_date")
+        return debt_retention(accounts, self._paid(), settings, self.debt_key)
 
     def retained(self, rows: DataFrame, settings: Settings) -> DataFrame:
         """The rows whose debt has an account row that retention keeps."""
         return rows.join(self.debts(settings).where("kept"), list(self.debt_key), "left_semi")
 
-    @cached_property
-    def codes(self) -> Codebook:
-        """The lookups and the mapping rules."""
-        names = ("lookup_labels", "mapping_rules")
-        stored_bytes = sum(size_in_bytes(self.spark, self.path(name)) for name in names)
-        return Codebook(*[self.declared(name) for name in names], stored_bytes)
-
     def with_custom_fields(self) -> Source:
         """This source with every stored column of the accounts, ``debt_info`` included."""
         accounts = clean_columns(self.stored("legacy_accounts"), layouts.UPPER_CASE_COLUMNS)
@@ -103,6 +99,8 @@ class Source:
         other = copy.copy(self)
         other._staged = {**self._staged, **tables}
         other.debt_key = debt_key or self.debt_key
-        if codes is not None:
-            other.codes = codes
+        other.codes = codes or self.codes
         return other
+
+    def _paid(self) -> DataFrame:
+        return self.staged("payments", *self.debt_key, "date_time_entered")

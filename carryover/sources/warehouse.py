@@ -16,10 +16,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from carryover.errors import MigrationError
+from carryover.functions.literals import is_among
 from carryover.operators.conform import union_all
 from carryover.runtime import local_frame, scratch_folder
 from carryover.sources import filesystem
@@ -54,13 +54,6 @@ class Write:
     external: bool = False
 
 
-def is_among(column: str, values: Iterable) -> Column:
-    """Whether a column holds one of the values, of which None may be one. Never null."""
-    values = list(values)
-    listed = F.isnotnull(column) & F.col(column).isin([v for v in values if v is not None])
-    return listed | F.isnull(column) if None in values else listed
-
-
 class Warehouse:
     """The published tables under one root folder, for one writing application at a time."""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.functions.text import clean_text
+from carryover.functions.text import clean_text, clean_text_sql
 from carryover.model.correspondence import call_channel
 from carryover.operators.joins import insert_missing
 from carryover.runtime import local_frame
@@ -32,7 +32,7 @@ def timeline(warehouse: Warehouse) -> MergedTable:
 def new_events(activity: DataFrame, target: Target) -> DataFrame:
     """The messages and calls among raw activity that the accounts of their debt still lack."""
     origin = F.upper(clean_text("origin"))
-    call = call_channel(clean_text("contact.contact_type"))
+    call = call_channel(clean_text_sql("contact.contact_type"))
     events = (
         activity.withColumn("channel", F.when(origin == "SMS", "SMS").when(origin == "CONTACT", call))
         .where("zid IS NOT NULL AND channel IS NOT NULL")

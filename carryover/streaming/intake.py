@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carryover.operators.conform import union_all
 from carryover.runtime import concurrently, local_frame, materialize
