@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carryover.codes.codebook import Codebook
 from carryover.functions.text import clean_text
-from carryover.runtime import concurrently
+from carryover.runtime import together
 from carryover.sources.source import Source
 from carryover.sources.target import Target
 from carryover.sources.warehouse import Warehouse
@@ -46,9 +46,10 @@ def repair_address_states(
     load_id = target.latest_load() if load_id is None else load_id
     repaired = repair_states(target.rows("address"), source.codes, F.col("load_id") == load_id)
     unresolved = repaired.where("outcome = 'unresolved'").groupBy("load_id", "state").count()
-    writes = [
+    writes = together(
+        spark,
         lambda: target.write(["address"], repaired.drop("outcome")),
         lambda: warehouse.write("unresolved_state", unresolved, "load_id", [load_id]),
-    ]
-    target.commit(*concurrently(spark, lambda write: write(), writes))
+    )
+    target.commit(*writes)
     return repaired.select("row_id", "state", "state_id", "outcome")

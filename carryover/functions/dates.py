@@ -37,15 +37,14 @@ def print_seconds(time: str) -> Column:
 def print_minutes(time: str) -> Column:
     """Print a time as ``dd/MM/yyyy HH:mm``, and null as empty text.
 
-    ``date_format`` would pass through the session's zone and move times in a summer-time gap.
+    ``date_format`` is slower, and passes through the session's zone, which moves the times that
+    fall into a summer-time gap.
     """
-    printed = F.regexp_replace(
-        F.col(time).cast("string"), r"^(.+)-(\d\d)-(\d\d)( \d\d:\d\d).*", "$3/$2/$1$4"
-    )
-    return F.coalesce(printed, F.lit(""))
+    widths = {"day": 2, "month": 2, "year": 4, "hour": 2, "minute": 2}
+    day, month, year, hour, minute = (f"lpad({part}({time}), {n}, '0')" for part, n in widths.items())
+    return F.expr(f"nvl(concat({day}, '/', {month}, '/', {year}, ' ', {hour}, ':', {minute}), '')")
 
 
 def newest_first(time: str) -> Column:
     """A key that sorts ascending from the newest time to the oldest, with null last."""
-    micros = f"timestampdiff(MICROSECOND, {time}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-    return F.expr(f"coalesce({micros}, {2**63 - 1})")
+    return F.expr(f"nvl(TIMESTAMP_NTZ '1970-01-01 00:00:00' - {time}, INTERVAL '100000000' DAY)")

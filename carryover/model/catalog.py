@@ -24,6 +24,19 @@ from carryover.model import (
 from carryover.model.build import Step
 from carryover.settings import Settings
 
+_NUMBERED_TABLES = """account address arrangement bank_transaction communication complaint contact
+    contact_detail cost group_instance incident payment principal treatment_plan work_record
+    workflow_line""".split()
+
+# The table whose id each reference column holds.
+PARENT_TABLES = {
+    **{f"{table}_id": table for table in _NUMBERED_TABLES},
+    "approach_contact_id": "contact",
+    "represented_contact_id": "contact",
+    "email_detail_id": "contact_detail",
+    "phone_detail_id": "contact_detail",
+}
+
 RETAINED_ROW_STEPS = (
     retained_rows.account,
     retained_rows.party,

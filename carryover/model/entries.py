@@ -17,7 +17,7 @@ from carryover.model.accounts import accounts
 from carryover.model.build import DEBT, OWNER, Build, Output, single_load
 from carryover.operators.aggregate import ordered_concat
 from carryover.operators.notes import BLOCK_GAP, fold_histories, fold_notes
-from carryover.operators.skew import by_group_size
+from carryover.operators.skew import HeavyKeys
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
@@ -35,6 +35,11 @@ def _utf16_bytes(text: str) -> Column:
     return F.octet_length(F.encode(text, "UTF-16LE"))
 
 
+def heavy_debts(rows: DataFrame, settings: Settings) -> HeavyKeys:
+    """The debts, such as holding accounts, that have too many of these rows for one task."""
+    return HeavyKeys.among(rows, "debt_code", settings.heavy_rows)
+
+
 def require_lossless(notes: DataFrame, histories: DataFrame) -> None:
     """Raise unless the histories account for every line that has a debt."""
     lines = notes.where("debt_code IS NOT NULL").selectExpr("1L AS lines", "0L AS folded")
@@ -45,8 +50,9 @@ def require_lossless(notes: DataFrame, histories: DataFrame) -> None:
 
 def note_entries(build: Build) -> list[Output]:
     """One entry per debt with its whole note history, published only if it arrived intact."""
-    lines = build.migrated(build.staged("notes"))
-    histories = fold_histories(lines, build.settings.heavy_rows, OWNER)
+    lines = build.staged("notes")
+    heavy = heavy_debts(build.source.staged("notes"), build.settings)
+    histories = build.migrated(fold_histories(lines, heavy, DEBT))
     entries = histories.withColumn("folded_bytes", _utf16_bytes("entry")).withColumn(
         "entry_date", F.coalesce("last_note_date", build.now)
     )
@@ -63,7 +69,7 @@ def note_entries(build: Build) -> list[Output]:
     )
 
     def check(written: DataFrame) -> None:
-        due = lines.groupBy(*DEBT).count().selectExpr("1 AS entries", "count AS lines", "0 AS bytes")
+        due = build.migrated(lines.groupBy(*DEBT).count()).selectExpr("1 AS entries", "count AS lines", "0 AS bytes")
         lost_bytes = F.abs(F.col("folded_bytes") - _utf16_bytes("entry"))
         found = written.select(F.lit(-1), -F.col("source_rows"), lost_bytes)
         missing = due.union(found).groupBy().sum().first()
@@ -101,8 +107,9 @@ def _treatment_entry_type(codes: Codebook) -> int:
 
 
 def _treatment_rows(build: Build, entry_type_id: int | None) -> DataFrame:
-    steps = build.migrated(build.events("TREATMENT").where("event_time IS NOT NULL")).select(
-        *OWNER,
+    dated = build.events("TREATMENT").where("debt_code IS NOT NULL AND event_time IS NOT NULL")
+    steps = dated.select(
+        *DEBT,
         join_fields(" - ", *_TREATMENT_FIELDS).alias("entry"),
         F.col("event_time").alias("entry_date"),
         F.expr("1L AS source_rows"),
@@ -112,11 +119,11 @@ def _treatment_rows(build: Build, entry_type_id: int | None) -> DataFrame:
         block = F.concat(F.lit("--- "), print_minutes("entry_date"), F.lit(f" ---{CRLF}"), "entry")
         blocks = rows.withColumns({"entry": block, "age": newest_first("entry_date")})
         figures = {"entry_date": F.max, "source_rows": F.sum}
-        return ordered_concat(blocks, OWNER, "entry", ["age"], BLOCK_GAP, figures, split)
+        return ordered_concat(blocks, DEBT, "entry", ["age"], BLOCK_GAP, figures, split)
 
     if build.settings.fold_notes:
-        steps = by_group_size(steps, "debt_code", build.settings.heavy_rows, fold)
-    return steps.withColumns(
+        steps = heavy_debts(build.source.staged("activity"), build.settings).apart(steps, fold)
+    return build.migrated(steps).withColumns(
         {
             "entry_kind": F.lit("treatments"),
             "entry_type_id": F.lit(entry_type_id).cast("bigint"),
@@ -138,7 +145,7 @@ def consolidate_notes(
     Operators appear under their legacy codes. Nothing is published if a line went missing.
     """
     notes, warehouse = Source(spark, data_dir).staged("notes"), Warehouse(spark, output_dir)
-    histories = fold_histories(notes, settings.heavy_rows).drop("record_count")
+    histories = fold_histories(notes, heavy_debts(notes, settings)).drop("record_count")
     written = warehouse.write("note_history", histories)
     require_lossless(notes, warehouse.read_back(written))
     warehouse.commit(written)
@@ -149,7 +156,8 @@ def fold_logical_notes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Recover the individual notes that the wrapped lines once were."""
-    return fold_notes(Source(spark, data_dir).staged("notes"), settings.heavy_rows).select(
+    notes = Source(spark, data_dir).staged("notes")
+    return fold_notes(notes, heavy_debts(notes, settings)).select(
         "debt_code", "note_no", "first_record", "last_record", "note_date", "operator",
         "source_rows", "note_text",
     )

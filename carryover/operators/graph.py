@@ -54,6 +54,7 @@ def dependents(rows: DataFrame, roots: DataFrame, links: Sequence[str], chain: s
             found = [known]
             shortcuts = _doubled(shortcuts)
             candidates = candidates.union(_follow(shortcuts, known))
+            edges = edges.union(shortcuts)
         no_nearer = F.expr("new.row_id = old.row_id AND new.depth >= old.depth")
         nearer = _nearest(candidates).alias("new").join(known.alias("old"), no_nearer, "left_anti")
         frontier = materialize(nearer, "frontier")

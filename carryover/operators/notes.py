@@ -18,7 +18,7 @@ from carryover.functions.numbers import parse_integer
 from carryover.functions.text import CRLF
 from carryover.operators.aggregate import ordered_concat
 from carryover.operators.ordering import label_islands
-from carryover.operators.skew import by_group_size
+from carryover.operators.skew import HeavyKeys
 
 DEBT = ("debt_code",)
 BLOCK_GAP = CRLF + CRLF
@@ -59,7 +59,7 @@ def _mark_within_task(lines: DataFrame, debt: Sequence[str]) -> DataFrame:
     def changes(name: str) -> Column:
         return F.coalesce(F.col(name) != F.lag(name).over(in_debt), F.lit(True))
 
-    dated = lines.repartition(*debt).withColumns(
+    dated = lines.repartition("debt_code").withColumns(
         {
             "note_date": F.first("date_entered", ignorenulls=True).over(whole_record),
             "operator": F.first("operator").over(whole_record),
@@ -98,7 +98,7 @@ def _after_separator(before_note: Column) -> Column:
     return F.concat(separator.otherwise(" "), "text")
 
 
-def fold_notes(notes: DataFrame, heavy_rows: int, debt: Sequence[str] = DEBT) -> DataFrame:
+def fold_notes(notes: DataFrame, heavy: HeavyKeys, debt: Sequence[str] = DEBT) -> DataFrame:
     """One row per note of a debt, from cleaned lines whose ``line_no`` is unique."""
 
     def fold(rows: DataFrame, split: bool) -> DataFrame:
@@ -114,10 +114,10 @@ def fold_notes(notes: DataFrame, heavy_rows: int, debt: Sequence[str] = DEBT) ->
         figures = {"first_record": F.min, "last_record": F.max, "source_rows": F.sum}
         return ordered_concat(pieces, note, "note_text", _LINE_ORDER, "", figures, split)
 
-    return by_group_size(notes.where("debt_code IS NOT NULL"), "debt_code", heavy_rows, fold)
+    return heavy.apart(notes.where("debt_code IS NOT NULL"), fold)
 
 
-def fold_histories(notes: DataFrame, heavy_rows: int, debt: Sequence[str] = DEBT) -> DataFrame:
+def fold_histories(notes: DataFrame, heavy: HeavyKeys, debt: Sequence[str] = DEBT) -> DataFrame:
     """One row per debt: its whole history in ``entry``, each note under a dated heading."""
     heading = F.concat(
         F.lit(f"{BLOCK_GAP}--- "),
@@ -146,5 +146,5 @@ def fold_histories(notes: DataFrame, heavy_rows: int, debt: Sequence[str] = DEBT
         )
         return ordered_concat(pieces, debt, "entry", ["age", *_LINE_ORDER], "", figures, split)
 
-    histories = by_group_size(notes.where("debt_code IS NOT NULL"), "debt_code", heavy_rows, fold)
+    histories = heavy.apart(notes.where("debt_code IS NOT NULL"), fold)
     return histories.withColumn("entry", F.expr(f"substring(entry, {len(BLOCK_GAP) + 1})"))

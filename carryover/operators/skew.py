@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LISTED_KEYS = 1_000
+from carryover.functions.literals import is_among
 
+MAX_LISTED_KEYS = 10_000
 
-def by_group_size(
-    rows: DataFrame, key: str, heavy_rows: int, work: Callable[[DataFrame, bool], DataFrame]
-) -> DataFrame:
-    """Run ``work(rows, split)`` on ordinary and on heavy groups apart, and append the results.
 
-    ``split`` is true for the groups of more than ``heavy_rows`` rows, which ``work`` must then
-    spread over many tasks. That takes more shuffles, so ordinary groups are spared it, unless
-    there are too many heavy keys to list; then every group is split. The key is never null.
-    """
-    counts = rows.groupBy(key).count().where(F.col("count") > heavy_rows)
-    heavy = [row[key] for row in counts.take(MAX_LISTED_KEYS + 1)]
-    if not heavy or len(heavy) > MAX_LISTED_KEYS:
-        return work(rows, bool(heavy))
-    is_heavy = F.col(key).isin(heavy)
-    return work(rows.where(is_heavy), True).unionByName(work(rows.where(~is_heavy), False))
+@dataclass(frozen=True)
+class HeavyKeys:
+    """The values of a column whose groups are too large for one task."""
+
+    column: str
+    values: Sequence
+
+    @classmethod
+    def among(cls, rows: DataFrame, column: str, heavy_rows: int) -> HeavyKeys:
+        """Find the values with more than ``heavy_rows`` rows, reading only that column."""
+        counts = rows.where(F.isnotnull(column)).groupBy(column).count()
+        heavy = counts.where(F.col("count") > heavy_rows).take(MAX_LISTED_KEYS + 1)
+        return cls(column, [row[column] for row in heavy])
+
+    def apart(self, rows: DataFrame, work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+        """Run ``work(rows, split)`` on heavy and on ordinary groups, and append the results.
+
+        With ``split``, the work must spread a group over many tasks. That takes more shuffles,
+        so ordinary groups are spared it, unless the heavy ones were too many to list; then every
+        group is split.
+        """
+        if not self.values or len(self.values) > MAX_LISTED_KEYS:
+            return work(rows, bool(self.values))
+        is_heavy = is_among(self.column, self.values)
+        return work(rows.where(is_heavy), True).unionByName(work(rows.where(~is_heavy), False))

@@ -28,7 +28,7 @@ from carryover.operators.aggregate import zero_filled
 from carryover.operators.conform import union_all
 from carryover.plans import archive, report, staging
 from carryover.plans.loads import LOADS, LoadRegister, Request
-from carryover.runtime import collect_bookkeeping, concurrently, local_frame
+from carryover.runtime import collect_bookkeeping, concurrently, local_frame, together
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.extracts import KEYWORDS, staging_table
 from carryover.sources.filesystem import full_path
@@ -39,6 +39,8 @@ from carryover.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 SUCCESS = "success"
+STOPPED = ("unresolved_client", "staging_failed", "unmapped_charges")
+UNRESOLVED_CLIENT, STAGING_FAILED, UNMAPPED_CHARGES = STOPPED
 
 
 def judge_clients(
@@ -67,10 +69,10 @@ def judge_clients(
 
     def status(client: str) -> str:
         if client not in resolved:
-            return "unresolved_client"
+            return UNRESOLVED_CLIENT
         if client in staging_failed:
-            return "staging_failed"
-        return "unmapped_charges" if client in stopped else SUCCESS
+            return STAGING_FAILED
+        return UNMAPPED_CHARGES if client in stopped else SUCCESS
 
     judged = [row.client_code for row in found] if clients is None else clients
     return {client: status(client) for client in judged}
@@ -166,8 +168,7 @@ def run_migration(
     request = _request(spark, run_migration, data_dir, settings, drop_folder)
     migration = _Migration.open(source, warehouse, request, statuses, deliveries)
     migration.run(catalog.delivery_steps(settings), ["accounts", "payments"])
-    closing = [lambda: _archive(migration, extracts.rules), lambda: _report(migration, started)]
-    concurrently(spark, lambda close: close(), closing if migration.unfinished.loads else closing[1:])
+    together(spark, lambda: _archive(migration, extracts.rules), lambda: _report(migration, started))
     migration.complete()
     accounts = migration.rows("account")
     owed = "total_principal" if migration.build.loads else "value"
@@ -190,7 +191,8 @@ def _archive(migration: _Migration, keywords: Collection[str]) -> None:
         for name in map(staging_table, keywords)
     }
     loads = [(load.client_code, load.load_id, build.settings.as_of) for load in build.loads]
-    archive.archive_tables(build.warehouse, tables, loads)
+    if loads:
+        archive.archive_tables(build.warehouse, tables, loads)
 
 
 def _report(migration: _Migration, started: float) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carryover.functions.numbers import MONEY, money_total
 from carryover.operators.conform import union_all
 from carryover.operators.reshape import unpivot_roles
-from carryover.runtime import concurrently, materialize
+from carryover.runtime import materialize, together
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
@@ -70,11 +70,11 @@ def publish_report(warehouse: Warehouse, report: DataFrame, started: float) -> D
     stored = materialize(report, "report")
     timed = stored.withColumn("duration_seconds", F.lit(round(time.monotonic() - started, 2)))
     as_csv = timed.write.partitionBy("client_code").option("header", True)
-    saves = [
+    together(
+        warehouse.spark,
         lambda: warehouse.commit(warehouse.write(STATISTICS, timed, replaces=False)),
         lambda: as_csv.csv(f"{warehouse.root}/_reports/run-{uuid.uuid4().hex}"),
-    ]
-    concurrently(warehouse.spark, lambda save: save(), saves)
+    )
     return stored
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from carryover.operators.conform import conform_columns, union_all
 from carryover.operators.joins import one_per_key
 from carryover.operators.ordering import running_total
 from carryover.operators.reshape import amount_codes
-from carryover.runtime import collect_bookkeeping, concurrently, local_frame, materialize
+from carryover.runtime import collect_bookkeeping, local_frame, materialize, together
 from carryover.sources import layouts
 from carryover.sources.extracts import (
     KEYWORDS,
@@ -28,7 +29,7 @@ from carryover.sources.extracts import (
     summarize_issues,
 )
 from carryover.sources.source import Source
-from carryover.sources.warehouse import Warehouse
+from carryover.sources.warehouse import Warehouse, Write
 
 STAGING_REPORT = "staging_report"
 
@@ -46,34 +47,41 @@ def stage_files(
     """Replace the staged tables of every delivering client, and report per client and keyword.
 
     A table for which the client sent no file, or a file with a rejected line, is left empty.
-    Rejected lines, column drift and lost cells are published beside the tables. All of it
-    appears at once, and only after the rows found in staging were seen to equal those read.
+    Rejected lines, column drift and lost cells are published beside the tables, for failed ones
+    too, so that one new delivery can mend everything. All of it appears at once, and only after
+    the rows found in staging were seen to equal those read.
     """
     spark, keywords = warehouse.spark, list(keywords or extracts.rules)
     if not keywords:
         raise MappingError("no column rules are declared, so no file can be staged")
-    senders = collect_bookkeeping(extracts.files.select("client_code").distinct(), "clients")
+
+    def stage(keyword: str) -> Write:
+        files = extracts.where(is_among("keyword", [keyword])).grouped_by("client_code")
+        return warehouse.write(staging_table(keyword), files.typed(keyword), "client_code", partitioned=True)
+
+    senders, inventory, *typed = together(
+        spark,
+        lambda: collect_bookkeeping(extracts.files.select("client_code").distinct(), "clients"),
+        lambda: materialize(extracts.where(is_among("keyword", keywords)).inventory(), "files"),
+        *[partial(stage, keyword) for keyword in keywords],
+    )
     clients = [row.client_code for row in senders]
-    inventory = materialize(extracts.where(is_among("keyword", keywords)).inventory(), "files")
-    failed = inventory.where("size(rejects) > 0").select(*_TABLE).distinct()
-    failed = collect_bookkeeping(failed, "failed tables")
-
-    def stage(keyword: str):
-        refused = [row.client_code for row in failed if row.keyword == keyword]
-        sound = extracts.where((F.col("keyword") == keyword) & ~is_among("client_code", refused))
-        rows = sound.grouped_by("client_code").typed(keyword)
-        return warehouse.write(staging_table(keyword), rows, "client_code", clients, partitioned=True)
-
-    writes = concurrently(spark, stage, keywords)
-    staged = {k: _with_client(warehouse.read_back(write)) for k, write in zip(keywords, writes)}
-    issues = union_all(extracts.coercion_issues(keyword, rows) for keyword, rows in staged.items())
+    failed = collect_bookkeeping(rejected_lines(inventory).select(*_TABLE).distinct(), "failed tables")
+    writes = [
+        replace(write, values=clients, superseded=[client for client, k in failed if k == keyword])
+        for keyword, write in zip(keywords, typed)
+    ]
+    issues = union_all(
+        extracts.coercion_issues(keyword, _with_client(warehouse.read_back(write)))
+        for keyword, write in zip(keywords, typed)
+    )
     reports = {
-        STAGING_REPORT: _staging_report(inventory, staged),
+        STAGING_REPORT: _staging_report(inventory, [warehouse.read_back(write) for write in writes]),
         "rejected_line": rejected_lines(inventory),
         "column_drift": extracts.column_drift(inventory),
         "coercion_issue": summarize_issues(issues),
     }
-    saved = concurrently(spark, lambda r: warehouse.write(*r, "client_code", clients), reports.items())
+    saved = warehouse.write_all(reports, "client_code", clients)
     report = warehouse.read_back(saved[0])
     if wrong := report.where("rows_written != IF(success, rows_read, 0)").first():
         raise ReconciliationError(f"staging does not hold the rows that were read: {wrong}")
@@ -81,20 +89,19 @@ def stage_files(
     return report
 
 
-def _staging_report(inventory: DataFrame, staged: Mapping[str, DataFrame]) -> DataFrame:
-    figures = ("files", "rows_read", "rows_rejected", "rows_written", "rows_without_debt")
-    read = inventory.selectExpr(*_TABLE, "1", "record_count", "size(rejects)", "0", "0", "fingerprint")
+def _staging_report(inventory: DataFrame, staged: Sequence[DataFrame]) -> DataFrame:
     keys = StructType.fromDDL("client_code string, keyword string, debt_code bigint")
-    written = [
-        conform_columns(rows, keys).selectExpr(*_TABLE, "0", "0", "0", "1", "nvl2(debt_code, 0, 1)", "0")
-        for rows in staged.values()
-    ]
-    return (
-        union_all(part.toDF(*_TABLE, *figures, "fingerprint") for part in [read, *written])
-        .groupBy(*_TABLE)
-        .agg(*[F.sum(name).alias(name) for name in figures], F.bit_xor("fingerprint").alias("fingerprint"))
-        .withColumn("success", F.col("rows_rejected") == 0)
+    written = union_all(conform_columns(_with_client(rows), keys) for rows in staged)
+    counted = written.groupBy(*_TABLE).agg(
+        F.count("*").alias("rows_written"), F.count_if(F.isnull("debt_code")).alias("rows_without_debt")
+    )
+    read = inventory.groupBy(*_TABLE).agg(
+        F.count("*").alias("files"),
+        F.sum("record_count").alias("rows_read"),
+        F.sum(F.size("rejects")).alias("rows_rejected"),
+        F.bit_xor("fingerprint").alias("fingerprint"),
     )
+    return read.join(counted, _TABLE, "left").fillna(0).selectExpr("*", "rows_rejected = 0 AS success")
 
 
 def staged_source(source: Source, warehouse: Warehouse, clients: Collection[str]) -> Source:
@@ -173,7 +180,7 @@ def quarantine_bad_lines(
         "failed_table": rejects.groupBy(*_TABLE).agg(F.count("*").alias("rows_rejected")),
         "recovered_record": readable.cells_by_header(),
     }
-    warehouse.commit(*concurrently(spark, lambda table: warehouse.write(*table), tables.items()))
+    warehouse.commit(*warehouse.write_all(tables))
     return warehouse.read("rejected_line").drop(*_TABLE)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import tempfile
 import threading
 import uuid
@@ -23,6 +24,15 @@ Result = TypeVar("Result")
 MAX_BOOKKEEPING_ROWS = 200_000
 MAX_CONCURRENT_JOBS = 8
 
+# These change how a plan runs, never what it returns.
+_PREFERENCES = {
+    # Builders join on the debt and then group on it. Left alone, Spark would rather reuse that
+    # partitioning than spend a shuffle on splitting a holding account.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cleaning a wide table generates a method beyond the size that the JVM still compiles.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 _scratch_lock = threading.Lock()
 
 
@@ -34,21 +44,19 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
             "spark.ui.showConsoleProgress": "false",
             # Recording a Python call site per expression triples the time to declare a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A migration generates far more than the hundred classes that are cached by default.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(conf or {}),
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Let adaptive execution split a hot join key even where that costs another shuffle.
-
-    Builders join on the debt and then group on it. Left alone, Spark would rather reuse that
-    partitioning than split a holding account. A value that the session sets itself is kept.
-    """
-    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, "true")
+def tune(spark: SparkSession) -> None:
+    """Apply the planning preferences, except those that the session has set itself."""
+    for setting, value in _PREFERENCES.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -104,3 +112,8 @@ def concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run different actions side by side."""
+    return concurrently(spark, operator.call, actions)

@@ -48,7 +48,7 @@ class Settings:
     name_after_organisation: bool = False
     fold_notes: bool = True
     strict: bool = False
-    heavy_rows: int = 100_000
+    heavy_rows: int = 500_000
 
 
 DEFAULTS = Settings()

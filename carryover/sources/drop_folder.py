@@ -11,6 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from carryover.functions.literals import is_among
+from carryover.runtime import local_frame, materialize
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -19,22 +20,37 @@ _KEYWORD = rf"{_MARKER}((?:_(?!\d{{4}}(?:_|\z))[^_]*)*)"
 _SEQUENCE = r"_(\d{4})\z"
 
 
+def _file_name(uri: str) -> str:
+    return f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B')) AS file_name"
+
+
 def _as_dropped(files: DataFrame) -> DataFrame:
     """Taking the name from ``_metadata`` lets a filter on it skip files without opening them."""
-    return files.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "CAST(modificationTime AS timestamp_ntz) AS dropped_at",
-        "content",
-    )
+    dropped_at = "CAST(modificationTime AS timestamp_ntz) AS dropped_at"
+    return files.selectExpr(_file_name("_metadata.file_name"), dropped_at, "content")
+
+
+def _empty_among(files: DataFrame) -> DataFrame:
+    """Spark lists files of no bytes but gives them no row, and a delivery has to count them."""
+    listed = local_frame(files.sparkSession, zip(files.inputFiles()), "uri string")
+    empty = listed.selectExpr(_file_name("uri")).join(_as_dropped(files), "file_name", "left_anti")
+    rows = empty.selectExpr("file_name", "CAST(NULL AS timestamp_ntz) dropped_at", "X'' content")
+    return materialize(rows, "empty-files")
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The loose files of a folder that have no bytes."""
+    return _empty_among(spark.read.format("binaryFile").load(folder))
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The loose files of a folder. Each must be smaller than 2 GB."""
-    return _as_dropped(spark.read.format("binaryFile").load(folder))
+    files = spark.read.format("binaryFile").load(folder)
+    return _as_dropped(files).union(_empty_among(files))
 
 
 def watch_drop_folder(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The loose files of a folder as a stream; ``options`` are those of Spark's file source."""
+    """A folder's non-empty files as a stream; ``options`` are those of Spark's file source."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(**options)
     return _as_dropped(reader.load(folder))
 

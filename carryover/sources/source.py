@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carryover.codes.codebook import Codebook
 from carryover.operators.conform import clean_columns, unpack
 from carryover.operators.retention import debt_retention, with_retention_flags
-from carryover.runtime import split_skewed_joins
+from carryover.runtime import tune
 from carryover.settings import Settings
 from carryover.sources import layouts
 from carryover.sources.drop_folder import read_drop_folder
@@ -22,7 +22,7 @@ class Source:
     """Lazy access to the ``<name>.parquet`` tables of one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        split_skewed_joins(spark)
+        tune(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.codes = Codebook(self.declared)

@@ -12,7 +12,7 @@ import re
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import quote, unquote
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carryover.errors import MigrationError
 from carryover.functions.literals import is_among
 from carryover.operators.conform import union_all
-from carryover.runtime import local_frame, scratch_folder
+from carryover.runtime import concurrently, local_frame, scratch_folder
 from carryover.sources import filesystem
 
 _WRITTEN_FOLDER = re.compile(r"/[0-9a-f]{32}$")
@@ -81,10 +81,10 @@ class Warehouse:
 
     def has(self, table: str, value=None) -> bool:
         """Whether a table is published, or with a key value, whether that slice of it is."""
-        return any(
-            value is None or (value in (write.values or ()) and value not in write.superseded)
-            for write in self.writes(table)
-        )
+        writes = self.writes(table)
+        if value is None:
+            return bool(writes)
+        return any(w.folder and value in (w.values or ()) and value not in w.superseded for w in writes)
 
     def read(self, table: str) -> DataFrame:
         """A table as it is now. Later commits do not change the returned frame."""
@@ -119,6 +119,10 @@ class Warehouse:
         listed = None if values is None else list(values)
         return Write(table, folder, rows.schema.toDDL(), key, listed, replaces, partitioned)
 
+    def write_all(self, tables: Mapping[str, DataFrame], *args, **kwargs) -> list[Write]:
+        """Like :meth:`write`, for several tables side by side."""
+        return concurrently(self.spark, lambda t: self.write(t, tables[t], *args, **kwargs), tables)
+
     def removal(self, table: str, values: Iterable) -> Write:
         """A change that leaves a table without rows for these key values."""
         latest = self.writes(table)[-1]

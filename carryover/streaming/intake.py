@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carryover.operators.conform import union_all
-from carryover.runtime import concurrently, local_frame, materialize
-from carryover.sources.drop_folder import watch_drop_folder
+from carryover.runtime import collect_bookkeeping, concurrently, local_frame, materialize
+from carryover.sources.drop_folder import empty_files, watch_drop_folder
 from carryover.sources.extracts import Extracts, rejected_lines, staging_table
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
@@ -27,15 +29,17 @@ def ingest_files(extracts: Extracts, warehouse: Warehouse) -> None:
     files = extracts.files
     if warehouse.has(LEDGER):
         files = files.join(warehouse.read(LEDGER).select("file_name"), "file_name", "left_anti")
-    fresh = Extracts(files, extracts.rules)
-    inventory = materialize(fresh.inventory(), "files")
+    inventory = materialize(replace(extracts, files=files).inventory(), "files")
+    delivered = collect_bookkeeping(inventory.select("keyword").distinct(), "keywords")
+    if not delivered:
+        return
     broken = inventory.where("size(rejects) > 0").select("file_name")
-    sound = Extracts(files.join(broken, "file_name", "left_anti"), extracts.rules)
+    sound = replace(extracts, files=files.join(broken, "file_name", "left_anti"))
 
     def stage(keyword: str):
         return warehouse.write(staging_table(keyword), sound.typed(keyword), replaces=False)
 
-    writes = concurrently(warehouse.spark, stage, extracts.rules)
+    writes = concurrently(warehouse.spark, stage, [row.keyword for row in delivered])
     staged = union_all(warehouse.read_back(write).select("file_name") for write in writes)
     entries = inventory.join(staged.groupBy("file_name").count(), "file_name", "left").selectExpr(
         "file_name",
@@ -47,8 +51,7 @@ def ingest_files(extracts: Extracts, warehouse: Warehouse) -> None:
         "CAST(size(rejects) AS bigint) AS rows_rejected",
     )
     records = {LEDGER: entries, "rejected_line": rejected_lines(inventory)}
-    saved = concurrently(warehouse.spark, lambda r: warehouse.write(*r, replaces=False), records.items())
-    warehouse.commit(*writes, *saved)
+    warehouse.commit(*writes, *warehouse.write_all(records, replaces=False))
 
 
 def ingest_drop_folder(
@@ -65,5 +68,11 @@ def ingest_drop_folder(
     else:
         arriving = read_stream(source, "extract_files", files_per_batch)
     known = Extracts.among(arriving, source.codes)
-    drain(known.files, warehouse, LEDGER, lambda files, _: ingest_files(Extracts(files, known.rules), warehouse))
+
+    def ingest_batch(files: DataFrame, batch_id: int) -> None:
+        ingest_files(replace(known, files=files), warehouse)
+
+    drain(known.files, warehouse, LEDGER, ingest_batch)
+    if drop_folder:
+        ingest_files(Extracts.among(empty_files(spark, str(drop_folder)), source.codes), warehouse)
     return warehouse.read(LEDGER) if warehouse.has(LEDGER) else local_frame(spark, [], _LEDGER_LAYOUT)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.model.entries import require_lossless
+from carryover.model.entries import heavy_debts, require_lossless
 from carryover.operators.conform import clean_columns
 from carryover.operators.joins import keep_matching
 from carryover.operators.notes import fold_histories
@@ -44,7 +44,8 @@ def fold_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int, settings:
     if warehouse.has(LINES):
         earlier = warehouse.read(LINES).where(F.col(BATCH) != batch_id)
         touched = touched.unionByName(keep_matching(earlier, touched, ["debt_code"]))
-    note_histories(warehouse).add(fold_histories(touched, settings.heavy_rows), batch_id, arrived)
+    histories = fold_histories(touched, heavy_debts(touched, settings))
+    note_histories(warehouse).add(histories, batch_id, arrived)
 
 
 def stream_note_histories(
