@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carryover.errors import MigrationError
 from carryover.model.catalog import PARENT_TABLES
+from carryover.operators.aggregate import weighted_counts
 from carryover.operators.conform import union_all
 from carryover.operators.joins import flag_matching, one_per_key
 from carryover.runtime import tune
@@ -33,9 +34,13 @@ def check_model_links(spark: SparkSession, output_dir: str) -> DataFrame:
         raise MigrationError(f"no linked tables are published in {warehouse.root}")
     cells = union_all(references)
     counted = one_per_key(cells, cells.columns, F.count("*").alias("n"))
-    figures = {"linked": "found", "unlinked": "id IS NULL", "broken": "id IS NOT NULL AND NOT found"}
+    figures = {
+        "linked_rows": "found",
+        "unlinked_rows": "id IS NULL",
+        "broken_rows": "id IS NOT NULL AND NOT found",
+    }
     return (
         flag_matching(counted, union_all(parents), ["load_id", "parent_table", "id"], "found")
         .groupBy("table_name", "column_name", "parent_table")
-        .agg(*[F.expr(f"sum(IF({test}, n, 0)) AS {name}_rows") for name, test in figures.items()])
+        .agg(*weighted_counts("n", figures))
     )

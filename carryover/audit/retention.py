@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carryover.codes.codebook import ids_of
 from carryover.functions.numbers import MONEY_TOTAL, money_total
+from carryover.operators.aggregate import weighted_counts
 from carryover.operators.conform import union_all
 from carryover.operators.joins import flag_matching, lookup, one_per_key
 from carryover.operators.retention import CLAUSES
@@ -99,7 +100,7 @@ def exclusion_impact(spark: SparkSession, data_dir: str, settings: Settings = DE
         one_per_key(rows, rows.columns, F.count("*").alias("n"))
         .join(source.debts(settings), "debt_code", "left")
         .groupBy("client_code", "child")
-        .agg(*[F.expr(f"sum(IF({fate}, n, 0)) AS {name}") for name, fate in fates.items()])
+        .agg(*weighted_counts("n", fates))
     )
 
 

@@ -3,6 +3,7 @@
 from carryover.sql_terms import (
     RETAINED,
     average,
+    clean,
     item,
     positions,
     resolved,
@@ -163,3 +164,40 @@ FILE_ROUTES = statement(r"""
            coalesce(try_cast(regexp_extract(file_name, '_(\d{4})\.csv$', 1) AS INT), 0) AS sequence_no,
            EXISTS (FROM mapping_rules WHERE domain = 'column' AND scope = keyword) AS known, size_bytes
     FROM routed""")
+
+_LIST_LENGTHS = " UNION ALL ".join(
+    f"""SELECT client_code, '{sibling}' AS list_name,
+               coalesce(len(string_split({sibling}, '|')), 0)
+                   - coalesce(len(string_split({lead}, '|')), 0) AS excess
+        FROM {table}_row WHERE coalesce({lead}, {sibling}) IS NOT NULL"""
+    for table, lead, siblings in [
+        ("account", "status_history", "status_times"),
+        ("party", "phone_numbers", "phone_types phone_rep_flags phone_preferred_flags"),
+        ("party", "other_police_reports", "other_police_stations"),
+        ("invoice", "amount_list", "number_list date_list paid_list balance_list"),
+        ("arrangement", "instalment_amounts", "instalment_dates"),
+    ]
+    for sibling in siblings.split()
+)
+
+LIST_ALIGNMENT = statement(f"""
+    SELECT client_code, list_name, count(*) AS row_count,
+           count(*) FILTER (excess < 0) AS short_rows, count(*) FILTER (excess > 0) AS long_rows,
+           CAST(-sum(least(excess, 0)) AS BIGINT) AS missing_items,
+           CAST(sum(greatest(excess, 0)) AS BIGINT) AS surplus_items
+    FROM ({_LIST_LENGTHS}) GROUP BY 1, 2""")
+
+_CHILD_ROWS = " UNION ALL ".join(
+    f"""SELECT 'legacy_{table}' AS table_name, upper({clean("client_code")}) AS client, debt_code
+        FROM legacy_{table}"""
+    for table in ("parties", "notes", "payments", "invoices", "arrangements", "costs", "activity")
+)
+
+MISFILED_ROWS = statement(f"""
+    SELECT client AS client_code, table_name, count(*) AS staged_rows,
+           count(*) FILTER (NOT list_contains(owners, client)) AS misfiled_rows,
+           count(*) FILTER (owners IS NULL) AS orphan_rows
+    FROM ({_CHILD_ROWS})
+    LEFT JOIN (SELECT debt_code, list(DISTINCT client_code) AS owners FROM account_row GROUP BY 1)
+        USING (debt_code)
+    GROUP BY 1, 2""")

@@ -10,7 +10,8 @@ from carryover.codes.domains import with_label_id
 from carryover.codes.users import with_user
 from carryover.functions.dates import parse_mixed_date
 from carryover.model.build import DEBT, OWNER, Build, Output, single_load
-from carryover.operators.joins import best_match, lookup, one_per_key, update_from
+from carryover.operators.conform import union_all
+from carryover.operators.joins import best_match, insert_missing, lookup, one_per_key, update_from
 from carryover.operators.ordering import assign_ids
 from carryover.operators.reshape import zip_explode
 from carryover.settings import DEFAULTS, Settings
@@ -213,11 +214,13 @@ def build_treatment_plans(
     """Publish treatment headers and lines, and show each header with its lines."""
     build = single_load(spark, data_dir, output_dir, settings).run(treatment_plans)
     line = ("treatment_date", "step", "code", "result")
-    lines = build.table("treatment_line").selectExpr("treatment_plan_id", "true AS found", *line)
-    plans = build.table("treatment_plan").join(lines, "treatment_plan_id", "left")
-    return plans.selectExpr(
-        "debt_code", "current_treatment", "next_step_no", "found IS NOT NULL AS has_line", *line
-    )
+    headers, key = build.table("treatment_plan"), ["treatment_plan_id"]
+    lines = build.table("treatment_line").select(*key, *line)
+    # Spark cannot split the many lines of one header on the outer side of a single left join.
+    with_lines = lines.join(headers, key).withColumn("has_line", F.lit(True))
+    without = insert_missing(headers, lines, key).withColumn("has_line", F.lit(False))
+    plans = union_all([with_lines, without])
+    return plans.select("debt_code", "current_treatment", "next_step_no", "has_line", *line)
 
 
 def finalize_accounts(

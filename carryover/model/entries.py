@@ -16,7 +16,7 @@ from carryover.functions.text import CRLF, join_fields
 from carryover.model.accounts import accounts
 from carryover.model.build import DEBT, OWNER, Build, Output, single_load
 from carryover.operators.aggregate import ordered_concat
-from carryover.operators.notes import BLOCK_GAP, fold_histories, fold_notes
+from carryover.operators.notes import BLOCK_GAP, fold_histories, fold_notes, fold_pages
 from carryover.operators.skew import HeavyKeys
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
@@ -163,6 +163,14 @@ def fold_logical_notes(
     )
 
 
+def page_note_histories(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, page_size: int = 65_536
+) -> DataFrame:
+    """Fold the note histories into pages, for debts whose history no single value could hold."""
+    notes = Source(spark, data_dir).staged("notes")
+    return fold_pages(notes, heavy_debts(notes, settings), page_size)
+
+
 def build_note_entries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -47,6 +47,11 @@ def control_totals(metrics: Mapping[str, tuple[str, str]]) -> list[Column]:
     return [_METRICS[kind](column).alias(name) for name, (kind, column) in metrics.items()]
 
 
+def weighted_counts(weight: str, conditions: Mapping[str, str]) -> list[Column]:
+    """Aggregates that count, over rows that were already counted, those meeting each condition."""
+    return [F.expr(f"sum(IF({test}, {weight}, 0)) AS {name}") for name, test in conditions.items()]
+
+
 def zero_filled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn the nulls that an outer join left in these figures into 0, keeping their types."""
     kinds = dict(rows.dtypes)

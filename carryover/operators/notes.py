@@ -17,13 +17,15 @@ from carryover.functions.dates import newest_first, print_minutes
 from carryover.functions.numbers import parse_integer
 from carryover.functions.text import CRLF
 from carryover.operators.aggregate import ordered_concat
-from carryover.operators.ordering import label_islands
+from carryover.operators.ordering import label_islands, running_total
 from carryover.operators.skew import HeavyKeys
 
 DEBT = ("debt_code",)
 BLOCK_GAP = CRLF + CRLF
 
 _LINE_ORDER = ("record", "sub", "line_no")
+_HISTORY_ORDER = ("age", *_LINE_ORDER)
+_WITHOUT_FIRST_GAP = f"substring(entry, {len(BLOCK_GAP) + 1})"
 
 
 def with_record_id(notes: DataFrame) -> DataFrame:
@@ -117,8 +119,8 @@ def fold_notes(notes: DataFrame, heavy: HeavyKeys, debt: Sequence[str] = DEBT) -
     return heavy.apart(notes.where("debt_code IS NOT NULL"), fold)
 
 
-def fold_histories(notes: DataFrame, heavy: HeavyKeys, debt: Sequence[str] = DEBT) -> DataFrame:
-    """One row per debt: its whole history in ``entry``, each note under a dated heading."""
+def _history_pieces(notes: DataFrame, debt: Sequence[str], split: bool) -> DataFrame:
+    """Each line as it stands in its debt's history; even the first note follows a gap."""
     heading = F.concat(
         F.lit(f"{BLOCK_GAP}--- "),
         print_minutes("note_date"),
@@ -126,25 +128,46 @@ def fold_histories(notes: DataFrame, heavy: HeavyKeys, debt: Sequence[str] = DEB
         "operator",
         F.lit(f" ---{CRLF}"),
     )
-    figures = {
-        "last_note_date": F.max,
-        "note_count": F.sum,
-        "record_count": F.sum,
-        "source_rows": F.sum,
-    }
+    marked = _marked_lines(notes, debt, split).selectExpr(
+        "*",
+        "note_date AS last_note_date",
+        "int(starts_note) AS note_count",
+        "int(starts_record) AS record_count",
+        "1 AS source_rows",
+    )
+    return marked.withColumns({"age": newest_first("note_date"), "entry": _after_separator(heading)})
+
+
+def fold_histories(notes: DataFrame, heavy: HeavyKeys, debt: Sequence[str] = DEBT) -> DataFrame:
+    """One row per debt: its whole history in ``entry``, each note under a dated heading."""
+    counts = dict.fromkeys(("note_count", "record_count", "source_rows"), F.sum)
 
     def fold(rows: DataFrame, split: bool) -> DataFrame:
-        pieces = _marked_lines(rows, debt, split).withColumns(
-            {
-                "age": newest_first("note_date"),
-                "entry": _after_separator(heading),
-                "last_note_date": F.col("note_date"),
-                "note_count": F.col("starts_note").cast("int"),
-                "record_count": F.col("starts_record").cast("int"),
-                "source_rows": F.lit(1),
-            }
-        )
-        return ordered_concat(pieces, debt, "entry", ["age", *_LINE_ORDER], "", figures, split)
+        pieces, figures = _history_pieces(rows, debt, split), {"last_note_date": F.max, **counts}
+        return ordered_concat(pieces, debt, "entry", _HISTORY_ORDER, "", figures, split)
 
     histories = heavy.apart(notes.where("debt_code IS NOT NULL"), fold)
-    return histories.withColumn("entry", F.expr(f"substring(entry, {len(BLOCK_GAP) + 1})"))
+    return histories.withColumn("entry", F.expr(_WITHOUT_FIRST_GAP))
+
+
+def fold_pages(notes: DataFrame, heavy: HeavyKeys, page_size: int) -> DataFrame:
+    """Each history in pages: one holds the lines that start within its ``page_size`` characters.
+
+    No value is longer than a page and a line, so this works for a debt of any size.
+    """
+
+    def fold(rows: DataFrame, split: bool) -> DataFrame:
+        pieces = _history_pieces(rows, DEBT, split).selectExpr(
+            *DEBT, *_HISTORY_ORDER, "entry", "source_rows", "length(entry) AS size"
+        )
+        if split:
+            placed = running_total(pieces, DEBT, _HISTORY_ORDER, "size", "so_far")
+        else:
+            in_history = Window.partitionBy(*DEBT).orderBy(*_HISTORY_ORDER)
+            placed = pieces.withColumn("so_far", F.sum("size").over(in_history))
+        paged = placed.selectExpr("*", f"(so_far - size) DIV {page_size:d} + 1 AS page_no")
+        page = [*DEBT, "page_no"]
+        return ordered_concat(paged, page, "entry", ["so_far"], combine={"source_rows": F.sum})
+
+    pages = heavy.apart(notes.where("debt_code IS NOT NULL"), fold)
+    return pages.withColumn("entry", F.expr(f"IF(page_no = 1, {_WITHOUT_FIRST_GAP}, entry)"))

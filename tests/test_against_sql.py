@@ -8,6 +8,7 @@ from carryover.audit import sql as audit_sql
 from carryover.audit.deliveries import route_extract_files
 from carryover.audit.integrity import find_delete_blockers, find_orphans, table_dependency_closure
 from carryover.audit.loads import list_client_loads, load_census, load_metrics
+from carryover.audit.losses import check_sibling_lists, find_misfiled_rows
 from carryover.audit.money import reconcile_debt_money
 from carryover.audit.retention import (
     audit_exclusions_by_status,
@@ -84,6 +85,8 @@ from carryover.streaming.note_histories import stream_note_histories
 from tests.comparison import differences, run_sql
 
 STATEMENTS = {
+    check_sibling_lists: audit_sql.LIST_ALIGNMENT,
+    find_misfiled_rows: audit_sql.MISFILED_ROWS,
     route_extract_files: audit_sql.FILE_ROUTES,
     find_delete_blockers: audit_sql.DELETE_BLOCKERS,
     find_orphans: audit_sql.ORPHANS,

@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from carryover.audit import deliveries
+from carryover.audit.losses import check_file_sequences
 from carryover.audit.sql import FILE_ROUTES
 from carryover.plans import staging
 from carryover.plans.migration import run_migration
 from carryover.sources.warehouse import Warehouse
 from tests.brute_force import Delivery
 from tests.comparison import assert_matches_sql, in_order, rows
-from tests.tables import files, write_tables
+from tests.tables import column_rules, files, write_tables
 
 NOTES = b"Extended_Debt_Code,ZID,Text"
 
@@ -136,3 +137,17 @@ def test_only_tables_of_one_layout_are_combined(spark, dropped, delivery, tmp_pa
         for record_no in range(1, count + 1)
     ]
     assert rows(Warehouse(spark, tmp_path).read("combined_record"), "file_name", "row_no") == places
+
+
+def test_missing_parts_and_repeated_files_are_found(spark, tmp_path):
+    parts = {"0001": b"Debt\n1", "0003": b"Debt\n1", "0004": b"Debt", "0006": b"Debt"}
+    contents = {f"D_A_RC_PAYMENTS_{part}.csv": content for part, content in parts.items()}
+    data = write_tables(
+        tmp_path,
+        extract_files=files({**contents, "D_B_RC_PAYMENTS.csv": b"Debt\n1"}),
+        mapping_rules=column_rules("PAYMENTS", ("Debt", "debt_code", "bigint")),
+    )
+    assert rows(check_file_sequences(spark, data)) == [
+        ("A", "PAYMENTS", 4, 1, 6, 2, 2),
+        ("B", "PAYMENTS", 1, 0, 0, 0, None),
+    ]

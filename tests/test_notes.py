@@ -1,6 +1,7 @@
 """Folding note lines and collection steps into histories."""
 
 from datetime import datetime
+from itertools import groupby
 
 import pytest
 
@@ -9,7 +10,7 @@ from carryover.model import entries, sql
 from carryover.model.build import single_load
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.warehouse import Warehouse
-from tests.comparison import assert_matches_sql, rows
+from tests.comparison import assert_matches_sql, rows, run_sql
 from tests.tables import labels, write_tables
 
 FEBRUARY, MARCH = datetime(2024, 2, 1, 9), datetime(2024, 3, 5, 10, 30)
@@ -70,6 +71,18 @@ def test_debts_folded_by_many_tasks_come_out_the_same(spark, rough_data, many_pa
     assert_matches_sql(job(spark, rough_data, settings=Settings(heavy_rows=15)), statement, rough_data)
 
 
+def test_pages_add_up_to_the_history(spark, rough_data, many_partitions):
+    pages, split_pages = (
+        rows(entries.page_note_histories(spark, rough_data, settings, page_size=1500))
+        for settings in (DEFAULTS, Settings(heavy_rows=15))
+    )
+    assert pages == split_pages
+    assert max(len(text) for _, _, text, _ in pages) < 1500 + 1100
+    joined = {debt: "".join(page[2] for page in own) for debt, own in groupby(pages, lambda p: p[0])}
+    histories = run_sql(sql.NOTE_HISTORIES, rough_data).to_pylist()
+    assert joined == {history["debt_code"]: history["entry"] for history in histories}
+
+
 @pytest.mark.parametrize("job", [entries.consolidate_notes, entries.build_note_entries])
 @pytest.mark.parametrize("surviving", ["zid != '10'", "false"])
 def test_a_fold_that_loses_lines_publishes_nothing(spark, diary, tmp_path, monkeypatch, job, surviving):
