@@ -18,6 +18,7 @@ from carryover import audit, codes, model, plans, streaming
 from carryover.errors import MigrationError
 from carryover.plans.migration import STOPPED
 from carryover.runtime import build_session
+from carryover.scratch import discarding_intermediates
 from carryover.settings import Settings
 
 log = logging.getLogger(__name__)
@@ -95,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+@discarding_intermediates()
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The status is 1 if it refused, and 3 if a migration had to stop a client."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

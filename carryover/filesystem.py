@@ -7,34 +7,29 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def full_path(spark: SparkSession, path: str) -> str:
     """A path with its scheme and without dependence on the working directory."""
-    system, located = _open(spark, path)
+    system, located = locate(spark, path)
     return system.makeQualified(located).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    system, path = _open(spark, folder)
+    system, path = locate(spark, folder)
     if not system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The stored size of a file, or of everything in a folder."""
-    system, located = _open(spark, path)
-    return system.getContentSummary(located).getLength()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, located = _open(spark, path)
+    system, located = locate(spark, path)
     stream = system.open(located)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -44,7 +39,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a small file appear whole or not at all. Returns false if it already exists."""
-    system, located = _open(spark, path)
+    system, located = locate(spark, path)
     draft = located.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:

@@ -66,19 +66,25 @@ def has_late_non_ascii(content: str) -> Column:
 
 def decode_content(content: str, encoding: str) -> Column:
     """All the bytes as text, without a byte order mark. Undecodable ones become U+FFFD."""
-    as_latin = sql_literal(_WINDOWS_BYTES.decode("iso-8859-1"))
-    as_windows = sql_literal(_WINDOWS_BYTES.decode("cp1252", errors="replace"))
     return F.expr(
         f"""CASE WHEN {encoding} = 'utf-8'
             THEN make_valid_utf8(string(substring({content}, IF({_has_utf8_mark(content)}, 4, 1))))
-            WHEN {encoding} = 'cp1252' AND {_is_ascii(content)} THEN string({content})
-            WHEN {encoding} = 'cp1252'
-            THEN translate(decode({content}, 'ISO-8859-1'), {as_latin}, {as_windows})
+            WHEN {encoding} = 'cp1252' THEN {_decode_cp1252(content)}
             WHEN substring({content}, 1, 2) = X'FFFE' THEN {_decode_utf16(content, "LE", ".{}")}
             ELSE {_decode_utf16(content, "BE", "{}.")} END"""
     )
 
 
+def _decode_cp1252(content: str) -> str:
+    """Replacing the few differing characters that occur is far cheaper than translating all."""
+    latin = f"decode({content}, 'ISO-8859-1')"
+    as_latin = sql_literal(_WINDOWS_BYTES.decode("iso-8859-1"))
+    as_windows = sql_literal(_WINDOWS_BYTES.decode("cp1252", errors="replace"))
+    return rf"""IF({_is_ascii(content)}, string({content}), aggregate(
+        array_distinct(regexp_extract_all({latin}, r'[\x80-\x9F]', 0)), {latin},
+        (mended, odd) -> replace(mended, odd, translate(odd, {as_latin}, {as_windows}))))"""
+
+
 def _decode_utf16(content: str, byte_order: str, unit: str) -> str:
     """Decode UTF-16; ``unit`` places a pattern for the high byte within a code unit.
 

@@ -14,6 +14,7 @@ from carryover.operators.conform import union_all
 from carryover.operators.joins import best_match, insert_missing, lookup, one_per_key, update_from
 from carryover.operators.ordering import assign_ids
 from carryover.operators.reshape import zip_explode
+from carryover.scratch import discarding_intermediates
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
 from carryover.sources.target import Target
@@ -114,7 +115,7 @@ def account_outcomes(build: Build) -> list[Output]:
     return [
         Output("work_record", records),
         Output("work_outcome", known.select("work_record_id", *OWNER, "outcome_id")),
-        Output("entry", entries),
+        Output("entry", build.number_by_account(entries, "entry")),
     ]
 
 
@@ -164,6 +165,7 @@ def build_accounts(
     )
 
 
+@discarding_intermediates()
 def assign_account_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

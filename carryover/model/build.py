@@ -24,6 +24,7 @@ from carryover.functions.literals import is_among
 from carryover.operators.joins import resolve_keys
 from carryover.operators.ordering import assign_ids
 from carryover.runtime import collect_bookkeeping, concurrently, local_frame
+from carryover.scratch import discarding_intermediates
 from carryover.settings import Settings
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse, Write
@@ -34,7 +35,7 @@ ALL_CLIENTS = "*"
 ACTIVE = 1
 PROGRESS = "load_progress"
 
-DEBT = ("load_id", "debt_code")
+DEBT = ("debt_code", "load_id")
 PARTY = (*DEBT, "party_code")
 OWNER = ("load_id", "account_id", "debt_code")
 
@@ -142,15 +143,21 @@ class Build:
 
     def next_id(self, table: str) -> int:
         """The first id that no row of a table has, in any load."""
-        if not self.warehouse.has(table):
+        rows = self.warehouse.read(table) if self.warehouse.has(table) else None
+        if rows is None or f"{table}_id" not in rows.columns:
             return self.first_id
-        highest = self.warehouse.read(table).agg(F.max(f"{table}_id")).first()[0]
+        highest = rows.agg(F.max(f"{table}_id")).first()[0]
         return self.first_id if highest is None else max(self.first_id, highest + 1)
 
     def number(self, rows: DataFrame, table: str, order_by: Sequence[Column | str]) -> DataFrame:
         """Give new rows of a table their ``<table>_id``. The result is stored, so cheap to reuse."""
         return assign_ids(rows, f"{table}_id", order_by, self.next_id(table))
 
+    def number_by_account(self, rows: DataFrame, table: str) -> DataFrame:
+        """Like :meth:`number` for at most one row per account: in order, with gaps, but for free."""
+        offset = self.next_id(table) - self.first_id
+        return rows.selectExpr(f"account_id + {offset} AS {table}_id", "*")
+
     def run(self, *waves: Step | Sequence[Step]) -> Build:
         """Run the steps that the loads have not finished. Steps listed together run side by side.
 
@@ -176,6 +183,7 @@ class Build:
             return []
         return collect_bookkeeping(self.table(PROGRESS), "finished steps")
 
+    @discarding_intermediates()
     def _publish(self, step: Step, run_no: int) -> None:
         spark, name = self.source.spark, step.__name__
         log.info("running step %s for %d loads", name, len(self.loads))

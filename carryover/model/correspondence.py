@@ -44,7 +44,7 @@ def correspondence(build: Build) -> list[Output]:
 
     documents = build.events("DOCUMENT").selectExpr("load_id", "zid AS doc_hist_code", "solicited")
     asked = F.when(F.max(is_any_of("solicited", "Y")), "Y").alias("solicited")
-    document = ["load_id", "doc_hist_code"]
+    document = ["doc_hist_code", "load_id"]
     emails = build.events("EMAIL").drop("solicited")
     emails = emails.join(one_per_key(documents, document, asked), document)
     events = union_all(

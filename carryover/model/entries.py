@@ -18,6 +18,7 @@ from carryover.model.build import DEBT, OWNER, Build, Output, single_load
 from carryover.operators.aggregate import ordered_concat
 from carryover.operators.notes import BLOCK_GAP, fold_histories, fold_notes, fold_pages
 from carryover.operators.skew import HeavyKeys
+from carryover.scratch import discarding_intermediates
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
@@ -76,7 +77,7 @@ def note_entries(build: Build) -> list[Output]:
         if any(missing):
             raise ReconciliationError("note entries lack %d entries, %d lines, %d bytes" % missing)
 
-    return [Output("entry", entries, check=check)]
+    return [Output("entry", build.number_by_account(entries, "entry"), check=check)]
 
 
 def line_entries(build: Build) -> list[Output]:
@@ -134,9 +135,13 @@ def _treatment_rows(build: Build, entry_type_id: int | None) -> DataFrame:
 
 def treatment_entries(build: Build) -> list[Output]:
     """Each debt's dated collection steps as one history, newest first, or as an entry each."""
-    return [Output("entry", _treatment_rows(build, _treatment_entry_type(build.codes)))]
+    entries = _treatment_rows(build, _treatment_entry_type(build.codes))
+    if build.settings.fold_notes:
+        entries = build.number_by_account(entries, "entry")
+    return [Output("entry", entries)]
 
 
+@discarding_intermediates()
 def consolidate_notes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

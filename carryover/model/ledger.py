@@ -16,7 +16,7 @@ from carryover.operators.aggregate import merge_duplicates
 from carryover.operators.conform import union_all
 from carryover.operators.joins import lookup, one_per_key, resolve_keys
 from carryover.operators.reshape import unpivot_roles
-from carryover.runtime import materialize
+from carryover.scratch import materialize
 from carryover.settings import DEFAULTS, Settings
 
 # Where a payment was received, and what a part of it was allocated to.
@@ -121,7 +121,7 @@ def payments(build: Build) -> list[Output]:
     linked = resolve_keys(
         merge_duplicates(shaped).withColumns(number),
         build.table("bank_transaction").withColumns(number),
-        ["load_id", "_number"],
+        ["_number", "load_id"],
         "bank_transaction_id",
     )
     return [Output("payment", build.number(linked.drop("_number"), "payment", ["debt_code", "zid"]))]

@@ -22,6 +22,7 @@ NOT_PRINTED, PRINTED = 0, 3
 PHONE_CALLS, VOICE_RESPONSE = ("I", "O"), "V"
 
 _IDENTITY_RESULTS = ("check_type", "completed", "left_message", "wrong_number")
+_SENDING_ORDER = ("debt_code", "queued_at", "zid")
 _COMMUNICATION = ("communication_id", *OWNER, "zid", "queued_at", "user_id")
 
 
@@ -54,7 +55,7 @@ def _sent_by_user(build: Build, events: DataFrame) -> DataFrame:
 
 
 def _communications(build: Build, rows: DataFrame, channel: str) -> tuple[DataFrame, Output]:
-    numbered = build.number(rows, "communication", ["debt_code", "queued_at", "zid"])
+    numbered = build.number(rows, "communication", _SENDING_ORDER)
     records = numbered.selectExpr(*_COMMUNICATION, f"'{channel}' AS channel")
     return numbered, Output("communication", records)
 
@@ -70,7 +71,10 @@ def text_messages(build: Build) -> list[Output]:
         "replace(source_tag, ',') AS sender",
         f"IF(error_message IS NULL, {SMS_SENT}, {SMS_FAILED}) AS status_id",
     )
-    return [Output("sms", with_contact(build, messages))]
+    linked = with_contact(build, messages)
+    if build.has("account"):
+        linked = build.number(linked, "sms", _SENDING_ORDER)
+    return [Output("sms", linked)]
 
 
 def email_messages(build: Build) -> list[Output]:

@@ -32,8 +32,9 @@ def merge_duplicates(
     merged = {**dict.fromkeys(texts, F.min), **combine}
     if not merged:
         return rows.distinct()
+    # Taking the minimum of text makes Spark sort, which is fastest when the first key decides.
     return (
-        rows.groupBy(*exact, *[F.upper(name) for name in texts])
+        rows.groupBy(F.hash(F.lit(0), *exact), *exact, *[F.upper(name) for name in texts])
         .agg(*[aggregate(name).alias(name) for name, aggregate in merged.items()])
         .select(rows.columns)
     )

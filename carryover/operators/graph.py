@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.operators.conform import union_all
-from carryover.runtime import materialize
+from carryover.scratch import materialize
 
 # Ordinary table hierarchies end within this many passes; only long chains earn shortcuts.
 PLAIN_PASSES = 10

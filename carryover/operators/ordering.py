@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryover.functions.text import quoted
-from carryover.runtime import materialize
+from carryover.scratch import materialize
 
 # monotonically_increasing_id keeps the partition above, and the row's position in, these bits.
 _POSITION_BITS = 33

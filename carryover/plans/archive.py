@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 CATALOG = "archive_catalog"
 CLIENT = "archived_client"
 
+# A client, the load under which it is archived, and that load's time.
+ArchivedLoad = tuple[str, int, datetime | None]
+
 _SNAPSHOT = ["client_code", "table_name"]
 _ENTRY = """snapshot string, client_code string, table_name string, load_id bigint,
     archived_at timestamp_ntz, swept_at timestamp_ntz"""
@@ -34,6 +38,11 @@ def _stored_as(table: str) -> str:
     return f"archive_{table}"
 
 
+def _with_owner(warehouse: Warehouse, writes: Sequence[Write]) -> DataFrame:
+    """The rows of snapshots, with their client in ``archived_client``."""
+    return warehouse.read_back(*writes).withColumn(CLIENT, F.col(writes[-1].key))
+
+
 def _with_sizes(entries: DataFrame, snapshots: Mapping[str, DataFrame], name: str) -> DataFrame:
     """Add to catalog entries the number of rows that the given tables hold for them."""
     if not snapshots:
@@ -51,30 +60,32 @@ def _write_snapshots(warehouse: Warehouse, table: str, rows: DataFrame, clients:
     return warehouse.write(_stored_as(table), theirs, CLIENT, clients, partitioned=True)
 
 
-def archive_tables(
-    warehouse: Warehouse,
-    tables: Mapping[str, DataFrame],
-    loads: Sequence[tuple[str, int, datetime | None]],
-    dry_run: bool = False,
-) -> DataFrame:
-    """Save a snapshot per table and (client, load, time), and return their catalog entries.
-
-    Each table tells a row's client in ``archived_client``. Snapshots and entries replace the
-    client's earlier ones in one commit, so a failure leaves those as they were.
-    """
-    spark, clients = warehouse.spark, [client for client, _, _ in loads]
+def _entries(spark: SparkSession, tables: Collection[str], loads: Sequence[ArchivedLoad]) -> tuple:
+    """The names of the snapshots of these tables and loads, and their catalog entries."""
     rows = [(f"{load[0]}/{table}", load[0], table, *load[1:], None) for load in loads for table in tables]
-    entries = local_frame(spark, rows, _ENTRY)
-    if dry_run:
-        return _with_sizes(entries, tables, "rows_archived")
-    writes = concurrently(spark, lambda t: _write_snapshots(warehouse, *t, clients), tables.items())
-    stored = {table: warehouse.read_back(write) for table, write in zip(tables, writes)}
-    sized = _with_sizes(entries, stored, "rows_archived")
-    catalog = warehouse.write(CATALOG, sized, "snapshot", [row[0] for row in rows])
-    warehouse.commit(*writes, catalog)
+    return [row[0] for row in rows], local_frame(spark, rows, _ENTRY)
+
+
+def _commit_snapshots(
+    warehouse: Warehouse, snapshots: Mapping[str, Sequence[Write]], loads: Sequence[ArchivedLoad]
+) -> DataFrame:
+    """Snapshots and catalog entries replace a client's earlier ones together or not at all."""
+    names, entries = _entries(warehouse.spark, snapshots, loads)
+    stored = {table: _with_owner(warehouse, writes) for table, writes in snapshots.items()}
+    catalog = warehouse.write(CATALOG, _with_sizes(entries, stored, "rows_archived"), "snapshot", names)
+    warehouse.commit(*chain(*snapshots.values()), catalog)
     return warehouse.read_back(catalog)
 
 
+def archive_published(
+    warehouse: Warehouse, tables: Collection[str], loads: Sequence[ArchivedLoad]
+) -> DataFrame:
+    """Archive the clients' slices of tables that this warehouse has staged. No row is copied."""
+    clients = [client for client, _, _ in loads]
+    snapshots = {table: warehouse.shared(table, clients, _stored_as(table)) for table in tables}
+    return _commit_snapshots(warehouse, snapshots, loads)
+
+
 def archive_staging(
     spark: SparkSession,
     data_dir: str,
@@ -92,10 +103,18 @@ def archive_staging(
     ]
     owner = F.upper(clean_text("client_code"))
     staged = {
-        name: source.stored(name).withColumn(CLIENT, owner).hint("rebalance", CLIENT)
+        name: source.stored(name).withColumn(CLIENT, owner)
         for name in (f"legacy_{table}" for table in tables)
     }
-    catalog = archive_tables(Warehouse(spark, output_dir), staged, loads, dry_run)
+    if dry_run:
+        catalog = _with_sizes(_entries(spark, staged, loads)[1], staged, "rows_archived")
+    else:
+        warehouse, owners = Warehouse(spark, output_dir), [client for client, _, _ in loads]
+
+        def copy(name: str) -> list[Write]:
+            return [_write_snapshots(warehouse, name, staged[name].hint("rebalance", CLIENT), owners)]
+
+        catalog = _commit_snapshots(warehouse, dict(zip(staged, concurrently(spark, copy, staged))), loads)
     return catalog.select(*_SNAPSHOT, "load_id", "archived_at", "rows_archived")
 
 
@@ -122,8 +141,8 @@ def sweep_archive(
         _retire(hot, _copy_verified(hot, cold, due), settings.as_of)
 
     def stored(warehouse: Warehouse) -> dict[str, DataFrame]:
-        names = {entry.table_name: _stored_as(entry.table_name) for entry in catalog}
-        return {table: warehouse.read(name) for table, name in names.items() if warehouse.has(name)}
+        found = {entry.table_name: warehouse.writes(_stored_as(entry.table_name)) for entry in catalog}
+        return {table: _with_owner(warehouse, writes) for table, writes in found.items() if writes}
 
     located = _with_sizes(hot.read(CATALOG), stored(hot), "hot_rows")
     located = _with_sizes(located, stored(cold), "cold_rows")
@@ -142,7 +161,8 @@ def _copy_verified(hot: Warehouse, cold: Warehouse, due: Sequence) -> list:
     clients = _clients_by_table(due)
 
     def copy(table: str) -> tuple[Write, list]:
-        write = _write_snapshots(cold, table, hot.read(_stored_as(table)), clients[table])
+        snapshots = _with_owner(hot, hot.writes(_stored_as(table)))
+        write = _write_snapshots(cold, table, snapshots, clients[table])
         sizes = dict(collect_bookkeeping(cold.read_back(write).groupBy(CLIENT).count(), "snapshots"))
         entries = [entry for entry in due if entry.table_name == table]
         short = [e.client_code for e in entries if sizes.get(e.client_code, 0) != e.rows_archived]
@@ -161,3 +181,8 @@ def _retire(hot: Warehouse, entries: Sequence, now: datetime) -> None:
     swept = hot.read(CATALOG).where(is_among("snapshot", snapshots)).withColumn("swept_at", moment(now))
     removals = [hot.removal(_stored_as(t), clients) for t, clients in _clients_by_table(entries).items()]
     hot.commit(*removals, hot.write(CATALOG, swept, "snapshot", snapshots))
+
+
+def list_superseded_folders(spark: SparkSession, output_dir: str) -> DataFrame:
+    """List the folders that can be deleted once no job is running, such as swept snapshots."""
+    return local_frame(spark, zip(Warehouse(spark, output_dir).superseded_folders()), "folder string")

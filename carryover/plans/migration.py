@@ -20,6 +20,7 @@ from carryover.codes.clients import resolve_clients
 from carryover.codes.domains import CODED_TABLES, publish_canonical_staging
 from carryover.codes.review import mapping_problems
 from carryover.errors import MappingError
+from carryover.filesystem import full_path
 from carryover.functions.literals import is_among
 from carryover.functions.numbers import MONEY_TOTAL, money_total
 from carryover.model import catalog
@@ -31,7 +32,6 @@ from carryover.plans.loads import LOADS, LoadRegister, Request
 from carryover.runtime import collect_bookkeeping, concurrently, local_frame, together
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.extracts import KEYWORDS, staging_table
-from carryover.sources.filesystem import full_path
 from carryover.sources.source import Source
 from carryover.sources.target import Target
 from carryover.sources.warehouse import Warehouse
@@ -186,13 +186,8 @@ def run_migration(
 
 def _archive(migration: _Migration, keywords: Collection[str]) -> None:
     build = migration.unfinished
-    tables = {
-        name: build.warehouse.read(name).withColumn(archive.CLIENT, F.col("client_code"))
-        for name in map(staging_table, keywords)
-    }
-    loads = [(load.client_code, load.load_id, build.settings.as_of) for load in build.loads]
-    if loads:
-        archive.archive_tables(build.warehouse, tables, loads)
+    if loads := [(load.client_code, load.load_id, build.settings.as_of) for load in build.loads]:
+        archive.archive_published(build.warehouse, [staging_table(k) for k in keywords], loads)
 
 
 def _report(migration: _Migration, started: float) -> None:

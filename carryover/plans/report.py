@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from carryover.functions.numbers import MONEY, money_total
 from carryover.operators.conform import union_all
 from carryover.operators.reshape import unpivot_roles
-from carryover.runtime import materialize, together
+from carryover.runtime import together
+from carryover.scratch import materialize
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse

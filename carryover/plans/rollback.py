@@ -12,6 +12,7 @@ from carryover.operators.conform import union_all
 from carryover.operators.graph import dependents
 from carryover.plans.loads import LOADS
 from carryover.runtime import collect_bookkeeping
+from carryover.scratch import discarding_intermediates
 from carryover.sources.source import Source
 from carryover.sources.target import REFERENCE_COLUMNS, Target
 from carryover.sources.warehouse import Warehouse
@@ -38,6 +39,7 @@ def _remove(target: Target, doomed: DataFrame) -> DataFrame:
     return removed
 
 
+@discarding_intermediates()
 def rollback_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: int | None = None
 ) -> DataFrame:
@@ -64,6 +66,7 @@ def rollback_load(
     return _remove(target, doomed.select("row_id", "table_name", reason.alias("reason"), "depth"))
 
 
+@discarding_intermediates()
 def sweep_stranded_complaints(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

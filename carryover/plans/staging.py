@@ -19,7 +19,8 @@ from carryover.operators.conform import conform_columns, union_all
 from carryover.operators.joins import one_per_key
 from carryover.operators.ordering import running_total
 from carryover.operators.reshape import amount_codes
-from carryover.runtime import collect_bookkeeping, local_frame, materialize, together
+from carryover.runtime import collect_bookkeeping, local_frame, together
+from carryover.scratch import discarding_intermediates, materialize
 from carryover.sources import layouts
 from carryover.sources.extracts import (
     KEYWORDS,
@@ -41,6 +42,7 @@ def _with_client(staged: DataFrame) -> DataFrame:
     return staged.fillna("", ["client_code"])
 
 
+@discarding_intermediates()
 def stage_files(
     extracts: Extracts, warehouse: Warehouse, keywords: Sequence[str] | None = None
 ) -> DataFrame:
@@ -124,7 +126,7 @@ def staged_source(source: Source, warehouse: Warehouse, clients: Collection[str]
         "costs": "debt_code bigint, client_code string",
     }
     tables = {table: staged(table, layout) for table, layout in wanted.items()}
-    return source.with_staging(tables, debt_key=("client_code", "debt_code"))
+    return source.with_staging(tables, debt_key=("debt_code", "client_code"))
 
 
 def stage_extracts(
@@ -161,6 +163,7 @@ def restage_payments(
     )
 
 
+@discarding_intermediates()
 def quarantine_bad_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_folder: str | None = None
 ) -> DataFrame:
@@ -184,6 +187,7 @@ def quarantine_bad_lines(
     return warehouse.read("rejected_line").drop(*_TABLE)
 
 
+@discarding_intermediates()
 def check_file_layouts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_folder: str | None = None
 ) -> DataFrame:

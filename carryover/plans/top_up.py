@@ -10,7 +10,7 @@ from carryover.model.build import ACTIVE
 from carryover.operators.conform import conform_columns, union_all
 from carryover.operators.joins import insert_missing, one_per_key, update_from
 from carryover.operators.ordering import assign_ids
-from carryover.runtime import materialize
+from carryover.scratch import discarding_intermediates, materialize
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.layouts import TARGET_ROWS
 from carryover.sources.source import Source
@@ -32,6 +32,7 @@ def _new_rows(target: Target, rows: DataFrame, table: str, settings: Settings) -
     return conform_columns(numbered, StructType([*layout, *own]))
 
 
+@discarding_intermediates()
 def insert_missing_complaints(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

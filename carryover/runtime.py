@@ -1,11 +1,9 @@
-"""The Spark session, its shared scratch space, and small helpers for running jobs on it."""
+"""The Spark session, and small helpers for running jobs on it."""
 
 from __future__ import annotations
 
+import contextvars
 import operator
-import tempfile
-import threading
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -33,8 +31,6 @@ _PREFERENCES = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-_scratch_lock = threading.Lock()
-
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The jobs give the same results on any other session."""
@@ -59,33 +55,6 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(setting, value)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder in the checkpoint directory, which every executor can reach."""
-    return f"{_checkpoint_directory(spark).rstrip('/')}/carryover-{label}-{uuid.uuid4().hex}"
-
-
-def _checkpoint_directory(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    with _scratch_lock:
-        shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if shared:
-            return shared
-        if context.master != "local" and not context.master.startswith("local["):
-            raise MigrationError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="carryover-"))
-        return context.getCheckpointDir()
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to the scratch space and read them back.
-
-    This cuts the lineage, survives lost executors, and tells Spark the rows' real size.
-    """
-    folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def collect_bookkeeping(rows: DataFrame, what: str) -> list[Row]:
     """Fetch a list that steers a job, such as its rules or clients, refusing a runaway one."""
     found = rows.take(MAX_BOOKKEEPING_ROWS + 1)
@@ -110,7 +79,10 @@ def concurrently(
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 

@@ -11,7 +11,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from carryover.functions.literals import is_among
-from carryover.runtime import local_frame, materialize
+from carryover.runtime import local_frame
+from carryover.scratch import materialize
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carryover.filesystem import full_path
 from carryover.sources import layouts
-from carryover.sources.filesystem import full_path
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse, Write
 

@@ -18,11 +18,12 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carryover import filesystem
 from carryover.errors import MigrationError
 from carryover.functions.literals import is_among
 from carryover.operators.conform import union_all
-from carryover.runtime import concurrently, local_frame, scratch_folder
-from carryover.sources import filesystem
+from carryover.runtime import concurrently, local_frame
+from carryover.scratch import scratch_folder
 
 _WRITTEN_FOLDER = re.compile(r"/[0-9a-f]{32}$")
 
@@ -123,6 +124,21 @@ class Warehouse:
         """Like :meth:`write`, for several tables side by side."""
         return concurrently(self.spark, lambda t: self.write(t, tables[t], *args, **kwargs), tables)
 
+    def shared(self, table: str, values: Iterable, as_table: str) -> list[Write]:
+        """Changes that give another table these slices of a table, without copying a row.
+
+        Committed folders never change, so the other table keeps them whatever happens to this one.
+        """
+        values = list(values)
+        changes = [self.removal(table, values)]
+        for write in self.writes(table):
+            if write.values is None:
+                raise MigrationError(f"table {table} has rows that were not written by slice")
+            if held := [v for v in values if v in write.values and v not in write.superseded]:
+                others = [value for value in write.values if value not in held]
+                changes.append(replace(write, superseded=others, replaces=False))
+        return [replace(change, table=as_table) for change in changes]
+
     def removal(self, table: str, values: Iterable) -> Write:
         """A change that leaves a table without rows for these key values."""
         latest = self.writes(table)[-1]

@@ -7,7 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from carryover.operators.conform import union_all
-from carryover.runtime import collect_bookkeeping, concurrently, local_frame, materialize
+from carryover.runtime import collect_bookkeeping, concurrently, local_frame
+from carryover.scratch import discarding_intermediates, materialize
 from carryover.sources.drop_folder import empty_files, watch_drop_folder
 from carryover.sources.extracts import Extracts, rejected_lines, staging_table
 from carryover.sources.source import Source
@@ -20,6 +21,7 @@ _LEDGER_LAYOUT = """file_name string, client_code string, keyword string, status
     rows_staged bigint, rows_rejected bigint"""
 
 
+@discarding_intermediates()
 def ingest_files(extracts: Extracts, warehouse: Warehouse) -> None:
     """Append the files that the ledger does not know to staging, and enter them in it.
 

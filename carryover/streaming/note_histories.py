@@ -10,6 +10,7 @@ from carryover.operators.conform import clean_columns
 from carryover.operators.joins import keep_matching
 from carryover.operators.notes import fold_histories
 from carryover.runtime import local_frame
+from carryover.scratch import discarding_intermediates
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.layouts import UPPER_CASE_COLUMNS
 from carryover.sources.source import Source
@@ -33,6 +34,7 @@ def note_histories(warehouse: Warehouse) -> MergedTable:
     return MergedTable(warehouse, HISTORIES, _latest_versions)
 
 
+@discarding_intermediates()
 def fold_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int, settings: Settings) -> None:
     """Store a batch of cleaned lines, and fold anew just the debts that it touches.
 

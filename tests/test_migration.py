@@ -182,6 +182,12 @@ def test_ids_of_the_model_are_consecutive_above_the_targets(model, rough_data):
         assert ids == list(range(highest + 1, highest + 1 + len(ids))), table
 
 
+def test_entries_and_messages_have_ids_of_their_own(model):
+    for table in ("entry", "sms"):
+        ids = rows(model.read(table), f"{table}_id")
+        assert len(set(ids) - {(None,)}) == len(ids) > 0
+
+
 def test_metrics_of_the_model_agree_with_the_core_counts(model, rough_data):
     measured = {row[:2]: row[2] for row in rows(model.read("load_metric"), "client_code", "table_name", "row_count")}
     for client in run_sql(MIGRATED_CLIENTS, rough_data).to_pylist():

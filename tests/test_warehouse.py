@@ -7,7 +7,8 @@ import pytest
 
 from carryover import runtime
 from carryover.errors import MigrationError
-from carryover.runtime import local_frame, scratch_folder
+from carryover.runtime import local_frame
+from carryover.scratch import discarding_intermediates, materialize, scratch_folder
 from carryover.sources.warehouse import Warehouse
 from tests.comparison import rows
 
@@ -77,3 +78,21 @@ def test_a_runaway_list_is_refused_rather_than_cut(spark, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_BOOKKEEPING_ROWS", 2)
     with pytest.raises(MigrationError, match="more than 2 clients"):
         runtime.collect_bookkeeping(spark.range(3), "clients")
+
+
+def test_a_shared_slice_outlives_its_replacement(spark, frame, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.publish("t", frame((1, "a"), (2, "b")), "client", ["a", "b"], partitioned=True)
+    warehouse.commit(*warehouse.shared("t", ["a"], "kept"))
+    warehouse.publish("t", frame((3, "a")), "client", ["a", "b"], partitioned=True)
+    assert rows(warehouse.read("kept")) == [(1, "a")]
+    assert [Path(folder).name for folder in warehouse.superseded_folders()] == ["client=b"]
+
+
+def test_only_intermediates_made_inside_a_scope_are_discarded(spark):
+    earlier = materialize(spark.range(1), "earlier")
+    with discarding_intermediates():
+        runtime.concurrently(spark, lambda n: materialize(spark.range(n), "inside"), [1, 2])
+        assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*-inside-*"))) == 2
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*-inside-*"))
+    assert earlier.count() == 1
