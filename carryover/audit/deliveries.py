@@ -47,7 +47,9 @@ def route_extract_files(
     )
 
 
-def detect_encodings(spark: SparkSession, data_dir: str, drop_folder: str | None = None) -> DataFrame:
+def detect_encodings(
+    spark: SparkSession, data_dir: str, drop_folder: str | None = None
+) -> DataFrame:
     """Decide every dropped file's character set, and flag those where its head could mislead."""
     return Source(spark, data_dir).dropped_files(drop_folder).select(
         "file_name",
@@ -106,7 +108,9 @@ def staging_control_totals(
 ) -> DataFrame:
     """Total every money column of the delivered files exactly, for sign-off against the source."""
     cells = Source(spark, data_dir).extracts(drop_folder).long_cells("decimal")
-    kinds = {"value_count": "count", "total": "sum", "average": "avg", "minimum": "min", "maximum": "max"}
+    kinds = {
+        "value_count": "count", "total": "sum", "average": "avg", "minimum": "min", "maximum": "max"
+    }
     return (
         cells.withColumn("amount", parse_money("value"))
         .groupBy("client_code", "keyword", "column_name")

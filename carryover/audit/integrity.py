@@ -17,7 +17,7 @@ ROUTE_SEPARATOR = " -> "
 
 
 def foreign_keys(codes: Codebook, blocking: bool = False) -> set[tuple[str, str, str]]:
-    """Each key's table, column and parent table; if ``blocking``, those that stop a delete there."""
+    """Each key's table, column and parent table; if ``blocking``, those that stop a delete."""
 
     def blocks(rule: Rule) -> bool:
         return rule.kind == "restrict" and len({rule.scope, rule.label} - {None}) == 2
@@ -39,7 +39,7 @@ def _as_parents(rows: DataFrame) -> DataFrame:
 
 
 def find_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List references that name no row of their parent table, after the changes in ``output_dir``."""
+    """List references that name no row of their parent table, as ``output_dir`` left it."""
     source = Source(spark, data_dir)
     rows = Target(source, Warehouse(spark, output_dir)).rows()
     references = _references(rows, foreign_keys(source.codes))

@@ -71,7 +71,9 @@ def load_census(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Source(spark, data_dir)
     lineages = (
         source.declared("target_rows")
-        .groupBy("table_name", F.col("load_id").alias("own_load"), "create_session_id", "session_id")
+        .groupBy(
+            "table_name", F.col("load_id").alias("own_load"), "create_session_id", "session_id"
+        )
         .count()
     )
     clues = lineages.selectExpr(

@@ -71,7 +71,9 @@ def find_misfiled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     debts = one_per_key(rows, rows.columns, F.count("*").alias("n"))
     placed = flag_matching(flag_matching(debts, accounts, key, "own"), accounts, key[1:], "known")
-    fates = {"staged_rows": "true", "misfiled_rows": "known AND NOT own", "orphan_rows": "NOT known"}
+    fates = {
+        "staged_rows": "true", "misfiled_rows": "known AND NOT own", "orphan_rows": "NOT known"
+    }
     return placed.groupBy("client_code", "table_name").agg(*weighted_counts("n", fates))
 
 
@@ -84,7 +86,9 @@ def check_file_sequences(
     """
     table = ("client_code", "keyword")
     files = Source(spark, data_dir).extracts(drop_folder).split()
-    files = files.selectExpr(*table, "sequence_no", "IF(size(records) > 0, sha2(content, 256), NULL) digest")
+    files = files.selectExpr(
+        *table, "sequence_no", "IF(size(records) > 0, sha2(content, 256), NULL) digest"
+    )
     # Sequence numbers have four digits, which bounds the set.
     summary = files.groupBy(*table).agg(
         F.count("*").alias("files"),

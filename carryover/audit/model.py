@@ -15,7 +15,7 @@ from carryover.sources.warehouse import Warehouse
 
 
 def check_model_links(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Count per reference column the rows that are linked, unlinked, or name no row of their load."""
+    """Count per reference column the rows that are linked, unlinked, or dangle in their load."""
     tune(spark)
     warehouse = Warehouse(spark, output_dir)
     references, parents = [], []

@@ -22,7 +22,9 @@ def reconcile_debt_money(spark: SparkSession, data_dir: str) -> DataFrame:
     items = zip_explode(invoices.where("origin = 'MEDICAL'"), {"item": "amount_list"}, remove="'")
     standing = source.staged("payments").where("rev_code IS NULL")
     amounts = [
-        source.staged("accounts").selectExpr("debt_code", "1 AS account", "debit_amts", "paid_amts"),
+        source.staged("accounts").selectExpr(
+            "debt_code", "1 AS account", "debit_amts", "paid_amts"
+        ),
         invoices.where("origin = 'INVOICE'").select("debt_code", "invoice_amount"),
         items.select("debt_code", parse_money("item").alias("invoice_amount")),
         standing.select("debt_code", "payment_amount"),

@@ -1,4 +1,4 @@
-"""Which accounts migrate and why, what stays behind with the others, and whether the target agrees."""
+"""Which accounts migrate and why, what stays behind, and whether the target agrees."""
 
 from __future__ import annotations
 
@@ -78,7 +78,9 @@ def audit_exclusions_by_status(
     )
 
 
-def exclusion_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def exclusion_impact(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count the notes, treatments and payments that stay behind, with or without an account."""
     source = Source(spark, data_dir)
     children = {
@@ -111,7 +113,9 @@ def reconcile_population(
     source = Source(spark, data_dir)
     loads = ids_of(source.codes.latest_loads())
     actual = source.declared("target_rows").where("table_name = 'account'")
-    staged = lookup(source.flagged_accounts(settings), [F.col("client_code")], loads, "load_id bigint")
+    staged = lookup(
+        source.flagged_accounts(settings), [F.col("client_code")], loads, "load_id bigint"
+    )
     return (
         flag_matching(staged, actual, ["load_id", "debt_code"], "present")
         .groupBy("client_code", "load_id")

@@ -16,24 +16,22 @@ QUANTILE_ACCURACY = 10_000
 _QUANTILES = {"p50_size": 0.5, "p90_size": 0.9, "p99_size": 0.99}
 
 
-def _distinct_estimate(column: str) -> Column:
+def _distinct_estimate(column: Column | str) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS))
 
 
 def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows, and estimate distinct debts and operator codes, per table and client."""
-    source = Source(spark, data_dir)
+    source, keys = Source(spark, data_dir), ("client_code", "debt_code", "operator")
     rows = union_all(
-        source.staged(table).selectExpr(
-            f"'legacy_{table}' AS source_table", "client_code", "debt_code", "upper(operator) operator"
-        )
+        source.staged(table, *keys).withColumn("source_table", F.lit(f"legacy_{table}"))
         for table in OPERATOR_TABLES
     )
     return rows.groupBy("source_table", "client_code").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("debt_code")).alias("null_debt_rows"),
         _distinct_estimate("debt_code").alias("debts"),
-        _distinct_estimate("operator").alias("operators"),
+        _distinct_estimate(F.upper("operator")).alias("operators"),
     )
 
 

@@ -93,14 +93,16 @@ LOAD_METRICS = statement(f"""
     WITH wanted AS (
         SELECT label_id, ref_id,
                unnest(['account', 'principal', 'cost', 'payment', 'bank_transaction', 'arrangement',
-                       'allocation', 'account_contact', 'correspondence', 'time_on_account']) AS name
+                       'allocation', 'account_contact', 'correspondence',
+                       'time_on_account']) AS name
         FROM lookup_labels WHERE domain = 'load')
     SELECT label_id AS load_id, name AS table_name, count(row_id) AS row_count,
            {total("amount")} AS total, {average("amount")} AS average,
            coalesce(min(amount), 0) AS minimum, coalesce(max(amount), 0) AS maximum
     FROM wanted LEFT JOIN target_rows t ON t.table_name = name AND CASE
         WHEN name = 'time_on_account' THEN t.session_id = ref_id
-        WHEN name IN ('allocation', 'account_contact', 'correspondence') THEN t.create_session_id = ref_id
+        WHEN name IN ('allocation', 'account_contact', 'correspondence')
+            THEN t.create_session_id = ref_id
         ELSE t.load_id = label_id END
     GROUP BY 1, 2""")
 
@@ -112,7 +114,8 @@ LOAD_CENSUS = """
     WHERE domain = 'load' GROUP BY 1, 2"""
 
 CLIENT_LOADS = statement("""
-    SELECT e.label_id AS entity_id, upper(e.label) AS client_code, load_id, count(row_id) AS accounts
+    SELECT e.label_id AS entity_id, upper(e.label) AS client_code, load_id,
+           count(row_id) AS accounts
     FROM label e LEFT JOIN target_rows t ON t.table_name = 'account' AND t.entity_id = e.label_id
     WHERE e.domain = 'entity' AND e.parent_id IS NOT NULL GROUP BY 1, 2, 3""")
 
@@ -157,12 +160,15 @@ FILE_ROUTES = statement(r"""
                list_position([regexp_full_match(p, '\d{4}') FOR p IN rest], true) AS stop
         FROM extract_files WHERE contains(file_name, 'RC_') AND ends_with(file_name, '.csv')),
     routed AS (
-        SELECT *, IF(marker > 0, upper(array_to_string(rest[:coalesce(stop - 1, -1)], '_')), NULL) AS keyword
+        SELECT *, IF(marker > 0, upper(array_to_string(rest[:coalesce(stop - 1, -1)], '_')), NULL)
+                   AS keyword
         FROM named)
     SELECT file_name, IF(marker > 0, pieces[1], NULL) AS source_db,
            IF(marker > 0, pieces[2], NULL) AS client_code, keyword,
-           coalesce(try_cast(regexp_extract(file_name, '_(\d{4})\.csv$', 1) AS INT), 0) AS sequence_no,
-           EXISTS (FROM mapping_rules WHERE domain = 'column' AND scope = keyword) AS known, size_bytes
+           coalesce(try_cast(regexp_extract(file_name, '_(\d{4})\.csv$', 1) AS INT), 0)
+               AS sequence_no,
+           EXISTS (FROM mapping_rules WHERE domain = 'column' AND scope = keyword) AS known,
+           size_bytes
     FROM routed""")
 
 _LIST_LENGTHS = " UNION ALL ".join(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from carryover import audit, codes, model, plans, streaming
 from carryover.errors import MigrationError
-from carryover.plans.migration import STOPPED
+from carryover.plans.gates import STOPPED
 from carryover.runtime import build_session
 from carryover.scratch import discarding_intermediates
 from carryover.settings import Settings
@@ -51,9 +51,13 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, model, codes, audit, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, job in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+            for name, job in inspect.getmembers(
+                importlib.import_module(module.name), inspect.isfunction
+            ):
                 is_own = job.__module__ == module.name and not name.startswith("_")
-                if is_own and re.fullmatch(r"\(spark:.* -> 'DataFrame'", str(inspect.signature(job))):
+                if is_own and re.fullmatch(
+                    r"\(spark:.* -> 'DataFrame'", str(inspect.signature(job))
+                ):
                     found[name] = job
     return found
 

@@ -41,7 +41,9 @@ def charges(costs: DataFrame, *keep: str, only: Collection[str] | None = None) -
 def charge_profile(costs: DataFrame, *by: str, only: Collection[str] | None = None) -> DataFrame:
     """The number and the total of the charges per code and per value of ``by``."""
     grouped = charges(costs, *by, only=only).groupBy(*by, "cost_code")
-    return grouped.agg(F.count("*").alias("charged_rows"), money_total("amount").alias("charged_total"))
+    return grouped.agg(
+        F.count("*").alias("charged_rows"), money_total("amount").alias("charged_total")
+    )
 
 
 def _decided(codes: Codebook) -> set[str]:
@@ -106,10 +108,12 @@ def reconcile_cost_codes(
     )
 
     def verdict(code: str) -> tuple:
-        listed, open_, old, new = code in catalog, code not in decided, catalog.get(code), chosen.get(code)
+        old, new = catalog.get(code), chosen.get(code)
+        undecided = code in catalog and code not in decided
+        uncatalogued = code not in catalog and code not in decided
+        no_column = code in catalog and code not in columns
         overridden = bool(old and new and key_of(old) != key_of(new))
-        gaps = (listed and open_, open_ and not listed, listed and code not in columns, overridden)
-        return (code, *gaps, old if open_ else None)
+        return code, undecided, uncatalogued, no_column, overridden, old if undecided else None
 
     verdicts = local_frame(spark, map(verdict, {*columns, *catalog, *decided}), _REVIEW)
     money = ["charged_rows", "charged_total"]

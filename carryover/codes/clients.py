@@ -17,7 +17,9 @@ def resolve_clients(accounts: DataFrame, codes: Codebook) -> DataFrame:
     lowest entity. The entity brings its default ``workflow_id``.
     """
     names = {entity.label_id: upper(entity.label) for entity in codes.labels("entity")}
-    clients = [entity for entity in codes.labels("entity") if entity.label and names.get(entity.parent_id)]
+    clients = [
+        entity for entity in codes.labels("entity") if entity.label and names.get(entity.parent_id)
+    ]
     filed = first_by(clients, lambda entity: (names[entity.label_id], names[entity.parent_id]))
     stated = lookup(
         accounts.groupBy("client_code", F.upper("client_group").alias("group")).count(),

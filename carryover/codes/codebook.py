@@ -78,7 +78,9 @@ class Codebook:
     @cached_property
     def _labels(self) -> list[Label]:
         rows = collect_bookkeeping(self._read("lookup_labels"), "lookup labels")
-        return sorted((_cleaned(Label(*r), "label", "description") for r in rows), key=lambda r: r[0])
+        return sorted(
+            (_cleaned(Label(*r), "label", "description") for r in rows), key=lambda r: r[0]
+        )
 
     @cached_property
     def _rules(self) -> list[Rule]:
@@ -109,7 +111,9 @@ class Codebook:
 
     def by_parent_and_text(self, domain: str) -> dict[tuple[int, str], Label]:
         """The lowest label per parent and upper-cased text."""
-        placed = [label for label in self.labels(domain) if label.label and label.parent_id is not None]
+        placed = [
+            label for label in self.labels(domain) if label.label and label.parent_id is not None
+        ]
         return first_by(placed, lambda label: (label.parent_id, upper(label.label)))
 
     def by_match_key(self, domain: str) -> dict[str, Label]:
@@ -137,7 +141,9 @@ class Codebook:
 
     def resolve(self, rows: DataFrame, value: Column | str, domain: str, into: str) -> DataFrame:
         """Add the id of the label that a value stands for, and its text as ``<into>_label``."""
-        found = {key: (label.label_id, label.label) for key, label in self.resolutions(domain).items()}
+        found = {
+            key: (label.label_id, label.label) for key, label in self.resolutions(domain).items()
+        }
         return lookup(rows, [match_key(value)], found, f"{into} bigint, {into}_label string")
 
     def latest_loads(self) -> dict[str, Label]:

@@ -64,7 +64,9 @@ UNMAPPED_FALLBACKS = {
 }
 
 
-def with_label_id(rows: DataFrame, codes: Codebook, column: str, domain: str, into: str) -> DataFrame:
+def with_label_id(
+    rows: DataFrame, codes: Codebook, column: str, domain: str, into: str
+) -> DataFrame:
     """Add the id that a code resolves to in its domain, or else that of the domain's fallback."""
     value = F.col(column)
     if domain in BLANK_FALLBACKS:
@@ -78,7 +80,9 @@ def with_label_id(rows: DataFrame, codes: Codebook, column: str, domain: str, in
 
 def _fallback(domain: str, value: str) -> Column:
     def label(fallbacks: dict[str, str]) -> str:
-        branches = " ".join(f"WHEN '{name}' THEN {sql_literal(text)}" for name, text in fallbacks.items())
+        branches = " ".join(
+            f"WHEN '{name}' THEN {sql_literal(text)}" for name, text in fallbacks.items()
+        )
         return f"CASE {domain} {branches} END"
 
     return F.expr(f"nvl2({value}, {label(UNMAPPED_FALLBACKS)}, {label(BLANK_FALLBACKS)})")
@@ -86,7 +90,9 @@ def _fallback(domain: str, value: str) -> Column:
 
 def rewrite_codes(rows: DataFrame, table: str, codes: Codebook) -> DataFrame:
     """A staged table with each code replaced by its label, its fallback or else itself."""
-    columns = {f"_code_{n}": column for n, column in enumerate(CODED_COLUMNS) if column.table == table}
+    columns = {
+        f"_code_{n}": column for n, column in enumerate(CODED_COLUMNS) if column.table == table
+    }
     found = rows.selectExpr("*", *[f"{column.value} AS {code}" for code, column in columns.items()])
     rewritten: dict[str, Column] = {}
     for code, column in columns.items():
@@ -94,7 +100,8 @@ def rewrite_codes(rows: DataFrame, table: str, codes: Codebook) -> DataFrame:
         label = F.coalesce(f"{code}_id_label", _fallback(f"'{column.domain}'", code))
         value = F.coalesce(F.when(F.expr(column.applies), label), code)
         name, _, field = column.path.partition(".")
-        rewritten[name] = rewritten.get(name, F.col(name)).withField(field, value) if field else value
+        whole = rewritten.get(name, F.col(name))
+        rewritten[name] = whole.withField(field, value) if field else value
     return found.withColumns(rewritten).selectExpr(*map(quoted, rows.columns))
 
 
@@ -106,11 +113,13 @@ def code_decisions(source: Source, columns: Sequence[CodedColumn] = CODED_COLUMN
 
     def cells(table: str) -> DataFrame:
         coded = ", ".join(
-            f"IF({column.applies}, struct('{column.domain}' domain, {column.value} old_value), NULL)"
-            for column in columns
-            if column.table == table
+            f"IF({c.applies}, struct('{c.domain}' AS domain, {c.value} AS old_value), NULL)"
+            for c in columns
+            if c.table == table
+        )
+        return source.staged(table).selectExpr(
+            f"'legacy_{table}' table_name", f"inline(array({coded}))"
         )
-        return source.staged(table).selectExpr(f"'legacy_{table}' table_name", f"inline(array({coded}))")
 
     counts = (
         union_all(map(cells, dict.fromkeys(column.table for column in columns)))
@@ -123,7 +132,9 @@ def code_decisions(source: Source, columns: Sequence[CodedColumn] = CODED_COLUMN
         direct = source.codes.by_match_key(domain)
         for key, label in source.codes.resolutions(domain).items():
             known[domain, key] = (label.label, "label" if key in direct else "alias")
-    found = lookup(counts, [F.col("domain"), match_key("old_value")], known, "label string, via string")
+    found = lookup(
+        counts, [F.col("domain"), match_key("old_value")], known, "label string, via string"
+    )
     return found.withColumn("fallback", _fallback("domain", "old_value")).selectExpr(
         "table_name",
         "domain",
@@ -137,7 +148,9 @@ def code_decisions(source: Source, columns: Sequence[CodedColumn] = CODED_COLUMN
 def require_fallback_labels(codes: Codebook) -> None:
     """Refuse to rewrite codes to a fallback that the new system does not have."""
     fallbacks = {**BLANK_FALLBACKS, **UNMAPPED_FALLBACKS}.items()
-    if missing := {name: text for name, text in fallbacks if text.upper() not in codes.by_text(name)}:
+    if missing := {
+        name: text for name, text in fallbacks if text.upper() not in codes.by_text(name)
+    }:
         raise MappingError(f"fallback labels missing from their lookups: {missing}")
 
 
@@ -173,7 +186,9 @@ def publish_canonical_staging(
     return source.with_staging(rewritten, codes)
 
 
-def canonicalize_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def canonicalize_codes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rewrite the codes of all domains in staging and report every decision.
 
     The table ``code_decision`` has the same report per staged table, unresolved codes included.
@@ -192,7 +207,9 @@ def canonicalize_codes(spark: SparkSession, data_dir: str, output_dir: str | Non
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each raw status, closure reason and payment method is cleaned and matched."""
     source = Source(spark, data_dir)
-    accounts = source.declared("legacy_accounts").selectExpr("explode(array(ma_status, reason_closed))")
+    accounts = source.declared("legacy_accounts").selectExpr(
+        "explode(array(ma_status, reason_closed))"
+    )
     values = accounts.union(source.declared("legacy_payments").select("payment_method"))
     counts = values.toDF("raw_value").where("raw_value IS NOT NULL").groupBy("raw_value").count()
     return counts.select(

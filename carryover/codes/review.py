@@ -61,7 +61,9 @@ def top_unresolved_codes(spark: SparkSession, data_dir: str, top: int = 20) -> D
     codes = source.codes
     columns = [c for c in CODED_COLUMNS if c.domain in ("account_status", "payment_method")]
     values = code_decisions(source, columns).where("outcome = 'unresolved'")
-    operators = rewrite_operators(operator_inventory(source).selectExpr("*", "operator code"), codes)
+    operators = rewrite_operators(
+        operator_inventory(source).selectExpr("*", "operator code"), codes
+    )
     is_user = is_among("key", codes.by_match_key("user"))
     strangers = operators.withColumn("key", match_key("operator")).where(~is_user)
     busiest_first = Window.partitionBy("domain").orderBy(F.desc("row_count"), "code")

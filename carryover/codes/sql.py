@@ -23,7 +23,8 @@ CODE_DECISIONS = statement(f"""
         UNION ALL SELECT 'closure_reason', reason_closed FROM account_row
         UNION ALL SELECT 'payment_method', payment_method FROM payment_row
         UNION ALL SELECT 'payment_method', payment_method FROM arrangement_row
-        UNION ALL SELECT 'arrangement_type', arrangement_type FROM arrangement_row WHERE origin = 'PLAN'
+        UNION ALL SELECT 'arrangement_type', arrangement_type FROM arrangement_row
+        WHERE origin = 'PLAN'
         UNION ALL SELECT 'frequency', frequency FROM arrangement_row WHERE origin = 'PLAN'
         UNION ALL SELECT 'relationship', type_code FROM party_row WHERE origin = 'RELATED'
         UNION ALL SELECT 'complainant', source FROM complaint_row
@@ -33,9 +34,11 @@ CODE_DECISIONS = statement(f"""
                CASE WHEN code IS NULL THEN IF(domain = 'arrangement_type', 'Payment Plan', NULL)
                     WHEN domain = 'relationship' THEN 'Secondary Contact'
                     WHEN domain = 'complainant' THEN 'Unknown'
-                    WHEN domain = 'closure_reason' THEN 'Other Reason - Please see notes' END AS fallback
+                    WHEN domain = 'closure_reason'
+                        THEN 'Other Reason - Please see notes' END AS fallback
         FROM cell GROUP BY 1, 2)
-    SELECT c.domain, coalesce(code, '') AS old_value, coalesce(r.label, fallback, code) AS new_value,
+    SELECT c.domain, coalesce(code, '') AS old_value,
+           coalesce(r.label, fallback, code) AS new_value,
            CASE WHEN via IS NOT NULL THEN via WHEN fallback IS NOT NULL THEN 'fallback'
                 WHEN code IS NULL THEN 'blank' ELSE 'unresolved' END AS outcome, cells
     FROM counted c LEFT JOIN resolution r ON r.domain = c.domain AND r.k = {key("code")}""")
@@ -46,7 +49,8 @@ NORMALIZED_LABELS = statement(rf"""
         UNION ALL SELECT payment_method FROM legacy_payments),
     stepped AS (
         SELECT raw_value, count(*) AS cells,
-               upper(regexp_replace(raw_value, '\xE2\x{{20AC}}[\x{{201C}}\x{{201D}}]', '-', 'g')) AS a,
+               upper(regexp_replace(raw_value, '\xE2\x{{20AC}}[\x{{201C}}\x{{201D}}]', '-', 'g'))
+                   AS a,
                regexp_replace(a, '[\x{{2013}}\x{{2014}}\x{{FFFD}}]', '-', 'g') AS b,
                regexp_replace(b, '[\xC2\xA0]', ' ', 'g') AS c
         FROM cell WHERE raw_value IS NOT NULL GROUP BY 1)
@@ -61,12 +65,14 @@ INCIDENT_TYPE = """
          WHEN cause_description ILIKE '%water%' THEN 'Flood'
          WHEN cause_description ILIKE '%damage%' THEN 'Damage'
          ELSE coalesce((SELECT arg_min(t.label, t.label_id) FROM label t
-                        WHERE t.domain = 'incident_type' AND upper(t.label) = upper(cause_description)),
+                        WHERE t.domain = 'incident_type'
+                            AND upper(t.label) = upper(cause_description)),
                        'Property') END"""
 
 INCIDENT_TYPES = statement(f"""
     SELECT *, {looked_up("incident_type", "incident_type")} AS incident_type_id
-    FROM (SELECT debt_code, cause_description, {INCIDENT_TYPE} AS incident_type FROM account_row)""")
+    FROM (SELECT debt_code, cause_description, {INCIDENT_TYPE} AS incident_type
+    FROM account_row)""")
 
 _OPERATOR_CELLS = """(
     SELECT 'legacy_accounts' AS source_table, upper(operator) AS operator_code FROM account_row
@@ -148,7 +154,8 @@ COST_CODE_REVIEW = statement(f"""
         WHERE starts_with(column_name, 'chg_')),
     facts AS (
         SELECT cost_code, cost_code IN (FROM charge_column) AS has_column,
-               c.domain IS NOT NULL AS catalogued, coalesce(t.domain, n.domain) IS NOT NULL AS decided,
+               c.domain IS NOT NULL AS catalogued,
+               coalesce(t.domain, n.domain) IS NOT NULL AS decided,
                c.label AS catalog_label, t.label AS decided_label
         FROM (FROM charge_column UNION SELECT cost_code FROM cost_rule
               WHERE domain IN ('cost_catalog', 'cost_type', 'not_cost'))

@@ -19,7 +19,9 @@ def repair_states(addresses: DataFrame, codes: Codebook, in_scope: Column) -> Da
     An exact label sets only the id. A spelling variant or an alias also corrects the text.
     """
     lacking = F.coalesce(in_scope & F.isnull("state_id"), F.lit(False))
-    rows = addresses.withColumns({"_lacking": lacking, "_state": F.when(lacking, clean_text("state"))})
+    rows = addresses.withColumns(
+        {"_lacking": lacking, "_state": F.when(lacking, clean_text("state"))}
+    )
     rows = codes.look_up(rows, "_state", "state", "_exact_id")
     rows = codes.resolve(rows, "_state", "state", "_id")
     return rows.withColumns(

@@ -38,7 +38,9 @@ def with_user(rows: DataFrame, codes: Codebook, settings: Settings) -> DataFrame
     users = users_by_name(codes)
     sought = {name: (name, "name") for name in users}
     sought.update({c: (upper(r.label), "alias") for c, r in codes.first_rules("operator").items()})
-    found = {code: (users[name].label_id, how) for code, (name, how) in sought.items() if name in users}
+    found = {
+        code: (users[name].label_id, how) for code, (name, how) in sought.items() if name in users
+    }
     matched = lookup(rows, [F.upper("operator")], found, "user_id bigint, matched_by string")
     return matched.fillna({"user_id": settings.default_user_id, "matched_by": "default"})
 
@@ -47,7 +49,8 @@ def rewrite_operators(rows: DataFrame, codes: Codebook) -> DataFrame:
     """Replace each aliased ``operator`` by the user name that its rule gives."""
     aliases = {code: (True, rule.label) for code, rule in codes.first_rules("operator").items()}
     found = lookup(rows, [F.upper("operator")], aliases, "_aliased boolean, _name string")
-    return found.withColumn("operator", F.nvl2("_aliased", "_name", "operator")).select(rows.columns)
+    renamed = found.withColumn("operator", F.nvl2("_aliased", "_name", "operator"))
+    return renamed.drop("_aliased", "_name")
 
 
 def operator_inventory(source: Source) -> DataFrame:
@@ -66,8 +69,16 @@ def operator_findings(codes: Codebook) -> list[tuple]:
     namesakes = Counter(upper(user.label) for user in codes.labels("user"))
     aliases = codes.first_rules("operator").items()
     return [
-        *[("unknown_user", c, r.label, None, True) for c, r in aliases if upper(r.label) not in users],
-        *[("shared_name", None, u.label, u.label_id, False) for n, u in users.items() if namesakes[n] > 1],
+        *[
+            ("unknown_user", c, r.label, None, True)
+            for c, r in aliases
+            if upper(r.label) not in users
+        ],
+        *[
+            ("shared_name", None, u.label, u.label_id, False)
+            for n, u in users.items()
+            if namesakes[n] > 1
+        ],
     ]
 
 

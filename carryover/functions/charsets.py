@@ -53,7 +53,8 @@ def detect_encoding(content: str) -> Column:
         f"""CASE WHEN length({content}) = 0 OR {_has_utf8_mark(content)} THEN 'utf-8'
             WHEN {_has_utf16_mark(content)} THEN 'utf-16'
             WHEN {_is_ascii(head)} THEN 'cp1252'
-            WHEN {_is_utf8(head)} OR length({content}) >= {HEAD_BYTES} AND ({completed}) THEN 'utf-8'
+            WHEN {_is_utf8(head)} THEN 'utf-8'
+            WHEN length({content}) >= {HEAD_BYTES} AND ({completed}) THEN 'utf-8'
             ELSE 'cp1252' END"""
     )
 
@@ -95,5 +96,6 @@ def _decode_utf16(content: str, byte_order: str, unit: str) -> str:
     plain, high, low = map(unit.format, (r"[^\xD8-\xDF]", r"[\xD8-\xDB]", r"[\xDC-\xDF]"))
     next_flaw = rf"(?s)\G((?:{plain}|{high}{low})*+)(?:{high}.\z|..?)"
     mended = sql_literal("$1" + "\ufffd".encode(charset).decode("iso-8859-1"))
-    units = f"regexp_replace(decode(substring({content}, 3), 'ISO-8859-1'), r'{next_flaw}', {mended})"
+    unmarked = f"decode(substring({content}, 3), 'ISO-8859-1')"
+    units = f"regexp_replace({unmarked}, r'{next_flaw}', {mended})"
     return f"decode(encode({units}, 'ISO-8859-1'), '{charset}')"

@@ -41,7 +41,9 @@ def print_minutes(time: str) -> Column:
     fall into a summer-time gap.
     """
     widths = {"day": 2, "month": 2, "year": 4, "hour": 2, "minute": 2}
-    day, month, year, hour, minute = (f"lpad({part}({time}), {n}, '0')" for part, n in widths.items())
+    day, month, year, hour, minute = (
+        f"lpad({part}({time}), {n}, '0')" for part, n in widths.items()
+    )
     return F.expr(f"nvl(concat({day}, '/', {month}, '/', {year}, ' ', {hour}, ':', {minute}), '')")
 
 

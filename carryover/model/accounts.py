@@ -78,7 +78,9 @@ def status_history(build: Build) -> list[Output]:
     latest = F.max("workflow_line_id").alias("workflow_line_id")
     lines = build.table("workflow_line").groupBy("account_id").agg(latest)
     rows = build.table("account").where("debt_code IS NOT NULL").join(lines, "account_id", "left")
-    items = zip_explode(rows.drop("status_id"), {"status": "status_history", "time": "status_times"})
+    items = zip_explode(
+        rows.drop("status_id"), {"status": "status_history", "time": "status_times"}
+    )
     history = build.codes.look_up(items, "status", "account_status", "status_id").select(
         *OWNER,
         "workflow_line_id",
@@ -97,7 +99,10 @@ def account_outcomes(build: Build) -> list[Output]:
     known = lookup(
         work,
         [F.upper("result_code")],
-        {key: (o.label_id, o.label, o.description) for key, o in build.codes.by_text("outcome").items()},
+        {
+            key: (o.label_id, o.label, o.description)
+            for key, o in build.codes.by_text("outcome").items()
+        },
         "outcome_id bigint, outcome string, meaning string",
     ).where("outcome_id IS NOT NULL")
     records = work.selectExpr(

@@ -32,18 +32,21 @@ def attribute_groups(build: Build) -> list[Output]:
     Only the debts are numbered. An instance's id follows from its debt's number and its group's
     place, which spares sorting a dozen times as many rows.
     """
-    configured = sorted({(group.label_id, group.label) for _, group in _rules_with_group(build.codes)})
+    configured = sorted(
+        {(group.label_id, group.label) for _, group in _rules_with_group(build.codes)}
+    )
     groups = constant(
-        [{"place": n, "group_id": id_, "group_name": name} for n, (id_, name) in enumerate(configured)],
+        [
+            {"place": n, "group_id": id_, "group_name": name}
+            for n, (id_, name) in enumerate(configured)
+        ],
         "array<struct<place int, group_id bigint, group_name string>>",
     )
     rows = build.migrated_accounts()
     debts = assign_ids(rows.select(*OWNER).distinct(), "debt_no", DEBT, first=0)
+    instance_id = f"{build.next_id('group_instance')} + debt_no * {len(configured)} + place"
     instances = debts.select("*", F.inline(groups)).selectExpr(
-        f"{build.next_id('group_instance')} + debt_no * {len(configured)} + place group_instance_id",
-        *OWNER,
-        "group_id",
-        "group_name",
+        f"{instance_id} AS group_instance_id", *OWNER, "group_id", "group_name"
     )
     clients = rows.select("load_id", "client_code").distinct()
     links = clients.select("*", F.inline(groups)).drop("place", "group_name")
@@ -65,7 +68,9 @@ def attribute_values(build: Build) -> list[Output]:
         for rule, group in _rules_with_group(build.codes)
         if (attribute := catalog.get((group.label_id, upper(rule.label))))
     ]
-    rules = local_frame(build.source.spark, served, "field string, group_id long, attribute_id long")
+    rules = local_frame(
+        build.source.spark, served, "field string, group_id long, attribute_id long"
+    )
     rows = replace(build, source=build.source.with_custom_fields()).migrated_accounts()
     filled = unpivot_attributes(unpack(rows.select(*OWNER, "debt_info"), "debt_info"), OWNER)
     values = filled.withColumn("field", F.upper("field")).join(F.broadcast(rules), "field")

@@ -126,8 +126,7 @@ class Build:
 
     def has(self, table: str) -> bool:
         """Whether these loads have built a table."""
-        has = self.warehouse.has
-        return has(table) and all(has(table, load_id) for load_id in self.load_ids)
+        return bool(self.loads) and all(self.warehouse.has(table, n) for n in self.load_ids)
 
     def table(self, name: str) -> DataFrame:
         """The loads' published rows of a table."""
@@ -150,11 +149,11 @@ class Build:
         return self.first_id if highest is None else max(self.first_id, highest + 1)
 
     def number(self, rows: DataFrame, table: str, order_by: Sequence[Column | str]) -> DataFrame:
-        """Give new rows of a table their ``<table>_id``. The result is stored, so cheap to reuse."""
+        """Give a table's new rows their ``<table>_id``. The result is stored, so cheap to reuse."""
         return assign_ids(rows, f"{table}_id", order_by, self.next_id(table))
 
     def number_by_account(self, rows: DataFrame, table: str) -> DataFrame:
-        """Like :meth:`number` for at most one row per account: in order, with gaps, but for free."""
+        """Number at most one row per account in order, with gaps but without a shuffle."""
         offset = self.next_id(table) - self.first_id
         return rows.selectExpr(f"account_id + {offset} AS {table}_id", "*")
 
@@ -217,7 +216,9 @@ class Build:
     def _load_table(self) -> DataFrame:
         """Broadcast, since the loads are a bounded list that is already in memory."""
         rows = [(load.load_id, load.client_code) for load in self.loads]
-        return F.broadcast(local_frame(self.source.spark, rows, "load_id bigint, client_code string"))
+        return F.broadcast(
+            local_frame(self.source.spark, rows, "load_id bigint, client_code string")
+        )
 
 
 def _without(rows: DataFrame, id_column: str) -> DataFrame:

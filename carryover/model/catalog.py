@@ -45,14 +45,6 @@ RETAINED_ROW_STEPS = (
     retained_rows.activity,
 )
 
-# Which column of each table built from a delivery adds up to which figure of the run report.
-REPORTED_MONEY = {
-    "account": {"total_debt": "total_principal", "total_paid": "total_payment"},
-    "payment": {"total_paid": "amount", "total_commission": "commission"},
-    "entry": {},
-    "cost": {"total_costs": "amount"},
-}
-
 
 def _notes(settings: Settings) -> Step:
     return entries.note_entries if settings.fold_notes else entries.line_entries

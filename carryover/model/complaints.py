@@ -71,7 +71,8 @@ def _issues(numbered: DataFrame, codes: Codebook) -> DataFrame:
     ]
     keyed = numbered.where("zid IS NOT NULL")
     issues = unpivot_roles(keyed, ["complaint_id", *OWNER, "zid"], slots)
-    rooted = codes.resolve(issues, "issue", "complaint_root", "root_id").where("root_id IS NOT NULL")
+    resolved = codes.resolve(issues, "issue", "complaint_root", "root_id")
+    rooted = resolved.where("root_id IS NOT NULL")
     catalog = ids_of(codes.by_parent_and_text("complaint_sub_issue"))
     return (
         lookup(rooted, [F.col("root_id"), F.upper("sub_issue")], catalog, "sub_issue_id bigint")

@@ -30,7 +30,9 @@ _HOLDER = (*OWNER, "party_code", "holder")
 def new_details(build: Build, rows: DataFrame, origin: str) -> Output:
     """Link contact details to their contacts and number them."""
     linked = with_contact(build, rows)
-    numbered = build.number(linked, "contact_detail", ["debt_code", "party_code", "type_id", "detail"])
+    numbered = build.number(
+        linked, "contact_detail", ["debt_code", "party_code", "type_id", "detail"]
+    )
     return Output("contact_detail", numbered.withColumn("origin", F.lit(origin)))
 
 
@@ -42,7 +44,9 @@ def new_addresses(build: Build, rows: DataFrame, origin: str) -> Output:
 
 
 def _parties(build: Build) -> DataFrame:
-    rows = build.staged("parties").where("origin IN ('DEBTOR', 'RELATED') AND party_code IS NOT NULL")
+    rows = build.staged("parties").where(
+        "origin IN ('DEBTOR', 'RELATED') AND party_code IS NOT NULL"
+    )
     return build.migrated(rows).withColumns(
         {
             "has_rep": F.expr("origin = 'DEBTOR' AND rep_name IS NOT NULL"),
@@ -79,9 +83,12 @@ def phones(build: Build) -> list[Output]:
     own = explode_multivalue(parties.where("has_rep"), "rep_home_phones", "phone")
     own = own.selectExpr(*_HOLDER[:-1], "'representative' AS holder", "phone")
     flags = [F.expr(f"max(IF(type_id = {t}, is_primary, NULL)) AS as_{t}") for t in PHONE_TYPES]
-    numbers = union_all([listed, own]).groupBy(*_HOLDER, F.upper("phone").alias("detail")).agg(*flags)
+    by_number = union_all([listed, own]).groupBy(*_HOLDER, F.upper("phone").alias("detail"))
+    numbers = by_number.agg(*flags)
     unlisted = F.isnull(F.coalesce(*[f"as_{type_id}" for type_id in PHONE_TYPES]))
-    numbers = numbers.withColumn(f"as_{HOME}", F.when(unlisted, False).otherwise(F.col(f"as_{HOME}")))
+    numbers = numbers.withColumn(
+        f"as_{HOME}", F.when(unlisted, False).otherwise(F.col(f"as_{HOME}"))
+    )
     types = [{"type_id": t, "is_primary": F.col(f"as_{t}")} for t in PHONE_TYPES]
     typed = unpivot_roles(numbers, [*_HOLDER, "detail"], types).where("is_primary IS NOT NULL")
     return [new_details(build, typed, "party")]

@@ -96,7 +96,7 @@ def pick_primary_details(
 def build_audit_snapshots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish timestamped copies of the target's migrated contacts, active details and addresses."""
+    """Publish dated copies of the target's migrated contacts, active details and addresses."""
     warehouse = Warehouse(spark, output_dir)
     target = Target(Source(spark, data_dir), warehouse)
 

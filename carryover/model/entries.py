@@ -70,7 +70,9 @@ def note_entries(build: Build) -> list[Output]:
     )
 
     def check(written: DataFrame) -> None:
-        due = build.migrated(lines.groupBy(*DEBT).count()).selectExpr("1 AS entries", "count AS lines", "0 AS bytes")
+        due = build.migrated(lines.groupBy(*DEBT).count()).selectExpr(
+            "1 AS entries", "count AS lines", "0 AS bytes"
+        )
         lost_bytes = F.abs(F.col("folded_bytes") - _utf16_bytes("entry"))
         found = written.select(F.lit(-1), -F.col("source_rows"), lost_bytes)
         missing = due.union(found).groupBy().sum().first()

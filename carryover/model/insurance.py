@@ -53,7 +53,9 @@ ROLES = (
     Role("insured_driver", "IPD", 17, _SLOTS),
     Role("other_driver", "TPD", 18, {**_SLOTS, "mobile": WORK}),
     Role("other_owner", "TPO", 19, _SLOTS, has_first_name=True),
-    Role("insurer", "TPI", 20, {"phone": HOME, "email": EMAIL}, ("name", "code"), has_address=False),
+    Role(
+        "insurer", "TPI", 20, {"phone": HOME, "email": EMAIL}, ("name", "code"), has_address=False
+    ),
 )
 
 _CLAIM = (*OWNER, "short_debt_code")
@@ -119,7 +121,9 @@ def insurance_addresses(build: Build) -> list[Output]:
         }
 
     def lines(role: Role) -> Column:
-        return F.concat(role.field("line1"), F.lit(CRLF), F.coalesce(role.field("line2"), F.lit("")))
+        return F.concat(
+            role.field("line1"), F.lit(CRLF), F.coalesce(role.field("line2"), F.lit(""))
+        )
 
     places = [address(r, r.tag, "mail", r.struct, lines(r)) for r in ROLES if r.has_address]
     places.append(address(INSURED, "INC", "home", "incident", clean_text("incident.place")))

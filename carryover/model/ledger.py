@@ -71,7 +71,9 @@ def costs(build: Build) -> list[Output]:
     undecided = materialize(undecided_charges(staged, build.codes), "undecided")
     sound = staged.join(undecided.select("client_code"), "client_code", "left_anti")
     charged = charges(sound, *DEBT, "client_code", only=types)
-    long_form = lookup(charged, [F.col("cost_code")], types, "cost_type_id long, master_cost_id long")
+    long_form = lookup(
+        charged, [F.col("cost_code")], types, "cost_type_id long, master_cost_id long"
+    )
     starts = one_per_key(build.staged("accounts"), DEBT, F.min("date_of_debt").alias("cost_date"))
     dated = build.migrated(long_form).join(starts, list(DEBT))
     return [
@@ -105,6 +107,7 @@ def _numbered_payments(build: Build) -> DataFrame:
 
 def payments(build: Build) -> list[Output]:
     """Distinct payments, each linked to one bank transaction of its load with its number."""
+    received_by = F.when(is_any_of("payment_code", "PAYD"), TO_CLIENT).otherwise(TO_TRUST)
     shaped = with_user(_numbered_payments(build), build.codes, build.settings).select(
         *OWNER,
         "zid",
@@ -112,7 +115,7 @@ def payments(build: Build) -> list[Output]:
         F.col("payment_amount").alias("amount"),
         F.col("comm_amt").alias("commission"),
         F.col("date_time_entered").alias("payment_date"),
-        F.when(is_any_of("payment_code", "PAYD"), TO_CLIENT).otherwise(TO_TRUST).alias("payment_to_id"),
+        received_by.alias("payment_to_id"),
         F.isnotnull("rev_code").alias("reversed"),
         "user_id",
         clean_reference("invoice_ref").alias("invoice_ref"),
@@ -124,7 +127,9 @@ def payments(build: Build) -> list[Output]:
         ["_number", "load_id"],
         "bank_transaction_id",
     )
-    return [Output("payment", build.number(linked.drop("_number"), "payment", ["debt_code", "zid"]))]
+    return [
+        Output("payment", build.number(linked.drop("_number"), "payment", ["debt_code", "zid"]))
+    ]
 
 
 def _invoice_key(reference: Column | str) -> Column:

@@ -28,7 +28,9 @@ _COMMUNICATION = ("communication_id", *OWNER, "zid", "queued_at", "user_id")
 
 def current_templates(codes: Codebook) -> dict[str, tuple[int, int, int | None]]:
     """Per upper-cased code: the template, its latest active version and that version's group."""
-    latest = {version.parent_id: version for version in codes.labels("template_version") if version.active}
+    latest = {
+        version.parent_id: version for version in codes.labels("template_version") if version.active
+    }
     return {
         code: (template.label_id, version.label_id, version.ref_id)
         for code, template in codes.by_text("template").items()
@@ -117,7 +119,9 @@ def letters(build: Build) -> list[Output]:
         communications,
         Output("recipient", with_contact(build, recipients)),
         Output("document_group", templated.select(*keys, "document_group_id")),
-        Output("document", templated.select(*keys, "template_id", "version_id", "user_id", "active")),
+        Output(
+            "document", templated.select(*keys, "template_id", "version_id", "user_id", "active")
+        ),
         Output("letter", templated),
     ]
 

@@ -23,7 +23,7 @@ _LINK = ("contact_id", *OWNER, "party_code", "role")
 
 
 def with_contact(build: Build, rows: DataFrame) -> DataFrame:
-    """Add the ``contact_id`` of each row's party, or of its representative if that is ``holder``."""
+    """Add the ``contact_id`` of each row's party, or of the ``holder`` where rows name one."""
     if "holder" in rows.columns:
         return build.link(rows, "contact", [*PARTY, "holder"])
     return build.link(rows, "contact", PARTY, "holder = 'party'")
@@ -77,9 +77,8 @@ def representatives(build: Build) -> list[Output]:
         )
     )
     numbered = new_contacts(build, engaged, "representative")
-    links = build.link(
-        numbered.withColumnRenamed("contact_id", "own_id"), "contact", PARTY, "role = 'debtor'"
-    ).selectExpr(
+    renamed = numbered.withColumnRenamed("contact_id", "own_id")
+    links = build.link(renamed, "contact", PARTY, "role = 'debtor'").selectExpr(
         "own_id AS contact_id",
         *_LINK[1:],
         f"{build.settings.representative_relationship_id}L AS relationship_id",

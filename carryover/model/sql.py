@@ -21,16 +21,19 @@ from carryover.sql_terms import (
 
 _STATUS_ID = f"coalesce({resolved('account_status', 'ma_status')}, 1)"
 _USER = user("operator")
-_IS_PARTY = "EXISTS (FROM party_row p WHERE p.debt_code = e.debt_code AND p.party_code = e.party_code)"
+_IS_PARTY = """EXISTS (
+    FROM party_row p WHERE p.debt_code = e.debt_code AND p.party_code = e.party_code)"""
 
 ACCOUNTS = statement(f"""
     SELECT debt_code, client_code, account_no, {_STATUS_ID} AS status_id,
            {looked_up("product", "worktype")} AS product_id,
            CASE WHEN reason_closed IS NOT NULL THEN coalesce(
                {resolved("closure_reason", "reason_closed")},
-               {looked_up("closure_reason", "'Other Reason - Please see notes'")}) END AS closure_reason_id,
+               {looked_up("closure_reason", "'Other Reason - Please see notes'")}) END
+                   AS closure_reason_id,
            {_USER} AS manager_id, debit_amts AS total_principal, paid_amts AS total_payment,
-           date_time_entered AS date_of_debt, a.date_of_debt AS recovery_start, closed_at AS close_date
+           date_time_entered AS date_of_debt, a.date_of_debt AS recovery_start,
+           closed_at AS close_date
     FROM kept_row a""")
 
 ACCOUNT_IDS = statement("""
@@ -73,7 +76,8 @@ ACCOUNT_NAMES = statement("""
                                concat(first_name || ' ', last_name)) AS name
                   FROM party_row WHERE origin IN ('DEBTOR', 'RELATED')) p
             WHERE p.debt_code = d.debt_code) AS account_name,
-           (SELECT max(event_time) FROM contact_row c WHERE c.debt_code = d.debt_code) AS last_contact
+           (SELECT max(event_time) FROM contact_row c WHERE c.debt_code = d.debt_code)
+               AS last_contact
     FROM retained_debt d""")
 
 _ATTRIBUTE_RULES = f"""(
@@ -114,7 +118,8 @@ DEBTORS = statement(
     merged(
         f"""
         SELECT debt_code, party_code, abn IS NULL AND acn IS NULL AS is_person,
-               IF(is_person, 4, 3) AS contact_type_id, IF(is_person, p.first_name, NULL) AS first_name,
+               IF(is_person, 4, 3) AS contact_type_id,
+               IF(is_person, p.first_name, NULL) AS first_name,
                IF(is_person, p.last_name, NULL) AS last_name,
                IF(is_person, NULL, p.last_name) AS entity_name, birth_date, abn, acn
         FROM party_row p WHERE origin = 'DEBTOR' AND {RETAINED}""",
@@ -132,7 +137,8 @@ REPRESENTATIVES = statement(
                    AS approach_first,
                IF(approach_first, coalesce({valid_date("rep_start")}, {NOW}), NULL) AS primary_since
         FROM party_row
-        WHERE origin = 'DEBTOR' AND party_code IS NOT NULL AND rep_name IS NOT NULL AND {RETAINED}""",
+        WHERE origin = 'DEBTOR' AND party_code IS NOT NULL AND rep_name IS NOT NULL
+            AND {RETAINED}""",
         "rep_name", "rep_agency",
     )
 )
@@ -151,13 +157,15 @@ RELATED_PARTIES = statement(
 )
 
 _PARTIES = f"""(
-    FROM party_row WHERE origin IN ('DEBTOR', 'RELATED') AND party_code IS NOT NULL AND {RETAINED})"""
+    FROM party_row WHERE origin IN ('DEBTOR', 'RELATED') AND party_code IS NOT NULL
+        AND {RETAINED})"""
 
 PHONES = statement(f"""
     WITH listed AS (
         SELECT debt_code, party_code, IF(for_rep, 'representative', 'party') AS holder,
                CASE upper(kind) WHEN 'W' THEN 5 WHEN 'H' THEN 6 ELSE 2 END AS type_id, phone,
-               (preferred = '1' OR for_rep AND upper(contact_rep_first) = 'YES') IS TRUE AS is_primary
+               (preferred = '1' OR for_rep AND upper(contact_rep_first) = 'YES') IS TRUE
+                   AS is_primary
         FROM (SELECT *, upper({item("phone_numbers")}) AS phone, {item("phone_types")} AS kind,
                      {item("phone_preferred_flags")} AS preferred,
                      (origin = 'DEBTOR' AND {item("phone_rep_flags")} = '1') IS TRUE AS for_rep
@@ -169,7 +177,8 @@ PHONES = statement(f"""
         FROM {_PARTIES}, {positions("rep_home_phones")}
         WHERE origin = 'DEBTOR' AND rep_name IS NOT NULL AND phone IS NOT NULL)
     SELECT debt_code, party_code, holder, type_id, phone, bool_or(is_primary) AS is_primary
-    FROM (FROM listed UNION ALL FROM own ANTI JOIN listed USING (debt_code, party_code, holder, phone))
+    FROM (FROM listed UNION ALL
+    FROM own ANTI JOIN listed USING (debt_code, party_code, holder, phone))
     GROUP BY ALL""")
 
 EMAIL_ADDRESSES = statement(f"""
@@ -178,11 +187,13 @@ EMAIL_ADDRESSES = statement(f"""
                  false AS comes_first
           FROM {_PARTIES}, {positions("emails")} WHERE origin = 'DEBTOR'
           UNION ALL
-          SELECT debt_code, party_code, 'party', emails, false FROM {_PARTIES} WHERE origin = 'RELATED'
+          SELECT debt_code, party_code, 'party', emails, false FROM {_PARTIES}
+          WHERE origin = 'RELATED'
           UNION ALL
           SELECT debt_code, party_code, 'representative', {item("rep_emails")},
                  (upper(contact_rep_first) = 'YES') IS TRUE
-          FROM {_PARTIES}, {positions("rep_emails")} WHERE origin = 'DEBTOR' AND rep_name IS NOT NULL)
+          FROM {_PARTIES}, {positions("rep_emails")} WHERE origin = 'DEBTOR'
+              AND rep_name IS NOT NULL)
     WHERE address IS NOT NULL GROUP BY debt_code, party_code, holder, upper(address)""")
 
 ADDRESSES = statement(
@@ -192,9 +203,11 @@ ADDRESSES = statement(
                concat({item("parts", "1")}, chr(10) || chr(13) || {item("parts", "2")},
                       chr(10) || chr(13) || {item("parts", "3")}) AS address,
                {item("parts", "4")} AS suburb, {item("parts", "5")} AS state,
-               {item("parts", "6")} AS postcode, {looked_up("state", item("parts", "5"))} AS state_id
+               {item("parts", "6")} AS postcode,
+               {looked_up("state", item("parts", "5"))} AS state_id
         FROM (SELECT *, 'home' AS address_type, street_address AS parts FROM {_PARTIES}
-              UNION ALL SELECT *, IF(origin = 'DEBTOR', 'mail', 'home'), mailing_address FROM {_PARTIES}
+              UNION ALL SELECT *, IF(origin = 'DEBTOR', 'mail', 'home'), mailing_address
+              FROM {_PARTIES}
               UNION ALL SELECT *, 'legal', legal_address FROM {_PARTIES} WHERE origin = 'DEBTOR')
         WHERE {item("parts", "1")} IS NOT NULL OR suburb IS NOT NULL""",
         "address", "suburb", "state", "postcode",
@@ -206,17 +219,20 @@ PRIMARY_DETAILS = """
            first(d.row_id ORDER BY d.is_primary DESC NULLS LAST, d.row_id)
                FILTER (d.table_name = 'contact_detail' AND d.type_id = 4) AS email_detail_id,
            first(d.row_id ORDER BY d.is_primary DESC NULLS LAST, d.row_id)
-               FILTER (d.table_name = 'contact_detail' AND d.type_id IN (2, 5, 6)) AS phone_detail_id,
+               FILTER (d.table_name = 'contact_detail' AND d.type_id IN (2, 5, 6))
+                   AS phone_detail_id,
            min(d.row_id) FILTER (d.table_name = 'address') AS address_id
     FROM target_rows c LEFT JOIN target_rows d ON d.contact_id = c.row_id AND d.status_id = 1
     WHERE c.table_name = 'contact' AND c.load_id IS NOT NULL GROUP BY c.row_id"""
 
 AUDIT_SNAPSHOTS = f"""
     SELECT row_id, table_name || '_audit' AS audit_table, {NOW} AS audit_time, load_id,
-           IF(table_name = 'contact', row_id, contact_id) AS contact_id, type_id, detail, state, state_id
+           IF(table_name = 'contact', row_id, contact_id) AS contact_id, type_id, detail, state,
+           state_id
     FROM target_rows
     WHERE load_id IS NOT NULL
-      AND (table_name = 'contact' OR table_name IN ('contact_detail', 'address') AND status_id = 1)"""
+      AND (table_name = 'contact' OR table_name IN ('contact_detail', 'address')
+          AND status_id = 1)"""
 
 _ROLES = f"""(
     SELECT *, {clean("person.name")} AS name FROM (
@@ -225,7 +241,8 @@ _ROLES = f"""(
         UNION ALL SELECT *, 'TPD', 18, other_driver FROM kept_row
         UNION ALL SELECT *, 'TPO', 19, other_owner FROM kept_row)
     UNION ALL
-    SELECT *, 'TPI', 20, NULL, coalesce({clean("insurer.name")}, {clean("insurer.code")}) FROM kept_row)
+    SELECT *, 'TPI', 20, NULL, coalesce({clean("insurer.name")}, {clean("insurer.code")})
+    FROM kept_row)
     WHERE debt_code IS NOT NULL AND name IS NOT NULL"""
 
 INSURANCE_PARTIES = statement(
@@ -261,7 +278,8 @@ INSURANCE_ADDRESSES = statement(
     merged(
         f"""
         SELECT debt_code, tag, 'mail' AS address_type,
-               {clean("person.line1")} || {CRLF} || coalesce({clean("person.line2")}, '') AS address,
+               {clean("person.line1")} || {CRLF} || coalesce({clean("person.line2")}, '')
+                   AS address,
                {clean("person.suburb")} AS suburb, {clean("person.state")} AS state,
                {clean("person.postcode")} AS postcode
         FROM {_ROLES} AND short_debt_code IS NOT NULL AND address IS NOT NULL
@@ -279,8 +297,10 @@ INCIDENTS = statement(
         SELECT debt_code, {looked_up("incident_type", "kind")} AS incident_type_id,
                incident.incident_date, {clean("incident.place")} AS place,
                left({clean("incident.description")}, 500) AS description,
-               short_debt_code || '*INS' AS insured_party, {clean("incident.policy_no")} AS policy_no,
-               {clean("incident.registration")} AS registration, {clean("incident.claim_no")} AS claim_no
+               short_debt_code || '*INS' AS insured_party,
+               {clean("incident.policy_no")} AS policy_no,
+               {clean("incident.registration")} AS registration,
+               {clean("incident.claim_no")} AS claim_no
         FROM (SELECT *, {INCIDENT_TYPE} AS kind FROM {_CLAIMS})""",
         "place", "description", "policy_no", "registration", "claim_no",
     )
@@ -332,8 +352,10 @@ _COSTS = f"""
            (SELECT label_id FROM own_key o WHERE o.domain = 'cost_type' AND k = {key("t.label")})
                AS cost_type_id,
            (SELECT label_id FROM own_key o WHERE o.domain = 'master_cost'
-               AND k = {key("IF(m.domain IS NULL, 'Default Master Cost', m.label)")}) AS master_cost_id,
-           (SELECT min(date_of_debt) FROM legacy_accounts a WHERE a.debt_code = c.debt_code) AS cost_date
+               AND k = {key("IF(m.domain IS NULL, 'Default Master Cost', m.label)")})
+                   AS master_cost_id,
+           (SELECT min(date_of_debt) FROM legacy_accounts a WHERE a.debt_code = c.debt_code)
+               AS cost_date
     FROM charge c
     ANTI JOIN stopped_client USING (client_code)
     ANTI JOIN (FROM cost_rule WHERE domain = 'not_cost') USING (cost_code)
@@ -357,8 +379,10 @@ BANK_TRANSACTIONS = statement(
 _PAYMENTS = merged(
     f"""
     SELECT debt_code, zid, transaction_no, payment_amount AS amount, comm_amt AS commission,
-           date_time_entered AS payment_date, IF(upper(payment_code) = 'PAYD', 2, 1) AS payment_to_id,
-           rev_code IS NOT NULL AS reversed, {_USER} AS user_id, {squeezed("invoice_ref")} AS invoice_ref
+           date_time_entered AS payment_date,
+           IF(upper(payment_code) = 'PAYD', 2, 1) AS payment_to_id,
+           rev_code IS NOT NULL AS reversed, {_USER} AS user_id,
+           {squeezed("invoice_ref")} AS invoice_ref
     FROM payment_row WHERE transaction_no IS NOT NULL AND {RETAINED}""",
     "transaction_no", "invoice_ref",
 )
@@ -372,17 +396,20 @@ ALLOCATIONS = statement(f"""
                allocated_principal, allocated_cost, allocated_overpayment
         FROM payment_row WHERE transaction_no IS NOT NULL AND {RETAINED})
     SELECT debt_code, zid, 1 AS type_id, allocated_principal AS amount, invoice AS allocated_to
-    FROM paid SEMI JOIN (SELECT debt_code, left(upper(reference), 30) AS invoice FROM ({_PRINCIPALS}))
+    FROM paid SEMI JOIN (SELECT debt_code, left(upper(reference), 30) AS invoice
+    FROM ({_PRINCIPALS}))
         USING (debt_code, invoice)
     WHERE allocated_principal <> 0
     UNION ALL
     SELECT debt_code, zid, 2, allocated_cost, smallest
     FROM paid JOIN (SELECT debt_code, min(cost_code) AS smallest
-                    FROM charge JOIN cost_rule USING (cost_code) WHERE domain = 'cost_type' GROUP BY 1)
+                    FROM charge JOIN cost_rule USING (cost_code) WHERE domain = 'cost_type'
+                    GROUP BY 1)
         USING (debt_code)
     WHERE allocated_cost <> 0
     UNION ALL
-    SELECT debt_code, zid, 4, allocated_overpayment, NULL FROM paid WHERE allocated_overpayment <> 0""")
+    SELECT debt_code, zid, 4, allocated_overpayment, NULL FROM paid
+    WHERE allocated_overpayment <> 0""")
 
 _ARRANGEMENTS = f"(FROM arrangement_row WHERE origin IN ('DEAL', 'PLAN') AND {RETAINED})"
 
@@ -392,7 +419,8 @@ ARRANGEMENTS = statement(f"""
                 WHEN IF(origin = 'DEAL', due_date, last_instal_date) >= '2025-07-16' THEN 4
                 ELSE 1 END AS status_id,
            IF(origin = 'DEAL', {looked_up("arrangement_type", "'Deal'")},
-              {resolved("arrangement_type", "coalesce(arrangement_type, 'Payment Plan')")}) AS type_id,
+              {resolved("arrangement_type", "coalesce(arrangement_type, 'Payment Plan')")})
+                  AS type_id,
            IF(origin = 'DEAL', 1, {resolved("payment_method", "payment_method")}) AS method_id,
            IF(origin = 'DEAL', NULL, {resolved("frequency", "frequency")}) AS frequency_id
     FROM {_ARRANGEMENTS}""")
@@ -402,7 +430,8 @@ INSTALMENTS = statement(f"""
         SELECT debt_code, origin, arrangement_date, position,
                {valid_number(item("instalment_amounts", unquoted=True))} AS amount,
                CAST({valid_date(item("instalment_dates", unquoted=True))} AS DATE) AS due_date
-        FROM {_ARRANGEMENTS}, {positions("instalment_amounts")} WHERE instalment_dates IS NOT NULL)""")
+        FROM {_ARRANGEMENTS}, {positions("instalment_amounts")}
+        WHERE instalment_dates IS NOT NULL)""")
 
 REMINDERS = statement(f"""
     SELECT debt_code, origin, arrangement_date, 1 AS method_id, sms_mobile AS destination
@@ -418,7 +447,8 @@ TEXT_MESSAGES = statement(f"""
     FROM sms_row WHERE {RETAINED}""")
 
 EMAIL_MESSAGES = statement(f"""
-    SELECT debt_code, zid, doc_hist_code, party_code, event_time AS queued_at, 'Document' AS subject,
+    SELECT debt_code, zid, doc_hist_code, party_code, event_time AS queued_at,
+           'Document' AS subject,
            document_code AS body, email_addr AS to_address, fail_date IS NULL AS active,
            {_USER} AS user_id
     FROM email_row WHERE doc_hist_code IS NOT NULL AND {RETAINED}""")
@@ -444,7 +474,8 @@ CONTACT_EVENTS = statement(f"""
            (upper(contact_type) IN ('I', 'O', 'V')) IS TRUE AS is_call
     FROM contact_row e WHERE {RETAINED}
     UNION ALL BY NAME
-    SELECT debt_code, origin, zid, event_time, false AS is_call, check_type, completed, left_message,
+    SELECT debt_code, origin, zid, event_time, false AS is_call, check_type, completed,
+           left_message,
            wrong_number
     FROM identity_row WHERE {RETAINED}""")
 
@@ -463,7 +494,8 @@ _CORRESPONDENCE = f"""
           UNION ALL
           SELECT {_EVENT}, 'Letter', upper(solicited) = 'Y', date_de_queued IS NULL FROM {_LETTERS}
           UNION ALL
-          SELECT {_EVENT}, IF(upper(contact_type) = 'V', 'IVR', 'Phone'), upper(solicited) = 'Y', false
+          SELECT {_EVENT}, IF(upper(contact_type) = 'V', 'IVR', 'Phone'), upper(solicited) = 'Y',
+                 false
           FROM contact_row WHERE upper(contact_type) IN ('I', 'O', 'V')) e
     WHERE zid IS NOT NULL AND {_IS_PARTY} AND {RETAINED}"""
 
@@ -478,9 +510,11 @@ CORRESPONDENCE_COUNTERS = statement(f"""
            count(*) FILTER (channel = 'IVR') AS ivr_count,
            count(*) FILTER (status_id = 2) AS delivered_count,
            count(*) FILTER (NOT solicited) AS unsolicited_count,
-           count(*) FILTER (NOT solicited AND event_time > '2025-07-08 12:00:00' AND event_time <= {NOW})
+           count(*) FILTER (NOT solicited AND event_time > '2025-07-08 12:00:00'
+               AND event_time <= {NOW})
                AS unsolicited_7_days,
-           count(*) FILTER (NOT solicited AND event_time > '2025-06-15 12:00:00' AND event_time <= {NOW})
+           count(*) FILTER (NOT solicited AND event_time > '2025-06-15 12:00:00'
+               AND event_time <= {NOW})
                AS unsolicited_30_days,
            min(event_time) AS first_contact, max(event_time) AS last_contact
     FROM (SELECT DISTINCT debt_code, party_code FROM party_row
@@ -499,8 +533,10 @@ NOTE_HISTORIES = statement(f"""
     FROM logical_note GROUP BY 1""")
 
 NOTE_ENTRIES = statement(f"""
-    SELECT debt_code, 45 AS entry_type_id, 1 AS user_id, coalesce(max(note_date), {NOW}) AS entry_date,
-           CAST(sum(source_rows) AS BIGINT) AS source_rows, count(*) AS source_records, true AS intact
+    SELECT debt_code, 45 AS entry_type_id, 1 AS user_id,
+           coalesce(max(note_date), {NOW}) AS entry_date,
+           CAST(sum(source_rows) AS BIGINT) AS source_rows, count(*) AS source_records,
+           true AS intact
     FROM note_record WHERE {RETAINED} GROUP BY debt_code""")
 
 LINE_ENTRIES = statement(f"""
@@ -514,7 +550,8 @@ TREATMENT_ENTRIES = statement(rf"""
                AS entry_type_id,
            string_agg(block, {CRLF} || {CRLF} ORDER BY event_time DESC, block) AS entry,
            max(event_time) AS entry_date, count(*) AS treatment_count
-    FROM (SELECT *, concat('--- ', strftime(event_time, '%d/%m/%Y %H:%M'), ' ---', {CRLF}, step, ' - ',
+    FROM (SELECT *, concat('--- ', strftime(event_time, '%d/%m/%Y %H:%M'), ' ---', {CRLF}, step,
+    ' - ',
                            treatment_type, ' - ', result_code, ' - ', result, ' - ', code, ' - ',
                            description) AS block
           FROM treatment_row WHERE event_time IS NOT NULL AND {RETAINED})
@@ -530,7 +567,8 @@ COMPLAINTS = statement(f"""
            {looked_up("complaint_priority", "priority")} AS priority_id,
            regexp_matches(upper(status), 'CLS|CLOSED') IS TRUE AS resolved,
            IF(resolved, status_date, NULL) AS resolved_at,
-           CASE WHEN resolved THEN 'Completed' WHEN status ILIKE '%hold%' THEN 'Pending' END AS outcome,
+           CASE WHEN resolved THEN 'Completed' WHEN status ILIKE '%hold%'
+               THEN 'Pending' END AS outcome,
            upper(callback) <> 'NO CALL BACK REQUIRED' AS callback,
            IF(upper(impact) IN ('YES', 'NO'), upper(impact) = 'YES', NULL) AS impact
     FROM complaint_row WHERE source IS NOT NULL AND {RETAINED}""")

@@ -92,9 +92,9 @@ def coerce_types(cells: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFra
     names = [quoted(column.name) for column in columns]
     texts = [f"_text_{index}" for index in range(len(columns))]
     others = [name for name in map(quoted, cells.columns) if name not in names]
-    typed = cells.selectExpr(
-        *others, *[f"{clean_text_sql(name)} AS {text}" for name, text in zip(names, texts)]
-    ).withColumns({column.name: column.typed(text) for column, text in zip(columns, texts)})
+    cleaned = [f"{clean_text_sql(name)} AS {text}" for name, text in zip(names, texts)]
+    values = {column.name: column.typed(text) for column, text in zip(columns, texts)}
+    typed = cells.selectExpr(*others, *cleaned).withColumns(values)
     losses = [
         f"IF({name} {'IS NULL' if column.kind in _PARSERS else f'!= {text}'}, {text}, NULL) {name}"
         for column, name, text in zip(columns, names, texts)

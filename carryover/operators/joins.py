@@ -61,7 +61,8 @@ def lookup(
     if len(entries) > MAX_INLINE_ENTRIES:
         listed = [(joined(key), *values) for key, values in entries.items()]
         dictionary = local_frame(rows.sparkSession, listed, f"_key string, {layout}")
-        return rows.withColumn("_key", key).join(F.broadcast(dictionary), "_key", "left").drop("_key")
+        found = rows.withColumn("_key", key).join(F.broadcast(dictionary), "_key", "left")
+        return found.drop("_key")
     names = [column.split()[0] for column in layout.split(",")]
     inline = {joined(key): dict(zip(names, values)) for key, values in entries.items()}
     found = rows.withColumn("_found", constant(inline, f"map<string, struct<{layout}>>")[key])

@@ -84,7 +84,9 @@ def _mark_across_tasks(lines: DataFrame, debt: Sequence[str]) -> DataFrame:
         F.min_by("date_entered", F.when(F.isnotnull("date_entered"), place)).alias("note_date"),
         F.min(F.struct("sub", "line_no", "operator")).alias("first"),
     )
-    heads = heads.selectExpr(*debt, "record", "note_date", "first.operator", "first.line_no AS head")
+    heads = heads.selectExpr(
+        *debt, "record", "note_date", "first.operator", "first.line_no AS head"
+    )
     islands = label_islands(heads, debt, ["record"], ["note_date", "operator"])
     return lines.drop("operator").join(islands, [*debt, "record"]).selectExpr(
         "*",
@@ -135,7 +137,9 @@ def _history_pieces(notes: DataFrame, debt: Sequence[str], split: bool) -> DataF
         "int(starts_record) AS record_count",
         "1 AS source_rows",
     )
-    return marked.withColumns({"age": newest_first("note_date"), "entry": _after_separator(heading)})
+    return marked.withColumns(
+        {"age": newest_first("note_date"), "entry": _after_separator(heading)}
+    )
 
 
 def fold_histories(notes: DataFrame, heavy: HeavyKeys, debt: Sequence[str] = DEBT) -> DataFrame:

@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carryover.functions.literals import sql_literal
 from carryover.functions.text import quoted
 from carryover.scratch import materialize
 
@@ -33,7 +34,9 @@ def _segmented(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
         .drop("_row_hash", "_origin")
     )
     position = f"monotonically_increasing_id() & {2**_POSITION_BITS - 1} AS _position"
-    return materialize(ranged.selectExpr("*", "spark_partition_id() AS _segment", position), "order")
+    return materialize(
+        ranged.selectExpr("*", "spark_partition_id() AS _segment", position), "order"
+    )
 
 
 def assign_ids(
@@ -41,11 +44,12 @@ def assign_ids(
 ) -> DataFrame:
     """Add consecutive ids from ``first`` in the given order, the same on every run."""
     segments = _segmented(rows, order_by)
-    start = f"{first}L"
+    start = sql_literal(first)
     if len(segments.inputFiles()) > 1:
         sizes = dict(segments.groupBy("_segment").count().collect())
         counts = [sizes.get(segment, 0) for segment in range(max(sizes, default=0))]
-        start = f"array({', '.join(f'{id}L' for id in accumulate(counts, initial=first))})[_segment]"
+        starts = ", ".join(map(sql_literal, accumulate(counts, initial=first)))
+        start = f"array({starts})[_segment]"
     return segments.selectExpr(f"{start} + _position AS {name}", *map(quoted, rows.columns))
 
 

@@ -80,9 +80,9 @@ def unpivot_amounts(
 ) -> DataFrame:
     """Turn wide money columns, given by code, into one ``amount`` per non-zero cell."""
     amounts = f"CAST(array({', '.join(map(quoted, columns.values()))}) AS array<{MONEY}>)"
-    cells = rows.selectExpr(*keep, f"posexplode({amounts}) AS (_index, amount)").where("amount != 0")
+    cells = rows.selectExpr(*keep, f"posexplode({amounts}) AS (_index, amount)")
     named = F.get(constant(list(columns), "array<string>"), "_index").alias(code)
-    return cells.select(*keep, named, "amount")
+    return cells.where("amount != 0").select(*keep, named, "amount")
 
 
 def unpivot_attributes(rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -55,14 +55,20 @@ def _with_sizes(entries: DataFrame, snapshots: Mapping[str, DataFrame], name: st
     return entries.join(sizes, _SNAPSHOT, "left").fillna(0, [name])
 
 
-def _write_snapshots(warehouse: Warehouse, table: str, rows: DataFrame, clients: Sequence[str]) -> Write:
+def _write_snapshots(
+    warehouse: Warehouse, table: str, rows: DataFrame, clients: Sequence[str]
+) -> Write:
     theirs = rows.where(is_among(CLIENT, clients))
     return warehouse.write(_stored_as(table), theirs, CLIENT, clients, partitioned=True)
 
 
 def _entries(spark: SparkSession, tables: Collection[str], loads: Sequence[ArchivedLoad]) -> tuple:
     """The names of the snapshots of these tables and loads, and their catalog entries."""
-    rows = [(f"{load[0]}/{table}", load[0], table, *load[1:], None) for load in loads for table in tables]
+    rows = [
+        (f"{load[0]}/{table}", load[0], table, *load[1:], None)
+        for load in loads
+        for table in tables
+    ]
     return [row[0] for row in rows], local_frame(spark, rows, _ENTRY)
 
 
@@ -72,7 +78,9 @@ def _commit_snapshots(
     """Snapshots and catalog entries replace a client's earlier ones together or not at all."""
     names, entries = _entries(warehouse.spark, snapshots, loads)
     stored = {table: _with_owner(warehouse, writes) for table, writes in snapshots.items()}
-    catalog = warehouse.write(CATALOG, _with_sizes(entries, stored, "rows_archived"), "snapshot", names)
+    catalog = warehouse.write(
+        CATALOG, _with_sizes(entries, stored, "rows_archived"), "snapshot", names
+    )
     warehouse.commit(*chain(*snapshots.values()), catalog)
     return warehouse.read_back(catalog)
 
@@ -112,9 +120,13 @@ def archive_staging(
         warehouse, owners = Warehouse(spark, output_dir), [client for client, _, _ in loads]
 
         def copy(name: str) -> list[Write]:
-            return [_write_snapshots(warehouse, name, staged[name].hint("rebalance", CLIENT), owners)]
+            return [
+                _write_snapshots(warehouse, name, staged[name].hint("rebalance", CLIENT), owners)
+            ]
 
-        catalog = _commit_snapshots(warehouse, dict(zip(staged, concurrently(spark, copy, staged))), loads)
+        catalog = _commit_snapshots(
+            warehouse, dict(zip(staged, concurrently(spark, copy, staged))), loads
+        )
     return catalog.select(*_SNAPSHOT, "load_id", "archived_at", "rows_archived")
 
 
@@ -141,7 +153,9 @@ def sweep_archive(
         _retire(hot, _copy_verified(hot, cold, due), settings.as_of)
 
     def stored(warehouse: Warehouse) -> dict[str, DataFrame]:
-        found = {entry.table_name: warehouse.writes(_stored_as(entry.table_name)) for entry in catalog}
+        found = {
+            entry.table_name: warehouse.writes(_stored_as(entry.table_name)) for entry in catalog
+        }
         return {table: _with_owner(warehouse, writes) for table, writes in found.items() if writes}
 
     located = _with_sizes(hot.read(CATALOG), stored(hot), "hot_rows")
@@ -163,7 +177,9 @@ def _copy_verified(hot: Warehouse, cold: Warehouse, due: Sequence) -> list:
     def copy(table: str) -> tuple[Write, list]:
         snapshots = _with_owner(hot, hot.writes(_stored_as(table)))
         write = _write_snapshots(cold, table, snapshots, clients[table])
-        sizes = dict(collect_bookkeeping(cold.read_back(write).groupBy(CLIENT).count(), "snapshots"))
+        sizes = dict(
+            collect_bookkeeping(cold.read_back(write).groupBy(CLIENT).count(), "snapshots")
+        )
         entries = [entry for entry in due if entry.table_name == table]
         short = [e.client_code for e in entries if sizes.get(e.client_code, 0) != e.rows_archived]
         if short:
@@ -178,11 +194,16 @@ def _copy_verified(hot: Warehouse, cold: Warehouse, due: Sequence) -> list:
 
 def _retire(hot: Warehouse, entries: Sequence, now: datetime) -> None:
     snapshots = [entry.snapshot for entry in entries]
-    swept = hot.read(CATALOG).where(is_among("snapshot", snapshots)).withColumn("swept_at", moment(now))
-    removals = [hot.removal(_stored_as(t), clients) for t, clients in _clients_by_table(entries).items()]
+    listed = hot.read(CATALOG).where(is_among("snapshot", snapshots))
+    swept = listed.withColumn("swept_at", moment(now))
+    removals = [
+        hot.removal(_stored_as(t), clients) for t, clients in _clients_by_table(entries).items()
+    ]
     hot.commit(*removals, hot.write(CATALOG, swept, "snapshot", snapshots))
 
 
 def list_superseded_folders(spark: SparkSession, output_dir: str) -> DataFrame:
     """List the folders that can be deleted once no job is running, such as swept snapshots."""
-    return local_frame(spark, zip(Warehouse(spark, output_dir).superseded_folders()), "folder string")
+    return local_frame(
+        spark, zip(Warehouse(spark, output_dir).superseded_folders()), "folder string"
+    )

@@ -3,44 +3,69 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
-
-from pyspark.sql import Row
+from typing import NamedTuple
 
 from carryover.codes.codebook import Codebook
 from carryover.errors import LoadError
+from carryover.filesystem import full_path
 from carryover.model.build import Load
 from carryover.runtime import collect_bookkeeping, local_frame
 from carryover.settings import Settings
+from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
 
 LOADS = "load"
 
-_LAYOUT = """load_id bigint, session_id bigint, client_code string, delivery string,
-    request string, complete boolean"""
-
 
 @dataclass(frozen=True)
 class Request:
-    """How a migration was started. It is stored with each load, so that the id suffices to resume."""
+    """How a migration was started. Each load stores it, so that its id suffices to resume."""
 
     job: str
     data_dir: str
     settings: Settings
     drop_folder: str | None = None
 
-    def to_json(self) -> str:
-        """The stored form."""
-        return json.dumps(asdict(self), default=str)
+    @classmethod
+    def of(
+        cls, job: Callable, source: Source, settings: Settings, drop_folder: str | None = None
+    ) -> Request:
+        """A job's request, with paths that mean the same from any working directory."""
+        dropped = full_path(source.spark, str(drop_folder)) if drop_folder else None
+        return cls(job.__name__, full_path(source.spark, source.folder), settings, dropped)
 
     @classmethod
     def from_json(cls, text: str) -> Request:
         """Read the stored form."""
-        fields = json.loads(text)
-        fields["settings"]["as_of"] = datetime.fromisoformat(fields["settings"]["as_of"])
-        return cls(**{**fields, "settings": Settings(**fields["settings"])})
+        stored = json.loads(text)
+        stored["settings"]["as_of"] = datetime.fromisoformat(stored["settings"]["as_of"])
+        return cls(**{**stored, "settings": Settings(**stored["settings"])})
+
+    def to_json(self) -> str:
+        """The stored form."""
+        return json.dumps(asdict(self), default=str)
+
+    def builds_like(self, other: Request) -> bool:
+        """Whether both requests give the same rows, so that one may finish the other's load."""
+        rules = replace(other.settings, strict=self.settings.strict)
+        rules = replace(rules, heavy_rows=self.settings.heavy_rows)
+        return (self.job, self.settings) == (other.job, rules)
+
+
+class _Record(NamedTuple):
+    load_id: int
+    session_id: int
+    client_code: str | None
+    delivery: str
+    request: str
+    complete: bool = False
+
+
+_LAYOUT = """load_id bigint, session_id bigint, client_code string, delivery string,
+    request string, complete boolean"""
 
 
 class LoadRegister:
@@ -49,58 +74,65 @@ class LoadRegister:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         rows = collect_bookkeeping(warehouse.read(LOADS), "loads") if warehouse.has(LOADS) else []
-        self._rows = {row.load_id: row for row in rows}
-
-    def open(self, deliveries: Mapping[str, str], request: Request, codes: Codebook) -> list[Load]:
+        self._records = {row.load_id: _Record(*row) for row in rows}
+
+    def open(
+        self,
+        deliveries: Mapping[str, str],
+        request: Request,
+        codes: Codebook,
+        resuming: Collection[int] | None = None,
+    ) -> list[Load]:
         """A load per client: the one that its delivery already has, or else a new one.
 
-        New loads and sessions are numbered above those of the register and of the target.
+        New loads and sessions are numbered above those of the register and of the target. When
+        ``resuming``, the deliveries must be exactly those of the given loads.
         """
-        known = {(row.client_code, row.delivery): row for row in self._rows.values()}
-        rows = [known[delivery] for delivery in deliveries.items() if delivery in known]
-        for row in rows:
-            earlier = Request.from_json(row.request)
-            if (earlier.job, earlier.settings) != (request.job, request.settings):
-                raise LoadError(f"load {row.load_id} was opened by another job or with other settings")
-        fresh = sorted((d for d in deliveries.items() if d not in known), key=lambda d: d[0] or "")
-        if fresh:
-            in_target = [(load.label_id, load.ref_id) for load in codes.labels("load")]
-            taken = [(0, 0), *in_target, *self._rows.values()]
-            load_id, session_id = (max(row[column] or 0 for row in taken) for column in (0, 1))
-            opened = [
-                _LoadRow(load_id + n, session_id + n, client, delivery, request.to_json(), False)
-                for n, (client, delivery) in enumerate(fresh, start=1)
-            ]
-            self._store(opened)
-            rows += opened
-        return [Load(*row[:3]) for row in sorted(rows, key=lambda row: row.load_id)]
+        known = {(record.client_code, record.delivery): record for record in self._records.values()}
+        found = [known[delivery] for delivery in deliveries.items() if delivery in known]
+        if resuming is not None and set(resuming) != {record.load_id for record in found}:
+            raise LoadError(f"the delivery of loads {sorted(resuming)} has changed or fails a gate")
+        for record in found:
+            if not request.builds_like(Request.from_json(record.request)):
+                raise LoadError(
+                    f"load {record.load_id} began as another job or with other settings"
+                )
+        in_target = [(load.label_id, load.ref_id) for load in codes.labels("load")]
+        taken = [(0, 0), *in_target, *self._records.values()]
+        load_id, session_id = (max(ids[place] or 0 for ids in taken) for place in (0, 1))
+        fresh = sorted(deliveries.items() - known.keys(), key=lambda delivery: delivery[0] or "")
+        opened = [
+            _Record(load_id + n, session_id + n, client, delivery, request.to_json())
+            for n, (client, delivery) in enumerate(fresh, start=1)
+        ]
+        self._store(opened)
+        return [Load(r.load_id, r.session_id, r.client_code) for r in sorted([*found, *opened])]
 
     def unfinished(self, loads: Sequence[Load]) -> list[Load]:
         """Those of the loads that are not marked complete."""
-        return [load for load in loads if not self._rows[load.load_id].complete]
+        return [load for load in loads if not self._records[load.load_id].complete]
 
     def complete(self, loads: Sequence[Load]) -> None:
         """Mark loads complete. This is a migration's last act."""
-        self._store([_LoadRow(*self._rows[load.load_id][:-1], True) for load in loads])
-
-    def request_for(self, load_ids: Collection[int], clients: Collection[str] | None) -> tuple:
-        """The request that opened some loads and their clients, who must be among ``clients``."""
-        for load_id in load_ids:
-            if load_id not in self._rows:
-                raise LoadError(f"there is no load {load_id} in {self.warehouse.root}")
-            if clients is not None and self._rows[load_id].client_code not in clients:
-                raise LoadError(f"load {load_id} belongs to client {self._rows[load_id].client_code}")
-        requests = {self._rows[load_id].request for load_id in load_ids}
-        if len(requests) != 1:
+        self._store([self._records[load.load_id]._replace(complete=True) for load in loads])
+
+    def request_for(
+        self, load_ids: Collection[int], clients: Collection[str] | None
+    ) -> tuple[Request, list[str]]:
+        """The request that opened some loads, and their clients, who must be among ``clients``."""
+        if unknown := set(load_ids) - self._records.keys():
+            raise LoadError(f"there is no load {min(unknown)} in {self.warehouse.root}")
+        records = [self._records[load_id] for load_id in load_ids]
+        for record in records:
+            if clients is not None and record.client_code not in clients:
+                raise LoadError(f"load {record.load_id} belongs to client {record.client_code}")
+        if len({record.request for record in records}) != 1:
             raise LoadError("name at least one load, and only loads that were opened alike")
-        return Request.from_json(*requests), [self._rows[n].client_code for n in load_ids]
-
-    def _store(self, rows: Sequence[Row]) -> None:
-        if rows:
-            frame = local_frame(self.warehouse.spark, rows, _LAYOUT)
-            ids = [row.load_id for row in rows]
-            self.warehouse.commit(self.warehouse.write(LOADS, frame, "load_id", ids))
-            self._rows.update(zip(ids, rows))
-
-
-_LoadRow = Row("load_id", "session_id", "client_code", "delivery", "request", "complete")
+        return Request.from_json(records[0].request), [record.client_code for record in records]
+
+    def _store(self, records: Sequence[_Record]) -> None:
+        if records:
+            ids = [record.load_id for record in records]
+            rows = local_frame(self.warehouse.spark, records, _LAYOUT)
+            self.warehouse.commit(self.warehouse.write(LOADS, rows, "load_id", ids))
+            self._records.update(zip(ids, records))

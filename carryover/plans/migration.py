@@ -1,224 +1,52 @@
-"""Whole migrations: judge every client, open its load, run the steps and account for the result.
-
-All clients go through each step together, so the cluster is as busy with forty small ones as with
-one large one. They are still independent: a client that fails a gate gets no load and publishes
-nothing, and no row is linked across loads.
-"""
+"""Migrating clients whose extracts are already staged."""
 
 from __future__ import annotations
 
-import logging
-import time
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from carryover.codes.charges import undecided_charges
-from carryover.codes.clients import resolve_clients
-from carryover.codes.domains import CODED_TABLES, publish_canonical_staging
-from carryover.codes.review import mapping_problems
-from carryover.errors import MappingError
-from carryover.filesystem import full_path
-from carryover.functions.literals import is_among
-from carryover.functions.numbers import MONEY_TOTAL, money_total
+from carryover.codes.domains import CODED_TABLES
+from carryover.functions.numbers import MONEY, money_total
 from carryover.model import catalog
-from carryover.model.build import PROGRESS, Build
+from carryover.model.build import PROGRESS, Step
 from carryover.operators.aggregate import zero_filled
-from carryover.operators.conform import union_all
-from carryover.plans import archive, report, staging
+from carryover.operators.conform import conform_columns, union_all
+from carryover.plans.gates import SUCCESS, judge_clients
 from carryover.plans.loads import LOADS, LoadRegister, Request
-from carryover.runtime import collect_bookkeeping, concurrently, local_frame, together
+from carryover.plans.run import DISTINCT_PAYMENTS, Figure, Run
+from carryover.runtime import collect_bookkeeping, local_frame
 from carryover.settings import DEFAULTS, Settings
-from carryover.sources.extracts import KEYWORDS, staging_table
 from carryover.sources.source import Source
 from carryover.sources.target import Target
 from carryover.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-SUCCESS = "success"
-STOPPED = ("unresolved_client", "staging_failed", "unmapped_charges")
-UNRESOLVED_CLIENT, STAGING_FAILED, UNMAPPED_CHARGES = STOPPED
-
-
-def judge_clients(
-    source: Source,
-    settings: Settings,
-    clients: Collection[str] | None = None,
-    staging_failed: Collection[str] = (),
-) -> dict[str, str]:
-    """The status of the given clients, or of all that have accounts: the first gate each fails."""
-    codes = source.codes
-    checks = {
-        "clients": resolve_clients(source.staged("accounts", "client_code", "client_group"), codes),
-        "charged codes": undecided_charges(source.staged("costs"), codes),
-        "mapping problems": mapping_problems(source).where("fatal"),
-    }
-    found, undecided, fatal = concurrently(
-        source.spark, lambda what: collect_bookkeeping(checks[what], what), checks
-    )
-    for problem in fatal:
-        message = f"operator rule {problem.rule_id} for {problem.code}: {problem.problem}"
-        if settings.strict:
-            raise MappingError(message)
-        log.error(message)
-    resolved = {row.client_code for row in found if row.resolved}
-    stopped = {row.client_code for row in undecided}
-
-    def status(client: str) -> str:
-        if client not in resolved:
-            return UNRESOLVED_CLIENT
-        if client in staging_failed:
-            return STAGING_FAILED
-        return UNMAPPED_CHARGES if client in stopped else SUCCESS
-
-    judged = [row.client_code for row in found] if clients is None else clients
-    return {client: status(client) for client in judged}
-
-
-@dataclass(frozen=True)
-class _Migration:
-    """The clients of one run with their statuses, and a build over those that have a load."""
-
-    build: Build
-    register: LoadRegister
-    statuses: Mapping[str, str]
-
-    @classmethod
-    def open(
-        cls,
-        source: Source,
-        warehouse: Warehouse,
-        request: Request,
-        statuses: Mapping[str, str],
-        deliveries: Mapping[str, str] | None = None,
-    ) -> _Migration:
-        register = LoadRegister(warehouse)
-        passed = [client for client, status in statuses.items() if status == SUCCESS]
-        delivered = {client: (deliveries or {}).get(client, request.data_dir) for client in passed}
-        loads = register.open(delivered, request, source.codes)
-        return cls(Build(source, warehouse, loads, request.settings), register, statuses)
-
-    @property
-    def unfinished(self) -> Build:
-        return replace(self.build, loads=self.register.unfinished(self.build.loads))
+METRICS = "load_metric"
 
-    def run(self, waves: Sequence, coded_tables: Sequence[str]) -> None:
-        build = self.unfinished
-        if build.loads:
-            source = publish_canonical_staging(build.source, build.warehouse, coded_tables, True)
-            replace(build, source=source).run(*waves)
+CORE_FIGURES = {
+    "accounts": Figure("account"),
+    "parties": Figure("contact", "party_code IS NOT NULL", ("debt_code", "party_code")),
+    "invoices": Figure("principal", "origin = 'INVOICE'"),
+    "payments": DISTINCT_PAYMENTS,
+    "arrangements": Figure("arrangement"),
+    "note_entries": Figure("entry"),
+    "sms_messages": Figure("sms"),
+}
 
-    def complete(self) -> None:
-        self.register.complete(self.unfinished.loads)
+_STEP_REPORT = "client_code string, step string, published_rows bigint, finished_in_run int"
 
-    def clients(self) -> DataFrame:
-        load_ids = {load.client_code: load.load_id for load in self.build.loads}
-        rows = [(client, status, load_ids.get(client)) for client, status in self.statuses.items()]
-        layout = "client_code string, status string, load_id bigint"
-        return local_frame(self.build.source.spark, rows, layout)
-
-    def rows(self, table: str, where: str = "true", distinct_on: Sequence[str] = ()) -> DataFrame:
-        """A ``value`` of 1 per published row, or per distinct combination of some expressions."""
-        if not self.build.loads:
-            return local_frame(self.build.source.spark, [], "load_id bigint, value bigint")
-        rows = self.build.table(table).where(where)
-        rows = rows.selectExpr("load_id", *distinct_on).distinct() if distinct_on else rows
-        return rows.withColumn("value", F.lit(1))
-
-    def summary(self, figures: Mapping[str, DataFrame]) -> DataFrame:
-        """Every client with its status and the sum of each figure's ``value`` over its load."""
-        values = union_all(rows.selectExpr("load_id", f"value {n}") for n, rows in figures.items())
-        sums = values.groupBy("load_id").agg(*[F.sum(name).alias(name) for name in figures])
-        return zero_filled(self.clients().join(sums, "load_id", "left"), list(figures)).drop("load_id")
-
-
-_DISTINCT_PAYMENT = ("debt_code", "zid", "upper(transaction_no)")
-
-
-def run_migration(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    clients: Collection[str] | None = None,
-    drop_folder: str | None = None,
-    load_id: int | None = None,
-) -> DataFrame:
-    """Take dropped files through staging, the gates, the target tables, archive and report.
-
-    Lookups and rules come from ``data_dir``, and so do the files unless a ``drop_folder`` is
-    given. A delivery is known by its content: running it again adds nothing, while changed files
-    open a new load. ``load_id`` resumes that load alone, as it was started.
-    """
-    if load_id is not None:
-        return resume_loads(spark, output_dir, [load_id], clients)
-    started, source, warehouse = time.monotonic(), Source(spark, data_dir), Warehouse(spark, output_dir)
-    extracts = source.extracts(drop_folder)
-    if clients is not None:
-        extracts = extracts.where(is_among("client_code", clients))
-    per_client = staging.stage_files(extracts, warehouse).groupBy("client_code")
-    per_client = per_client.agg(F.hex(F.bit_xor("fingerprint")), F.bool_and("success"))
-    staged = collect_bookkeeping(per_client, "clients")
-    deliveries = {client: fingerprint for client, fingerprint, _ in staged}
-    source = staging.staged_source(source, warehouse, deliveries)
-    statuses = judge_clients(source, settings, deliveries, [row[0] for row in staged if not row[2]])
-    request = _request(spark, run_migration, data_dir, settings, drop_folder)
-    migration = _Migration.open(source, warehouse, request, statuses, deliveries)
-    migration.run(catalog.delivery_steps(settings), ["accounts", "payments"])
-    together(spark, lambda: _archive(migration, extracts.rules), lambda: _report(migration, started))
-    migration.complete()
-    accounts = migration.rows("account")
-    owed = "total_principal" if migration.build.loads else "value"
-    summary = migration.summary(
-        {
-            "accounts": accounts,
-            "total_debt": accounts.withColumn("value", F.col(owed)),
-            "payments": migration.rows("payment", distinct_on=_DISTINCT_PAYMENT),
-            "note_entries": migration.rows("entry"),
-            "costs": migration.rows("cost"),
-        }
-    )
-    return summary.withColumn("total_debt", F.col("total_debt").cast(MONEY_TOTAL))
 
-
-def _archive(migration: _Migration, keywords: Collection[str]) -> None:
-    build = migration.unfinished
-    if loads := [(load.client_code, load.load_id, build.settings.as_of) for load in build.loads]:
-        archive.archive_published(build.warehouse, [staging_table(k) for k in keywords], loads)
-
-
-def _report(migration: _Migration, started: float) -> None:
-    build, clients = migration.build, migration.clients()
-    tables = {
-        ("staging", name): (build.source.staged(name), report.STAGED_MONEY.get(name, {}))
-        for name in KEYWORDS
-    }
-    lines = [*tables, *[("target", name) for name in catalog.REPORTED_MONEY]]
-    for name, money in catalog.REPORTED_MONEY.items() if build.loads else ():
-        tables["target", name] = (build.table(name).drop("client_code").join(clients, "load_id"), money)
-    posted = union_all(
-        report.postings(rows, f"'{stage}'", name, money) for (stage, name), (rows, money) in tables.items()
-    )
-    outcomes = clients.selectExpr("client_code", "load_id", f"status = '{SUCCESS}' AS success")
-    summary = report.summarize(clients, lines, posted).join(outcomes, "client_code")
-    report.publish_report(build.warehouse, summary, started)
-
-
-def _open_staged(
-    job,
-    spark: SparkSession,
-    data_dir: str,
+def _open(
+    job: Callable,
+    source: Source,
     output_dir: str | None,
     settings: Settings,
-    clients: Collection[str] | None,
-) -> _Migration:
-    source = Source(spark, data_dir)
-    statuses = judge_clients(source, settings, clients)
-    request = _request(spark, job, data_dir, settings)
-    return _Migration.open(source, Warehouse(spark, output_dir), request, statuses)
+    statuses: Mapping[str, str],
+) -> Run:
+    register = LoadRegister(Warehouse(source.spark, output_dir))
+    return Run.open(source, register, Request.of(job, source, settings), statuses)
 
 
 def migrate_staged_clients(
@@ -229,21 +57,12 @@ def migrate_staged_clients(
     clients: Collection[str] | None = None,
 ) -> DataFrame:
     """Migrate the core tables of all staged clients, and count per client what was published."""
-    migration = _open_staged(migrate_staged_clients, spark, data_dir, output_dir, settings, clients)
-    migration.run(catalog.core_steps(settings), CODED_TABLES)
-    migration.complete()
-    party = ("debt_code", "party_code")
-    return migration.summary(
-        {
-            "accounts": migration.rows("account"),
-            "parties": migration.rows("contact", "party_code IS NOT NULL", party),
-            "invoices": migration.rows("principal", "origin = 'INVOICE'"),
-            "payments": migration.rows("payment", distinct_on=_DISTINCT_PAYMENT),
-            "arrangements": migration.rows("arrangement"),
-            "note_entries": migration.rows("entry"),
-            "sms_messages": migration.rows("sms"),
-        }
-    )
+    source = Source(spark, data_dir)
+    statuses = judge_clients(source, settings, clients)
+    run = _open(migrate_staged_clients, source, output_dir, settings, statuses)
+    run.migrate(catalog.core_steps(settings), CODED_TABLES)
+    run.complete()
+    return run.summary(CORE_FIGURES)
 
 
 def migrate_full_model(
@@ -258,83 +77,66 @@ def migrate_full_model(
     Returns a row per migrated client and table that has rows, with the count and the total of
     the table's amounts, and one row without a table for each client that was stopped.
     """
-    migration = _open_staged(migrate_full_model, spark, data_dir, output_dir, settings, clients)
-    source, warehouse = migration.build.source, migration.build.warehouse
-    build = replace(migration.build, first_id=Target(source, warehouse).next_id())
-    migration = replace(migration, build=build)
-    migration.run(catalog.all_steps(settings), CODED_TABLES)
-    migration.complete()
-    layout = f"load_id bigint, table_name string, amount {MONEY_TOTAL}"
-    rows = [local_frame(spark, [], layout)]
-    for name in set(warehouse.tables()) - {LOADS, PROGRESS}:
-        if build.loads and build.has(name):
-            table = build.table(name).withColumn("table_name", F.lit(name))
-            rows.append(table.select(*[c for c in rows[0].columns if c in table.columns]))
-    metrics = union_all(rows).groupBy("load_id", "table_name")
-    metrics = metrics.agg(F.count("*").alias("row_count"), money_total("amount").alias("total"))
-    measured = zero_filled(migration.clients().join(metrics, "load_id", "left"), ["row_count", "total"])
-    columns = ("client_code", "status", "load_id", "table_name", "row_count", "total")
-    written = warehouse.write("load_metric", measured.select(*columns), "client_code", migration.statuses)
-    warehouse.commit(written)
-    return warehouse.read_back(written)
+    source = Source(spark, data_dir)
+    statuses = judge_clients(source, settings, clients)
+    run = _open(migrate_full_model, source, output_dir, settings, statuses)
+    warehouse = run.build.warehouse
+    run.migrate(catalog.all_steps(settings), CODED_TABLES, Target(source, warehouse).next_id())
+    metrics = warehouse.write(METRICS, _table_metrics(run), "client_code", statuses)
+    warehouse.commit(metrics)
+    run.complete()
+    return warehouse.read_back(metrics)
+
+
+def _table_metrics(run: Run) -> DataFrame:
+    build = run.build
+    layout = StructType.fromDDL(f"load_id bigint, table_name string, amount {MONEY}")
+    tables = [name for name in build.warehouse.tables() if name not in (LOADS, PROGRESS)]
+    rows = [
+        conform_columns(build.table(name).withColumn("table_name", F.lit(name)), layout)
+        for name in tables
+        if build.has(name)
+    ]
+    measured = (
+        union_all([local_frame(build.source.spark, [], layout.toDDL()), *rows])
+        .groupBy("load_id", "table_name")
+        .agg(F.count("*").alias("row_count"), money_total("amount").alias("total"))
+    )
+    of_clients = run.clients().join(measured, "load_id", "left")
+    ordered = of_clients.select("client_code", "status", *measured.columns)
+    return zero_filled(ordered, ["row_count", "total"])
 
 
 def publish_retained_rows(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | Warehouse | None = None,
+    output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     clients: Collection[str] | None = None,
+    steps: Sequence[Step] = catalog.RETAINED_ROW_STEPS,
 ) -> DataFrame:
     """Publish each client's retained rows table by table, not reshaped, under a load of its own.
 
-    Returns per client and step the rows now published and the run that finished the step.
+    Each step publishes the table that it is named after. Returns per client and step the rows
+    now published and the run that finished the step.
     """
     source = Source(spark, data_dir)
-    warehouse = output_dir if isinstance(output_dir, Warehouse) else Warehouse(spark, output_dir)
     if clients is None:
-        found = source.staged("accounts").select("client_code").distinct()
+        found = source.staged("accounts", "client_code").distinct()
         clients = [row.client_code for row in collect_bookkeeping(found, "clients")]
-    request = _request(spark, publish_retained_rows, data_dir, settings)
-    migration = _Migration.open(source, warehouse, request, dict.fromkeys(clients, SUCCESS))
-    layout = "client_code string, step string, published_rows bigint, finished_in_run int"
     if not clients:
-        return local_frame(spark, [], layout)
-    build = migration.build.run(*catalog.RETAINED_ROW_STEPS)
-    migration.complete()
+        return local_frame(spark, [], _STEP_REPORT)
+    statuses = dict.fromkeys(clients, SUCCESS)
+    run = _open(publish_retained_rows, source, output_dir, settings, statuses)
+    build = run.build.run(*steps)
+    run.complete()
     published = union_all(
         build.table(step.__name__).select("load_id", F.lit(step.__name__).alias("step"))
-        for step in catalog.RETAINED_ROW_STEPS
+        for step in steps
     )
     return (
         build.table(PROGRESS)
         .join(published.groupBy("load_id", "step").count(), ["load_id", "step"], "left")
-        .join(migration.clients(), "load_id")
+        .join(run.clients(), "load_id")
         .selectExpr("client_code", "step", "nvl(count, 0) published_rows", "run_no finished_in_run")
     )
-
-
-_RESUMABLE = (run_migration, migrate_staged_clients, migrate_full_model, publish_retained_rows)
-
-
-def _request(
-    spark: SparkSession, job, data_dir: str, settings: Settings, drop_folder: str | None = None
-) -> Request:
-    dropped = full_path(spark, str(drop_folder)) if drop_folder else None
-    return Request(job.__name__, full_path(spark, str(data_dir)), settings, dropped)
-
-
-def resume_loads(
-    spark: SparkSession,
-    output_dir: str,
-    load_ids: Collection[int],
-    clients: Collection[str] | None = None,
-) -> DataFrame:
-    """Continue interrupted loads with the job, input and settings that they were opened with.
-
-    Finished steps are skipped. An unknown load, or one of a client not in ``clients``, is refused.
-    """
-    request, owners = LoadRegister(Warehouse(spark, output_dir)).request_for(load_ids, clients)
-    job = next(job for job in _RESUMABLE if job.__name__ == request.job)
-    dropped = {"drop_folder": request.drop_folder} if request.drop_folder else {}
-    return job(spark, request.data_dir, output_dir, request.settings, owners, **dropped)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,9 @@ from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
 
 STATISTICS = "run_statistics"
-MONEY_FIGURES = ("total_debt", "total_paid", "total_costs", "total_overpayments", "total_commission")
+MONEY_FIGURES = (
+    "total_debt", "total_paid", "total_costs", "total_overpayments", "total_commission"
+)
 
 # Which column of each staged table adds up to which figure.
 STAGED_MONEY = {
@@ -31,6 +33,8 @@ STAGED_MONEY = {
         "total_overpayments": "allocated_overpayment",
         "total_commission": "comm_amt",
     },
+    "notes": {},
+    "costs": {},
 }
 
 _LINE = ("client_code", "stage", "table_name")
@@ -44,12 +48,18 @@ def postings(rows: DataFrame, stage: str, table: str, money: Mapping[str, str])
     )
 
 
-def summarize(clients: DataFrame, lines: Sequence[tuple[str, str]], posted: DataFrame) -> DataFrame:
-    """Every (stage, table) line for each client, and a total that leaves the money out.
+def summarize(
+    clients: DataFrame, lines: Mapping[str, Collection[str]], posted: DataFrame
+) -> DataFrame:
+    """For each client a line per stage and table, and a total that leaves the money out.
 
     The same money appears in several tables, so adding it up would count it more than once.
     """
-    wanted = [{"stage": stage, "table_name": table, "row_count": 0} for stage, table in lines]
+    wanted = [
+        {"stage": stage, "table_name": table, "row_count": 0, "wanted": True}
+        for stage, tables in lines.items()
+        for table in tables
+    ]
     blank = unpivot_roles(clients, ["client_code"], wanted)
     is_line = F.grouping("stage") == 0
     return (
@@ -58,7 +68,7 @@ def summarize(clients: DataFrame, lines: Sequence[tuple[str, str]], posted: Data
         .agg(
             F.sum("row_count").alias("row_count"),
             *[F.when(is_line, money_total(name)).alias(name) for name in MONEY_FIGURES],
-            F.expr("min(row_count) = 0 AS wanted"),
+            F.max("wanted").alias("wanted"),
         )
         .where("wanted")
         .drop("wanted")
@@ -92,8 +102,8 @@ def run_report(
         "payments": source.staged("payments").join(debts, "debt_code", "left"),
     }
     stages = "explode(IF(kept, array('staging', 'target'), array('staging')))"
-    posted = union_all(postings(rows, stages, name, STAGED_MONEY[name]) for name, rows in judged.items())
-    lines = [(stage, table) for stage in ("staging", "target") for table in judged]
-    report = summarize(source.staged("accounts").select("client_code").distinct(), lines, posted)
-    of_run = {"load_id": F.lit(settings.load_id).cast("bigint"), "success": F.lit(True)}
-    return publish_report(Warehouse(spark, output_dir), report.withColumns(of_run), started).drop(*of_run)
+    posted = [postings(rows, stages, name, STAGED_MONEY[name]) for name, rows in judged.items()]
+    clients = source.staged("accounts", "client_code").distinct()
+    report = summarize(clients, {"staging": judged, "target": judged}, union_all(posted))
+    of_run = report.selectExpr("*", f"{settings.load_id}L AS load_id", "true AS success")
+    return publish_report(Warehouse(spark, output_dir), of_run, started).select(report.columns)

@@ -31,7 +31,9 @@ def _remove(target: Target, doomed: DataFrame) -> DataFrame:
     removed = warehouse.read_back(listed)
     counts = dict(collect_bookkeeping(removed.groupBy("table_name").count(), "tables"))
     if counts:
-        remaining = target.write(list(counts), target.rows(*counts).join(removed, "row_id", "left_anti"))
+        remaining = target.write(
+            list(counts), target.rows(*counts).join(removed, "row_id", "left_anti")
+        )
         if not warehouse.read_back(remaining).join(removed, "row_id", "left_semi").isEmpty():
             raise ReconciliationError("rows that were to be removed are still in the target")
         target.commit(remaining, listed)
@@ -62,7 +64,8 @@ def rollback_load(
     )
     roots = rows.where(in_load).select("row_id").union(unshared.select("row_id"))
     doomed = rows.join(dependents(rows, roots, REFERENCE_COLUMNS, "parent_id"), "row_id")
-    reason = F.when(in_load, "load").when(F.col("depth") == 0, "unshared_contact").otherwise("dependent")
+    reason = F.when(in_load, "load").when(F.col("depth") == 0, "unshared_contact")
+    reason = reason.otherwise("dependent")
     return _remove(target, doomed.select("row_id", "table_name", reason.alias("reason"), "depth"))
 
 
@@ -76,7 +79,9 @@ def sweep_stranded_complaints(
     linked = target.rows("complaint").where("account_id IS NOT NULL")
     stranded = linked.join(accounts, "account_id", "left_anti")
     doomed = rows.join(dependents(rows, stranded, ["parent_id"], "parent_id"), "row_id")
-    return _remove(target, doomed.selectExpr("row_id", "table_name", "depth", "root_id complaint_id"))
+    return _remove(
+        target, doomed.selectExpr("row_id", "table_name", "depth", "root_id complaint_id")
+    )
 
 
 def withdraw_load(spark: SparkSession, output_dir: str, load_id: int) -> DataFrame:
@@ -90,7 +95,9 @@ def withdraw_load(spark: SparkSession, output_dir: str, load_id: int) -> DataFra
         raise LoadError(f"there is no load {load_id} in {warehouse.root}")
     tables = [table for table in warehouse.tables() if warehouse.has(table, load_id)]
     withdrawn = union_all(
-        warehouse.read(table).where(F.col("load_id") == load_id).select(F.lit(table).alias("table_name"))
+        warehouse.read(table).where(F.col("load_id") == load_id).select(
+            F.lit(table).alias("table_name")
+        )
         for table in tables
     )
     warehouse.commit(*[warehouse.removal(table, [load_id]) for table in tables])

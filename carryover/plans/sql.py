@@ -15,7 +15,8 @@ _PUBLISHED = {
     "sms_messages": f"SELECT client_code FROM sms_row {_OWN}",
 }
 _COUNTS = ", ".join(
-    f"(SELECT count(*) FROM ({rows}) r WHERE r.client_code = c.client_code AND status = 'success') {name}"
+    f"""(SELECT count(*) FROM ({rows}) r
+         WHERE r.client_code = c.client_code AND status = 'success') AS {name}"""
     for name, rows in _PUBLISHED.items()
 )
 
@@ -40,7 +41,8 @@ RUN_REPORT = statement(f"""
         FROM payment_row),
     wanted AS (
         SELECT *, unnest(['accounts', 'invoices', 'payments']) AS table_name
-        FROM (SELECT DISTINCT client_code, unnest(['staging', 'target']) AS stage FROM account_row)),
+        FROM (SELECT DISTINCT client_code, unnest(['staging', 'target']) AS stage
+        FROM account_row)),
     line AS (
         SELECT w.*, count(p.table_name) AS row_count, {total("debt")} AS total_debt,
                {total("paid")} AS total_paid, {total("costs")} AS total_costs,
@@ -54,7 +56,9 @@ RUN_REPORT = statement(f"""
            CAST(sum(row_count) AS BIGINT) AS row_count
     FROM line GROUP BY 1""")
 
-_ARCHIVED = ("accounts", "parties", "notes", "payments", "invoices", "arrangements", "costs", "activity")
+_ARCHIVED = (
+    "accounts", "parties", "notes", "payments", "invoices", "arrangements", "costs", "activity"
+)
 
 ARCHIVE_CATALOG = statement(
     " UNION ALL ".join(
@@ -69,9 +73,11 @@ ARCHIVE_CATALOG = statement(
 
 MISSING_COMPLAINTS = statement("""
     SELECT a.row_id AS account_id, c.debt_code, c.zid, event_time AS received_at
-    FROM complaint_row c JOIN target_rows a ON a.table_name = 'account' AND a.debt_code = c.debt_code
+    FROM complaint_row c JOIN target_rows a ON a.table_name = 'account'
+        AND a.debt_code = c.debt_code
     WHERE c.zid IS NOT NULL AND source IS NOT NULL AND NOT EXISTS (
-        FROM target_rows t WHERE t.table_name = 'complaint' AND t.account_id = a.row_id AND t.zid = c.zid)""")
+        FROM target_rows t WHERE t.table_name = 'complaint' AND t.account_id = a.row_id
+            AND t.zid = c.zid)""")
 
 LAST_CONTACTS = statement("""
     SELECT *, previous_contact IS DISTINCT FROM last_contact AS changed FROM (
@@ -94,7 +100,8 @@ ROLLED_BACK_ROWS = statement("""
     WITH RECURSIVE own AS (FROM target_rows WHERE load_id = (FROM last_load)),
     link AS (
         SELECT contact_id,
-               (account_id IN (SELECT row_id FROM own WHERE table_name = 'account')) IS TRUE AS of_load
+               (account_id IN (SELECT row_id FROM own WHERE table_name = 'account')) IS TRUE
+                   AS of_load
         FROM target_rows WHERE table_name = 'account_contact' AND contact_id IS NOT NULL),
     root AS (
         SELECT row_id FROM own

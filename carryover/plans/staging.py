@@ -59,7 +59,9 @@ def stage_files(
 
     def stage(keyword: str) -> Write:
         files = extracts.where(is_among("keyword", [keyword])).grouped_by("client_code")
-        return warehouse.write(staging_table(keyword), files.typed(keyword), "client_code", partitioned=True)
+        return warehouse.write(
+            staging_table(keyword), files.typed(keyword), "client_code", partitioned=True
+        )
 
     senders, inventory, *typed = together(
         spark,
@@ -68,7 +70,9 @@ def stage_files(
         *[partial(stage, keyword) for keyword in keywords],
     )
     clients = [row.client_code for row in senders]
-    failed = collect_bookkeeping(rejected_lines(inventory).select(*_TABLE).distinct(), "failed tables")
+    failed = collect_bookkeeping(
+        rejected_lines(inventory).select(*_TABLE).distinct(), "failed tables"
+    )
     writes = [
         replace(write, values=clients, superseded=[client for client, k in failed if k == keyword])
         for keyword, write in zip(keywords, typed)
@@ -78,7 +82,9 @@ def stage_files(
         for keyword, write in zip(keywords, typed)
     )
     reports = {
-        STAGING_REPORT: _staging_report(inventory, [warehouse.read_back(write) for write in writes]),
+        STAGING_REPORT: _staging_report(
+            inventory, [warehouse.read_back(write) for write in writes]
+        ),
         "rejected_line": rejected_lines(inventory),
         "column_drift": extracts.column_drift(inventory),
         "coercion_issue": summarize_issues(issues),
@@ -95,7 +101,8 @@ def _staging_report(inventory: DataFrame, staged: Sequence[DataFrame]) -> DataFr
     keys = StructType.fromDDL("client_code string, keyword string, debt_code bigint")
     written = union_all(conform_columns(_with_client(rows), keys) for rows in staged)
     counted = written.groupBy(*_TABLE).agg(
-        F.count("*").alias("rows_written"), F.count_if(F.isnull("debt_code")).alias("rows_without_debt")
+        F.count("*").alias("rows_written"),
+        F.count_if(F.isnull("debt_code")).alias("rows_without_debt"),
     )
     read = inventory.groupBy(*_TABLE).agg(
         F.count("*").alias("files"),
@@ -103,7 +110,9 @@ def _staging_report(inventory: DataFrame, staged: Sequence[DataFrame]) -> DataFr
         F.sum(F.size("rejects")).alias("rows_rejected"),
         F.bit_xor("fingerprint").alias("fingerprint"),
     )
-    return read.join(counted, _TABLE, "left").fillna(0).selectExpr("*", "rows_rejected = 0 AS success")
+    return read.join(counted, _TABLE, "left").fillna(0).selectExpr(
+        "*", "rows_rejected = 0 AS success"
+    )
 
 
 def staged_source(source: Source, warehouse: Warehouse, clients: Collection[str]) -> Source:
@@ -130,7 +139,10 @@ def staged_source(source: Source, warehouse: Warehouse, clients: Collection[str]
 
 
 def stage_extracts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    drop_folder: str | None = None,
 ) -> DataFrame:
     """Stage a delivery, and show per client and table that no row was lost on the way."""
     extracts = Source(spark, data_dir).extracts(drop_folder)
@@ -140,7 +152,7 @@ def stage_extracts(
 def restage_payments(
     spark: SparkSession, data_dir: str, output_dir: str, drop_folder: str | None = None
 ) -> DataFrame:
-    """Stage a new delivery's payments over earlier ones, and compare each client before and after."""
+    """Stage a new delivery's payments over earlier ones, and show each client before and after."""
     source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
     extracts, table = source.extracts(drop_folder), staging_table(KEYWORDS["payments"])
     layout = StructType.fromDDL(f"client_code string, payment_amount {MONEY}")
@@ -165,7 +177,10 @@ def restage_payments(
 
 @discarding_intermediates()
 def quarantine_bad_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    drop_folder: str | None = None,
 ) -> DataFrame:
     """Deal with the files whose quoting is broken, and show the lines that stay unreadable.
 
@@ -189,7 +204,10 @@ def quarantine_bad_lines(
 
 @discarding_intermediates()
 def check_file_layouts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    drop_folder: str | None = None,
 ) -> DataFrame:
     """Combine each table's files strictly, and name every file that differs from the first.
 
@@ -219,7 +237,8 @@ def check_file_layouts(
     warehouse = Warehouse(spark, output_dir)
     report = warehouse.publish("file_layout", compared)
     sound = report.where("group_ok").select("file_name", "records_before")
-    records = replace(extracts, files=extracts.files.join(sound, "file_name")).cells_by_header("records_before")
+    accepted = replace(extracts, files=extracts.files.join(sound, "file_name"))
+    records = accepted.cells_by_header("records_before")
     combined = records.withColumn("row_no", F.expr("records_before + record_no"))
     warehouse.publish("combined_record", combined.drop("records_before"))
     return report

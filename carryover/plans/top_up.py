@@ -41,12 +41,12 @@ def insert_missing_complaints(
     target = Target(source, warehouse)
     staged = source.events("COMPLAINT").where("zid IS NOT NULL AND source IS NOT NULL")
     accounts = target.rows("account").selectExpr("row_id AS account_id", "debt_code")
-    missing = insert_missing(
-        staged.join(accounts, "debt_code"), target.rows("complaint"), ["account_id", "zid"]
-    ).selectExpr("account_id", "debt_code", "zid", "event_time AS received_at")
+    pairs = staged.join(accounts, "debt_code")
+    offered = pairs.selectExpr("account_id", "debt_code", "zid", "event_time AS received_at")
+    missing = insert_missing(offered, target.rows("complaint"), ["account_id", "zid"])
     added = target.write(["complaint"], _new_rows(target, missing, "complaint", settings), False)
     target.commit(added)
-    return warehouse.read_back(added).select(missing.columns)
+    return warehouse.read_back(added).select(offered.columns)
 
 
 def update_last_contact(
@@ -87,7 +87,7 @@ def upsert_accounts(
         where=F.expr("owed IS NOT NULL AND owed IS DISTINCT FROM amount"),
     )
     missing = insert_missing(owed, accounts, ["debt_code"]).withColumnRenamed("owed", "amount")
-    inserted = _new_rows(target, missing, "account", settings).withColumn("action", F.lit("inserted"))
+    inserted = _new_rows(target, missing.selectExpr("*", "'inserted' action"), "account", settings)
     merged = union_all([refreshed, inserted])
     target.commit(target.write(["account"], merged.select(accounts.columns)))
     return merged.select("existing_id", "debt_code", "amount", "action")

@@ -13,7 +13,7 @@ from carryover.sources.warehouse import Warehouse
 def import_table(
     spark: SparkSession, data_dir: str, table: str, url: str, database_table: str
 ) -> DataFrame:
-    """Save a database table or query, such as the lookups, as an input table that is not there yet."""
+    """Save a database table or query, such as the lookups, as a new input table."""
     source = Source(spark, data_dir)
     read_table(spark, Database(url), database_table).write.parquet(source.path(table))
     return source.stored(table)

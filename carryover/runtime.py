@@ -64,7 +64,7 @@ def collect_bookkeeping(rows: DataFrame, what: str) -> list[Row]:
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn bookkeeping rows into a one-partition DataFrame that needs no Python on the executors."""
+    """Turn bookkeeping rows into a one-partition DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(struct))
@@ -80,7 +80,9 @@ def concurrently(
         return [action(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action), item)
+            pool.submit(
+                contextvars.copy_context().run, inheritable_thread_target(spark)(action), item
+            )
             for item in items
         ]
         return [future.result() for future in futures]

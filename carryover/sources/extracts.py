@@ -126,19 +126,26 @@ class Extracts:
     def cells(self, keyword: str, headers: Mapping[str, str]) -> DataFrame:
         """A keyword's records as text, with the cell under ``headers[name]`` in column ``name``."""
         names, record = list(map(quoted, headers)), (*FILE_COLUMNS, "record_no")
-        places = [f"int(array_position(header, {sql_literal(text)})) - 1" for text in headers.values()]
+        places = [
+            f"int(array_position(header, {sql_literal(text)})) - 1" for text in headers.values()
+        ]
         files = self.where(is_among("keyword", [keyword])).split()
         return (
             _numbered_records(files.selectExpr("*", f"array({', '.join(places)}) AS places"))
             .selectExpr("*", f"{delimited.split_raw_cells('record', 'damaged')} AS cells")
-            .selectExpr(*record, "damaged", *[f"get(cells, places[{i}]) {n}" for i, n in enumerate(names)])
-            .selectExpr(*record, *[f"{delimited.unquote(name, 'damaged')} {name}" for name in names])
+            .selectExpr(
+                *record, "damaged", *[f"get(cells, places[{i}]) {n}" for i, n in enumerate(names)]
+            )
+            .selectExpr(
+                *record, *[f"{delimited.unquote(name, 'damaged')} {name}" for name in names]
+            )
             .selectExpr(*record, *[f"{delimited.or_null(name)} {name}" for name in names])
         )
 
     def cells_by_header(self, *keep: str) -> DataFrame:
-        """All records as a map from header to text in ``cells``, with some columns of their file."""
-        entries = f"zip_with(header, texts, (name, cell) -> struct(name, {delimited.or_null('cell')}))"
+        """All records as a map from header to text in ``cells``, with some file columns."""
+        text = delimited.or_null("cell")
+        entries = f"zip_with(header, texts, (name, cell) -> struct(name, {text}))"
         cells = f"map_from_entries(filter({entries}, entry -> entry.name IS NOT NULL)) AS cells"
         return (
             _numbered_records(self.split())
@@ -158,7 +165,9 @@ class Extracts:
         columns once, with a null value.
         """
         declared = {
-            keyword: [asdict(column) for column in self.columns(keyword) if kind in (None, column.kind)]
+            keyword: [
+                asdict(column) for column in self.columns(keyword) if kind in (None, column.kind)
+            ]
             for keyword in self.rules
         }
         placed = """transform(declared, column -> struct(
@@ -192,16 +201,18 @@ class Extracts:
         issues = [{"column_name": column.name, "issue": column.issue} for column in columns]
         described = constant(issues, "array<struct<column_name string, issue string>>")
         return (
-            typed.selectExpr("*", f"posexplode(CAST(array({lost}) AS array<string>)) AS (_place, _lost)")
+            typed.selectExpr(
+                "*", f"posexplode(CAST(array({lost}) AS array<string>)) AS (_place, _lost)"
+            )
             .where("_lost IS NOT NULL")
             .withColumn("_column", F.get(described, "_place"))
             .selectExpr("client_code", "keyword", "_column.*", "_lost AS value")
         )
 
     def column_drift(self, inventory: DataFrame) -> DataFrame:
-        """Per file, the declared columns that are ``missing`` and the ``extra`` ones it delivers."""
+        """Per file, the declared columns that are ``missing`` and its ``extra`` ones."""
         declared = {keyword: list(map(asdict, rules)) for keyword, rules in self.rules.items()}
-        missing = "array_distinct(filter(declared, rule -> NOT array_contains(header, rule.header)).name)"
+        missing = "array_distinct(filter(declared, c -> NOT array_contains(header, c.header)).name)"
         extra = "array_except(header, declared.header)"
         differences = f"""concat(
             transform({missing}, name -> struct('missing' AS drift, name AS column_name)),

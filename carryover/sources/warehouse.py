@@ -85,7 +85,9 @@ class Warehouse:
         writes = self.writes(table)
         if value is None:
             return bool(writes)
-        return any(w.folder and value in (w.values or ()) and value not in w.superseded for w in writes)
+        return any(
+            w.folder and value in (w.values or ()) and value not in w.superseded for w in writes
+        )
 
     def read(self, table: str) -> DataFrame:
         """A table as it is now. Later commits do not change the returned frame."""

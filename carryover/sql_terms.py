@@ -68,7 +68,8 @@ def looked_up(domain: str, value: str, also: str = "true") -> str:
 
 def resolved(domain: str, value: str, column: str = "label_id") -> str:
     """The id, or the text, of the label that a value resolves to."""
-    return f"(SELECT r.{column} FROM resolution r WHERE r.domain = '{domain}' AND r.k = {key(value)})"
+    matches = f"r.domain = '{domain}' AND r.k = {key(value)}"
+    return f"(SELECT r.{column} FROM resolution r WHERE {matches})"
 
 
 def name_sought(operator: str) -> str:
@@ -79,7 +80,8 @@ def name_sought(operator: str) -> str:
 
 def user(operator: str, default: str = "1") -> str:
     """The id of an operator's user."""
-    return f"coalesce((SELECT u.id FROM operator_user u WHERE u.code = upper({operator})), {default})"
+    found = f"(SELECT u.id FROM operator_user u WHERE u.code = upper({operator}))"
+    return f"coalesce({found}, {default})"
 
 
 def total(amount: str) -> str:
@@ -162,13 +164,18 @@ _TERMS = {
         """arrangement_type frequency payment_method instalment_dates instalment_amounts
         sms_reminder sms_mobile email_reminder email_address""",
     ),
-    "activity_row": _cleaned("legacy_activity", "client_code origin party_code", "operator solicited"),
+    "activity_row": _cleaned(
+        "legacy_activity", "client_code origin party_code", "operator solicited"
+    ),
     "sms_row": _events(
         "SMS", "sms", "mobile_phone message_text error_message source_tag", "date_to_send"
     ),
     "email_row": _events("EMAIL", "email", "document_code email_addr", "fail_date"),
     "document_row": _events(
-        "DOCUMENT", "document", "document_code doc_link_via skip_reason", "date_printed date_de_queued"
+        "DOCUMENT",
+        "document",
+        "document_code doc_link_via skip_reason",
+        "date_printed date_de_queued",
     ),
     "contact_row": _events("CONTACT", "contact", "contact_type phone outcome"),
     "identity_row": _events(
@@ -219,7 +226,8 @@ _TERMS = {
         JOIN label e ON e.domain = 'entity' AND upper(e.label) = a.client_code
         JOIN label g ON g.domain = 'entity' AND g.label_id = e.parent_id
                     AND upper(g.label) = a.client_group
-        QUALIFY row_number() OVER (PARTITION BY a.client_code ORDER BY a.client_group, e.label_id) = 1""",
+        QUALIFY row_number() OVER (
+            PARTITION BY a.client_code ORDER BY a.client_group, e.label_id) = 1""",
     "latest_load": """
         SELECT upper(label) AS client_code, max(label_id) AS load_id,
                first(created_at ORDER BY label_id DESC) AS created_at
@@ -250,8 +258,8 @@ _TERMS = {
                note_date, operator, CAST(sum(source_rows) AS BIGINT) AS source_rows,
                string_agg(text, {CRLF} ORDER BY record) AS note_text
         FROM (SELECT *, count(starts) OVER (PARTITION BY debt_code ORDER BY record) AS note_no
-              FROM (SELECT *, IF(note_date = lag(note_date) OVER w AND operator = lag(operator) OVER w,
-                                 NULL, 1) AS starts
+              FROM (SELECT *, IF(note_date = lag(note_date) OVER w
+                                 AND operator = lag(operator) OVER w, NULL, 1) AS starts
                     FROM note_record WINDOW w AS (PARTITION BY debt_code ORDER BY record)))
         GROUP BY ALL""",
 }

@@ -34,7 +34,9 @@ def new_events(activity: DataFrame, target: Target) -> DataFrame:
     origin = F.upper(clean_text("origin"))
     call = call_channel(clean_text_sql("contact.contact_type"))
     events = (
-        activity.withColumn("channel", F.when(origin == "SMS", "SMS").when(origin == "CONTACT", call))
+        activity.withColumn(
+            "channel", F.when(origin == "SMS", "SMS").when(origin == "CONTACT", call)
+        )
         .where("zid IS NOT NULL AND channel IS NOT NULL")
         .groupBy("debt_code", "channel", "zid")
         .agg(F.min("event_time").alias("event_time"))
@@ -42,7 +44,8 @@ def new_events(activity: DataFrame, target: Target) -> DataFrame:
         .withColumn("detail", F.upper("channel"))
     )
     present = target.rows("correspondence").withColumn("detail", F.upper(clean_text("detail")))
-    return insert_missing(events, present, ["account_id", "zid", "detail"]).select(*_EVENT, "event_time")
+    missing = insert_missing(events, present, ["account_id", "zid", "detail"])
+    return missing.select(*_EVENT, "event_time")
 
 
 def stream_new_correspondence(

@@ -77,4 +77,6 @@ def ingest_drop_folder(
     drain(known.files, warehouse, LEDGER, ingest_batch)
     if drop_folder:
         ingest_files(Extracts.among(empty_files(spark, str(drop_folder)), source.codes), warehouse)
-    return warehouse.read(LEDGER) if warehouse.has(LEDGER) else local_frame(spark, [], _LEDGER_LAYOUT)
+    return warehouse.read(LEDGER) if warehouse.has(LEDGER) else local_frame(
+        spark, [], _LEDGER_LAYOUT
+    )

@@ -4,7 +4,8 @@ from carryover.sql_terms import average, clean, statement, total
 
 NOTE_HISTORY_SIZES = statement("""
     SELECT debt_code, source_rows, record_count, note_count, last_note_date
-    FROM (SELECT debt_code, CAST(sum(source_rows) AS BIGINT) AS source_rows, count(*) AS record_count
+    FROM (SELECT debt_code, CAST(sum(source_rows) AS BIGINT) AS source_rows,
+    count(*) AS record_count
           FROM note_record GROUP BY 1)
     JOIN (SELECT debt_code, count(*) AS note_count, max(note_date) AS last_note_date
           FROM logical_note GROUP BY 1) USING (debt_code)""")

@@ -21,7 +21,7 @@ CENT = Decimal("0.01")
 
 
 def clean(text):
-    return (text or "").replace(" ", " ").strip() or None
+    return (text or "").replace("\u00a0", " ").strip() or None
 
 
 def date(text):
@@ -88,7 +88,8 @@ class File:
         text = self.content.decode(charset, errors="replace")
         damaged = text.count('"') % 2
         lines = re.split("\r?\n", text) if damaged else []
-        parsed = [line.split(",") for line in lines if line] if damaged else csv.reader(io.StringIO(text))
+        unquoted = [line.split(",") for line in lines if line]
+        parsed = unquoted if damaged else csv.reader(io.StringIO(text))
         rows = [row for row in parsed if row]
         self.header = [name.strip() for name in rows[0]] if rows else None
         self.body = rows[1:]
@@ -103,7 +104,9 @@ class File:
         ]
         self.records = []
         for row in self.body:
-            cells = {name: row[place] if place < len(row) else "" for name, place in self.kept.items()}
+            cells = {
+                name: row[place] if place < len(row) else "" for name, place in self.kept.items()
+            }
             is_header = all(cell.strip() == name for name, cell in cells.items())
             if not is_header and not (damaged and len(row) > len(self.header)):
                 self.records.append({n: c for n, c in cells.items() if c not in ("", *NULL_TOKENS)})
@@ -114,7 +117,9 @@ class File:
 
 
 def typed(text, rule):
-    return PARSERS[rule["kind"]](text) if rule["kind"] in PARSERS else text and text[: rule["width"]]
+    return PARSERS[rule["kind"]](text) if rule["kind"] in PARSERS else text and text[
+        : rule["width"]
+    ]
 
 
 class Delivery:
@@ -149,12 +154,15 @@ class Delivery:
     def detect_encodings(self):
         marks = (codecs.BOM_UTF8, codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)
         for name, data in self.dropped.items():
-            yield name, encoding(data), data.startswith(marks), data[:HEAD].isascii() > data.isascii()
+            late = data[:HEAD].isascii() and not data.isascii()
+            yield name, encoding(data), data.startswith(marks), late
 
     def read_note_extracts(self):
         headers = ("Extended_Debt_Code", "ZID", "Date_Entered", "Operator", "Text")
         for file in self.files:
-            for number, record in enumerate(file.records if file.keyword == "NOTES_EXTRACT" else [], 1):
+            for number, record in enumerate(
+                file.records if file.keyword == "NOTES_EXTRACT" else [], 1
+            ):
                 yield file.name, number, *map(record.get, headers)
 
     def quarantine_bad_lines(self):
@@ -174,7 +182,9 @@ class Delivery:
             alike = [set(file.kept) == set(files[0].kept) for file in files]
             for n, file in enumerate(files):
                 before = sum(len(earlier.records) for earlier in files[:n])
-                yield file.name, *table, files[0].name, alike[n], all(alike), len(file.records), before
+                yield file.name, *table, files[0].name, alike[n], all(alike), len(
+                    file.records
+                ), before
 
     def coerce_payment_extracts(self):
         columns = """debt_code zid date_time_entered payment_amount comm_amt payment_method
@@ -215,18 +225,24 @@ class Delivery:
             yield *table, len(files), len(records), rejected, len(written), debtless, not rejected
 
     def run_migration(self):
-        return [(client, *self._migrated(client)) for client in {file.client for file in self.files}]
+        return [
+            (client, *self._migrated(client)) for client in {file.client for file in self.files}
+        ]
 
     def _migrated(self, client):
         def records(keyword):
-            return [record for file in self.tables.get((client, keyword), []) for record in file.typed]
+            return [
+                record for file in self.tables.get((client, keyword), []) for record in file.typed
+            ]
 
         def codes(domain):
             return {clean(rule["code"]).upper() for rule in self.rules if rule["domain"] == domain}
 
         entities = {row["label_id"]: row for row in self.labels if row["domain"] == "entity"}
         names = {n: (clean(entity["label"]) or "").upper() for n, entity in entities.items()}
-        groups = {names.get(e["parent_id"]) for n, e in entities.items() if names[n] == client.upper()}
+        groups = {
+            names.get(e["parent_id"]) for n, e in entities.items() if names[n] == client.upper()
+        }
         accounts, payments = records("ACCOUNT_EXTRACT"), records("PAYMENTS")
         charges = [
             (record["debt_code"], name[4:].upper())
@@ -241,7 +257,9 @@ class Delivery:
         if {code for _, code in charges} - codes("cost_type"):
             return "unmapped_charges", 0, 0, 0, 0, 0
         closed_since, paid_since = datetime(2024, 6, 15, 12), datetime(2025, 1, 15, 12)
-        paid = {p["debt_code"] for p in payments if (p["date_time_entered"] or paid_since) > paid_since}
+        paid = {
+            p["debt_code"] for p in payments if (p["date_time_entered"] or paid_since) > paid_since
+        }
         kept = [
             account
             for account in accounts

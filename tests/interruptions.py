@@ -18,7 +18,9 @@ def _dying_at_commit_of(table, commit_first):
         if fatal:
             raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped by the test"
+    ):
         patch.setattr(Warehouse, "commit", commit_or_die)
         yield
 

@@ -15,7 +15,8 @@ from carryover.sources import layouts
 
 LAYOUTS = {
     **layouts.BY_TABLE,
-    "legacy_accounts": f"{layouts.ACCOUNTS}, debt_info struct<agent_name string, third_party_auth int>",
+    "legacy_accounts": f"""{layouts.ACCOUNTS},
+        debt_info struct<agent_name string, third_party_auth int>""",
     "legacy_costs": """debt_code bigint, client_code string, chg_deb decimal(18,2),
         chg_col decimal(18,2), chg_adm decimal(18,2), chg_zzz decimal(18,2)""",
 }
@@ -77,7 +78,7 @@ def roughen(sample: Path, folder: Path, seed: int) -> str:
     chance = random.Random(seed)
 
     def respelled(text: str) -> str:
-        return chance.choice([text.lower(), f" {text}\t", f" {text.swapcase()} \r\n"])
+        return chance.choice([text.lower(), f"\u2003{text}\t", f"\u00a0{text.swapcase()} \r\n"])
 
     def rough(row: dict, keep: list[str], rate: float) -> dict:
         changed = dict(row)
@@ -87,7 +88,8 @@ def roughen(sample: Path, folder: Path, seed: int) -> str:
             elif isinstance(value, dict):
                 changed[name] = rough(value, [], rate)
             elif isinstance(value, str) and name not in ("table_name", "domain", "scope", "kind"):
-                changed[name] = respelled(value) if value.isascii() and chance.random() < rate else value
+                if value.isascii() and chance.random() < rate:
+                    changed[name] = respelled(value)
         return changed
 
     for name in LAYOUTS:

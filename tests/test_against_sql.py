@@ -173,7 +173,11 @@ STATEMENTS = {
 @pytest.fixture(scope="module")
 def results(request, spark, rough_data):
     """The selected jobs, started together: each spends most of its time on planning."""
-    cases = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params["job"]
+        for item in request.session.items
+        if item.module is request.module
+    ]
     with ThreadPoolExecutor(4) as pool:
         yield {job: pool.submit(lambda job: job(spark, rough_data).toArrow(), job) for job in cases}
         pool.shutdown(cancel_futures=True)

@@ -12,8 +12,12 @@ from tests.interruptions import dying_before_commit_of
 from tests.tables import labels, write_tables
 
 NOW, JUST_OLD = DEFAULTS.as_of, datetime(2025, 6, 15, 12)
-NOTES = [{"client_code": client, "text": " as stored "} for client in ("A", " a", "B", "C", "NO LOAD")]
-TIMES = {"A": JUST_OLD, "B": JUST_OLD, "C": datetime(2025, 6, 15, 12, 0, 1), "D": JUST_OLD, "E": None}
+NOTES = [
+    {"client_code": client, "text": " as stored "} for client in ("A", " a", "B", "C", "NO LOAD")
+]
+TIMES = {
+    "A": JUST_OLD, "B": JUST_OLD, "C": datetime(2025, 6, 15, 12, 0, 1), "D": JUST_OLD, "E": None
+}
 LOADS = labels("load", *[{"label": client, "created_at": time} for client, time in TIMES.items()])
 SWEPT = [("A", 0, 2, NOW), ("B", 0, 1, NOW), ("C", 1, 0, None), ("D", 0, 0, NOW), ("E", 0, 0, None)]
 
@@ -32,7 +36,9 @@ def sweep(spark, hot, **options):
 
 def test_archiving_one_client_again_replaces_only_its_snapshot(spark, hot, tmp_path):
     later = write_tables(
-        tmp_path / "later", legacy_notes=[{"text": "new"}], lookup_labels=labels("load", "A", "B", first_id=9)
+        tmp_path / "later", legacy_notes=[{"text": "new"}], lookup_labels=labels(
+            "load", "A", "B", first_id=9
+        )
     )
     again = {"clients": ["a"], "tables": ["notes"]}
     before = Warehouse(spark, hot).writes("archive_legacy_notes")

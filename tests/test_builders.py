@@ -85,8 +85,12 @@ def test_the_debtor_points_at_a_representative_who_comes_first(
     spark, data, out, saved, representative, ad_hoc, debtor
 ):
     engagements = [{"rep_name": "Gone", "rep_end": "1/1/2020"}, {"rep_name": "Here"}]
-    folder = data(legacy_parties=[{**DEBTOR, **rep, "mail_rep_first": "yes"} for rep in engagements])
-    settings = Settings(representative_relationship_id=representative, ad_hoc_relationship_id=ad_hoc)
+    folder = data(
+        legacy_parties=[{**DEBTOR, **rep, "mail_rep_first": "yes"} for rep in engagements]
+    )
+    settings = Settings(
+        representative_relationship_id=representative, ad_hoc_relationship_id=ad_hoc
+    )
     parties.build_representatives(spark, folder, out, settings)
     here = dict(saved("contact", "last_name", "contact_id"))["Here"]
     columns = ("role", "relationship_id", "approach_contact_id", "represented_contact_id", "active")
@@ -112,9 +116,8 @@ def test_an_undecided_charge_stops_only_its_client(spark, data, out, saved):
     assert rows(ledger.migrate_costs(spark, folder, out), "client_code", "cost_code", "amount") == [
         ("A", "COL", -5)
     ]
-    assert saved("undecided_charge", "client_code", "cost_code", "charged_rows", "charged_total") == [
-        ("B", "ZZZ", 1, 7)
-    ]
+    columns = ("client_code", "cost_code", "charged_rows", "charged_total")
+    assert saved("undecided_charge", *columns) == [("B", "ZZZ", 1, 7)]
 
 
 def test_money_is_allocated_once_and_adds_up_to_the_balance(spark, data, out, saved):
@@ -122,26 +125,35 @@ def test_money_is_allocated_once_and_adds_up_to_the_balance(spark, data, out, sa
     payment = {**DEBT, "transaction_no": "T", "payment_amount": 45, "invoice_ref": "i 1", **parts}
     folder = data(
         legacy_accounts=[{**DEBT, "debit_amts": 99}],
-        legacy_invoices=[{**DEBT, "origin": "INVOICE", "invoice_number": "I1", "invoice_amount": 50}] * 2,
+        legacy_invoices=[
+            {**DEBT, "origin": "INVOICE", "invoice_number": "I1", "invoice_amount": 50}
+        ] * 2,
         legacy_costs=[{**DEBT, "chg_col": 8, "chg_adm": 4}],
         legacy_payments=[payment, payment, {**payment, "zid": 2, "rev_code": "R"}],
         mapping_rules=rules("cost_type", COL="Fee", ADM="Fee"),
     )
     totals = ledger.recalculate_account_totals(spark, folder, out)
     assert rows(totals) == [(1, 1, 100, 12, 45, 5, 72, 99, 0)]
-    assert saved("allocation", "payment_id", "type_id", "amount", "principal_id", "cost_id")[:3] == [
-        (1, 1, 30, 1, None), (1, 2, 10, None, 1), (1, 4, 5, None, None),
-    ]
+    allocated = saved("allocation", "payment_id", "type_id", "amount", "principal_id", "cost_id")
+    assert allocated[:3] == [(1, 1, 30, 1, None), (1, 2, 10, None, 1), (1, 4, 5, None, None)]
 
 
 @pytest.mark.parametrize(("overdue_fails", "statuses"), [(False, [2, 4, 1]), (True, [2, 1, 4])])
 def test_which_arrangements_count_as_failed(spark, data, overdue_fails, statuses):
     deals = [
-        {**DEBT, "origin": "DEAL", "amount": amount, "total_paid": 100, "due_date": datetime(2025, 7, day)}
+        {
+            **DEBT,
+            "origin": "DEAL",
+            "amount": amount,
+            "total_paid": 100,
+            "due_date": datetime(2025, 7, day),
+        }
         for amount, day in [(100, 16), (101, 16), (102, 14)]
     ]
     settings = Settings(fail_overdue_arrangements=overdue_fails)
-    built = arrangements.build_arrangements(spark, data(legacy_arrangements=deals), settings=settings)
+    built = arrangements.build_arrangements(
+        spark, data(legacy_arrangements=deals), settings=settings
+    )
     assert [status for _, status in rows(built, "amount", "status_id")] == statuses
 
 
@@ -161,7 +173,8 @@ def test_unreadable_instalments_become_null_and_are_reported(spark, data, out, s
 def test_a_document_without_a_template_is_still_a_communication(spark, data, out, saved):
     folder = data(legacy_parties=[DEBTOR], legacy_activity=[{**DEBTOR, "origin": "DOCUMENT"}])
     assert rows(messages.build_letters(spark, folder, out)) == []
-    assert saved("communication", "communication_id") == saved("recipient", "communication_id") == [(1,)]
+    assert saved("communication", "communication_id") == [(1,)]
+    assert saved("recipient", "communication_id") == [(1,)]
 
 
 def test_a_second_load_does_not_link_a_client_to_a_group_again(spark, data, out, saved):

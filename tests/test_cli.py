@@ -16,13 +16,16 @@ def data(spark, tmp_path):
 
 def test_every_required_parameter_of_every_job_has_an_option():
     for job in cli.jobs().values():
-        required = {p.name for p in inspect.signature(job).parameters.values() if p.default is p.empty}
+        required = {
+            p.name for p in inspect.signature(job).parameters.values() if p.default is p.empty
+        }
         assert required - {"spark"} <= set(cli._OPTIONS), job
 
 
 def test_settings_reach_the_job_and_the_result_is_saved(spark, data, tmp_path):
     saved = str(tmp_path / "result")
-    assert cli.main(["retention_flags", "--data", data, "--as-of", "2020-06-01", "--save", saved]) == 0
+    command = ["retention_flags", "--data", data, "--as-of", "2020-06-01", "--save", saved]
+    assert cli.main(command) == 0
     assert rows(spark.read.parquet(saved), "closed_recently") == [(True,)]
 
 

@@ -56,7 +56,8 @@ def test_an_operator_alias_beats_a_user_name(spark, tmp_path):
         mapping_rules=rules("operator", KIM="lee", XX="nobody"),
         legacy_notes=[{"operator": code} for code in ("kim", "Lee", "l.ee", "xx", None)],
     )
-    assert rows(map_operators(spark, data, tmp_path / "out"), "operator_code", "user_id", "matched_by") == [
+    mapped = map_operators(spark, data, tmp_path / "out")
+    assert rows(mapped, "operator_code", "user_id", "matched_by") == [
         ("KIM", 4, "alias"), ("L.EE", 1, "default"), ("LEE", 4, "name"), ("XX", 1, "default"),
     ]
     assert rows(Warehouse(spark, tmp_path / "out").read("operator_finding")) == [

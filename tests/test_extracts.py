@@ -12,7 +12,7 @@ from carryover.audit import deliveries
 from carryover.audit.losses import check_file_sequences
 from carryover.audit.sql import FILE_ROUTES
 from carryover.plans import staging
-from carryover.plans.migration import run_migration
+from carryover.plans.delivery import run_migration
 from carryover.sources.warehouse import Warehouse
 from tests.brute_force import Delivery
 from tests.comparison import assert_matches_sql, in_order, rows
@@ -25,14 +25,22 @@ ODD_FILES = {
     "D_X_RC_NOTES_EXTRACT.csv": b"",
     "D_X_RC_NOTES_EXTRACT_0001.csv": codecs.BOM_UTF8,
     "D_X_RC_NOTES_EXTRACT_0002.csv": b"\r\n\n" + NOTES,
-    "D_X_RC_NOTES_EXTRACT_0003.csv": NOTES + b'\n1\n2,p,q,r\n3,N/A, NA\n""\n \n,,\n' + NOTES + b",x",
-    "D_X_RC_NOTES_EXTRACT_0004.csv": b'Text,,Text,Unnamed: 3," ZID "\r\n"a\r\n\r\n""b"",",1,2,3,4\r\n',
-    "D_X_RC_NOTES_EXTRACT_0005.csv": NOTES + b'\n1,5" pipe,x\n2,7" pipe,"a"b\nExtended_Debt_Code,ZID\n',
+    "D_X_RC_NOTES_EXTRACT_0003.csv": (
+        NOTES + b'\n1\n2,p,q,r\n3,N/A, NA\n""\n \n,,\n' + NOTES + b",x"
+    ),
+    "D_X_RC_NOTES_EXTRACT_0004.csv": (
+        b'Text,,Text,Unnamed: 3," ZID "\r\n"a\r\n\r\n""b"",",1,2,3,4\r\n'
+    ),
+    "D_X_RC_NOTES_EXTRACT_0005.csv": (
+        NOTES + b'\n1,5" pipe,x\n2,7" pipe,"a"b\nExtended_Debt_Code,ZID\n'
+    ),
     "D_X_RC_Notes_Extract_0006_again.csv": NOTES + b'\n1,1,"open\n2,2,shut',
     "D_X_RC_NOTES_EXTRACT_0007.csv": NOTES + b'\n1,1,"' + b'long ""cell"", ' * 8000 + b'"\n',
     "D_Y_RC_NOTES_EXTRACT.csv": b"\n" + NOTES + b'\r\n\r\n1,1,"a,b\r\n1,1,a,b\n1,1,a,b\n2\n',
     "D_Z_RC_NOTES_EXTRACT.csv": codecs.BOM_UTF16_BE + "Text\n€ \U0001f600".encode("utf-16-be"),
-    "D_Z_RC_PAYMENTS.csv": b"Debt_Code,Payment_Amount,Rev_Code\n1.0,1e1,\xa0" + b"\x96 " * 60 + b"\n1.5,$1,\x81",
+    "D_Z_RC_PAYMENTS.csv": (
+        b"Debt_Code,Payment_Amount,Rev_Code\n1.0,1e1,\xa0" + b"\x96 " * 60 + b"\n1.5,$1,\x81"
+    ),
     "D__RC_PAYMENTS.csv": b"Debt_Code\n1\n",
     "D_007_RC_COSTS_EXTRACT.csv": b"Unnamed: 0,\n1,2\n",
     "D_a b+c%20'_RC_PAYMENTS.csv": b"Debt_Code\n1\n",
@@ -113,7 +121,8 @@ def test_loose_files_are_staged_with_all_their_reports(spark, dropped, delivery,
     assert rows(report) == in_order(delivery.stage_extracts())
     saved = Warehouse(spark, tmp_path / "out").read
     assert rows(saved("coercion_issue")) == in_order(delivery.report_coercion_issues())
-    assert rows(saved("column_drift").drop("client_code")) == in_order(delivery.report_column_drift())
+    drift = saved("column_drift").drop("client_code")
+    assert rows(drift) == in_order(delivery.report_column_drift())
     rejected = saved("rejected_line").drop("client_code", "keyword")
     assert rows(rejected) == in_order(delivery.quarantine_bad_lines())
 
@@ -127,7 +136,9 @@ def test_damaged_files_are_recovered_unless_they_lose_a_line(spark, dropped, del
     assert rows(recovered.selectExpr("record_no", "cells.Text")) == [(1, '"open'), (2, "shut")]
 
 
-def test_only_tables_of_one_layout_are_combined(spark, dropped, delivery, tmp_path, many_partitions):
+def test_only_tables_of_one_layout_are_combined(
+    spark, dropped, delivery, tmp_path, many_partitions
+):
     expected = in_order(delivery.check_file_layouts())
     assert rows(staging.check_file_layouts(spark, dropped, tmp_path)) == expected
     places = [

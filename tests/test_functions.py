@@ -37,11 +37,14 @@ def evaluate(spark):
 
 def scrambles(pieces, count, longest):
     chance = random.Random(1)
-    return [pieces[0][:0].join(chance.choices(pieces, k=chance.randint(0, longest))) for _ in range(count)]
+    return [
+        pieces[0][:0].join(chance.choices(pieces, k=chance.randint(0, longest)))
+        for _ in range(count)
+    ]
 
 
 def test_cleaning_equals_python(evaluate):
-    texts = [None, *scrambles([*" \t\r\n  \u0085　​a~!é\U0001f600"], 3000, 5)]
+    texts = [None, *scrambles([*" \t\r\n\u00a0\u2003\u0085\u3000\u200ba~!é\U0001f600"], 3000, 5)]
     assert evaluate(clean_text("x"), texts) == [brute_force.clean(text) for text in texts]
 
 
@@ -53,7 +56,7 @@ def test_match_keys_agree_between_data_and_settings(evaluate):
 
 def test_labels_are_repaired_before_they_are_upper_cased(evaluate):
     # The mis-decoded text is made up for the test.
-    texts = ["held â€“ dispute", "Â a—b \t c�", None]
+    texts = ["held â€“ dispute", "Â\u00a0a—b \t c\ufffd", None]
     assert evaluate(normalize_label("x"), texts) == ["HELD - DISPUTE", "A-B C-", ""]
 
 
@@ -91,7 +94,9 @@ def test_dates_equal_python(evaluate):
 
 
 def test_times_in_a_summer_time_gap_are_neither_moved_nor_reordered(spark, evaluate):
-    times = [None, datetime(202, 1, 2, 3, 4), datetime(2024, 10, 6, 2, 30), datetime(2024, 10, 6, 3, 10)]
+    times = [
+        None, datetime(202, 1, 2, 3, 4), datetime(2024, 10, 6, 2, 30), datetime(2024, 10, 6, 3, 10)
+    ]
     printed = ["", "02/01/0202 03:04", "06/10/2024 02:30", "06/10/2024 03:10"]
     assert evaluate(print_minutes("x"), times, "timestamp_ntz") == printed
     frame = local_frame(spark, enumerate(times), "n int, x timestamp_ntz")
@@ -122,7 +127,9 @@ def test_the_average_is_rounded_once(spark, total, count, mean):
 
 def test_decoding_equals_python_on_corrupt_bytes(spark):
     # The corrupt byte sequences are made up for the test.
-    pieces = [bytes([byte]) for byte in b"a\x00\x80\x81\x96\xa0\xc3\xa9\xe2\xed\xf0\x9f\xd8\xdc\xff"]
+    pieces = [
+        bytes([byte]) for byte in b"a\x00\x80\x81\x96\xa0\xc3\xa9\xe2\xed\xf0\x9f\xd8\xdc\xff"
+    ]
     marks = (b"", codecs.BOM_UTF8, codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)
     contents = [mark + body for mark in marks for body in scrambles(pieces, 1500, 9)]
     padding = b"a" * (charsets.HEAD_BYTES - 1)
@@ -130,7 +137,9 @@ def test_decoding_equals_python_on_corrupt_bytes(spark):
     contents += [padding + tail for tail in tails]
     frame = local_frame(spark, enumerate(contents), "n int, x binary")
     frame = frame.withColumn("encoding", charsets.detect_encoding("x"))
-    found = rows(frame.select("n", "encoding", F.right(charsets.decode_content("x", "encoding"), F.lit(20))))
+    found = rows(
+        frame.select("n", "encoding", F.right(charsets.decode_content("x", "encoding"), F.lit(20)))
+    )
     for (_, encoding, text), content in zip(found, contents, strict=True):
         assert encoding == brute_force.encoding(content), content[-12:]
         expected = content.decode(encoding.replace("utf-8", "utf-8-sig"), errors="replace")

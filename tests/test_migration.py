@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from carryover.audit.model import check_model_links
 from carryover.errors import LoadError, MappingError, ReconciliationError
 from carryover.plans import migration, staging
+from carryover.plans.delivery import run_migration
+from carryover.plans.resume import resume_loads
 from carryover.plans.rollback import withdraw_load
 from carryover.plans.sql import MIGRATED_CLIENTS
 from carryover.settings import Settings
@@ -29,15 +31,23 @@ LABELS = [
 DEBT = ("Debt", "debt_code", "bigint")
 RULES = [
     *column_rules(
-        "ACCOUNT_EXTRACT", DEBT, ("Group", "client_group", "string"), ("Owed", "debit_amts", "decimal"),
-        ("Closed", "closed", "string"), ("Status", "ma_status", "string"), ("Op", "operator", "string"),
+        "ACCOUNT_EXTRACT", DEBT, (
+            "Group", "client_group", "string"
+        ), ("Owed", "debit_amts", "decimal"),
+        ("Closed", "closed", "string"), (
+            "Status", "ma_status", "string"
+        ), ("Op", "operator", "string"),
     ),
     *column_rules(
-        "PAYMENTS", DEBT, ("No", "transaction_no", "string"), ("At", "date_time_entered", "timestamp"),
+        "PAYMENTS", DEBT, ("No", "transaction_no", "string"), (
+            "At", "date_time_entered", "timestamp"
+        ),
         ("Paid", "payment_amount", "decimal"), ("How", "payment_method", "string"),
     ),
     *column_rules("NOTES_EXTRACT", DEBT, ("Text", "text", "string")),
-    *column_rules("COSTS_EXTRACT", DEBT, ("Col", "chg_col", "decimal"), ("Zzz", "chg_zzz", "decimal")),
+    *column_rules(
+        "COSTS_EXTRACT", DEBT, ("Col", "chg_col", "decimal"), ("Zzz", "chg_zzz", "decimal")
+    ),
     *rules("account_status", CLS="Closed"),
     *rules("payment_method", CHQ="Cheque"),
     *rules("operator", P1="pat", PAT="sam"),
@@ -71,17 +81,20 @@ OUTCOME = [
 
 def delivered(folder, contents, **tables):
     return write_tables(
-        folder, extract_files=files(contents), lookup_labels=LABELS, **{"mapping_rules": RULES, **tables}
+        folder, extract_files=files(contents), lookup_labels=LABELS, **{
+            "mapping_rules": RULES, **tables
+        }
     )
 
 
 def test_a_delivery_survives_a_crash_a_rerun_and_a_withdrawal(spark, tmp_path):
     data, out = delivered(tmp_path, FILES), tmp_path / "out"
     with dying_before_commit_of("payment"):
-        migration.run_migration(spark, data, out)
-    assert rows(Warehouse(spark, out).read("load"), "load_id", "complete") == [(41, False), (42, False)]
-    assert rows(migration.run_migration(spark, data, out, load_id=42)) == [OUTCOME[1]]
-    assert rows(migration.run_migration(spark, data, out)) == OUTCOME
+        run_migration(spark, data, out)
+    opened = Warehouse(spark, out).read("load")
+    assert rows(opened, "load_id", "complete") == [(41, False), (42, False)]
+    assert rows(run_migration(spark, data, out, load_ids=[42])) == [OUTCOME[1]]
+    assert rows(run_migration(spark, data, out)) == OUTCOME
     published = Warehouse(spark, out)
     stamps = ("load_id", "create_session_id", "create_user_id", "record_status_id")
     assert rows(published.read("account"), "debt_code", "status_id", "manager_id", *stamps) == [
@@ -94,9 +107,12 @@ def test_a_delivery_survives_a_crash_a_rerun_and_a_withdrawal(spark, tmp_path):
     assert rows(published.read("load"), "complete") == [(True,), (True,)]
     assert list(out.glob("_reports/*/client_code=COSTLY/*.csv"))
     report = published.read("run_statistics").where("client_code = 'A' AND total_debt > 0")
-    assert rows(report, "stage", "row_count", "total_debt") == [("staging", 2, 30), ("target", 1, 10)]
+    assert rows(report, "stage", "row_count", "total_debt") == [
+        ("staging", 2, 30),
+        ("target", 1, 10),
+    ]
 
-    assert rows(migration.run_migration(spark, data, out)) == OUTCOME
+    assert rows(run_migration(spark, data, out)) == OUTCOME
     for table in ("load", "account", "payment", "entry", "cost", "archive_catalog"):
         assert Warehouse(spark, out).writes(table) == published.writes(table)
 
@@ -106,10 +122,18 @@ def test_a_delivery_survives_a_crash_a_rerun_and_a_withdrawal(spark, tmp_path):
         withdraw_load(spark, out, 41)
 
 
+def test_a_load_is_not_resumed_from_other_files(spark, tmp_path):
+    with dying_before_commit_of("canonical_accounts"):
+        run_migration(spark, delivered(tmp_path, FILES), tmp_path / "out", clients=["B"])
+    changed = delivered(tmp_path, {**FILES, "D_B_RC_PAYMENTS.csv": b""})
+    with pytest.raises(LoadError, match="has changed"):
+        run_migration(spark, changed, tmp_path / "out", load_ids=[41])
+
+
 @pytest.mark.parametrize("names", [[], ["D_STRANGER_RC_ACCOUNT_EXTRACT.csv"]])
 def test_a_delivery_in_which_nobody_passes(spark, tmp_path, names):
     data = delivered(tmp_path, {name: FILES[name] for name in names})
-    assert rows(migration.run_migration(spark, data, tmp_path / "out")) == OUTCOME[-1:] * len(names)
+    assert rows(run_migration(spark, data, tmp_path / "out")) == OUTCOME[-1:] * len(names)
     assert not Warehouse(spark, tmp_path / "out").has("account")
 
 
@@ -122,7 +146,8 @@ def test_a_strict_run_refuses_an_alias_to_an_unknown_user(spark, tmp_path):
 def test_restaging_replaces_only_the_delivering_clients(spark, tmp_path):
     staging.stage_extracts(spark, delivered(tmp_path / "first", FILES), tmp_path / "out")
     later = {"D_A_RC_NOTES_EXTRACT.csv": b"", "D_BROKEN_RC_PAYMENTS.csv": b"Debt,Paid\n3,1.005\n"}
-    assert rows(staging.restage_payments(spark, delivered(tmp_path / "later", later), tmp_path / "out")) == [
+    data = delivered(tmp_path / "later", later)
+    assert rows(staging.restage_payments(spark, data, tmp_path / "out")) == [
         ("A", True, 2, 0, 0),
         ("B", False, 1, 1, 3),
         ("BROKEN", True, 0, 1, Decimal("1.01")),
@@ -145,13 +170,13 @@ def test_resuming_needs_only_the_load_id(spark, tmp_path):
         migration.publish_retained_rows(spark, data, out, back_then)
     finished = Warehouse(spark, out).writes("account")
     with pytest.raises(LoadError, match="no load 99"):
-        migration.resume_loads(spark, out, [99])
+        resume_loads(spark, out, [99])
     with pytest.raises(LoadError, match="belongs to client A"):
-        migration.resume_loads(spark, out, [41], clients=["B"])
+        resume_loads(spark, out, [41], clients=["B"])
     with pytest.raises(LoadError, match="other settings"):
         migration.publish_retained_rows(spark, data, out)
     for _ in range(2):
-        assert rows(migration.resume_loads(spark, out, [41])) == [
+        assert rows(resume_loads(spark, out, [41])) == [
             ("A", "account", 1, 1),
             ("A", "activity", 0, 2),
             ("A", "invoice", 0, 1),
@@ -177,7 +202,9 @@ def test_every_link_of_the_model_resolves_within_its_load(spark, model):
 
 def test_ids_of_the_model_are_consecutive_above_the_targets(model, rough_data):
     highest = run_sql("SELECT max(row_id) FROM target_rows", rough_data)[0][0].as_py()
-    for table in ("account", "contact", "contact_detail", "address", "communication", "group_instance"):
+    for table in (
+        "account", "contact", "contact_detail", "address", "communication", "group_instance"
+    ):
         ids = [row_id for (row_id,) in rows(model.read(table), f"{table}_id")]
         assert ids == list(range(highest + 1, highest + 1 + len(ids))), table
 
@@ -189,13 +216,21 @@ def test_entries_and_messages_have_ids_of_their_own(model):
 
 
 def test_metrics_of_the_model_agree_with_the_core_counts(model, rough_data):
-    measured = {row[:2]: row[2] for row in rows(model.read("load_metric"), "client_code", "table_name", "row_count")}
+    measured = {
+        row[:2]: row[2]
+        for row in rows(model.read("load_metric"), "client_code", "table_name", "row_count")
+    }
     for client in run_sql(MIGRATED_CLIENTS, rough_data).to_pylist():
-        counts = [measured.get((client["client_code"], t), 0) for t in ("account", "arrangement", "sms")]
+        counts = [
+            measured.get((client["client_code"], t), 0) for t in ("account", "arrangement", "sms")
+        ]
         assert counts == [client["accounts"], client["arrangements"], client["sms_messages"]]
 
 
 def test_the_model_is_finished_after_its_audit_copies(model):
-    unresolved = [model.read(t).where(F.isnull("state_id")).count() for t in ("address", "address_history")]
+    unresolved = [
+        model.read(t).where(F.isnull("state_id")).count() for t in ("address", "address_history")
+    ]
     assert unresolved[0] < unresolved[1]
-    assert not model.read("account").where("account_name > '' AND last_contact IS NOT NULL").isEmpty()
+    finished = model.read("account").where("account_name > '' AND last_contact IS NOT NULL")
+    assert not finished.isEmpty()

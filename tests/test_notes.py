@@ -49,9 +49,13 @@ STEPS = [
 
 @pytest.fixture
 def diary(tmp_path):
-    notes = [dict(zip(("zid", "date_entered", "operator", "text"), line), debt_code=1) for line in LINES]
+    notes = [
+        dict(zip(("zid", "date_entered", "operator", "text"), line), debt_code=1) for line in LINES
+    ]
     accounts = [{"debt_code": 1}]
-    return write_tables(tmp_path, legacy_notes=notes, legacy_accounts=accounts, legacy_activity=STEPS)
+    return write_tables(
+        tmp_path, legacy_notes=notes, legacy_accounts=accounts, legacy_activity=STEPS
+    )
 
 
 def test_a_worked_example(spark, diary):
@@ -67,8 +71,12 @@ def test_a_worked_example(spark, diary):
     ],
     ids=["histories", "notes", "treatments"],
 )
-def test_debts_folded_by_many_tasks_come_out_the_same(spark, rough_data, many_partitions, job, statement):
-    assert_matches_sql(job(spark, rough_data, settings=Settings(heavy_rows=15)), statement, rough_data)
+def test_debts_folded_by_many_tasks_come_out_the_same(
+    spark, rough_data, many_partitions, job, statement
+):
+    assert_matches_sql(
+        job(spark, rough_data, settings=Settings(heavy_rows=15)), statement, rough_data
+    )
 
 
 def test_pages_add_up_to_the_history(spark, rough_data, many_partitions):
@@ -78,16 +86,22 @@ def test_pages_add_up_to_the_history(spark, rough_data, many_partitions):
     )
     assert pages == split_pages
     assert max(len(text) for _, _, text, _ in pages) < 1500 + 1100
-    joined = {debt: "".join(page[2] for page in own) for debt, own in groupby(pages, lambda p: p[0])}
+    joined = {
+        debt: "".join(page[2] for page in own) for debt, own in groupby(pages, lambda p: p[0])
+    }
     histories = run_sql(sql.NOTE_HISTORIES, rough_data).to_pylist()
     assert joined == {history["debt_code"]: history["entry"] for history in histories}
 
 
 @pytest.mark.parametrize("job", [entries.consolidate_notes, entries.build_note_entries])
 @pytest.mark.parametrize("surviving", ["zid != '10'", "false"])
-def test_a_fold_that_loses_lines_publishes_nothing(spark, diary, tmp_path, monkeypatch, job, surviving):
+def test_a_fold_that_loses_lines_publishes_nothing(
+    spark, diary, tmp_path, monkeypatch, job, surviving
+):
     fold = entries.fold_histories
-    monkeypatch.setattr(entries, "fold_histories", lambda notes, *rest: fold(notes.where(surviving), *rest))
+    monkeypatch.setattr(
+        entries, "fold_histories", lambda notes, *rest: fold(notes.where(surviving), *rest)
+    )
     with pytest.raises(ReconciliationError):
         job(spark, diary, tmp_path / "out")
     assert Warehouse(spark, tmp_path / "out").tables() == []
@@ -109,4 +123,6 @@ def test_treatments_can_stay_unfolded(spark, tmp_path):
         lookup_labels=labels("entry_type", "treatment-service entrytype"),
     )
     found = entries.build_treatment_entries(spark, data, settings=Settings(fold_notes=False))
-    assert rows(found, "entry", "entry_date") == [("0" + " - " * 5, FEBRUARY), ("1" + " - " * 5, MARCH)]
+    assert rows(found, "entry", "entry_date") == [
+        ("0" + " - " * 5, FEBRUARY), ("1" + " - " * 5, MARCH)
+    ]

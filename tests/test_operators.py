@@ -30,7 +30,9 @@ def lopsided():
     """(key, place, value) in order; half of the rows have one key and some have none."""
     chance = random.Random(2)
     keys = [None, *range(2, 12), *[1] * 11]
-    return in_order((chance.choice(keys), n * 3, chance.choice([None, 1, 1, 1, 2])) for n in range(600))
+    return in_order(
+        (chance.choice(keys), n * 3, chance.choice([None, 1, 1, 1, 2])) for n in range(600)
+    )
 
 
 def test_coercion_keeps_the_text_that_it_could_not_keep_whole(frame):
@@ -69,7 +71,9 @@ def test_joins_never_multiply_and_a_null_key_matches_nothing(frame):
 
 
 def test_best_match_prefers_active_then_lowest(frame):
-    users = frame("name string, id int, active boolean", ("a", 3, False), ("a", 9, True), ("a", 7, True))
+    users = frame(
+        "name string, id int, active boolean", ("a", 3, False), ("a", 9, True), ("a", 7, True)
+    )
     assert rows(joins.best_match(users, ["name"], [~F.col("active"), "id"]), "id") == [(7,)]
 
 
@@ -92,7 +96,9 @@ def test_the_first_list_sets_the_number_of_rows(frame):
 
 
 def test_attributes_take_the_slot_of_their_type(frame):
-    fields = frame("k int, n int, day date, t string, m decimal(9,2)", (1, 0, date(2020, 1, 2), None, None))
+    fields = frame(
+        "k int, n int, day date, t string, m decimal(9,2)", (1, 0, date(2020, 1, 2), None, None)
+    )
     assert rows(unpivot_attributes(fields, ["k"])) == [
         (1, "day", None, None, None, datetime(2020, 1, 2)),
         (1, "n", None, 0, None, None),
@@ -100,7 +106,9 @@ def test_attributes_take_the_slot_of_their_type(frame):
 
 
 def test_each_column_keeps_its_own_smallest_spelling(frame):
-    people = frame("a string, b string, n int", ("Ab", "x", 1), ("ab", "X", 2), (None, "x", 3), (None, "x", 4))
+    people = frame(
+        "a string, b string, n int", ("Ab", "x", 1), ("ab", "X", 2), (None, "x", 3), (None, "x", 4)
+    )
     assert rows(merge_duplicates(people, {"n": F.max})) == [(None, "x", 4), ("Ab", "X", 2)]
 
 
@@ -123,9 +131,12 @@ def test_ids_are_consecutive_and_blind_to_partitioning(frame, lopsided, many_par
 
 def test_running_totals_cross_segments(frame, lopsided, many_partitions):
     table = frame("k int, place int, v int", *lopsided).repartition(3)
-    groups = [[place for _, place, _ in group] for _, group in groupby(lopsided, lambda row: row[0])]
+    groups = [
+        [place for _, place, _ in group] for _, group in groupby(lopsided, lambda row: row[0])
+    ]
     expected = [pair for places in groups for pair in zip(places, accumulate(places))]
-    assert rows(running_total(table, ["k"], ["place"], "place", "t"), "place", "t") == sorted(expected)
+    found = running_total(table, ["k"], ["place"], "place", "t")
+    assert rows(found, "place", "t") == sorted(expected)
 
 
 def test_islands_cross_segments(frame, lopsided, many_partitions):
@@ -135,14 +146,17 @@ def test_islands_cross_segments(frame, lopsided, many_partitions):
         expected.append((place, island))
         previous = (key, value)
     table = frame("k int, place int, v int", *lopsided).repartition(3)
-    assert rows(label_islands(table, ["k"], ["place"], ["v"]), "place", "island") == sorted(expected)
+    found = label_islands(table, ["k"], ["place"], ["v"])
+    assert rows(found, "place", "island") == sorted(expected)
 
 
 @pytest.mark.parametrize("split", [False, True])
 def test_concatenation_is_ordered(frame, lopsided, many_partitions, split):
-    table = frame("k int, place int, v int", *lopsided).repartition(3).selectExpr("*", "string(place) t")
+    table = frame("k int, place int, v int", *lopsided).repartition(3)
+    table = table.selectExpr("*", "string(place) AS t")
     expected = [
-        (key, "+".join(str(row[1]) for row in group)) for key, group in groupby(lopsided, lambda r: r[0])
+        (key, "+".join(str(row[1]) for row in group))
+        for key, group in groupby(lopsided, lambda row: row[0])
     ]
     assert rows(ordered_concat(table, ["k"], "t", ["place"], "+", split=split)) == expected
 
@@ -151,7 +165,9 @@ def test_concatenation_is_ordered(frame, lopsided, many_partitions, split):
 def test_too_many_heavy_keys_split_every_group(frame, monkeypatch, listable, split_keys):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", listable)
     table = frame("k int", (1,), (1,), (2,), (2,), (3,))
-    marked = skew.HeavyKeys.among(table, "k", 1).apart(table, lambda r, s: r.withColumn("s", F.lit(s)))
+    marked = skew.HeavyKeys.among(table, "k", 1).apart(
+        table, lambda r, s: r.withColumn("s", F.lit(s))
+    )
     assert rows(marked) == [(key, key in split_keys) for key in (1, 1, 2, 2, 3)]
 
 
@@ -165,6 +181,8 @@ def test_dependents_equal_a_breadth_first_search_on_a_long_chain(frame, monkeypa
         for child in [n for n, named in links.items() if parent in named and n not in depths]:
             depths[child] = depths[parent] + 1
             queue.append(child)
-    table = frame("row_id bigint, up bigint, side bigint", *[(n, *named) for n, named in links.items()])
+    table = frame(
+        "row_id bigint, up bigint, side bigint", *[(n, *named) for n, named in links.items()]
+    )
     found = graph.dependents(table, table.where("row_id = 0"), ["up", "side"], "up")
     assert rows(found, "row_id", "depth") == sorted(depths.items())

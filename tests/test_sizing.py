@@ -15,7 +15,11 @@ from tests.tables import write_tables
 def notes():
     chance = random.Random(4)
     lines = [
-        {"debt_code": chance.randrange(90_000), "operator": f"op{n % 700}", "text": "\U0001f600" * (n % 90)}
+        {
+            "debt_code": chance.randrange(90_000),
+            "operator": f"op{n % 700}",
+            "text": "\U0001f600" * (n % 90),
+        }
         for n in range(120_000)
     ]
     return [*lines, {"operator": "OP1"}, {"client_code": " b"}]
@@ -29,7 +33,14 @@ def data(spark, notes, tmp_path_factory):
 def test_distinct_counts_are_within_five_percent(spark, data, notes):
     debts = len({line.get("debt_code") for line in notes}) - 1
     assert rows(approx_key_profile(spark, data)) == [
-        ("legacy_notes", "A", 120_001, 1, pytest.approx(debts, rel=0.05), pytest.approx(700, rel=0.05)),
+        (
+            "legacy_notes",
+            "A",
+            120_001,
+            1,
+            pytest.approx(debts, rel=0.05),
+            pytest.approx(700, rel=0.05),
+        ),
         ("legacy_notes", "B", 1, 1, 0, 0),
     ]
 

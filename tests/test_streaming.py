@@ -38,7 +38,9 @@ def in_parts(spark, rough_data, tmp_path):
 
 
 def test_control_totals(in_parts, rough_data):
-    totals = in_parts(control_totals.stream_control_totals, "legacy_payments", control_totals.TOTALS)
+    totals = in_parts(
+        control_totals.stream_control_totals, "legacy_payments", control_totals.TOTALS
+    )
     assert_matches_sql(totals, sql.PAYMENT_TOTALS, rough_data)
 
 
@@ -51,8 +53,12 @@ def test_note_histories(spark, in_parts, rough_data, tmp_path):
 
 @pytest.mark.parametrize("compact_after", [1, 16])
 def test_correspondence(in_parts, rough_data, monkeypatch, compact_after):
-    monkeypatch.setattr(correspondence, "MergedTable", partial(MergedTable, compact_after=compact_after))
-    found = in_parts(correspondence.stream_new_correspondence, "legacy_activity", correspondence.TIMELINE)
+    monkeypatch.setattr(
+        correspondence, "MergedTable", partial(MergedTable, compact_after=compact_after)
+    )
+    found = in_parts(
+        correspondence.stream_new_correspondence, "legacy_activity", correspondence.TIMELINE
+    )
     assert_matches_sql(found, sql.NEW_CORRESPONDENCE, rough_data)
 
 
@@ -69,7 +75,9 @@ RULES = column_rules("PAYMENTS", ("Debt", "debt_code", "bigint"))
 
 
 def test_each_loose_file_is_staged_exactly_once(spark, tmp_path):
-    data, out, drop = write_tables(tmp_path, mapping_rules=RULES), tmp_path / "out", tmp_path / "drop"
+    data, out, drop = write_tables(
+        tmp_path, mapping_rules=RULES
+    ), tmp_path / "out", tmp_path / "drop"
     drop.mkdir()
     for name, content in EARLY.items():
         (drop / name).write_bytes(content)

@@ -1,4 +1,4 @@
-"""Jobs that change the target: what they leave stored, and that a second run finds nothing to do."""
+"""Jobs that change the target: what they leave stored, and that a second run does nothing."""
 
 import pytest
 
@@ -61,8 +61,12 @@ def test_a_rollback_spares_shared_contacts_and_leaves_nothing_dangling(spark, tm
     keys = [("account_contact", "contact_id", "contact"), ("entry", "parent_id", "entry")]
     data = write_tables(
         tmp_path,
-        target_rows=[{"row_id": n, "table_name": name, **row} for n, (name, row) in enumerate(target, 1)],
-        mapping_rules=[dict(zip(("scope", "code", "label"), key), domain="foreign_key") for key in keys],
+        target_rows=[
+            {"row_id": n, "table_name": name, **row} for n, (name, row) in enumerate(target, 1)
+        ],
+        mapping_rules=[
+            dict(zip(("scope", "code", "label"), key), domain="foreign_key") for key in keys
+        ],
     )
     out = tmp_path / "out"
     assert rows(rollback_load(spark, data, out), "row_id", "reason", "depth") == [
@@ -77,6 +81,9 @@ def test_a_rollback_spares_shared_contacts_and_leaves_nothing_dangling(spark, tm
 
 
 def test_a_second_sweep_of_stranded_complaints_finds_none(spark, rough_data, tmp_path):
-    swept = {row_id for (row_id,) in rows(sweep_stranded_complaints(spark, rough_data, tmp_path), "row_id")}
+    swept = {
+        row_id
+        for (row_id,) in rows(sweep_stranded_complaints(spark, rough_data, tmp_path), "row_id")
+    }
     assert set(stored(spark, rough_data, tmp_path)) == set(stored(spark, rough_data)) - swept
     assert sweep_stranded_complaints(spark, rough_data, tmp_path).isEmpty()

@@ -22,7 +22,9 @@ def frame(spark):
 def test_replacing_a_slice_spares_the_others(spark, frame, tmp_path, partitioned):
     warehouse = Warehouse(spark, tmp_path)
     first = frame((1, "a"), (2, "b/1"), (3, "007"), (4, None))
-    before = warehouse.publish("t", first, "client", ["a", "b/1", "007", None], partitioned=partitioned)
+    before = warehouse.publish(
+        "t", first, "client", ["a", "b/1", "007", None], partitioned=partitioned
+    )
     warehouse.publish("t", frame((5, "a")), "client", ["a", "b/1"], partitioned=partitioned)
     assert rows(Warehouse(spark, tmp_path).read("t")) == [(3, "007"), (4, None), (5, "a")]
     assert before.count() == 4
