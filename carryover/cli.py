@@ -42,6 +42,7 @@ _OPTIONS = {
     "limit": ("--limit", {"type": int, "help": "bytes that a row may have"}),
     "table": ("--table", {"help": "a published table"}),
     "url": ("--url", {"help": "JDBC URL of the database"}),
+    "split_on": ("--split-on", {"help": "an integer column by which to share the read"}),
     "database_table": ("--database-table", {"help": "the table in the database"}),
 }
 

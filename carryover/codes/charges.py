@@ -16,12 +16,12 @@ from carryover.operators.aggregate import zero_filled
 from carryover.operators.reshape import amount_codes, unpivot_amounts
 from carryover.runtime import collect_bookkeeping, local_frame
 from carryover.settings import DEFAULTS, Settings
+from carryover.sources.layouts import CHARGE_PREFIX
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-CHARGE_PREFIX = "chg_"
 DEFAULT_MASTER_COST = "Default Master Cost"
 
 _REVIEW = """cost_code string, undecided boolean, uncatalogued boolean, no_column boolean,

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from carryover.codes.codebook import Codebook
 from carryover.codes.users import rewrite_operators
 from carryover.errors import MappingError, ReconciliationError
-from carryover.functions.literals import sql_literal
+from carryover.functions.literals import is_among, sql_literal
 from carryover.functions.text import clean_text, clean_text_sql, match_key, normalize_label, quoted
 from carryover.operators.conform import union_all
 from carryover.operators.joins import lookup
-from carryover.runtime import concurrently
+from carryover.runtime import concurrently, together
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
 
@@ -145,13 +145,10 @@ def code_decisions(source: Source, columns: Sequence[CodedColumn] = CODED_COLUMN
     )
 
 
-def require_fallback_labels(codes: Codebook) -> None:
-    """Refuse to rewrite codes to a fallback that the new system does not have."""
+def missing_fallbacks(codes: Codebook) -> dict[str, str]:
+    """The fallback labels, by domain, that the new system does not have."""
     fallbacks = {**BLANK_FALLBACKS, **UNMAPPED_FALLBACKS}.items()
-    if missing := {
-        name: text for name, text in fallbacks if text.upper() not in codes.by_text(name)
-    }:
-        raise MappingError(f"fallback labels missing from their lookups: {missing}")
+    return {name: text for name, text in fallbacks if text.upper() not in codes.by_text(name)}
 
 
 def publish_canonical_staging(
@@ -192,13 +189,19 @@ def canonicalize_codes(
     """Rewrite the codes of all domains in staging and report every decision.
 
     The table ``code_decision`` has the same report per staged table, unresolved codes included.
+    Nothing is rewritten if a code would fall back to a label that the new system lacks.
     """
     source, warehouse = Source(spark, data_dir).with_custom_fields(), Warehouse(spark, output_dir)
-    require_fallback_labels(source.codes)
-    publish_canonical_staging(source, warehouse)
+    decisions, missing = code_decisions(source), missing_fallbacks(source.codes)
+    if not decisions.where("outcome = 'fallback'").where(is_among("domain", missing)).isEmpty():
+        raise MappingError(f"fallback labels missing from their lookups: {missing}")
+    report, _ = together(
+        spark,
+        lambda: warehouse.publish("code_decision", decisions),
+        lambda: publish_canonical_staging(source, warehouse),
+    )
     return (
-        warehouse.publish("code_decision", code_decisions(source))
-        .fillna("", ["old_value"])
+        report.fillna("", ["old_value"])
         .groupBy("domain", "old_value", "new_value", "outcome")
         .agg(F.sum("cells").alias("cells"))
     )

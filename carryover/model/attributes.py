@@ -62,6 +62,9 @@ def attribute_groups(build: Build) -> list[Output]:
 
 def attribute_values(build: Build) -> list[Output]:
     """A typed value per account row and rule whose custom field is filled."""
+    rows = build.migrated_accounts()
+    if "debt_info" not in rows.columns:
+        return []
     catalog = build.codes.by_parent_and_text("attribute")
     served = [
         (upper(rule.code), group.label_id, attribute.label_id)
@@ -71,7 +74,6 @@ def attribute_values(build: Build) -> list[Output]:
     rules = local_frame(
         build.source.spark, served, "field string, group_id long, attribute_id long"
     )
-    rows = replace(build, source=build.source.with_custom_fields()).migrated_accounts()
     filled = unpivot_attributes(unpack(rows.select(*OWNER, "debt_info"), "debt_info"), OWNER)
     values = filled.withColumn("field", F.upper("field")).join(F.broadcast(rules), "field")
     return [Output("attribute_value", values.drop("field"))]
@@ -89,7 +91,8 @@ def build_attribute_values(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the custom fields of retained accounts as attribute values."""
-    build = single_load(spark, data_dir, output_dir, settings).run(attribute_values)
+    build = single_load(spark, data_dir, output_dir, settings)
+    build = replace(build, source=build.source.with_custom_fields()).run(attribute_values)
     return build.table("attribute_value").select(
         "debt_code", "group_id", "attribute_id", "value_string", "value_int", "value_decimal",
         "value_time",

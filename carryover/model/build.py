@@ -11,7 +11,7 @@ which in a full migration is all of them; a step that is run on its own leaves t
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -133,12 +133,23 @@ class Build:
         return self.warehouse.read(name).where(is_among("load_id", self.load_ids))
 
     def link(
-        self, rows: DataFrame, parent: str, on: Sequence[str], where: str = "true"
+        self,
+        rows: DataFrame,
+        parent: str,
+        on: Sequence[str],
+        where: str = "true",
+        derived: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """Add ``<parent>_id``: the lowest among that table's rows with the same legacy key."""
+        """Add ``<parent>_id``: the lowest among that table's rows with the same legacy key.
+
+        ``derived`` names further parts of the key, which are worked out on both sides.
+        """
         if not self.has(parent):
             return _without(rows, f"{parent}_id")
-        return resolve_keys(rows, self.table(parent).where(where), on, f"{parent}_id")
+        derived = dict(derived or {})
+        parents = self.table(parent).where(where).withColumns(derived)
+        linked = resolve_keys(rows.withColumns(derived), parents, [*derived, *on], f"{parent}_id")
+        return linked.drop(*derived)
 
     def next_id(self, table: str) -> int:
         """The first id that no row of a table has, in any load."""

@@ -120,15 +120,10 @@ def payments(build: Build) -> list[Output]:
         "user_id",
         clean_reference("invoice_ref").alias("invoice_ref"),
     )
-    number = {"_number": F.upper("transaction_no")}
-    linked = resolve_keys(
-        merge_duplicates(shaped).withColumns(number),
-        build.table("bank_transaction").withColumns(number),
-        ["_number", "load_id"],
-        "bank_transaction_id",
-    )
+    number = {"number": F.upper("transaction_no")}
+    linked = build.link(merge_duplicates(shaped), "bank_transaction", ["load_id"], derived=number)
     return [
-        Output("payment", build.number(linked.drop("_number"), "payment", ["debt_code", "zid"]))
+        Output("payment", build.number(linked, "payment", ["debt_code", "zid"]))
     ]
 
 
@@ -261,7 +256,7 @@ def build_allocations(
 ) -> DataFrame:
     """Publish the ledger, and show how each payment is split over it."""
     build = single_load(spark, data_dir, output_dir, settings)
-    build.run([bank_transactions, principals], [payments, costs], allocations)
+    build.run([principals, payments, costs], allocations)
     return build.table("allocation").select("debt_code", "zid", "type_id", "amount", "allocated_to")
 
 
@@ -270,7 +265,7 @@ def recalculate_account_totals(
 ) -> DataFrame:
     """Publish accounts with their ledger, and every account's totals as that ledger gives them."""
     build = single_load(spark, data_dir, output_dir, settings)
-    build.run(accounts, [bank_transactions, principals], [payments, costs], allocations)
+    build.run(accounts, [principals, payments, costs], allocations)
     return build.run(account_totals).table("account_total").select(
         "account_id", "debt_code", "total_principal", "total_cost", "total_payment",
         "total_overpayment", "balance", "stated_principal", "stated_payment",

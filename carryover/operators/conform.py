@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from carryover.functions.dates import parse_mixed_date
 from carryover.functions.numbers import parse_integer, parse_money
@@ -23,7 +23,13 @@ _PARSERS = {
     "timestamp": parse_mixed_date,
 }
 _ISSUES = {"bigint": "bad_number", "decimal": "bad_number", "timestamp": "bad_date"}
-_KINDS = {"long": "bigint", "decimal": "decimal", "timestamp_ntz": "timestamp"}
+_KINDS = {
+    "integer": "bigint",
+    "long": "bigint",
+    "decimal": "decimal",
+    "date": "timestamp",
+    "timestamp_ntz": "timestamp",
+}
 
 
 @dataclass(frozen=True)
@@ -108,14 +114,17 @@ def conform_columns(rows: DataFrame, layout: StructType) -> DataFrame:
     Text found where the layout has a number or a time is parsed by the staging rules.
     """
     found = dict(rows.dtypes)
-    missing = [field for field in layout if field.name not in found]
-    parsed = {
-        field.name: _PARSERS[_KINDS[field.dataType.typeName()]](quoted(field.name))
-        for field in layout
-        if found.get(field.name) == "string" and field.dataType.typeName() in _KINDS
-    }
-    nulls = {field.name: F.lit(None).cast(field.dataType) for field in missing}
-    return rows.withColumns({**parsed, **nulls}).to(layout)
+
+    def conformed(field: StructField) -> Column | str:
+        name, kind = quoted(field.name), _KINDS.get(field.dataType.typeName())
+        if found.get(field.name) == field.dataType.simpleString():
+            return name
+        value = F.col(name) if field.name in found else F.lit(None)
+        if kind and found.get(field.name) == "string":
+            value = _PARSERS[kind](name)
+        return value.try_cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(conformed, layout))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

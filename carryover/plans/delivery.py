@@ -8,6 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carryover.codes.domains import CODED_TABLES
 from carryover.functions.literals import is_among
 from carryover.functions.numbers import MONEY_TOTAL
 from carryover.model import catalog
@@ -17,18 +18,19 @@ from carryover.plans.archive import archive_published
 from carryover.plans.gates import SUCCESS, judge_clients
 from carryover.plans.loads import LoadRegister, Request
 from carryover.plans.run import DISTINCT_PAYMENTS, Figure, Run
-from carryover.plans.staging import stage_files, staged_source
+from carryover.plans.staging import stage_files
 from carryover.runtime import collect_bookkeeping, together
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.extracts import KEYWORDS, Extracts, staging_table
 from carryover.sources.source import Source
+from carryover.sources.staged_files import FURTHER_KEYWORDS, StagedFiles
 from carryover.sources.warehouse import Warehouse
 
 FIGURES = {
     "accounts": Figure("account"),
     "total_debt": Figure("account", value="total_principal", kind=MONEY_TOTAL),
     "payments": DISTINCT_PAYMENTS,
-    "note_entries": Figure("entry"),
+    "note_entries": Figure("entry", "entry_kind LIKE 'note%'"),
     "costs": Figure("cost"),
 }
 
@@ -53,8 +55,11 @@ def run_migration(
     """Take dropped files through staging, the gates, the target tables, archive and report.
 
     Lookups and rules come from ``data_dir``, and so do the files unless a ``drop_folder`` is
-    given. A delivery is known by its content: running it again adds nothing, while changed files
-    open a new load. With ``load_ids``, only those loads are resumed, with their own settings.
+    given. Accounts, payments, note entries and costs are always built, and the whole model if the
+    rules declare further extracts.
+
+    A delivery is known by its content: running it again adds nothing, while changed files open a
+    new load. With ``load_ids``, only those loads are resumed, with their own settings.
     """
     started = time.monotonic()
     warehouse = Warehouse(spark, output_dir)
@@ -68,12 +73,16 @@ def run_migration(
     if clients is not None:
         extracts = extracts.where(is_among("client_code", clients))
     deliveries, failed = _stage(extracts, warehouse)
-    source = staged_source(source, warehouse, deliveries)
+    whole_model = not FURTHER_KEYWORDS.isdisjoint(extracts.rules)
+    source = StagedFiles(warehouse, deliveries).as_source(source, further=whole_model)
 
     statuses = judge_clients(source, settings, deliveries, failed)
     request = Request.of(run_migration, source, settings, drop_folder)
     run = Run.open(source, register, request, statuses, deliveries, load_ids)
-    run.migrate(catalog.delivery_steps(settings), ["accounts", "payments"])
+    if whole_model:
+        run.migrate(catalog.all_steps(settings), CODED_TABLES)
+    else:
+        run.migrate(catalog.delivery_steps(settings), ["accounts", "payments"])
     together(spark, lambda: _archive(run, extracts.rules), lambda: _report(run, started))
     run.complete()
     return run.summary(FIGURES)

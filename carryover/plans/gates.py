@@ -7,6 +7,7 @@ from collections.abc import Collection
 
 from carryover.codes.charges import undecided_charges
 from carryover.codes.clients import resolve_clients
+from carryover.codes.domains import missing_fallbacks
 from carryover.codes.review import mapping_problems
 from carryover.errors import MappingError
 from carryover.runtime import collect_bookkeeping, concurrently
@@ -30,7 +31,8 @@ def judge_clients(
 ) -> dict[str, str]:
     """The status of the given clients, or of all that have accounts: the first gate each fails.
 
-    A fatal mapping rule concerns no one client. It is logged, or raised under ``strict``.
+    A fatal rule or a missing fallback label concerns no one client. It is logged, or raised under
+    ``settings.strict``.
     """
     stated = source.staged("accounts", "client_code", "client_group")
     checks = {
@@ -41,11 +43,12 @@ def judge_clients(
     found, undecided, fatal = concurrently(
         source.spark, lambda what: collect_bookkeeping(checks[what], what), checks
     )
-    for problem in fatal:
-        message = f"operator rule {problem.rule_id} for {problem.code}: {problem.problem}"
-        if settings.strict:
-            raise MappingError(message)
-        log.error(message)
+    problems = [f"operator rule {rule.rule_id} for {rule.code}: {rule.problem}" for rule in fatal]
+    problems += [f"no label {text!r}" for text in missing_fallbacks(source.codes).values()]
+    if problems and settings.strict:
+        raise MappingError("; ".join(problems))
+    for problem in problems:
+        log.error(problem)
     resolved = {row.client_code for row in found if row.resolved}
     stopped = {row.client_code for row in undecided}
 

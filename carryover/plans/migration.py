@@ -77,7 +77,7 @@ def migrate_full_model(
     Returns a row per migrated client and table that has rows, with the count and the total of
     the table's amounts, and one row without a table for each client that was stopped.
     """
-    source = Source(spark, data_dir)
+    source = Source(spark, data_dir).with_custom_fields()
     statuses = judge_clients(source, settings, clients)
     run = _open(migrate_full_model, source, output_dir, settings, statuses)
     warehouse = run.build.warehouse

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -10,18 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carryover.codes.charges import CHARGE_PREFIX
-from carryover.errors import MappingError, ReconciliationError
+from carryover.errors import ReconciliationError
 from carryover.functions.literals import is_among
 from carryover.functions.numbers import MONEY, money_total
-from carryover.functions.text import quoted
 from carryover.operators.conform import conform_columns, union_all
 from carryover.operators.joins import one_per_key
 from carryover.operators.ordering import running_total
-from carryover.operators.reshape import amount_codes
-from carryover.runtime import collect_bookkeeping, local_frame, together
+from carryover.runtime import collect_bookkeeping, together
 from carryover.scratch import discarding_intermediates, materialize
-from carryover.sources import layouts
 from carryover.sources.extracts import (
     KEYWORDS,
     Extracts,
@@ -30,6 +26,7 @@ from carryover.sources.extracts import (
     summarize_issues,
 )
 from carryover.sources.source import Source
+from carryover.sources.staged_files import with_client
 from carryover.sources.warehouse import Warehouse, Write
 
 STAGING_REPORT = "staging_report"
@@ -37,11 +34,6 @@ STAGING_REPORT = "staging_report"
 _TABLE = ["client_code", "keyword"]
 
 
-def _with_client(staged: DataFrame) -> DataFrame:
-    """A file name can give an empty client, which a partition folder turns into null."""
-    return staged.fillna("", ["client_code"])
-
-
 @discarding_intermediates()
 def stage_files(
     extracts: Extracts, warehouse: Warehouse, keywords: Sequence[str] | None = None
@@ -53,9 +45,7 @@ def stage_files(
     too, so that one new delivery can mend everything. All of it appears at once, and only after
     the rows found in staging were seen to equal those read.
     """
-    spark, keywords = warehouse.spark, list(keywords or extracts.rules)
-    if not keywords:
-        raise MappingError("no column rules are declared, so no file can be staged")
+    spark, keywords = warehouse.spark, list(keywords or extracts.rules or KEYWORDS.values())
 
     def stage(keyword: str) -> Write:
         files = extracts.where(is_among("keyword", [keyword])).grouped_by("client_code")
@@ -78,7 +68,7 @@ def stage_files(
         for keyword, write in zip(keywords, typed)
     ]
     issues = union_all(
-        extracts.coercion_issues(keyword, _with_client(warehouse.read_back(write)))
+        extracts.coercion_issues(keyword, with_client(warehouse.read_back(write)))
         for keyword, write in zip(keywords, typed)
     )
     reports = {
@@ -99,7 +89,7 @@ def stage_files(
 
 def _staging_report(inventory: DataFrame, staged: Sequence[DataFrame]) -> DataFrame:
     keys = StructType.fromDDL("client_code string, keyword string, debt_code bigint")
-    written = union_all(conform_columns(_with_client(rows), keys) for rows in staged)
+    written = union_all(conform_columns(with_client(rows), keys) for rows in staged)
     counted = written.groupBy(*_TABLE).agg(
         F.count("*").alias("rows_written"),
         F.count_if(F.isnull("debt_code")).alias("rows_without_debt"),
@@ -115,29 +105,6 @@ def _staging_report(inventory: DataFrame, staged: Sequence[DataFrame]) -> DataFr
     )
 
 
-def staged_source(source: Source, warehouse: Warehouse, clients: Collection[str]) -> Source:
-    """A source that reads some clients' staged files, in which no debt spans two clients."""
-
-    def staged(table: str, layout: str) -> DataFrame:
-        name = staging_table(KEYWORDS[table])
-        if not warehouse.has(name):
-            return local_frame(source.spark, [], layout)
-        rows = _with_client(warehouse.read(name)).where(is_among("client_code", clients))
-        rows = rows.withColumn("line_no", F.struct("sequence_no", "file_name", "record_no"))
-        charges = [f"{quoted(name)} {MONEY}" for name in amount_codes(rows, CHARGE_PREFIX).values()]
-        return conform_columns(rows, StructType.fromDDL(", ".join([layout, *charges])))
-
-    place_in_delivery = "line_no struct<sequence_no int, file_name string, record_no bigint>"
-    wanted = {
-        "accounts": layouts.ACCOUNTS,
-        "payments": layouts.PAYMENTS,
-        "notes": layouts.NOTES.replace("line_no bigint", place_in_delivery),
-        "costs": "debt_code bigint, client_code string",
-    }
-    tables = {table: staged(table, layout) for table, layout in wanted.items()}
-    return source.with_staging(tables, debt_key=("debt_code", "client_code"))
-
-
 def stage_extracts(
     spark: SparkSession,
     data_dir: str,
@@ -156,10 +123,10 @@ def restage_payments(
     source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
     extracts, table = source.extracts(drop_folder), staging_table(KEYWORDS["payments"])
     layout = StructType.fromDDL(f"client_code string, payment_amount {MONEY}")
-    before = _with_client(warehouse.read(table))
+    before = with_client(warehouse.read(table))
     stage_files(extracts, warehouse, [KEYWORDS["payments"]])
     after = union_all(
-        conform_columns(_with_client(warehouse.read_back(write)), layout)
+        conform_columns(with_client(warehouse.read_back(write)), layout)
         for write in warehouse.writes(table)
     )
     marks = [

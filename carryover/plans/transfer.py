@@ -11,11 +11,16 @@ from carryover.sources.warehouse import Warehouse
 
 
 def import_table(
-    spark: SparkSession, data_dir: str, table: str, url: str, database_table: str
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    url: str,
+    database_table: str,
+    split_on: str | None = None,
 ) -> DataFrame:
     """Save a database table or query, such as the lookups, as a new input table."""
     source = Source(spark, data_dir)
-    read_table(spark, Database(url), database_table).write.parquet(source.path(table))
+    read_table(spark, Database(url), database_table, split_on).write.parquet(source.path(table))
     return source.stored(table)
 
 

@@ -98,7 +98,9 @@ MAPPING_RULES = """
     rule_id bigint, domain string, scope string, code string, label string, kind string, width int
 """
 
-# legacy_costs has no entry: its charge columns are whatever the table holds.
+# legacy_costs has no declared layout: its charges are whatever columns have this prefix.
+CHARGE_PREFIX = "chg_"
+
 BY_TABLE = {
     "extract_files": FILES,
     "legacy_accounts": ACCOUNTS,

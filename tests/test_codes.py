@@ -44,8 +44,10 @@ def test_rewritten_staging_holds_the_decisions_and_is_a_fixed_point(spark, rough
 
 
 def test_a_missing_fallback_label_is_refused(spark, tmp_path):
+    data = write_tables(tmp_path, legacy_parties=[{"origin": "RELATED", "type_code": "zzz"}])
     with pytest.raises(MappingError, match="Secondary Contact"):
-        domains.canonicalize_codes(spark, write_tables(tmp_path))
+        domains.canonicalize_codes(spark, data, tmp_path / "out")
+    assert Warehouse(spark, tmp_path / "out").tables() == []
 
 
 def test_an_operator_alias_beats_a_user_name(spark, tmp_path):
