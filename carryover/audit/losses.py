@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carryover.operators.aggregate import weighted_counts
 from carryover.operators.conform import union_all
-from carryover.operators.joins import flag_matching, one_per_key
+from carryover.operators.joins import flag_matching
 from carryover.operators.reshape import LIST_SEPARATOR
 from carryover.sources.layouts import STAGED_TABLES
 from carryover.sources.source import Source
@@ -64,17 +64,12 @@ def find_misfiled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source, key = Source(spark, data_dir), ["client_code", "debt_code"]
     accounts = source.staged("accounts", *key)
-    rows = union_all(
-        source.staged(table, *key).withColumn("table_name", F.lit(f"legacy_{table}"))
-        for table in STAGED_TABLES
-        if table != "accounts"
-    )
-    debts = one_per_key(rows, rows.columns, F.count("*").alias("n"))
+    debts = union_all(source.counted(table, *key) for table in STAGED_TABLES if table != "accounts")
     placed = flag_matching(flag_matching(debts, accounts, key, "own"), accounts, key[1:], "known")
     fates = {
         "staged_rows": "true", "misfiled_rows": "known AND NOT own", "orphan_rows": "NOT known"
     }
-    return placed.groupBy("client_code", "table_name").agg(*weighted_counts("n", fates))
+    return placed.groupBy("client_code", "table_name").agg(*weighted_counts("row_count", fates))
 
 
 def check_file_sequences(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.codes.codebook import Codebook, Label, first_by, upper
+from carryover.operators.aggregate import weighted_counts
 from carryover.operators.conform import union_all
 from carryover.operators.joins import lookup
 from carryover.runtime import local_frame
@@ -55,12 +56,12 @@ def rewrite_operators(rows: DataFrame, codes: Codebook) -> DataFrame:
 
 def operator_inventory(source: Source) -> DataFrame:
     """The ``row_count`` of each upper-cased ``operator`` per ``source_table``."""
-    cells = union_all(
-        source.staged(table, "operator").selectExpr(f"'legacy_{table}' source_table", "operator")
-        for table in OPERATOR_TABLES
+    return (
+        union_all(source.counted(table, "operator") for table in OPERATOR_TABLES)
+        .groupBy(F.col("table_name").alias("source_table"), F.upper("operator").alias("operator"))
+        .agg(*weighted_counts("row_count", {"row_count": "operator IS NOT NULL"}))
+        .where("row_count > 0")
     )
-    by_code = cells.groupBy("source_table", F.upper("operator").alias("operator"))
-    return by_code.agg(F.count("operator").alias("row_count")).where("row_count > 0")
 
 
 def operator_findings(codes: Codebook) -> list[tuple]:

@@ -20,6 +20,8 @@ from carryover.sources.source import Source
 from carryover.sources.target import Target
 from carryover.sources.warehouse import Warehouse
 
+_ACCOUNT_CODES = ("ma_status", "worktype", "reason_closed", "operator")
+
 
 def _account_order() -> list[Column]:
     return [
@@ -33,19 +35,13 @@ def accounts(build: Build) -> list[Output]:
     """One account per kept row, and the crosswalk from each debt to its first account.
 
     An account keeps its legacy result and status lists, from which later steps take their rows.
+    Codes are resolved after numbering, which passes over its input twice.
     """
     codes, settings = build.codes, build.settings
-    rows = codes.resolve(build.kept_accounts(), "ma_status", "account_status", "status_id")
-    rows = codes.look_up(rows, "worktype", "product", "product_id")
-    rows = with_label_id(rows, codes, "reason_closed", "closure_reason", "closure_reason_id")
-    shaped = with_user(rows, codes, settings).selectExpr(
+    carried = build.kept_accounts().selectExpr(
         *DEBT,
         "client_code",
         "account_no",
-        f"coalesce(status_id, {settings.creation_status_id}) AS status_id",
-        "product_id",
-        "closure_reason_id",
-        "user_id AS manager_id",
         "debit_amts AS total_principal",
         "paid_amts AS total_payment",
         "date_time_entered AS date_of_debt",
@@ -56,11 +52,22 @@ def accounts(build: Build) -> list[Output]:
         "result_date",
         "status_history",
         "status_times",
+        *_ACCOUNT_CODES,
+    )
+    numbered = build.number(carried, "account", _account_order())
+    rows = codes.resolve(numbered, "ma_status", "account_status", "status_id")
+    rows = codes.look_up(rows, "worktype", "product", "product_id")
+    rows = with_label_id(rows, codes, "reason_closed", "closure_reason", "closure_reason_id")
+    resolved = with_user(rows, codes, settings).selectExpr(
+        *[name for name in numbered.columns if name not in _ACCOUNT_CODES],
+        f"coalesce(status_id, {settings.creation_status_id}) AS status_id",
+        "product_id",
+        "closure_reason_id",
+        "user_id AS manager_id",
     )
-    numbered = build.number(shaped, "account", _account_order())
     by_debt = numbered.where("debt_code IS NOT NULL").groupBy(*DEBT)
     crosswalk = by_debt.agg(F.min("account_id").alias("account_id"))
-    return [Output("account", numbered), Output("debt_crosswalk", crosswalk)]
+    return [Output("account", resolved), Output("debt_crosswalk", crosswalk)]
 
 
 def workflow_lines(build: Build) -> list[Output]:

@@ -55,6 +55,16 @@ class Source:
             return clean_columns(rows.selectExpr(*columns), layouts.UPPER_CASE_COLUMNS)
         return self._staged.setdefault(table, clean_columns(rows, layouts.UPPER_CASE_COLUMNS))
 
+    def counted(self, table: str, *columns: str) -> DataFrame:
+        """Some cleaned columns of a stored table, each row standing for ``row_count`` rows.
+
+        Counting comes first, so a spelling is cleaned once rather than once per row. Spellings
+        that cleaning makes equal remain separate rows.
+        """
+        counts = self.declared(f"legacy_{table}").groupBy(*columns).count()
+        cleaned = clean_columns(counts, layouts.UPPER_CASE_COLUMNS)
+        return cleaned.selectExpr(f"'legacy_{table}' AS table_name", *columns, "count AS row_count")
+
     def events(self, origin: str) -> DataFrame:
         """The activity of one origin, with its details as cleaned columns."""
         rows = self.staged("activity").where(F.col("origin") == origin)
