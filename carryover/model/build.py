@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.codes.codebook import Codebook
@@ -31,7 +31,6 @@ from carryover.sources.warehouse import Warehouse, Write
 
 log = logging.getLogger(__name__)
 
-ALL_CLIENTS = "*"
 ACTIVE = 1
 PROGRESS = "load_progress"
 
@@ -46,7 +45,8 @@ class Load:
 
     load_id: int
     session_id: int
-    client_code: str | None = ALL_CLIENTS
+    client_code: str | None = None
+    for_all_clients: bool = False
 
 
 @dataclass(frozen=True)
@@ -104,10 +104,9 @@ class Build:
 
     def with_load(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of clients that have a load, and add its ``load_id``."""
-        if [load.client_code for load in self.loads] == [ALL_CLIENTS]:
+        if self.loads and self.loads[0].for_all_clients:
             return rows.selectExpr("*", f"{self.loads[0].load_id}L AS load_id")
-        loads = self._load_table.selectExpr("client_code AS _client", "load_id")
-        return rows.join(loads, F.expr("client_code <=> _client")).drop("_client")
+        return rows.join(self._load_table, F.expr("client_code <=> _client")).drop("_client")
 
     def kept_accounts(self) -> DataFrame:
         """The account rows that retention keeps, repeats and those without a debt included."""
@@ -126,7 +125,7 @@ class Build:
 
     def has(self, table: str) -> bool:
         """Whether these loads have built a table."""
-        return bool(self.loads) and all(self.warehouse.has(table, n) for n in self.load_ids)
+        return bool(self.loads) and self.warehouse.slices(table).issuperset(self.load_ids)
 
     def table(self, name: str) -> DataFrame:
         """The loads' published rows of a table."""
@@ -165,7 +164,10 @@ class Build:
 
     def number_by_account(self, rows: DataFrame, table: str) -> DataFrame:
         """Number at most one row per account in order, with gaps but without a shuffle."""
-        offset = self.next_id(table) - self.first_id
+        if not self.has("account"):
+            return _without(rows, f"{table}_id")
+        lowest = self.table("account").agg(F.min("account_id")).first()[0]
+        offset = self.next_id(table) - (lowest or 0)
         return rows.selectExpr(f"account_id + {offset} AS {table}_id", "*")
 
     def run(self, *waves: Step | Sequence[Step]) -> Build:
@@ -187,7 +189,7 @@ class Build:
             concurrently(self.source.spark, run_step, [wave] if callable(wave) else wave)
         return self
 
-    def progress(self) -> list:
+    def progress(self) -> list[Row]:
         """The ``load_id``, ``step`` and ``run_no`` of every step that these loads have finished."""
         if not self.warehouse.has(PROGRESS):
             return []
@@ -227,9 +229,7 @@ class Build:
     def _load_table(self) -> DataFrame:
         """Broadcast, since the loads are a bounded list that is already in memory."""
         rows = [(load.load_id, load.client_code) for load in self.loads]
-        return F.broadcast(
-            local_frame(self.source.spark, rows, "load_id bigint, client_code string")
-        )
+        return F.broadcast(local_frame(self.source.spark, rows, "load_id bigint, _client string"))
 
 
 def _without(rows: DataFrame, id_column: str) -> DataFrame:
@@ -240,5 +240,5 @@ def single_load(
     spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings
 ) -> Build:
     """A build that puts every client's rows under the one load named in the settings."""
-    load = Load(settings.load_id, settings.session_id)
+    load = Load(settings.load_id, settings.session_id, for_all_clients=True)
     return Build(Source(spark, data_dir), Warehouse(spark, output_dir), [load], settings)

@@ -37,8 +37,13 @@ def with_record_id(notes: DataFrame) -> DataFrame:
     return pieces.withColumns(numbers).drop("_pieces")
 
 
-def _marked_lines(notes: DataFrame, debt: Sequence[str], split: bool) -> DataFrame:
-    """Give each line its note's date, operator and number, and tell what the line starts."""
+def _marked_lines(
+    notes: DataFrame, debt: Sequence[str], split: bool, numbered: bool = False
+) -> DataFrame:
+    """Give each line its note's date and operator, and tell what the line starts.
+
+    Only if ``numbered`` is the note's ``note_no`` sure to be there.
+    """
     lines = with_record_id(notes).selectExpr(
         *debt,
         *_LINE_ORDER,
@@ -46,7 +51,7 @@ def _marked_lines(notes: DataFrame, debt: Sequence[str], split: bool) -> DataFra
         "coalesce(operator, '') AS operator",
         "coalesce(text, '') AS text",
     )
-    return _mark_across_tasks(lines, debt) if split else _mark_within_task(lines, debt)
+    return _mark_across_tasks(lines, debt, numbered) if split else _mark_within_task(lines, debt)
 
 
 def _mark_within_task(lines: DataFrame, debt: Sequence[str]) -> DataFrame:
@@ -77,22 +82,23 @@ def _mark_within_task(lines: DataFrame, debt: Sequence[str]) -> DataFrame:
     return marked.withColumn("note_no", F.sum(F.col("starts_note").cast("bigint")).over(so_far))
 
 
-def _mark_across_tasks(lines: DataFrame, debt: Sequence[str]) -> DataFrame:
+def _mark_across_tasks(lines: DataFrame, debt: Sequence[str], numbered: bool) -> DataFrame:
     """Notes are found among the records' heads, which hold no text, and joined back."""
-    place = F.struct("sub", "line_no")
-    heads = lines.groupBy(*debt, "record").agg(
-        F.min_by("date_entered", F.when(F.isnotnull("date_entered"), place)).alias("note_date"),
-        F.min(F.struct("sub", "line_no", "operator")).alias("first"),
-    )
-    heads = heads.selectExpr(
-        *debt, "record", "note_date", "first.operator", "first.line_no AS head"
+    record, place = ["record", *debt], F.struct("sub", "line_no")
+    heads = (
+        lines.groupBy(*record)
+        .agg(
+            F.min_by("date_entered", F.when(F.isnotnull("date_entered"), place)).alias("note_date"),
+            F.min(F.struct("sub", "line_no", "operator")).alias("first"),
+        )
+        .selectExpr(*record, "note_date", "first.operator", "first.line_no AS head")
     )
-    islands = label_islands(heads, debt, ["record"], ["note_date", "operator"])
-    return lines.drop("operator").join(islands, [*debt, "record"]).selectExpr(
-        "*",
-        "line_no = head AS starts_record",
-        "line_no = head AND starts_island AS starts_note",
-        "island AS note_no",
+    islands = label_islands(heads, debt, ["record"], ["note_date", "operator"], numbered)
+    return (
+        lines.drop("operator")
+        .join(islands.withColumnRenamed("island", "note_no"), record)
+        .withColumn("starts_record", F.expr("line_no = head"))
+        .withColumn("starts_note", F.expr("starts_record AND starts_island"))
     )
 
 
@@ -106,7 +112,7 @@ def fold_notes(notes: DataFrame, heavy: HeavyKeys, debt: Sequence[str] = DEBT) -
     """One row per note of a debt, from cleaned lines whose ``line_no`` is unique."""
 
     def fold(rows: DataFrame, split: bool) -> DataFrame:
-        pieces = _marked_lines(rows, debt, split).withColumns(
+        pieces = _marked_lines(rows, debt, split, numbered=True).withColumns(
             {
                 "note_text": _after_separator(F.lit("")),
                 "first_record": F.col("record"),

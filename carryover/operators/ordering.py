@@ -91,12 +91,16 @@ def running_total(
 
 
 def label_islands(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], break_on: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    break_on: Sequence[str],
+    numbered: bool = True,
 ) -> DataFrame:
     """Find each key's runs of consecutive rows that agree in ``break_on``.
 
-    Adds ``island``, counted from 1 per key, and ``starts_island``. A null agrees with nothing,
-    and gaps in the order break no run.
+    Adds ``starts_island`` and, at the price of another pass if ``numbered``, ``island``, counted
+    from 1 per key. A null agrees with nothing, and gaps in the order break no run.
     """
     state = F.struct(*break_on)
     segments = _segmented(rows, [*keys, *order_by])
@@ -108,4 +112,6 @@ def label_islands(
         .withColumn("starts_island", F.expr(f"({agrees}) IS NOT TRUE"))
         .drop("_previous", "_carry")
     )
+    if not numbered:
+        return marked.drop("_segment", "_position")
     return _running_total(marked, keys, F.col("starts_island").cast("bigint"), "island")

@@ -12,6 +12,9 @@ from carryover.functions.literals import is_among
 
 MAX_LISTED_KEYS = 10_000
 
+# A cluster that allocates executors on demand reports hardly any cores while it is idle.
+_FEWEST_CORES = 8
+
 
 @dataclass(frozen=True)
 class HeavyKeys:
@@ -22,10 +25,20 @@ class HeavyKeys:
 
     @classmethod
     def among(cls, rows: DataFrame, column: str, heavy_rows: int) -> HeavyKeys:
-        """Find the values with more than ``heavy_rows`` rows, reading only that column."""
+        """Find the heavy values, reading only that column.
+
+        A group of up to ``heavy_rows`` rows is never heavy, and one of ten times as many always
+        is. In between, splitting pays only if the group exceeds one core's share of the table.
+        """
         counts = rows.where(F.isnotnull(column)).groupBy(column).count()
-        heavy = counts.where(F.col("count") > heavy_rows).take(MAX_LISTED_KEYS + 1)
-        return cls(column, [row[column] for row in heavy])
+        large = dict(counts.where(F.col("count") > heavy_rows).take(MAX_LISTED_KEYS + 1))
+        if not large:
+            return cls(column, [])
+        cores = max(rows.sparkSession.sparkContext.defaultParallelism, _FEWEST_CORES)
+        limit = max(heavy_rows, min(rows.count() // cores, 10 * heavy_rows))
+        if len(large) > MAX_LISTED_KEYS:
+            large = dict(counts.where(F.col("count") > limit).take(MAX_LISTED_KEYS + 1))
+        return cls(column, [value for value, size in large.items() if size > limit])
 
     def apart(self, rows: DataFrame, work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
         """Run ``work(rows, split)`` on heavy and on ordinary groups, and append the results.

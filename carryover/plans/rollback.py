@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.errors import LoadError, ReconciliationError
+from carryover.model.build import PROGRESS
 from carryover.operators.conform import union_all
 from carryover.operators.graph import dependents
 from carryover.plans.loads import LOADS
@@ -85,15 +86,16 @@ def sweep_stranded_complaints(
 
 
 def withdraw_load(spark: SparkSession, output_dir: str, load_id: int) -> DataFrame:
-    """Take back a load that a migration published, and show its rows per table.
+    """Take back a load that was published here, and show its rows per table.
 
     Every row of the model carries its load and refers only to that load's rows, so this is a
     single commit that rewrites nothing.
     """
     warehouse = Warehouse(spark, output_dir)
-    if not warehouse.has(LOADS, load_id):
+    if load_id not in warehouse.slices(LOADS) | warehouse.slices(PROGRESS):
         raise LoadError(f"there is no load {load_id} in {warehouse.root}")
-    tables = [table for table in warehouse.tables() if warehouse.has(table, load_id)]
+    by_load = [name for name in warehouse.tables() if warehouse.writes(name)[-1].key == "load_id"]
+    tables = [name for name in by_load if load_id in warehouse.slices(name)]
     withdrawn = union_all(
         warehouse.read(table).where(F.col("load_id") == load_id).select(
             F.lit(table).alias("table_name")

@@ -78,9 +78,8 @@ class Run:
         """Rewrite the codes of some staged tables, then run the steps that are still to do."""
         build = self.unfinished
         if build.loads:
-            source = publish_canonical_staging(
-                build.source, build.warehouse, coded_tables, operators=True
-            )
+            own = build.source.of_clients([load.client_code for load in build.loads], coded_tables)
+            source = publish_canonical_staging(own, build.warehouse, coded_tables, operators=True)
             replace(build, source=source, first_id=first_id).run(*waves)
 
     def complete(self) -> None:

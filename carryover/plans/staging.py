@@ -151,7 +151,7 @@ def quarantine_bad_lines(
 ) -> DataFrame:
     """Deal with the files whose quoting is broken, and show the lines that stay unreadable.
 
-    Those lines are published by source file as ``rejected_line`` and their tables as
+    Those lines are published by source file as ``quarantined_line`` and their tables as
     ``failed_table``. The records of damaged files that lose no line go to ``recovered_record``.
     """
     warehouse = Warehouse(spark, output_dir)
@@ -161,12 +161,12 @@ def quarantine_bad_lines(
     readable = replace(extracts, files=damaged.where("size(rejects) = 0").drop("rejects"))
     rejects = rejected_lines(damaged)
     tables = {
-        "rejected_line": rejects,
+        "quarantined_line": rejects,
         "failed_table": rejects.groupBy(*_TABLE).agg(F.count("*").alias("rows_rejected")),
         "recovered_record": readable.cells_by_header(),
     }
     warehouse.commit(*warehouse.write_all(tables))
-    return warehouse.read("rejected_line").drop(*_TABLE)
+    return warehouse.read("quarantined_line").drop(*_TABLE)
 
 
 @discarding_intermediates()

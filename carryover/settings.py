@@ -30,7 +30,8 @@ class Settings:
         fold_notes: Give each debt one note and one treatment history, not one entry per row.
         strict: Raise on findings that are otherwise only logged and saved: a fatal mapping
             rule before a migration, or a charged cost code that nobody has decided.
-        heavy_rows: A debt with more rows than this is folded by many tasks instead of one.
+        heavy_rows: A debt with more rows than this may be folded by many tasks instead of one,
+            and one with ten times as many always is.
     """
 
     as_of: datetime = datetime(2025, 7, 15, 12, 0)
@@ -48,7 +49,7 @@ class Settings:
     name_after_organisation: bool = False
     fold_notes: bool = True
     strict: bool = False
-    heavy_rows: int = 500_000
+    heavy_rows: int = 200_000
 
 
 DEFAULTS = Settings()

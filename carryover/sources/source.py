@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.codes.codebook import Codebook
+from carryover.functions.literals import is_among
 from carryover.operators.conform import clean_columns, unpack
 from carryover.operators.retention import debt_retention, with_retention_flags
 from carryover.runtime import tune
@@ -28,6 +29,7 @@ class Source:
         self.codes = Codebook(self.declared)
         self.debt_key: tuple[str, ...] = ("debt_code",)
         self._staged: dict[str, DataFrame] = {}
+        self._payment_times: DataFrame | None = None
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -99,6 +101,13 @@ class Source:
         accounts = clean_columns(self.stored("legacy_accounts"), layouts.UPPER_CASE_COLUMNS)
         return self.with_staging({"accounts": accounts})
 
+    def of_clients(self, clients: Collection[str | None], tables: Collection[str]) -> Source:
+        """This source with some tables cut to some clients. Retention still sees every payment."""
+        theirs = is_among("client_code", clients)
+        other = self.with_staging({table: self.staged(table).where(theirs) for table in tables})
+        other._payment_times = self._paid()
+        return other
+
     def with_staging(
         self,
         tables: Mapping[str, DataFrame],
@@ -113,4 +122,6 @@ class Source:
         return other
 
     def _paid(self) -> DataFrame:
+        if self._payment_times is not None:
+            return self._payment_times
         return self.staged("payments", *self.debt_key, "date_time_entered")

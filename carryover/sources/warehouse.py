@@ -54,6 +54,11 @@ class Write:
     superseded: Sequence = ()
     external: bool = False
 
+    @property
+    def slices(self) -> set:
+        """The known values for which this write still counts."""
+        return set(self.values or ()).difference(self.superseded)
+
 
 class Warehouse:
     """The published tables under one root folder, for one writing application at a time."""
@@ -80,14 +85,13 @@ class Warehouse:
         """The committed writes that make up a table, oldest first."""
         return [write for write in self._writes if write.table == table]
 
-    def has(self, table: str, value=None) -> bool:
-        """Whether a table is published, or with a key value, whether that slice of it is."""
-        writes = self.writes(table)
-        if value is None:
-            return bool(writes)
-        return any(
-            w.folder and value in (w.values or ()) and value not in w.superseded for w in writes
-        )
+    def has(self, table: str) -> bool:
+        """Whether a table is published."""
+        return bool(self.writes(table))
+
+    def slices(self, table: str) -> set:
+        """The key values for which a table was written, even with no rows, and not cleared."""
+        return set().union(*[write.slices for write in self.writes(table) if write.folder])
 
     def read(self, table: str) -> DataFrame:
         """A table as it is now. Later commits do not change the returned frame."""
@@ -136,7 +140,7 @@ class Warehouse:
         for write in self.writes(table):
             if write.values is None:
                 raise MigrationError(f"table {table} has rows that were not written by slice")
-            if held := [v for v in values if v in write.values and v not in write.superseded]:
+            if held := write.slices.intersection(values):
                 others = [value for value in write.values if value not in held]
                 changes.append(replace(write, superseded=others, replaces=False))
         return [replace(change, table=as_table) for change in changes]
@@ -206,8 +210,9 @@ def _left_by(change: Write, earlier: Write) -> Write | None:
         return earlier
     if change.values is None:
         return None
-    taken = [value for value in change.values if earlier.values is None or value in earlier.values]
-    superseded = list(dict.fromkeys([*earlier.superseded, *taken]))
-    if earlier.values is not None and set(superseded) >= set(earlier.values):
-        return None
-    return replace(earlier, key=change.key, superseded=superseded)
+    superseded = {*earlier.superseded, *change.values}
+    if earlier.values is not None:
+        if superseded.issuperset(earlier.values):
+            return None
+        superseded.intersection_update(earlier.values)
+    return replace(earlier, key=change.key, superseded=sorted(superseded, key=repr))

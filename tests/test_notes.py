@@ -75,14 +75,14 @@ def test_debts_folded_by_many_tasks_come_out_the_same(
     spark, rough_data, many_partitions, job, statement
 ):
     assert_matches_sql(
-        job(spark, rough_data, settings=Settings(heavy_rows=15)), statement, rough_data
+        job(spark, rough_data, settings=Settings(heavy_rows=2)), statement, rough_data
     )
 
 
 def test_pages_add_up_to_the_history(spark, rough_data, many_partitions):
     pages, split_pages = (
         rows(entries.page_note_histories(spark, rough_data, settings, page_size=1500))
-        for settings in (DEFAULTS, Settings(heavy_rows=15))
+        for settings in (DEFAULTS, Settings(heavy_rows=2))
     )
     assert pages == split_pages
     assert max(len(text) for _, _, text, _ in pages) < 1500 + 1100

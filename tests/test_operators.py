@@ -171,6 +171,15 @@ def test_too_many_heavy_keys_split_every_group(frame, monkeypatch, listable, spl
     assert rows(marked) == [(key, key in split_keys) for key in (1, 1, 2, 2, 3)]
 
 
+def test_a_group_within_one_cores_share_is_left_whole(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 10)
+    table = spark.range(1000).selectExpr(
+        "CASE WHEN id < 300 THEN 1 WHEN id < 380 THEN 2 ELSE id END k"
+    )
+    assert skew.HeavyKeys.among(table, "k", 50).values == [1]
+    assert sorted(skew.HeavyKeys.among(table, "k", 5).values) == [1, 2]
+
+
 def test_dependents_equal_a_breadth_first_search_on_a_long_chain(frame, monkeypatch):
     monkeypatch.setattr(graph, "PLAIN_PASSES", 1)
     links = {n: (n - 1, None) for n in range(1, 400)}

@@ -44,7 +44,7 @@ def test_an_emptied_table_keeps_its_columns(spark, frame):
     warehouse.publish("t", frame((1, "a")), "client", ["a"])
     warehouse.commit(warehouse.removal("t", ["a"]))
     assert (warehouse.read("t").columns, rows(warehouse.read("t"))) == (["n", "client"], [])
-    assert not warehouse.has("t", "a")
+    assert warehouse.slices("t") == set()
 
 
 def test_a_writer_that_missed_a_commit_is_refused(spark, frame, tmp_path):
