@@ -7,13 +7,13 @@ import importlib
 import inspect
 import logging
 import pkgutil
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+import carryover
 from carryover import audit, codes, model, plans, streaming
 from carryover.errors import MigrationError
 from carryover.plans.gates import STOPPED
@@ -49,25 +49,35 @@ _OPTIONS = {
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job packages that takes the session and returns a result."""
-    found = {}
-    for package in (plans, model, codes, audit, streaming):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, job in inspect.getmembers(
-                importlib.import_module(module.name), inspect.isfunction
-            ):
-                is_own = job.__module__ == module.name and not name.startswith("_")
-                if is_own and re.fullmatch(
-                    r"\(spark:.* -> 'DataFrame'", str(inspect.signature(job))
-                ):
-                    found[name] = job
-    return found
+    modules = [
+        importlib.import_module(found.name)
+        for package in (plans, model, codes, audit, streaming)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and _is_job(job)
+    }
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return (
+        not function.__name__.startswith("_")
+        and next(iter(signature.parameters), None) == "spark"
+        and signature.return_annotation == "DataFrame"
+    )
 
 
 def _add_settings(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("settings")
     for setting in fields(Settings):
         kind = type(setting.default)
-        parse = {"type": datetime.fromisoformat if kind is datetime else kind}
+        parse = {"type": kind, "metavar": "N"}
+        if kind is datetime:
+            parse = {"type": datetime.fromisoformat, "metavar": "TIME"}
         group.add_argument(
             f"--{setting.name.replace('_', '-')}",
             dest=f"settings.{setting.name}",
@@ -77,7 +87,7 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="carryover", description=__doc__)
+    parser = argparse.ArgumentParser(prog="carryover", description=carryover.__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
         description = inspect.getdoc(job)

@@ -50,3 +50,8 @@ def print_minutes(time: str) -> Column:
 def newest_first(time: str) -> Column:
     """A key that sorts ascending from the newest time to the oldest, with null last."""
     return F.expr(f"nvl(TIMESTAMP_NTZ '1970-01-01 00:00:00' - {time}, INTERVAL '100000000' DAY)")
+
+
+def oldest_first(time: str) -> Column:
+    """A key that sorts ascending from the oldest time to the newest, with null last."""
+    return F.struct(F.isnull(time).alias("undated"), time)

@@ -51,7 +51,7 @@ def split_cells(record: str, ignore_quotes: str) -> str:
     return f"transform({cells}, raw_cell -> {unquote('raw_cell', ignore_quotes)})"
 
 
-def or_null(cell: str) -> str:
-    """A cell, or null if it is empty or a null token."""
-    tokens = ", ".join(f"'{token}'" for token in ("", *NULL_TOKENS))
+def or_null(cell: str, null_tokens: bool = True) -> str:
+    """A cell, or null if it is empty or, unless they are switched off, a null token."""
+    tokens = ", ".join(f"'{token}'" for token in ("", *(NULL_TOKENS if null_tokens else ())))
     return f"IF({cell} IN ({tokens}), NULL, {cell})"

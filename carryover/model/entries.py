@@ -53,11 +53,9 @@ def note_entries(build: Build) -> list[Output]:
     """One entry per debt with its whole note history, published only if it arrived intact."""
     lines = build.staged("notes")
     heavy = heavy_debts(build.source.staged("notes"), build.settings)
-    histories = build.migrated(fold_histories(lines, heavy, DEBT))
-    entries = histories.withColumn("folded_bytes", _utf16_bytes("entry")).withColumn(
-        "entry_date", F.coalesce("last_note_date", build.now)
-    )
-    entries = entries.selectExpr(
+    folded = fold_histories(lines, heavy, build.settings.newest_notes_first, DEBT)
+    measured = build.migrated(folded).withColumn("folded_bytes", _utf16_bytes("entry"))
+    entries = measured.withColumn("entry_date", F.coalesce("last_note_date", build.now)).selectExpr(
         *OWNER,
         "'notes' AS entry_kind",
         f"{NOTE_ENTRY_TYPE_ID}L AS entry_type_id",
@@ -152,8 +150,8 @@ def consolidate_notes(
     Operators appear under their legacy codes. Nothing is published if a line went missing.
     """
     notes, warehouse = Source(spark, data_dir).staged("notes"), Warehouse(spark, output_dir)
-    histories = fold_histories(notes, heavy_debts(notes, settings)).drop("record_count")
-    written = warehouse.write("note_history", histories)
+    histories = fold_histories(notes, heavy_debts(notes, settings), settings.newest_notes_first)
+    written = warehouse.write("note_history", histories.drop("record_count"))
     require_lossless(notes, warehouse.read_back(written))
     warehouse.commit(written)
     return warehouse.read("note_history")
@@ -175,7 +173,7 @@ def page_note_histories(
 ) -> DataFrame:
     """Fold the note histories into pages, for debts whose history no single value could hold."""
     notes = Source(spark, data_dir).staged("notes")
-    return fold_pages(notes, heavy_debts(notes, settings), page_size)
+    return fold_pages(notes, heavy_debts(notes, settings), settings.newest_notes_first, page_size)
 
 
 def build_note_entries(

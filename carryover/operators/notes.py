@@ -2,8 +2,8 @@
 
 The legacy system exports a note as display lines numbered ``record*sub``. A record's lines are
 one sentence; consecutive records that share their time and operator are one note; a debt's notes,
-newest first, are its history. Each line is marked with what it starts, after which any of those
-levels is a single ordered concatenation.
+in order of time, are its history. Each line is marked with what it starts, after which any of
+those levels is a single ordered concatenation.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carryover.functions.dates import newest_first, print_minutes
+from carryover.functions.dates import newest_first, oldest_first, print_minutes
 from carryover.functions.numbers import parse_integer
 from carryover.functions.text import CRLF
 from carryover.operators.aggregate import ordered_concat
@@ -24,7 +24,7 @@ DEBT = ("debt_code",)
 BLOCK_GAP = CRLF + CRLF
 
 _LINE_ORDER = ("record", "sub", "line_no")
-_HISTORY_ORDER = ("age", *_LINE_ORDER)
+_HISTORY_ORDER = ("turn", *_LINE_ORDER)
 _WITHOUT_FIRST_GAP = f"substring(entry, {len(BLOCK_GAP) + 1})"
 
 
@@ -127,7 +127,7 @@ def fold_notes(notes: DataFrame, heavy: HeavyKeys, debt: Sequence[str] = DEBT) -
     return heavy.apart(notes.where("debt_code IS NOT NULL"), fold)
 
 
-def _history_pieces(notes: DataFrame, debt: Sequence[str], split: bool) -> DataFrame:
+def _history_pieces(notes: DataFrame, debt: Sequence[str], split: bool, newest: bool) -> DataFrame:
     """Each line as it stands in its debt's history; even the first note follows a gap."""
     heading = F.concat(
         F.lit(f"{BLOCK_GAP}--- "),
@@ -143,31 +143,33 @@ def _history_pieces(notes: DataFrame, debt: Sequence[str], split: bool) -> DataF
         "int(starts_record) AS record_count",
         "1 AS source_rows",
     )
-    return marked.withColumns(
-        {"age": newest_first("note_date"), "entry": _after_separator(heading)}
-    )
+    turn = (newest_first if newest else oldest_first)("note_date")
+    return marked.withColumns({"turn": turn, "entry": _after_separator(heading)})
 
 
-def fold_histories(notes: DataFrame, heavy: HeavyKeys, debt: Sequence[str] = DEBT) -> DataFrame:
-    """One row per debt: its whole history in ``entry``, each note under a dated heading."""
+def fold_histories(
+    notes: DataFrame, heavy: HeavyKeys, newest: bool, debt: Sequence[str] = DEBT
+) -> DataFrame:
+    """One row per debt: its whole history in ``entry``, with the ``newest`` note first or last."""
     counts = dict.fromkeys(("note_count", "record_count", "source_rows"), F.sum)
+    figures = {"last_note_date": F.max, **counts}
 
     def fold(rows: DataFrame, split: bool) -> DataFrame:
-        pieces, figures = _history_pieces(rows, debt, split), {"last_note_date": F.max, **counts}
+        pieces = _history_pieces(rows, debt, split, newest)
         return ordered_concat(pieces, debt, "entry", _HISTORY_ORDER, "", figures, split)
 
     histories = heavy.apart(notes.where("debt_code IS NOT NULL"), fold)
     return histories.withColumn("entry", F.expr(_WITHOUT_FIRST_GAP))
 
 
-def fold_pages(notes: DataFrame, heavy: HeavyKeys, page_size: int) -> DataFrame:
+def fold_pages(notes: DataFrame, heavy: HeavyKeys, newest: bool, page_size: int) -> DataFrame:
     """Each history in pages: one holds the lines that start within its ``page_size`` characters.
 
     No value is longer than a page and a line, so this works for a debt of any size.
     """
 
     def fold(rows: DataFrame, split: bool) -> DataFrame:
-        pieces = _history_pieces(rows, DEBT, split).selectExpr(
+        pieces = _history_pieces(rows, DEBT, split, newest).selectExpr(
             *DEBT, *_HISTORY_ORDER, "entry", "source_rows", "length(entry) AS size"
         )
         if split:

@@ -69,7 +69,7 @@ def run_migration(
         settings, drop_folder = earlier.settings, drop_folder or earlier.drop_folder
 
     source = Source(spark, data_dir)
-    extracts = source.extracts(drop_folder)
+    extracts = source.extracts(drop_folder, settings)
     if clients is not None:
         extracts = extracts.where(is_among("client_code", clients))
     deliveries, failed = _stage(extracts, warehouse)

@@ -15,7 +15,7 @@ from carryover.model.build import Load
 from carryover.runtime import collect_bookkeeping, local_frame
 from carryover.settings import Settings
 from carryover.sources.source import Source
-from carryover.sources.warehouse import Warehouse
+from carryover.sources.warehouse import Warehouse, Write
 
 LOADS = "load"
 
@@ -62,10 +62,11 @@ class _Record(NamedTuple):
     delivery: str
     request: str
     complete: bool = False
+    withdrawn: bool = False
 
 
 _LAYOUT = """load_id bigint, session_id bigint, client_code string, delivery string,
-    request string, complete boolean"""
+    request string, complete boolean, withdrawn boolean"""
 
 
 class LoadRegister:
@@ -88,7 +89,7 @@ class LoadRegister:
         New loads and sessions are numbered above those of the register and of the target. When
         ``resuming``, the deliveries must be exactly those of the given loads.
         """
-        known = {(record.client_code, record.delivery): record for record in self._records.values()}
+        known = {(record.client_code, record.delivery): record for record in self._standing()}
         found = [known[delivery] for delivery in deliveries.items() if delivery in known]
         if resuming is not None and set(resuming) != {record.load_id for record in found}:
             raise LoadError(f"the delivery of loads {sorted(resuming)} has changed or fails a gate")
@@ -120,7 +121,7 @@ class LoadRegister:
         self, load_ids: Collection[int], clients: Collection[str] | None
     ) -> tuple[Request, list[str]]:
         """The request that opened some loads, and their clients, who must be among ``clients``."""
-        if unknown := set(load_ids) - self._records.keys():
+        if unknown := set(load_ids) - {record.load_id for record in self._standing()}:
             raise LoadError(f"there is no load {min(unknown)} in {self.warehouse.root}")
         records = [self._records[load_id] for load_id in load_ids]
         for record in records:
@@ -130,9 +131,21 @@ class LoadRegister:
             raise LoadError("name at least one load, and only loads that were opened alike")
         return Request.from_json(records[0].request), [record.client_code for record in records]
 
-    def _store(self, records: Sequence[_Record]) -> None:
+    def withdraw(self, load_id: int, removals: Sequence[Write]) -> None:
+        """Commit the removal of a load's rows. Its record stays, so that its id is never reused."""
+        standing = [record for record in self._standing() if record.load_id == load_id]
+        if not standing and not removals:
+            raise LoadError(f"there is no load {load_id} in {self.warehouse.root}")
+        self._store([record._replace(withdrawn=True) for record in standing], *removals)
+
+    def _standing(self) -> list[_Record]:
+        return [record for record in self._records.values() if not record.withdrawn]
+
+    def _store(self, records: Sequence[_Record], *changes: Write) -> None:
+        ids = [record.load_id for record in records]
         if records:
-            ids = [record.load_id for record in records]
             rows = local_frame(self.warehouse.spark, records, _LAYOUT)
-            self.warehouse.commit(self.warehouse.write(LOADS, rows, "load_id", ids))
-            self._records.update(zip(ids, records))
+            changes += (self.warehouse.write(LOADS, rows, "load_id", ids),)
+        if changes:
+            self.warehouse.commit(*changes)
+        self._records.update(zip(ids, records))

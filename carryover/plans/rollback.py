@@ -7,12 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.errors import LoadError, ReconciliationError
-from carryover.model.build import PROGRESS
+from carryover.errors import ReconciliationError
 from carryover.operators.conform import union_all
 from carryover.operators.graph import dependents
-from carryover.plans.loads import LOADS
-from carryover.runtime import collect_bookkeeping
+from carryover.plans.loads import LOADS, LoadRegister
+from carryover.runtime import collect_bookkeeping, local_frame
 from carryover.scratch import discarding_intermediates
 from carryover.sources.source import Source
 from carryover.sources.target import REFERENCE_COLUMNS, Target
@@ -92,15 +91,12 @@ def withdraw_load(spark: SparkSession, output_dir: str, load_id: int) -> DataFra
     single commit that rewrites nothing.
     """
     warehouse = Warehouse(spark, output_dir)
-    if load_id not in warehouse.slices(LOADS) | warehouse.slices(PROGRESS):
-        raise LoadError(f"there is no load {load_id} in {warehouse.root}")
     by_load = [name for name in warehouse.tables() if warehouse.writes(name)[-1].key == "load_id"]
-    tables = [name for name in by_load if load_id in warehouse.slices(name)]
-    withdrawn = union_all(
-        warehouse.read(table).where(F.col("load_id") == load_id).select(
-            F.lit(table).alias("table_name")
-        )
-        for table in tables
-    )
-    warehouse.commit(*[warehouse.removal(table, [load_id]) for table in tables])
-    return withdrawn.groupBy("table_name").agg(F.count("*").alias("row_count"))
+    tables = [name for name in by_load if name != LOADS and load_id in warehouse.slices(name)]
+    withdrawn = [local_frame(spark, [], "table_name string")]
+    for name in tables:
+        rows = warehouse.read(name).where(F.col("load_id") == load_id)
+        withdrawn.append(rows.select(F.lit(name).alias("table_name")))
+    removals = [warehouse.removal(name, [load_id]) for name in tables]
+    LoadRegister(warehouse).withdraw(load_id, removals)
+    return union_all(withdrawn).groupBy("table_name").agg(F.count("*").alias("row_count"))

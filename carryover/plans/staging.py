@@ -18,6 +18,7 @@ from carryover.operators.joins import one_per_key
 from carryover.operators.ordering import running_total
 from carryover.runtime import collect_bookkeeping, together
 from carryover.scratch import discarding_intermediates, materialize
+from carryover.settings import DEFAULTS, Settings
 from carryover.sources.extracts import (
     KEYWORDS,
     Extracts,
@@ -110,9 +111,10 @@ def stage_extracts(
     data_dir: str,
     output_dir: str | None = None,
     drop_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Stage a delivery, and show per client and table that no row was lost on the way."""
-    extracts = Source(spark, data_dir).extracts(drop_folder)
+    extracts = Source(spark, data_dir).extracts(drop_folder, settings)
     return stage_files(extracts, Warehouse(spark, output_dir)).drop("fingerprint")
 
 

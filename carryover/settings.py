@@ -28,6 +28,8 @@ class Settings:
         name_after_organisation: Name an organisation's account after it instead of leaving
             the name empty.
         fold_notes: Give each debt one note and one treatment history, not one entry per row.
+        newest_notes_first: Begin a note history with its latest note rather than its first.
+        null_tokens: Read cells such as ``NA`` and ``None`` as null rather than as text.
         strict: Raise on findings that are otherwise only logged and saved: a fatal mapping
             rule before a migration, or a charged cost code that nobody has decided.
         heavy_rows: A debt with more rows than this may be folded by many tasks instead of one,
@@ -48,6 +50,8 @@ class Settings:
     fail_overdue_arrangements: bool = False
     name_after_organisation: bool = False
     fold_notes: bool = True
+    newest_notes_first: bool = True
+    null_tokens: bool = True
     strict: bool = False
     heavy_rows: int = 200_000
 

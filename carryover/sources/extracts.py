@@ -17,6 +17,7 @@ from carryover.functions.charsets import decode_content, detect_encoding
 from carryover.functions.literals import constant, is_among, sql_literal
 from carryover.functions.text import clean_text, quoted, strip_sql
 from carryover.operators.conform import AS_DELIVERED, DeclaredColumn, coerce_types, issue_with
+from carryover.settings import Settings
 from carryover.sources.drop_folder import route
 
 # The keyword of the extract that fills each staged table.
@@ -58,12 +59,14 @@ class Extracts:
 
     files: DataFrame
     rules: Mapping[str, Sequence[DeclaredColumn]]
+    null_tokens: bool = True
 
     @classmethod
-    def among(cls, dropped: DataFrame, codes: Codebook) -> Extracts:
+    def among(cls, dropped: DataFrame, codes: Codebook, settings: Settings) -> Extracts:
         """Pick the extracts out of the dropped files; strays are never opened."""
         rules = column_rules(codes)
-        return cls(route(dropped, rules).where("known").select(*FILE_COLUMNS, "content"), rules)
+        known = route(dropped, rules).where("known").select(*FILE_COLUMNS, "content")
+        return cls(known, rules, settings.null_tokens)
 
     def where(self, condition: Column) -> Extracts:
         """The extracts among these whose routing meets a condition."""
@@ -139,12 +142,12 @@ class Extracts:
             .selectExpr(
                 *record, *[f"{delimited.unquote(name, 'damaged')} {name}" for name in names]
             )
-            .selectExpr(*record, *[f"{delimited.or_null(name)} {name}" for name in names])
+            .selectExpr(*record, *[f"{self._or_null(name)} {name}" for name in names])
         )
 
     def cells_by_header(self, *keep: str) -> DataFrame:
         """All records as a map from header to text in ``cells``, with some file columns."""
-        text = delimited.or_null("cell")
+        text = self._or_null("cell")
         entries = f"zip_with(header, texts, (name, cell) -> struct(name, {text}))"
         cells = f"map_from_entries(filter({entries}, entry -> entry.name IS NOT NULL)) AS cells"
         return (
@@ -184,7 +187,7 @@ class Extracts:
             .selectExpr("*", f"{delimited.split_raw_cells('record', 'damaged')} AS cells")
             .selectExpr(*table, "damaged", "cells", "inline_outer(columns)")
             .selectExpr(*cell, f"{delimited.unquote('get(cells, place)', 'damaged')} AS value")
-            .selectExpr(*cell, f"{delimited.or_null('value')} AS value")
+            .selectExpr(*cell, f"{self._or_null('value')} AS value")
             .withColumn("value", clean_text("value"))
         )
 
@@ -220,6 +223,9 @@ class Extracts:
         files = inventory.withColumn("declared", constant(declared, _DECLARED)[F.col("keyword")])
         return files.selectExpr("file_name", "client_code", f"inline({differences})")
 
+    def _or_null(self, cell: str) -> str:
+        return delimited.or_null(cell, self.null_tokens)
+
     def _decoded(self) -> DataFrame:
         return (
             self.files.withColumn("encoding", detect_encoding("content"))

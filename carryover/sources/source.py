@@ -13,7 +13,7 @@ from carryover.functions.literals import is_among
 from carryover.operators.conform import clean_columns, unpack
 from carryover.operators.retention import debt_retention, with_retention_flags
 from carryover.runtime import tune
-from carryover.settings import Settings
+from carryover.settings import DEFAULTS, Settings
 from carryover.sources import layouts
 from carryover.sources.drop_folder import read_drop_folder
 from carryover.sources.extracts import Extracts
@@ -79,9 +79,9 @@ class Source:
             return read_drop_folder(self.spark, str(drop_folder))
         return self.declared("extract_files")
 
-    def extracts(self, drop_folder: str | None = None) -> Extracts:
+    def extracts(self, drop_folder: str | None = None, settings: Settings = DEFAULTS) -> Extracts:
         """The dropped files that are known extracts."""
-        return Extracts.among(self.dropped_files(drop_folder), self.codes)
+        return Extracts.among(self.dropped_files(drop_folder), self.codes, settings)
 
     def flagged_accounts(self, settings: Settings) -> DataFrame:
         """Every account row with its retention flags."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carryover.operators.conform import union_all
 from carryover.runtime import collect_bookkeeping, concurrently, local_frame
 from carryover.scratch import discarding_intermediates, materialize
+from carryover.settings import DEFAULTS, Settings
 from carryover.sources.drop_folder import empty_files, watch_drop_folder
 from carryover.sources.extracts import Extracts, rejected_lines, staging_table
 from carryover.sources.source import Source
@@ -62,6 +63,7 @@ def ingest_drop_folder(
     output_dir: str | None = None,
     drop_folder: str | None = None,
     files_per_batch: int | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Stage the files that have arrived since the last call, and return the whole ledger."""
     source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
@@ -69,14 +71,15 @@ def ingest_drop_folder(
         arriving = watch_drop_folder(spark, str(drop_folder), **file_options(files_per_batch))
     else:
         arriving = read_stream(source, "extract_files", files_per_batch)
-    known = Extracts.among(arriving, source.codes)
+    known = Extracts.among(arriving, source.codes, settings)
 
     def ingest_batch(files: DataFrame, batch_id: int) -> None:
         ingest_files(replace(known, files=files), warehouse)
 
     drain(known.files, warehouse, LEDGER, ingest_batch)
     if drop_folder:
-        ingest_files(Extracts.among(empty_files(spark, str(drop_folder)), source.codes), warehouse)
+        unseen = empty_files(spark, str(drop_folder))
+        ingest_files(Extracts.among(unseen, source.codes, settings), warehouse)
     return warehouse.read(LEDGER) if warehouse.has(LEDGER) else local_frame(
         spark, [], _LEDGER_LAYOUT
     )

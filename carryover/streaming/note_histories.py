@@ -46,7 +46,7 @@ def fold_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int, settings:
     if warehouse.has(LINES):
         earlier = warehouse.read(LINES).where(F.col(BATCH) != batch_id)
         touched = touched.unionByName(keep_matching(earlier, touched, ["debt_code"]))
-    histories = fold_histories(touched, heavy_debts(touched, settings))
+    histories = fold_histories(touched, heavy_debts(touched, settings), settings.newest_notes_first)
     note_histories(warehouse).add(histories, batch_id, arrived)
 
 

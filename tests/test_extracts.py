@@ -13,6 +13,8 @@ from carryover.audit.losses import check_file_sequences
 from carryover.audit.sql import FILE_ROUTES
 from carryover.plans import staging
 from carryover.plans.delivery import run_migration
+from carryover.settings import Settings
+from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
 from tests.brute_force import Delivery
 from tests.comparison import assert_matches_sql, in_order, rows
@@ -162,3 +164,13 @@ def test_missing_parts_and_repeated_files_are_found(spark, tmp_path):
         ("A", "PAYMENTS", 4, 1, 6, 2, 2),
         ("B", "PAYMENTS", 1, 0, 0, 0, None),
     ]
+
+
+def test_null_tokens_can_be_kept_as_text(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        extract_files=files({"D_A_RC_DEBTOR.csv": b'Name\nNULL\n""\n'}),
+        mapping_rules=column_rules("DEBTOR", ("Name", "last_name", "string")),
+    )
+    extracts = Source(spark, data).extracts(settings=Settings(null_tokens=False))
+    assert rows(extracts.typed("DEBTOR"), "last_name") == [(None,), ("NULL",)]

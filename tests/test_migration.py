@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from carryover.audit.model import check_model_links
 from carryover.errors import LoadError, MappingError, ReconciliationError
+from carryover.model.build import Load
 from carryover.plans import migration, staging
 from carryover.plans.delivery import run_migration
+from carryover.plans.loads import LoadRegister, Request
 from carryover.plans.resume import resume_loads
 from carryover.plans.rollback import withdraw_load
 from carryover.plans.sql import MIGRATED_CLIENTS
 from carryover.settings import Settings
 from carryover.sources.extracts import Extracts
+from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
 from tests.comparison import rows, run_sql
 from tests.interruptions import dying_before_commit_of
@@ -122,6 +125,18 @@ def test_a_delivery_survives_a_crash_a_rerun_and_a_withdrawal(spark, tmp_path):
         withdraw_load(spark, out, 41)
 
 
+def test_the_id_of_a_withdrawn_load_is_not_reused(spark, tmp_path):
+    source = Source(spark, delivered(tmp_path, {}))
+
+    def opened():
+        register = LoadRegister(Warehouse(spark, tmp_path / "out"))
+        return register.open({"A": "files"}, Request("job", "data", Settings()), source.codes)
+
+    assert opened() == opened() == [Load(41, 701, "A")]
+    withdraw_load(spark, tmp_path / "out", 41)
+    assert opened() == [Load(42, 702, "A")]
+
+
 def test_a_load_is_not_resumed_from_other_files(spark, tmp_path):
     with dying_before_commit_of("canonical_accounts"):
         run_migration(spark, delivered(tmp_path, FILES), tmp_path / "out", clients=["B"])

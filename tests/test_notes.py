@@ -62,6 +62,12 @@ def test_a_worked_example(spark, diary):
     assert rows(entries.consolidate_notes(spark, diary)) == [(1, HISTORY, MARCH, 5, 7)]
 
 
+def test_a_history_can_begin_with_its_first_note(spark, diary):
+    march, *february, x, y = HISTORY.split("\r\n\r\n")
+    found = entries.consolidate_notes(spark, diary, settings=Settings(newest_notes_first=False))
+    assert rows(found, "entry") == [("\r\n\r\n".join([*february, march, x, y]),)]
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
