@@ -8,7 +8,7 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.functions.dates import moment
@@ -62,14 +62,16 @@ def _write_snapshots(
     return warehouse.write(_stored_as(table), theirs, CLIENT, clients, partitioned=True)
 
 
-def _entries(spark: SparkSession, tables: Collection[str], loads: Sequence[ArchivedLoad]) -> tuple:
+def _entries(
+    spark: SparkSession, tables: Collection[str], loads: Sequence[ArchivedLoad]
+) -> tuple[list[str], DataFrame]:
     """The names of the snapshots of these tables and loads, and their catalog entries."""
     rows = [
-        (f"{load[0]}/{table}", load[0], table, *load[1:], None)
-        for load in loads
+        (f"{client}/{table}", client, table, load_id, archived_at, None)
+        for client, load_id, archived_at in loads
         for table in tables
     ]
-    return [row[0] for row in rows], local_frame(spark, rows, _ENTRY)
+    return [name for name, *_ in rows], local_frame(spark, rows, _ENTRY)
 
 
 def _commit_snapshots(
@@ -78,9 +80,8 @@ def _commit_snapshots(
     """Snapshots and catalog entries replace a client's earlier ones together or not at all."""
     names, entries = _entries(warehouse.spark, snapshots, loads)
     stored = {table: _with_owner(warehouse, writes) for table, writes in snapshots.items()}
-    catalog = warehouse.write(
-        CATALOG, _with_sizes(entries, stored, "rows_archived"), "snapshot", names
-    )
+    sized = _with_sizes(entries, stored, "rows_archived")
+    catalog = warehouse.write(CATALOG, sized, "snapshot", names)
     warehouse.commit(*chain(*snapshots.values()), catalog)
     return warehouse.read_back(catalog)
 
@@ -94,6 +95,19 @@ def archive_published(
     return _commit_snapshots(warehouse, snapshots, loads)
 
 
+def _archive_copies(
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], loads: Sequence[ArchivedLoad]
+) -> DataFrame:
+    """Archive rows that others may change. Grouping them by client keeps the files large."""
+    clients = [client for client, _, _ in loads]
+
+    def copy(table: str) -> tuple[str, list[Write]]:
+        grouped = tables[table].hint("rebalance", CLIENT)
+        return table, [_write_snapshots(warehouse, table, grouped, clients)]
+
+    return _commit_snapshots(warehouse, dict(concurrently(warehouse.spark, copy, tables)), loads)
+
+
 def archive_staging(
     spark: SparkSession,
     data_dir: str,
@@ -115,18 +129,10 @@ def archive_staging(
         for name in (f"legacy_{table}" for table in tables)
     }
     if dry_run:
-        catalog = _with_sizes(_entries(spark, staged, loads)[1], staged, "rows_archived")
+        _, entries = _entries(spark, staged, loads)
+        catalog = _with_sizes(entries, staged, "rows_archived")
     else:
-        warehouse, owners = Warehouse(spark, output_dir), [client for client, _, _ in loads]
-
-        def copy(name: str) -> list[Write]:
-            return [
-                _write_snapshots(warehouse, name, staged[name].hint("rebalance", CLIENT), owners)
-            ]
-
-        catalog = _commit_snapshots(
-            warehouse, dict(zip(staged, concurrently(spark, copy, staged))), loads
-        )
+        catalog = _archive_copies(Warehouse(spark, output_dir), staged, loads)
     return catalog.select(*_SNAPSHOT, "load_id", "archived_at", "rows_archived")
 
 
@@ -163,23 +169,22 @@ def sweep_archive(
     return located.select(*_SNAPSHOT, "rows_archived", "hot_rows", "cold_rows", "swept_at")
 
 
-def _clients_by_table(entries: Sequence) -> dict[str, list[str]]:
+def _clients_by_table(entries: Sequence[Row]) -> dict[str, list[str]]:
     clients: dict[str, list[str]] = {}
     for entry in entries:
         clients.setdefault(entry.table_name, []).append(entry.client_code)
     return clients
 
 
-def _copy_verified(hot: Warehouse, cold: Warehouse, due: Sequence) -> list:
+def _copy_verified(hot: Warehouse, cold: Warehouse, due: Sequence[Row]) -> list[Row]:
     """Copy snapshots, commit those whose copy has the catalogued size, and return their entries."""
     clients = _clients_by_table(due)
 
-    def copy(table: str) -> tuple[Write, list]:
+    def copy(table: str) -> tuple[Write, list[Row]]:
         snapshots = _with_owner(hot, hot.writes(_stored_as(table)))
         write = _write_snapshots(cold, table, snapshots, clients[table])
-        sizes = dict(
-            collect_bookkeeping(cold.read_back(write).groupBy(CLIENT).count(), "snapshots")
-        )
+        recount = cold.read_back(write).groupBy(CLIENT).count()
+        sizes = dict(collect_bookkeeping(recount, "snapshots"))
         entries = [entry for entry in due if entry.table_name == table]
         short = [e.client_code for e in entries if sizes.get(e.client_code, 0) != e.rows_archived]
         if short:
@@ -192,7 +197,7 @@ def _copy_verified(hot: Warehouse, cold: Warehouse, due: Sequence) -> list:
     return [entry for _, entries in copies for entry in entries]
 
 
-def _retire(hot: Warehouse, entries: Sequence, now: datetime) -> None:
+def _retire(hot: Warehouse, entries: Sequence[Row], now: datetime) -> None:
     snapshots = [entry.snapshot for entry in entries]
     listed = hot.read(CATALOG).where(is_among("snapshot", snapshots))
     swept = listed.withColumn("swept_at", moment(now))
@@ -204,6 +209,5 @@ def _retire(hot: Warehouse, entries: Sequence, now: datetime) -> None:
 
 def list_superseded_folders(spark: SparkSession, output_dir: str) -> DataFrame:
     """List the folders that can be deleted once no job is running, such as swept snapshots."""
-    return local_frame(
-        spark, zip(Warehouse(spark, output_dir).superseded_folders()), "folder string"
-    )
+    folders = Warehouse(spark, output_dir).superseded_folders()
+    return local_frame(spark, zip(folders), "folder string")

@@ -49,10 +49,9 @@ def stage_files(
     spark, keywords = warehouse.spark, list(keywords or extracts.rules or KEYWORDS.values())
 
     def stage(keyword: str) -> Write:
-        files = extracts.where(is_among("keyword", [keyword])).grouped_by("client_code")
-        return warehouse.write(
-            staging_table(keyword), files.typed(keyword), "client_code", partitioned=True
-        )
+        files = extracts.where(is_among("keyword", [keyword]))
+        rows = files.grouped_by("client_code").typed(keyword)
+        return warehouse.write(staging_table(keyword), rows, "client_code", partitioned=True)
 
     senders, inventory, *typed = together(
         spark,
@@ -61,9 +60,8 @@ def stage_files(
         *[partial(stage, keyword) for keyword in keywords],
     )
     clients = [row.client_code for row in senders]
-    failed = collect_bookkeeping(
-        rejected_lines(inventory).select(*_TABLE).distinct(), "failed tables"
-    )
+    rejects = rejected_lines(inventory)
+    failed = collect_bookkeeping(rejects.select(*_TABLE).distinct(), "failed tables")
     writes = [
         replace(write, values=clients, superseded=[client for client, k in failed if k == keyword])
         for keyword, write in zip(keywords, typed)
@@ -73,10 +71,8 @@ def stage_files(
         for keyword, write in zip(keywords, typed)
     )
     reports = {
-        STAGING_REPORT: _staging_report(
-            inventory, [warehouse.read_back(write) for write in writes]
-        ),
-        "rejected_line": rejected_lines(inventory),
+        STAGING_REPORT: _staging_report(inventory, list(map(warehouse.read_back, writes))),
+        "rejected_line": rejects,
         "column_drift": extracts.column_drift(inventory),
         "coercion_issue": summarize_issues(issues),
     }
@@ -101,9 +97,8 @@ def _staging_report(inventory: DataFrame, staged: Sequence[DataFrame]) -> DataFr
         F.sum(F.size("rejects")).alias("rows_rejected"),
         F.bit_xor("fingerprint").alias("fingerprint"),
     )
-    return read.join(counted, _TABLE, "left").fillna(0).selectExpr(
-        "*", "rows_rejected = 0 AS success"
-    )
+    compared = read.join(counted, _TABLE, "left").fillna(0)
+    return compared.selectExpr("*", "rows_rejected = 0 AS success")
 
 
 def stage_extracts(

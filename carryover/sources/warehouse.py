@@ -210,9 +210,10 @@ def _left_by(change: Write, earlier: Write) -> Write | None:
         return earlier
     if change.values is None:
         return None
-    superseded = {*earlier.superseded, *change.values}
+    taken = set(change.values)
     if earlier.values is not None:
-        if superseded.issuperset(earlier.values):
+        if taken >= earlier.slices:
             return None
-        superseded.intersection_update(earlier.values)
-    return replace(earlier, key=change.key, superseded=sorted(superseded, key=repr))
+        taken &= earlier.slices
+    superseded = sorted(taken.union(earlier.superseded), key=repr)
+    return replace(earlier, key=change.key, superseded=superseded)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,11 +35,22 @@ def drain(
     name: str,
     on_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
-    """Process all that is available and stop. A later call continues from the checkpoint."""
-    query = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
+    """Process all that is available and stop. A later call continues from the checkpoint.
+
+    A stream writes a state file per shuffle partition and batch, and keeps for good the number of
+    partitions that the session has as it starts. ``state_partitions`` lowers that for small state.
+    """
+    conf, setting = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
     checkpoint = f"{warehouse.root}/_checkpoints/{name}"
-    query.start(outputMode=output_mode, checkpointLocation=checkpoint).awaitTermination()
+    with ExitStack() as restore:
+        if state_partitions:
+            restore.callback(conf.set, setting, conf.get(setting))
+            conf.set(setting, state_partitions)
+        query = writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
+    query.awaitTermination()
 
 
 def write_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> Write:

@@ -13,6 +13,7 @@ from carryover.sources.warehouse import Warehouse
 from carryover.streaming.batches import drain, read_stream
 
 TOTALS = "payment_control_total"
+STATE_PARTITIONS = 8
 
 PAYMENT_METRICS = {
     "total_paid": ("sum", "allocated_principal"),
@@ -41,7 +42,11 @@ def stream_control_totals(
         .groupBy(F.upper(clean_text("client_code")).alias("client_code"))
         .agg(F.count("*").alias("row_count"), *control_totals(PAYMENT_METRICS))
     )
-    drain(totals, warehouse, TOTALS, lambda rows, _: warehouse.publish(TOTALS, rows), "complete")
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        warehouse.commit(warehouse.write(TOTALS, rows))
+
+    drain(totals, warehouse, TOTALS, publish, "complete", STATE_PARTITIONS)
     if not warehouse.has(TOTALS):
         return local_frame(spark, [], totals.schema.toDDL())
     return warehouse.read(TOTALS)

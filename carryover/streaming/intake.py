@@ -31,7 +31,9 @@ def ingest_files(extracts: Extracts, warehouse: Warehouse) -> None:
     """
     files = extracts.files
     if warehouse.has(LEDGER):
-        files = files.join(warehouse.read(LEDGER).select("file_name"), "file_name", "left_anti")
+        # Few names are repeats. Finding them first spares the contents a shuffle.
+        repeats = warehouse.read(LEDGER).select("file_name").join(files, "file_name", "left_semi")
+        files = files.join(materialize(repeats, "repeats"), "file_name", "left_anti")
     inventory = materialize(replace(extracts, files=files).inventory(), "files")
     delivered = collect_bookkeeping(inventory.select("keyword").distinct(), "keywords")
     if not delivered:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carryover.functions.literals import is_among
 from carryover.model.entries import heavy_debts, require_lossless
 from carryover.operators.conform import clean_columns
 from carryover.operators.joins import keep_matching
@@ -19,6 +20,7 @@ from carryover.streaming.batches import BATCH, MergedTable, drain, read_stream,
 
 LINES = "streamed_note_line"
 HISTORIES = "streamed_note_history"
+MAX_NAMED_DEBTS = 5_000
 
 _SUMMARY = """debt_code bigint, source_rows bigint, record_count bigint, note_count bigint,
     last_note_date timestamp_ntz"""
@@ -34,6 +36,18 @@ def note_histories(warehouse: Warehouse) -> MergedTable:
     return MergedTable(warehouse, HISTORIES, _latest_versions)
 
 
+def _of_debts(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The earlier lines of the debts that have just got more.
+
+    The debts of a small batch are named in the scan, which lets Parquet skip most of the sorted
+    files. Those of a large one are joined.
+    """
+    debts = arrived.select("debt_code").distinct().take(MAX_NAMED_DEBTS + 1)
+    if len(debts) > MAX_NAMED_DEBTS:
+        return keep_matching(earlier, arrived, ["debt_code"])
+    return earlier.where(is_among("debt_code", {row.debt_code for row in debts} - {None}))
+
+
 @discarding_intermediates()
 def fold_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int, settings: Settings) -> None:
     """Store a batch of cleaned lines, and fold anew just the debts that it touches.
@@ -41,11 +55,11 @@ def fold_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int, settings:
     A late line can split a note of years ago, so no line can ever be forgotten. They are kept in
     a table rather than in stream state, where one debt's lines would have to fit into one task.
     """
-    arrived = write_batch(warehouse, LINES, lines, batch_id)
+    arrived = write_batch(warehouse, LINES, lines.sortWithinPartitions("debt_code"), batch_id)
     touched = warehouse.read_back(arrived)
     if warehouse.has(LINES):
         earlier = warehouse.read(LINES).where(F.col(BATCH) != batch_id)
-        touched = touched.unionByName(keep_matching(earlier, touched, ["debt_code"]))
+        touched = touched.unionByName(_of_debts(earlier, touched))
     histories = fold_histories(touched, heavy_debts(touched, settings), settings.newest_notes_first)
     note_histories(warehouse).add(histories, batch_id, arrived)
 

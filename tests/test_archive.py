@@ -71,3 +71,5 @@ def test_a_snapshot_stays_if_its_copy_is_short(spark, hot, monkeypatch):
 
     monkeypatch.setattr(archive, "_write_snapshots", losing_a_row)
     assert sweep(spark, hot) == [("A", 2, 0, None), *SWEPT[1:]]
+    monkeypatch.undo()
+    assert sweep(spark, hot) == SWEPT

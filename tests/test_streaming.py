@@ -37,14 +37,20 @@ def in_parts(spark, rough_data, tmp_path):
     return run
 
 
-def test_control_totals(in_parts, rough_data):
+def test_control_totals(spark, in_parts, rough_data, tmp_path, session_conf):
+    session_conf({"spark.sql.shuffle.partitions": "200"})
     totals = in_parts(
         control_totals.stream_control_totals, "legacy_payments", control_totals.TOTALS
     )
     assert_matches_sql(totals, sql.PAYMENT_TOTALS, rough_data)
+    state = list(tmp_path.glob("out/_checkpoints/*/state/0/[0-9]*"))
+    assert len(state) == control_totals.STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
 
 
-def test_note_histories(spark, in_parts, rough_data, tmp_path):
+@pytest.mark.parametrize("named_debts", [0, note_histories.MAX_NAMED_DEBTS])
+def test_note_histories(spark, in_parts, rough_data, tmp_path, monkeypatch, named_debts):
+    monkeypatch.setattr(note_histories, "MAX_NAMED_DEBTS", named_debts)
     sizes = in_parts(note_histories.stream_note_histories, "legacy_notes", note_histories.HISTORIES)
     assert_matches_sql(sizes, sql.NOTE_HISTORY_SIZES, rough_data)
     stored = note_histories.note_histories(Warehouse(spark, tmp_path / "out")).read()
