@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,23 +65,16 @@ def operator_inventory(source: Source) -> DataFrame:
     )
 
 
-def operator_findings(codes: Codebook) -> list[tuple]:
+def operator_findings(codes: Codebook) -> Iterator[tuple]:
     """Aliases to an unknown user, which are fatal, and user names that needed the tie-break."""
     users = users_by_name(codes)
+    for code, rule in codes.first_rules("operator").items():
+        if upper(rule.label) not in users:
+            yield "unknown_user", code, rule.label, None, True
     namesakes = Counter(upper(user.label) for user in codes.labels("user"))
-    aliases = codes.first_rules("operator").items()
-    return [
-        *[
-            ("unknown_user", c, r.label, None, True)
-            for c, r in aliases
-            if upper(r.label) not in users
-        ],
-        *[
-            ("shared_name", None, u.label, u.label_id, False)
-            for n, u in users.items()
-            if namesakes[n] > 1
-        ],
-    ]
+    for name, user in users.items():
+        if namesakes[name] > 1:
+            yield "shared_name", None, user.label, user.label_id, False
 
 
 def map_operators(
@@ -91,7 +85,7 @@ def map_operators(
     Doubtful aliases and user names are published as ``operator_finding``.
     """
     source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
-    findings = operator_findings(source.codes)
+    findings = list(operator_findings(source.codes))
     warehouse.commit(warehouse.write("operator_finding", local_frame(spark, findings, _FINDING)))
     if unknown := [code for _, code, _, _, fatal in findings if fatal]:
         log.error("these operator aliases name an unknown user: %s", unknown)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from carryover.codes.codebook import Codebook, upper
 from carryover.codes.users import with_user
-from carryover.errors import MappingError, ReconciliationError
+from carryover.errors import MappingError
 from carryover.functions.dates import newest_first, print_minutes
 from carryover.functions.text import CRLF, join_fields
 from carryover.model.accounts import accounts
 from carryover.model.build import DEBT, OWNER, Build, Output, single_load
-from carryover.operators.aggregate import ordered_concat
+from carryover.operators.aggregate import ordered_concat, require_equal_totals
 from carryover.operators.notes import BLOCK_GAP, fold_histories, fold_notes, fold_pages
 from carryover.operators.skew import HeavyKeys
 from carryover.scratch import discarding_intermediates
@@ -36,6 +36,10 @@ def _utf16_bytes(text: str) -> Column:
     return F.octet_length(F.encode(text, "UTF-16LE"))
 
 
+def _is_intact() -> Column:
+    return _utf16_bytes("entry") == F.col("folded_bytes")
+
+
 def heavy_debts(rows: DataFrame, settings: Settings) -> HeavyKeys:
     """The debts, such as holding accounts, that have too many of these rows for one task."""
     return HeavyKeys.among(rows, "debt_code", settings.heavy_rows)
@@ -43,10 +47,8 @@ def heavy_debts(rows: DataFrame, settings: Settings) -> HeavyKeys:
 
 def require_lossless(notes: DataFrame, histories: DataFrame) -> None:
     """Raise unless the histories account for every line that has a debt."""
-    lines = notes.where("debt_code IS NOT NULL").selectExpr("1L AS lines", "0L AS folded")
-    found = lines.union(histories.selectExpr("0L", "source_rows")).groupBy().sum().first()
-    if found[0] != found[1]:
-        raise ReconciliationError(f"{found[0]} note lines were read but {found[1]} were folded")
+    lines = notes.where("debt_code IS NOT NULL").selectExpr("1 AS lines")
+    require_equal_totals("note histories", lines, histories.selectExpr("source_rows AS lines"))
 
 
 def note_entries(build: Build) -> list[Output]:
@@ -68,14 +70,13 @@ def note_entries(build: Build) -> list[Output]:
     )
 
     def check(written: DataFrame) -> None:
-        due = build.migrated(lines.groupBy(*DEBT).count()).selectExpr(
-            "1 AS entries", "count AS lines", "0 AS bytes"
+        debts = build.migrated(lines.groupBy(*DEBT).count())
+        read_back = written.withColumn("intact", _is_intact())
+        require_equal_totals(
+            "note entries",
+            debts.selectExpr("1 AS entries", "count AS lines", "1 AS intact"),
+            read_back.selectExpr("1 AS entries", "source_rows AS lines", "int(intact) AS intact"),
         )
-        lost_bytes = F.abs(F.col("folded_bytes") - _utf16_bytes("entry"))
-        found = written.select(F.lit(-1), -F.col("source_rows"), lost_bytes)
-        missing = due.union(found).groupBy().sum().first()
-        if any(missing):
-            raise ReconciliationError("note entries lack %d entries, %d lines, %d bytes" % missing)
 
     return [Output("entry", build.number_by_account(entries, "entry"), check=check)]
 
@@ -188,7 +189,7 @@ def build_note_entries(
         "entry_date",
         "source_rows",
         "source_records",
-        (_utf16_bytes("entry") == F.col("folded_bytes")).alias("intact"),
+        _is_intact().alias("intact"),
     )
 
 

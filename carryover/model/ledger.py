@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carryover.codes.charges import charges, cost_types, undecided_charges
 from carryover.codes.users import with_user
+from carryover.functions.literals import is_among
 from carryover.functions.numbers import MONEY, MONEY_TOTAL, money_total
 from carryover.functions.text import clean_reference, is_any_of
 from carryover.model.accounts import accounts
@@ -16,7 +17,7 @@ from carryover.operators.aggregate import merge_duplicates
 from carryover.operators.conform import union_all
 from carryover.operators.joins import lookup, one_per_key, resolve_keys
 from carryover.operators.reshape import unpivot_roles
-from carryover.scratch import materialize
+from carryover.runtime import collect_bookkeeping, local_frame
 from carryover.settings import DEFAULTS, Settings
 
 # Where a payment was received, and what a part of it was allocated to.
@@ -68,16 +69,20 @@ def statement_invoices(build: Build) -> list[Output]:
 def costs(build: Build) -> list[Output]:
     """A cost per charge, except for clients with money on a code that nobody has decided."""
     staged, types = build.staged("costs"), cost_types(build.codes)
-    undecided = materialize(undecided_charges(staged, build.codes), "undecided")
-    sound = staged.join(undecided.select("client_code"), "client_code", "left_anti")
-    charged = charges(sound, *DEBT, "client_code", only=types)
+    profile = undecided_charges(staged, build.codes)
+    undecided = collect_bookkeeping(profile, "undecided charges")
+    sound = staged.where(~is_among("client_code", {row.client_code for row in undecided}))
     long_form = lookup(
-        charged, [F.col("cost_code")], types, "cost_type_id long, master_cost_id long"
+        charges(sound, *DEBT, "client_code", only=types),
+        [F.col("cost_code")],
+        types,
+        "cost_type_id bigint, master_cost_id bigint",
     )
     starts = one_per_key(build.staged("accounts"), DEBT, F.min("date_of_debt").alias("cost_date"))
     dated = build.migrated(long_form).join(starts, list(DEBT))
+    reasons = local_frame(build.source.spark, undecided, profile.schema.toDDL())
     return [
-        Output("undecided_charge", build.with_load(undecided)),
+        Output("undecided_charge", build.with_load(reasons)),
         Output("staged_cost", long_form),
         Output("cost", build.number(dated, "cost", ["debt_code", "cost_code"])),
     ]
@@ -100,7 +105,7 @@ def bank_transactions(build: Build) -> list[Output]:
     return [Output("bank_transaction", numbered)]
 
 
-def _numbered_payments(build: Build) -> DataFrame:
+def _banked_payments(build: Build) -> DataFrame:
     """Payments without a transaction number have no bank transaction and do not migrate."""
     return build.migrated(build.staged("payments").where("transaction_no IS NOT NULL"))
 
@@ -108,7 +113,7 @@ def _numbered_payments(build: Build) -> DataFrame:
 def payments(build: Build) -> list[Output]:
     """Distinct payments, each linked to one bank transaction of its load with its number."""
     received_by = F.when(is_any_of("payment_code", "PAYD"), TO_CLIENT).otherwise(TO_TRUST)
-    shaped = with_user(_numbered_payments(build), build.codes, build.settings).select(
+    shaped = with_user(_banked_payments(build), build.codes, build.settings).select(
         *OWNER,
         "zid",
         "transaction_no",
@@ -122,9 +127,7 @@ def payments(build: Build) -> list[Output]:
     )
     number = {"number": F.upper("transaction_no")}
     linked = build.link(merge_duplicates(shaped), "bank_transaction", ["load_id"], derived=number)
-    return [
-        Output("payment", build.number(linked, "payment", ["debt_code", "zid"]))
-    ]
+    return [Output("payment", build.number(linked, "payment", ["debt_code", "zid"]))]
 
 
 def _invoice_key(reference: Column | str) -> Column:
@@ -151,7 +154,7 @@ def allocations(build: Build) -> list[Output]:
     amounts = ("allocated_principal", "allocated_cost", "allocated_overpayment")
     payment = {"payment": F.expr("struct(zid, upper(transaction_no) AS number)")}
     distinct = (
-        _numbered_payments(build)
+        _banked_payments(build)
         .withColumns({**payment, "invoice": _invoice_key("invoice_ref")})
         .select(*OWNER, "payment", "invoice", *amounts)
         .distinct()
@@ -159,10 +162,9 @@ def allocations(build: Build) -> list[Output]:
     published = build.table("payment").withColumns(payment)
     linked = resolve_keys(distinct, published, [*DEBT, "payment"], "payment_id")
     parts = [
-        {"type_id": type_id, "amount": F.col(amount), "sought": sought}
-        for type_id, amount, sought in zip(
-            (PRINCIPAL, COST, OVERPAYMENT), amounts, (F.col("invoice"), "", "")
-        )
+        {"type_id": PRINCIPAL, "amount": F.col("allocated_principal"), "sought": F.col("invoice")},
+        {"type_id": COST, "amount": F.col("allocated_cost"), "sought": ""},
+        {"type_id": OVERPAYMENT, "amount": F.col("allocated_overpayment"), "sought": ""},
     ]
     allocated = (
         unpivot_roles(linked, [*OWNER, "payment_id", "payment.zid"], parts)
@@ -186,11 +188,12 @@ def account_totals(build: Build) -> list[Output]:
         "total_payment": standing,
         "total_overpayment": overpaid.join(standing, "payment_id", "left_semi"),
     }
-    stated = build.table("account").selectExpr(
-        *OWNER, "total_principal AS stated_principal", "total_payment AS stated_payment"
-    )
+    claims = {
+        "stated_principal": F.col("total_principal"), "stated_payment": F.col("total_payment")
+    }
+    stated = build.table("account").withColumns(claims).select(*OWNER, *claims)
     postings = [rows.selectExpr(*OWNER, f"amount AS {name}") for name, rows in ledger.items()]
-    figures = [money_total(name).alias(name) for name in (*ledger, *stated.columns[len(OWNER) :])]
+    figures = [money_total(name).alias(name) for name in (*ledger, *claims)]
     balance = F.expr("total_principal + total_cost - total_payment + total_overpayment")
     totals = union_all([stated, *postings]).groupBy(*OWNER).agg(*figures)
     return [Output("account_total", totals.withColumn("balance", balance.cast(MONEY_TOTAL)))]
@@ -263,7 +266,10 @@ def build_allocations(
 def recalculate_account_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish accounts with their ledger, and every account's totals as that ledger gives them."""
+    """Publish accounts with their ledger, and every account's totals as that ledger gives them.
+
+    A client listed in ``undecided_charge`` has no costs in the ledger, so its balances lack them.
+    """
     build = single_load(spark, data_dir, output_dir, settings)
     build.run(accounts, [principals, payments, costs], allocations)
     return build.run(account_totals).table("account_total").select(

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.errors import MappingError
+from carryover.errors import MappingError, ReconciliationError
 from carryover.functions.numbers import MONEY, money_average, money_total
 
 _METRICS: dict[str, Callable[[str], Column]] = {
@@ -48,6 +48,14 @@ def control_totals(metrics: Mapping[str, tuple[str, str]]) -> list[Column]:
     return [_METRICS[kind](column).alias(name) for name, (kind, column) in metrics.items()]
 
 
+def require_equal_totals(what: str, expected: DataFrame, found: DataFrame) -> None:
+    """Raise unless each column adds up to the same in both frames, which one job sums."""
+    negated = found.selectExpr(*[f"-{name} AS {name}" for name in found.columns])
+    gaps = expected.unionByName(negated).agg(*[F.sum(name).alias(name) for name in found.columns])
+    if shortfall := {name: gap for name, gap in gaps.first().asDict().items() if gap}:
+        raise ReconciliationError(f"{what} fall short of what was read by {shortfall}")
+
+
 def weighted_counts(weight: str, conditions: Mapping[str, str]) -> list[Column]:
     """Aggregates that count, over rows that were already counted, those meeting each condition."""
     return [F.expr(f"sum(IF({test}, {weight}, 0)) AS {name}") for name, test in conditions.items()]

@@ -137,6 +137,13 @@ def test_the_id_of_a_withdrawn_load_is_not_reused(spark, tmp_path):
     assert opened() == [Load(42, 702, "A")]
 
 
+def test_a_heavy_debts_lines_keep_the_order_of_their_files(spark, tmp_path, many_partitions):
+    settings = Settings(heavy_rows=1, newest_notes_first=False)
+    run_migration(spark, delivered(tmp_path, FILES), tmp_path / "out", settings, clients=["A"])
+    entries = Warehouse(spark, tmp_path / "out").read("entry")
+    assert rows(entries, "entry") == [("---  |  ---\r\nfirst second last",)]
+
+
 def test_a_load_is_not_resumed_from_other_files(spark, tmp_path):
     with dying_before_commit_of("canonical_accounts"):
         run_migration(spark, delivered(tmp_path, FILES), tmp_path / "out", clients=["B"])
