@@ -115,3 +115,15 @@ def label_islands(
     if not numbered:
         return marked.drop("_segment", "_position")
     return _running_total(marked, keys, F.col("starts_island").cast("bigint"), "island")
+
+
+def last_before(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], value: str, name: str
+) -> DataFrame:
+    """Add the last non-null ``value`` among the earlier rows of each row's key, or null."""
+    segments = _segmented(rows, [*keys, *order_by])
+    last_of_segment = F.max_by(value, F.when(F.isnotnull(value), F.col("_position")))
+    carried = _with_carry(segments, keys, last_of_segment, F.last("_summary", ignorenulls=True))
+    earlier = _within_segment(keys).rowsBetween(Window.unboundedPreceding, -1)
+    found = F.coalesce(F.last(value, ignorenulls=True).over(earlier), "_carry")
+    return carried.withColumn(name, found).drop("_carry", "_segment", "_position")
