@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import string
 from itertools import chain
 
@@ -69,6 +70,8 @@ class Encoder:
     """
 
     def __init__(self, file: TokenizerFile):
+        # A task has one core, so the library's own threads would only contend with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(file.definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()

@@ -24,7 +24,10 @@ from carryover.llm.string_kernel import Landmarks, SubsequenceKernel
 from carryover.llm.texts import ArrayFunction, WordMemo
 
 _STEM_LENGTHS = (4, 6)
+# Sentences with a word this many times as frequent as chance would have it start out as toxic.
+_TELLING_LIFT = 5
 _RELABELLINGS = 3
+_DISGUISES = 1000
 _SENTENCES_PER_KIND = 4000
 _WORDS_AT_ONCE = 4096
 _NEWTON_STEPS = 40
@@ -105,9 +108,13 @@ class ToxicityModel:
     text_weights: np.ndarray
     text_bias: float
 
+    def _word_margins(self, words: pa.Array) -> pa.Array:
+        """Multiples of 2**-32, whose sums do not depend on the order in which words are added."""
+        return pa.array(np.rint(self.landmarks.expansion(words, self.coefficients) * 2**32) / 2**32)
+
     def scorer(self) -> ArrayFunction:
         """A function from texts without nulls to their scores. A text without words scores 0."""
-        memo = WordMemo(lambda words: pa.array(self.landmarks.expansion(words, self.coefficients)))
+        memo = WordMemo(self._word_margins)
 
         def score(texts: pa.Array) -> pa.Array:
             sentences = split_sentences(texts)
@@ -151,7 +158,7 @@ class _TrainingSet:
             stem = stems.dictionary_encode().indices.to_numpy()
             stem_lifts.append((np.bincount(stem, found) / (np.bincount(stem, expected) + 1))[stem])
         own_lift = found / (expected + 1)
-        return own_lift * np.maximum.reduce([own_lift, *stem_lifts])
+        return np.sqrt(own_lift * np.maximum.reduce([own_lift, *stem_lifts]))
 
     def landmarks(self, kernel: SubsequenceKernel, suspicion: np.ndarray, count: int) -> Landmarks:
         """The most suspect words, and as many clean words that could be mistaken for them."""
@@ -176,6 +183,19 @@ class _TrainingSet:
         best = self._first_alike[ranked[offsets[:-1][np.diff(offsets) > 0]]]
         return np.unique(best[best >= 0])
 
+    def disguises(self, is_insult: np.ndarray) -> pa.Array:
+        """Insults from the doubtful sentences, each with a letter inserted somewhere inside it."""
+        vocabulary, random = self.sentences.vocabulary, self._random
+        words, _ = self.sentences.words_of(self.doubtful)
+        insults = random.permutation(words[is_insult[words]])[:_DISGUISES]
+        donors = vocabulary.take(random.choice(words, len(insults))).to_pylist()
+        disguised = []
+        for insult, donor in zip(vocabulary.take(insults).to_pylist(), donors):
+            place = random.integers(1, max(len(insult), 2))
+            disguised.append(insult[:place] + donor[random.integers(len(donor))] + insult[place:])
+        disguised = pa.array(disguised, vocabulary.type)
+        return disguised.filter(pc.invert(pc.is_in(disguised, vocabulary)))
+
     def kernel_rows(self, landmarks: Landmarks, sentences: np.ndarray) -> np.ndarray:
         """The kernel between each of some sentences and each landmark."""
         words, offsets = self.sentences.words_of(sentences)
@@ -215,18 +235,24 @@ def fit_model(
     suspicion = training.suspicion()
     landmarks = training.landmarks(kernel, suspicion, landmark_count)
     to_features = nystroem_map(landmarks).astype(np.float32)
-    margins = sentences.sums(suspicion**2)
-    toxic, clean = training.witnesses(margins), training.some(training.clean)
+    word_margins, bias = (suspicion / _TELLING_LIFT) ** 4, -1.0
+    margins = sentences.sums(word_margins) + bias
+    clean = training.clean
     for _ in range(_RELABELLINGS):
-        chosen = np.append(toxic, clean)
-        features = training.kernel_rows(landmarks, chosen) @ to_features
-        weights, bias = fit_linear(features, np.isin(chosen, toxic), squared_hinge, cost)
-        coefficients = to_features @ weights
-        margins = sentences.sums(landmarks.expansion(sentences.vocabulary, coefficients)) + bias
         convicted = training.some(training.doubtful[margins[training.doubtful] > 0])
         toxic = np.union1d(training.witnesses(margins), convicted)
         hardest = _highest(margins, training.clean, _SENTENCES_PER_KIND)
         clean = np.union1d(training.some(clean), hardest)
+        rows = [
+            training.kernel_rows(landmarks, np.append(clean, toxic)),
+            landmarks.similarities(training.disguises(word_margins + bias > 0)).astype(np.float32),
+        ]
+        features = np.concatenate(rows) @ to_features
+        is_positive = np.arange(len(features)) >= len(clean)
+        weights, bias = fit_linear(features, is_positive, squared_hinge, cost)
+        coefficients = to_features @ weights
+        word_margins = landmarks.expansion(sentences.vocabulary, coefficients)
+        margins = sentences.sums(word_margins) + bias
     evidence = _evidence(margins, sentences.text_offsets)
     calibration = fit_linear(evidence, is_toxic, logistic, _CALIBRATION_COST)
     return ToxicityModel(landmarks, coefficients, bias, *calibration)

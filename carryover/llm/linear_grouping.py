@@ -57,7 +57,7 @@ def _richest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int
         options = np.where(left >= 0, worth[left.clip(0)] + prices, 0)
         worth[room] = options.max(1).clip(0)
         last[room] = np.where(worth[room] > 0, options.argmax(1), -1)
-    configurations, room = np.eye(len(sizes)), capacity - sizes
+    configurations, room = np.eye(len(sizes), dtype=np.int64), capacity - sizes
     while (open_rows := np.flatnonzero(last[room] >= 0)).size:
         added = last[room[open_rows]]
         configurations[open_rows, added] += 1
@@ -73,27 +73,31 @@ def optimal_configurations(
     Returns configurations, as rows of pieces per size, and the fractional number of sequences to
     fill with each, so that the demands are met with the fewest sequences.
     """
-    basis = np.diag(capacity // sizes).astype(float)
+    basis = np.diag(capacity // sizes)
+    inverse = np.diag(1 / basis.diagonal())
     # Unequal demands keep the simplex from stalling; the excess is far below one piece.
-    demands = demands + np.linspace(1e-4, 2e-4, len(sizes)) ** 1.1
+    uses = (demands + np.geomspace(1e-5, 1e-4, len(sizes))) * inverse.diagonal()
     for _ in range(_PRICINGS_PER_SIZE * len(sizes)):
-        inverse = np.linalg.inv(basis.T)
-        uses, prices = (inverse @ demands).clip(0), inverse.sum(0)
+        prices = inverse.sum(0)
         offers = _richest_configurations(sizes, prices, capacity)
-        if (offers @ prices).max() <= 1 + _OPTIMALITY_GAP:
+        gains = (offers * prices).sum(1) - 1
+        if gains.max() <= _OPTIMALITY_GAP:
             break
+        offer, size = np.nonzero(offers)
         for _ in offers:
-            gains = offers @ inverse.sum(0)
-            if gains.max() <= 1 + _TOLERANCE:
+            if (gain := gains.max()) <= _TOLERANCE:
                 break
             entering = offers[gains.argmax()]
-            direction = inverse @ entering
-            shrinking = np.flatnonzero(direction > _TOLERANCE)
+            direction = (inverse[:, entering > 0] * entering[entering > 0]).sum(1)
+            moved = np.flatnonzero(np.abs(direction) > _TOLERANCE)
+            shrinking = moved[direction[moved] > 0]
             leaving = shrinking[(uses[shrinking] / direction[shrinking]).argmin()]
             step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            uses, inverse = uses - step * direction, inverse - np.outer(direction, row)
+            uses = (uses - step * direction).clip(0)
+            inverse[moved] -= np.outer(direction[moved], row)
+            gains -= gain * np.bincount(offer, offers[offer, size] * row[size])
             uses[leaving], inverse[leaving], basis[leaving] = step, row, entering
-    return basis.astype(np.int64), np.linalg.solve(basis.T, demands).clip(0)
+    return basis, uses
 
 
 def _substitute(sequences: int, slots: list[np.ndarray]) -> list[Pattern]:

@@ -100,8 +100,8 @@ def _place_by_rank(plan: list[Pattern], rank: str) -> Column:
 def pack_pieces(
     pieces: DataFrame,
     sequence_tokens: int = SEQUENCE_TOKENS,
-    groups: int = 256,
-    small_share: float = 0.25,
+    groups: int = 384,
+    small_share: float = 0.3,
     key: str = "doc_id",
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset`` there, both gapless from 0.

@@ -29,6 +29,8 @@ from carryover.llm.texts import bytes_of, chunks
 _SAMPLE = """
     sample int, piece_ids array<int>, log_probability double, perturbed double,
     log_inclusion double, round_trips boolean"""
+# A lattice and its samples take some seventy times the memory of their text.
+_LATTICE_BYTES = 2 << 20
 _IDS_AT_ONCE = 1 << 21
 
 
@@ -184,7 +186,7 @@ def sample_segmentations(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model)
         for batch in batches:
-            for chunk in chunks(batch["text"]):
+            for chunk in chunks(batch["text"], _LATTICE_BYTES):
                 keys, seeds, some = batch[chunk].columns
                 rows, columns = _sample_texts(vocabulary, some, seeds.to_pylist(), samples, alpha)
                 yield pa.record_batch([keys.take(rows), *columns], names=schema.names)

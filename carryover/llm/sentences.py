@@ -54,7 +54,8 @@ def _join_spaced_letters(texts: pa.Array) -> pa.Array:
 def split_sentences(texts: pa.Array) -> Sentences:
     """Split texts without nulls at white space, and end a sentence at ``.``, ``!`` or ``?``.
 
-    Words are lower-cased and keep only their letters, marks and digits.
+    Words are lower-cased and keep only their letters, marks and digits. A sentence holds each of
+    its words once, so that repeating a harmless word adds up to nothing.
     """
     tokens = pc.utf8_split_whitespace(_join_spaced_letters(texts))
     text_of = owners(tokens.value_lengths().to_numpy())
@@ -70,9 +71,12 @@ def split_sentences(texts: pa.Array) -> Sentences:
     parts = -(-np.diff(starts, append=len(kept)) // MAX_WORDS)
     starts = np.repeat(starts, parts) + ranges(np.zeros_like(parts), parts) * MAX_WORDS
     plain = plain.dictionary_encode()
+    sentence_of = owners(np.diff(starts, append=len(kept)))
+    members = np.sort(sentence_of << 32 | plain.indices.to_numpy()[spelling_of[kept]])
+    members = members[np.diff(members, prepend=-1) != 0]
     return Sentences(
         vocabulary=plain.dictionary,
-        words=plain.indices.to_numpy()[spelling_of[kept]],
-        word_offsets=np.append(starts, len(kept)),
+        words=members.astype(np.int32),
+        word_offsets=offsets_of(np.bincount(members >> 32)),
         text_offsets=offsets_of(np.bincount(text_of[starts], minlength=len(texts))),
     )

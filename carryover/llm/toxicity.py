@@ -35,9 +35,9 @@ class TrainingOptions:
 
     texts_per_label: int = 4000
     bytes_per_label: int = 6 << 20
-    landmarks: int = 512
+    landmarks: int = 384
     kernel: SubsequenceKernel = SubsequenceKernel()
-    cost: float = 1.0
+    cost: float = 0.5
     seed: int = 0
 
 
