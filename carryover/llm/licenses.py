@@ -138,7 +138,7 @@ class TemplateIndex:
         sentences = list(self._sentences(text))
         starts = [first for first, sentence in enumerate(sentences) if sentence.may_bound]
         found = [passage for first in starts for passage in self._passages(sentences, first)]
-        found.sort(key=lambda passage: (-passage[0], passage[1].end - passage[1].start))
+        found.sort(key=lambda passage: (-passage[0], passage[1].start - passage[1].end))
         chosen, taken = [], np.zeros(len(text), bool)
         for _, match in found:
             if not taken[match.start : match.end].any():
