@@ -17,9 +17,11 @@ from carryover.functions.numbers import parse_money
 from carryover.functions.text import strip_sql
 from carryover.operators.aggregate import control_totals
 from carryover.operators.conform import conform_columns
+from carryover.settings import DEFAULTS, Settings
 from carryover.sources import layouts
 from carryover.sources.drop_folder import route
 from carryover.sources.extracts import KEYWORDS, column_rules, summarize_issues
+from carryover.sources.large_files import large_file_encodings
 from carryover.sources.source import Source
 
 # The destination's row size limit and the bytes that a row takes before any text. A cell takes
@@ -36,42 +38,56 @@ _NOTE_HEADERS = {
 
 
 def route_extract_files(
-    spark: SparkSession, data_dir: str, drop_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    drop_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Tell from each extract's name its database, client, staging table and sequence."""
     source = Source(spark, data_dir)
-    files = source.dropped_files(drop_folder).where("contains(file_name, 'RC_')")
+    files = source.dropped_files(drop_folder, settings).where("contains(file_name, 'RC_')")
     return route(files, column_rules(source.codes)).selectExpr(
-        "file_name", "source_db", "client_code", "keyword", "sequence_no", "known",
-        "CAST(length(content) AS bigint) AS size_bytes",
+        "file_name", "source_db", "client_code", "keyword", "sequence_no", "known", "size_bytes"
     )
 
 
 def detect_encodings(
-    spark: SparkSession, data_dir: str, drop_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    drop_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Decide every dropped file's character set, and flag those where its head could mislead."""
-    return Source(spark, data_dir).dropped_files(drop_folder).select(
+    files = Source(spark, data_dir).dropped_files(drop_folder, settings)
+    whole = files.where("large_file IS NULL").select(
         "file_name",
         charsets.detect_encoding("content").alias("encoding"),
         charsets.has_byte_order_mark("content").alias("has_bom"),
         charsets.has_late_non_ascii("content").alias("late_non_ascii"),
     )
+    return whole.union(large_file_encodings(files)) if drop_folder else whole
 
 
 def read_note_extracts(
-    spark: SparkSession, data_dir: str, drop_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    drop_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Show the records of the note extracts as delivered, neither cleaned nor typed."""
-    cells = Source(spark, data_dir).extracts(drop_folder).cells(KEYWORDS["notes"], _NOTE_HEADERS)
+    extracts = Source(spark, data_dir).extracts(drop_folder, settings)
+    cells = extracts.cells(KEYWORDS["notes"], _NOTE_HEADERS)
     return cells.select("file_name", "record_no", *_NOTE_HEADERS)
 
 
 def coerce_payment_extracts(
-    spark: SparkSession, data_dir: str, drop_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    drop_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Show the records of the payment extracts as staging would type them."""
-    typed = Source(spark, data_dir).extracts(drop_folder).typed(KEYWORDS["payments"])
+    typed = Source(spark, data_dir).extracts(drop_folder, settings).typed(KEYWORDS["payments"])
     return conform_columns(typed, StructType.fromDDL(layouts.PAYMENTS)).select(
         "client_code", "debt_code", "zid", "date_time_entered", "payment_amount", "comm_amt",
         "payment_method", "transaction_no", "rev_code",
@@ -79,35 +95,47 @@ def coerce_payment_extracts(
 
 
 def report_column_drift(
-    spark: SparkSession, data_dir: str, drop_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    drop_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Report per file the declared columns that it lacks and its columns that will be dropped."""
-    extracts = Source(spark, data_dir).extracts(drop_folder)
+    extracts = Source(spark, data_dir).extracts(drop_folder, settings)
     return extracts.column_drift(extracts.inventory()).drop("client_code")
 
 
 def report_coercion_issues(
-    spark: SparkSession, data_dir: str, drop_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    drop_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Count per client and column the values that staging would cut or turn into null."""
-    return summarize_issues(Source(spark, data_dir).extracts(drop_folder).lost_cells())
+    return summarize_issues(Source(spark, data_dir).extracts(drop_folder, settings).lost_cells())
 
 
 def parse_mixed_dates(
-    spark: SparkSession, data_dir: str, drop_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    drop_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Show how each distinct value of the extracts' time columns is read."""
-    cells = Source(spark, data_dir).extracts(drop_folder).long_cells("timestamp")
+    cells = Source(spark, data_dir).extracts(drop_folder, settings).long_cells("timestamp")
     counts = cells.groupBy(F.col("value").alias("raw_value")).agg(F.count("value").alias("cells"))
     parsed = counts.where("cells > 0").withColumn("time", parse_mixed_date("raw_value"))
     return parsed.select("raw_value", print_seconds("time").alias("parsed"), "cells")
 
 
 def staging_control_totals(
-    spark: SparkSession, data_dir: str, drop_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    drop_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Total every money column of the delivered files exactly, for sign-off against the source."""
-    cells = Source(spark, data_dir).extracts(drop_folder).long_cells("decimal")
+    cells = Source(spark, data_dir).extracts(drop_folder, settings).long_cells("decimal")
     kinds = {
         "value_count": "count", "total": "sum", "average": "avg", "minimum": "min", "maximum": "max"
     }
@@ -124,16 +152,16 @@ def profile_row_width(
     drop_folder: str | None = None,
     floor: int = ROW_FLOOR,
     limit: int = ROW_LIMIT,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Find per file the records that could exceed the destination's row size, without a shuffle."""
     is_populated = f"cell >= '!' AND cell < '~' OR cell != '' AND {strip_sql('cell')} != ''"
     populated = f"filter({split_cells('record', 'damaged')}, cell -> {is_populated})"
     sizes = f"transform({populated}, cell -> least(2 * length(cell), {CELL_POINTER_BYTES}))"
     width = f"aggregate(cells, {floor}, (bytes, cell) -> bytes + cell)"
-    return (
-        Source(spark, data_dir)
-        .extracts(drop_folder)
-        .split()
+    extracts = Source(spark, data_dir).extracts(drop_folder, settings)
+    profiles = (
+        extracts.split()
         .selectExpr("file_name", f"transform(body, record -> {sizes}) AS sizes")
         .selectExpr("*", f"transform(sizes, cells -> {width}) AS widths")
         .selectExpr(
@@ -144,3 +172,5 @@ def profile_row_width(
             "coalesce(array_max(transform(sizes, cells -> size(cells))), 0) AS most_populated",
         )
     )
+    figures = {"row_count": F.sum, "widest": F.max, "rows_over": F.sum, "most_populated": F.max}
+    return extracts.per_file(profiles, figures)

@@ -80,9 +80,9 @@ def check_file_sequences(
     Staging counts a repeated file's rows again. Files without records do not count as repeats.
     """
     table = ("client_code", "keyword")
-    files = Source(spark, data_dir).extracts(drop_folder).split()
+    files = Source(spark, data_dir).extracts(drop_folder).inventory()
     files = files.selectExpr(
-        *table, "sequence_no", "IF(size(records) > 0, sha2(content, 256), NULL) digest"
+        *table, "sequence_no", "IF(record_count > 0, xxhash64(header, records_hash), NULL) digest"
     )
     # Sequence numbers have four digits, which bounds the set.
     summary = files.groupBy(*table).agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,38 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _path_of(spark: SparkSession, uri: str) -> str:
+    return spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString()
+
+
+def literal_path(spark: SparkSession, uri: str) -> str:
+    """The path by which a Spark reader finds just this file, even if its name looks like a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", _path_of(spark, uri))
+
+
+def read_bytes(spark: SparkSession, uri: str, start: int, count: int) -> bytes:
+    """Up to ``count`` bytes from within a file."""
+    system, located = locate(spark, _path_of(spark, uri))
+    stream = system.open(located)
+    try:
+        stream.seek(start)
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, located = locate(spark, path)
+    return system.exists(located)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, located = locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a small file appear whole or not at all. Returns false if it already exists."""
     system, located = locate(spark, path)

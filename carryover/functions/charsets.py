@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ def _is_utf8(data: str) -> str:
     return f"is_valid_utf8(string({data}))"
 
 
-def _is_ascii(data: str) -> str:
+def is_ascii(data: str) -> str:
+    """SQL for whether bytes are all ASCII."""
     return f"(length(string({data})) = length({data}) AND {_is_utf8(data)})"
 
 
@@ -52,17 +55,30 @@ def detect_encoding(content: str) -> Column:
     return F.expr(
         f"""CASE WHEN length({content}) = 0 OR {_has_utf8_mark(content)} THEN 'utf-8'
             WHEN {_has_utf16_mark(content)} THEN 'utf-16'
-            WHEN {_is_ascii(head)} THEN 'cp1252'
+            WHEN {is_ascii(head)} THEN 'cp1252'
             WHEN {_is_utf8(head)} THEN 'utf-8'
             WHEN length({content}) >= {HEAD_BYTES} AND ({completed}) THEN 'utf-8'
             ELSE 'cp1252' END"""
     )
 
 
+def encoding_of_head(head: bytes) -> str:
+    """What :func:`detect_encoding` says of a file with this head, with the byte order of UTF-16."""
+    if head[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE):
+        return "utf-16-le" if head.startswith(codecs.BOM_UTF16_LE) else "utf-16-be"
+    if head.startswith(codecs.BOM_UTF8) or not head:
+        return "utf-8"
+    try:
+        codecs.getincrementaldecoder("utf-8")().decode(head, final=len(head) < HEAD_BYTES)
+    except UnicodeDecodeError:
+        return "cp1252"
+    return "cp1252" if head.isascii() else "utf-8"
+
+
 def has_late_non_ascii(content: str) -> Column:
     """Whether the encoding was a guess that matters: only the head is pure ASCII."""
     beyond_head = f"length({content}) > {HEAD_BYTES}"
-    return F.expr(f"{beyond_head} AND {_is_ascii(_head(content))} AND NOT {_is_ascii(content)}")
+    return F.expr(f"{beyond_head} AND {is_ascii(_head(content))} AND NOT {is_ascii(content)}")
 
 
 def decode_content(content: str, encoding: str) -> Column:
@@ -81,7 +97,7 @@ def _decode_cp1252(content: str) -> str:
     latin = f"decode({content}, 'ISO-8859-1')"
     as_latin = sql_literal(_WINDOWS_BYTES.decode("iso-8859-1"))
     as_windows = sql_literal(_WINDOWS_BYTES.decode("cp1252", errors="replace"))
-    return rf"""IF({_is_ascii(content)}, string({content}), aggregate(
+    return rf"""IF({is_ascii(content)}, string({content}), aggregate(
         array_distinct(regexp_extract_all({latin}, r'[\x80-\x9F]', 0)), {latin},
         (mended, odd) -> replace(mended, odd, translate(odd, {as_latin}, {as_windows}))))"""
 

@@ -13,11 +13,15 @@ NULL_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# All repetition is possessive, so matching neither backtracks nor recurses on long cells.
+# Repetition is possessive, so matching neither backtracks nor recurses on long cells. A quoted cell
+# that is never closed runs to the end of the text.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"|"|\r(?!\n))++'
-_CELL = rf'((?:"{_INSIDE_QUOTES}")?+[^,]*+),'
-_QUOTED_CELL = rf'(?s)\A(?:"({_INSIDE_QUOTES})")?+(.*)'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?+|"|\r(?!\n))++'
+# Text within a record, up to a line feed outside quotes or to a quote that is never closed.
+_CLOSED = rf'[^"\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"|(?<=[^,\n])"'
+_LINE = r"(?:[^\r\n]++|\r(?!\n))++"
+_CELL = rf'(?s)((?:"{_INSIDE_QUOTES}"|".*(?=,))?+[^,]*+),'
+_QUOTED_CELL = rf'(?s)\A(?:"({_INSIDE_QUOTES})"?+)?+(.*)'
 
 
 def has_unbalanced_quotes(text: str) -> str:
@@ -32,6 +36,24 @@ def split_records(text: str, ignore_quotes: str) -> str:
         regexp_extract_all({text}, r'{_RECORD}', 0))"""
 
 
+def first_record(text: str, ignore_quotes: str) -> str:
+    """The first record of a text that is not empty; empty if there is none."""
+    line, record = (f"regexp_extract({text}, r'{pattern}', 0)" for pattern in (_LINE, _RECORD))
+    return f"IF({ignore_quotes}, {line}, {record})"
+
+
+def ends_in_quotes(text: str, starts_in_quotes: bool) -> str:
+    """Whether some whole lines of a file end inside a quoted cell."""
+    opening = f'{_INSIDE_QUOTES}"' if starts_in_quotes else ""
+    return rf"{text} NOT RLIKE r'\A{opening}(?:{_CLOSED}|\n)*+\z'"
+
+
+def rest_of_quoted_record(text: str) -> str:
+    """For lines that start inside a quoted cell, the characters to its record's end, or else 0."""
+    rest = rf'\A{_INSIDE_QUOTES}"(?:{_CLOSED})*+\n'
+    return f"length(regexp_extract({text}, r'{rest}', 0))"
+
+
 def split_raw_cells(record: str, ignore_quotes: str) -> str:
     """The cells of a record, still wearing their quotes."""
     return f"""IF({ignore_quotes} OR NOT contains({record}, '"'), split({record}, ','),

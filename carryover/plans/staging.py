@@ -17,24 +17,28 @@ from carryover.operators.conform import conform_columns, union_all
 from carryover.operators.joins import one_per_key
 from carryover.operators.ordering import running_total
 from carryover.runtime import collect_bookkeeping, together
-from carryover.scratch import discarding_intermediates, materialize
+from carryover.scratch import discarding_intermediates
 from carryover.settings import DEFAULTS, Settings
-from carryover.sources.extracts import (
-    KEYWORDS,
-    Extracts,
-    rejected_lines,
-    staging_table,
-    summarize_issues,
-)
+from carryover.sources.extracts import KEYWORDS, Extracts, staging_table, summarize_issues
 from carryover.sources.source import Source
 from carryover.sources.staged_files import with_client
 from carryover.sources.warehouse import Warehouse, Write
 
-STAGING_REPORT = "staging_report"
+STAGING_REPORT, STAGED_FILES, REJECTED_LINES = "staging_report", "staging_file", "rejected_line"
 
 _TABLE = ["client_code", "keyword"]
 
 
+def write_typed(extracts: Extracts, warehouse: Warehouse, keyword: str) -> Write:
+    """Write a keyword's typed records by client, without committing them.
+
+    Records are typed where they are read and only then grouped, in even tasks, so that the files
+    are few and large.
+    """
+    rows = extracts.typed(keyword).hint("rebalance", "client_code")
+    return warehouse.write(staging_table(keyword), rows, "client_code", partitioned=True)
+
+
 @discarding_intermediates()
 def stage_files(
     extracts: Extracts, warehouse: Warehouse, keywords: Sequence[str] | None = None
@@ -47,21 +51,18 @@ def stage_files(
     the rows found in staging were seen to equal those read.
     """
     spark, keywords = warehouse.spark, list(keywords or extracts.rules or KEYWORDS.values())
-
-    def stage(keyword: str) -> Write:
-        files = extracts.where(is_among("keyword", [keyword]))
-        rows = files.grouped_by("client_code").typed(keyword)
-        return warehouse.write(staging_table(keyword), rows, "client_code", partitioned=True)
-
-    senders, inventory, *typed = together(
+    senders, parsed = together(
         spark,
         lambda: collect_bookkeeping(extracts.files.select("client_code").distinct(), "clients"),
-        lambda: materialize(extracts.where(is_among("keyword", keywords)).inventory(), "files"),
-        *[partial(stage, keyword) for keyword in keywords],
+        extracts.where(is_among("keyword", keywords)).parsed,
+    )
+    clients, inventory = [row.client_code for row in senders], parsed.inventory()
+    broken = inventory.where("rejected_count > 0").select(*_TABLE).distinct()
+    failed, *typed = together(
+        spark,
+        lambda: collect_bookkeeping(broken, "failed tables"),
+        *[partial(write_typed, parsed, warehouse, keyword) for keyword in keywords],
     )
-    clients = [row.client_code for row in senders]
-    rejects = rejected_lines(inventory)
-    failed = collect_bookkeeping(rejects.select(*_TABLE).distinct(), "failed tables")
     writes = [
         replace(write, values=clients, superseded=[client for client, k in failed if k == keyword])
         for keyword, write in zip(keywords, typed)
@@ -72,7 +73,8 @@ def stage_files(
     )
     reports = {
         STAGING_REPORT: _staging_report(inventory, list(map(warehouse.read_back, writes))),
-        "rejected_line": rejects,
+        STAGED_FILES: inventory.join(broken, _TABLE, "left_anti").drop("header"),
+        REJECTED_LINES: parsed.rejected_lines(),
         "column_drift": extracts.column_drift(inventory),
         "coercion_issue": summarize_issues(issues),
     }
@@ -94,7 +96,7 @@ def _staging_report(inventory: DataFrame, staged: Sequence[DataFrame]) -> DataFr
     read = inventory.groupBy(*_TABLE).agg(
         F.count("*").alias("files"),
         F.sum("record_count").alias("rows_read"),
-        F.sum(F.size("rejects")).alias("rows_rejected"),
+        F.sum("rejected_count").alias("rows_rejected"),
         F.bit_xor("fingerprint").alias("fingerprint"),
     )
     compared = read.join(counted, _TABLE, "left").fillna(0)
@@ -145,6 +147,7 @@ def quarantine_bad_lines(
     data_dir: str,
     output_dir: str | None = None,
     drop_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Deal with the files whose quoting is broken, and show the lines that stay unreadable.
 
@@ -152,11 +155,9 @@ def quarantine_bad_lines(
     ``failed_table``. The records of damaged files that lose no line go to ``recovered_record``.
     """
     warehouse = Warehouse(spark, output_dir)
-    extracts = Source(spark, data_dir).extracts(drop_folder)
-    damaged = extracts.damaged().split().select(*extracts.files.columns, "rejects")
-    damaged = materialize(damaged, "damaged")
-    readable = replace(extracts, files=damaged.where("size(rejects) = 0").drop("rejects"))
-    rejects = rejected_lines(damaged)
+    damaged = Source(spark, data_dir).extracts(drop_folder, settings).damaged()
+    rejects = damaged.rejected_lines()
+    readable = damaged.without(rejects.select("file_name").distinct())
     tables = {
         "quarantined_line": rejects,
         "failed_table": rejects.groupBy(*_TABLE).agg(F.count("*").alias("rows_rejected")),
@@ -172,16 +173,17 @@ def check_file_layouts(
     data_dir: str,
     output_dir: str | None = None,
     drop_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Combine each table's files strictly, and name every file that differs from the first.
 
     The records of tables whose files all agree are published in order as ``combined_record``.
     """
-    extracts = Source(spark, data_dir).extracts(drop_folder)
+    extracts = Source(spark, data_dir).extracts(drop_folder, settings).parsed()
     described = extracts.inventory().selectExpr(
         "file_name", *_TABLE, "sequence_no", "array_sort(header) AS layout", "record_count"
     )
-    files = materialize(described, "files").where("layout IS NOT NULL")
+    files = described.where("layout IS NOT NULL")
     groups = one_per_key(
         files,
         _TABLE,

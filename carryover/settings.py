@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
+# Settings that change how a job runs, never the rows that it builds.
+_OPERATIONAL = ("strict", "replace_loads", "heavy_rows", "whole_file_bytes", "partition_accounts")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -16,6 +19,8 @@ class Settings:
         payment_months: So does one that was paid within this many months.
         load_id: The load that a single builder writes under. Migrations open their own.
         session_id: The session of that load.
+        first_id: The id from which new rows are numbered.
+        into_target: Number a migration's rows above the target's, and enter them in the target.
         default_user_id: The user who creates rows and stands in for unknown operators.
         creation_status_id: The status of an account whose own is missing or unknown.
         debtor_relationship_id: The link between an account and its primary debtor.
@@ -29,11 +34,16 @@ class Settings:
             the name empty.
         fold_notes: Give each debt one note and one treatment history, not one entry per row.
         newest_notes_first: Begin a note history with its latest note rather than its first.
+        entry_characters: The history of a debt with over ``heavy_rows`` rows is published as
+            several entries if it is longer than this.
         null_tokens: Read cells such as ``NA`` and ``None`` as null rather than as text.
-        strict: Raise on findings that are otherwise only logged and saved: a fatal mapping
-            rule before a migration, or a charged cost code that nobody has decided.
+        strict: Raise when a check fails, instead of saving the finding and warning of it.
+        replace_loads: Let a changed delivery replace its client's load instead of being refused.
         heavy_rows: A debt with more rows than this may be folded by many tasks instead of one,
             and one with ten times as many always is.
+        whole_file_bytes: A loose file larger than this is read in parts, by many tasks.
+        partition_accounts: Loads get folders of their own if they average this many accounts.
+            Smaller ones share their files, which would otherwise be many and tiny.
     """
 
     as_of: datetime = datetime(2025, 7, 15, 12, 0)
@@ -41,6 +51,8 @@ class Settings:
     payment_months: int = 6
     load_id: int = 1
     session_id: int = 1
+    first_id: int = 1
+    into_target: bool = False
     default_user_id: int = 1
     creation_status_id: int = 1
     debtor_relationship_id: int = 1
@@ -51,9 +63,17 @@ class Settings:
     name_after_organisation: bool = False
     fold_notes: bool = True
     newest_notes_first: bool = True
+    entry_characters: int = 1 << 27
     null_tokens: bool = True
     strict: bool = False
+    replace_loads: bool = False
     heavy_rows: int = 200_000
+    whole_file_bytes: int = 64 << 20
+    partition_accounts: int = 100_000
+
+    def deciding(self) -> dict[str, object]:
+        """The settings that decide which rows are built."""
+        return {name: value for name, value in asdict(self).items() if name not in _OPERATIONAL}
 
 
 DEFAULTS = Settings()

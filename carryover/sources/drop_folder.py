@@ -1,7 +1,8 @@
-"""Dropped files as a table of ``file_name``, ``dropped_at`` and ``content``, and their routing.
+"""Dropped files as a table, and their routing.
 
-A delivery is either a folder of loose files or, where there are millions, such a table already
-bundled into Parquet. Everything downstream takes the table.
+A delivery is either a folder of loose files or, where there are millions, a table of them already
+bundled into Parquet. Everything downstream takes one row per file: ``file_name``, ``dropped_at``,
+``size_bytes``, and either the ``content`` or, in ``large_file``, the URI from which to read it.
 """
 
 from __future__ import annotations
@@ -21,39 +22,59 @@ _KEYWORD = rf"{_MARKER}((?:_(?!\d{{4}}(?:_|\z))[^_]*)*)"
 _SEQUENCE = r"_(\d{4})\z"
 
 
-def _file_name(uri: str) -> str:
+def file_name_of(uri: str) -> str:
+    """SQL for the column ``file_name``, given the file's URI or the last step of that."""
     return f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B')) AS file_name"
 
 
-def _as_dropped(files: DataFrame) -> DataFrame:
-    """Taking the name from ``_metadata`` lets a filter on it skip files without opening them."""
-    dropped_at = "CAST(modificationTime AS timestamp_ntz) AS dropped_at"
-    return files.selectExpr(_file_name("_metadata.file_name"), dropped_at, "content")
+def as_dropped(bundled: DataFrame) -> DataFrame:
+    """Files that come as ``file_name``, ``dropped_at`` and ``content``."""
+    return bundled.selectExpr("*", "bigint(length(content)) size_bytes", "string(NULL) large_file")
+
 
+def _loose(files: DataFrame, whole: bool) -> DataFrame:
+    """Taking the name from ``_metadata`` lets a filter on it skip files without opening them."""
+    return files.selectExpr(
+        file_name_of("_metadata.file_name"),
+        "CAST(modificationTime AS timestamp_ntz) AS dropped_at",
+        "content" if whole else "binary(NULL) AS content",
+        "length AS size_bytes",
+        f"{'string(NULL)' if whole else '_metadata.file_path'} AS large_file",
+    )
 
-def _empty_among(files: DataFrame) -> DataFrame:
-    """Spark lists files of no bytes but gives them no row, and a delivery has to count them."""
-    listed = local_frame(files.sparkSession, zip(files.inputFiles()), "uri string")
-    empty = listed.selectExpr(_file_name("uri")).join(_as_dropped(files), "file_name", "left_anti")
-    rows = empty.selectExpr("file_name", "CAST(NULL AS timestamp_ntz) dropped_at", "X'' content")
-    return materialize(rows, "empty-files")
 
+def read_whole(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Loose files with their content, whatever their size."""
+    return _loose(spark.read.format("binaryFile").load(paths), whole=True)
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The loose files of a folder that have no bytes."""
-    return _empty_among(spark.read.format("binaryFile").load(folder))
 
+def empty_and_large_files(spark: SparkSession, folder: str, whole_file_bytes: int) -> DataFrame:
+    """The loose files of a folder that a scan of contents does not cover.
 
-def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The loose files of a folder. Each must be smaller than 2 GB."""
+    Spark lists files of no bytes but gives them no row, and a delivery has to count them.
+    """
     files = spark.read.format("binaryFile").load(folder)
-    return _as_dropped(files).union(_empty_among(files))
+    filled = _loose(files, whole=False)
+    uris = local_frame(spark, zip(files.inputFiles()), "uri string")
+    listed = uris.selectExpr(file_name_of("uri"))
+    empty = listed.join(filled, "file_name", "left_anti")
+    empty = empty.selectExpr("file_name", "CAST(NULL AS timestamp_ntz) dropped_at", "X'' content")
+    large = filled.where(f"size_bytes > {whole_file_bytes}")
+    return materialize(as_dropped(empty).union(large), "unscanned-files")
+
+
+def read_drop_folder(spark: SparkSession, folder: str, whole_file_bytes: int) -> DataFrame:
+    """The loose files of a folder."""
+    small = read_whole(spark, folder).where(f"size_bytes <= {whole_file_bytes}")
+    return small.union(empty_and_large_files(spark, folder, whole_file_bytes))
 
 
-def watch_drop_folder(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """A folder's non-empty files as a stream; ``options`` are those of Spark's file source."""
+def watch_drop_folder(
+    spark: SparkSession, folder: str, whole_file_bytes: int, **options
+) -> DataFrame:
+    """Files neither empty nor large, as a stream; ``options`` are those of Spark's file source."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(**options)
-    return _as_dropped(reader.load(folder))
+    return _loose(reader.load(folder).where(f"length <= {whole_file_bytes}"), whole=True)
 
 
 def route(files: DataFrame, keywords: Collection[str]) -> DataFrame:

@@ -1,24 +1,28 @@
 """Reading CSV extracts whose files each have their own encoding, header and state of repair.
 
-A file is decoded and split where it is scanned, inside the JVM, so reading takes no shuffle.
+A file is decoded and split where it is scanned, inside the JVM, so reading takes no shuffle. Only a
+large loose file is first cut into parts, each of which is then read like a file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryover.codes.codebook import Codebook
+from carryover.filesystem import literal_path
 from carryover.functions import delimited
 from carryover.functions.charsets import decode_content, detect_encoding
 from carryover.functions.literals import constant, is_among, sql_literal
 from carryover.functions.text import clean_text, quoted, strip_sql
 from carryover.operators.conform import AS_DELIVERED, DeclaredColumn, coerce_types, issue_with
+from carryover.scratch import materialize
 from carryover.settings import Settings
-from carryover.sources.drop_folder import route
+from carryover.sources.drop_folder import read_whole, route
+from carryover.sources.large_files import read_in_parts
 
 # The keyword of the extract that fills each staged table.
 KEYWORDS = {
@@ -46,12 +50,16 @@ _RECORDS = f"""filter(body, line -> NOT (
 
 _REJECTS = """filter(
     transform(IF(damaged, lines, array()), (line, i) -> struct(
-        i + 1L AS line_no,
+        lines_before + i + 1 AS line_no,
         line AS raw_line,
         array_size(header) AS expected_cells,
         size(split(line, ',')) AS found_cells)),
     line -> line.found_cells > line.expected_cells)"""
 
+# Each record is hashed with its place, so the hashes combine alike however the file is cut.
+_RECORDS_HASH = """aggregate(
+    transform(records, (record, i) -> xxhash64(record_offset + i, record)), 0L, (a, b) -> a ^ b)"""
+
 
 @dataclass(frozen=True)
 class Extracts:
@@ -60,31 +68,36 @@ class Extracts:
     files: DataFrame
     rules: Mapping[str, Sequence[DeclaredColumn]]
     null_tokens: bool = True
+    has_large_files: bool = False
 
     @classmethod
-    def among(cls, dropped: DataFrame, codes: Codebook, settings: Settings) -> Extracts:
+    def among(
+        cls, dropped: DataFrame, codes: Codebook, settings: Settings, loose: bool = False
+    ) -> Extracts:
         """Pick the extracts out of the dropped files; strays are never opened."""
         rules = column_rules(codes)
-        known = route(dropped, rules).where("known").select(*FILE_COLUMNS, "content")
-        return cls(known, rules, settings.null_tokens)
+        known = route(dropped, rules).where("known").drop("known", "source_db")
+        has_large_files = loose and not known.where("large_file IS NOT NULL").isEmpty()
+        return cls(known, rules, settings.null_tokens, has_large_files)
 
     def where(self, condition: Column) -> Extracts:
         """The extracts among these whose routing meets a condition."""
         return replace(self, files=self.files.where(condition))
 
-    def grouped_by(self, column: str) -> Extracts:
-        """These extracts shuffled into even tasks that each see few values of a routing column.
+    def without(self, others: DataFrame) -> Extracts:
+        """The extracts among these whose ``file_name`` is not among the others'."""
+        return replace(self, files=self.files.join(others, "file_name", "left_anti"))
 
-        Before a partitioned write, this keeps every task from opening a file per partition.
-        """
-        return replace(self, files=self.files.hint("rebalance", column))
+    def parsed(self) -> Extracts:
+        """These extracts split once and stored, for jobs that use them several times."""
+        return replace(self, files=materialize(self.split().drop("body"), "records"))
 
     def damaged(self) -> Extracts:
-        """The extracts among these whose quotes do not pair up."""
+        """The extracts among these whose quotes do not pair up, :meth:`parsed`."""
         # A filter would have Spark copy the decoding into every use of the text.
-        once_if_damaged = F.expr("explode(array_repeat(0, int(damaged)))")
-        found = self._decoded().select("*", once_if_damaged)
-        return replace(self, files=found.select(self.files.columns))
+        once_if_doubtful = F.expr("explode(array_repeat(0, int(damaged IS NOT FALSE)))")
+        found = _decoded(self.files).select("*", once_if_doubtful).select(self.files.columns)
+        return replace(self, files=found).parsed().where(F.col("damaged"))
 
     def columns(self, keyword: str) -> list[DeclaredColumn]:
         """A keyword's staging columns; of two rules for one column the first counts."""
@@ -95,36 +108,46 @@ class Extracts:
         return list(columns.values())
 
     def split(self) -> DataFrame:
-        """One row per file, taken apart.
+        """One row per file, or per part of a large one, taken apart.
 
         ``header`` has a name per column, null where the column is dropped, and is itself null
         for an empty file. ``body`` holds every non-empty record after it. ``records`` is what
         remains of those without repeated headers and rejected lines, and ``rejects`` holds the
         latter. A file is ``damaged`` if its quotes do not pair up; they are then plain text.
         """
-        return (
-            self._decoded()
-            .selectExpr("*", f"{delimited.split_records('text', 'damaged')} AS lines")
-            .selectExpr("*", "array_remove(lines, '') AS filled")
-            .selectExpr("*", "get(filled, 0) AS first", "slice(filled, 2, size(filled)) AS body")
-            .selectExpr("*", f"{_NAMES} AS names")
-            .selectExpr("*", f"{_KEPT_NAMES} AS header")
-            .selectExpr("*", """substring_index(coalesce(array_max(header), ''), '"', 1) AS clue""")
-            .selectExpr(
-                *self.files.columns, "damaged", "header", "body",
-                f"{_RECORDS} AS records", f"{_REJECTS} AS rejects",
-            )
-        )
+        if "records" in self.files.columns:
+            return self.files
+        whole = _taken_apart(_decoded(self.files.where("large_file IS NULL")))
+        found = whole.selectExpr("*", "0L AS record_offset")
+        if self.has_large_files:
+            found = found.unionByName(self._split_large_files())
+        return found.selectExpr("*", f"{_RECORDS_HASH} AS records_hash")
+
+    def per_file(
+        self, rows: DataFrame, combine: Mapping[str, Callable[[str], Column]]
+    ) -> DataFrame:
+        """Bring figures about the rows of :meth:`split` together where files have several parts."""
+        if not self.has_large_files:
+            return rows
+        merged = [aggregate(name).alias(name) for name, aggregate in combine.items()]
+        return rows.groupBy(rows.drop(*combine).columns).agg(*merged).select(rows.columns)
 
     def inventory(self) -> DataFrame:
-        """One row per file with its header, record count, rejected lines and a content hash."""
-        return self.split().selectExpr(
+        """One row per file with its header, its counts, and a hash of its name and records."""
+        parts = self.split().selectExpr(
             *FILE_COLUMNS,
             "array_compact(header) AS header",
-            "CAST(size(records) AS bigint) AS record_count",
-            "rejects",
-            "xxhash64(file_name, content) AS fingerprint",
+            "record_count",
+            "bigint(size(rejects)) AS rejected_count",
+            "records_hash",
         )
+        counts = dict.fromkeys(("record_count", "rejected_count"), F.sum)
+        files = self.per_file(parts, {"header": F.max, **counts, "records_hash": F.bit_xor})
+        return files.withColumn("fingerprint", F.xxhash64("file_name", "header", "records_hash"))
+
+    def rejected_lines(self) -> DataFrame:
+        """One row per line of a damaged file that has more cells than its header."""
+        return self.split().selectExpr("file_name", "client_code", "keyword", "inline(rejects)")
 
     def cells(self, keyword: str, headers: Mapping[str, str]) -> DataFrame:
         """A keyword's records as text, with the cell under ``headers[name]`` in column ``name``."""
@@ -226,12 +249,40 @@ class Extracts:
     def _or_null(self, cell: str) -> str:
         return delimited.or_null(cell, self.null_tokens)
 
-    def _decoded(self) -> DataFrame:
-        return (
-            self.files.withColumn("encoding", detect_encoding("content"))
-            .withColumn("text", decode_content("content", "encoding"))
-            .selectExpr("*", f"{delimited.has_unbalanced_quotes('text')} AS damaged")
-        )
+    def _split_large_files(self) -> DataFrame:
+        spark, large = self.files.sparkSession, self.files.where("large_file IS NOT NULL")
+        parts, uncut = read_in_parts(large)
+        if uncut:
+            whole = _decoded(read_whole(spark, [literal_path(spark, uri) for uri in uncut]))
+            parts = parts.union(whole.withColumn("part_no", F.lit(1)).select(parts.columns))
+        parts = materialize(_taken_apart(parts), "split-parts")
+        so_far = F.sum("record_count").over(Window.partitionBy("file_name").orderBy("part_no"))
+        before = (so_far - F.col("record_count")).alias("record_offset")
+        places = parts.select("file_name", "part_no", before)
+        places = places.join(large.drop("content"), "file_name")
+        return parts.join(materialize(places, "places"), ["file_name", "part_no"]).drop("part_no")
+
+
+def _decoded(files: DataFrame) -> DataFrame:
+    return (
+        files.withColumn("encoding", detect_encoding("content"))
+        .withColumn("text", decode_content("content", "encoding"))
+        .selectExpr("*", f"{delimited.has_unbalanced_quotes('text')} damaged", "0L lines_before")
+    )
+
+
+def _taken_apart(decoded: DataFrame) -> DataFrame:
+    kept = decoded.drop("content", "encoding", "text", "lines_before").columns
+    return (
+        decoded.selectExpr("*", f"{delimited.split_records('text', 'damaged')} AS lines")
+        .selectExpr("*", "array_remove(lines, '') AS filled")
+        .selectExpr("*", "get(filled, 0) AS first", "slice(filled, 2, size(filled)) AS body")
+        .selectExpr("*", f"{_NAMES} AS names")
+        .selectExpr("*", f"{_KEPT_NAMES} AS header")
+        .selectExpr("*", """substring_index(coalesce(array_max(header), ''), '"', 1) AS clue""")
+        .selectExpr(*kept, "header", "body", f"{_RECORDS} AS records", f"{_REJECTS} AS rejects")
+        .selectExpr("*", "bigint(size(records)) AS record_count")
+    )
 
 
 def staging_table(keyword: str) -> str:
@@ -249,11 +300,6 @@ def column_rules(codes: Codebook) -> dict[str, list[DeclaredColumn]]:
     return declared
 
 
-def rejected_lines(inventory: DataFrame) -> DataFrame:
-    """One row per rejected line of the inventoried files."""
-    return inventory.selectExpr("file_name", "client_code", "keyword", "inline(rejects)")
-
-
 def summarize_issues(issues: DataFrame) -> DataFrame:
     """Count lost cells and their different texts per client and column, with an example."""
     column = ("client_code", "keyword", "column_name", "issue")
@@ -272,4 +318,5 @@ def summarize_issues(issues: DataFrame) -> DataFrame:
 def _numbered_records(files: DataFrame) -> DataFrame:
     # A plain posexplode would first test the array for emptiness, parsing each file twice.
     records = files.selectExpr("*", "posexplode_outer(records) AS (index, record)")
-    return records.where("record IS NOT NULL").selectExpr("*", "index + 1L AS record_no")
+    record_no = "record_offset + index + 1 AS record_no"
+    return records.where("record IS NOT NULL").selectExpr("*", record_no)

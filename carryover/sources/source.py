@@ -8,14 +8,16 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carryover import filesystem
 from carryover.codes.codebook import Codebook
 from carryover.functions.literals import is_among
-from carryover.operators.conform import clean_columns, unpack
+from carryover.functions.text import clean_text_sql, quoted
+from carryover.operators.conform import clean_columns, union_all, unpack
 from carryover.operators.retention import debt_retention, with_retention_flags
-from carryover.runtime import tune
+from carryover.runtime import collect_bookkeeping, tune
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources import layouts
-from carryover.sources.drop_folder import read_drop_folder
+from carryover.sources.drop_folder import as_dropped, read_drop_folder
 from carryover.sources.extracts import Extracts
 
 
@@ -35,6 +37,32 @@ class Source:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table."""
+        return filesystem.exists(self.spark, self.path(name))
+
+    def listing_hash(self) -> int | None:
+        """A hash of the names, sizes and times of the staged tables' and the codebook's files."""
+        pattern = self.path("{legacy_*,lookup_labels,mapping_rules}")
+        files = self.spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+    def client_fingerprints(self) -> dict[str | None, str]:
+        """Per client, a hash of all its staged rows, in whatever order and files they lie."""
+
+        def hashed(table: str) -> DataFrame:
+            rows = self.stored(f"legacy_{table}")
+            cells = ", ".join(f"{name}, isnull({name})" for name in map(quoted, rows.columns))
+            return rows.selectExpr("client_code", f"xxhash64('{table}', {cells}) AS hash")
+
+        spellings = union_all(map(hashed, layouts.STAGED_TABLES)).groupBy("client_code")
+        totals = (
+            spellings.agg(F.expr("sum(CAST(hash AS decimal(20, 0))) AS hash"))
+            .groupBy(F.expr(f"upper({clean_text_sql('client_code')})"))
+            .agg(F.sum("hash").cast("string"))
+        )
+        return dict(collect_bookkeeping(totals, "clients"))
+
     def stored(self, name: str) -> DataFrame:
         """A table with every column that its files hold."""
         return self.spark.read.parquet(self.path(name))
@@ -73,15 +101,18 @@ class Source:
         details = layouts.EVENT_DETAILS[origin]
         return unpack(rows.drop(*set(layouts.EVENT_DETAILS.values()) - {details}), details)
 
-    def dropped_files(self, drop_folder: str | None = None) -> DataFrame:
+    def dropped_files(
+        self, drop_folder: str | None = None, settings: Settings = DEFAULTS
+    ) -> DataFrame:
         """The loose files of a drop folder, or else those bundled in ``extract_files``."""
         if drop_folder:
-            return read_drop_folder(self.spark, str(drop_folder))
-        return self.declared("extract_files")
+            return read_drop_folder(self.spark, str(drop_folder), settings.whole_file_bytes)
+        return as_dropped(self.declared("extract_files"))
 
     def extracts(self, drop_folder: str | None = None, settings: Settings = DEFAULTS) -> Extracts:
         """The dropped files that are known extracts."""
-        return Extracts.among(self.dropped_files(drop_folder), self.codes, settings)
+        dropped = self.dropped_files(drop_folder, settings)
+        return Extracts.among(dropped, self.codes, settings, loose=bool(drop_folder))
 
     def flagged_accounts(self, settings: Settings) -> DataFrame:
         """Every account row with its retention flags."""

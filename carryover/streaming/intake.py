@@ -5,15 +5,18 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carryover.operators.conform import union_all
+from carryover.operators.joins import insert_missing
+from carryover.plans.staging import REJECTED_LINES, STAGED_FILES, write_typed
 from carryover.runtime import collect_bookkeeping, concurrently, local_frame
 from carryover.scratch import discarding_intermediates, materialize
 from carryover.settings import DEFAULTS, Settings
-from carryover.sources.drop_folder import empty_files, watch_drop_folder
-from carryover.sources.extracts import Extracts, rejected_lines, staging_table
+from carryover.sources.drop_folder import as_dropped, empty_and_large_files, watch_drop_folder
+from carryover.sources.extracts import Extracts
 from carryover.sources.source import Source
-from carryover.sources.warehouse import Warehouse
+from carryover.sources.warehouse import Warehouse, Write
 from carryover.streaming.batches import drain, file_options, read_stream
 
 LEDGER = "intake_ledger"
@@ -27,36 +30,51 @@ def ingest_files(extracts: Extracts, warehouse: Warehouse) -> None:
     """Append the files that the ledger does not know to staging, and enter them in it.
 
     Rows, rejects and ledger entries share one commit. The ledger itself therefore keeps a file
-    from being staged twice, whether a batch is replayed or the checkpoint is lost.
+    from being staged twice, whether a batch is replayed or the checkpoint is lost. A file that a
+    migration has already staged is only entered.
     """
     files = extracts.files
     if warehouse.has(LEDGER):
         # Few names are repeats. Finding them first spares the contents a shuffle.
         repeats = warehouse.read(LEDGER).select("file_name").join(files, "file_name", "left_semi")
-        files = files.join(materialize(repeats, "repeats"), "file_name", "left_anti")
-    inventory = materialize(replace(extracts, files=files).inventory(), "files")
-    delivered = collect_bookkeeping(inventory.select("keyword").distinct(), "keywords")
-    if not delivered:
+        extracts = extracts.without(materialize(repeats, "repeats"))
+    parsed = extracts.parsed()
+    inventory = parsed.inventory()
+    senders = inventory.groupBy("keyword").agg(F.collect_set("client_code"))
+    if not (clients := dict(collect_bookkeeping(senders, "keywords"))):
         return
-    broken = inventory.where("size(rejects) > 0").select("file_name")
-    sound = replace(extracts, files=files.join(broken, "file_name", "left_anti"))
+    staged = [_already_staged(inventory, warehouse)]
+    new = parsed.without(inventory.where("rejected_count > 0")).without(staged[0])
 
-    def stage(keyword: str):
-        return warehouse.write(staging_table(keyword), sound.typed(keyword), replaces=False)
+    def stage(keyword: str) -> Write:
+        written = write_typed(new, warehouse, keyword)
+        return replace(written, values=clients[keyword], replaces=False)
 
-    writes = concurrently(warehouse.spark, stage, [row.keyword for row in delivered])
-    staged = union_all(warehouse.read_back(write).select("file_name") for write in writes)
-    entries = inventory.join(staged.groupBy("file_name").count(), "file_name", "left").selectExpr(
+    writes = concurrently(warehouse.spark, stage, clients)
+    staged += [warehouse.read_back(write).groupBy("file_name").count() for write in writes]
+    entries = inventory.join(union_all(staged), "file_name", "left").selectExpr(
         "file_name",
         "client_code",
         "keyword",
-        """CASE WHEN size(rejects) > 0 THEN 'error' WHEN record_count = 0 THEN 'no_data'
+        """CASE WHEN rejected_count > 0 THEN 'error' WHEN record_count = 0 THEN 'no_data'
             ELSE 'processed' END AS status""",
         "coalesce(count, 0) AS rows_staged",
-        "CAST(size(rejects) AS bigint) AS rows_rejected",
+        "rejected_count AS rows_rejected",
     )
-    records = {LEDGER: entries, "rejected_line": rejected_lines(inventory)}
-    warehouse.commit(*writes, *warehouse.write_all(records, replaces=False))
+    rejects = parsed.rejected_lines()
+    if warehouse.has(REJECTED_LINES):
+        rejects = insert_missing(rejects, warehouse.read(REJECTED_LINES), ["file_name"])
+    records, everyone = {LEDGER: entries, REJECTED_LINES: rejects}, set().union(*clients.values())
+    writes += warehouse.write_all(records, "client_code", everyone, replaces=False)
+    warehouse.commit(*writes)
+
+
+def _already_staged(inventory: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The ``file_name`` and row ``count`` of those files that were staged as a whole delivery."""
+    if not warehouse.has(STAGED_FILES):
+        return local_frame(warehouse.spark, [], "file_name string, count bigint")
+    known = warehouse.read(STAGED_FILES).join(inventory, "file_name", "left_semi")
+    return materialize(known.selectExpr("file_name", "record_count AS count"), "staged-files")
 
 
 def ingest_drop_folder(
@@ -69,10 +87,11 @@ def ingest_drop_folder(
 ) -> DataFrame:
     """Stage the files that have arrived since the last call, and return the whole ledger."""
     source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
+    limit, options = settings.whole_file_bytes, file_options(files_per_batch)
     if drop_folder:
-        arriving = watch_drop_folder(spark, str(drop_folder), **file_options(files_per_batch))
+        arriving = watch_drop_folder(spark, str(drop_folder), limit, **options)
     else:
-        arriving = read_stream(source, "extract_files", files_per_batch)
+        arriving = as_dropped(read_stream(source, "extract_files", files_per_batch))
     known = Extracts.among(arriving, source.codes, settings)
 
     def ingest_batch(files: DataFrame, batch_id: int) -> None:
@@ -80,8 +99,8 @@ def ingest_drop_folder(
 
     drain(known.files, warehouse, LEDGER, ingest_batch)
     if drop_folder:
-        unseen = empty_files(spark, str(drop_folder))
-        ingest_files(Extracts.among(unseen, source.codes, settings), warehouse)
-    return warehouse.read(LEDGER) if warehouse.has(LEDGER) else local_frame(
-        spark, [], _LEDGER_LAYOUT
-    )
+        unseen = empty_and_large_files(spark, str(drop_folder), limit)
+        ingest_files(Extracts.among(unseen, source.codes, settings, loose=True), warehouse)
+    if not warehouse.has(LEDGER):
+        return local_frame(spark, [], _LEDGER_LAYOUT)
+    return warehouse.read(LEDGER)

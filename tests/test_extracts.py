@@ -14,6 +14,7 @@ from carryover.audit.sql import FILE_ROUTES
 from carryover.plans import staging
 from carryover.plans.delivery import run_migration
 from carryover.settings import Settings
+from carryover.sources import large_files
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
 from tests.brute_force import Delivery
@@ -40,6 +41,8 @@ ODD_FILES = {
     "D_X_RC_NOTES_EXTRACT_0007.csv": NOTES + b'\n1,1,"' + b'long ""cell"", ' * 8000 + b'"\n',
     "D_Y_RC_NOTES_EXTRACT.csv": b"\n" + NOTES + b'\r\n\r\n1,1,"a,b\r\n1,1,a,b\n1,1,a,b\n2\n',
     "D_Z_RC_NOTES_EXTRACT.csv": codecs.BOM_UTF16_BE + "Text\n€ \U0001f600".encode("utf-16-be"),
+    "D_Z_RC_NOTES_EXTRACT_0001.csv": ("Text" + "\n\u0a15\u4e00" * 5).encode("utf-16"),
+    "D_Z_RC_NOTES_EXTRACT_0002.csv": b'Text\n\n\n\n5" pipe\n"never\nshut\nat\nall\r',
     "D_Z_RC_PAYMENTS.csv": (
         b"Debt_Code,Payment_Amount,Rev_Code\n1.0,1e1,\xa0" + b"\x96 " * 60 + b"\n1.5,$1,\x81"
     ),
@@ -115,11 +118,44 @@ def test_row_widths_count_every_cell_as_written(spark, dropped, delivery):
     assert rows(found) == in_order(map(profile, delivery.files))
 
 
-def test_loose_files_are_staged_with_all_their_reports(spark, dropped, delivery, tmp_path):
-    (tmp_path / "drop").mkdir()
+@pytest.fixture(scope="module")
+def loose(delivery, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("loose")
     for name, content in delivery.dropped.items():
-        (tmp_path / "drop" / name).write_bytes(content)
-    report = staging.stage_extracts(spark, dropped, tmp_path / "out", tmp_path / "drop")
+        (folder / name).write_bytes(content)
+    return folder
+
+
+@pytest.fixture
+def in_parts(monkeypatch, session_conf):
+    """Settings under which nearly every file counts as large, and is cut at every third line."""
+    monkeypatch.setattr(large_files, "BLOCK_LINES", 3)
+    session_conf(
+        {"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.files.openCostInBytes": "1"}
+    )
+    return Settings(whole_file_bytes=2)
+
+
+@pytest.mark.parametrize("job", [deliveries.read_note_extracts, deliveries.detect_encodings])
+def test_files_read_in_parts_equal_brute_force(spark, dropped, delivery, loose, in_parts, job):
+    assert rows(job(spark, dropped, loose, in_parts)) == in_order(getattr(delivery, job.__name__)())
+
+
+def test_a_large_file_never_becomes_one_value(spark, dropped, tmp_path, in_parts):
+    records = [f'{n},1,"line {n}\n""and"" the next"' for n in range(6000)]
+    (tmp_path / "D_[X]_RC_NOTES_EXTRACT.csv").write_text("\n".join([NOTES.decode(), *records]))
+    parts = Source(spark, dropped).extracts(tmp_path, in_parts).split()
+    found = rows(parts, "records_before", "records")
+    assert [record for _, some in found for record in some] == records
+    assert max(len(some) for _, some in found) <= 2
+
+
+@pytest.mark.parametrize("large", [False, True], ids=["whole", "in parts"])
+def test_loose_files_are_staged_with_all_their_reports(
+    spark, dropped, delivery, loose, tmp_path, large, request
+):
+    settings = request.getfixturevalue("in_parts") if large else Settings()
+    report = staging.stage_extracts(spark, dropped, tmp_path / "out", loose, settings)
     assert rows(report) == in_order(delivery.stage_extracts())
     saved = Warehouse(spark, tmp_path / "out").read
     assert rows(saved("coercion_issue")) == in_order(delivery.report_coercion_issues())
