@@ -37,13 +37,13 @@ def dependents(rows: DataFrame, roots: DataFrame, links: Sequence[str], chain: s
     """The roots and every row that reaches one through the ``links`` columns.
 
     Returns ``row_id``, ``depth`` (the fewest links to a root) and ``root_id`` (a root at that
-    distance). Each pass writes only the rows that it brought nearer. If the search goes deep,
-    shortcuts of doubling length along the ``chain`` column cover a chain of n rows, such as
-    replies to replies, in about log n further passes.
+    distance). The edges are stored once, without those of the roots, and each pass writes only the
+    rows that it brought nearer. If the search goes deep, shortcuts of doubling length along the
+    ``chain`` column cover a chain of n rows, such as replies to replies, in about log n passes.
     """
     frontier = materialize(roots.selectExpr("row_id", "0L AS depth", "row_id AS root_id"), "roots")
     edges = rows.select("row_id", F.explode(F.array(*links)).alias("parent"), F.expr("1L AS hops"))
-    edges = edges.where("parent IS NOT NULL")
+    edges = materialize(edges.dropna().join(frontier, "row_id", "left_anti"), "edges")
     shortcuts = rows.where(F.isnotnull(chain)).selectExpr("row_id", f"{chain} parent", "1L hops")
     found = [frontier]
     for passes in count(1):

@@ -11,6 +11,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from carryover.filesystem import size_of
 from carryover.functions.dates import moment
 from carryover.functions.literals import is_among
 from carryover.functions.text import clean_text
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 
 CATALOG = "archive_catalog"
 CLIENT = "archived_client"
+RECLAIMABLE = "reclaimable_folder"
+SNAPSHOTS_AT_ONCE = 10_000
 
 # A client, the load under which it is archived, and that load's time.
 ArchivedLoad = tuple[str, int, datetime | None]
@@ -98,12 +101,11 @@ def archive_published(
 def _archive_copies(
     warehouse: Warehouse, tables: Mapping[str, DataFrame], loads: Sequence[ArchivedLoad]
 ) -> DataFrame:
-    """Archive rows that others may change. Grouping them by client keeps the files large."""
+    """Archive rows that others may change. Each task copies what it reads, without a shuffle."""
     clients = [client for client, _, _ in loads]
 
     def copy(table: str) -> tuple[str, list[Write]]:
-        grouped = tables[table].hint("rebalance", CLIENT)
-        return table, [_write_snapshots(warehouse, table, grouped, clients)]
+        return table, [_write_snapshots(warehouse, table, tables[table], clients)]
 
     return _commit_snapshots(warehouse, dict(concurrently(warehouse.spark, copy, tables)), loads)
 
@@ -148,20 +150,23 @@ def sweep_archive(
 
     A snapshot leaves the archive only after its copy was recounted and committed. An interrupted
     sweep therefore at worst copies it again, over the first copy.
+
+    No file is deleted. The folders that hot storage still holds but no longer needs are published,
+    with their bytes, as ``reclaimable_folder``.
     """
     hot, cold = Warehouse(spark, output_dir), Warehouse(spark, cold_dir)
     old = F.col("archived_at") <= moment(settings.as_of - timedelta(days=older_than_days))
-    entries = hot.read(CATALOG).withColumn("due", old & F.isnull("swept_at"))
-    catalog = collect_bookkeeping(entries, "snapshots")
-    due = [entry for entry in catalog if entry.due]
-    log.info("%d snapshots are due: %s", len(due), [entry.snapshot for entry in due])
-    if due and not dry_run:
-        _retire(hot, _copy_verified(hot, cold, due), settings.as_of)
+    waiting = hot.read(CATALOG).where(old & F.isnull("swept_at")).orderBy("snapshot")
+    while due := waiting.take(SNAPSHOTS_AT_ONCE):
+        log.info("%d snapshots are due: %s", len(due), [entry.snapshot for entry in due])
+        if not dry_run:
+            _retire(hot, _copy_verified(hot, cold, due), settings.as_of)
+            hot.publish(RECLAIMABLE, _superseded(hot))
+        waiting = waiting.where(F.col("snapshot") > due[-1].snapshot)
+    tables = collect_bookkeeping(hot.read(CATALOG).select("table_name").distinct(), "tables")
 
     def stored(warehouse: Warehouse) -> dict[str, DataFrame]:
-        found = {
-            entry.table_name: warehouse.writes(_stored_as(entry.table_name)) for entry in catalog
-        }
+        found = {table: warehouse.writes(_stored_as(table)) for (table,) in tables}
         return {table: _with_owner(warehouse, writes) for table, writes in found.items() if writes}
 
     located = _with_sizes(hot.read(CATALOG), stored(hot), "hot_rows")
@@ -207,7 +212,13 @@ def _retire(hot: Warehouse, entries: Sequence[Row], now: datetime) -> None:
     hot.commit(*removals, hot.write(CATALOG, swept, "snapshot", snapshots))
 
 
+def _superseded(warehouse: Warehouse) -> DataFrame:
+    spark, folders = warehouse.spark, warehouse.superseded_folders()
+    sizes = concurrently(spark, lambda folder: size_of(spark, folder), folders)
+    log.info("%d folders with %d bytes can be reclaimed", len(folders), sum(sizes))
+    return local_frame(spark, zip(folders, sizes), "folder string, bytes bigint")
+
+
 def list_superseded_folders(spark: SparkSession, output_dir: str) -> DataFrame:
     """List the folders that can be deleted once no job is running, such as swept snapshots."""
-    folders = Warehouse(spark, output_dir).superseded_folders()
-    return local_frame(spark, zip(folders), "folder string")
+    return _superseded(Warehouse(spark, output_dir))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.functions.text import clean_text, clean_text_sql
 from carryover.model.correspondence import call_channel
-from carryover.operators.joins import insert_missing
 from carryover.runtime import local_frame
+from carryover.scratch import materialize
 from carryover.sources.source import Source
 from carryover.sources.target import Target
 from carryover.sources.warehouse import Warehouse
@@ -29,7 +31,15 @@ def timeline(warehouse: Warehouse) -> MergedTable:
     return MergedTable(warehouse, TIMELINE, _earliest)
 
 
-def new_events(activity: DataFrame, target: Target) -> DataFrame:
+def _target_keys(target: Target) -> tuple[DataFrame, DataFrame]:
+    """The keys of the target's accounts and of its timeline, stored so that batches share them."""
+    accounts = target.rows("account").selectExpr("row_id AS account_id", "debt_code").dropna()
+    channel = F.upper(clean_text("detail")).alias("detail")
+    present = target.rows("correspondence").select("account_id", "zid", channel).dropna()
+    return materialize(accounts, "accounts"), materialize(present.distinct(), "timeline")
+
+
+def new_events(activity: DataFrame, accounts: DataFrame, present: DataFrame) -> DataFrame:
     """The messages and calls among raw activity that the accounts of their debt still lack."""
     origin = F.upper(clean_text("origin"))
     call = call_channel(clean_text_sql("contact.contact_type"))
@@ -40,11 +50,10 @@ def new_events(activity: DataFrame, target: Target) -> DataFrame:
         .where("zid IS NOT NULL AND channel IS NOT NULL")
         .groupBy("debt_code", "channel", "zid")
         .agg(F.min("event_time").alias("event_time"))
-        .join(target.rows("account").selectExpr("row_id AS account_id", "debt_code"), "debt_code")
+        .join(accounts, "debt_code")
         .withColumn("detail", F.upper("channel"))
     )
-    present = target.rows("correspondence").withColumn("detail", F.upper(clean_text("detail")))
-    missing = insert_missing(events, present, ["account_id", "zid", "detail"])
+    missing = events.join(present, ["account_id", "zid", "detail"], "left_anti")
     return missing.select(*_EVENT, "event_time")
 
 
@@ -59,8 +68,8 @@ def stream_new_correspondence(
     A repeat may come years later and with an earlier time, which rules out watermarked state.
     """
     source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
-    target, stored = Target(source, warehouse), timeline(warehouse)
+    keys, stored = cache(lambda: _target_keys(Target(source, warehouse))), timeline(warehouse)
     activity = read_stream(source, "legacy_activity", files_per_batch)
     needed = activity.select("debt_code", "origin", "zid", "event_time", "contact")
-    drain(needed, warehouse, TIMELINE, lambda rows, n: stored.add(new_events(rows, target), n))
+    drain(needed, warehouse, TIMELINE, lambda rows, n: stored.add(new_events(rows, *keys()), n))
     return stored.read().drop(BATCH) if warehouse.has(TIMELINE) else local_frame(spark, [], _LAYOUT)

@@ -73,3 +73,11 @@ def test_a_snapshot_stays_if_its_copy_is_short(spark, hot, monkeypatch):
     assert sweep(spark, hot) == [("A", 2, 0, None), *SWEPT[1:]]
     monkeypatch.undo()
     assert sweep(spark, hot) == SWEPT
+
+
+def test_a_sweep_in_batches_reports_only_swept_folders_as_reclaimable(spark, hot, monkeypatch):
+    monkeypatch.setattr(archive, "SNAPSHOTS_AT_ONCE", 2)
+    assert sweep(spark, hot) == SWEPT
+    held = rows(Warehouse(spark, hot).read(archive.RECLAIMABLE))
+    assert [folder.rpartition("=")[2] for folder, _ in held] == ["A", "B"]
+    assert all(size > 0 for _, size in held)

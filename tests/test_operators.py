@@ -14,7 +14,7 @@ from carryover.errors import MappingError
 from carryover.operators import graph, joins, skew
 from carryover.operators.aggregate import control_totals, merge_duplicates, ordered_concat
 from carryover.operators.conform import DeclaredColumn, coerce_types, conform_columns
-from carryover.operators.ordering import assign_ids, label_islands, running_total
+from carryover.operators.ordering import assign_ids, label_islands, last_before, running_total
 from carryover.operators.reshape import split_positional, unpivot_attributes, zip_explode
 from carryover.runtime import local_frame
 from tests.comparison import in_order, rows
@@ -195,3 +195,9 @@ def test_dependents_equal_a_breadth_first_search_on_a_long_chain(frame, monkeypa
     )
     found = graph.dependents(table, table.where("row_id = 0"), ["up", "side"], "up")
     assert rows(found, "row_id", "depth") == sorted(depths.items())
+
+
+def test_the_last_earlier_value_is_carried_over_segments_without_any(spark, many_partitions):
+    table = spark.range(400).selectExpr("id DIV 390 key", "id", "IF(id IN (5, 300), id, NULL) mark")
+    found = rows(last_before(table, ["key"], ["id"], "mark", "seen"), "id", "seen")
+    assert [seen for _, seen in found] == [None] * 6 + [5] * 295 + [300] * 89 + [None] * 10
