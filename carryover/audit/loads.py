@@ -1,4 +1,7 @@
-"""What the earlier loads left in the target."""
+"""What loads have left in the target.
+
+Given an ``output_dir``, each job sees the target as the jobs with that output have left it.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,10 @@ from pyspark.sql import functions as F
 from carryover.functions.text import clean_text_sql
 from carryover.operators.aggregate import control_totals, zero_filled
 from carryover.operators.reshape import unpivot_roles
+from carryover.plans.loads import LOADS
 from carryover.sources.source import Source
+from carryover.sources.target import Target
+from carryover.sources.warehouse import Warehouse
 
 # The lineage column by which the rows of each measured table belong to a load.
 METRIC_SCOPES = {
@@ -33,23 +39,29 @@ AMOUNT_METRICS = {
 }
 
 
-def _loads(source: Source) -> DataFrame:
-    loads = source.declared("lookup_labels").where("domain = 'load'")
-    return loads.selectExpr("label_id AS load_id", "ref_id AS session_id")
+def _rows_and_loads(source: Source, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """The target's rows, and the loads that its lookups or the output's register know."""
+    warehouse = Warehouse(source.spark, output_dir)
+    labels = source.declared("lookup_labels").where("domain = 'load'")
+    loads = labels.selectExpr("label_id AS load_id", "ref_id AS session_id")
+    if warehouse.has(LOADS):
+        loads = loads.union(warehouse.read(LOADS).where("NOT withdrawn").select(loads.columns))
+    return Target(source, warehouse).rows(), loads
 
 
 def load_metrics(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     scopes: Mapping[str, str] = METRIC_SCOPES,
     metrics: Mapping[str, tuple[str, str]] = AMOUNT_METRICS,
 ) -> DataFrame:
     """Measure each configured table per load, in one scan of the target."""
-    source, figures = Source(spark, data_dir), control_totals(metrics)
+    figures = control_totals(metrics)
+    rows, loads = _rows_and_loads(Source(spark, data_dir), output_dir)
     branches = " ".join(f"WHEN '{table}' THEN {column}" for table, column in scopes.items())
     measured = (
-        source.declared("target_rows")
-        .where(F.col("table_name").isin(*scopes))
+        rows.where(F.col("table_name").isin(*scopes))
         .groupBy("table_name", F.expr(f"CASE table_name {branches} END AS scope"))
         .agg(F.count("*").alias("row_count"), *figures)
     )
@@ -57,29 +69,24 @@ def load_metrics(
         {"table_name": table, "scope": F.col("load_id" if column == "load_id" else "session_id")}
         for table, column in scopes.items()
     ]
-    wanted = unpivot_roles(_loads(source), ["load_id"], tables)
+    wanted = unpivot_roles(loads, ["load_id"], tables)
     found = wanted.join(measured, ["table_name", "scope"], "left")
     columns = ["row_count", *metrics]
     return zero_filled(found, columns).select("load_id", "table_name", *columns)
 
 
-def load_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_census(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each load's rows per table, found by its id or by either session column.
 
     Rows are counted per lineage first, so the three-way match sees a few rows per load.
     """
-    source = Source(spark, data_dir)
-    lineages = (
-        source.declared("target_rows")
-        .groupBy(
-            "table_name", F.col("load_id").alias("own_load"), "create_session_id", "session_id"
-        )
-        .count()
-    )
+    rows, loads = _rows_and_loads(Source(spark, data_dir), output_dir)
+    lineage = (F.col("load_id").alias("own_load"), "create_session_id", "session_id")
+    lineages = rows.groupBy("table_name", *lineage).count()
     clues = lineages.selectExpr(
         "*", "stack(3, 'load', own_load, 'session', create_session_id, 'session', session_id)"
     )
-    loads = _loads(source).selectExpr("load_id", "stack(2, 'load', load_id, 'session', session_id)")
+    loads = loads.selectExpr("load_id", "stack(2, 'load', load_id, 'session', session_id)")
     return (
         clues.join(loads, ["col0", "col1"])
         .select("load_id", *lineages.columns)
@@ -92,11 +99,13 @@ def load_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def list_client_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_client_loads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """List the loads under each client entity with their number of accounts."""
     source = Source(spark, data_dir)
     clients = source.declared("lookup_labels").where("domain = 'entity' AND parent_id IS NOT NULL")
-    accounts = source.declared("target_rows").where("table_name = 'account'")
+    accounts = Target(source, Warehouse(spark, output_dir)).rows("account")
     return (
         clients.selectExpr("label_id entity_id", f"upper({clean_text_sql('label')}) client_code")
         .join(accounts.groupBy("entity_id", "load_id").count(), "entity_id", "left")

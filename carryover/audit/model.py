@@ -6,41 +6,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.errors import MigrationError
-from carryover.model.catalog import PARENT_TABLES
-from carryover.operators.aggregate import weighted_counts
+from carryover.findings import report_findings
+from carryover.model.build import model_tables
+from carryover.model.catalog import PARENT_TABLES, is_required
+from carryover.operators.aggregate import weighted_counts, zero_filled
 from carryover.operators.conform import union_all
 from carryover.operators.joins import flag_matching, one_per_key
-from carryover.runtime import tune
+from carryover.runtime import collect_bookkeeping, local_frame, tune
+from carryover.scratch import discarding_intermediates, materialize
+from carryover.settings import DEFAULTS, Settings
 from carryover.sources.warehouse import Warehouse
 
+LINK_COUNTS, DANGLING = "link_count", "dangling_reference"
 
-def check_model_links(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Count per reference column the rows that are linked, unlinked, or dangle in their load."""
-    tune(spark)
-    warehouse = Warehouse(spark, output_dir)
-    references, parents = [], []
-    for table in warehouse.tables():
-        rows = warehouse.read(table)
-        if "record_status_id" not in rows.columns:
-            continue
-        own_id = f"{table}_id"
+_LINK = ["table_name", "column_name", "parent_table"]
+_STATES = {"linked": "found", "unlinked": "id IS NULL AND NOT found", "dangling": "id IS NOT NULL"}
+
+
+def _references(warehouse: Warehouse) -> tuple[list[tuple[str, str, str]], DataFrame]:
+    """The model's links, and their rows counted by outcome; only a dangling ``id`` is kept."""
+    links, cells, parents = [], [], []
+    for table in model_tables(warehouse):
+        rows, own_id = warehouse.read(table), f"{table}_id"
         if own_id in rows.columns:
             parents.append(rows.selectExpr("load_id", f"'{table}' parent_table", f"{own_id} id"))
         columns = [name for name in rows.columns if name in PARENT_TABLES and name != own_id]
-        if cells := ", ".join(f"'{name}', '{PARENT_TABLES[name]}', {name}" for name in columns):
-            named = f"stack({len(columns)}, {cells}) AS (column_name, parent_table, id)"
-            references.append(rows.selectExpr("load_id", f"'{table}' AS table_name", named))
-    if not references or not parents:
+        links += [(table, name, PARENT_TABLES[name]) for name in columns]
+        if listed := ", ".join(f"'{name}', '{PARENT_TABLES[name]}', {name}" for name in columns):
+            named = f"stack({len(columns)}, {listed}) AS (column_name, parent_table, id)"
+            cells.append(rows.selectExpr("load_id", f"'{table}' AS table_name", named))
+    if not cells or not parents:
         raise MigrationError(f"no linked tables are published in {warehouse.root}")
-    cells = union_all(references)
-    counted = one_per_key(cells, cells.columns, F.count("*").alias("n"))
-    figures = {
-        "linked_rows": "found",
-        "unlinked_rows": "id IS NULL",
-        "broken_rows": "id IS NOT NULL AND NOT found",
-    }
-    return (
+    counted = one_per_key(union_all(cells), ["load_id", *_LINK, "id"], F.count("*").alias("n"))
+    return links, (
         flag_matching(counted, union_all(parents), ["load_id", "parent_table", "id"], "found")
-        .groupBy("table_name", "column_name", "parent_table")
-        .agg(*weighted_counts("n", figures))
+        .groupBy("load_id", *_LINK, "found", F.expr("IF(found, NULL, id) AS id"))
+        .agg(F.sum("n").alias("row_count"))
     )
+
+
+@discarding_intermediates()
+def check_model_links(
+    spark: SparkSession, output_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count per reference column the rows that are linked, unlinked, or dangle in their load.
+
+    The counts are published as ``link_count`` and the dangling values as ``dangling_reference``;
+    no table of the model changes. The check fails if a reference dangles or a required one is null.
+    """
+    tune(spark)
+    warehouse = Warehouse(spark, output_dir)
+    links, references = _references(warehouse)
+    references = materialize(references, "references")
+    found = references.groupBy(*_LINK).agg(*weighted_counts("row_count", _STATES))
+    known = local_frame(spark, links, "table_name string, column_name string, parent_table string")
+    reports = {
+        LINK_COUNTS: zero_filled(known.join(found, _LINK, "left"), list(_STATES)),
+        DANGLING: references.where(_STATES["dangling"]).drop("found"),
+    }
+    warehouse.commit(*warehouse.write_all(reports))
+    counts, problems = warehouse.read(LINK_COUNTS), []
+    for table, column, _, _, unlinked, dangling in sorted(collect_bookkeeping(counts, "links")):
+        if dangling:
+            problems.append(f"{table}.{column} dangles in {dangling} rows")
+        if unlinked and is_required(table, column):
+            problems.append(f"{table}.{column} is null in {unlinked} rows")
+    report_findings(warehouse, "model links", problems, settings)
+    return counts

@@ -11,8 +11,12 @@ from carryover.operators.aggregate import weighted_counts
 from carryover.operators.conform import union_all
 from carryover.operators.joins import flag_matching, lookup, one_per_key
 from carryover.operators.retention import CLAUSES
+from carryover.plans.handover import ID_SHIFTS
+from carryover.plans.loads import LoadRegister
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
+from carryover.sources.target import Target
+from carryover.sources.warehouse import Warehouse
 
 
 def _with_status(source: Source, settings: Settings) -> DataFrame:
@@ -107,12 +111,17 @@ def exclusion_impact(
 
 
 def reconcile_population(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare the accounts that should have migrated with each client's latest load, both ways."""
-    source = Source(spark, data_dir)
+    """Compare the accounts that should have migrated with each client's latest load, both ways.
+
+    The loads that were entered in the target from ``output_dir`` count too.
+    """
+    source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
+    built, entered = LoadRegister(warehouse).current(), warehouse.slices(ID_SHIFTS)
     loads = ids_of(source.codes.latest_loads())
-    actual = source.declared("target_rows").where("table_name = 'account'")
+    loads |= {client: (load_id,) for client, load_id in built.items() if load_id in entered}
+    actual = Target(source, warehouse).rows("account")
     staged = lookup(
         source.flagged_accounts(settings), [F.col("client_code")], loads, "load_id bigint"
     )

@@ -7,6 +7,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 import carryover
 from carryover import audit, codes, model, plans, streaming
-from carryover.errors import MigrationError
+from carryover.errors import CheckFailed, MigrationError
 from carryover.plans.gates import STOPPED
 from carryover.runtime import build_session
 from carryover.scratch import discarding_intermediates
@@ -23,7 +24,7 @@ from carryover.settings import Settings
 
 log = logging.getLogger(__name__)
 
-REFUSED, CLIENTS_STOPPED = 1, 3
+REFUSED, CLIENTS_STOPPED, CHECK_FAILED = 1, 3, 4
 
 _OPTIONS = {
     "data_dir": ("--data", {"help": "folder of the input tables"}),
@@ -34,6 +35,8 @@ _OPTIONS = {
     "load_id": ("--load", {"type": int, "help": "the load to work on"}),
     "load_ids": ("--load", {"type": int, "action": "append", "help": "a load; may be repeated"}),
     "dry_run": ("--dry-run", {"action": "store_true", "help": "report, but change nothing"}),
+    "dropped_before": ("--dropped-before", {"type": datetime.fromisoformat, "metavar": "TIME"}),
+    "late_from": ("--late-from", {"type": datetime.fromisoformat, "metavar": "TIME"}),
     "older_than_days": ("--older-than-days", {"type": int}),
     "files_per_batch": ("--files-per-batch", {"type": int}),
     "page_size": ("--page-size", {"type": int, "help": "characters per page"}),
@@ -113,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
 
 @discarding_intermediates()
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The status is 1 if it refused, and 3 if a migration had to stop a client."""
+    """Run one job. The status is 1 if it refused, 3 if it stopped a client, 4 if a check failed."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("carryover").setLevel(logging.INFO)
     options = vars(_parser().parse_args(argv))
@@ -122,7 +125,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if chosen:
         options["settings"] = Settings(**chosen)
     try:
-        result = job(build_session(), **options)
+        with warnings.catch_warnings(record=True, action="always", category=CheckFailed) as warned:
+            result = job(build_session(), **options)
     except MigrationError as error:
         log.error("%s", error)
         return REFUSED
@@ -133,4 +137,4 @@ def main(argv: Sequence[str] | None = None) -> int:
     judges_clients = result.columns[:2] == ["client_code", "status"]
     if judges_clients and not result.where(result.status.isin(*STOPPED)).isEmpty():
         return CLIENTS_STOPPED
-    return 0
+    return CHECK_FAILED if any(one.category is CheckFailed for one in warned) else 0

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carryover.codes.codebook import Codebook, key_of
 from carryover.errors import MappingError
+from carryover.findings import report_findings
 from carryover.functions.literals import is_among
 from carryover.functions.numbers import money_total
 from carryover.operators.aggregate import zero_filled
+from carryover.operators.joins import lookup
 from carryover.operators.reshape import amount_codes, unpivot_amounts
 from carryover.runtime import collect_bookkeeping, local_frame
 from carryover.settings import DEFAULTS, Settings
@@ -20,8 +21,6 @@ from carryover.sources.layouts import CHARGE_PREFIX
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 DEFAULT_MASTER_COST = "Default Master Cost"
 
 _REVIEW = """cost_code string, undecided boolean, uncatalogued boolean, no_column boolean,
@@ -77,6 +76,12 @@ def cost_types(codes: Codebook) -> dict[str, tuple[int | None, int | None]]:
     }
 
 
+def typed_charges(costs: DataFrame, types: Mapping[str, tuple], *keep: str) -> DataFrame:
+    """The charges of those codes that have :func:`cost_types`, with the two ids."""
+    layout = "cost_type_id bigint, master_cost_id bigint"
+    return lookup(charges(costs, *keep, only=types), [F.col("cost_code")], types, layout)
+
+
 def check_unmapped_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the charges of every client and name those that would stop it."""
     source = Source(spark, data_dir)
@@ -96,8 +101,8 @@ def reconcile_cost_codes(
     """Compare the old cost catalog, the decisions and the extract's charge columns.
 
     An undecided code gets its catalog label as a proposal; a decision is never replaced. The
-    comparison is published as ``cost_code_review``. Money on a code without a decision is logged
-    as an error, and raised as one under ``settings.strict``.
+    comparison is published as ``cost_code_review``. Money on a code without a decision fails the
+    check; see :func:`report_findings`.
     """
     source = Source(spark, data_dir)
     costs, decided = source.staged("costs"), _decided(source.codes)
@@ -119,11 +124,10 @@ def reconcile_cost_codes(
     money = ["charged_rows", "charged_total"]
     compared = zero_filled(verdicts.join(charge_profile(costs), "cost_code", "left"), money)
     ordered = compared.select(*verdicts.columns[:-1], *money, "proposed_label")
-    review = Warehouse(spark, output_dir).publish("cost_code_review", ordered)
+    warehouse = Warehouse(spark, output_dir)
+    review = warehouse.publish("cost_code_review", ordered)
     charged = collect_bookkeeping(review.where("charged_rows > 0"), "cost codes")
-    if homeless := sorted({row.cost_code for row in charged} - decided):
-        message = f"charged cost codes without a decision: {', '.join(homeless)}"
-        if settings.strict:
-            raise MappingError(message)
-        log.error(message)
+    homeless = ", ".join(sorted({row.cost_code for row in charged} - decided))
+    problems = [f"charged cost codes without a decision: {homeless}"] if homeless else []
+    report_findings(warehouse, "cost codes", problems, settings, MappingError)
     return review

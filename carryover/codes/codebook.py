@@ -74,6 +74,7 @@ class Codebook:
 
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = read
+        self.complete = self
 
     @cached_property
     def _labels(self) -> list[Label]:
@@ -88,7 +89,10 @@ class Codebook:
         return sorted((_cleaned(Rule(*row), "code", "label") for row in rows), key=lambda r: r[0])
 
     def without_rules(self, domain: str) -> Codebook:
-        """This codebook for data to which a domain's rules were already applied."""
+        """This codebook for data to which a domain's rules were already applied.
+
+        Data that was left as it came needs the ``complete`` codebook, which stays at hand.
+        """
         other = copy.copy(self)
         other._rules = [rule for rule in self._rules if rule.domain != domain]
         return other

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.codes.codebook import Codebook
 from carryover.codes.users import rewrite_operators
 from carryover.errors import MappingError, ReconciliationError
-from carryover.functions.literals import is_among, sql_literal
+from carryover.functions.literals import sql_literal
 from carryover.functions.text import clean_text, clean_text_sql, match_key, normalize_label, quoted
 from carryover.operators.conform import union_all
 from carryover.operators.joins import lookup
@@ -165,14 +165,15 @@ def publish_canonical_staging(
     """
 
     def write(table: str):
-        staged = source.staged(table)
+        seen = Observation()
+        staged = source.staged(table).observe(seen, F.count("*").alias("rows"))
         rows = rewrite_codes(staged, table, source.codes)
         if operators and "operator" in rows.columns:
             rows = rewrite_operators(rows, source.codes)
         by_origin = "origin" in rows.columns
         key = "origin" if by_origin else None
         written = warehouse.write(f"canonical_{table}", rows, key, partitioned=by_origin)
-        read, found = staged.count(), warehouse.read_back(written).count()
+        read, found = seen.get["rows"], warehouse.read_back(written).count()
         if read != found:
             raise ReconciliationError(f"rewriting codes turned {read} {table} into {found}")
         return written
@@ -189,15 +190,14 @@ def canonicalize_codes(
     """Rewrite the codes of all domains in staging and report every decision.
 
     The table ``code_decision`` has the same report per staged table, unresolved codes included.
-    Nothing is rewritten if a code would fall back to a label that the new system lacks.
+    Nothing is rewritten if the new system lacks a fallback label, needed by this data or not.
     """
     source, warehouse = Source(spark, data_dir).with_custom_fields(), Warehouse(spark, output_dir)
-    decisions, missing = code_decisions(source), missing_fallbacks(source.codes)
-    if not decisions.where("outcome = 'fallback'").where(is_among("domain", missing)).isEmpty():
+    if missing := missing_fallbacks(source.codes):
         raise MappingError(f"fallback labels missing from their lookups: {missing}")
     report, _ = together(
         spark,
-        lambda: warehouse.publish("code_decision", decisions),
+        lambda: warehouse.publish("code_decision", code_decisions(source)),
         lambda: publish_canonical_staging(source, warehouse),
     )
     return (

@@ -170,3 +170,26 @@ COST_CODE_REVIEW = statement(f"""
            count(amount) AS charged_rows, {total("amount")} AS charged_total,
            IF(NOT decided, catalog_label, NULL) AS proposed_label
     FROM facts LEFT JOIN charge USING (cost_code) GROUP BY ALL""")
+
+LANDED_COSTS = statement(f"""
+    WITH code AS (
+        SELECT cost_code, bool_or(domain = 'not_cost') AS excluded,
+               any_value(label) FILTER (domain = 'cost_type') AS cost_type,
+               IF(bool_or(domain = 'master_cost'), any_value(label) FILTER (domain = 'master_cost'),
+                  'Default Master Cost') AS master_cost
+        FROM cost_rule GROUP BY 1),
+    judged AS (
+        SELECT *, debt_code IS NOT NULL AND NOT excluded
+               AND {key("cost_type")} IN (SELECT k FROM own_key WHERE domain = 'cost_type')
+               AND {key("master_cost")} IN (SELECT k FROM own_key WHERE domain = 'master_cost')
+               AS lands
+        FROM charge LEFT JOIN code USING (cost_code)),
+    counted AS (
+        SELECT client_code, cost_code, count(*) AS charged_rows, {total("amount")} AS charged_total,
+               count(*) FILTER (lands) AS landed_rows,
+               {total("IF(lands, amount, 0)")} AS landed_total,
+               CASE WHEN bool_or(excluded) THEN 'excluded' WHEN landed_rows = 0 THEN 'lost'
+                    WHEN landed_rows < charged_rows THEN 'partial' ELSE 'landed' END AS verdict
+        FROM judged GROUP BY 1, 2)
+    SELECT *, bool_or(verdict = 'lost') OVER (PARTITION BY client_code) AS client_stopped
+    FROM counted""")

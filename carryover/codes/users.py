@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections import Counter
 from collections.abc import Iterator
 
@@ -10,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.codes.codebook import Codebook, Label, first_by, upper
+from carryover.errors import MappingError
+from carryover.findings import report_findings
 from carryover.operators.aggregate import weighted_counts
 from carryover.operators.conform import union_all
 from carryover.operators.joins import lookup
@@ -18,8 +19,6 @@ from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 OPERATOR_TABLES = ("accounts", "payments", "activity", "notes")
 
 _FINDING = "finding string, operator_code string, user_name string, user_id bigint, fatal boolean"
@@ -82,13 +81,14 @@ def map_operators(
 ) -> DataFrame:
     """List every operator code of the extracts with the user that its rows would go to.
 
-    Doubtful aliases and user names are published as ``operator_finding``.
+    Doubtful aliases and user names are published as ``operator_finding``. An alias to an unknown
+    user is fatal for a migration, and fails the check.
     """
     source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
     findings = list(operator_findings(source.codes))
     warehouse.commit(warehouse.write("operator_finding", local_frame(spark, findings, _FINDING)))
-    if unknown := [code for _, code, _, _, fatal in findings if fatal]:
-        log.error("these operator aliases name an unknown user: %s", unknown)
+    problems = [f"{code} names an unknown user" for _, code, _, _, fatal in findings if fatal]
+    report_findings(warehouse, "operator aliases", problems, settings, MappingError)
     return with_user(operator_inventory(source), source.codes, settings).selectExpr(
         "source_table", "operator AS operator_code", "row_count", "user_id", "matched_by"
     )

@@ -1,4 +1,4 @@
-"""The ways in which a job refuses to go on."""
+"""The ways in which a job refuses to go on, or reports that it has found a fault."""
 
 
 class MigrationError(Exception):
@@ -15,3 +15,7 @@ class ReconciliationError(MigrationError):
 
 class LoadError(MigrationError):
     """A load is unknown, or belongs to another client or delivery."""
+
+
+class CheckFailed(UserWarning):
+    """A job has finished and returns its rows, but what it found must be mended."""

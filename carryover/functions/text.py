@@ -87,3 +87,8 @@ def join_fields(separator: str, *fields: str) -> Column:
     """Join columns as text. Unlike in ``concat_ws``, a null keeps its separator."""
     texts = [F.coalesce(F.col(field).cast("string"), F.lit("")) for field in fields]
     return F.concat_ws(separator, *texts)
+
+
+def utf16_bytes(text: Column | str) -> Column:
+    """The size of a text in the new system's database."""
+    return F.octet_length(F.encode(text, "UTF-16LE"))

@@ -9,7 +9,7 @@ from carryover.codes.clients import resolve_clients
 from carryover.codes.domains import with_label_id
 from carryover.codes.users import with_user
 from carryover.functions.dates import parse_mixed_date
-from carryover.model.build import DEBT, OWNER, Build, Output, single_load
+from carryover.model.build import DEBT, OWNER, Build, Output, after, single_load
 from carryover.operators.conform import union_all
 from carryover.operators.joins import best_match, insert_missing, lookup, one_per_key, update_from
 from carryover.operators.ordering import assign_ids
@@ -34,8 +34,9 @@ def _account_order() -> list[Column]:
 def accounts(build: Build) -> list[Output]:
     """One account per kept row, and the crosswalk from each debt to its first account.
 
-    An account keeps its legacy result and status lists, from which later steps take their rows.
-    Codes are resolved after numbering, which passes over its input twice.
+    An account lies under its client's entity. It keeps that entity's workflow and its legacy result
+    and status lists, from which later steps take their rows. Codes are resolved after numbering,
+    which passes over its input twice.
     """
     codes, settings = build.codes, build.settings
     carried = build.kept_accounts().selectExpr(
@@ -55,12 +56,18 @@ def accounts(build: Build) -> list[Output]:
         *_ACCOUNT_CODES,
     )
     numbered = build.number(carried, "account", _account_order())
-    rows = codes.resolve(numbered, "ma_status", "account_status", "status_id")
+    stated = build.source.staged("accounts", "client_code", "client_group")
+    entities = resolve_clients(stated, codes).where("resolved")
+    # Every resolved client is an entity of the codebook, whose size has been checked.
+    rows = numbered.join(F.broadcast(entities), "client_code", "left")
+    rows = codes.resolve(rows, "ma_status", "account_status", "status_id")
     rows = codes.look_up(rows, "worktype", "product", "product_id")
     rows = with_label_id(rows, codes, "reason_closed", "closure_reason", "closure_reason_id")
     resolved = with_user(rows, codes, settings).selectExpr(
         *[name for name in numbered.columns if name not in _ACCOUNT_CODES],
         f"coalesce(status_id, {settings.creation_status_id}) AS status_id",
+        "entity_id",
+        "workflow_id",
         "product_id",
         "closure_reason_id",
         "user_id AS manager_id",
@@ -70,16 +77,15 @@ def accounts(build: Build) -> list[Output]:
     return [Output("account", resolved), Output("debt_crosswalk", crosswalk)]
 
 
+@after(accounts)
 def workflow_lines(build: Build) -> list[Output]:
     """Start each account on the default workflow of its client's entity, under its own id."""
-    stated = build.source.staged("accounts", "client_code", "client_group")
-    # Every resolved client is an entity of the codebook, whose size has been checked.
-    entities = F.broadcast(resolve_clients(stated, build.codes).where("resolved"))
-    lines = build.table("account").join(entities, "client_code")
+    lines = build.table("account").where("entity_id IS NOT NULL")
     columns = ("account_id AS workflow_line_id", *OWNER, "entity_id", "workflow_id", "status_id")
     return [Output("workflow_line", lines.selectExpr(*columns))]
 
 
+@after(workflow_lines)
 def status_history(build: Build) -> list[Output]:
     """One status change per item of an account's status list, on its latest workflow line."""
     latest = F.max("workflow_line_id").alias("workflow_line_id")
@@ -98,6 +104,7 @@ def status_history(build: Build) -> list[Output]:
     return [Output("status_history", history)]
 
 
+@after(accounts)
 def account_outcomes(build: Build) -> list[Output]:
     """A one-second work record per account; a known result adds an outcome and an entry."""
     work = build.table("account").withColumns(
@@ -131,6 +138,7 @@ def account_outcomes(build: Build) -> list[Output]:
     ]
 
 
+@after(accounts)
 def treatment_plans(build: Build) -> list[Output]:
     """A header per debt, from its most advanced account row, and a line per collection step."""
     most_advanced = [
@@ -148,6 +156,7 @@ def treatment_plans(build: Build) -> list[Output]:
     return [Output("treatment_plan", headers), Output("treatment_line", lines)]
 
 
+@after(accounts)
 def account_names_and_contacts(build: Build) -> list[Output]:
     """Name each account after its first contact and set when it was last contacted."""
     organisation = "coalesce(last_name, '')" if build.settings.name_after_organisation else "''"
@@ -193,7 +202,7 @@ def build_workflow_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the first workflow line of every account whose client has an entity."""
-    build = single_load(spark, data_dir, output_dir, settings).run(accounts, workflow_lines)
+    build = single_load(spark, data_dir, output_dir, settings).run(workflow_lines)
     return build.table("workflow_line").select("debt_code", "entity_id", "workflow_id", "status_id")
 
 
@@ -202,7 +211,7 @@ def build_status_history(
 ) -> DataFrame:
     """Publish each account's trail of status changes."""
     build = single_load(spark, data_dir, output_dir, settings)
-    history = build.run(accounts, workflow_lines, status_history).table("status_history")
+    history = build.run(status_history).table("status_history")
     return history.select("debt_code", "position", "status_id", "changed_at")
 
 
@@ -210,7 +219,7 @@ def build_account_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish work records, and show those of debts with their outcome and result entry."""
-    build = single_load(spark, data_dir, output_dir, settings).run(accounts, account_outcomes)
+    build = single_load(spark, data_dir, output_dir, settings).run(account_outcomes)
     outcomes = build.table("work_outcome").select("account_id", "outcome_id")
     entries = build.table("entry").where("entry_kind = 'result'")
     return (
@@ -242,6 +251,6 @@ def finalize_accounts(
 ) -> DataFrame:
     """Complete the load's accounts with a name and a last contact, and show these per debt."""
     build = single_load(spark, data_dir, output_dir, settings)
-    finished = build.run(accounts, account_names_and_contacts).table("account")
+    finished = build.run(account_names_and_contacts).table("account")
     debts = finished.where("debt_code IS NOT NULL")
     return debts.select("debt_code", "account_name", "last_contact").distinct()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from carryover.codes.domains import with_label_id
 from carryover.functions.text import is_any_of
-from carryover.model.build import OWNER, Build, Output, single_load
+from carryover.model.accounts import accounts
+from carryover.model.build import OWNER, Build, Output, after, single_load
 from carryover.model.lists import typed_items
 from carryover.operators.reshape import unpivot_roles
 from carryover.settings import DEFAULTS, Settings
@@ -20,6 +21,7 @@ DEAL_METHOD_ID = 1
 _ARRANGEMENT = ("arrangement_id", *OWNER, "origin", "arrangement_date")
 
 
+@after(accounts)
 def arrangements(build: Build) -> list[Output]:
     """An arrangement per deal or plan. It keeps its legacy schedule and reminder settings."""
     codes = build.codes
@@ -57,6 +59,7 @@ def arrangements(build: Build) -> list[Output]:
     return [Output("arrangement", numbered)]
 
 
+@after(arrangements)
 def instalments(build: Build) -> list[Output]:
     """An instalment per item of an arrangement's own amount list.
 
@@ -73,6 +76,7 @@ def instalments(build: Build) -> list[Output]:
     return [Output("instalment", schedule), issues]
 
 
+@after(arrangements)
 def reminders(build: Build) -> list[Output]:
     """An SMS and an email reminder for each arrangement that asks for them."""
     methods = [
@@ -98,7 +102,7 @@ def build_instalments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the schedule of every arrangement."""
-    build = single_load(spark, data_dir, output_dir, settings).run(arrangements, instalments)
+    build = single_load(spark, data_dir, output_dir, settings).run(instalments)
     return build.table("instalment").select(
         "debt_code", "origin", "arrangement_date", "position", "amount", "due_date",
         "total_due_to_date",
@@ -109,7 +113,7 @@ def build_reminders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the reminder settings of arrangements."""
-    build = single_load(spark, data_dir, output_dir, settings).run(arrangements, reminders)
+    build = single_load(spark, data_dir, output_dir, settings).run(reminders)
     return build.table("reminder").select(
         "debt_code", "origin", "arrangement_date", "method_id", "destination"
     )

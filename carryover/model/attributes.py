@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from carryover.codes.codebook import Codebook, Label, Rule, first_by, upper
 from carryover.functions.literals import constant
-from carryover.model.build import DEBT, OWNER, Build, Output, single_load
+from carryover.model.accounts import accounts
+from carryover.model.build import DEBT, OWNER, Build, Output, after, single_load
 from carryover.operators.conform import unpack
 from carryover.operators.joins import insert_missing
 from carryover.operators.ordering import assign_ids
@@ -26,6 +27,7 @@ def _rules_with_group(codes: Codebook) -> list[tuple[Rule, Label]]:
     return [(rule, groups[upper(rule.scope)]) for rule in rules]
 
 
+@after(accounts)
 def attribute_groups(build: Build) -> list[Output]:
     """An instance of every configured group per debt, and the links that clients still lack.
 
@@ -60,6 +62,7 @@ def attribute_groups(build: Build) -> list[Output]:
     ]
 
 
+@after(accounts)
 def attribute_values(build: Build) -> list[Output]:
     """A typed value per account row and rule whose custom field is filled."""
     rows = build.migrated_accounts()

@@ -4,23 +4,23 @@ A step is a function from a :class:`Build` to the tables that it adds or updates
 its progress record are committed together, and a step that a load has recorded is not run again,
 so a replay adds nothing and an interrupted migration continues where it stopped.
 
-Every row keeps its legacy keys. It also gets the new id of each parent that its load has built,
-which in a full migration is all of them; a step that is run on its own leaves the others null.
+Every row keeps its legacy keys and gets the new ids of its parents. A step declares the steps that
+build those, and they run first, so builders give linked rows in whatever order they are called.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.codes.codebook import Codebook
+from carryover.errors import LoadError
 from carryover.functions.dates import moment
-from carryover.functions.literals import is_among
 from carryover.operators.joins import resolve_keys
 from carryover.operators.ordering import assign_ids
 from carryover.runtime import collect_bookkeeping, concurrently, local_frame
@@ -33,6 +33,8 @@ log = logging.getLogger(__name__)
 
 ACTIVE = 1
 PROGRESS = "load_progress"
+_PROGRESS_LAYOUT = "load_id bigint, step string, run_no int, basis string"
+_STATUS = "record_status_id"
 
 DEBT = ("debt_code", "load_id")
 PARTY = (*DEBT, "party_code")
@@ -69,15 +71,43 @@ class Output:
 Step = Callable[["Build"], Sequence[Output]]
 
 
+def after(*parents: Step) -> Callable[[Step], Step]:
+    """Declare the steps whose tables a step reads or refers to."""
+
+    def declare(step: Step) -> Step:
+        step.parents = parents
+        return step
+
+    return declare
+
+
+def ancestors(step: Step) -> Iterator[Step]:
+    """The steps that must precede a step, each after its own; some may come twice."""
+    for parent in getattr(step, "parents", ()):
+        yield from ancestors(parent)
+        yield parent
+
+
+def model_tables(warehouse: Warehouse) -> list[str]:
+    """The published tables that builder steps have made."""
+    return [name for name in warehouse.tables() if _STATUS in warehouse.writes(name)[-1].schema]
+
+
 @dataclass(frozen=True)
 class Build:
-    """Staging on its way into a warehouse, under some loads. New ids start at ``first_id``."""
+    """Staging on its way into a warehouse, under some loads.
+
+    New ids start at ``first_id``, and with ``partitioned`` each load has folders of its own. The
+    ``basis`` is recorded with every step; a load is not continued on another one.
+    """
 
     source: Source
     warehouse: Warehouse
     loads: Sequence[Load]
     settings: Settings
     first_id: int = 1
+    partitioned: bool = False
+    basis: str = ""
 
     @property
     def codes(self) -> Codebook:
@@ -114,14 +144,15 @@ class Build:
 
     def migrated_accounts(self) -> DataFrame:
         """The kept account rows that have a debt, with that debt's ``account_id``."""
-        rows = self.kept_accounts().where("debt_code IS NOT NULL")
-        return self.migrated(rows) if self.has("debt_crosswalk") else _without(rows, "account_id")
+        return self.migrated(self.kept_accounts())
+
+    def owners(self) -> DataFrame:
+        """One row per debt that migrates, with the ``account_id`` of its first account."""
+        return self.table("debt_crosswalk").select(*OWNER)
 
     def migrated(self, rows: DataFrame) -> DataFrame:
-        """The rows whose debt migrates, with the ``account_id`` of that debt's first account."""
-        if self.has("debt_crosswalk"):
-            return rows.join(self.table("debt_crosswalk").select(*OWNER), list(DEBT))
-        return _without(self.source.retained(rows, self.settings), "account_id")
+        """The rows whose debt migrates, with that debt's ``account_id``."""
+        return rows.join(self.owners(), list(DEBT))
 
     def has(self, table: str) -> bool:
         """Whether these loads have built a table."""
@@ -129,7 +160,7 @@ class Build:
 
     def table(self, name: str) -> DataFrame:
         """The loads' published rows of a table."""
-        return self.warehouse.read(name).where(is_among("load_id", self.load_ids))
+        return self.warehouse.read_slices(name, "load_id", self.load_ids)
 
     def link(
         self,
@@ -143,8 +174,6 @@ class Build:
 
         ``derived`` names further parts of the key, which are worked out on both sides.
         """
-        if not self.has(parent):
-            return _without(rows, f"{parent}_id")
         derived = dict(derived or {})
         parents = self.table(parent).where(where).withColumns(derived)
         linked = resolve_keys(rows.withColumns(derived), parents, [*derived, *on], f"{parent}_id")
@@ -162,45 +191,65 @@ class Build:
         """Give a table's new rows their ``<table>_id``. The result is stored, so cheap to reuse."""
         return assign_ids(rows, f"{table}_id", order_by, self.next_id(table))
 
-    def number_by_account(self, rows: DataFrame, table: str) -> DataFrame:
-        """Number at most one row per account in order, with gaps but without a shuffle."""
-        if not self.has("account"):
-            return _without(rows, f"{table}_id")
-        lowest = self.table("account").agg(F.min("account_id")).first()[0]
-        offset = self.next_id(table) - (lowest or 0)
-        return rows.selectExpr(f"account_id + {offset} AS {table}_id", "*")
+    def number_by_account(
+        self, rows: DataFrame, table: str, further: DataFrame | None = None
+    ) -> DataFrame:
+        """Number at most one row per account in order, with gaps but without a shuffle.
+
+        Any ``further`` rows, which are pages, follow all of those.
+        """
+        extremes = self.table("account").agg(F.min("account_id"), F.max("account_id"))
+        lowest, highest = extremes.first()
+        offset, name = self.next_id(table) - (lowest or 0), f"{table}_id"
+        numbered = rows.selectExpr(f"account_id + {offset} AS {name}", "*")
+        if further is None:
+            return numbered
+        first = (highest or 0) + offset + 1
+        return numbered.unionByName(assign_ids(further, name, ["account_id", "page_no"], first))
 
     def run(self, *waves: Step | Sequence[Step]) -> Build:
-        """Run the steps that the loads have not finished. Steps listed together run side by side.
+        """Run the steps, and before them their parents, that the loads have not finished.
 
-        Such steps must not number or update the same table.
+        Steps listed together run side by side, and must not number or update the same table.
         """
-        records = self.progress()
-        finished = {(record.load_id, record.step) for record in records}
-        run_no = 1 + max((record.run_no for record in records), default=0)
+        finished, run_no = self._progress()
 
         def run_step(step: Step) -> None:
-            pending = [load for load in self.loads if (load.load_id, step.__name__) not in finished]
-            if pending:
+            done = finished.setdefault(step.__name__, set())
+            if pending := [load for load in self.loads if load.load_id not in done]:
                 build = self if len(pending) == len(self.loads) else replace(self, loads=pending)
                 build._publish(step, run_no)
+                done.update(build.load_ids)
 
         for wave in waves:
-            concurrently(self.source.spark, run_step, [wave] if callable(wave) else wave)
+            steps = [wave] if callable(wave) else wave
+            for step in steps:
+                for ancestor in ancestors(step):
+                    run_step(ancestor)
+            concurrently(self.source.spark, run_step, steps)
         return self
 
-    def progress(self) -> list[Row]:
-        """The ``load_id``, ``step`` and ``run_no`` of every step that these loads have finished."""
+    def _progress(self) -> tuple[dict[str, set[int]], int]:
+        """Per step the loads that have finished it, and the number of the coming run."""
         if not self.warehouse.has(PROGRESS):
-            return []
-        return collect_bookkeeping(self.table(PROGRESS), "finished steps")
+            return {}, 1
+        by_step = self.table(PROGRESS).groupBy("step", "basis").agg(
+            F.collect_set("load_id").alias("loads"), F.max("run_no").alias("run_no")
+        )
+        steps = collect_bookkeeping(by_step, "steps")
+        if any(step.basis != self.basis for step in steps):
+            raise LoadError(
+                f"loads {self.load_ids} began with other settings or input; withdraw them first"
+            )
+        finished = {step.step: set(step.loads) for step in steps}
+        return finished, 1 + max((step.run_no for step in steps), default=0)
 
     @discarding_intermediates()
     def _publish(self, step: Step, run_no: int) -> None:
         spark, name = self.source.spark, step.__name__
         log.info("running step %s for %d loads", name, len(self.loads))
-        records = [(load_id, name, run_no) for load_id in self.load_ids]
-        progress = local_frame(spark, records, "load_id bigint, step string, run_no int")
+        records = [(load_id, name, run_no, self.basis) for load_id in self.load_ids]
+        progress = local_frame(spark, records, _PROGRESS_LAYOUT)
         outputs = [self._stamped(output) for output in step(self)]
         outputs.append(Output(PROGRESS, progress))
         self.warehouse.commit(*concurrently(spark, self._write, outputs))
@@ -213,13 +262,18 @@ class Build:
             "create_session_id": F.expr(f"map({sessions})[load_id]"),
             "create_user_id": F.expr(f"{self.settings.default_user_id}L"),
             "create_time": self.now,
-            "record_status_id": F.lit(ACTIVE),
+            _STATUS: F.lit(ACTIVE),
         }
         return replace(output, rows=output.rows.withColumns(stamps))
 
     def _write(self, output: Output) -> Write:
         written = self.warehouse.write(
-            output.table, output.rows, "load_id", self.load_ids, replaces=output.updates
+            output.table,
+            output.rows,
+            "load_id",
+            self.load_ids,
+            replaces=output.updates,
+            partitioned=self.partitioned and output.table != PROGRESS,
         )
         if output.check:
             output.check(self.warehouse.read_back(written))
@@ -232,13 +286,14 @@ class Build:
         return F.broadcast(local_frame(self.source.spark, rows, "load_id bigint, _client string"))
 
 
-def _without(rows: DataFrame, id_column: str) -> DataFrame:
-    return rows.selectExpr("*", f"CAST(NULL AS bigint) AS {id_column}")
-
-
 def single_load(
     spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings
 ) -> Build:
-    """A build that puts every client's rows under the one load named in the settings."""
+    """A build that puts every client's rows under the one load named in the settings.
+
+    Builders that share an output share their steps, as long as settings and input files stay.
+    """
+    source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
     load = Load(settings.load_id, settings.session_id, for_all_clients=True)
-    return Build(Source(spark, data_dir), Warehouse(spark, output_dir), [load], settings)
+    basis = str([settings.deciding(), output_dir and source.listing_hash()])
+    return Build(source, warehouse, [load], settings, settings.first_id, basis=basis)

@@ -37,6 +37,13 @@ PARENT_TABLES = {
     "phone_detail_id": "contact_detail",
 }
 
+# References that may be null: those to a party, who may be unknown, and those of these tables.
+_OPTIONAL_COLUMNS = ("contact_id", "approach_contact_id", "represented_contact_id")
+_OPTIONAL_LINKS = {
+    "allocation": ("principal_id", "cost_id"),
+    "contact": contact_upkeep.POINTERS,
+}
+
 RETAINED_ROW_STEPS = (
     retained_rows.account,
     retained_rows.party,
@@ -46,6 +53,13 @@ RETAINED_ROW_STEPS = (
 )
 
 
+def is_required(table: str, column: str) -> bool:
+    """Whether every row of a table must have a parent in this reference column."""
+    if (table, column) == ("account_contact", "contact_id"):
+        return True
+    return column not in (*_OPTIONAL_COLUMNS, *_OPTIONAL_LINKS.get(table, ()))
+
+
 def _notes(settings: Settings) -> Step:
     return entries.note_entries if settings.fold_notes else entries.line_entries
 
@@ -64,12 +78,8 @@ def core_steps(settings: Settings) -> list[list[Step]]:
     return [
         [accounts.accounts],
         [parties.debtors, ledger.bank_transactions, ledger.principals, _notes(settings)],
-        [
-            parties.related_parties,
-            ledger.payments,
-            arrangements.arrangements,
-            messages.text_messages,
-        ],
+        [parties.related_parties, ledger.payments, arrangements.arrangements],
+        [messages.text_messages],
     ]
 
 

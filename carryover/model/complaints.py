@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from carryover.codes.codebook import Codebook, ids_of
 from carryover.codes.domains import with_label_id
 from carryover.functions.text import first_keyword
-from carryover.model.build import OWNER, Build, Output, single_load
+from carryover.model.accounts import accounts
+from carryover.model.build import OWNER, Build, Output, after, single_load
 from carryover.operators.joins import lookup
 from carryover.operators.reshape import unpivot_roles
 from carryover.settings import DEFAULTS, Settings
@@ -22,6 +23,7 @@ _POSITIONS = (1, 2, 3)
 _SLOTS = [f"{kind}_{position}" for position in _POSITIONS for kind in ("issue", "sub_issue")]
 
 
+@after(accounts)
 def complaints(build: Build) -> list[Output]:
     """A complaint per row that says who complained. Its flags are yes, no or not known."""
     codes = build.codes

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.functions.text import is_any_of
-from carryover.model.build import OWNER, Build, Output, single_load
-from carryover.model.parties import with_contact
+from carryover.model.build import OWNER, Build, Output, after, single_load
+from carryover.model.parties import related_parties, representatives, with_contact
 from carryover.operators.aggregate import merge_duplicates
 from carryover.operators.conform import union_all
 from carryover.operators.reshape import (
@@ -55,6 +55,7 @@ def _parties(build: Build) -> DataFrame:
     )
 
 
+@after(representatives, related_parties)
 def phones(build: Build) -> list[Output]:
     """Typed numbers from the parallel phone lists; those flagged go to the representative.
 
@@ -94,6 +95,7 @@ def phones(build: Build) -> list[Output]:
     return [new_details(build, typed, "party")]
 
 
+@after(representatives, related_parties)
 def emails(build: Build) -> list[Output]:
     """Distinct email addresses. A related person's value is one address, never a list."""
     parties = _parties(build)
@@ -116,6 +118,7 @@ def emails(build: Build) -> list[Output]:
     return [new_details(build, merged, "party")]
 
 
+@after(related_parties)
 def addresses(build: Build) -> list[Output]:
     """Structured addresses from positional lists; a related person's mailing one counts as home."""
     lists = [

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.functions.text import is_any_of
-from carryover.model.build import OWNER, PARTY, Build, Output, single_load
+from carryover.model.build import OWNER, PARTY, Build, Output, after, single_load
 from carryover.model.messages import PHONE_CALLS, VOICE_RESPONSE, posted_documents
-from carryover.model.parties import with_contact
+from carryover.model.parties import related_parties, with_contact
 from carryover.operators.conform import union_all
 from carryover.operators.joins import keep_matching, one_per_key
 from carryover.settings import DEFAULTS, Settings
@@ -26,6 +26,7 @@ def call_channel(contact_type: str) -> Column:
     return phone.when(is_any_of(contact_type, VOICE_RESPONSE), "IVR")
 
 
+@after(related_parties)
 def correspondence(build: Build) -> list[Output]:
     """Messages, letters and calls that reached for a known party of their debt.
 
@@ -63,6 +64,7 @@ def correspondence(build: Build) -> list[Output]:
     return [Output("correspondence", with_contact(build, build.migrated(addressed)))]
 
 
+@after(correspondence)
 def correspondence_counters(build: Build) -> list[Output]:
     """Per party of a migrated debt, how often and when it was contacted; zero if never."""
     parties = build.migrated(build.staged("parties").where("party_code IS NOT NULL"))
@@ -103,7 +105,7 @@ def recalculate_correspondence_counters(
 ) -> DataFrame:
     """Publish the timeline, and each party's contact counters as that timeline gives them."""
     build = single_load(spark, data_dir, output_dir, settings)
-    counters = build.run(correspondence, correspondence_counters).table("correspondence_counter")
+    counters = build.run(correspondence_counters).table("correspondence_counter")
     return counters.select(
         "debt_code",
         "party_code",

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,32 +12,34 @@ from carryover.codes.codebook import Codebook, upper
 from carryover.codes.users import with_user
 from carryover.errors import MappingError
 from carryover.functions.dates import newest_first, print_minutes
-from carryover.functions.text import CRLF, join_fields
+from carryover.functions.text import CRLF, join_fields, utf16_bytes
 from carryover.model.accounts import accounts
-from carryover.model.build import DEBT, OWNER, Build, Output, single_load
-from carryover.operators.aggregate import ordered_concat, require_equal_totals
-from carryover.operators.notes import BLOCK_GAP, fold_histories, fold_notes, fold_pages
+from carryover.model.build import DEBT, OWNER, Build, Output, after, single_load
+from carryover.operators.aggregate import require_equal_totals
+from carryover.operators.notes import (
+    BLOCK_GAP,
+    fold_entries,
+    fold_histories,
+    fold_notes,
+    fold_pages,
+    join_blocks,
+)
 from carryover.operators.skew import HeavyKeys
-from carryover.scratch import discarding_intermediates
+from carryover.scratch import discarding_intermediates, materialize
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 NOTE_ENTRY_TYPE_ID = 45
 TREATMENT_ENTRY_TYPE = "TreatmentService Entry Type"
 
 _TREATMENT_FIELDS = ("step", "treatment_type", "result_code", "result", "code", "description")
-
-
-def _utf16_bytes(text: str) -> Column:
-    """The size of a text in the new system's database."""
-    return F.octet_length(F.encode(text, "UTF-16LE"))
+# No heading and separator that folding puts before a row's own text is longer than this.
+_HEADING_CHARACTERS = 40
 
 
 def _is_intact() -> Column:
-    return _utf16_bytes("entry") == F.col("folded_bytes")
+    return utf16_bytes("entry") == F.col("folded_bytes")
 
 
 def heavy_debts(rows: DataFrame, settings: Settings) -> HeavyKeys:
@@ -51,53 +53,70 @@ def require_lossless(notes: DataFrame, histories: DataFrame) -> None:
     require_equal_totals("note histories", lines, histories.selectExpr("source_rows AS lines"))
 
 
+def _histories(
+    build: Build, staged: DataFrame, size: Column, fold: Callable[..., DataFrame]
+) -> DataFrame:
+    """Number one entry per debt, or several pages where a history is too long for one.
+
+    ``fold(rows, split, page_size)`` joins rows of ``size`` characters each. Texts are measured only
+    if some debt has very many rows.
+    """
+    rows, heavy = build.with_load(staged), heavy_debts(staged, build.settings)
+    limit, pages = build.settings.entry_characters, None
+    if heavy.any_large:
+        sizes = staged.groupBy("debt_code").agg(F.sum(size + _HEADING_CHARACTERS).alias("size"))
+        overlong = materialize(sizes.where(F.col("size") > limit).dropna(), "overlong")
+        if not overlong.isEmpty():
+            pages = fold(rows.join(overlong, "debt_code", "left_semi"), True, limit)
+            rows = rows.join(overlong, "debt_code", "left_anti")
+    return build.number_by_account(heavy.apart(rows, fold), "entry", pages)
+
+
+def _entries(build: Build, rows: DataFrame, kind: str, type_id: int, *columns: str) -> DataFrame:
+    user = "user_id" if "user_id" in rows.columns else f"{build.settings.default_user_id}L"
+    described = (f"'{kind}' AS entry_kind", f"{type_id}L AS entry_type_id", f"{user} AS user_id")
+    return rows.selectExpr("entry_id", *OWNER, *described, "entry", "entry_date", *columns)
+
+
+@after(accounts)
 def note_entries(build: Build) -> list[Output]:
     """One entry per debt with its whole note history, published only if it arrived intact."""
-    lines = build.staged("notes")
-    heavy = heavy_debts(build.source.staged("notes"), build.settings)
-    folded = fold_histories(lines, heavy, build.settings.newest_notes_first, DEBT)
-    measured = build.migrated(folded).withColumn("folded_bytes", _utf16_bytes("entry"))
-    entries = measured.withColumn("entry_date", F.coalesce("last_note_date", build.now)).selectExpr(
-        *OWNER,
-        "'notes' AS entry_kind",
-        f"{NOTE_ENTRY_TYPE_ID}L AS entry_type_id",
-        "entry",
-        "entry_date",
-        f"{build.settings.default_user_id}L AS user_id",
-        "source_rows",
-        "record_count AS source_records",
-        "folded_bytes",
-    )
+
+    def fold(rows: DataFrame, split: bool, page_size: int | None = None) -> DataFrame:
+        newest = build.settings.newest_notes_first
+        return fold_entries(rows, split, newest, build.owners(), page_size)
 
     def check(written: DataFrame) -> None:
-        debts = build.migrated(lines.groupBy(*DEBT).count())
-        read_back = written.withColumn("intact", _is_intact())
+        debts = build.migrated(build.staged("notes").groupBy(*DEBT).count())
+        read_back = written.withColumn("torn", (~_is_intact()).cast("int"))
         require_equal_totals(
             "note entries",
-            debts.selectExpr("1 AS entries", "count AS lines", "1 AS intact"),
-            read_back.selectExpr("1 AS entries", "source_rows AS lines", "int(intact) AS intact"),
+            debts.selectExpr("1 AS entries", "count AS lines", "0 AS torn"),
+            read_back.selectExpr("int(page_no = 1) AS entries", "source_rows AS lines", "torn"),
         )
 
-    return [Output("entry", build.number_by_account(entries, "entry"), check=check)]
+    size = F.length(F.concat_ws("", "operator", "text"))
+    histories = _histories(build, build.source.staged("notes"), size, fold)
+    dated = histories.withColumn("entry_date", F.coalesce("last_note_date", build.now))
+    counts = ("page_no", "source_rows", "record_count AS source_records", "folded_bytes")
+    entries = _entries(build, dated, "notes", NOTE_ENTRY_TYPE_ID, *counts)
+    return [Output("entry", entries, check=check)]
 
 
+@after(accounts)
 def line_entries(build: Build) -> list[Output]:
-    """One entry per display line, attributed to its own user."""
-    lines = with_user(build.migrated(build.staged("notes")), build.codes, build.settings)
-    entries = lines.selectExpr(
-        *OWNER,
-        "'note line' AS entry_kind",
-        f"{NOTE_ENTRY_TYPE_ID}L AS entry_type_id",
-        "text AS entry",
-        "date_entered AS entry_date",
-        "user_id",
-        "line_no",
-    )
-    return [Output("entry", entries)]
+    """One entry per display line, attributed to its own user.
+
+    A migration never rewrites the operators of notes, so their aliases still apply here.
+    """
+    lines = with_user(build.migrated(build.staged("notes")), build.codes.complete, build.settings)
+    shaped = lines.selectExpr(*OWNER, "text entry", "date_entered entry_date", "user_id", "line_no")
+    numbered = build.number(shaped, "entry", ["account_id", "line_no"])
+    return [Output("entry", _entries(build, numbered, "note line", NOTE_ENTRY_TYPE_ID, "line_no"))]
 
 
-def _treatment_entry_type(codes: Codebook) -> int:
-    """Installations spell this label with and without spaces and hyphens."""
+def treatment_entry_type(codes: Codebook) -> int:
+    """The type of treatment entries, which installations spell with and without separators."""
 
     def loosely(label: str | None) -> str:
         return re.sub("[ \t-]", "", upper(label))
@@ -108,38 +127,34 @@ def _treatment_entry_type(codes: Codebook) -> int:
     raise MappingError(f"no entry type is called {TREATMENT_ENTRY_TYPE!r}")
 
 
-def _treatment_rows(build: Build, entry_type_id: int | None) -> DataFrame:
-    dated = build.events("TREATMENT").where("debt_code IS NOT NULL AND event_time IS NOT NULL")
+@after(accounts)
+def treatment_entries(build: Build) -> list[Output]:
+    """Each debt's dated collection steps as one history, newest first, or as an entry each."""
+    dated = build.source.events("TREATMENT").dropna(subset=["debt_code", "event_time"])
     steps = dated.select(
-        *DEBT,
+        "debt_code",
+        "client_code",
         join_fields(" - ", *_TREATMENT_FIELDS).alias("entry"),
         F.col("event_time").alias("entry_date"),
         F.expr("1L AS source_rows"),
     )
 
-    def fold(rows: DataFrame, split: bool) -> DataFrame:
-        block = F.concat(F.lit("--- "), print_minutes("entry_date"), F.lit(f" ---{CRLF}"), "entry")
-        blocks = rows.withColumns({"entry": block, "age": newest_first("entry_date")})
+    def fold(rows: DataFrame, split: bool, page_size: int | None = None) -> DataFrame:
+        heading = (F.lit(f"{BLOCK_GAP}--- "), print_minutes("entry_date"), F.lit(f" ---{CRLF}"))
+        blocks = build.migrated(rows if split else rows.repartition(*DEBT)).withColumns(
+            {"entry": F.concat(*heading, "entry"), "age": newest_first("entry_date")}
+        )
         figures = {"entry_date": F.max, "source_rows": F.sum}
-        return ordered_concat(blocks, DEBT, "entry", ["age"], BLOCK_GAP, figures, split)
-
-    if build.settings.fold_notes:
-        steps = heavy_debts(build.source.staged("activity"), build.settings).apart(steps, fold)
-    return build.migrated(steps).withColumns(
-        {
-            "entry_kind": F.lit("treatments"),
-            "entry_type_id": F.lit(entry_type_id).cast("bigint"),
-            "user_id": F.lit(build.settings.default_user_id).cast("bigint"),
-        }
-    )
+        return join_blocks(blocks, OWNER, ["age"], figures, split, page_size)
 
-
-def treatment_entries(build: Build) -> list[Output]:
-    """Each debt's dated collection steps as one history, newest first, or as an entry each."""
-    entries = _treatment_rows(build, _treatment_entry_type(build.codes))
     if build.settings.fold_notes:
-        entries = build.number_by_account(entries, "entry")
-    return [Output("entry", entries)]
+        entries = _histories(build, steps, F.length("entry"), fold)
+    else:
+        single = build.migrated(build.with_load(steps)).selectExpr("*", "1L AS page_no")
+        entries = build.number(single, "entry", ["account_id", "entry_date"])
+    type_id = treatment_entry_type(build.codes)
+    described = _entries(build, entries, "treatments", type_id, "page_no", "source_rows")
+    return [Output("entry", described)]
 
 
 @discarding_intermediates()
@@ -197,7 +212,7 @@ def build_line_entries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the note lines of retained debts unfolded, on their new accounts."""
-    build = single_load(spark, data_dir, output_dir, settings).run(accounts, line_entries)
+    build = single_load(spark, data_dir, output_dir, settings).run(line_entries)
     entries = build.table("entry").where("entry_kind = 'note line'")
     return entries.select("line_no", "debt_code", "entry", "entry_date", "user_id")
 
@@ -207,14 +222,11 @@ def build_treatment_entries(
 ) -> DataFrame:
     """Publish the treatment history of every retained debt.
 
-    If the new system has no such entry type, the histories are returned but not published.
+    Nothing is written if the new system has no entry type for it.
     """
     build = single_load(spark, data_dir, output_dir, settings)
-    try:
-        entries = build.run(treatment_entries).table("entry").where("entry_kind = 'treatments'")
-    except MappingError as error:
-        log.error("treatment histories are not published: %s", error)
-        entries = _treatment_rows(build, None)
+    treatment_entry_type(build.codes)
+    entries = build.run(treatment_entries).table("entry").where("entry_kind = 'treatments'")
     return entries.selectExpr(
         "debt_code", "entry_type_id", "entry", "entry_date", "source_rows AS treatment_count"
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from carryover.codes.incident_types import with_incident_type
 from carryover.functions.text import CRLF, clean_text
-from carryover.model.build import DEBT, OWNER, Build, Output, single_load
+from carryover.model.accounts import accounts
+from carryover.model.build import DEBT, OWNER, Build, Output, after, single_load
 from carryover.model.contact_details import EMAIL, HOME, MOBILE, WORK, new_addresses, new_details
 from carryover.model.parties import new_contacts, related_parties, with_contact
 from carryover.operators.aggregate import merge_duplicates
@@ -72,6 +73,7 @@ def _party_code(tag: str) -> Column:
     return F.expr(f"concat(short_debt_code, '*', {tag})")
 
 
+@after(accounts)
 def insurance_parties(build: Build) -> list[Output]:
     """A contact per named role. These people do not owe the debt, so they get no account link."""
     people = [
@@ -88,6 +90,7 @@ def insurance_parties(build: Build) -> list[Output]:
     return [Output("contact", new_contacts(build, keyed, "insurance"))]
 
 
+@after(insurance_parties)
 def insurance_details(build: Build) -> list[Output]:
     """A contact detail per filled phone or email slot of a named role."""
     slots = [
@@ -107,6 +110,7 @@ def insurance_details(build: Build) -> list[Output]:
     return [new_details(build, merged, "insurance")]
 
 
+@after(insurance_parties)
 def insurance_addresses(build: Build) -> list[Output]:
     """The mailing address of each named role, and the incident's on the insured's contact."""
 
@@ -136,6 +140,7 @@ def insurance_addresses(build: Build) -> list[Output]:
     return [new_addresses(build, merge_duplicates(given, {"party_code": F.min}), "insurance")]
 
 
+@after(insurance_parties)
 def incidents(build: Build) -> list[Output]:
     """An incident and its policy per distinct claim that has an insured and a place."""
     claims = unpack(_claims(build).where(F.isnotnull(INSURED.name)), "incident")
@@ -162,6 +167,7 @@ def _parties_of_incidents(build: Build, origin: str) -> DataFrame:
     return parties.join(one_per_key(build.table("incident"), DEBT, *firsts), list(DEBT))
 
 
+@after(incidents)
 def police_reports(build: Build) -> list[Output]:
     """A debtor's first police report at position 0, and its further ones from position 1."""
     debtors = _parties_of_incidents(build, "DEBTOR")
@@ -174,6 +180,7 @@ def police_reports(build: Build) -> list[Output]:
     return [Output("police_report", first.union(further))]
 
 
+@after(related_parties, incidents)
 def witnesses(build: Build) -> list[Output]:
     """Every related person of a debt with an incident, whatever the relationship."""
     related = _parties_of_incidents(build, "RELATED").where("party_code IS NOT NULL")
@@ -205,7 +212,7 @@ def build_insurance_addresses(
 ) -> DataFrame:
     """Publish the addresses of insurance roles and of incidents."""
     build = single_load(spark, data_dir, output_dir, settings)
-    published = build.run(insurance_parties, insurance_addresses).table("address")
+    published = build.run(insurance_addresses).table("address")
     return published.where("origin = 'insurance'").select(
         "debt_code", "tag", "address_type", "address", *_PLACE
     )
@@ -228,7 +235,7 @@ def build_police_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the police reports of migrated incidents."""
-    build = single_load(spark, data_dir, output_dir, settings).run(incidents, police_reports)
+    build = single_load(spark, data_dir, output_dir, settings).run(police_reports)
     reports = build.table("police_report")
     return reports.select("debt_code", "position", "file_number", "police_station")
 
@@ -238,5 +245,5 @@ def build_witnesses(
 ) -> DataFrame:
     """Publish the witnesses of migrated incidents with their statements."""
     build = single_load(spark, data_dir, output_dir, settings)
-    published = build.run([incidents, related_parties], witnesses).table("witness")
+    published = build.run(witnesses).table("witness")
     return published.select("debt_code", "party_code", "remark")

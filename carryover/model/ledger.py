@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.codes.charges import charges, cost_types, undecided_charges
+from carryover.codes.charges import charges, cost_types, typed_charges, undecided_charges
 from carryover.codes.users import with_user
 from carryover.functions.literals import is_among
 from carryover.functions.numbers import MONEY, MONEY_TOTAL, money_total
 from carryover.functions.text import clean_reference, is_any_of
 from carryover.model.accounts import accounts
-from carryover.model.build import DEBT, OWNER, Build, Output, single_load
+from carryover.model.build import DEBT, OWNER, Build, Output, after, single_load
 from carryover.model.lists import typed_items
-from carryover.operators.aggregate import merge_duplicates
+from carryover.operators.aggregate import merge_duplicates, require_equal_totals
 from carryover.operators.conform import union_all
-from carryover.operators.joins import lookup, one_per_key, resolve_keys
+from carryover.operators.joins import one_per_key, resolve_keys
 from carryover.operators.reshape import unpivot_roles
 from carryover.runtime import collect_bookkeeping, local_frame
 from carryover.settings import DEFAULTS, Settings
@@ -28,6 +28,7 @@ PRINCIPAL, COST, OVERPAYMENT = 1, 2, 4
 REFERENCE_WIDTH = 30
 
 
+@after(accounts)
 def principals(build: Build) -> list[Output]:
     """A principal per ordinary invoice, and per item of a medical row's parallel lists."""
     invoices = build.migrated(build.staged("invoices"))
@@ -52,6 +53,7 @@ def principals(build: Build) -> list[Output]:
     return [Output("principal", build.number(rows, "principal", order)), issues]
 
 
+@after(accounts)
 def statement_invoices(build: Build) -> list[Output]:
     """An invoice per line of a client's statement. The extract gives no total."""
     lines = build.migrated(build.staged("invoices").where("origin = 'STATEMENT'")).selectExpr(
@@ -66,28 +68,35 @@ def statement_invoices(build: Build) -> list[Output]:
     return [Output("invoice", lines)]
 
 
+def _charged_costs(build: Build, rows: DataFrame) -> DataFrame:
+    """All charges but those of codes that were decided to be no cost."""
+    return charges(rows, *DEBT).where(~is_among("cost_code", build.codes.first_rules("not_cost")))
+
+
+@after(accounts)
 def costs(build: Build) -> list[Output]:
     """A cost per charge, except for clients with money on a code that nobody has decided."""
     staged, types = build.staged("costs"), cost_types(build.codes)
     profile = undecided_charges(staged, build.codes)
     undecided = collect_bookkeeping(profile, "undecided charges")
     sound = staged.where(~is_among("client_code", {row.client_code for row in undecided}))
-    long_form = lookup(
-        charges(sound, *DEBT, "client_code", only=types),
-        [F.col("cost_code")],
-        types,
-        "cost_type_id bigint, master_cost_id bigint",
-    )
+    long_form = typed_charges(sound, types, *DEBT, "client_code")
     starts = one_per_key(build.staged("accounts"), DEBT, F.min("date_of_debt").alias("cost_date"))
     dated = build.migrated(long_form).join(starts, list(DEBT))
     reasons = local_frame(build.source.spark, undecided, profile.schema.toDDL())
+
+    def check(landed: DataFrame) -> None:
+        charged = _charged_costs(build, sound).selectExpr("1 AS charges", "amount")
+        require_equal_totals("staged costs", charged, landed.selectExpr("1 AS charges", "amount"))
+
     return [
         Output("undecided_charge", build.with_load(reasons)),
-        Output("staged_cost", long_form),
+        Output("staged_cost", long_form, check=check),
         Output("cost", build.number(dated, "cost", ["debt_code", "cost_code"])),
     ]
 
 
+@after(accounts)
 def bank_transactions(build: Build) -> list[Output]:
     """The distinct bank transactions behind the payments, merged after resolving the method."""
     rows = build.migrated(build.staged("payments"))
@@ -110,6 +119,7 @@ def _banked_payments(build: Build) -> DataFrame:
     return build.migrated(build.staged("payments").where("transaction_no IS NOT NULL"))
 
 
+@after(bank_transactions)
 def payments(build: Build) -> list[Output]:
     """Distinct payments, each linked to one bank transaction of its load with its number."""
     received_by = F.when(is_any_of("payment_code", "PAYD"), TO_CLIENT).otherwise(TO_TRUST)
@@ -149,6 +159,7 @@ def _allocation_targets(build: Build) -> DataFrame:
     return one_per_key(union_all([invoices, fees]), [*DEBT, "type_id", "sought"], *lowest)
 
 
+@after(principals, costs, payments)
 def allocations(build: Build) -> list[Output]:
     """Each non-zero part of a payment, allocated once, so that money is never multiplied."""
     amounts = ("allocated_principal", "allocated_cost", "allocated_overpayment")
@@ -175,10 +186,13 @@ def allocations(build: Build) -> list[Output]:
     return [Output("allocation", allocated.drop("sought"))]
 
 
+@after(allocations)
 def account_totals(build: Build) -> list[Output]:
     """Each account's totals and balance from its ledger, beside what the legacy system stated.
 
     Reversed payments do not count. An overpayment is owed back, so it does not lower the balance.
+    Where a debt's charges were held back because their client has money on an undecided code, it
+    is marked ``costs_withheld``, and its cost and balance are null rather than too low.
     """
     standing = build.table("payment").where("NOT reversed")
     overpaid = build.table("allocation").where(f"type_id = {OVERPAYMENT}")
@@ -195,7 +209,13 @@ def account_totals(build: Build) -> list[Output]:
     postings = [rows.selectExpr(*OWNER, f"amount AS {name}") for name, rows in ledger.items()]
     figures = [money_total(name).alias(name) for name in (*ledger, *claims)]
     balance = F.expr("total_principal + total_cost - total_payment + total_overpayment")
-    totals = union_all([stated, *postings]).groupBy(*OWNER).agg(*figures)
+    stopped = build.staged("costs").join(build.table("undecided_charge"), "client_code", "semi")
+    totals = (
+        union_all([stated, *postings, build.migrated(_charged_costs(build, stopped))])
+        .groupBy(*OWNER)
+        .agg(*figures, F.expr("count(cost_code) > 0 AS costs_withheld"))
+        .withColumn("total_cost", F.expr("IF(costs_withheld, NULL, total_cost)"))
+    )
     return [Output("account_total", totals.withColumn("balance", balance.cast(MONEY_TOTAL)))]
 
 
@@ -214,7 +234,7 @@ def build_statement_invoices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the statement lines of retained debts as invoices on their new accounts."""
-    build = single_load(spark, data_dir, output_dir, settings).run(accounts, statement_invoices)
+    build = single_load(spark, data_dir, output_dir, settings).run(statement_invoices)
     return build.table("invoice").select(
         "debt_code", "client_code", "description", "issue_date", "invoice_ref", "invoice_total",
         "reversed",
@@ -247,7 +267,7 @@ def build_payments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the payments of retained debts, linked to their bank transactions."""
-    build = single_load(spark, data_dir, output_dir, settings).run(bank_transactions, payments)
+    build = single_load(spark, data_dir, output_dir, settings).run(payments)
     return build.table("payment").select(
         "debt_code", "zid", "transaction_no", "amount", "commission", "payment_date",
         "payment_to_id", "reversed", "user_id", "invoice_ref",
@@ -259,7 +279,7 @@ def build_allocations(
 ) -> DataFrame:
     """Publish the ledger, and show how each payment is split over it."""
     build = single_load(spark, data_dir, output_dir, settings)
-    build.run([principals, payments, costs], allocations)
+    build.run([principals, costs, bank_transactions], allocations)
     return build.table("allocation").select("debt_code", "zid", "type_id", "amount", "allocated_to")
 
 
@@ -268,11 +288,11 @@ def recalculate_account_totals(
 ) -> DataFrame:
     """Publish accounts with their ledger, and every account's totals as that ledger gives them.
 
-    A client listed in ``undecided_charge`` has no costs in the ledger, so its balances lack them.
+    An account whose costs were withheld, for the reasons in ``undecided_charge``, has no balance.
     """
     build = single_load(spark, data_dir, output_dir, settings)
-    build.run(accounts, [principals, payments, costs], allocations)
-    return build.run(account_totals).table("account_total").select(
+    build.run([principals, costs, bank_transactions], account_totals)
+    return build.table("account_total").select(
         "account_id", "debt_code", "total_principal", "total_cost", "total_payment",
-        "total_overpayment", "balance", "stated_principal", "stated_payment",
+        "total_overpayment", "balance", "stated_principal", "stated_payment", "costs_withheld",
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from carryover.codes.codebook import Codebook
 from carryover.codes.users import with_user
 from carryover.functions.text import is_any_of
-from carryover.model.build import OWNER, PARTY, Build, Output, single_load
-from carryover.model.parties import with_contact
+from carryover.model.build import OWNER, PARTY, Build, Output, after, single_load
+from carryover.model.parties import related_parties, with_contact
 from carryover.operators.conform import union_all
 from carryover.operators.joins import flag_matching, lookup
 from carryover.settings import DEFAULTS, Settings
@@ -62,6 +62,7 @@ def _communications(build: Build, rows: DataFrame, channel: str) -> tuple[DataFr
     return numbered, Output("communication", records)
 
 
+@after(related_parties)
 def text_messages(build: Build) -> list[Output]:
     """Every text message, sent unless it has an error, whether or not its party is known."""
     messages = _sent_by_user(build, build.events("SMS")).selectExpr(
@@ -74,11 +75,10 @@ def text_messages(build: Build) -> list[Output]:
         f"IF(error_message IS NULL, {SMS_SENT}, {SMS_FAILED}) AS status_id",
     )
     linked = with_contact(build, messages)
-    if build.has("account"):
-        linked = build.number(linked, "sms", _SENDING_ORDER)
-    return [Output("sms", linked)]
+    return [Output("sms", build.number(linked, "sms", _SENDING_ORDER))]
 
 
+@after(related_parties)
 def email_messages(build: Build) -> list[Output]:
     """A communication per email row, and an email for each that names a document."""
     rows = _sent_by_user(build, build.events("EMAIL")).selectExpr(
@@ -95,6 +95,7 @@ def email_messages(build: Build) -> list[Output]:
     return [communications, Output("email", sent)]
 
 
+@after(related_parties)
 def letters(build: Build) -> list[Output]:
     """A communication per posted document; with a template, also its document and letter.
 
@@ -126,6 +127,7 @@ def letters(build: Build) -> list[Output]:
     ]
 
 
+@after(related_parties)
 def contact_events(build: Build) -> list[Output]:
     """Contact attempts, whose party is optional, and identity checks."""
     event = (*OWNER, "origin", "zid", "event_time")
@@ -144,6 +146,7 @@ def contact_events(build: Build) -> list[Output]:
     ]
 
 
+@after(contact_events)
 def call_history(build: Build) -> list[Output]:
     """The contact attempts that were made by phone or voice response."""
     calls = build.table("contact_attempt").where("is_call")
@@ -189,7 +192,7 @@ def build_contact_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish contact attempts, calls and identity checks, and show attempts and checks as one."""
-    build = single_load(spark, data_dir, output_dir, settings).run(contact_events, call_history)
+    build = single_load(spark, data_dir, output_dir, settings).run(call_history)
     checks = build.table("identity_check").withColumn("is_call", F.lit(False))
     return union_all([build.table("contact_attempt"), checks]).select(
         "debt_code", "origin", "zid", "event_time", "party_code", "contact_type", "phone",

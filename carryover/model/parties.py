@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from carryover.codes.domains import with_label_id
 from carryover.functions.dates import parse_mixed_date
 from carryover.functions.text import is_any_of
-from carryover.model.build import OWNER, PARTY, Build, Output, single_load
+from carryover.model.accounts import accounts
+from carryover.model.build import OWNER, PARTY, Build, Output, after, single_load
 from carryover.operators.aggregate import merge_duplicates
 from carryover.operators.joins import best_match, update_from
 from carryover.settings import DEFAULTS, Settings
@@ -36,6 +37,7 @@ def new_contacts(build: Build, rows: DataFrame, role: str) -> DataFrame:
     return numbered.withColumns({"role": F.lit(role), "holder": F.lit(holder)})
 
 
+@after(accounts)
 def debtors(build: Build) -> list[Output]:
     """A contact and a primary link per distinct debtor. A business number makes an organisation."""
     rows = build.migrated(build.staged("parties").where("origin = 'DEBTOR'"))
@@ -57,6 +59,7 @@ def debtors(build: Build) -> list[Output]:
     return [Output("contact", contacts), Output("account_contact", links)]
 
 
+@after(debtors)
 def representatives(build: Build) -> list[Output]:
     """A contact and link per representative; the debtor's link names one who comes first."""
     rows = build.staged("parties").where(
@@ -113,6 +116,7 @@ def _pointing_at_representatives(build: Build, numbered: DataFrame) -> DataFrame
     return update_from(links, firsts, PARTY, assign, where=F.col("role") == "debtor")
 
 
+@after(debtors)
 def related_parties(build: Build) -> list[Output]:
     """A contact per distinct guarantor, spouse or other related person, linked by relationship."""
     rows = build.migrated(build.staged("parties").where("origin = 'RELATED'"))
@@ -147,7 +151,7 @@ def build_representatives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish debtors' representatives with the state of their engagement."""
-    build = single_load(spark, data_dir, output_dir, settings).run(debtors, representatives)
+    build = single_load(spark, data_dir, output_dir, settings).run(representatives)
     engagement = ("active", "inactive_at", "approach_first", "primary_since")
     return _contacts_with_link(build, "representative", *engagement).selectExpr(
         "debt_code", "party_code", "last_name AS rep_name", "entity_name AS rep_agency", *engagement

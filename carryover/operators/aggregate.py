@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryover.errors import MappingError, ReconciliationError
 from carryover.functions.numbers import MONEY, money_average, money_total
+from carryover.operators.ordering import running_total
 
 _METRICS: dict[str, Callable[[str], Column]] = {
     "count": F.count,
@@ -98,3 +99,28 @@ def ordered_concat(
         .withColumn("_range", F.spark_partition_id())
     )
     return joined(joined(ranges, [*keys, "_range"], order_by), keys, ["_range"])
+
+
+def paged_concat(
+    rows: DataFrame,
+    keys: Sequence[str],
+    text: str,
+    order_by: Sequence[str],
+    page_size: int,
+    combine: Mapping[str, Callable[[str], Column]] | None = None,
+    split: bool = False,
+) -> DataFrame:
+    """Like :func:`ordered_concat` without a separator, but in pages numbered by ``page_no``.
+
+    A page holds the texts that start within its ``page_size`` characters. No value is therefore
+    longer than a page and one text, however much a key has.
+    """
+    sized = rows.withColumn("_size", F.length(text))
+    if split:
+        placed = running_total(sized, keys, order_by, "_size", "_end")
+    else:
+        in_order = Window.partitionBy(*keys).orderBy(*order_by)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        placed = sized.withColumn("_end", F.sum("_size").over(so_far))
+    paged = placed.selectExpr("*", f"(_end - _size) DIV {page_size:d} + 1 AS page_no")
+    return ordered_concat(paged, [*keys, "page_no"], text, ["_end"], combine=combine)

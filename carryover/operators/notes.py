@@ -8,16 +8,17 @@ those levels is a single ordered concatenation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryover.functions.dates import newest_first, oldest_first, print_minutes
 from carryover.functions.numbers import parse_integer
-from carryover.functions.text import CRLF
-from carryover.operators.aggregate import ordered_concat
-from carryover.operators.ordering import label_islands, running_total
+from carryover.functions.text import CRLF, utf16_bytes
+from carryover.operators.aggregate import ordered_concat, paged_concat
+from carryover.operators.ordering import label_islands
 from carryover.operators.skew import HeavyKeys
 
 DEBT = ("debt_code",)
@@ -25,7 +26,10 @@ BLOCK_GAP = CRLF + CRLF
 
 _LINE_ORDER = ("record", "sub", "line_no")
 _HISTORY_ORDER = ("turn", *_LINE_ORDER)
-_WITHOUT_FIRST_GAP = f"substring(entry, {len(BLOCK_GAP) + 1})"
+_HISTORY_FIGURES = {
+    "last_note_date": F.max,
+    **dict.fromkeys(("note_count", "record_count", "source_rows"), F.sum),
+}
 
 
 def with_record_id(notes: DataFrame) -> DataFrame:
@@ -37,25 +41,35 @@ def with_record_id(notes: DataFrame) -> DataFrame:
     return pieces.withColumns(numbers).drop("_pieces")
 
 
+def _debt_of(owners: DataFrame | None) -> Sequence[str]:
+    return DEBT if owners is None else owners.columns
+
+
 def _marked_lines(
-    notes: DataFrame, debt: Sequence[str], split: bool, numbered: bool = False
+    notes: DataFrame, split: bool, owners: DataFrame | None = None, numbered: bool = False
 ) -> DataFrame:
     """Give each line its note's date and operator, and tell what the line starts.
 
     Only if ``numbered`` is the note's ``note_no`` sure to be there.
     """
+    debt = _debt_of(owners)
+    shared = [name for name in debt if name in notes.columns]
     lines = with_record_id(notes).selectExpr(
-        *debt,
+        *shared,
         *_LINE_ORDER,
         "date_entered",
         "coalesce(operator, '') AS operator",
         "coalesce(text, '') AS text",
     )
+    if not split:
+        lines = lines.repartition(*shared)
+    if owners is not None:
+        lines = lines.join(owners, shared)
     return _mark_across_tasks(lines, debt, numbered) if split else _mark_within_task(lines, debt)
 
 
 def _mark_within_task(lines: DataFrame, debt: Sequence[str]) -> DataFrame:
-    """All windows here, and the grouping that follows, share one shuffle and one sort."""
+    """All windows here, and the grouping that follows, share the shuffle that brought the lines."""
     in_debt = Window.partitionBy(*debt).orderBy(*_LINE_ORDER)
     whole_record = (
         Window.partitionBy(*debt, "record")
@@ -66,7 +80,7 @@ def _mark_within_task(lines: DataFrame, debt: Sequence[str]) -> DataFrame:
     def changes(name: str) -> Column:
         return F.coalesce(F.col(name) != F.lag(name).over(in_debt), F.lit(True))
 
-    dated = lines.repartition("debt_code").withColumns(
+    dated = lines.withColumns(
         {
             "note_date": F.first("date_entered", ignorenulls=True).over(whole_record),
             "operator": F.first("operator").over(whole_record),
@@ -108,11 +122,11 @@ def _after_separator(before_note: Column) -> Column:
     return F.concat(separator.otherwise(" "), "text")
 
 
-def fold_notes(notes: DataFrame, heavy: HeavyKeys, debt: Sequence[str] = DEBT) -> DataFrame:
+def fold_notes(notes: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """One row per note of a debt, from cleaned lines whose ``line_no`` is unique."""
 
     def fold(rows: DataFrame, split: bool) -> DataFrame:
-        pieces = _marked_lines(rows, debt, split, numbered=True).withColumns(
+        pieces = _marked_lines(rows, split, numbered=True).withColumns(
             {
                 "note_text": _after_separator(F.lit("")),
                 "first_record": F.col("record"),
@@ -120,14 +134,16 @@ def fold_notes(notes: DataFrame, heavy: HeavyKeys, debt: Sequence[str] = DEBT) -
                 "source_rows": F.lit(1),
             }
         )
-        note = [*debt, "note_no", "note_date", "operator"]
+        note = [*DEBT, "note_no", "note_date", "operator"]
         figures = {"first_record": F.min, "last_record": F.max, "source_rows": F.sum}
         return ordered_concat(pieces, note, "note_text", _LINE_ORDER, "", figures, split)
 
     return heavy.apart(notes.where("debt_code IS NOT NULL"), fold)
 
 
-def _history_pieces(notes: DataFrame, debt: Sequence[str], split: bool, newest: bool) -> DataFrame:
+def _history_pieces(
+    notes: DataFrame, split: bool, newest: bool, owners: DataFrame | None
+) -> DataFrame:
     """Each line as it stands in its debt's history; even the first note follows a gap."""
     heading = F.concat(
         F.lit(f"{BLOCK_GAP}--- "),
@@ -136,7 +152,7 @@ def _history_pieces(notes: DataFrame, debt: Sequence[str], split: bool, newest:
         "operator",
         F.lit(f" ---{CRLF}"),
     )
-    marked = _marked_lines(notes, debt, split).selectExpr(
+    marked = _marked_lines(notes, split, owners).selectExpr(
         "*",
         "note_date AS last_note_date",
         "int(starts_note) AS note_count",
@@ -147,39 +163,54 @@ def _history_pieces(notes: DataFrame, debt: Sequence[str], split: bool, newest:
     return marked.withColumns({"turn": turn, "entry": _after_separator(heading)})
 
 
-def fold_histories(
-    notes: DataFrame, heavy: HeavyKeys, newest: bool, debt: Sequence[str] = DEBT
+def join_blocks(
+    pieces: DataFrame,
+    debt: Sequence[str],
+    order_by: Sequence[str],
+    figures: Mapping[str, Callable[[str], Column]],
+    split: bool,
+    page_size: int | None,
 ) -> DataFrame:
-    """One row per debt: its whole history in ``entry``, with the ``newest`` note first or last."""
-    counts = dict.fromkeys(("note_count", "record_count", "source_rows"), F.sum)
-    figures = {"last_note_date": F.max, **counts}
+    """Join each debt's pieces of ``entry`` into one value, or into pages, without the first gap.
 
-    def fold(rows: DataFrame, split: bool) -> DataFrame:
-        pieces = _history_pieces(rows, debt, split, newest)
-        return ordered_concat(pieces, debt, "entry", _HISTORY_ORDER, "", figures, split)
+    ``folded_bytes`` adds up the pieces' sizes in UTF-16, so that it can prove the whole intact.
+    """
+    size = utf16_bytes("entry").alias("folded_bytes")
+    sized = pieces.select(*debt, *order_by, *figures, "entry", size)
+    figures = {**figures, "folded_bytes": F.sum}
+    if page_size is None:
+        joined = ordered_concat(sized, debt, "entry", order_by, "", figures, split)
+        joined = joined.selectExpr("*", "1L AS page_no")
+    else:
+        joined = paged_concat(sized, debt, "entry", [*order_by, "entry"], page_size, figures, split)
+    gap = f"IF(page_no = 1, {len(BLOCK_GAP)}, 0)"
+    trimmed = {"entry": f"substring(entry, {gap} + 1)", "folded_bytes": f"folded_bytes - 2 * {gap}"}
+    return joined.withColumns({name: F.expr(value) for name, value in trimmed.items()})
+
+
+def fold_entries(
+    notes: DataFrame,
+    split: bool,
+    newest: bool,
+    owners: DataFrame | None = None,
+    page_size: int | None = None,
+) -> DataFrame:
+    """Each debt's history in ``entry``, with the ``newest`` note first or last; whole or in pages.
 
-    histories = heavy.apart(notes.where("debt_code IS NOT NULL"), fold)
-    return histories.withColumn("entry", F.expr(_WITHOUT_FIRST_GAP))
+    Given ``owners``, a table with one row per debt, only its debts are folded and they gain its
+    columns. That join shares the fold's one shuffle.
+    """
+    pieces = _history_pieces(notes.where("debt_code IS NOT NULL"), split, newest, owners)
+    return join_blocks(pieces, _debt_of(owners), _HISTORY_ORDER, _HISTORY_FIGURES, split, page_size)
 
 
-def fold_pages(notes: DataFrame, heavy: HeavyKeys, newest: bool, page_size: int) -> DataFrame:
-    """Each history in pages: one holds the lines that start within its ``page_size`` characters.
+def fold_histories(notes: DataFrame, heavy: HeavyKeys, newest: bool) -> DataFrame:
+    """One row per debt with its whole history."""
+    histories = heavy.apart(notes, partial(fold_entries, newest=newest))
+    return histories.select(*DEBT, "entry", *_HISTORY_FIGURES)
 
-    No value is longer than a page and a line, so this works for a debt of any size.
-    """
 
-    def fold(rows: DataFrame, split: bool) -> DataFrame:
-        pieces = _history_pieces(rows, DEBT, split, newest).selectExpr(
-            *DEBT, *_HISTORY_ORDER, "entry", "source_rows", "length(entry) AS size"
-        )
-        if split:
-            placed = running_total(pieces, DEBT, _HISTORY_ORDER, "size", "so_far")
-        else:
-            in_history = Window.partitionBy(*DEBT).orderBy(*_HISTORY_ORDER)
-            placed = pieces.withColumn("so_far", F.sum("size").over(in_history))
-        paged = placed.selectExpr("*", f"(so_far - size) DIV {page_size:d} + 1 AS page_no")
-        page = [*DEBT, "page_no"]
-        return ordered_concat(paged, page, "entry", ["so_far"], combine={"source_rows": F.sum})
-
-    pages = heavy.apart(notes.where("debt_code IS NOT NULL"), fold)
-    return pages.withColumn("entry", F.expr(f"IF(page_no = 1, {_WITHOUT_FIRST_GAP}, entry)"))
+def fold_pages(notes: DataFrame, heavy: HeavyKeys, newest: bool, page_size: int) -> DataFrame:
+    """Each history in pages: one holds the lines that start within its ``page_size`` characters."""
+    pages = heavy.apart(notes, partial(fold_entries, newest=newest, page_size=page_size))
+    return pages.select(*DEBT, "page_no", "entry", "source_rows")

@@ -18,10 +18,14 @@ _FEWEST_CORES = 8
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The values of a column whose groups are too large for one task."""
+    """The values of a column whose groups are too large for one task.
+
+    ``any_large`` tells whether any group at all has more than the ``heavy_rows`` that were given.
+    """
 
     column: str
     values: Sequence
+    any_large: bool = False
 
     @classmethod
     def among(cls, rows: DataFrame, column: str, heavy_rows: int) -> HeavyKeys:
@@ -38,7 +42,7 @@ class HeavyKeys:
         limit = max(heavy_rows, min(rows.count() // cores, 10 * heavy_rows))
         if len(large) > MAX_LISTED_KEYS:
             large = dict(counts.where(F.col("count") > limit).take(MAX_LISTED_KEYS + 1))
-        return cls(column, [value for value, size in large.items() if size > limit])
+        return cls(column, [value for value, size in large.items() if size > limit], True)
 
     def apart(self, rows: DataFrame, work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
         """Run ``work(rows, split)`` on heavy and on ordinary groups, and append the results.

@@ -4,24 +4,30 @@ from __future__ import annotations
 
 import time
 from collections.abc import Collection
+from dataclasses import replace
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.codes.domains import CODED_TABLES
+from carryover.functions.dates import moment
 from carryover.functions.literals import is_among
-from carryover.functions.numbers import MONEY_TOTAL
+from carryover.functions.numbers import MONEY, MONEY_TOTAL, money_total
 from carryover.model import catalog
+from carryover.model.entries import treatment_entry_type
 from carryover.operators.conform import union_all
-from carryover.plans import report
 from carryover.plans.archive import archive_published
 from carryover.plans.gates import SUCCESS, judge_clients
 from carryover.plans.loads import LoadRegister, Request
-from carryover.plans.run import DISTINCT_PAYMENTS, Figure, Run
+from carryover.plans.measures import MEASURES
+from carryover.plans.report import STATISTICS, report_run
+from carryover.plans.run import DISTINCT_PAYMENTS, NOTE_ENTRIES, Figure, Run
 from carryover.plans.staging import stage_files
-from carryover.runtime import collect_bookkeeping, together
+from carryover.runtime import collect_bookkeeping, local_frame, together
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.extracts import KEYWORDS, Extracts, staging_table
+from carryover.sources.layouts import STAGED_TABLES
 from carryover.sources.source import Source
 from carryover.sources.staged_files import FURTHER_KEYWORDS, StagedFiles
 from carryover.sources.warehouse import Warehouse
@@ -30,18 +36,10 @@ FIGURES = {
     "accounts": Figure("account"),
     "total_debt": Figure("account", value="total_principal", kind=MONEY_TOTAL),
     "payments": DISTINCT_PAYMENTS,
-    "note_entries": Figure("entry", "entry_kind LIKE 'note%'"),
+    "note_entries": NOTE_ENTRIES,
     "costs": Figure("cost"),
 }
 
-# Which column of each target table adds up to which figure of the run report.
-_TARGET_MONEY = {
-    "account": {"total_debt": "total_principal", "total_paid": "total_payment"},
-    "payment": {"total_paid": "amount", "total_commission": "commission"},
-    "entry": {},
-    "cost": {"total_costs": "amount"},
-}
-
 
 def run_migration(
     spark: SparkSession,
@@ -51,6 +49,7 @@ def run_migration(
     clients: Collection[str] | None = None,
     drop_folder: str | None = None,
     load_ids: Collection[int] | None = None,
+    dropped_before: datetime | None = None,
 ) -> DataFrame:
     """Take dropped files through staging, the gates, the target tables, archive and report.
 
@@ -58,34 +57,57 @@ def run_migration(
     given. Accounts, payments, note entries and costs are always built, and the whole model if the
     rules declare further extracts.
 
-    A delivery is known by its content: running it again adds nothing, while changed files open a
-    new load. With ``load_ids``, only those loads are resumed, with their own settings.
+    A delivery is known by its content. Running it again adds nothing, and a changed one is refused
+    unless the settings ask to replace loads. With ``load_ids``, only those loads are resumed, with
+    their own settings.
     """
-    started = time.monotonic()
-    warehouse = Warehouse(spark, output_dir)
-    register = LoadRegister(warehouse)
+    source, register = Source(spark, data_dir), LoadRegister(Warehouse(spark, output_dir))
     if load_ids is not None:
         earlier, clients = register.request_for(load_ids, clients)
-        settings, drop_folder = earlier.settings, drop_folder or earlier.drop_folder
+        settings, dropped_before = earlier.settings, earlier.dropped_before
+        drop_folder = drop_folder or earlier.drop_folder
+    request = Request.of(run_migration, source, settings, drop_folder, dropped_before)
+    return _deliver(source, register, request, clients, load_ids).summary(FIGURES)
 
-    source = Source(spark, data_dir)
-    extracts = source.extracts(drop_folder, settings)
+
+def _deliver(
+    source: Source,
+    register: LoadRegister,
+    request: Request,
+    clients: Collection[str] | None = None,
+    resuming: Collection[int] | None = None,
+) -> Run:
+    started, warehouse, settings = time.monotonic(), register.warehouse, request.settings
+    extracts = source.extracts(request.drop_folder, settings)
     if clients is not None:
         extracts = extracts.where(is_among("client_code", clients))
-    deliveries, failed = _stage(extracts, warehouse)
-    whole_model = not FURTHER_KEYWORDS.isdisjoint(extracts.rules)
-    source = StagedFiles(warehouse, deliveries).as_source(source, further=whole_model)
-
-    statuses = judge_clients(source, settings, deliveries, failed)
-    request = Request.of(run_migration, source, settings, drop_folder)
-    run = Run.open(source, register, request, statuses, deliveries, load_ids)
-    if whole_model:
-        run.migrate(catalog.all_steps(settings), CODED_TABLES)
-    else:
-        run.migrate(catalog.delivery_steps(settings), ["accounts", "payments"])
-    together(spark, lambda: _archive(run, extracts.rules), lambda: _report(run, started))
-    run.complete()
-    return run.summary(FIGURES)
+    if request.dropped_before:
+        extracts = extracts.where(~_dropped_since(request.dropped_before))
+    if whole_model := not FURTHER_KEYWORDS.isdisjoint(extracts.rules):
+        treatment_entry_type(source.codes)
+
+    # A delivery that is refused leaves staging as it was.
+    with warehouse.as_one_commit():
+        fingerprints, failed = _stage(extracts, warehouse)
+        source = StagedFiles(warehouse, fingerprints).as_source(source, further=whole_model)
+        judgement = judge_clients(source, fingerprints, failed)
+        register.outdated({client: fingerprints[client] for client in judgement.passed}, request)
+
+    with Run.of_clients(source, register, request, judgement, fingerprints, resuming) as run:
+        if whole_model:
+            run.migrate(catalog.all_steps(settings), CODED_TABLES)
+        else:
+            run.migrate(catalog.delivery_steps(settings), ["accounts", "payments"])
+        together(
+            source.spark,
+            lambda: _archive(run, extracts.rules),
+            lambda: report_run(run, STAGED_TABLES if whole_model else KEYWORDS, MEASURES, started),
+        )
+    return run
+
+
+def _dropped_since(start: datetime) -> Column:
+    return F.coalesce(F.col("dropped_at") >= moment(start), F.lit(False))
 
 
 def _stage(extracts: Extracts, warehouse: Warehouse) -> tuple[dict[str, str], list[str]]:
@@ -104,17 +126,57 @@ def _archive(run: Run, keywords: Collection[str]) -> None:
         archive_published(build.warehouse, list(map(staging_table, keywords)), loads)
 
 
-def _report(run: Run, started: float) -> None:
-    build, clients = run.build, run.clients()
-    posted = [
-        report.postings(build.source.staged(table), "'staging'", table, report.STAGED_MONEY[table])
-        for table in KEYWORDS
-    ]
-    if build.loads:
-        for table, money in _TARGET_MONEY.items():
-            rows = build.table(table).drop("client_code").join(F.broadcast(clients), "load_id")
-            posted.append(report.postings(rows, "'target'", table, money))
-    lines = {"staging": KEYWORDS, "target": _TARGET_MONEY}
-    outcomes = clients.selectExpr("client_code", "load_id", f"status = '{SUCCESS}' AS success")
-    summary = report.summarize(clients, lines, union_all(posted)).join(outcomes, "client_code")
-    report.publish_report(build.warehouse, summary, started)
+def replace_late_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    drop_folder: str | None = None,
+    late_from: datetime | None = None,
+) -> DataFrame:
+    """Migrate anew, from all its files, each client with a late file, replacing its earlier load.
+
+    Files are late from the midnight after the cut-over, or from ``late_from``. If no migration has
+    run in the output yet, the punctual files are migrated first. Returns every delivering client
+    with its accounts before and after, and its ``action``: ``replaced``, ``loaded`` for the first
+    time, ``failed``, which leaves any earlier load current, or ``untouched``.
+    """
+    source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
+    register = LoadRegister(warehouse)
+    late_from = late_from or datetime.fromordinal(settings.as_of.toordinal() + 1)
+    request = Request.of(run_migration, source, settings, drop_folder)
+    if not warehouse.has(STATISTICS):
+        _deliver(source, register, replace(request, dropped_before=late_from))
+
+    def stored_accounts(*columns: str) -> list[DataFrame]:
+        if not warehouse.has("account"):
+            return []
+        return [warehouse.read("account").selectExpr("client_code", *columns)]
+
+    files = source.extracts(drop_folder, settings).files
+    senders = files.groupBy("client_code").agg(F.bool_or(_dropped_since(late_from)))
+    is_late = dict(collect_bookkeeping(senders, "clients"))
+    earlier_loads, lines, statuses = register.current(), stored_accounts("1 AS before"), {}
+    if late := [client for client in is_late if is_late[client]]:
+        request = replace(request, settings=replace(settings, replace_loads=True))
+        statuses = _deliver(source, register, request, late).statuses
+    loads = register.current()
+
+    def action(client: str) -> str:
+        if statuses.get(client, SUCCESS) != SUCCESS:
+            return "failed"
+        if loads.get(client) == earlier_loads.get(client):
+            return "untouched"
+        return "replaced" if client in earlier_loads else "loaded"
+
+    actions = [(client, action(client), None, None, None) for client in is_late]
+    layout = f"client_code string, action string, before int, after int, total_principal {MONEY}"
+    lines += stored_accounts("1 AS after", "total_principal")
+    lines.append(local_frame(spark, actions, layout))
+    counted = union_all(lines).groupBy("client_code").agg(
+        F.max("action").alias("action"),
+        F.count("before").alias("accounts_before"),
+        F.count("after").alias("accounts_after"),
+        money_total("total_principal").alias("total_debt"),
+    )
+    return counted.where("action IS NOT NULL")

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from carryover.codes.charges import undecided_charges
 from carryover.codes.clients import resolve_clients
 from carryover.codes.domains import missing_fallbacks
 from carryover.codes.review import mapping_problems
-from carryover.errors import MappingError
 from carryover.runtime import collect_bookkeeping, concurrently
-from carryover.settings import Settings
 from carryover.sources.source import Source
 
-log = logging.getLogger(__name__)
-
 SUCCESS = "success"
 UNRESOLVED_CLIENT = "unresolved_client"
 STAGING_FAILED = "staging_failed"
@@ -23,17 +19,32 @@ UNMAPPED_CHARGES = "unmapped_charges"
 STOPPED = (UNRESOLVED_CLIENT, STAGING_FAILED, UNMAPPED_CHARGES)
 
 
-def judge_clients(
-    source: Source,
-    settings: Settings,
-    clients: Collection[str] | None = None,
-    staging_failed: Collection[str] = (),
-) -> dict[str, str]:
-    """The status of the given clients, or of all that have accounts: the first gate each fails.
-
-    A fatal rule or a missing fallback label concerns no one client. It is logged, or raised under
-    ``settings.strict``.
+@dataclass(frozen=True)
+class Judgement:
+    """What the gates have found.
+
+    Attributes:
+        statuses: Per client, the first gate that it fails, or success.
+        entities: The entity of each client that has one.
+        account_rows: The number of account rows of each client that has any.
+        problems: Fatal rules and missing fallback labels, which concern no one client.
     """
+
+    statuses: Mapping[str, str]
+    entities: Mapping[str, int] = field(default_factory=dict)
+    account_rows: Mapping[str, int] = field(default_factory=dict)
+    problems: Sequence[str] = ()
+
+    @property
+    def passed(self) -> list[str]:
+        """The clients that may migrate."""
+        return [client for client, status in self.statuses.items() if status == SUCCESS]
+
+
+def judge_clients(
+    source: Source, clients: Collection[str] | None = None, staging_failed: Collection[str] = ()
+) -> Judgement:
+    """Put the given clients, or all that have accounts, through the gates."""
     stated = source.staged("accounts", "client_code", "client_group")
     checks = {
         "clients": resolve_clients(stated, source.codes),
@@ -45,19 +56,16 @@ def judge_clients(
     )
     problems = [f"operator rule {rule.rule_id} for {rule.code}: {rule.problem}" for rule in fatal]
     problems += [f"no label {text!r}" for text in missing_fallbacks(source.codes).values()]
-    if problems and settings.strict:
-        raise MappingError("; ".join(problems))
-    for problem in problems:
-        log.error(problem)
-    resolved = {row.client_code for row in found if row.resolved}
+    entities = {row.client_code: row.entity_id for row in found if row.resolved}
     stopped = {row.client_code for row in undecided}
 
     def status(client: str) -> str:
-        if client not in resolved:
+        if client not in entities:
             return UNRESOLVED_CLIENT
         if client in staging_failed:
             return STAGING_FAILED
         return UNMAPPED_CHARGES if client in stopped else SUCCESS
 
-    judged = [row.client_code for row in found] if clients is None else clients
-    return {client: status(client) for client in judged}
+    account_rows = {row.client_code: row.account_rows for row in found}
+    statuses = {client: status(client) for client in (account_rows if clients is None else clients)}
+    return Judgement(statuses, entities, account_rows, problems)

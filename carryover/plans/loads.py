@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from carryover.codes.codebook import Codebook
+from pyspark.sql import functions as F
+
 from carryover.errors import LoadError
 from carryover.filesystem import full_path
 from carryover.model.build import Load
@@ -28,20 +29,29 @@ class Request:
     data_dir: str
     settings: Settings
     drop_folder: str | None = None
+    dropped_before: datetime | None = None
 
     @classmethod
     def of(
-        cls, job: Callable, source: Source, settings: Settings, drop_folder: str | None = None
+        cls,
+        job: Callable,
+        source: Source,
+        settings: Settings,
+        drop_folder: str | None = None,
+        dropped_before: datetime | None = None,
     ) -> Request:
         """A job's request, with paths that mean the same from any working directory."""
         dropped = full_path(source.spark, str(drop_folder)) if drop_folder else None
-        return cls(job.__name__, full_path(source.spark, source.folder), settings, dropped)
+        data_dir = full_path(source.spark, source.folder)
+        return cls(job.__name__, data_dir, settings, dropped, dropped_before)
 
     @classmethod
     def from_json(cls, text: str) -> Request:
         """Read the stored form."""
         stored = json.loads(text)
         stored["settings"]["as_of"] = datetime.fromisoformat(stored["settings"]["as_of"])
+        if stored.get("dropped_before"):
+            stored["dropped_before"] = datetime.fromisoformat(stored["dropped_before"])
         return cls(**{**stored, "settings": Settings(**stored["settings"])})
 
     def to_json(self) -> str:
@@ -50,9 +60,7 @@ class Request:
 
     def builds_like(self, other: Request) -> bool:
         """Whether both requests give the same rows, so that one may finish the other's load."""
-        rules = replace(other.settings, strict=self.settings.strict)
-        rules = replace(rules, heavy_rows=self.settings.heavy_rows)
-        return (self.job, self.settings) == (other.job, rules)
+        return (self.job, self.settings.deciding()) == (other.job, other.settings.deciding())
 
 
 class _Record(NamedTuple):
@@ -63,51 +71,72 @@ class _Record(NamedTuple):
     request: str
     complete: bool = False
     withdrawn: bool = False
+    entity_id: int | None = None
 
 
 _LAYOUT = """load_id bigint, session_id bigint, client_code string, delivery string,
-    request string, complete boolean, withdrawn boolean"""
+    request string, complete boolean, withdrawn boolean, entity_id bigint"""
 
 
 class LoadRegister:
-    """The table ``load`` of a warehouse."""
+    """The table ``load`` of a warehouse, in which each client has at most one standing load."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        rows = collect_bookkeeping(warehouse.read(LOADS), "loads") if warehouse.has(LOADS) else []
-        self._records = {row.load_id: _Record(*row) for row in rows}
+        self._records: dict[int, _Record] = {}
+        if warehouse.has(LOADS):
+            standing = collect_bookkeeping(warehouse.read(LOADS).where("NOT withdrawn"), "clients")
+            self._records = {row.load_id: _Record(*row) for row in standing}
+
+    def current(self) -> dict[str | None, int]:
+        """Each client's standing load."""
+        return {record.client_code: record.load_id for record in self._standing()}
+
+    def outdated(self, deliveries: Mapping[str, str], request: Request) -> list[int]:
+        """The loads of these clients that came from another delivery, job or settings.
+
+        Loading a client twice would double its debts, so these are refused unless the request asks
+        to replace them.
+        """
+        outdated = []
+        for record in self._standing():
+            if record.client_code not in deliveries:
+                continue
+            if record.delivery != deliveries[record.client_code]:
+                reason = "came from a delivery that has changed"
+            elif not request.builds_like(Request.from_json(record.request)):
+                reason = "began as another job or with other settings"
+            else:
+                continue
+            if not request.settings.replace_loads:
+                named = f"load {record.load_id} of client {record.client_code}"
+                raise LoadError(f"{named} {reason}; withdraw it, or ask to replace loads")
+            outdated.append(record.load_id)
+        return outdated
 
     def open(
         self,
         deliveries: Mapping[str, str],
         request: Request,
-        codes: Codebook,
-        resuming: Collection[int] | None = None,
+        entities: Mapping[str, int],
+        taken: Iterable[tuple[int | None, int | None]],
     ) -> list[Load]:
-        """A load per client: the one that its delivery already has, or else a new one.
+        """A load per client: its standing one, or else a new one under its entity.
 
-        New loads and sessions are numbered above those of the register and of the target. When
-        ``resuming``, the deliveries must be exactly those of the given loads.
+        New loads and sessions are numbered above all that this register or others have ``taken``.
         """
-        known = {(record.client_code, record.delivery): record for record in self._standing()}
-        found = [known[delivery] for delivery in deliveries.items() if delivery in known]
-        if resuming is not None and set(resuming) != {record.load_id for record in found}:
-            raise LoadError(f"the delivery of loads {sorted(resuming)} has changed or fails a gate")
-        for record in found:
-            if not request.builds_like(Request.from_json(record.request)):
-                raise LoadError(
-                    f"load {record.load_id} began as another job or with other settings"
-                )
-        in_target = [(load.label_id, load.ref_id) for load in codes.labels("load")]
-        taken = [(0, 0), *in_target, *self._records.values()]
+        taken = [(0, 0), *taken]
+        if self.warehouse.has(LOADS):
+            taken += self.warehouse.read(LOADS).agg(F.max("load_id"), F.max("session_id")).collect()
         load_id, session_id = (max(ids[place] or 0 for ids in taken) for place in (0, 1))
-        fresh = sorted(deliveries.items() - known.keys(), key=lambda delivery: delivery[0] or "")
+        fresh = sorted(deliveries.keys() - self.current().keys(), key=lambda client: client or "")
         opened = [
-            _Record(load_id + n, session_id + n, client, delivery, request.to_json())
-            for n, (client, delivery) in enumerate(fresh, start=1)
+            _Record(load_id + n, session_id + n, client, deliveries[client], request.to_json())
+            for n, client in enumerate(fresh, start=1)
         ]
-        self._store(opened)
-        return [Load(r.load_id, r.session_id, r.client_code) for r in sorted([*found, *opened])]
+        self._store([one._replace(entity_id=entities.get(one.client_code)) for one in opened])
+        records = sorted(one for one in self._standing() if one.client_code in deliveries)
+        return [Load(one.load_id, one.session_id, one.client_code) for one in records]
 
     def unfinished(self, loads: Sequence[Load]) -> list[Load]:
         """Those of the loads that are not marked complete."""
@@ -131,11 +160,24 @@ class LoadRegister:
             raise LoadError("name at least one load, and only loads that were opened alike")
         return Request.from_json(records[0].request), [record.client_code for record in records]
 
-    def withdraw(self, load_id: int, removals: Sequence[Write]) -> None:
-        """Commit the removal of a load's rows. Its record stays, so that its id is never reused."""
-        standing = [record for record in self._standing() if record.load_id == load_id]
-        if not standing and not removals:
-            raise LoadError(f"there is no load {load_id} in {self.warehouse.root}")
+    def knows(self, load_id: int) -> bool:
+        """Whether a load was ever opened here."""
+        return load_id in self.warehouse.slices(LOADS)
+
+    def tables_of(self, load_ids: Collection[int]) -> list[str]:
+        """The tables in which any of some loads has published."""
+        return [
+            table
+            for table in self.warehouse.tables()
+            if table != LOADS
+            and self.warehouse.writes(table)[-1].key == "load_id"
+            and self.warehouse.slices(table).intersection(load_ids)
+        ]
+
+    def withdraw(self, load_ids: Collection[int]) -> None:
+        """Remove the loads' rows in one commit. Their records stay, so no id is ever reused."""
+        removals = [self.warehouse.removal(table, load_ids) for table in self.tables_of(load_ids)]
+        standing = [record for record in self._standing() if record.load_id in load_ids]
         self._store([record._replace(withdrawn=True) for record in standing], *removals)
 
     def _standing(self) -> list[_Record]:

@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+import logging
+import time
+from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from carryover.codes.domains import CODED_TABLES
-from carryover.functions.numbers import MONEY, money_total
+from carryover.findings import report_findings
+from carryover.functions.literals import is_among, sql_literal
+from carryover.functions.numbers import money_total
 from carryover.model import catalog
 from carryover.model.build import PROGRESS, Step
-from carryover.operators.aggregate import zero_filled
-from carryover.operators.conform import conform_columns, union_all
-from carryover.plans.gates import SUCCESS, judge_clients
-from carryover.plans.loads import LOADS, LoadRegister, Request
-from carryover.plans.run import DISTINCT_PAYMENTS, Figure, Run
+from carryover.model.entries import treatment_entry_type
+from carryover.operators.conform import union_all
+from carryover.operators.joins import flag_matching
+from carryover.plans.gates import SUCCESS, Judgement, judge_clients
+from carryover.plans.loads import LoadRegister, Request
+from carryover.plans.measures import MEASURES, SIGNED_OFF, STAGING, TARGET, Measure, figure_totals
+from carryover.plans.report import report_run
+from carryover.plans.run import DISTINCT_PAYMENTS, NOTE_ENTRIES, Figure, Run
 from carryover.runtime import collect_bookkeeping, local_frame
 from carryover.settings import DEFAULTS, Settings
+from carryover.sources.layouts import STAGED_TABLES
 from carryover.sources.source import Source
 from carryover.sources.target import Target
 from carryover.sources.warehouse import Warehouse
 
-METRICS = "load_metric"
+log = logging.getLogger(__name__)
 
 CORE_FIGURES = {
     "accounts": Figure("account"),
@@ -31,22 +40,20 @@ CORE_FIGURES = {
     "invoices": Figure("principal", "origin = 'INVOICE'"),
     "payments": DISTINCT_PAYMENTS,
     "arrangements": Figure("arrangement"),
-    "note_entries": Figure("entry"),
+    "note_entries": NOTE_ENTRIES,
     "sms_messages": Figure("sms"),
 }
 
 _STEP_REPORT = "client_code string, step string, published_rows bigint, finished_in_run int"
 
 
-def _open(
-    job: Callable,
-    source: Source,
-    output_dir: str | None,
-    settings: Settings,
-    statuses: Mapping[str, str],
-) -> Run:
+def _running(
+    job: Callable, source: Source, output_dir: str | None, settings: Settings, judgement: Judgement
+) -> AbstractContextManager[Run]:
+    """A client's delivery is known by the content of its staged rows."""
     register = LoadRegister(Warehouse(source.spark, output_dir))
-    return Run.open(source, register, Request.of(job, source, settings), statuses)
+    request = Request.of(job, source, settings)
+    return Run.of_clients(source, register, request, judgement, source.client_fingerprints())
 
 
 def migrate_staged_clients(
@@ -58,13 +65,27 @@ def migrate_staged_clients(
 ) -> DataFrame:
     """Migrate the core tables of all staged clients, and count per client what was published."""
     source = Source(spark, data_dir)
-    statuses = judge_clients(source, settings, clients)
-    run = _open(migrate_staged_clients, source, output_dir, settings, statuses)
-    run.migrate(catalog.core_steps(settings), CODED_TABLES)
-    run.complete()
+    judgement = judge_clients(source, clients)
+    with _running(migrate_staged_clients, source, output_dir, settings, judgement) as run:
+        run.migrate(catalog.core_steps(settings), CODED_TABLES)
     return run.summary(CORE_FIGURES)
 
 
+def build_model(
+    source: Source,
+    output_dir: str | None,
+    settings: Settings,
+    clients: Collection[str] | None = None,
+) -> Run:
+    """Build every table of the model for the clients that pass and do not have it yet."""
+    source = source.with_custom_fields()
+    treatment_entry_type(source.codes)
+    judgement = judge_clients(source, clients)
+    with _running(migrate_full_model, source, output_dir, settings, judgement) as run:
+        run.migrate(catalog.all_steps(settings), CODED_TABLES)
+    return run
+
+
 def migrate_full_model(
     spark: SparkSession,
     data_dir: str,
@@ -72,39 +93,75 @@ def migrate_full_model(
     settings: Settings = DEFAULTS,
     clients: Collection[str] | None = None,
 ) -> DataFrame:
-    """Build the whole linked model, with ids above the target's, and measure every table.
+    """Build the whole linked model, enter it in the target if there is one, and report on it.
 
-    Returns a row per migrated client and table that has rows, with the count and the total of
-    the table's amounts, and one row without a table for each client that was stopped.
+    The report has, per client, the rows and money of every staged and every built table.
     """
-    source = Source(spark, data_dir).with_custom_fields()
-    statuses = judge_clients(source, settings, clients)
-    run = _open(migrate_full_model, source, output_dir, settings, statuses)
-    warehouse = run.build.warehouse
-    run.migrate(catalog.all_steps(settings), CODED_TABLES, Target(source, warehouse).next_id())
-    metrics = warehouse.write(METRICS, _table_metrics(run), "client_code", statuses)
-    warehouse.commit(metrics)
-    run.complete()
-    return warehouse.read_back(metrics)
-
-
-def _table_metrics(run: Run) -> DataFrame:
-    build = run.build
-    layout = StructType.fromDDL(f"load_id bigint, table_name string, amount {MONEY}")
-    tables = [name for name in build.warehouse.tables() if name not in (LOADS, PROGRESS)]
-    rows = [
-        conform_columns(build.table(name).withColumn("table_name", F.lit(name)), layout)
-        for name in tables
-        if build.has(name)
+    started, source = time.monotonic(), Source(spark, data_dir)
+    settings = replace(settings, into_target=source.has("target_rows"))
+    run = build_model(source, output_dir, settings, clients)
+    return report_run(run, STAGED_TABLES, MEASURES, started)
+
+
+def migrate_into_target(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    clients: Collection[str] | None = None,
+) -> DataFrame:
+    """Add the clients' whole model to a target that already holds data, and list all its accounts.
+
+    A new account is ``already_present`` if an earlier one has its debt, which is also logged.
+    """
+    source = Source(spark, data_dir)
+    build = build_model(source, output_dir, replace(settings, into_target=True), clients).build
+    accounts = (
+        Target(source, build.warehouse)
+        .rows("account")
+        .selectExpr("row_id AS account_id", "entity_id", "load_id", "debt_code")
+        .withColumn("is_new", is_among("load_id", build.load_ids))
+    )
+    earlier = accounts.where("NOT is_new")
+    added = flag_matching(accounts.where("is_new"), earlier, ["debt_code"], "already_present")
+    doubled = added.where("already_present").groupBy("load_id").agg(F.count_distinct("debt_code"))
+    owners = {load.load_id: load.client_code for load in build.loads}
+    for load_id, debts in sorted(collect_bookkeeping(doubled, "clients")):
+        log.warning("the target already holds %d debts of client %s", debts, owners[load_id])
+    return earlier.withColumn("already_present", F.lit(False)).unionByName(added)
+
+
+def sign_off_migration(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    measures: Sequence[Measure] = MEASURES,
+    signed: Collection[str] = tuple(measure.name for measure in SIGNED_OFF),
+) -> DataFrame:
+    """Build the whole model, and set each client's staged money against what its tables hold.
+
+    Returns a row per client and ``signed`` measure, taken from the run's published report of all
+    ``measures``. Every stopped client is named, with its reason, as a failed check.
+    """
+    started = time.monotonic()
+    figure_totals(measures)
+    run = build_model(Source(spark, data_dir), output_dir, settings)
+    report = report_run(run, STAGED_TABLES, measures, started)
+    stopped = [f"{client}: {why}" for client, why in sorted(run.statuses.items()) if why != SUCCESS]
+    report_findings(run.build.warehouse, "stopped clients", stopped, settings)
+    both_sides = [
+        f"""struct({sql_literal(one.name)} AS measure,
+            IF(stage = '{STAGING}' AND table_name = '{one.staged[0]}', {one.figure}, 0) AS staged,
+            IF(stage = '{TARGET}' AND table_name = '{one.built[0]}', {one.figure}, 0) migrated)"""
+        for one in measures
+        if one.name in signed
     ]
-    measured = (
-        union_all([local_frame(build.source.spark, [], layout.toDDL()), *rows])
-        .groupBy("load_id", "table_name")
-        .agg(F.count("*").alias("row_count"), money_total("amount").alias("total"))
+    return (
+        report.selectExpr("*", "NOT success AS stopped", f"inline(array({', '.join(both_sides)}))")
+        .groupBy("client_code", "measure", "stopped")
+        .agg(money_total("staged").alias("staged"), money_total("migrated").alias("migrated"))
     )
-    of_clients = run.clients().join(measured, "load_id", "left")
-    ordered = of_clients.select("client_code", "status", *measured.columns)
-    return zero_filled(ordered, ["row_count", "total"])
 
 
 def publish_retained_rows(
@@ -126,10 +183,9 @@ def publish_retained_rows(
         clients = [row.client_code for row in collect_bookkeeping(found, "clients")]
     if not clients:
         return local_frame(spark, [], _STEP_REPORT)
-    statuses = dict.fromkeys(clients, SUCCESS)
-    run = _open(publish_retained_rows, source, output_dir, settings, statuses)
-    build = run.build.run(*steps)
-    run.complete()
+    judgement = Judgement(dict.fromkeys(clients, SUCCESS))
+    with _running(publish_retained_rows, source, output_dir, settings, judgement) as run:
+        build = run.build.run(*steps)
     published = union_all(
         build.table(step.__name__).select("load_id", F.lit(step.__name__).alias("step"))
         for step in steps

@@ -4,27 +4,27 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.functions.numbers import MONEY, money_total
+from carryover.functions.numbers import MONEY_TOTAL, money_total
+from carryover.model.build import model_tables
 from carryover.operators.conform import union_all
 from carryover.operators.reshape import unpivot_roles
-from carryover.runtime import together
-from carryover.scratch import materialize
+from carryover.plans.gates import SUCCESS
+from carryover.plans.measures import STAGING, TARGET, Measure, figure_totals, money_of
+from carryover.plans.run import Run
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
 
 STATISTICS = "run_statistics"
-MONEY_FIGURES = (
-    "total_debt", "total_paid", "total_costs", "total_overpayments", "total_commission"
-)
 
-# Which column of each staged table adds up to which figure.
-STAGED_MONEY = {
+# A forecast sums the same staged columns before and after retention, and splits up payments.
+_FORECAST_FIGURES = "total_debt total_paid total_costs total_overpayments total_commission".split()
+_FORECAST_MONEY = {
     "accounts": {"total_debt": "debit_amts", "total_paid": "paid_amts"},
     "invoices": {"total_debt": "invoice_amount", "total_paid": "total_paid_amount"},
     "payments": {
@@ -33,23 +33,25 @@ STAGED_MONEY = {
         "total_overpayments": "allocated_overpayment",
         "total_commission": "comm_amt",
     },
-    "notes": {},
-    "costs": {},
 }
 
 _LINE = ("client_code", "stage", "table_name")
 
 
 def postings(rows: DataFrame, stage: str, table: str, money: Mapping[str, str]) -> DataFrame:
-    """What each row adds to its client's line of the report. ``stage`` is a SQL expression."""
-    figures = [f"CAST({money.get(name, 'NULL')} AS {MONEY}) AS {name}" for name in MONEY_FIGURES]
+    """What each row adds to the line of its load or client. ``stage`` is a SQL expression."""
+    figures = [f"CAST({value} AS {MONEY_TOTAL}) AS {name}" for name, value in money.items()]
+    owner = "load_id" if "load_id" in rows.columns else "client_code"
     return rows.selectExpr(
-        "client_code", f"{stage} AS stage", f"'{table}' AS table_name", "1L AS row_count", *figures
+        owner, f"{stage} AS stage", f"'{table}' AS table_name", "1L AS row_count", *figures
     )
 
 
 def summarize(
-    clients: DataFrame, lines: Mapping[str, Collection[str]], posted: DataFrame
+    clients: DataFrame,
+    lines: Mapping[str, Collection[str]],
+    posted: DataFrame,
+    totals: Mapping[str, Column],
 ) -> DataFrame:
     """For each client a line per stage and table, and a total that leaves the money out.
 
@@ -61,13 +63,14 @@ def summarize(
         for table in tables
     ]
     blank = unpivot_roles(clients, ["client_code"], wanted)
+    blank = blank.withColumns(dict.fromkeys(totals, F.lit(None).cast(MONEY_TOTAL)))
     is_line = F.grouping("stage") == 0
     return (
         union_all([posted, blank])
         .groupingSets([list(_LINE), ["client_code"]], *_LINE)
         .agg(
             F.sum("row_count").alias("row_count"),
-            *[F.when(is_line, money_total(name)).alias(name) for name in MONEY_FIGURES],
+            *[F.when(is_line, total).alias(name) for name, total in totals.items()],
             F.max("wanted").alias("wanted"),
         )
         .where("wanted")
@@ -78,21 +81,42 @@ def summarize(
 
 def publish_report(warehouse: Warehouse, report: DataFrame, started: float) -> DataFrame:
     """Append a report to the statistics with the run's duration, and save it as CSV per client."""
-    stored = materialize(report, "report")
-    timed = stored.withColumn("duration_seconds", F.lit(round(time.monotonic() - started, 2)))
-    as_csv = timed.write.partitionBy("client_code").option("header", True)
-    together(
-        warehouse.spark,
-        lambda: warehouse.commit(warehouse.write(STATISTICS, timed, replaces=False)),
-        lambda: as_csv.csv(f"{warehouse.root}/_reports/run-{uuid.uuid4().hex}"),
-    )
-    return stored
+    timed = report.withColumn("duration_seconds", F.lit(round(time.monotonic() - started, 2)))
+    written = warehouse.write(STATISTICS, timed, replaces=False)
+    stored, folder = warehouse.read_back(written), f"_reports/run-{uuid.uuid4().hex}"
+    stored.write.partitionBy("client_code").csv(f"{warehouse.root}/{folder}", header=True)
+    warehouse.commit(written)
+    return stored.drop("duration_seconds")
+
+
+def report_run(
+    run: Run, staged_tables: Collection[str], measures: Sequence[Measure], started: float
+) -> DataFrame:
+    """Publish each client's rows and money in the staged tables and in every table it has built.
+
+    The built figures are read back from the stored tables. Each line also has the client's
+    ``status``, which names the gate that stopped it, and its ``load_id``.
+    """
+    build, clients = run.build, run.clients()
+    built = list(filter(build.has, model_tables(build.warehouse)))
+
+    def posted(stage: str, table: str, rows: DataFrame) -> DataFrame:
+        return postings(rows, f"'{stage}'", table, money_of(measures, build.source, stage, table))
+
+    lines = [posted(STAGING, table, build.source.staged(table)) for table in staged_tables]
+    if built:
+        of_loads = union_all(posted(TARGET, table, build.table(table)) for table in built)
+        lines.append(of_loads.join(F.broadcast(clients), "load_id"))
+    tables = {STAGING: staged_tables, TARGET: built}
+    summary = summarize(clients, tables, union_all(lines), figure_totals(measures))
+    outcomes = clients.withColumn("success", F.col("status") == SUCCESS)
+    return publish_report(build.warehouse, outcomes.join(summary, "client_code"), started)
 
 
 def run_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Report each client's accounts, invoices and payments before and after retention."""
+    """Forecast each client's accounts, invoices and payments before and after retention."""
     started, source = time.monotonic(), Source(spark, data_dir)
     debts = source.debts(settings)
     invoices = source.staged("invoices").where("origin = 'INVOICE'")
@@ -102,8 +126,9 @@ def run_report(
         "payments": source.staged("payments").join(debts, "debt_code", "left"),
     }
     stages = "explode(IF(kept, array('staging', 'target'), array('staging')))"
-    posted = [postings(rows, stages, name, STAGED_MONEY[name]) for name, rows in judged.items()]
+    posted = [postings(rows, stages, name, _FORECAST_MONEY[name]) for name, rows in judged.items()]
     clients = source.staged("accounts", "client_code").distinct()
-    report = summarize(clients, {"staging": judged, "target": judged}, union_all(posted))
+    totals = {name: money_total(name) for name in _FORECAST_FIGURES}
+    report = summarize(clients, {STAGING: judged, TARGET: judged}, union_all(posted), totals)
     of_run = report.selectExpr("*", f"{settings.load_id}L AS load_id", "true AS success")
     return publish_report(Warehouse(spark, output_dir), of_run, started).select(report.columns)

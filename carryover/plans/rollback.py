@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.errors import ReconciliationError
+from carryover.errors import LoadError, ReconciliationError
+from carryover.functions.literals import is_among
+from carryover.model.build import model_tables
 from carryover.operators.conform import union_all
 from carryover.operators.graph import dependents
-from carryover.plans.loads import LOADS, LoadRegister
+from carryover.plans.handover import ID_SHIFTS
+from carryover.plans.loads import LoadRegister
 from carryover.runtime import collect_bookkeeping, local_frame
 from carryover.scratch import discarding_intermediates
 from carryover.sources.source import Source
@@ -19,6 +23,9 @@ from carryover.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+WITHDRAWALS = "withdrawal"
+_LAST_CHOSEN = "rollback_choice"
+
 
 def _remove(target: Target, doomed: DataFrame) -> DataFrame:
     """Remove rows from the target and keep their list in ``removed_row``.
@@ -42,17 +49,8 @@ def _remove(target: Target, doomed: DataFrame) -> DataFrame:
 
 
 @discarding_intermediates()
-def rollback_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: int | None = None
-) -> DataFrame:
-    """Remove a load, by default the latest, from the target, and list every removed row.
-
-    An earlier contact goes too if only this load's accounts link to it. So does any row, of
-    whatever origin, that refers to a removed one.
-    """
-    target = Target(Source(spark, data_dir), Warehouse(spark, output_dir))
-    rows = target.rows()
-    in_load = F.col("load_id") == (target.latest_load() if load_id is None else load_id)
+def _roll_back(target: Target, load_ids: Collection[int]) -> DataFrame:
+    rows, in_load = target.rows(), is_among("load_id", load_ids)
     accounts = target.rows("account").where(in_load).selectExpr("row_id AS account_id", "1 AS own")
     unshared = (
         target.rows("account_contact")
@@ -69,6 +67,34 @@ def rollback_load(
     return _remove(target, doomed.select("row_id", "table_name", reason.alias("reason"), "depth"))
 
 
+def _latest_load(target: Target) -> int | None:
+    """The target's latest load. The choice is kept, so a retry does not go on to the one before."""
+    warehouse = target.warehouse
+    chosen = warehouse.slices(_LAST_CHOSEN)
+    latest = max(chosen | {target.latest_load()} - {None}, default=None)
+    if latest is not None and latest not in chosen:
+        choice = local_frame(warehouse.spark, [(latest,)], "chosen_load bigint")
+        warehouse.commit(warehouse.write(_LAST_CHOSEN, choice, "chosen_load", [latest]))
+    return latest
+
+
+def rollback_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: int | None = None
+) -> DataFrame:
+    """Remove a load from the target, and list every removed row.
+
+    An earlier contact goes too if only this load's accounts link to it. So does any row, of
+    whatever origin, that refers to a removed one. A load that was built in this output also leaves
+    the model. The default is the latest load; one before that has to be named.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    target, register = Target(Source(spark, data_dir), warehouse), LoadRegister(warehouse)
+    with warehouse.as_one_commit():
+        load_ids = {_latest_load(target) if load_id is None else load_id} - {None}
+        register.withdraw(list(filter(register.knows, load_ids)))
+        return _roll_back(target, load_ids)
+
+
 @discarding_intermediates()
 def sweep_stranded_complaints(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -84,19 +110,38 @@ def sweep_stranded_complaints(
     )
 
 
+def take_back(register: LoadRegister, load_ids: Collection[int]) -> None:
+    """Remove loads from the model and, if they were entered there, from the target, all at once."""
+    warehouse = register.warehouse
+    with warehouse.as_one_commit():
+        if entered := warehouse.slices(ID_SHIFTS).intersection(load_ids):
+            _roll_back(Target(None, warehouse), entered)
+        register.withdraw(load_ids)
+
+
 def withdraw_load(spark: SparkSession, output_dir: str, load_id: int) -> DataFrame:
-    """Take back a load that was published here, and show its rows per table.
+    """Take back a load that was published here, and show the rows that each table has lost.
 
     Every row of the model carries its load and refers only to that load's rows, so this is a
-    single commit that rewrites nothing.
+    single commit that rewrites none of them. The counts are kept in the table ``withdrawal``, and
+    the client can be migrated again. Repeating it removes nothing; an unknown load is refused.
     """
     warehouse = Warehouse(spark, output_dir)
-    by_load = [name for name in warehouse.tables() if warehouse.writes(name)[-1].key == "load_id"]
-    tables = [name for name in by_load if name != LOADS and load_id in warehouse.slices(name)]
-    withdrawn = [local_frame(spark, [], "table_name string")]
-    for name in tables:
-        rows = warehouse.read(name).where(F.col("load_id") == load_id)
-        withdrawn.append(rows.select(F.lit(name).alias("table_name")))
-    removals = [warehouse.removal(name, [load_id]) for name in tables]
-    LoadRegister(warehouse).withdraw(load_id, removals)
-    return union_all(withdrawn).groupBy("table_name").agg(F.count("*").alias("row_count"))
+    register = LoadRegister(warehouse)
+    tables = sorted(set(register.tables_of([load_id])).intersection(model_tables(warehouse)))
+    if not (tables or register.knows(load_id) or load_id in warehouse.slices(WITHDRAWALS)):
+        raise LoadError(f"there is no load {load_id} in {warehouse.root}")
+
+    def stored_rows(weight: int) -> list[DataFrame]:
+        own = {table: warehouse.read_slices(table, "load_id", [load_id]) for table in tables}
+        return [own[table].selectExpr(f"'{table}' table_name", f"{weight} n") for table in tables]
+
+    with warehouse.as_one_commit():
+        lines = [local_frame(spark, [(table, 0) for table in tables], "table_name string, n int")]
+        lines += stored_rows(1)
+        take_back(register, [load_id])
+        lost = union_all(lines + stored_rows(-1)).groupBy("table_name")
+        lost = lost.agg(F.sum("n").alias("row_count"), F.expr(f"{load_id}L AS withdrawn_load"))
+        report = warehouse.write(WITHDRAWALS, lost, "withdrawn_load", [load_id], replaces=False)
+        warehouse.commit(report)
+    return warehouse.read_back(report).drop("withdrawn_load")

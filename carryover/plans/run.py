@@ -7,19 +7,25 @@ nothing, and no row is linked across loads.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.codes.domains import publish_canonical_staging
+from carryover.errors import LoadError, MappingError
+from carryover.findings import report_findings
 from carryover.model.build import Build, Step
 from carryover.operators.conform import union_all
-from carryover.plans.gates import SUCCESS
+from carryover.plans.gates import Judgement
+from carryover.plans.handover import enter_loads
 from carryover.plans.loads import LoadRegister, Request
+from carryover.plans.rollback import take_back
 from carryover.runtime import local_frame
 from carryover.sources.source import Source
+from carryover.sources.target import Target
 
 
 @dataclass(frozen=True)
@@ -32,15 +38,16 @@ class Figure:
     value: str = "1"
     kind: str = "bigint"
 
-    def values(self, build: Build, name: str) -> DataFrame:
+    def values(self, table: DataFrame, name: str) -> DataFrame:
         """What each counted row of the published table adds to its load's figure."""
-        rows = build.table(self.table).where(self.where)
+        rows = table.where(self.where)
         if self.distinct_on:
             rows = rows.selectExpr(*self.distinct_on, "load_id").distinct()
         return rows.selectExpr("load_id", f"{self.value} AS {name}")
 
 
 DISTINCT_PAYMENTS = Figure("payment", distinct_on=("debt_code", "zid", "upper(transaction_no)"))
+NOTE_ENTRIES = Figure("entry", "entry_kind LIKE 'note%'", distinct_on=("debt_code",))
 
 
 @dataclass(frozen=True)
@@ -52,39 +59,57 @@ class Run:
     statuses: Mapping[str, str]
 
     @classmethod
-    def open(
+    @contextmanager
+    def of_clients(
         cls,
         source: Source,
         register: LoadRegister,
         request: Request,
-        statuses: Mapping[str, str],
-        deliveries: Mapping[str, str] | None = None,
+        judgement: Judgement,
+        fingerprints: Mapping[str, str],
         resuming: Collection[int] | None = None,
-    ) -> Run:
-        """Find or open the loads. By default, a client's delivery is the data folder."""
-        deliveries = deliveries or dict.fromkeys(statuses, request.data_dir)
-        passed = {client: deliveries[client] for client in statuses if statuses[client] == SUCCESS}
-        loads = register.open(passed, request, source.codes, resuming)
-        return cls(Build(source, register.warehouse, loads, request.settings), register, statuses)
+    ) -> Iterator[Run]:
+        """Find or open the loads of the clients that passed, and on leaving complete them.
+
+        Steps normally commit one by one, so that a stopped run can be resumed. A run that replaces
+        a load commits only as a whole, so that the earlier load stays current until then.
+        """
+        settings, warehouse = request.settings, register.warehouse
+        deliveries = {client: fingerprints.get(client, "") for client in judgement.passed}
+        outdated = register.outdated(deliveries, request)
+        continued = set(map(register.current().get, deliveries)).difference(outdated)
+        if resuming is not None and continued != set(resuming):
+            raise LoadError(f"the delivery of loads {sorted(resuming)} has changed or fails a gate")
+        report_findings(warehouse, "mapping rules", judgement.problems, settings, MappingError)
+        target = Target(source, warehouse) if settings.into_target else None
+        taken = [(load.label_id, load.ref_id) for load in source.codes.labels("load")]
+        taken += [target.highest_lineage()] if target else []
+        accounts = sum(judgement.account_rows.get(client, 0) for client in deliveries)
+        partitioned = accounts >= settings.partition_accounts * len(deliveries)
+        with warehouse.as_one_commit() if outdated else nullcontext():
+            take_back(register, outdated)
+            loads = register.open(deliveries, request, judgement.entities, taken)
+            first_id = target.next_id() if target else settings.first_id
+            build = Build(source, warehouse, loads, settings, first_id, partitioned)
+            run = cls(build, register, judgement.statuses)
+            yield run
+            with warehouse.as_one_commit():
+                if target and run.unfinished.has("debt_crosswalk"):
+                    enter_loads(run.unfinished, target)
+                register.complete(run.unfinished.loads)
 
     @property
     def unfinished(self) -> Build:
         """The build over the loads that are not complete yet."""
         return replace(self.build, loads=self.register.unfinished(self.build.loads))
 
-    def migrate(
-        self, waves: Sequence[Sequence[Step]], coded_tables: Sequence[str], first_id: int = 1
-    ) -> None:
+    def migrate(self, waves: Sequence[Sequence[Step]], coded_tables: Sequence[str]) -> None:
         """Rewrite the codes of some staged tables, then run the steps that are still to do."""
         build = self.unfinished
         if build.loads:
             own = build.source.of_clients([load.client_code for load in build.loads], coded_tables)
             source = publish_canonical_staging(own, build.warehouse, coded_tables, operators=True)
-            replace(build, source=source, first_id=first_id).run(*waves)
-
-    def complete(self) -> None:
-        """Mark all loads complete."""
-        self.register.complete(self.unfinished.loads)
+            replace(build, source=source).run(*waves)
 
     def clients(self) -> DataFrame:
         """Every ``client_code`` with its ``status`` and, if it passed, its ``load_id``."""
@@ -98,7 +123,7 @@ class Run:
         zeros = {name: F.lit(0) for name in figures}
         values = [self.clients().select("load_id").withColumns(zeros)]
         if self.build.loads:
-            values += [figure.values(self.build, name) for name, figure in figures.items()]
+            values += [f.values(self.build.table(f.table), name) for name, f in figures.items()]
         sums = [F.sum(name).cast(figure.kind).alias(name) for name, figure in figures.items()]
         by_load = union_all(values).groupBy(F.col("load_id").alias("load")).agg(*sums)
         return self.clients().join(by_load, F.expr("load <=> load_id")).drop("load", "load_id")

@@ -1,6 +1,6 @@
 """What the end-to-end jobs return, stated in DuckDB SQL."""
 
-from carryover.sql_terms import RETAINED, clean, statement, total
+from carryover.sql_terms import RETAINED, clean, squeezed, statement, total, user
 
 _OWN = "SEMI JOIN kept_row USING (client_code, debt_code)"
 _PUBLISHED = {
@@ -133,3 +133,92 @@ STRANDED_ROWS = """
         FROM walk w JOIN target_rows t ON t.parent_id = w.row_id
         WHERE t.row_id NOT IN (SELECT row_id FROM stranded))
     SELECT * FROM walk"""
+
+_MIGRATES = "client_code IN (FROM migrating_client)"
+_BUILT = f"{_OWN} WHERE {_MIGRATES}"
+_IS_COST = "cost_code NOT IN (SELECT cost_code FROM cost_rule WHERE domain = 'not_cost')"
+
+TARGET_ACCOUNTS = statement(f"""
+    WITH earlier AS (
+        SELECT row_id AS account_id, entity_id, load_id, debt_code
+        FROM target_rows WHERE table_name = 'account'),
+    opened AS (
+        SELECT client_code, entity_id, row_number() OVER (ORDER BY client_code) + greatest(
+                   0, (SELECT max(load_id) FROM target_rows),
+                   (SELECT max(label_id) FROM label WHERE domain = 'load')) AS load_id
+        FROM client_entity WHERE {_MIGRATES})
+    SELECT *, false AS is_new, false AS already_present FROM earlier
+    UNION ALL
+    SELECT (SELECT coalesce(max(row_id), 0) FROM target_rows) + row_number() OVER (
+               ORDER BY client_code, last_pay DESC NULLS LAST, debt_code NULLS LAST),
+           entity_id, load_id, debt_code, true,
+           (debt_code IN (SELECT debt_code FROM earlier)) IS TRUE
+    FROM kept_row JOIN opened USING (client_code)""")
+
+SIGNED_OFF_MONEY = statement(f"""
+    WITH paid AS (
+        SELECT DISTINCT client_code, debt_code, zid, upper(transaction_no),
+               payment_amount, comm_amt,
+               date_time_entered, {user("operator")}, (upper(payment_code) = 'PAYD') IS TRUE,
+               rev_code IS NULL, upper({squeezed("invoice_ref")})
+        FROM payment_row {_BUILT} AND transaction_no IS NOT NULL),
+    sides AS (
+        SELECT client_code, true AS is_staged, debit_amts, paid_amts FROM account_row
+        UNION ALL BY NAME SELECT client_code, debit_amts, paid_amts FROM kept_row WHERE {_MIGRATES}
+        UNION ALL BY NAME SELECT client_code, true AS is_staged, invoice_amount, outstanding
+            FROM invoice_row WHERE origin = 'INVOICE'
+        UNION ALL BY NAME SELECT client_code, invoice_amount, outstanding
+            FROM invoice_row {_BUILT} AND origin = 'INVOICE'
+        UNION ALL BY NAME SELECT client_code, true AS is_staged, payment_amount, comm_amt
+            FROM payment_row
+        UNION ALL BY NAME SELECT client_code, payment_amount, comm_amt FROM paid
+        UNION ALL BY NAME SELECT client_code, true AS is_staged, amount AS costs
+            FROM charge WHERE {_IS_COST}
+        UNION ALL BY NAME SELECT client_code, amount AS costs FROM charge {_BUILT} AND {_IS_COST})
+    SELECT client_code, measure, NOT {_MIGRATES} AS stopped,
+           {total("IF(is_staged, money, 0)")} AS staged,
+           {total("IF(is_staged, 0, money)")} AS migrated
+    FROM sides UNPIVOT INCLUDE NULLS (money FOR measure IN (
+        debit_amts, paid_amts, invoice_amount, outstanding, payment_amount, comm_amt, costs))
+    WHERE client_code IN (SELECT client_code FROM account_row)
+    GROUP BY client_code, measure""")
+
+_LINKED_ROWS = {
+    "cost.account_id": f"SELECT true FROM charge {_BUILT} AND {_IS_COST}",
+    "arrangement.account_id": f"SELECT true FROM arrangement_row {_BUILT}",
+    "reminder.arrangement_id": f"""SELECT true FROM (
+        SELECT unnest([sms_reminder, email_reminder]) AS flag FROM arrangement_row {_BUILT})
+        WHERE upper(flag) = 'Y'""",
+    "sms.account_id": f"SELECT true FROM sms_row {_BUILT}",
+    "complaint.account_id": f"SELECT true FROM complaint_row {_BUILT} AND source IS NOT NULL",
+    "attempt.account_id": f"SELECT true FROM contact_row {_BUILT}",
+    "attempt.contact_id": f"""SELECT known FROM contact_row
+        LEFT JOIN (SELECT DISTINCT client_code, debt_code, party_code, true AS known FROM party_row)
+        USING (client_code, debt_code, party_code) {_BUILT}""",
+}
+MAIN_LINK_COUNTS = statement(
+    " UNION ALL ".join(
+        f"""SELECT '{link}' AS link, count(known) AS linked, count(*) - count(known) AS unlinked,
+            0::BIGINT AS dangling FROM ({rows}) AS children(known)"""
+        for link, rows in _LINKED_ROWS.items()
+    )
+)
+
+_WITHDRAWN_ROWS = {
+    "account": "SELECT client_code FROM kept_row",
+    "cost": f"SELECT client_code FROM charge {_OWN} WHERE {_IS_COST}",
+    "arrangement": _PUBLISHED["arrangements"],
+    "invoice": f"SELECT client_code FROM invoice_row {_OWN} WHERE origin = 'STATEMENT'",
+    "sms": _PUBLISHED["sms_messages"],
+    "note_entry": _PUBLISHED["note_entries"],
+}
+_ROWS_PER_CLIENT = " UNION ALL ".join(
+    f"""SELECT c.client_code, '{table}' AS table_name, count(r.client_code) AS n
+        FROM migrating_client c LEFT JOIN ({rows}) r ON r.client_code = c.client_code GROUP BY 1"""
+    for table, rows in _WITHDRAWN_ROWS.items()
+)
+ROWS_AFTER_WITHDRAWAL = statement(f"""
+    SELECT client_code, table_name, IF(goes, n, 0) AS rows_removed, IF(goes, 0, n) AS rows_left
+    FROM (SELECT *, client_code = first(client_code) OVER (
+                        ORDER BY table_name != 'account', n DESC, client_code) AS goes
+          FROM ({_ROWS_PER_CLIENT}))""")

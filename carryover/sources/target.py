@@ -23,9 +23,10 @@ class Target:
     holds it, so a job writes only the tables that it changes and the next job sees the result.
     """
 
-    def __init__(self, source: Source, warehouse: Warehouse):
+    def __init__(self, source: Source | None, warehouse: Warehouse):
+        """The source is needed only as long as the warehouse has not changed the target."""
         self.warehouse = warehouse
-        path = full_path(source.spark, source.path(TARGET))
+        path = source and full_path(source.spark, source.path(TARGET))
         self._original = Write(TARGET, path, layouts.TARGET_ROWS, "table_name", external=True)
 
     def rows(self, *tables: str) -> DataFrame:
@@ -38,6 +39,11 @@ class Target:
         highest = self.rows().agg(F.max("row_id")).first()[0]
         return 1 if highest is None else highest + 1
 
+    def highest_lineage(self) -> tuple[int | None, int | None]:
+        """The highest load and the highest session that any row names."""
+        session = F.greatest("create_session_id", "session_id")
+        return tuple(self.rows().agg(F.max("load_id"), F.max(session)).first())
+
     def latest_load(self) -> int | None:
         """The highest load that has an account."""
         return self.rows("account").agg(F.max("load_id")).first()[0]

@@ -12,7 +12,8 @@ import re
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import quote, unquote
 
@@ -69,6 +70,7 @@ class Warehouse:
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "output")
         self._lock = threading.Lock()
         self._version = 0
+        self._deferring = False
         self._writes: list[Write] = []
         names = filesystem.list_names(spark, f"{self.root}/_commits") if root else []
         commits = [name for name in names if name.endswith(".json")]
@@ -99,6 +101,12 @@ class Warehouse:
             raise MigrationError(f"no table {table!r} is published in {self.root}")
         return self.read_back(*self.writes(table))
 
+    def read_slices(self, table: str, key: str, values: Collection) -> DataFrame:
+        """A table's rows with some values of its key. Folders without them are not even listed."""
+        wanted = [w for w in self.writes(table) if w.values is None or w.slices & set(values)]
+        rows = self.read_back(*wanted) if wanted else self.read(table)
+        return rows.where(is_among(key, values))
+
     def read_back(self, *writes: Write) -> DataFrame:
         """The rows of some writes, committed or not. Folders that are alike share one scan."""
         scans = defaultdict(list)
@@ -156,12 +164,28 @@ class Warehouse:
             writes = self._writes
             for change in changes:
                 writes = [*filter(None, (_left_by(change, write) for write in writes)), change]
-            text = json.dumps([asdict(write) for write in writes])
-            if not filesystem.create_text(self.spark, self._commit_path(self._version + 1), text):
-                raise MigrationError(f"another application has committed to {self.root}")
-            self._version += 1
+            if not self._deferring:
+                text = json.dumps([asdict(write) for write in writes])
+                path = self._commit_path(self._version + 1)
+                if not filesystem.create_text(self.spark, path, text):
+                    raise MigrationError(f"another application has committed to {self.root}")
+                self._version += 1
             self._writes = writes
 
+    @contextmanager
+    def as_one_commit(self) -> Iterator[None]:
+        """Show the commits made inside only to this object, and to others once all succeeded."""
+        before, was_deferring, self._deferring = self._writes, self._deferring, True
+        try:
+            yield
+        except BaseException:
+            self._writes = before
+            raise
+        finally:
+            self._deferring = was_deferring
+        if self._writes is not before:
+            self.commit()
+
     def publish(self, table: str, rows: DataFrame, *args, **kwargs) -> DataFrame:
         """Write and commit in one go, and return the table as it then is."""
         self.commit(self.write(table, rows, *args, **kwargs))

@@ -228,6 +228,7 @@ _TERMS = {
                     AND upper(g.label) = a.client_group
         QUALIFY row_number() OVER (
             PARTITION BY a.client_code ORDER BY a.client_group, e.label_id) = 1""",
+    "migrating_client": "SELECT client_code FROM client_entity EXCEPT FROM stopped_client",
     "latest_load": """
         SELECT upper(label) AS client_code, max(label_id) AS load_id,
                first(created_at ORDER BY label_id DESC) AS created_at

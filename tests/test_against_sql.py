@@ -1,5 +1,6 @@
 """Every job whose result SQL can state is compared with that statement, on roughened data."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -23,6 +24,7 @@ from carryover.codes.charges import check_unmapped_charges, reconcile_cost_codes
 from carryover.codes.clients import validate_clients
 from carryover.codes.domains import canonicalize_codes, normalize_labels
 from carryover.codes.incident_types import classify_incident_types
+from carryover.codes.landed_costs import verify_landed_costs
 from carryover.codes.review import check_mappings, top_unresolved_codes
 from carryover.codes.states import repair_address_states
 from carryover.codes.users import map_operators
@@ -132,6 +134,7 @@ STATEMENTS = {
     pick_primary_details: model_sql.PRIMARY_DETAILS,
     build_correspondence: model_sql.CORRESPONDENCE,
     recalculate_correspondence_counters: model_sql.CORRESPONDENCE_COUNTERS,
+    verify_landed_costs: codes_sql.LANDED_COSTS,
     build_line_entries: model_sql.LINE_ENTRIES,
     build_note_entries: model_sql.NOTE_ENTRIES,
     build_treatment_entries: model_sql.TREATMENT_ENTRIES,
@@ -171,15 +174,27 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, rough_data):
-    """The selected jobs, started together: each spends most of its time on planning."""
+def results(request, spark, rough_data, tmp_path_factory):
+    """The selected jobs, started together: each spends most of its time on planning.
+
+    A builder starts from its own copy of the accounts and contacts, which are built only once.
+    """
     cases = [
         item.callspec.params["job"]
         for item in request.session.items
         if item.module is request.module
     ]
+    parents = tmp_path_factory.mktemp("builders") / "parents"
+
+    def result_of(job):
+        if job.__name__.startswith(("build_", "recalculate_", "finalize_")):
+            ready.result()
+            return job(spark, rough_data, shutil.copytree(parents, parents.with_name(job.__name__)))
+        return job(spark, rough_data)
+
     with ThreadPoolExecutor(4) as pool:
-        yield {job: pool.submit(lambda job: job(spark, rough_data).toArrow(), job) for job in cases}
+        ready = pool.submit(build_related_parties, spark, rough_data, parents)
+        yield {job: pool.submit(lambda job: result_of(job).toArrow(), job) for job in cases}
         pool.shutdown(cancel_futures=True)
 
 

@@ -133,7 +133,7 @@ def test_money_is_allocated_once_and_adds_up_to_the_balance(spark, data, out, sa
         mapping_rules=rules("cost_type", COL="Fee", ADM="Fee"),
     )
     totals = ledger.recalculate_account_totals(spark, folder, out)
-    assert rows(totals) == [(1, 1, 100, 12, 45, 5, 72, 99, 0)]
+    assert rows(totals) == [(1, 1, 100, 12, 45, 5, 72, 99, 0, False)]
     allocated = saved("allocation", "payment_id", "type_id", "amount", "principal_id", "cost_id")
     assert allocated[:3] == [(1, 1, 30, 1, None), (1, 2, 10, None, 1), (1, 4, 5, None, None)]
 

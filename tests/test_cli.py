@@ -6,12 +6,14 @@ import pytest
 
 from carryover import cli
 from tests.comparison import rows
-from tests.tables import write_tables
+from tests.tables import labels, write_tables
 
 
 @pytest.fixture
 def data(spark, tmp_path):
-    return write_tables(tmp_path, legacy_accounts=[{"debt_code": 1, "closed": "2020-01-01"}])
+    accounts = [{"debt_code": 1, "closed": "2020-01-01"}]
+    entry_types = labels("entry_type", "TreatmentService Entry Type")
+    return write_tables(tmp_path, legacy_accounts=accounts, lookup_labels=entry_types)
 
 
 def test_every_required_parameter_of_every_job_has_an_option():

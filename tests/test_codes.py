@@ -43,8 +43,9 @@ def test_rewritten_staging_holds_the_decisions_and_is_a_fixed_point(spark, rough
     assert after.where("old_value IS DISTINCT FROM new_value").isEmpty()
 
 
-def test_a_missing_fallback_label_is_refused(spark, tmp_path):
-    data = write_tables(tmp_path, legacy_parties=[{"origin": "RELATED", "type_code": "zzz"}])
+@pytest.mark.parametrize("parties", [[], [{"origin": "RELATED", "type_code": "zzz"}]])
+def test_a_missing_fallback_label_is_refused_needed_or_not(spark, tmp_path, parties):
+    data = write_tables(tmp_path, legacy_parties=parties)
     with pytest.raises(MappingError, match="Secondary Contact"):
         domains.canonicalize_codes(spark, data, tmp_path / "out")
     assert Warehouse(spark, tmp_path / "out").tables() == []

@@ -1,25 +1,25 @@
 """Whole migrations: isolation of clients, reruns, resuming, and the links of the full model."""
 
+import shutil
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from carryover.audit.model import check_model_links
 from carryover.errors import LoadError, MappingError, ReconciliationError
-from carryover.model.build import Load
-from carryover.plans import migration, staging
+from carryover.model import catalog
+from carryover.model.build import Load, ancestors
+from carryover.plans import migration, sql, staging
 from carryover.plans.delivery import run_migration
 from carryover.plans.loads import LoadRegister, Request
+from carryover.plans.rehearsals import rehearse_links, rehearse_withdrawal
 from carryover.plans.resume import resume_loads
 from carryover.plans.rollback import withdraw_load
-from carryover.plans.sql import MIGRATED_CLIENTS
 from carryover.settings import Settings
 from carryover.sources.extracts import Extracts
-from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
-from tests.comparison import rows, run_sql
+from tests.comparison import assert_matches_sql, rows, run_sql
 from tests.interruptions import dying_before_commit_of
 from tests.tables import column_rules, files, labels, rules, write_tables
 
@@ -34,18 +34,21 @@ LABELS = [
 DEBT = ("Debt", "debt_code", "bigint")
 RULES = [
     *column_rules(
-        "ACCOUNT_EXTRACT", DEBT, (
-            "Group", "client_group", "string"
-        ), ("Owed", "debit_amts", "decimal"),
-        ("Closed", "closed", "string"), (
-            "Status", "ma_status", "string"
-        ), ("Op", "operator", "string"),
+        "ACCOUNT_EXTRACT",
+        DEBT,
+        ("Group", "client_group", "string"),
+        ("Owed", "debit_amts", "decimal"),
+        ("Closed", "closed", "string"),
+        ("Status", "ma_status", "string"),
+        ("Op", "operator", "string"),
     ),
     *column_rules(
-        "PAYMENTS", DEBT, ("No", "transaction_no", "string"), (
-            "At", "date_time_entered", "timestamp"
-        ),
-        ("Paid", "payment_amount", "decimal"), ("How", "payment_method", "string"),
+        "PAYMENTS",
+        DEBT,
+        ("No", "transaction_no", "string"),
+        ("At", "date_time_entered", "timestamp"),
+        ("Paid", "payment_amount", "decimal"),
+        ("How", "payment_method", "string"),
     ),
     *column_rules("NOTES_EXTRACT", DEBT, ("Text", "text", "string")),
     *column_rules(
@@ -80,14 +83,12 @@ OUTCOME = [
     ("COSTLY", "unmapped_charges", 0, 0, 0, 0, 0),
     ("STRANGER", "unresolved_client", 0, 0, 0, 0, 0),
 ]
+IN_TARGET = Settings(into_target=True)
 
 
 def delivered(folder, contents, **tables):
-    return write_tables(
-        folder, extract_files=files(contents), lookup_labels=LABELS, **{
-            "mapping_rules": RULES, **tables
-        }
-    )
+    tables = {"lookup_labels": LABELS, "mapping_rules": RULES, **tables}
+    return write_tables(folder, extract_files=files(contents), **tables)
 
 
 def test_a_delivery_survives_a_crash_a_rerun_and_a_withdrawal(spark, tmp_path):
@@ -121,16 +122,15 @@ def test_a_delivery_survives_a_crash_a_rerun_and_a_withdrawal(spark, tmp_path):
 
     assert ("cost", 1) in rows(withdraw_load(spark, out, 41))
     assert rows(Warehouse(spark, out).read("payment"), "load_id") == [(42,)]
+    assert withdraw_load(spark, out, 41).isEmpty()
     with pytest.raises(LoadError):
-        withdraw_load(spark, out, 41)
+        withdraw_load(spark, out, 43)
 
 
 def test_the_id_of_a_withdrawn_load_is_not_reused(spark, tmp_path):
-    source = Source(spark, delivered(tmp_path, {}))
-
     def opened():
         register = LoadRegister(Warehouse(spark, tmp_path / "out"))
-        return register.open({"A": "files"}, Request("job", "data", Settings()), source.codes)
+        return register.open({"A": "files"}, Request("job", "data", Settings()), {}, [(40, 700)])
 
     assert opened() == opened() == [Load(41, 701, "A")]
     withdraw_load(spark, tmp_path / "out", 41)
@@ -215,11 +215,39 @@ def model(spark, rough_data, tmp_path_factory):
     return Warehouse(spark, out)
 
 
-def test_every_link_of_the_model_resolves_within_its_load(spark, model):
-    links = check_model_links(spark, model.root).collect()
+def test_every_link_of_the_model_resolves_within_its_load(spark, model, rough_data):
+    shown = rehearse_links(spark, rough_data, model.root, IN_TARGET)
+    assert_matches_sql(shown, sql.MAIN_LINK_COUNTS, rough_data)
+    checked = Warehouse(spark, model.root)
+    assert "model links" not in checked.slices("failed_check")
+    links = checked.read("link_count").collect()
     assert len(links) > 50
-    assert [link for link in links if link.broken_rows or not link.linked_rows] == []
-    assert [link for link in links if link.column_name == "account_id" and link.unlinked_rows] == []
+    assert [link for link in links if link.dangling or not link.linked] == []
+    assert [link for link in links if link.column_name == "account_id" and link.unlinked] == []
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (migration.migrate_into_target, sql.TARGET_ACCOUNTS),
+        (migration.sign_off_migration, sql.SIGNED_OFF_MONEY),
+        (rehearse_withdrawal, sql.ROWS_AFTER_WITHDRAWAL),
+    ],
+    ids=["target", "sign-off", "withdrawal"],
+)
+def test_a_job_on_the_model_equals_its_statement(
+    spark, model, rough_data, tmp_path, job, statement
+):
+    out = shutil.copytree(model.root, tmp_path / "out")
+    assert_matches_sql(job(spark, rough_data, out, IN_TARGET), statement, rough_data)
+
+
+def test_every_step_follows_its_parents_in_an_earlier_wave():
+    for plan in (catalog.delivery_steps, catalog.core_steps, catalog.all_steps):
+        earlier = set()
+        for wave in plan(Settings()):
+            assert all(earlier.issuperset(ancestors(step)) for step in wave)
+            earlier.update(wave)
 
 
 def test_ids_of_the_model_are_consecutive_above_the_targets(model, rough_data):
@@ -240,9 +268,9 @@ def test_entries_and_messages_have_ids_of_their_own(model):
 def test_metrics_of_the_model_agree_with_the_core_counts(model, rough_data):
     measured = {
         row[:2]: row[2]
-        for row in rows(model.read("load_metric"), "client_code", "table_name", "row_count")
+        for row in rows(model.read("run_statistics"), "client_code", "table_name", "row_count")
     }
-    for client in run_sql(MIGRATED_CLIENTS, rough_data).to_pylist():
+    for client in run_sql(sql.MIGRATED_CLIENTS, rough_data).to_pylist():
         counts = [
             measured.get((client["client_code"], t), 0) for t in ("account", "arrangement", "sms")
         ]

@@ -2,12 +2,13 @@
 
 from datetime import datetime
 from itertools import groupby
+from itertools import groupby
 
 import pytest
 
 from carryover.errors import MappingError, ReconciliationError
 from carryover.model import entries, sql
-from carryover.model.build import single_load
+from carryover.model.build import PROGRESS, single_load
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, rows, run_sql
@@ -99,25 +100,50 @@ def test_pages_add_up_to_the_history(spark, rough_data, many_partitions):
     assert joined == {history["debt_code"]: history["entry"] for history in histories}
 
 
-@pytest.mark.parametrize("job", [entries.consolidate_notes, entries.build_note_entries])
+@pytest.mark.parametrize(
+    ("job", "folding", "parents"),
+    [
+        (entries.consolidate_notes, "fold_histories", []),
+        (entries.build_note_entries, "fold_entries", ["account", "debt_crosswalk", PROGRESS]),
+    ],
+)
 @pytest.mark.parametrize("surviving", ["zid != '10'", "false"])
-def test_a_fold_that_loses_lines_publishes_nothing(
-    spark, diary, tmp_path, monkeypatch, job, surviving
+def test_a_fold_that_loses_lines_is_not_published(
+    spark, diary, tmp_path, monkeypatch, job, folding, parents, surviving
 ):
-    fold = entries.fold_histories
-    monkeypatch.setattr(
-        entries, "fold_histories", lambda notes, *rest: fold(notes.where(surviving), *rest)
-    )
+    fold = getattr(entries, folding)
+    monkeypatch.setattr(entries, folding, lambda notes, *rest: fold(notes.where(surviving), *rest))
     with pytest.raises(ReconciliationError):
         job(spark, diary, tmp_path / "out")
-    assert Warehouse(spark, tmp_path / "out").tables() == []
+    assert Warehouse(spark, tmp_path / "out").tables() == parents
+
+
+def test_an_overlong_history_is_published_in_pages_and_never_cut(spark, tmp_path, many_partitions):
+    notes = [{"debt_code": 1 + (n == 0), "zid": str(n), "text": f"line {n}"} for n in range(40)]
+    data = write_tables(
+        tmp_path,
+        legacy_accounts=[{"debt_code": 1}, {"debt_code": 2}],
+        legacy_notes=notes,
+        legacy_activity=STEPS * 10,
+        lookup_labels=labels("entry_type", entries.TREATMENT_ENTRY_TYPE),
+    )
+
+    def published(settings):
+        build = single_load(spark, data, None, settings)
+        table = build.run(entries.note_entries, entries.treatment_entries).table("entry")
+        assert table.select("entry_id").dropna().distinct().count() == table.count()
+        found = rows(table, "entry_kind", "account_id", "page_no", "entry")
+        return [[page[3] for page in pages] for _, pages in groupby(found, lambda row: row[:2])]
+
+    paged = published(Settings(heavy_rows=5, entry_characters=200))
+    assert [["".join(pages)] for pages in paged] == published(DEFAULTS)
+    assert [len(pages) > 1 for pages in paged] == [True, False, True]
+    assert max(len(page) for pages in paged for page in pages) < 250
 
 
 def test_treatments_are_not_written_without_their_entry_type(spark, diary, tmp_path):
     with pytest.raises(MappingError):
-        single_load(spark, diary, None, DEFAULTS).run(entries.treatment_entries)
-    shown = entries.build_treatment_entries(spark, diary, tmp_path / "out")
-    assert rows(shown, "entry_type_id", "treatment_count") == [(None, 2)]
+        entries.build_treatment_entries(spark, diary, tmp_path / "out")
     assert Warehouse(spark, tmp_path / "out").tables() == []
 
 

@@ -8,7 +8,9 @@ import pytest
 from carryover.audit.deliveries import read_note_extracts
 from carryover.audit.retention import retention_flags
 from carryover.model import entries, messages
-from carryover.model.build import single_load
+from carryover.model.accounts import accounts
+from carryover.model.build import Load, single_load
+from carryover.model.parties import debtors
 from carryover.operators.conform import conform_columns
 from carryover.settings import DEFAULTS
 from tests.tables import write_tables
@@ -40,10 +42,14 @@ def test_retention_reads_only_recent_payments_and_only_two_of_their_columns(
     assert "struct<debt_code:bigint,date_time_entered:timestamp_ntz>" in scan
 
 
-def test_note_text_is_shuffled_once(spark, rough_data, plan):
-    [output] = entries.note_entries(single_load(spark, rough_data, None, DEFAULTS))
-    above_the_notes = plan(output.rows).partition("legacy_notes")[0]
-    assert above_the_notes.count("Exchange") == 1
+def test_a_migration_shuffles_entry_text_once_and_folds_only_kept_debts(spark, rough_data, plan):
+    loads = [Load(1, 1, "K4100"), Load(2, 2, "K4170")]
+    build = replace(single_load(spark, rough_data, None, DEFAULTS), loads=loads).run(accounts)
+    for step, table in [(entries.note_entries, "notes"), (entries.treatment_entries, "activity")]:
+        [output] = step(build)
+        above_the_text = plan(output.rows).partition(f"legacy_{table}")[0]
+        assert above_the_text.count("Exchange") == 1
+        assert above_the_text.index("collect_list") < above_the_text.index("SortMergeJoin")
 
 
 def test_files_are_decoded_once_and_not_shuffled(spark, rough_data, plan):
@@ -60,13 +66,13 @@ def test_a_holding_account_is_split_in_the_retention_join(spark, tmp_path, plan,
         }
     )
     data = write_tables(tmp_path, legacy_accounts=[{"debt_code": n} for n in range(50)])
-    build = single_load(spark, data, None, DEFAULTS)
+    build = single_load(spark, data, None, DEFAULTS).run(debtors)
     activity = spark.range(0, 40_000, numPartitions=8).selectExpr(
-        "IF(id % 3 = 0, id % 50, 7) AS debt_code", "id AS zid", "'SMS' AS origin"
+        "IF(id % 3 = 0, id % 50, 7) AS debt_code", "id AS zid", "'IDENTITY' AS origin"
     )
     layout = build.source.staged("activity").schema
     source = build.source.with_staging({"activity": conform_columns(activity, layout)})
-    [output] = messages.text_messages(replace(build, source=source))
+    [_, output] = messages.contact_events(replace(build, source=source))
     merged = output.rows.distinct()
     assert len(merged.collect()) == 40_000
     assert "skew=true" in plan(merged)

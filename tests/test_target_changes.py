@@ -78,6 +78,7 @@ def test_a_rollback_spares_shared_contacts_and_leaves_nothing_dangling(spark, tm
     assert set(stored(spark, data, out)) == {2, 4, 7}
     assert find_orphans(spark, data, out).isEmpty()
     assert rollback_load(spark, data, out, load_id=2).isEmpty()
+    assert rollback_load(spark, data, out).isEmpty()
 
 
 def test_a_second_sweep_of_stranded_complaints_finds_none(spark, rough_data, tmp_path):

@@ -98,3 +98,16 @@ def test_only_intermediates_made_inside_a_scope_are_discarded(spark):
         assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*-inside-*"))) == 2
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*-inside-*"))
     assert earlier.count() == 1
+
+
+def test_commits_made_as_one_appear_together_or_not_at_all(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    with pytest.raises(ZeroDivisionError), warehouse.as_one_commit():
+        warehouse.publish("lost", spark.range(1))
+        raise ZeroDivisionError
+    with warehouse.as_one_commit():
+        with warehouse.as_one_commit():
+            warehouse.publish("first", spark.range(1))
+        warehouse.publish("second", warehouse.read("first"))
+        assert Warehouse(spark, tmp_path).tables() == []
+    assert Warehouse(spark, tmp_path).tables() == ["first", "second"]
