@@ -62,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, writing each one's result to a new ``output_dir/<stage>``."""
+    """Apply the stages to ``documents``, writing each result to a new ``output_dir/<stage>``."""
     output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
