@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from carryover.llm.arrays import bounded_spans, owners
-from carryover.llm.sentences import Sentences, split_sentences
+from carryover.llm.sentences import split_sentences
 from carryover.llm.string_kernel import Landmarks, SubsequenceKernel
 from carryover.llm.texts import ArrayFunction, WordMemo
 

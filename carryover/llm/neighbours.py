@@ -67,7 +67,7 @@ class _Ranking:
     def within_task(
         self, queries: pa.Table, rows: pa.Table, candidates: Iterable[np.ndarray]
     ) -> pa.Table:
-        """Each query's best among its candidates, which are ascending places in rows sorted by id."""
+        """Each query's best candidates; those are ascending places in ``rows``, sorted by id."""
         vectors = matrix(rows["vector"])
         own = np.full(len(queries), -1)
         if self.skip_own:
@@ -201,9 +201,9 @@ def nearest_neighbours(
     """The ``k`` nearest rows found for each query, by Euclidean distance in double precision.
 
     Returns ``query_id``, ``rank`` (from 1), ``neighbour_id`` and the exact ``distance``; ties go to
-    the smaller id. With ``skip_own``, the row with a query's own key is no candidate for it. A query
-    whose probes find fewer than ``k`` rows is compared with all rows, in blocks, so it has fewer
-    than ``k`` neighbours only if there are no more.
+    the smaller id. With ``skip_own``, the row with a query's own key is no candidate for it. A
+    query whose probes find fewer than ``k`` rows is compared with all rows, in blocks, so it has
+    fewer than ``k`` neighbours only if there are no more.
 
     On either side, only the rows that :func:`usable_vectors` keeps take part: not those with a null
     key, with a null, zero or non-finite vector, or of another dimension. Repeated keys count once.

@@ -1,8 +1,8 @@
 """Sampling distinct SentencePiece segmentations of whole texts, and decoding them again.
 
 Adding Gumbel noise to the log probability of every segmentation and keeping the k highest samples
-them without replacement (Kool et al., "Stochastic Beams and Where to Find Them", 2019). The noise is
-drawn from the top down, as in Maddison et al., "A* Sampling" (2014): a set of segmentations is
+them without replacement (Kool et al., "Stochastic Beams and Where to Find Them", 2019). The noise
+is drawn from the top down, as in Maddison et al., "A* Sampling" (2014): a set of segmentations is
 scored with the highest perturbed value within it, which is an exact heuristic for A* search.
 """
 

@@ -79,7 +79,7 @@ def packed_documents(
 
 
 def sharded_documents(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the documents, shuffled, as 24 shards of equal row counts, and list what was written."""
+    """Write the documents, shuffled, as 24 shards of equal row counts, and list what they hold."""
     folder = output_dir or scratch_folder(spark, "shards")
     return write_shards(read_table(spark, sf_dir, "documents"), folder, SHARDS).selectExpr(
         "doc_id",

@@ -24,7 +24,8 @@ def test_a_long_path_a_hub_and_odd_links(spark):
     path = np.random.default_rng(0).permutation(40).tolist()
     hub = [(1000, leaf) for leaf in range(100, 400)]
     odd = [(-5, 2000), (-5, 2000), (7, 7), (3000, 3000), (None, 4000)]
-    found = dict(rows(connected_components(frame(spark, [*zip(path, path[1:]), *hub, *odd], LINKS))))
+    links = frame(spark, [*zip(path, path[1:]), *hub, *odd], LINKS)
+    found = dict(rows(connected_components(links)))
     expected = dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 400), 1000], 100)
     assert found == expected | {2000: -5}
 

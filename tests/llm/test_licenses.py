@@ -31,13 +31,14 @@ def test_size_bounds_prune_no_template_that_brute_force_accepts():
         loss = chance.random() * 0.25
         text = " ".join(w for w in normalised_words(template.text) if chance.random() > loss)
         best = max(dice(text, other.text) for other in COMMON_TEMPLATES)
-        assert [match.dice for match in INDEX.matches(text)] == [pytest.approx(best)] * (best >= 0.8)
+        found = [match.dice for match in INDEX.matches(text)]
+        assert found == [pytest.approx(best)] * (best >= 0.8)
     candidates = INDEX.within_size_bounds(150)
     assert 0 < candidates.stop - candidates.start < 10
 
 
 def test_wrapped_and_commented_licences_are_found_with_their_spans():
-    comment = textwrap.fill(TEXTS["BSD-3-Clause"], 60, initial_indent=" * ", subsequent_indent=" * ")
+    comment = textwrap.indent(textwrap.fill(TEXTS["BSD-3-Clause"], 57), " * ")
     comment = comment.replace("the copyright holder", "Example Widgets")
     filler = prose(random.Random(9), 3000)
     text = f"{filler}\n * Copyright 2020 A. Nobody\n{comment}\n{HEADERS['Apache-2.0']}\n{filler}"

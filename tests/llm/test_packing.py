@@ -55,7 +55,8 @@ def test_encoding_by_word_equals_the_library(name, monkeypatch):
         texts = ["".join(chance.choices(marks, k=chance.randrange(14))) for _ in range(1500)]
         texts += ODD_TEXTS[1:]
         ids, offsets = encoder.encode(pa.array(texts))
-        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(expected, texts))
+        found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+        assert found == list(map(expected, texts))
 
 
 def test_groups_have_equal_cardinality_and_round_up():

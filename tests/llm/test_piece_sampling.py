@@ -92,7 +92,8 @@ def test_odd_texts_round_trip_and_do_not_depend_on_their_neighbours(spark, model
 
 
 def test_a_lossy_normalisation_is_reported(spark, model):
-    assert rows(sample_segmentations(frame(spark, [(1, "a▁b")]), model, 1), "round_trips") == [(False,)]
+    encoded = sample_segmentations(frame(spark, [(1, "a▁b")]), model, 1)
+    assert rows(encoded, "round_trips") == [(False,)]
 
 
 def test_decoding_odd_lists(spark, model, library):

@@ -1,4 +1,4 @@
-"""The whole way from documents to sequences. The corpus and its insults are made up for the test."""
+"""From documents to sequences. The corpus and its insults are made up for the test."""
 
 import random
 
@@ -29,10 +29,12 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         key: " ".join(f"{prose(chance, 15)} nitwit" for _ in range(4)) for key in range(100, 130)
     }
     texts = [(key, f"{text}\n{FOOTER}" if key < 30 else text) for key, text in clean.items()]
-    texts += [*toxic.items(), texts[40], (200, clean[3].upper()), (201, None), (202, ""), (203, FOOTER)]
+    texts += [*toxic.items(), texts[40], (200, clean[3].upper())]
+    texts += [(201, None), (202, ""), (203, FOOTER)]
     layout = write_corpus(spark, tmp_path, texts, toxic)
     pieces = corpus_pipeline.run(spark, tmp_path, str(tmp_path / "out"))
-    *filtered, _ = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+    stored = [f"{tmp_path}/out/{name}" for name, _ in corpus_pipeline.STAGES]
+    filtered = [spark.read.parquet(folder) for folder in stored[:-1]]
     assert [table.dtypes for table in filtered] == [layout] * 3
     assert rows(filtered[0], "doc_id") == sorted((key,) for key, _ in texts if key not in toxic)
     assert filtered[1].count() == filtered[0].count()

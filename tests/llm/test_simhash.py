@@ -71,7 +71,8 @@ def test_groups_equal_brute_force(spark, radius, options):
 
 def test_the_job_equals_brute_force(spark, data_root):
     texts = [text for _, text in sorted(sample_texts(data_root).items())]
-    expected = [(n, f"{bits:016x}", group) for n, (bits, group) in enumerate(plain_groups(texts, 2))]
+    groups = enumerate(plain_groups(texts, 2))
+    expected = [(n, f"{bits:016x}", group) for n, (bits, group) in groups]
     assert rows(simhash_duplicates(spark, data_root / "sf0.001")) == expected
 
 

@@ -63,7 +63,8 @@ def test_the_machine_finds_the_widest_margin():
 
 def test_sentences_undo_disguises_and_stay_short():
     endless = " ".join(f"w{n}" for n in range(2 * MAX_WORDS + 1))
-    found = split_sentences(pa.array(["N.i-t*WIT!! No no ... so n i t w i t, yes?", "", "?", endless]))
+    texts = ["N.i-t*WIT!! No no ... so n i t w i t, yes?", "", "?", endless]
+    found = split_sentences(pa.array(texts))
     spelled = found.vocabulary.take(found.words).to_pylist()
     assert [set(part) for part in np.split(np.array(spelled), found.word_offsets[1:4])[:3]] == [
         {"nitwit"},
@@ -85,7 +86,8 @@ def model(spark):
 
 
 def test_gapped_and_padded_insults_are_caught(model):
-    disguised = ["NITWIT", "nitwiit", "dunderxhead", "b.l.o.c.k.head", "n u m b s k u l l", "numskull"]
+    disguised = ["NITWIT", "nitwiit", "dunderxhead", "numskull"]
+    disguised += ["b.l.o.c.k.head", "n u m b s k u l l"]
     harmless = ["bakeli", "network", "headline", "numbers", "block"]
     texts = pa.array([f"moli {word} resito" for word in disguised + harmless])
     is_toxic = model.scorer()(texts).to_numpy() >= 0.5
@@ -100,7 +102,7 @@ def test_the_end_of_a_long_text_counts(model):
 
 def test_odd_rows_and_clashing_columns(spark, model):
     clean = [*enumerate(ODD_TEXTS), (None, "bakeli"), (None, "bakeli")]
-    documents = frame(spark, [*clean, (99, "a nitwit")]).selectExpr("*", "1 AS score", "2 AS record")
+    documents = frame(spark, [*clean, (99, "a nitwit")]).selectExpr("*", "1 score", "2 record")
     assert rows(drop_toxic(documents, model)) == in_order((*row, 1, 2) for row in clean)
     scored = score_toxicity(documents, model)
     assert rows(scored.where("doc_id < 4"), "score") == [(0.0,)] * 4
@@ -110,7 +112,8 @@ def test_odd_rows_and_clashing_columns(spark, model):
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0), (3, None), (None, 1)], [(0, 1), (1, 0)]])
 def test_without_telling_examples_nothing_is_toxic(spark, labels):
     documents = frame(spark, [(0, ""), (1, "one"), (2, None), (3, "three")])
-    assert drop_toxic(documents, train_toxicity(documents, frame(spark, labels, LABELS))).count() == 4
+    untaught = train_toxicity(documents, frame(spark, labels, LABELS))
+    assert drop_toxic(documents, untaught).count() == 4
 
 
 def test_the_sample_is_bounded(spark, monkeypatch):
@@ -124,7 +127,8 @@ def test_the_sample_is_bounded(spark, monkeypatch):
 def test_held_out_accuracy(spark, data_root):
     scores = toxicity_scores(spark, data_root / "sf0.1")
     assert "Exchange" not in plan_of(scores) and plan_of(scores).count("over_texts(") == 1
-    labelled = scores.where("held_out").join(read_table(spark, data_root / "sf0.1", "labels"), "doc_id")
+    labels = read_table(spark, data_root / "sf0.1", "labels")
+    labelled = scores.where("held_out").join(labels, "doc_id")
     outcomes = Counter(rows(labelled, "toxic", "predicted"))
     assert outcomes[1, 1] > 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] < 0.01 * outcomes[0, 0]
