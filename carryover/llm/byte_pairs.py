@@ -10,11 +10,13 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from carryover.llm.arrays import nested, offsets_of, unnested
-from carryover.llm.texts import WordMemo, cut_words
+from carryover.llm.texts import WordMemo, bytes_of, cut_words, from_bytes
 
-_WORDS_AT_ONCE = 8192
+_TEXTS_AT_ONCE = 256
+_WORDS_PER_PHRASE = 32
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -24,7 +26,6 @@ def _byte_table(members: bytes | range) -> np.ndarray:
 
 
 _IS_LETTER = _byte_table(string.ascii_letters.encode())
-_IS_GRAPHIC = _byte_table(range(0x21, 0x7F))
 _STARTS_NO_SPACE = _byte_table(range(0x21, 0x100)) & ~_byte_table(_WIDE_SPACE_LEADS)
 
 
@@ -34,32 +35,44 @@ def _certain_boundaries(data: np.ndarray) -> np.ndarray:
     These are the end of a word before ASCII punctuation or space, a space that leads a word, and
     the end of a lone line feed.
     """
-    is_letter, is_solid = _IS_LETTER[data], _STARTS_NO_SPACE[data]
+    is_letter, is_solid = _IS_LETTER.take(data), _STARTS_NO_SPACE.take(data)
+    is_graphic = (data > 0x20) & (data < 0x7F)
     cuts = np.zeros(len(data), bool)
     cuts[1:] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     cuts[:-1] |= (data[:-1] == ord(" ")) & is_solid[1:]
-    cuts[2:] |= _IS_GRAPHIC[data[:-2]] & (data[1:-1] == ord("\n")) & is_solid[2:]
+    cuts[2:] |= is_graphic[:-2] & (data[1:-1] == ord("\n")) & is_solid[2:]
     return cuts
 
 
 def _splits_by_byte_level_pattern(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether words are split by the usual pattern, and each token spells its bytes and no more."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         not definition.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and all(token["special"] for token in definition.get("added_tokens", ()))
     )
 
 
 class TokenizerFile:
-    """The content of a ``tokenizers`` JSON file, which travels to the tasks."""
+    """The content of a ``tokenizers`` JSON file, which travels to the tasks.
+
+    ``token_bytes`` has the length of each token, if the tokenizer can be given words one by one.
+    """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             self.definition = file.read()
-        self.by_word = _splits_by_byte_level_pattern(json.loads(self.definition))
+        parsed = json.loads(self.definition)
+        self.token_bytes: np.ndarray | None = None
+        if _splits_by_byte_level_pattern(parsed):
+            vocabulary = parsed["model"]["vocab"]
+            self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.uint16)
+            self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
 
 class Encoder:
@@ -76,21 +89,35 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_each) if file.by_word else None
+        self._token_bytes = file.token_bytes
+        self._memo = WordMemo(self._encode_words)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         ids, lengths = [np.zeros(0, np.uint32)], []
-        for start in range(0, len(texts), _WORDS_AT_ONCE):
-            some = texts.slice(start, _WORDS_AT_ONCE).cast(pa.large_string()).to_pylist()
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = texts.slice(start, _TEXTS_AT_ONCE).cast(pa.large_string()).to_pylist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             found = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
             lengths += map(len, found)
         return nested(np.concatenate(ids), offsets_of(np.array(lengths, np.int64)))
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words that a space leads are encoded as phrases, which spares most library calls."""
+        data, offsets = bytes_of(words)
+        data, starts = np.append(data, np.uint8(0)), offsets[:-1]
+        is_led = (data[starts] == ord(" ")) & _STARTS_NO_SPACE[data[starts + 1]]
+        is_led &= np.diff(offsets) > 1
+        data, offsets = bytes_of(words.filter(is_led))
+        phrases = from_bytes(data, np.append(offsets[:-1:_WORDS_PER_PHRASE], offsets[-1]))
+        ids, _ = unnested(self._encode_each(phrases))
+        led = nested(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+        both = pa.concat_arrays([led, self._encode_each(words.filter(~is_led))])
+        return both.take(np.where(is_led, is_led.cumsum(), len(led) + (~is_led).cumsum()) - 1)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and the offsets of the texts among them."""
-        if self._memo is None:
+        if self._token_bytes is None:
             return unnested(self._encode_each(texts))
         words, first_words = cut_words(texts, _certain_boundaries)
         ids, first_ids = unnested(self._memo(words))

@@ -23,6 +23,7 @@ from carryover.operators.ordering import assign_ids
 from carryover.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
+_CHUNK_BYTES = 8 << 20
 _PIECE = "piece int, start bigint, length bigint, token_ids binary"
 
 
@@ -62,7 +63,7 @@ def cut_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(file)
         for batch in batches:
-            for chunk in chunks(batch["text"]):
+            for chunk in chunks(batch["text"], _CHUNK_BYTES):
                 ids, offsets = encoder.encode(batch["text"][chunk].fill_null(""))
                 ids = np.insert(ids, offsets[1:], end_id)
                 if int(ids.max()) >= 256**id_bytes:
