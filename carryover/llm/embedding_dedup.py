@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,9 @@ from carryover.scratch import materialize
 
 _NUMBERS_AT_ONCE = 1 << 21
 _MOST_PIVOT_NUMBERS = 1 << 25
-_FEWEST_PIVOTS = 256
-_ROWS_AT_ONCE = 256
+_MOST_SLICE_NUMBERS = 1 << 22
+_FEWEST_PIVOTS = _FEWEST_SLICE_ROWS = 256
+_LEFT_AT_ONCE, _RIGHT_AT_ONCE = 256, 2048
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,8 @@ class PivotOptions:
         described: Nearest pivots that describe a vector.
         indexed: Nearest pivots in whose lists it is filed, each at the cost of a shuffled copy.
         min_shared: Describing pivots that two vectors must share to be candidates.
-        slice_rows: A longer list is split into slices, which meet each other in separate tasks.
+        slice_rows: A longer list is split into slices, which meet each other in separate tasks. By
+            default that is a list thrice as long as the average, or one of over 32 MB of vectors.
         seed: Decides the pivots.
     """
 
@@ -54,7 +57,7 @@ class PivotOptions:
     described: int = 24
     indexed: int = 8
     min_shared: int = 6
-    slice_rows: int = 2048
+    slice_rows: int | None = None
     seed: int = 0
 
     def __post_init__(self):
@@ -66,6 +69,12 @@ class PivotOptions:
         balanced = min(self.indexed * math.isqrt(count), _MOST_PIVOT_NUMBERS // max(dimension, 1))
         return max(self.pivots or max(balanced, _FEWEST_PIVOTS), self.described)
 
+    def slice_rows_for(self, count: int, dimension: int) -> int:
+        """The rows of a slice for this many vectors."""
+        average = count * self.indexed // self.pivots_for(count, dimension)
+        affordable = min(3 * average, _MOST_SLICE_NUMBERS // max(dimension, self.described))
+        return self.slice_rows or max(affordable, _FEWEST_SLICE_ROWS)
+
 
 DEFAULT_PIVOTS = PivotOptions()
 
@@ -103,6 +112,11 @@ def shared_pivots(left: np.ndarray, right: np.ndarray, below: float = np.inf) ->
     return inverted_lists[list_of.T].sum(0, dtype=np.uint16)
 
 
+def _blocks(is_member: np.ndarray, size: int) -> list[np.ndarray]:
+    members = np.flatnonzero(is_member)
+    return [members[start : start + size] for start in range(0, len(members), size)]
+
+
 def _verified_pairs(
     tile: pa.Table, threshold: float, options: PivotOptions
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -112,11 +126,12 @@ def _verified_pairs(
     """
     pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
     slices = tile["slice"].to_numpy()
-    lefts, right = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
+    lefts, rights = _blocks(slices == low, _LEFT_AT_ONCE), _blocks(slices == high, _RIGHT_AT_ONCE)
     described, vectors = matrix(tile["pivots"], np.int32), _scaled(tile["vector"])
     indexed, squares = described[:, : options.indexed], np.square(vectors).sum(1)
-    for start in range(0, len(lefts), _ROWS_AT_ONCE):
-        left = lefts[start : start + _ROWS_AT_ONCE]
+    for left, right in product(lefts, rights):
+        if low == high and left[0] >= right[-1]:
+            continue
         candidate = shared_pivots(described[left], described[right]) >= options.min_shared
         if low == high:
             candidate &= left[:, None] < right
@@ -132,7 +147,8 @@ def _verified_pairs(
 
 
 def _summarise_tile(tile: pa.Table, threshold: float, options: PivotOptions) -> pa.Table:
-    """Per linked vector, its ``links`` in the tile and one ``other`` that stands for its group."""
+    """Per linked vector, its ``links`` in the tile and the least ``other`` that it reaches."""
+    tile = tile.sort_by("node")
     copies = tile["copies"].to_numpy()
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for left, right in _verified_pairs(tile, threshold, options):
@@ -144,9 +160,11 @@ def _summarise_tile(tile: pa.Table, threshold: float, options: PivotOptions) ->
     return pa.table(columns, names=["node", "other", "links"])
 
 
-def _link_summaries(described: DataFrame, threshold: float, options: PivotOptions) -> DataFrame:
+def _link_summaries(
+    described: DataFrame, slice_rows: int, threshold: float, options: PivotOptions
+) -> DataFrame:
     postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, options.indexed)))
-    postings = with_slice_counts(postings, crowded_keys(postings, "pivot", options.slice_rows))
+    postings = with_slice_counts(postings, crowded_keys(postings, "pivot", slice_rows))
     tiles = (
         postings.select("*", slice_of("node").alias("slice"), each_slice().alias("partner"))
         .selectExpr("*", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
@@ -182,7 +200,8 @@ def near_duplicate_vectors(
     classes = usable.rows.groupBy("vector").agg(F.expr("min(id) node"), F.expr("count(*) copies"))
     description = _nearest_pivots("vector", pivots, usable.dimension, options)
     classes = materialize(classes.withColumn("pivots", description), "permutations")
-    summaries = materialize(_link_summaries(classes, threshold, options), "links")
+    slice_rows = options.slice_rows_for(usable.count, usable.dimension)
+    summaries = materialize(_link_summaries(classes, slice_rows, threshold, options), "links")
     outcomes = (
         classes.join(summaries.groupBy("node").agg(F.expr("sum(links) links")), "node", "left")
         .join(connected_components(summaries.select("node", "other")), "node", "left")
