@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carryover.operators.joins import one_per_key
 from carryover.runtime import tune
 from carryover.scratch import materialize
 
@@ -26,29 +27,25 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
     return roots
 
 
-def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+def _pointers(edges: DataFrame) -> DataFrame:
+    """Each node that has a smaller neighbour, with the ``least`` one and whether it has others."""
+    ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, smaller)")
+    nodes = ends.groupBy("node").agg(F.expr("min(smaller) least"), F.expr("count(*) > 1 unsettled"))
+    return nodes.where("least IS NOT NULL")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, pointers: DataFrame) -> DataFrame:
     """Move the larger neighbours of each node to its least neighbour."""
-    joined = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    joined = edges.join(pointers, F.expr("low = node"), "left")
     return joined.selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Move each node and its smaller neighbours to the least of those."""
-    joined = edges.join(_least_neighbours(edges, "high"), "high")
+    joined = edges.join(one_per_key(edges, ["high"], F.min("low").alias("least")), "high")
     return joined.selectExpr("if(low = least, high, low) AS high", "least AS low")
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to another has no further edge."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points)")
-    nodes = ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1 AS unsettled"))
-    return nodes.where("unsettled").count() == 0
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the ids in two columns, each ``node`` and its smallest reachable ``root``.
 
@@ -57,6 +54,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     tune(links.sparkSession)
     edges = links.toDF("a", "b").where("a != b")
     edges = edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    while not _only_stars(edges := materialize(edges.distinct(), "stars")):
-        edges = _small_star(_large_star(edges))
-    return edges.toDF("node", "root")
+    while True:
+        edges = materialize(edges.distinct(), "edges")
+        pointers = materialize(_pointers(edges), "pointers")
+        if not pointers.where("unsettled").count():
+            return edges.toDF("node", "root")
+        edges = _small_star(_large_star(edges, pointers))

@@ -28,9 +28,9 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 SHARDS = 24
 
 
-def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other embeddings of each one whose id is divisible by 100."""
-    embeddings = read_table(spark, sf_dir, "embeddings")
+    embeddings = read_table(spark, data_dir, "embeddings")
     found = nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
     return found.toDF("query_id", "rank", "vec_id", "score")
 
@@ -39,49 +39,52 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model fitted to the labelled documents, without the fifth that is held out to test it."""
-    labels = read_table(spark, sf_dir, "labels").where(~_is_held_out())
-    return train_toxicity(read_table(spark, sf_dir, "documents"), labels)
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
-def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether its label was held out of training."""
-    scored = score_toxicity(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
+    documents = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(documents, toxicity_model(spark, data_dir))
     predicted = F.expr("int(score >= 0.5) AS predicted")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 
-def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licences, and the passages that state them."""
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return scan_licenses(documents).drop("text")
 
 
-def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that ten or more sources share."""
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return remove_boilerplate(documents)
 
 
-def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's links and group, at a cosine of 0.95 or more."""
-    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), threshold=0.95)
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
 def packed_documents(
-    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     vocabulary = tokenizer_file(BYTE_PAIR_VOCABULARY, tokenizer_dir)
-    pieces = cut_documents(read_table(spark, sf_dir, "documents"), vocabulary)
+    pieces = cut_documents(read_table(spark, data_dir, "documents"), vocabulary)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
-def sharded_documents(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def sharded_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the documents, shuffled, as 24 shards of equal row counts, and list what they hold."""
     folder = output_dir or scratch_folder(spark, "shards")
-    return write_shards(read_table(spark, sf_dir, "documents"), folder, SHARDS).selectExpr(
+    return write_shards(read_table(spark, data_dir, "documents"), folder, SHARDS).selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 8L AS size",
         "crc32(coalesce(text, '')) AS text_crc32",
@@ -93,15 +96,15 @@ def sharded_documents(spark: SparkSession, sf_dir: str, output_dir: str | None =
 
 
 def sampled_segmentations(
-    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Distinct SentencePiece encodings of every document, each decoded again as a check."""
     vocabulary = tokenizer_file(PIECE_VOCABULARY, tokenizer_dir)
-    return sample_segmentations(read_table(spark, sf_dir, "documents"), vocabulary)
+    return sample_segmentations(read_table(spark, data_dir, "documents"), vocabulary)
 
 
-def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint of three-word shingles, and its group at two bits or fewer."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_table(spark, data_dir, "documents")
     groups = near_duplicate_groups(documents, shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -58,16 +58,16 @@ def _scatter(records: DataFrame, bucket_bytes: int) -> tuple[DataFrame, int]:
     buckets = max(1, math.ceil((size or 0) / bucket_bytes))
     bucket = F.pmod(F.xxhash64("hash", "copy"), F.lit(buckets)).cast("int").alias("bucket")
 
-    crowd = census.where(is_crowd)
-    census = census.where(~is_crowd).selectExpr("hash", "0L AS copy", "copies")
+    counted = census.where(~is_crowd).selectExpr("hash", "0L AS copy", "copies")
     numbered = records.selectExpr("hash", "record", "0L AS copy")
     if crowds:
-        census = census.union(_numbered_copies(crowd).selectExpr("hash", "copy", "1L"))
+        crowd = materialize(census.where(is_crowd), "crowds")
+        counted = counted.union(_numbered_copies(crowd).selectExpr("hash", "copy", "1L"))
         repeated = records.join(crowd, "hash", "left_semi").groupBy("hash", "record")
         repeated = _numbered_copies(repeated.agg(F.count("*").alias("copies")))
         numbered = numbered.join(crowd, "hash", "left_anti").unionByName(repeated)
 
-    sizes = census.groupBy(bucket).agg(F.sum("copies").alias("records"))
+    sizes = counted.groupBy(bucket).agg(F.sum("copies").alias("records"))
     ends = running_total(sizes, [], ["bucket"], "records", "end")
     entries = numbered.select(bucket, F.struct("hash", "record").alias("entry"))
     starts = ends.selectExpr("bucket", "end - records AS start")

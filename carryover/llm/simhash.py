@@ -13,6 +13,7 @@ from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from carryover.llm.components import connected_components, merge_roots
 from carryover.llm.frames import column, packed, unpacked
 from carryover.llm.slicing import each_slice, slice_of
 from carryover.llm.texts import per_text
+from carryover.operators.joins import one_per_key
 from carryover.runtime import tune
 from carryover.scratch import materialize
 
@@ -77,7 +79,7 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shard_trees(classes: DataFrame, max_distance: int, tree_nodes: int) -> DataFrame:
     """One row per tree. A crowded shard has several, and a shard of one fingerprint needs none."""
     members = classes.select("*", _shards(max_distance).alias("shard"))
-    sizes = members.groupBy("shard").count().where("count > 1")
+    sizes = one_per_key(members, ["shard"], F.count("*").alias("count")).where("count > 1")
     sizes = sizes.selectExpr("shard", f"int(ceil(count / {tree_nodes})) AS slices")
     slices = (
         members.join(sizes, "shard")
@@ -96,13 +98,13 @@ def _search(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Recor
         probes, probe_offsets = unnested(batch["probes"])
         forest = Forest(fingerprints, unnested(batch["parents"])[0], offsets)
         names = pa.concat_arrays([batch["probe_nodes"].flatten(), batch["nodes"].flatten()])
-        names = names.dictionary_encode()
-        of_probe, of_node = np.split(names.indices.to_numpy(), [len(probes)])
-        roots = np.arange(len(names.dictionary))
+        ordered = names.unique().sort()
+        of_probe, of_node = np.split(pc.index_in(names, ordered).to_numpy(), [len(probes)])
+        roots = np.arange(len(ordered))
         for probe, node in forest.within(probes, owners(np.diff(probe_offsets)), radius):
             roots = merge_roots(roots, of_probe[probe], of_node[node])
         joined = np.flatnonzero(roots != np.arange(len(roots)))
-        ends = [names.dictionary.take(joined), names.dictionary.take(roots[joined])]
+        ends = [ordered.take(joined), ordered.take(roots[joined])]
         yield pa.record_batch(ends, names=["node", "other"])
 
 

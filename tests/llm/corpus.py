@@ -22,7 +22,7 @@ ODD_TEXTS = [
     "\n\n \t\r\n",
     "one",
     "  Two  WORDS ",
-    "it's 42nd, isn't it?\n\nYes.\n No!\r\n\x0b\x0c\x00 x  y   z\x1f w ",
+    "it's 42nd, isn't it?\n\nYes.\n No!\r\n\x0b\x0c\x00 x \u00a0y \u2003 z\x1f w ",
     "Größe ÉTÉ 日本語のテキスト 🙂🙂 \U00020bb7 <|endoftext|> <s>",
     "a" * 3000,
 ]

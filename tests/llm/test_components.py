@@ -4,9 +4,10 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from carryover.llm import components
 from carryover.llm.components import connected_components, merge_roots
 from tests.comparison import rows
-from tests.llm.corpus import frame, smallest_reachable
+from tests.llm.corpus import frame, plan_of, smallest_reachable
 
 LINKS = "a bigint, b bigint"
 
@@ -30,5 +31,29 @@ def test_a_long_path_a_hub_and_odd_links(spark):
     assert found == expected | {2000: -5}
 
 
+def test_the_edges_of_a_hub_are_split_in_both_steps(
+    spark, session_conf, many_partitions, monkeypatch
+):
+    session_conf(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        }
+    )
+    plans, materialize = [], components.materialize
+
+    def recording(table, label):
+        table.toArrow()
+        plans.append(plan_of(table))
+        return materialize(table, label)
+
+    monkeypatch.setattr(components, "materialize", recording)
+    two_hubs = spark.range(1, 40_000).selectExpr("id AS a", "id % 2 * 40000 AS b")
+    assert rows(connected_components(two_hubs).groupBy("root").count()) == [(0, 19999), (1, 20000)]
+    assert max(plan.count("skew=true") for plan in plans) >= 2
+
+
 def test_no_links_give_no_rows(spark):
     assert connected_components(frame(spark, [], LINKS)).isEmpty()

@@ -49,7 +49,7 @@ def assert_plan_holds(plan, counts):
 def test_encoding_by_word_equals_the_library(name, monkeypatch):
     monkeypatch.setattr(text_helpers, "REMEMBERED_BYTES", 100_000)
     chance = random.Random(11)
-    marks = [*"ab sdt'.,1é日\n\n  \t\r\x1f\x85  　—", "'ll", " the"]
+    marks = [*"ab sdt'.,1é日\n\n  \t\r\x1f\x85\u00a0\u2003\u3000—", "'ll", " the"]
     encoder, expected = Encoder(TokenizerFile(tokenizer_file(name))), library_encoder(name)
     for _ in range(8):
         texts = ["".join(chance.choices(marks, k=chance.randrange(14))) for _ in range(1500)]

@@ -101,7 +101,7 @@ def test_decoding_odd_lists(spark, model, library):
     lists = [None, [], [library.bos_id(), *word, None, library.eos_id()], [*word, stray_byte]]
     table = frame(spark, enumerate(lists), "n int, ids array<int>")
     found = rows(table.select("n", decode_pieces("ids", model)))
-    assert [text for _, text in found] == [None, "", "word", "word�"]
+    assert [text for _, text in found] == [None, "", "word", "word\ufffd"]
 
 
 def test_empty_tables_and_tables_of_empty_texts(spark, model):
