@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
@@ -28,6 +28,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan. No name passes through Python."""
+    spark = rows.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = locate(spark, path)

@@ -11,8 +11,8 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carryover.filesystem import listed_files
 from carryover.functions.literals import is_among
-from carryover.runtime import local_frame
 from carryover.scratch import materialize
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -55,8 +55,7 @@ def empty_and_large_files(spark: SparkSession, folder: str, whole_file_bytes: in
     """
     files = spark.read.format("binaryFile").load(folder)
     filled = _loose(files, whole=False)
-    uris = local_frame(spark, zip(files.inputFiles()), "uri string")
-    listed = uris.selectExpr(file_name_of("uri"))
+    listed = listed_files(files).selectExpr(file_name_of("uri"))
     empty = listed.join(filled, "file_name", "left_anti")
     empty = empty.selectExpr("file_name", "CAST(NULL AS timestamp_ntz) dropped_at", "X'' content")
     large = filled.where(f"size_bytes > {whole_file_bytes}")

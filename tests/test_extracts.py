@@ -145,7 +145,7 @@ def test_a_large_file_never_becomes_one_value(spark, dropped, tmp_path, in_parts
     records = [f'{n},1,"line {n}\n""and"" the next"' for n in range(6000)]
     (tmp_path / "D_[X]_RC_NOTES_EXTRACT.csv").write_text("\n".join([NOTES.decode(), *records]))
     parts = Source(spark, dropped).extracts(tmp_path, in_parts).split()
-    found = rows(parts, "records_before", "records")
+    found = rows(parts, "record_offset", "records")
     assert [record for _, some in found for record in some] == records
     assert max(len(some) for _, some in found) <= 2
 

@@ -156,6 +156,9 @@ def test_correspondence_needs_a_known_party(built):
         (1, "P", "Letter", 3, MAY, True, 2),
         (1, "P", "SMS", 1, MAY, True, 2),
     ]
+    counts = ("party_code", "total_count", "delivered_count", "unsolicited_count", "last_contact")
+    counters = built(correspondence.recalculate_correspondence_counters, *counts)
+    assert counters == [("P", 4, 2, 1, MAY), ("W", 0, 0, 0, None)]
 
 
 def test_messages_do_not(built, saved):
