@@ -13,7 +13,6 @@ from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from carryover.scratch import materialize
 
 HASH_SEED = 42
 TREE_NODES = 4096
-# A node takes 20 bytes and a tree of at least two nodes about 100 more: 20 MB at the very most.
+# A node takes 12 bytes and a tree of at least two nodes about 100 more: 16 MB at the very most.
 BROADCAST_NODES = 250_000
 
 
@@ -78,14 +77,13 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shard_trees(classes: DataFrame, max_distance: int, tree_nodes: int) -> DataFrame:
     """One row per tree. A crowded shard has several, and a shard of one fingerprint needs none."""
-    members = classes.select("*", _shards(max_distance).alias("shard"))
+    members = classes.select("fingerprint", _shards(max_distance).alias("shard"))
     sizes = one_per_key(members, ["shard"], F.count("*").alias("count")).where("count > 1")
     sizes = sizes.selectExpr("shard", f"int(ceil(count / {tree_nodes})) AS slices")
     slices = (
         members.join(sizes, "shard")
         .groupBy("shard", "slices", slice_of("fingerprint").alias("slice"))
-        .agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
-        .selectExpr("* EXCEPT (members)", "members.fingerprint fingerprints", "members.node nodes")
+        .agg(F.collect_list("fingerprint").alias("fingerprints"))
     )
     grown = slices.withColumn("parents", F.lit(None).cast("array<int>"))
     return slices.mapInArrow(_grow, grown.schema.toNullable())
@@ -97,15 +95,13 @@ def _search(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Recor
         fingerprints, offsets = unnested(batch["fingerprints"])
         probes, probe_offsets = unnested(batch["probes"])
         forest = Forest(fingerprints, unnested(batch["parents"])[0], offsets)
-        names = pa.concat_arrays([batch["probe_nodes"].flatten(), batch["nodes"].flatten()])
-        ordered = names.unique().sort()
-        of_probe, of_node = np.split(pc.index_in(names, ordered).to_numpy(), [len(probes)])
-        roots = np.arange(len(ordered))
+        distinct, places = np.unique(np.append(probes, fingerprints), return_inverse=True)
+        of_probe, of_node = np.split(places, [len(probes)])
+        roots = np.arange(len(distinct))
         for probe, node in forest.within(probes, owners(np.diff(probe_offsets)), radius):
             roots = merge_roots(roots, of_probe[probe], of_node[node])
         joined = np.flatnonzero(roots != np.arange(len(roots)))
-        ends = [ordered.take(joined), ordered.take(roots[joined])]
-        yield pa.record_batch(ends, names=["node", "other"])
+        yield pa.record_batch([distinct[joined], distinct[roots[joined]]], names=["one", "other"])
 
 
 def _links(
@@ -117,13 +113,35 @@ def _links(
         "shard",
         each_slice(first=F.col("slice")).alias("slice"),
         F.col("fingerprints").alias("probes"),
-        F.col("nodes").alias("probe_nodes"),
     )
     nodes = trees.agg(F.sum(F.size("parents"))).first()[0] or 0
     shipped = F.broadcast(trees) if nodes <= broadcast_nodes else trees.hint("merge")
-    schema = classes.selectExpr("node", "node AS other").schema
     searches = probes.join(shipped, ["shard", "slice"])
-    return searches.mapInArrow(partial(_search, radius=max_distance), schema)
+    return searches.mapInArrow(partial(_search, radius=max_distance), "one bigint, other bigint")
+
+
+def _with_groups(
+    prints: DataFrame, max_distance: int, tree_nodes: int, broadcast_nodes: int
+) -> DataFrame:
+    """Add to rows of ``key`` and ``fingerprint`` their group's ``root`` and ``leader``.
+
+    The root is the least fingerprint and names the group. The leader is the least key, which
+    cannot name it, since one key may lead several groups.
+    """
+    if not 0 <= max_distance < BITS:
+        raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
+    tune(prints.sparkSession)
+    prints = materialize(prints, "fingerprints")
+    classes = prints.where("key IS NOT NULL").groupBy("fingerprint").agg(F.expr("min(key) key"))
+    classes = materialize(classes, "classes")
+    roots = connected_components(_links(classes, max_distance, tree_nodes, broadcast_nodes))
+    linked = roots.selectExpr("explode(array(node, root)) AS fingerprint", "root").distinct()
+    leaders = one_per_key(linked.join(classes, "fingerprint"), ["root"], F.expr("min(key) leader"))
+    groups = classes.join(linked.join(leaders, "root"), "fingerprint", "left").selectExpr(
+        "fingerprint", "coalesce(root, fingerprint) AS root", "coalesce(leader, key) AS leader"
+    )
+    # Stored, so that adaptive execution can split the rows of a much copied text in this join.
+    return prints.join(materialize(groups, "groups"), "fingerprint", "left")
 
 
 def near_duplicate_groups(
@@ -139,26 +157,34 @@ def near_duplicate_groups(
 
     Returns one row per input row: ``key``, ``fingerprint`` (see :func:`simhash`) and
     ``component_id``, the smallest key in its group. Null and empty texts have fingerprint 0 and
-    link like any other. Rows that repeat a key are one document, so their groups merge. A row
-    without a key is in no group and has a null ``component_id``. Other columns are ignored.
+    link like any other. Rows that repeat a key are each grouped by their own text. A row without a
+    key is in no group and has a null ``component_id``. An empty table gives an empty one. Other
+    columns are ignored.
 
     Copies share one tree node. Trees hold about ``tree_nodes`` nodes at most, and are broadcast
     if together they hold no more than ``broadcast_nodes``; beyond that they meet their probes in
     a shuffle. Neither setting changes the result.
     """
-    if not 0 <= max_distance < BITS:
-        raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
-    tune(documents.sparkSession)
     fingerprint = simhash(column(text), shingle_words).alias("fingerprint")
-    prints = materialize(documents.select(column(key).alias("key"), fingerprint), "fingerprints")
-    classes = prints.where("key IS NOT NULL").groupBy("fingerprint").agg(F.expr("min(key) node"))
-    classes = materialize(classes, "classes")
-    roots = connected_components(_links(classes, max_distance, tree_nodes, broadcast_nodes))
-    grouped = prints.join(classes.join(roots, "node", "left"), "fingerprint", "left")
-    component = F.when(F.isnotnull("key"), F.coalesce("root", "node"))
+    prints = documents.select(column(key).alias("key"), fingerprint)
+    grouped = _with_groups(prints, max_distance, tree_nodes, broadcast_nodes)
+    component = F.when(F.isnotnull("key"), F.col("leader"))
     return grouped.select(F.col("key").alias(key), "fingerprint", component.alias("component_id"))
 
 
+def _contested(grouped: DataFrame) -> DataFrame:
+    """Each ``version``, a key with a text, that loses rows, and whether one of them ``stays``."""
+    keyed = grouped.where("key IS NOT NULL")
+    versions = keyed.groupBy("root", "leader", "key", "text_hash").count()
+    chosen = one_per_key(versions.where("key = leader"), ["root"], F.expr("min(text_hash) chosen"))
+    return (
+        versions.join(chosen, "root")
+        .withColumn("stays", F.expr("key = leader AND text_hash = chosen"))
+        .where("count > 1 OR NOT stays")
+        .select(F.struct("key", "text_hash").alias("version"), "stays")
+    )
+
+
 def drop_near_duplicates(
     documents: DataFrame,
     shingle_words: int = 3,
@@ -166,20 +192,21 @@ def drop_near_duplicates(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Keep, with all its columns, one row of each of the :func:`near_duplicate_groups`.
+    """Keep, with all its columns, exactly one row of each of the :func:`near_duplicate_groups`.
 
-    That is the row with the smallest key, and among several such the one with the least text.
-    Rows without a key are all kept.
+    That is the row with the smallest key; among several such, a hash of their content decides.
+    Unlike texts under one key are in different groups, so each may stay. Rows without a key are
+    all kept. The texts are shuffled only if the list of rows to drop is too long to broadcast.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance, key, text)
-    followers = groups.toDF("key", "fingerprint", "leader").where("key != leader").select("key")
-    records = documents.select(column(key).alias("key"), packed(documents))
-    repeats = Window.partitionBy("key").orderBy(F.col("record")[text].asc_nulls_last())
-    leaders = (
-        records.where("key IS NOT NULL")
-        .withColumn("repeat", F.row_number().over(repeats))
-        .where("repeat = 1")
-        .join(materialize(followers, "followers"), "key", "left_anti")
-    )
-    keyless = records.where("key IS NULL")
-    return unpacked(leaders.select("record").union(keyless.select("record")), {})
+    version = [column(key).alias("key"), F.xxhash64(column(text)).alias("text_hash")]
+    prints = documents.select(*version, simhash(column(text), shingle_words).alias("fingerprint"))
+    grouped = _with_groups(prints, max_distance, TREE_NODES, BROADCAST_NODES)
+    contested = materialize(_contested(grouped), "contested")
+    records = documents.select(F.struct(*version).alias("version"), packed(documents))
+    kept = records.join(contested, "version", "left_anti")
+    if not (repeated := contested.where("stays")).isEmpty():
+        by_content = Window.partitionBy("version").orderBy(F.expr("xxhash64(string(record))"))
+        repeats = records.join(repeated, "version", "left_semi")
+        firsts = repeats.withColumn("repeat", F.row_number().over(by_content)).where("repeat = 1")
+        kept = kept.unionByName(firsts.drop("repeat"))
+    return unpacked(kept, {})

@@ -12,7 +12,7 @@ from carryover.llm.bk_trees import Forest, grow_trees, hamming
 from carryover.llm.queries import simhash_duplicates
 from carryover.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.comparison import rows
-from tests.llm.corpus import ODD_TEXTS, frame, prose, sample_texts, smallest_reachable
+from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose, sample_texts, smallest_reachable
 
 
 def plain_fingerprint(text):
@@ -87,5 +87,27 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     ]
 
 
+def test_different_texts_under_one_key_are_judged_apart(spark):
+    documents = frame(spark, [(1, "a"), (5, "a"), (5, "b"), (7, "b"), (8, "c"), (8, "d"), (9, "d")])
+    assert rows(drop_near_duplicates(documents)) == [(1, "a"), (5, "b"), (8, "c"), (8, "d")]
+    groups = rows(near_duplicate_groups(documents), "doc_id", "component_id")
+    assert groups == [(1, 1), (5, 1), (5, 5), (7, 5), (8, 8), (8, 8), (9, 8)]
+
+
+def test_exactly_one_row_of_each_group_stays_whatever_the_keys(spark):
+    chance = random.Random(8)
+    texts = [*drifting_copies(40), *ODD_TEXTS] * 2
+    documents = [(chance.randrange(12), text) for text in texts] * 2
+    group_of = {text: group for text, (_, group) in zip(texts, plain_groups(texts, 2))}
+    least_key = {group_of[text]: key for key, text in sorted(documents, key=lambda row: -row[0])}
+    kept = drop_near_duplicates(frame(spark, documents)).collect()
+    assert sorted((group_of[text], key) for key, text in kept) == sorted(least_key.items())
+
+
+def test_texts_are_not_shuffled_to_drop_a_few(spark):
+    kept = drop_near_duplicates(frame(spark, [(1, "a"), (2, "a"), (3, "b")]))
+    assert "hashpartitioning" not in plan_of(kept)
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(frame(spark, [])).isEmpty()
