@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -59,6 +59,24 @@ def write_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int
     return warehouse.write(table, stamped, BATCH, [batch_id])
 
 
+def compact_batches(
+    warehouse: Warehouse, table: str, order_by: Sequence[str], folders: int
+) -> None:
+    """Once that many ``folders`` hold about equally many batches, merge them into sorted ranges.
+
+    Both the number of folders and the times that a row is rewritten then grow only with the
+    logarithm of the number of batches. Rows keep their batch, so it can still be replayed.
+    """
+    fewest = 1
+    while fewest * folders <= len(warehouse.slices(table)):
+        alike = [w for w in warehouse.writes(table) if fewest <= len(w.values) < fewest * folders]
+        if len(alike) >= folders:
+            ranged = warehouse.read_back(*alike).repartitionByRange(*order_by)
+            batches = sorted(batch for write in alike for batch in write.slices)
+            warehouse.publish(table, ranged.sortWithinPartitions(*order_by), BATCH, batches)
+        fewest *= folders
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A keyed table that each batch changes at the cost of the batch, not of the table.

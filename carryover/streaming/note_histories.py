@@ -5,22 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.functions.literals import is_among
 from carryover.model.entries import heavy_debts, require_lossless
 from carryover.operators.conform import clean_columns
 from carryover.operators.joins import keep_matching
 from carryover.operators.notes import fold_histories
+from carryover.operators.pruning import covering_ranges
 from carryover.runtime import local_frame
 from carryover.scratch import discarding_intermediates
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.layouts import UPPER_CASE_COLUMNS
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
-from carryover.streaming.batches import BATCH, MergedTable, drain, read_stream, write_batch
+from carryover.streaming.batches import (
+    BATCH,
+    MergedTable,
+    compact_batches,
+    drain,
+    read_stream,
+    write_batch,
+)
 
 LINES = "streamed_note_line"
 HISTORIES = "streamed_note_history"
-MAX_NAMED_DEBTS = 5_000
+DEBT_RANGES = 128
+FOLDERS_PER_MERGE = 16
 
 _SUMMARY = """debt_code bigint, source_rows bigint, record_count bigint, note_count bigint,
     last_note_date timestamp_ntz"""
@@ -39,13 +47,10 @@ def note_histories(warehouse: Warehouse) -> MergedTable:
 def _of_debts(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """The earlier lines of the debts that have just got more.
 
-    The debts of a small batch are named in the scan, which lets Parquet skip most of the sorted
-    files. Those of a large one are joined.
+    The stored lines are sorted by debt, so Parquet skips those between the batch's ranges of debts.
     """
-    debts = arrived.select("debt_code").distinct().take(MAX_NAMED_DEBTS + 1)
-    if len(debts) > MAX_NAMED_DEBTS:
-        return keep_matching(earlier, arrived, ["debt_code"])
-    return earlier.where(is_among("debt_code", {row.debt_code for row in debts} - {None}))
+    nearby = earlier.where(covering_ranges(arrived, "debt_code", DEBT_RANGES))
+    return keep_matching(nearby, arrived, ["debt_code"])
 
 
 @discarding_intermediates()
@@ -62,6 +67,7 @@ def fold_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int, settings:
         touched = touched.unionByName(_of_debts(earlier, touched))
     histories = fold_histories(touched, heavy_debts(touched, settings), settings.newest_notes_first)
     note_histories(warehouse).add(histories, batch_id, arrived)
+    compact_batches(warehouse, LINES, ["debt_code", "zid", "line_no"], FOLDERS_PER_MERGE)
 
 
 def stream_note_histories(

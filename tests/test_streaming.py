@@ -10,7 +10,7 @@ import pytest
 from carryover.model.sql import NOTE_HISTORIES
 from carryover.sources.warehouse import Warehouse
 from carryover.streaming import control_totals, correspondence, intake, note_histories, sql
-from carryover.streaming.batches import MergedTable
+from carryover.streaming.batches import MergedTable, compact_batches, write_batch
 from tests.comparison import assert_matches_sql, rows
 from tests.interruptions import dying_after_commit_of
 from tests.tables import column_rules, files, write_part, write_tables
@@ -48,15 +48,26 @@ def test_control_totals(spark, in_parts, rough_data, tmp_path, session_conf):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
 
 
-@pytest.mark.parametrize("named_debts", [0, note_histories.MAX_NAMED_DEBTS])
-def test_note_histories(spark, in_parts, rough_data, tmp_path, monkeypatch, named_debts):
-    monkeypatch.setattr(note_histories, "MAX_NAMED_DEBTS", named_debts)
+@pytest.mark.parametrize("limits", [{}, {"DEBT_RANGES": 1, "FOLDERS_PER_MERGE": 2}])
+def test_note_histories(spark, in_parts, rough_data, tmp_path, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(note_histories, name, limit)
     sizes = in_parts(note_histories.stream_note_histories, "legacy_notes", note_histories.HISTORIES)
     assert_matches_sql(sizes, sql.NOTE_HISTORY_SIZES, rough_data)
     stored = note_histories.note_histories(Warehouse(spark, tmp_path / "out")).read()
     assert_matches_sql(stored.drop("record_count", "batch_id"), NOTE_HISTORIES, rough_data)
 
 
+def test_compaction_leaves_few_folders_and_absorbs_a_replay(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for batch in [0, 1, 1, 2, 3, 4, 5, 5, 6]:
+        warehouse.commit(write_batch(warehouse, "line", spark.range(batch, 70, 7, 1), batch))
+        compact_batches(warehouse, "line", ["id"], folders=2)
+    reopened = Warehouse(spark, tmp_path)
+    assert rows(reopened.read("line")) == [(number, number % 7) for number in range(70)]
+    assert len(reopened.writes("line")) <= 3
+
+
 @pytest.mark.parametrize("compact_after", [1, 16])
 def test_correspondence(in_parts, rough_data, monkeypatch, compact_after):
     monkeypatch.setattr(
