@@ -8,7 +8,8 @@ Search" (2011).
 Pivots are seeded Gaussian points, and the nearest is the one with the greatest inner product. Two
 vectors' scores are then correlated by exactly their cosine, so the chance of finding a pair is the
 same in any dimension and for any data. Pivots drawn from the data would crowd into a large group of
-near copies and tear it apart.
+near copies and tear it apart. The tight core of such a group is a clique: its members are indexed
+like all others and meet every outsider in their lists, but the links among them are only counted.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover.llm.arrays import matrix, matrix_rows
+from carryover.llm.cliques import NO_CLIQUE, clique_links, clique_of
 from carryover.llm.components import connected_components, merge_roots
 from carryover.llm.frames import column
-from carryover.llm.slicing import crowded_keys, each_slice, slice_of, with_slice_counts
-from carryover.llm.vectors import usable_vectors
+from carryover.llm.slicing import each_slice, slice_of
+from carryover.llm.vectors import scaled, usable_vectors
 from carryover.runtime import tune
 from carryover.scratch import materialize
 
@@ -50,7 +52,9 @@ class PivotOptions:
         min_shared: Describing pivots that two vectors must share to be candidates.
         slice_rows: A longer list is split into slices, which meet each other in separate tasks. By
             default that is a list thrice as long as the average, or one of over 32 MB of vectors.
-        seed: Decides the pivots.
+        crowd_sample: The most vectors that are sampled to find the centres of large groups of near
+            copies. A group that the sample misses is compared pair by pair.
+        seed: Decides the pivots and the sample.
     """
 
     pivots: int | None = None
@@ -58,6 +62,7 @@ class PivotOptions:
     indexed: int = 8
     min_shared: int = 6
     slice_rows: int | None = None
+    crowd_sample: int = 2048
     seed: int = 0
 
     def __post_init__(self):
@@ -79,12 +84,6 @@ class PivotOptions:
 DEFAULT_PIVOTS = PivotOptions()
 
 
-def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors scaled by powers of two, which changes no cosine and keeps squares in range."""
-    values = matrix(vectors)
-    return np.ldexp(values, -np.frexp(np.abs(values).max(1, keepdims=True))[1])
-
-
 def _nearest_pivots(vector: str, pivots: int, dimension: int, options: PivotOptions) -> Column:
     """The numbers of a vector's describing pivots, nearest first."""
 
@@ -94,7 +93,7 @@ def _nearest_pivots(vector: str, pivots: int, dimension: int, options: PivotOpti
         step = max(1, _NUMBERS_AT_ONCE // pivots)
         for vectors in batches:
             for start in range(0, len(vectors), step):
-                farness = -_scaled(vectors.slice(start, step)) @ points
+                farness = -scaled(vectors.slice(start, step)) @ points
                 nearest = np.argpartition(farness, options.described - 1)[:, : options.described]
                 order = np.argsort(np.take_along_axis(farness, nearest, 1))
                 yield matrix_rows(np.take_along_axis(nearest, order, 1).astype(np.int32))
@@ -122,17 +121,19 @@ def _verified_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of linked rows in a tile: one slice of a pivot's list, or two slices of it.
 
-    A pair that meets in several lists belongs to the one with the lowest pivot number alone.
+    A pair that meets in several lists belongs to the one with the lowest pivot number alone, and a
+    pair within a clique to none.
     """
     pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
-    slices = tile["slice"].to_numpy()
+    slices, cliques = tile["slice"].to_numpy(), tile["clique"].to_numpy()
     lefts, rights = _blocks(slices == low, _LEFT_AT_ONCE), _blocks(slices == high, _RIGHT_AT_ONCE)
-    described, vectors = matrix(tile["pivots"], np.int32), _scaled(tile["vector"])
+    described, vectors = matrix(tile["pivots"], np.int32), scaled(tile["vector"])
     indexed, squares = described[:, : options.indexed], np.square(vectors).sum(1)
     for left, right in product(lefts, rights):
         if low == high and left[0] >= right[-1]:
             continue
         candidate = shared_pivots(described[left], described[right]) >= options.min_shared
+        candidate &= (cliques[left, None] != cliques[right]) | (cliques[right] == NO_CLIQUE)
         if low == high:
             candidate &= left[:, None] < right
         if not candidate.any():
@@ -160,19 +161,50 @@ def _summarise_tile(tile: pa.Table, threshold: float, options: PivotOptions) ->
     return pa.table(columns, names=["node", "other", "links"])
 
 
+def _crowded_lists(postings: DataFrame, slice_rows: int) -> DataFrame:
+    """Each overlong list's largest clique, its ``core``, and the slices for it and for the rest."""
+    in_clique = f"if(clique = {NO_CLIQUE}, NULL, count)"
+    lists = postings.groupBy("pivot", "clique").count().groupBy("pivot").agg(
+        F.expr("sum(count) AS all_rows"),
+        F.expr(f"coalesce(max({in_clique}), 0) AS core_rows"),
+        F.expr(f"max_by(clique, {in_clique}) AS core"),
+    )
+    crowded = lists.where(F.col("all_rows") > slice_rows).selectExpr(
+        "pivot",
+        "core",
+        f"int(ceil(core_rows / {slice_rows})) AS core_slices",
+        f"int(ceil((all_rows - core_rows) / {slice_rows})) AS outer_slices",
+    )
+    return materialize(crowded, "crowded")
+
+
+def list_tiles(described: DataFrame, indexed: int, slice_rows: int) -> DataFrame:
+    """A row for each tile in which a vector takes part: a ``pivot`` and slices ``low``, ``high``.
+
+    The slices of a list's core meet only the outer ones, so the rows grow linearly with the core.
+    """
+    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, indexed)))
+    in_core, outer = F.col("clique") == F.col("core"), F.col("outer_slices")
+    core_slice = F.when(in_core, outer + slice_of("node", "core_slices"))
+    return (
+        postings.join(_crowded_lists(postings, slice_rows), "pivot", "left")
+        .fillna({"core_slices": 0, "outer_slices": 1})
+        .withColumn("slice", core_slice.otherwise(slice_of("node", "outer_slices")))
+        .withColumn("partners", outer + F.when(in_core, 0).otherwise(F.col("core_slices")))
+        .where("partners > 0")
+        .select(*postings.columns, "slice", each_slice("partners").alias("partner"))
+        .selectExpr("*", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
+        .drop("partner")
+    )
+
+
 def _link_summaries(
     described: DataFrame, slice_rows: int, threshold: float, options: PivotOptions
 ) -> DataFrame:
-    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, options.indexed)))
-    postings = with_slice_counts(postings, crowded_keys(postings, "pivot", slice_rows))
-    tiles = (
-        postings.select("*", slice_of("node").alias("slice"), each_slice().alias("partner"))
-        .selectExpr("*", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
-        .drop("slices", "partner")
-        .groupBy("pivot", "low", "high")
-    )
+    tiles = list_tiles(described, options.indexed, slice_rows).groupBy("pivot", "low", "high")
     schema = described.selectExpr("node", "node AS other", "copies AS links").schema
-    return tiles.applyInArrow(lambda tile: _summarise_tile(tile, threshold, options), schema)
+    verified = tiles.applyInArrow(lambda tile: _summarise_tile(tile, threshold, options), schema)
+    return verified.unionByName(clique_links(described))
 
 
 def near_duplicate_vectors(
@@ -199,7 +231,9 @@ def near_duplicate_vectors(
     pivots = options.pivots_for(usable.count, usable.dimension)
     classes = usable.rows.groupBy("vector").agg(F.expr("min(id) node"), F.expr("count(*) copies"))
     description = _nearest_pivots("vector", pivots, usable.dimension, options)
-    classes = materialize(classes.withColumn("pivots", description), "permutations")
+    clique = clique_of(usable, threshold, options.crowd_sample, options.seed)
+    classes = classes.withColumns({"pivots": description, "clique": clique})
+    classes = materialize(classes, "permutations")
     slice_rows = options.slice_rows_for(usable.count, usable.dimension)
     summaries = materialize(_link_summaries(classes, slice_rows, threshold, options), "links")
     outcomes = (

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from carryover.llm.arrays import matrix, matrix_rows, nested, owners, ranges, unnested
 from carryover.llm.slicing import crowded_keys, each_slice, slice_of, with_slice_counts
 from carryover.llm.stable_hashing import HashTables, fit_tables, single_bucket
-from carryover.llm.vectors import Vectors, usable_vectors
+from carryover.llm.vectors import Vectors, sample_vectors, usable_vectors
 from carryover.scratch import materialize
 
 _QUERIES_AT_ONCE = 256
@@ -156,15 +156,11 @@ def _search(
     return ranking.across_tasks(found)
 
 
-def _sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(size).toArrow()
-
-
 def _fit(
     corpus: Vectors, queries: DataFrame, ranking: _Ranking, options: IndexOptions
 ) -> HashTables:
     """Fit tables to the true neighbours of a bounded sample of the queries."""
-    sample = _sample(queries, options.sample_queries, options.seed)
+    sample = sample_vectors(queries, options.sample_queries, options.seed)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,7 +173,8 @@ def _fit(
     if not len(truth):
         return single_bucket(corpus.dimension)
     vectors, query_of = matrix(truth["vector"]), pc.index_in(truth["query_id"], sample["id"])
-    background = _sample(corpus.rows, _BACKGROUND_PER_QUERY * options.sample_queries, ~options.seed)
+    background_rows = _BACKGROUND_PER_QUERY * options.sample_queries
+    background = sample_vectors(corpus.rows, background_rows, ~options.seed)
     return fit_tables(
         queries=matrix(sample["vector"]),
         neighbours=[vectors[query_of.to_numpy() == query] for query in range(len(sample))],

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carryover.llm.arrays import matrix
 from carryover.llm.frames import column
 from carryover.scratch import materialize
 
@@ -41,3 +44,14 @@ def usable_vectors(rows: DataFrame, key: str, vector: str, dimension: int | None
     dimension, count = commonest or (0, 0)
     alike = stored.where(F.col("dimension") == dimension).drop("dimension")
     return Vectors(alike, count, dimension)
+
+
+def sample_vectors(rows: DataFrame, size: int, seed: int) -> pa.Table:
+    """At most ``size`` rows, chosen by a seeded hash of their ``id``."""
+    return rows.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(size).toArrow()
+
+
+def scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors scaled by powers of two, which changes no cosine and keeps squares in range."""
+    values = matrix(vectors)
+    return np.ldexp(values, -np.frexp(np.abs(values).max(1, keepdims=True))[1])
