@@ -71,6 +71,17 @@ class Output:
 Step = Callable[["Build"], Sequence[Output]]
 
 
+class Lane:
+    """Waves that follow each other at their own pace, beside the other members of a wave."""
+
+    def __init__(self, *waves: Wave):
+        self.waves = waves
+
+
+# One step, or steps and lanes that run side by side.
+Wave = Step | Sequence[Step | Lane]
+
+
 def after(*parents: Step) -> Callable[[Step], Step]:
     """Declare the steps whose tables a step reads or refers to."""
 
@@ -207,10 +218,11 @@ class Build:
         first = (highest or 0) + offset + 1
         return numbered.unionByName(assign_ids(further, name, ["account_id", "page_no"], first))
 
-    def run(self, *waves: Step | Sequence[Step]) -> Build:
+    def run(self, *waves: Wave) -> Build:
         """Run the steps, and before them their parents, that the loads have not finished.
 
-        Steps listed together run side by side, and must not number or update the same table.
+        Steps and lanes listed together run side by side. They must not number or update the same
+        table, nor have a parent in each other.
         """
         finished, run_no = self._progress()
 
@@ -221,12 +233,17 @@ class Build:
                 build._publish(step, run_no)
                 done.update(build.load_ids)
 
-        for wave in waves:
-            steps = [wave] if callable(wave) else wave
-            for step in steps:
-                for ancestor in ancestors(step):
-                    run_step(ancestor)
-            concurrently(self.source.spark, run_step, steps)
+        def run_member(member: Step | Lane) -> None:
+            if callable(member):
+                return run_step(member)
+            for wave in member.waves:
+                members = [wave] if callable(wave) else wave
+                for step in filter(callable, members):
+                    for ancestor in ancestors(step):
+                        run_step(ancestor)
+                concurrently(self.source.spark, run_member, members)
+
+        run_member(Lane(*waves))
         return self
 
     def _progress(self) -> tuple[dict[str, set[int]], int]:

@@ -1,7 +1,8 @@
 """The order of the builder steps, and how the tables of the model refer to each other.
 
-Steps in one list run side by side. Ids follow the order in which steps add to a table, and later
-choices prefer the lowest id, so debtors precede other contacts and phones precede other details.
+Members of one list run side by side, and a lane is a chain that waits for no other. Ids follow the
+order in which steps add to a table, so all steps that add to one table share a lane. Later choices
+prefer the lowest id, so debtors precede other contacts and phones precede other details.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from carryover.model import (
     parties,
     retained_rows,
 )
-from carryover.model.build import Step
+from carryover.model.build import Lane, Step, Wave
 from carryover.settings import Settings
 
 _NUMBERED_TABLES = """account address arrangement bank_transaction communication complaint contact
@@ -64,82 +65,60 @@ def _notes(settings: Settings) -> Step:
     return entries.note_entries if settings.fold_notes else entries.line_entries
 
 
-def delivery_steps(settings: Settings) -> list[list[Step]]:
+def delivery_steps(settings: Settings) -> list[Wave]:
     """The steps that the account, payment, note and cost extracts can feed."""
     return [
-        [accounts.accounts],
-        [ledger.bank_transactions, _notes(settings)],
-        [ledger.payments, ledger.costs],
+        accounts.accounts,
+        [Lane(ledger.bank_transactions, ledger.payments), ledger.costs, _notes(settings)],
     ]
 
 
-def core_steps(settings: Settings) -> list[list[Step]]:
+def core_steps(settings: Settings) -> list[Wave]:
     """The steps without which the new system cannot start collecting."""
     return [
-        [accounts.accounts],
-        [parties.debtors, ledger.bank_transactions, ledger.principals, _notes(settings)],
-        [parties.related_parties, ledger.payments, arrangements.arrangements],
-        [messages.text_messages],
-    ]
-
-
-def all_steps(settings: Settings) -> list[list[Step]]:
-    """Every step of the model."""
-    return [
-        [accounts.accounts],
+        accounts.accounts,
         [
-            parties.debtors,
-            ledger.bank_transactions,
+            Lane(parties.debtors, parties.related_parties, messages.text_messages),
+            Lane(ledger.bank_transactions, ledger.payments),
             ledger.principals,
-            ledger.costs,
             arrangements.arrangements,
-            accounts.workflow_lines,
             _notes(settings),
         ],
+    ]
+
+
+def all_steps(settings: Settings) -> list[Wave]:
+    """Every step of the model."""
+    contacts = Lane(
+        parties.debtors,
+        parties.representatives,
+        parties.related_parties,
+        insurance.insurance_parties,
         [
-            parties.representatives,
-            ledger.payments,
-            arrangements.instalments,
-            arrangements.reminders,
-            accounts.status_history,
-            attributes.attribute_groups,
-            attributes.attribute_values,
-        ],
-        [
-            parties.related_parties,
-            ledger.allocations,
-            ledger.statement_invoices,
-            accounts.account_outcomes,
-            complaints.complaints,
-        ],
-        [
-            insurance.insurance_parties,
-            ledger.account_totals,
-            accounts.treatment_plans,
-            entries.treatment_entries,
-        ],
-        [
-            contact_details.phones,
-            contact_details.addresses,
-            insurance.incidents,
+            Lane(contact_details.phones, contact_details.emails, insurance.insurance_details),
+            Lane(contact_details.addresses, insurance.insurance_addresses),
+            Lane(insurance.incidents, [insurance.police_reports, insurance.witnesses]),
+            Lane(messages.email_messages, messages.letters),
+            Lane(messages.contact_events, messages.call_history),
+            Lane(correspondence.correspondence, correspondence.correspondence_counters),
             messages.text_messages,
-            messages.email_messages,
-            messages.contact_events,
-        ],
-        [
-            contact_details.emails,
-            insurance.insurance_addresses,
-            insurance.police_reports,
-            messages.letters,
-            correspondence.correspondence,
         ],
+    )
+    money = Lane(
+        [Lane(ledger.bank_transactions, ledger.payments), ledger.principals, ledger.costs],
+        [ledger.allocations, ledger.statement_invoices],
+        ledger.account_totals,
+    )
+    return [
+        accounts.accounts,
         [
-            insurance.insurance_details,
-            insurance.witnesses,
-            messages.call_history,
-            correspondence.correspondence_counters,
-            accounts.account_names_and_contacts,
+            contacts,
+            money,
+            Lane(_notes(settings), accounts.account_outcomes, entries.treatment_entries),
+            Lane(arrangements.arrangements, [arrangements.instalments, arrangements.reminders]),
+            Lane(accounts.workflow_lines, accounts.status_history, accounts.treatment_plans),
+            Lane(attributes.attribute_groups, attributes.attribute_values, complaints.complaints),
         ],
-        [contact_upkeep.audit_snapshots],
+        [contact_upkeep.audit_snapshots, accounts.account_names_and_contacts],
         [contact_upkeep.address_states, contact_upkeep.primary_details],
     ]

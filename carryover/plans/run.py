@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carryover.codes.domains import publish_canonical_staging
 from carryover.errors import LoadError, MappingError
 from carryover.findings import report_findings
-from carryover.model.build import Build, Step
+from carryover.model.build import Build, Wave
 from carryover.operators.conform import union_all
 from carryover.plans.gates import Judgement
 from carryover.plans.handover import enter_loads
@@ -103,7 +103,7 @@ class Run:
         """The build over the loads that are not complete yet."""
         return replace(self.build, loads=self.register.unfinished(self.build.loads))
 
-    def migrate(self, waves: Sequence[Sequence[Step]], coded_tables: Sequence[str]) -> None:
+    def migrate(self, waves: Sequence[Wave], coded_tables: Sequence[str]) -> None:
         """Rewrite the codes of some staged tables, then run the steps that are still to do."""
         build = self.unfinished
         if build.loads:

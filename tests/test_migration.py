@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carryover.errors import LoadError, MappingError, ReconciliationError
 from carryover.model import catalog
-from carryover.model.build import Load, ancestors
+from carryover.model.build import Lane, Load, ancestors
 from carryover.plans import migration, sql, staging
 from carryover.plans.delivery import run_migration
 from carryover.plans.loads import LoadRegister, Request
@@ -242,12 +242,22 @@ def test_a_job_on_the_model_equals_its_statement(
     assert_matches_sql(job(spark, rough_data, out, IN_TARGET), statement, rough_data)
 
 
+def finished_after(member, earlier):
+    """The steps done after a step or lane, each of which must come once and after its parents."""
+    if callable(member):
+        assert earlier.issuperset(ancestors(member)) and member not in earlier, member.__name__
+        return earlier | {member}
+    for wave in member.waves:
+        members = [wave] if callable(wave) else wave
+        added = [step for one in members for step in finished_after(one, earlier) - earlier]
+        assert len(added) == len(set(added))
+        earlier = earlier.union(added)
+    return earlier
+
+
 def test_every_step_follows_its_parents_in_an_earlier_wave():
     for plan in (catalog.delivery_steps, catalog.core_steps, catalog.all_steps):
-        earlier = set()
-        for wave in plan(Settings()):
-            assert all(earlier.issuperset(ancestors(step)) for step in wave)
-            earlier.update(wave)
+        assert finished_after(Lane(*plan(Settings())), set())
 
 
 def test_ids_of_the_model_are_consecutive_above_the_targets(model, rough_data):
