@@ -21,6 +21,7 @@ from carryover.llm.piece_sampling import sample_segmentations
 from carryover.llm.sharding import write_shards
 from carryover.llm.simhash import near_duplicate_groups
 from carryover.llm.toxicity import score_toxicity, train_toxicity
+from carryover.llm.url_filter import judge_captures
 from carryover.scratch import scratch_folder
 
 BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
@@ -79,6 +80,16 @@ def packed_documents(
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+def capture_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL lists blocked each capture at the time of its fetch.
+
+    Reads two further tables: ``captures`` (url, fetched_at) and ``url_lists`` (list_name, pattern,
+    action, effective_at, and optionally expires_at).
+    """
+    changes = read_table(spark, data_dir, "url_lists")
+    return judge_captures(read_table(spark, data_dir, "captures"), changes)
+
+
 def sharded_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
