@@ -18,6 +18,7 @@ from carryover.scratch import materialize
 
 # monotonically_increasing_id keeps the partition above, and the row's position in, these bits.
 _POSITION_BITS = 33
+POSITION_IN_TASK = f"(monotonically_increasing_id() & {2**_POSITION_BITS - 1})"
 
 
 def _segmented(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
@@ -33,7 +34,7 @@ def _segmented(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
         .sortWithinPartitions(*order_by, "_row_hash")
         .drop("_row_hash", "_origin")
     )
-    position = f"monotonically_increasing_id() & {2**_POSITION_BITS - 1} AS _position"
+    position = f"{POSITION_IN_TASK} AS _position"
     return materialize(
         ranged.selectExpr("*", "spark_partition_id() AS _segment", position), "order"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -35,17 +35,24 @@ def _checkpoint_directory(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to a new scratch folder and read them back.
+def _save_plainly(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(
+    rows: DataFrame, label: str, save: Callable[[DataFrame, str], DataFrame] = _save_plainly
+) -> DataFrame:
+    """Write rows to a new scratch folder and read them back, by default as plain Parquet.
 
     This cuts the lineage, survives lost executors, and tells Spark the rows' real size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder, mode="errorifexists")
+    stored = save(rows, folder)
     if (made := _made_in_scope.get()) is not None:
         made.append((spark, folder))
-    return spark.read.schema(rows.schema).parquet(folder)
+    return stored
 
 
 @contextmanager
