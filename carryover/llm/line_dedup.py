@@ -2,17 +2,21 @@
 
 A line's spread is the number of distinct sites on which it occurs; how often one site repeats it
 does not matter. Everything here is DataFrame functions. Only hashes are shuffled to find the
-boilerplate, and the texts are shuffled at most once to remove it.
+boilerplate, and it is removed where the texts lie unless its hashes are too many to send there.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carryover.functions.literals import constant
 from carryover.llm.frames import column, packed, unpacked
+from carryover.operators.bloom import KeyFilter
+from carryover.operators.joins import one_per_key
 from carryover.runtime import tune
 from carryover.scratch import materialize
 
@@ -20,24 +24,31 @@ from carryover.scratch import materialize
 _DOUBTED_ERRORS = 6
 _DOUBTED_SITES = 2
 
+# So many hashes of boilerplate, some 2 MB, are sent to every task.
+BROADCAST_LINES = 250_000
+_HASHES_PER_SLOT = 8
+
+
+def _trimmed(line: Column | str) -> Column:
+    return F.btrim(line, F.lit(" \t\r"))
+
 
 def line_occurrences(documents: DataFrame, key: str, text: str, site: str) -> DataFrame:
     """One narrow row per line that is not blank.
 
-    Returns the document's ``key``, ``text_hash`` and ``site_hash``, and the line's ``position``
-    and ``line_hash``.
+    Returns the document's ``key``, ``text_hash``, ``text_bytes`` and ``site_hash``, and the line's
+    ``position``, ``line_hash`` and ``line_bytes``.
     """
     whole = documents.select(
         column(key).alias("key"),
         F.xxhash64(column(text)).alias("text_hash"),
+        F.octet_length(column(text)).alias("text_bytes"),
         F.when(column(site).isNotNull(), F.xxhash64(column(site))).alias("site_hash"),
         column(text).alias("text"),
     )
     lines = whole.select("*", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    trimmed = F.btrim("line", F.lit(" \t\r"))
-    return lines.where(trimmed != "").select(
-        "key", "text_hash", "site_hash", "position", F.xxhash64(trimmed).alias("line_hash")
-    )
+    described = {"line_hash": F.xxhash64(_trimmed("line")), "line_bytes": F.octet_length("line")}
+    return lines.where(_trimmed("line") != "").withColumns(described).drop("text", "line")
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int = 12) -> DataFrame:
@@ -64,6 +75,48 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int =
     return possible.where(is_certain).withColumn("exact", F.lit(False)).unionByName(counted)
 
 
+def _outside_copies(occurrences: DataFrame, widespread: DataFrame, copy_share: float) -> DataFrame:
+    """The widespread lines' occurrences in documents that do not mostly consist of such lines."""
+    shared = materialize(occurrences.join(widespread, "line_hash", "left_semi"), "shared")
+    lines = shared.select("text_hash", "text_bytes", "position", "line_bytes").distinct()
+    texts = one_per_key(lines, ["text_hash"], F.expr("sum(line_bytes) / max(text_bytes) AS share"))
+    return shared.join(texts.where(F.col("share") > copy_share), "text_hash", "left_anti")
+
+
+def _removed_in_place(records: DataFrame, original: Column, hashes: Sequence[int]) -> DataFrame:
+    """Filter each text's ``lines`` against a hash table that is a constant of the plan."""
+    slots: list[list[int]] = [[] for _ in range(len(hashes) // _HASHES_PER_SLOT + 1)]
+    for line_hash in hashes:
+        slots[line_hash % len(slots)].append(line_hash)
+    table = constant(slots, "array<array<bigint>>")
+
+    def is_listed(line_hash: Column) -> Column:
+        return F.array_contains(F.get(table, F.pmod(line_hash, len(slots)).cast("int")), line_hash)
+
+    def stays(line: Column) -> Column:
+        return ~F.exists(F.array(F.xxhash64(_trimmed(line))), is_listed)
+
+    split = records.withColumn("lines", F.split(original, "\n"))
+    return split.withColumn("remaining", F.filter("lines", stays))
+
+
+def _removed_by_join(records: DataFrame, original: Column, doomed: DataFrame) -> DataFrame:
+    """Bring the positions of doomed occurrences to those documents that may have any."""
+    removals = doomed.groupBy(F.struct("key", "text_hash").alias("document")).agg(
+        F.sort_array(F.collect_set("position")).alias("removed")
+    )
+    removals = materialize(removals, "removals")
+    marked = KeyFilter(removals, ["document"]).around(
+        records, lambda possible: possible.join(removals, "document", "left")
+    )
+    # The stretches between removed lines are sliced out, which is linear however many there are.
+    remaining = F.expr("""
+        flatten(zip_with(array_prepend(removed, -1), array_append(removed, size(lines)),
+                         (above, below) -> slice(lines, above + 2, below - above - 1)))""")
+    split = marked.withColumn("lines", F.when(F.isnotnull("removed"), F.split(original, "\n")))
+    return split.withColumn("remaining", remaining)
+
+
 def remove_boilerplate(
     documents: DataFrame,
     min_sites: int = 10,
@@ -71,37 +124,44 @@ def remove_boilerplate(
     key: str = "doc_id",
     text: str = "text",
     site: str = "source",
+    copy_share: float | None = None,
+    broadcast_lines: int = BROADCAST_LINES,
 ) -> DataFrame:
     """Take every line that occurs on at least ``min_sites`` sites out of every document.
 
     Lines end at a line feed and are compared by a 64-bit hash, without the spaces, tabs and
     carriage returns around them. Blank lines always stay, and so does the order of the rest.
 
+    An article that many sites carry is widespread in every line. With ``copy_share``, a document
+    of which widespread lines make up more than that share is taken for such a copy, exact or near,
+    and adds nothing to any line's spread. It then keeps its body for a later deduplication, and
+    loses only the lines that ordinary documents spread too.
+
     Every row and column is returned, with ``text`` rewritten and ``lines_removed`` added in place
     of any column of that name. A null text stays null, and a text of nothing but boilerplate
     becomes empty. A null site adds nothing to a line's spread, but its documents are cleaned too.
-    Keys may be null or repeated; they only spread the work on copies of one text.
+    Keys may be null or repeated; they only spread the work on copies of one text. Texts may have
+    any length, and an empty table gives an empty one.
+
+    Up to ``broadcast_lines`` distinct boilerplate lines, no text is shuffled. Beyond that, the
+    documents that may lose a line are shuffled once. The result is the same.
     """
     if min_sites < 1:
         raise ValueError("min_sites must be at least 1")
     occurrences = materialize(line_occurrences(documents, key, text, site), "lines")
     boilerplate = materialize(widespread_lines(occurrences, min_sites, sketch_bits), "boilerplate")
-    removals = (
-        occurrences.join(boilerplate, "line_hash", "left_semi")
-        .groupBy(F.struct("key", "text_hash").alias("document"))
-        .agg(F.sort_array(F.collect_set("position")).alias("removed"))
-    )
+    if copy_share is not None:
+        counted = materialize(_outside_copies(occurrences, boilerplate, copy_share), "counted")
+        boilerplate = materialize(widespread_lines(counted, min_sites, sketch_bits), "boilerplate")
     document = F.struct(column(key).alias("key"), F.xxhash64(column(text)).alias("text_hash"))
+    records = documents.select(packed(documents), document.alias("document"))
     original = F.col("record")[text]
-    marked = (
-        documents.select(packed(documents), document.alias("document"))
-        .join(materialize(removals, "removals"), "document", "left")
-        .withColumn("lines", F.when(F.isnotnull("removed"), F.split(original, "\n")))
-    )
-    # The stretches between removed lines are sliced out, which is linear however many there are.
-    remaining = F.expr("""
-        flatten(zip_with(array_prepend(removed, -1), array_append(removed, size(lines)),
-                         (above, below) -> slice(lines, above + 2, below - above - 1)))""")
-    cleaned = F.coalesce(F.array_join(remaining, "\n"), original)
-    removed = F.coalesce(F.array_size("removed"), F.lit(0))
-    return unpacked(marked, {text: cleaned, "lines_removed": removed})
+    hashes = boilerplate.select("line_hash").limit(broadcast_lines + 1).toArrow()["line_hash"]
+    if len(hashes) <= broadcast_lines:
+        filtered = _removed_in_place(records, original, hashes.to_pylist())
+    else:
+        doomed = occurrences.join(boilerplate, "line_hash", "left_semi")
+        filtered = _removed_by_join(records, original, doomed)
+    removed = F.expr("coalesce(array_size(lines) - array_size(remaining), 0)")
+    cleaned = F.when(removed > 0, F.array_join("remaining", "\n")).otherwise(original)
+    return unpacked(filtered, {text: cleaned, "lines_removed": removed})

@@ -1,10 +1,16 @@
 """Removing the lines that many sites share. The texts are made up for the tests."""
 
+import random
+from collections import defaultdict
+
+import pytest
+
 from carryover.llm.line_dedup import line_occurrences, remove_boilerplate, widespread_lines
 from carryover.llm.queries import documents_without_boilerplate
 from carryover.llm.sql import BOILERPLATE_FREE_TEXTS
 from tests.comparison import assert_matches_sql, rows
-from tests.llm.corpus import frame, plan_of
+from tests.llm.corpus import frame, plan_of, prose
+from tests.shuffles import shuffled_rows
 
 PAGES = "doc_id bigint, source string, text string"
 
@@ -48,12 +54,45 @@ def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
     assert far[0] > 250 and not far[1]
 
 
-def test_odd_rows_and_clashing_columns(spark):
+@pytest.mark.parametrize("broadcast_lines", [1000, 0], ids=["in place", "by a join"])
+def test_random_pages_equal_brute_force(spark, session_conf, broadcast_lines):
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chance, sites = random.Random(5), defaultdict(set)
+    pages = [
+        (n, f"site {n % 30}", [f"line {int(chance.paretovariate(0.05))}" for _ in range(2)])
+        for n in range(2000)
+    ]
+    for _, site, lines in pages:
+        for line in lines:
+            sites[line].add(site)
+    left = [(n, [line for line in lines if len(sites[line]) < 10]) for n, _, lines in pages]
+    table = frame(spark, [(n, site, "\n".join(lines)) for n, site, lines in pages], PAGES)
+    cleaned = remove_boilerplate(table, broadcast_lines=broadcast_lines)
+    assert rows(cleaned, "doc_id", "text") == [(n, "\n".join(lines)) for n, lines in left]
+    changed = sum(len(lines) < 2 for _, lines in left)
+    assert 0 < changed < 700
+    assert shuffled_rows(cleaned, "record") <= (0 if broadcast_lines else changed + 40)
+
+
+def test_copies_of_an_article_keep_their_body_and_lose_the_footer(spark):
+    chance = random.Random(6)
+    body = [prose(chance, 30) for _ in range(6)]
+    texts = ["\n".join(body)] * 6
+    texts += ["\n".join([prose(chance, 30), *body[1:]]) for _ in range(14)]
+    texts += [prose(chance, 40) for _ in range(10)]
+    pages = [(n, f"site {n}", f"{text}\nShare this page") for n, text in enumerate(texts)]
+    cleaned = remove_boilerplate(frame(spark, pages * 2, PAGES), copy_share=0.5)
+    assert rows(cleaned, "doc_id", "text") == sorted([*enumerate(texts)] * 2)
+
+
+@pytest.mark.parametrize("broadcast_lines", [1000, 0], ids=["in place", "by a join"])
+def test_odd_rows_and_clashing_columns(spark, broadcast_lines):
     long_text = "\n".join(f"ad\nline {n}" for n in range(20_000))
     pages = [(1, "a", None), (2, "a", ""), (None, "a", "ad\nx"), (None, "b", "y\nad")]
     pages += [(3, "a", "ad\nz"), (3, "a", "ad\nz"), (3, "a", "z\nad"), (4, "a", long_text)]
     extra = ("7 AS record", "8 AS removed", "9 AS `a.b`", "'old' AS LINES_REMOVED")
-    cleaned = remove_boilerplate(frame(spark, pages, PAGES).selectExpr("*", *extra), min_sites=2)
+    table = frame(spark, pages, PAGES).selectExpr("*", *extra)
+    cleaned = remove_boilerplate(table, min_sites=2, broadcast_lines=broadcast_lines)
     assert cleaned.columns[3:] == ["record", "removed", "a.b", "lines_removed"]
     assert rows(cleaned, "doc_id", "text", "lines_removed", "removed") == [
         (None, "x", 1, 8),
