@@ -9,6 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -58,6 +59,12 @@ def _splits_by_byte_level_pattern(definition: dict) -> bool:
     )
 
 
+def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The items of two arrays back in the order from which a mask had parted them."""
+    places = np.where(is_first, is_first.cumsum(), len(first) + (~is_first).cumsum()) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 class TokenizerFile:
     """The content of a ``tokenizers`` JSON file, which travels to the tasks.
 
@@ -68,6 +75,7 @@ class TokenizerFile:
         with open(path, encoding="utf-8") as file:
             self.definition = file.read()
         parsed = json.loads(self.definition)
+        self.special_names = [token["content"] for token in parsed.get("added_tokens", ())]
         self.token_bytes: np.ndarray | None = None
         if _splits_by_byte_level_pattern(parsed):
             vocabulary = parsed["model"]["vocab"]
@@ -78,17 +86,19 @@ class TokenizerFile:
 class Encoder:
     """Gives texts the ids that their tokenizer gives them, with no special tokens added.
 
-    The name of a special token in a text is ordinary text. A tokenizer that does not split by the
-    usual byte-level pattern is given whole texts instead of words.
+    The name of a special token in a text becomes that token, unless such names are to be spelled
+    as ordinary text. Texts in which one counts are given to the tokenizer whole instead of word by
+    word, and so are all texts if it does not split by the usual byte-level pattern.
     """
 
-    def __init__(self, file: TokenizerFile):
+    def __init__(self, file: TokenizerFile, spell_special_tokens: bool = False):
         # A task has one core, so the library's own threads would only contend with other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(file.definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = spell_special_tokens
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._special_names = [] if spell_special_tokens else file.special_names
         self._token_bytes = file.token_bytes
         self._memo = WordMemo(self._encode_words)
 
@@ -112,13 +122,22 @@ class Encoder:
         phrases = from_bytes(data, np.append(offsets[:-1:_WORDS_PER_PHRASE], offsets[-1]))
         ids, _ = unnested(self._encode_each(phrases))
         led = nested(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
-        both = pa.concat_arrays([led, self._encode_each(words.filter(~is_led))])
-        return both.take(np.where(is_led, is_led.cumsum(), len(led) + (~is_led).cumsum()) - 1)
+        return _interleaved(is_led, led, self._encode_each(words.filter(~is_led)))
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, first_words = cut_words(texts, _certain_boundaries)
+        ids, first_ids = unnested(self._memo(words))
+        return ids, first_ids[first_words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and the offsets of the texts among them."""
         if self._token_bytes is None:
             return unnested(self._encode_each(texts))
-        words, first_words = cut_words(texts, _certain_boundaries)
-        ids, first_ids = unnested(self._memo(words))
-        return ids, first_ids[first_words]
+        is_special = np.zeros(len(texts), bool)
+        for name in self._special_names:
+            is_special |= pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
+        if not is_special.any():
+            return self._encode_by_word(texts)
+        special = self._encode_each(texts.filter(is_special))
+        plain = nested(*self._encode_by_word(texts.filter(~is_special)))
+        return unnested(_interleaved(is_special, special, plain))

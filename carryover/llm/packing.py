@@ -1,7 +1,8 @@
 """Packing tokenized documents into as few training sequences as possible, without needless cuts.
 
 Documents are tokenized where they lie. The pieces are counted per length, one plan is made for the
-whole corpus from these counts, and each piece finds its place from its rank among its length.
+whole corpus from these counts, and each piece finds its place from its rank among its length. Only
+counts are ever shuffled: the token ids are stored once, and ranked where they were stored.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +20,8 @@ from carryover.llm.byte_pairs import Encoder, TokenizerFile
 from carryover.llm.frames import column, packed, unpacked
 from carryover.llm.linear_grouping import Pattern, plan_sequences
 from carryover.llm.texts import chunks, from_bytes
-from carryover.operators.ordering import assign_ids
+from carryover.operators.buckets import Buckets
+from carryover.operators.ordering import POSITION_IN_TASK
 from carryover.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -45,6 +47,7 @@ def cut_documents(
     id_bytes: int = 4,
     key: str = "doc_id",
     text: str = "text",
+    spell_special_tokens: bool = False,
 ) -> DataFrame:
     """Tokenize whole texts, end each with ``end_id``, and cut those that outgrow a sequence.
 
@@ -53,6 +56,9 @@ def cut_documents(
     Only a document's first piece can be shorter than a sequence. An id that does not fit its bytes
     fails the job. A null or empty text is one piece that holds only ``end_id``. Rows with null or
     repeated keys are documents like any other. Other columns are ignored.
+
+    The name of a special token in a text becomes that token, as the tokenizer has it. With
+    ``spell_special_tokens`` it is ordinary text, so that no document can pose as several.
     """
     if sequence_tokens < 1:
         raise ValueError("a sequence holds at least one token")
@@ -61,7 +67,7 @@ def cut_documents(
     schema = StructType([texts.schema["key"], *StructType.fromDDL(_PIECE)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(file)
+        encoder = Encoder(file, spell_special_tokens)
         for batch in batches:
             for chunk in chunks(batch["text"], _CHUNK_BYTES):
                 ids, offsets = encoder.encode(batch["text"][chunk].fill_null(""))
@@ -75,8 +81,16 @@ def cut_documents(
     return texts.mapInArrow(cut, schema).withColumnRenamed("key", key)
 
 
-def _place_by_rank(plan: list[Pattern], rank: str) -> Column:
-    """The ``sequence_id`` and ``offset`` that a plan gives to pieces ranked by length from 0."""
+def _rank_shifts(runs: DataFrame) -> DataFrame:
+    """Per block, what turns a piece's position there into its rank among all of its length."""
+    so_far = Window.partitionBy("length").orderBy("block")
+    shifted = runs.withColumn("shift", F.sum("n").over(so_far) - F.col("n") - F.col("head"))
+    shifts = F.map_from_entries(F.collect_list(F.struct("length", "shift")))
+    return shifted.groupBy("block").agg(shifts.alias("shifts"))
+
+
+def _place_by_rank(plan: list[Pattern], counts: np.ndarray, size: str, rank: str) -> Column:
+    """The ``sequence_id`` and ``offset`` that a plan gives to the piece of a size and a rank."""
     runs, first_sequence = [], 0
     for pattern in plan:
         offset = 0
@@ -85,17 +99,18 @@ def _place_by_rank(plan: list[Pattern], rank: str) -> Column:
             offset += length * each
         first_sequence += pattern.sequences
     table = np.array(sorted(runs), np.int64).reshape(-1, 5)
-    first_ranks = offsets_of(table[:, -1])
+    first_ranks, shorter = offsets_of(table[:, -1]), offsets_of(counts)
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
-    def place(ranks: pa.Array) -> pa.Array:
-        run = np.searchsorted(first_ranks, ranks.to_numpy(), "right") - 1
+    def place(sizes: pa.Array, ranks: pa.Array) -> pa.Array:
+        overall = shorter[sizes.to_numpy()] + ranks.to_numpy()
+        run = np.searchsorted(first_ranks, overall, "right") - 1
         lengths, sequences, offsets, per_sequence, _ = table[run].T
-        sequence, position = np.divmod(ranks.to_numpy() - first_ranks[run], per_sequence)
+        sequence, position = np.divmod(overall - first_ranks[run], per_sequence)
         found = [sequences + sequence, offsets + position * lengths]
         return pa.StructArray.from_arrays(found, ["sequence_id", "offset"])
 
-    return place(rank)
+    return place(size, rank)
 
 
 def pack_pieces(
@@ -107,27 +122,33 @@ def pack_pieces(
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset`` there, both gapless from 0.
 
-    Only ``length`` and ``key`` are read; the key mixes pieces of equal length reproducibly. See
+    Only ``length`` and ``key`` are read; the key mixes a partition's pieces of equal length. See
     :func:`plan_sequences` for ``groups`` and ``small_share``. Every row and column is returned,
     repeats included, and the two results replace any columns of their names. An empty table gives
     an empty one. A length that is null or not from 1 to ``sequence_tokens`` is refused.
     """
-    row = F.monotonically_increasing_id().alias("row")
-    stored = materialize(pieces.select(packed(pieces), row), "pieces")
-    length = F.col("record")["length"]
-    sizes = stored.select(
-        "row",
-        F.when(length.between(1, sequence_tokens), length).otherwise(0).alias("length"),
-        F.xxhash64(F.col("record")[key]).alias("mix"),
+    length = F.when(F.col("length").between(1, sequence_tokens), F.col("length")).otherwise(0)
+    in_blocks = (
+        pieces.select(packed(pieces), length.cast("int").alias("length"))
+        .sortWithinPartitions("length", F.xxhash64(F.col("record")[key]))
+        .selectExpr("*", "spark_partition_id() AS block", f"{POSITION_IN_TASK} AS position")
     )
+    # A block is what one task holds, so bucketing by it moves no row.
+    buckets = Buckets.like_shuffles(pieces.sparkSession, ["block"])
+    stored = materialize(in_blocks, "pieces", buckets.save)
+    runs = stored.groupBy("block", "length").agg(F.expr("count(*) n"), F.expr("min(position) head"))
+    runs = materialize(runs, "lengths")
     counts = np.zeros(sequence_tokens + 1, np.int64)
-    for one_length, count in sizes.groupBy("length").count().collect():
+    for one_length, count in runs.groupBy("length").sum("n").collect():
         counts[one_length] = count
     if counts[0]:
         raise ValueError(f"{counts[0]} pieces have no length from 1 to {sequence_tokens}")
-    place = _place_by_rank(plan_sequences(counts, groups, small_share), "rank")
-    ranked = assign_ids(sizes, "rank", ["length", "mix", "row"], first=0)
-    placed = stored.join(ranked.select("row", place.alias("place")), "row")
+    place = _place_by_rank(plan_sequences(counts, groups, small_share), counts, "length", "rank")
+    placed = (
+        stored.join(_rank_shifts(runs).hint("shuffle_hash"), "block")
+        .selectExpr("record", "length", "position + shifts[length] AS rank")
+        .withColumn("place", place)
+    )
     return unpacked(placed, {name: F.col("place")[name] for name in ("sequence_id", "offset")})
 
 

@@ -23,12 +23,11 @@ from carryover.llm.linear_grouping import (
 from carryover.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from carryover.llm.queries import BYTE_PAIR_VOCABULARY, packed_documents
 from tests.comparison import rows
-from tests.llm.corpus import ODD_TEXTS, frame, prose, sample_texts
+from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose, sample_texts
 
 
 def library_encoder(name=BYTE_PAIR_VOCABULARY):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -49,7 +48,7 @@ def assert_plan_holds(plan, counts):
 def test_encoding_by_word_equals_the_library(name, monkeypatch):
     monkeypatch.setattr(text_helpers, "REMEMBERED_BYTES", 100_000)
     chance = random.Random(11)
-    marks = [*"ab sdt'.,1é日\n\n  \t\r\x1f\x85\u00a0\u2003\u3000—", "'ll", " the"]
+    marks = [*"ab sdt'.,1é日\n\n  \t\r\x1f\x85\u00a0\u2003\u3000—", "'ll", " the", "<|endoftext|>"]
     encoder, expected = Encoder(TokenizerFile(tokenizer_file(name))), library_encoder(name)
     for _ in range(8):
         texts = ["".join(chance.choices(marks, k=chance.randrange(14))) for _ in range(1500)]
@@ -59,6 +58,12 @@ def test_encoding_by_word_equals_the_library(name, monkeypatch):
         assert found == list(map(expected, texts))
 
 
+def test_a_special_token_in_a_text_is_spelled_out_only_when_asked():
+    file, text = TokenizerFile(tokenizer_file(BYTE_PAIR_VOCABULARY)), "a <|endoftext|> b"
+    assert Encoder(file).encode(pa.array([text]))[0].tolist() == library_encoder()(text)
+    assert len(Encoder(file, spell_special_tokens=True).encode(pa.array([text]))[0]) == 9
+
+
 def test_groups_have_equal_cardinality_and_round_up():
     groups = equal_groups(np.array([0, 1, 4, 0, 2, 2]), 3)
     assert {size: group.tolist() for size, group in groups.items()} == {
@@ -146,6 +151,18 @@ def test_odd_documents_come_back_out_of_their_sequences(spark):
         assert [n for _, ids in sorted(found[key].items()) for n in ids] == [*encode(text), 7]
 
 
+def test_token_ids_enter_no_exchange(spark, session_conf):
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pieces = spark.range(0, 3000, numPartitions=20).selectExpr(
+        "id AS doc_id", "id % 15 + 1 AS length", "binary('ids') AS token_ids"
+    )
+    placed = pack_pieces(pieces, 16)
+    above_the_ids, found, _ = plan_of(placed).partition("FileScan")
+    assert found and "Exchange" not in above_the_ids and "ShuffledHashJoin" in above_the_ids
+    places = rows(placed, "sequence_id", "offset", "length")
+    assert len({(sequence, at + n) for sequence, at, size in places for n in range(size)}) == 24_000
+
+
 def test_repeats_clashing_columns_and_bad_lengths(spark):
     pieces = frame(spark, [(1, 2, 9, 9)] * 4, "doc_id int, length int, row int, offset int")
     assert rows(pack_pieces(pieces, 4), "row", "sequence_id", "offset") == [
