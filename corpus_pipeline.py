@@ -3,6 +3,8 @@
 Toxic documents go, boilerplate lines go, one of each group of near duplicates stays, and what is
 left is tokenized and packed. Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the
 folder of input tables, and its result is stored before the next stage reads it.
+
+Every stage works on whole texts of any length, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from carryover.scratch import discarding_intermediates, scratch_folder
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents finds toxic.
 
-    Null and empty texts stay, and so do all columns and the repeats of a clean row.
+    Null and empty texts stay, and so do the repeats of a clean row and all columns, whatever their
+    names. A very long text is scored whole, and an empty table stays empty.
     """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
@@ -30,9 +33,13 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and recount ``n_chars`` where a text changed.
 
-    Every row and column stays, even if its text becomes empty. A null text stays null.
+    A document that many sources carry, exactly or nearly, keeps its body, so that the next stage
+    can keep one copy of it. Every row stays, even if its text becomes empty, and so does every
+    column, whatever its name. A null text stays null, a very long one is cleaned in all its lines,
+    and an empty table stays empty.
     """
-    cleaned = remove_boilerplate(docs.select(packed(docs), "doc_id", "source", "text"))
+    pages = docs.select(packed(docs), "doc_id", "source", "text")
+    cleaned = remove_boilerplate(pages, copy_share=0.5)
     n_chars = F.expr("if(lines_removed > 0, length(text), record.n_chars)")
     return unpacked(cleaned, {"text": F.col("text"), "n_chars": n_chars})
 
@@ -41,6 +48,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     """Keep the smallest ``doc_id`` of each group whose fingerprints are within two bits.
 
     Null and empty texts form one group, repeated rows are kept once, and rows without an id stay.
+    All columns stay, whatever their names. A very long text is fingerprinted whole, and an empty
+    table stays empty.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
@@ -48,7 +57,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its 16-bit ``token_ids`` and its place in a sequence.
 
-    A null or empty text is a piece that holds only the end-of-document id.
+    A null or empty text is a piece that holds only the end-of-document id, and a very long one is
+    many pieces. Repeated rows are packed each. Other columns are left behind, and an empty table
+    gives no pieces.
     """
     return pack_pieces(cut_documents(docs, tokenizer_file(BYTE_PAIR_VOCABULARY), id_bytes=2))
 

@@ -46,6 +46,18 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert pieces.where("length(token_ids) != 2 * length OR offset + length > 2048").isEmpty()
 
 
+def test_a_widely_copied_article_survives_once_and_a_long_text_stays_whole(spark, tmp_path):
+    chance = random.Random(18)
+    article = "\n".join(prose(chance, 40) for _ in range(5))
+    kept = {key: prose(chance, 60) for key in range(24)} | {24: prose(chance, 150_000), 30: article}
+    texts = [*kept.items(), *[(key, article) for key in range(31, 50)]]
+    write_corpus(spark, tmp_path, [(key, f"{text}\n{FOOTER}") for key, text in texts])
+    pieces = corpus_pipeline.run(spark, tmp_path, str(tmp_path / "out"))
+    deduplicated = spark.read.parquet(f"{tmp_path}/out/simhash_near_dedup")
+    assert rows(deduplicated, "doc_id", "text") == list(kept.items())
+    assert pieces.where("doc_id = 24").count() > 150_000 / 2048
+
+
 @pytest.mark.parametrize("texts", [[], [(1, None)]], ids=["no rows", "no text"])
 def test_a_corpus_without_words(spark, tmp_path, texts):
     write_corpus(spark, tmp_path, texts)
