@@ -21,12 +21,17 @@ JOBS = (
     queries.sharded_documents,
     queries.sampled_segmentations,
     queries.simhash_duplicates,
+    queries.document_quality,
+    queries.document_manifest,
+    queries.verified_documents,
+    queries.spelling_variants,
 )
 
 # The flag of each parameter that a job may have, whether it is required, and its meaning.
 _OPTIONS = {
     "data_dir": ("--data", True, "the folder of input tables"),
-    "output_dir": ("--output", True, "write the shards to this new folder"),
+    "output_dir": ("--output", True, "write the shards or the manifest to this new folder"),
+    "manifest_dir": ("--manifest", True, "the folder of a written manifest"),
     "tokenizer_dir": ("--tokenizers", False, "the folder of vocabularies, or else TOKENIZER_DIR"),
 }
 

@@ -15,11 +15,14 @@ from carryover.llm.frames import read_table, tokenizer_file
 from carryover.llm.kernel_svm import ToxicityModel
 from carryover.llm.licenses import scan_licenses
 from carryover.llm.line_dedup import remove_boilerplate
+from carryover.llm.line_quality import clean_lines, with_text_statistics
+from carryover.llm.merkle import Manifest, build_manifest, verify_leaves
 from carryover.llm.neighbours import nearest_neighbours
 from carryover.llm.packing import cut_documents, pack_pieces
 from carryover.llm.piece_sampling import sample_segmentations
 from carryover.llm.sharding import write_shards
 from carryover.llm.simhash import near_duplicate_groups
+from carryover.llm.spelling import count_words, group_spellings, word_occurrences
 from carryover.llm.toxicity import score_toxicity, train_toxicity
 from carryover.llm.url_filter import judge_captures
 from carryover.scratch import scratch_folder
@@ -27,6 +30,7 @@ from carryover.scratch import scratch_folder
 BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 SHARDS = 24
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +123,43 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     groups = near_duplicate_groups(documents, shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word statistics, what its lines lose to the rules, and whether it is kept.
+
+    A document fails outright if it has under 50 words, or if over half of them are repeated.
+    """
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    failed = "n_words < 50 OR 2 * n_repeat_words > n_words"
+    return clean_lines(with_text_statistics(documents)).selectExpr(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        f"{failed} AS base_failed",
+        f"kept AND NOT ({failed}) AS kept",
+        "lines_removed",
+        "lost_share",
+    )
+
+
+def document_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a Merkle manifest of the documents, and list each language's subroot and the root."""
+    manifest = build_manifest(read_table(spark, data_dir, "documents"), MANIFEST_FIELDS)
+    return manifest.save(output_dir or scratch_folder(spark, "manifest")).summary()
+
+
+def verified_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Every leaf of a written manifest with its proof, and whether its document is unchanged."""
+    documents = read_table(spark, data_dir, "documents")
+    return verify_leaves(Manifest.load(spark, manifest_dir), documents)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent word of six letters or more, with the spelling that it is a variant of."""
+    return group_spellings(count_words(word_occurrences(read_table(spark, data_dir, "documents"))))
