@@ -1,14 +1,19 @@
 """The new system's lookups and the migration's mapping rules.
 
-Both are hand-kept settings that do not grow with the data, so they are read once, behind a check
-of their size, and each dictionary is settled before any job runs. Labels repeat in several
-spellings and rules contradict each other: the lowest label id and the first rule win.
+Both are hand-kept settings, so they are read once, behind a check of their size, and each
+dictionary is settled before any job runs. A domain that is too large for that stays in its table,
+and values resolve in it through a join. Labels repeat in several spellings and rules contradict
+each other: the lowest label id and the first rule win.
+
+A *topic* is one domain's labels or rules, such as ``cost_type rules``.
 """
 
 from __future__ import annotations
 
 import copy
+import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable
 from datetime import datetime
 from functools import cached_property
@@ -17,9 +22,11 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.functions.text import NOT_IN_KEYS, NO_BREAK_SPACE, WHITE_SPACE, match_key
-from carryover.operators.joins import lookup
-from carryover.runtime import collect_bookkeeping
+from carryover.errors import MappingError
+from carryover.functions.literals import is_among
+from carryover.functions.text import NOT_IN_KEYS, NO_BREAK_SPACE, WHITE_SPACE, clean_text, match_key
+from carryover.operators.joins import best_match, lookup
+from carryover.runtime import MAX_BOOKKEEPING_ROWS, collect_bookkeeping
 
 Entry = TypeVar("Entry")
 
@@ -69,41 +76,117 @@ def _cleaned(entry: Entry, *fields: str) -> Entry:
     return entry._replace(**{name: text.strip(WHITE_SPACE) or None for name, text in texts.items()})
 
 
-class Codebook:
-    """Lookup labels and mapping rules, each read when first needed."""
+def _digest(entries: Iterable) -> str:
+    return hashlib.sha256(repr(list(entries)).encode()).hexdigest()[:16]
 
-    def __init__(self, read: Callable[[str], DataFrame]):
-        self._read = read
-        self.complete = self
 
-    @cached_property
-    def _labels(self) -> list[Label]:
-        rows = collect_bookkeeping(self._read("lookup_labels"), "lookup labels")
-        return sorted(
-            (_cleaned(Label(*r), "label", "description") for r in rows), key=lambda r: r[0]
-        )
+class _Listing:
+    """One of the two tables, with as many of its domains in memory as ``capacity`` rows allow."""
+
+    def __init__(self, read: Callable[[], DataFrame], kind: type, texts: tuple, capacity: int):
+        self._read, self._kind, self._texts, self._capacity = read, kind, texts, capacity
+        self._digests: dict[str, str] = {}
 
     @cached_property
-    def _rules(self) -> list[Rule]:
-        rows = collect_bookkeeping(self._read("mapping_rules"), "mapping rules")
-        return sorted((_cleaned(Rule(*row), "code", "label") for row in rows), key=lambda r: r[0])
+    def _domains(self) -> dict[str, list | None]:
+        """Each domain's cleaned entries by id, or None for the largest ones if not all fit."""
+        table, left_out = self._read(), []
+        rows = table.take(self._capacity + 1)
+        if len(rows) > self._capacity:
+            sizes = dict(collect_bookkeeping(table.groupBy("domain").count(), "domains"))
+            while sum(sizes.values()) > self._capacity:
+                left_out.append(max(sorted(sizes), key=sizes.get))
+                del sizes[left_out[-1]]
+            rows = table.where(~is_among("domain", left_out)).take(self._capacity)
+        domains = defaultdict(list)
+        for row in sorted(rows, key=lambda row: row[0]):
+            domains[row.domain].append(_cleaned(self._kind(*row), *self._texts))
+        return {**domains, **dict.fromkeys(left_out)}
+
+    def is_large(self, domain: str) -> bool:
+        return self._domains.get(domain, []) is None
+
+    def entries(self, domain: str) -> list:
+        if self.is_large(domain):
+            raise MappingError(f"domain {domain} has too many entries for this use")
+        return self._domains.get(domain, [])
+
+    def rows(self, domain: str) -> DataFrame:
+        cleaned = {name: clean_text(name) for name in self._texts}
+        return self._read().where(F.col("domain") == domain).withColumns(cleaned)
+
+    def digest(self, domain: str) -> str:
+        """A rule's id only gives its place, so renumbering rules in memory changes no digest."""
+        if domain not in self._digests:
+            if self.is_large(domain):
+                total = "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(20, 0)))"
+                content = self.rows(domain).selectExpr(total).first()
+            else:
+                first_field = 1 if self._kind is Rule else 0
+                content = [entry[first_field:] for entry in self.entries(domain)]
+            self._digests[domain] = _digest(content)
+        return self._digests[domain]
+
+
+class Codebook:
+    """Lookup labels and mapping rules, each read when first needed."""
+
+    def __init__(self, read: Callable[[str], DataFrame], capacity: int = MAX_BOOKKEEPING_ROWS):
+        texts = ("label", "description")
+        self._labels = _Listing(lambda: read("lookup_labels"), Label, texts, capacity)
+        self._rules = _Listing(lambda: read("mapping_rules"), Rule, ("code", "label"), capacity)
+        self._applied: frozenset[str] = frozenset()
+        self._consulted: set[str] = set()
 
     def without_rules(self, domain: str) -> Codebook:
-        """This codebook for data to which a domain's rules were already applied.
+        """This codebook for data to which a domain's rules were already applied."""
+        other = copy.copy(self)
+        other._applied = self._applied | {domain}
+        return other
 
-        Data that was left as it came needs the ``complete`` codebook, which stays at hand.
-        """
+    @property
+    def complete(self) -> Codebook:
+        """This codebook for data that was left as it came."""
         other = copy.copy(self)
-        other._rules = [rule for rule in self._rules if rule.domain != domain]
+        other._applied = frozenset()
         return other
 
+    def watched(self, topics: set[str]) -> Codebook:
+        """This codebook, adding to a set every topic that is consulted or was already applied."""
+        other = copy.copy(self)
+        other._consulted = topics
+        topics.update(f"{domain} rules" for domain in self._applied)
+        return other
+
+    def digest(self, topic: str, client: str | None = None) -> str:
+        """A hash of a topic's entries.
+
+        Of the entities, only a ``client``'s own and their groups concern it, so filing a new client
+        changes nothing for the others.
+        """
+        if topic == "entity labels" and client is not None:
+            return _digest(self._filings.get(upper(client), ()))
+        domain, _, kind = topic.rpartition(" ")
+        return (self._labels if kind == "labels" else self._rules).digest(domain)
+
+    @cached_property
+    def _filings(self) -> dict[str, list[tuple[Label, Label | None]]]:
+        """Per upper-cased name, the entities that bear it, each with its parent."""
+        by_id = {entity.label_id: entity for entity in self._labels.entries("entity")}
+        filings = defaultdict(list)
+        for entity in by_id.values():
+            filings[upper(entity.label)].append((entity, by_id.get(entity.parent_id)))
+        return filings
+
     def labels(self, domain: str) -> list[Label]:
         """A domain's labels, cleaned, lowest id first."""
-        return [label for label in self._labels if label.domain == domain]
+        self._consulted.add(f"{domain} labels")
+        return self._labels.entries(domain)
 
     def rules(self, domain: str) -> list[Rule]:
         """A domain's rules, cleaned, in order."""
-        return [rule for rule in self._rules if rule.domain == domain]
+        self._consulted.add(f"{domain} rules")
+        return [] if domain in self._applied else self._rules.entries(domain)
 
     def first_rules(self, domain: str) -> dict[str, Rule]:
         """The first rule per upper-cased code."""
@@ -134,27 +217,62 @@ class Codebook:
         named = {key: direct.get(key_of(rule.label)) for key, rule in aliases.items()}
         return {key: label for key, label in {**named, **direct}.items() if label}
 
-    def label_id(self, domain: str, text: str) -> Column:
-        """The id of one named label, ignoring case, as a constant; null if there is none."""
+    def id_of(self, domain: str, text: str) -> int | None:
+        """The id of one named label, ignoring case."""
+        if self._labels.is_large(domain):
+            named = self._label_rows(domain).where(F.upper("label") == upper(text))
+            return named.agg(F.min("label_id")).first()[0]
         label = self.by_text(domain).get(upper(text))
-        return F.expr(f"CAST({label.label_id if label else 'NULL'} AS bigint)")
+        return label and label.label_id
+
+    def label_id(self, domain: str, text: str) -> Column:
+        """The id of one named label as a constant; null if there is none."""
+        return F.lit(self.id_of(domain, text)).cast("bigint")
 
     def look_up(self, rows: DataFrame, value: Column | str, domain: str, into: str) -> DataFrame:
         """Add the id of the label that equals a value, ignoring case."""
+        if self._labels.is_large(domain):
+            known = self._label_rows(domain).selectExpr("upper(label) _key", f"label_id {into}")
+            return _joined(rows, F.upper(value), best_match(known, ["_key"], [into]))
         return lookup(rows, [F.upper(value)], ids_of(self.by_text(domain)), f"{into} bigint")
 
     def resolve(self, rows: DataFrame, value: Column | str, domain: str, into: str) -> DataFrame:
         """Add the id of the label that a value stands for, and its text as ``<into>_label``."""
+        if self._labels.is_large(domain) or self._rules.is_large(domain):
+            known = self._resolution_rows(domain).toDF("_key", into, f"{into}_label")
+            return _joined(rows, match_key(value), known)
         found = {
             key: (label.label_id, label.label) for key, label in self.resolutions(domain).items()
         }
         return lookup(rows, [match_key(value)], found, f"{into} bigint, {into}_label string")
 
+    def _label_rows(self, domain: str) -> DataFrame:
+        self._consulted.add(f"{domain} labels")
+        return self._labels.rows(domain)
+
+    def _resolution_rows(self, domain: str) -> DataFrame:
+        """The :meth:`resolutions` as a table of ``key``, ``label_id`` and ``label``."""
+        self._consulted.add(f"{domain} rules")
+        key = match_key("label").alias("key")
+        labels = self._label_rows(domain).select(key, "label_id", "label").where("key != ''")
+        direct = best_match(labels, ["key"], ["label_id"])
+        rules = self._rules.rows(domain).select(match_key("code").alias("code"), key, "rule_id")
+        aliases = best_match(rules.where("code != ''"), ["code"], ["rule_id"]).join(direct, "key")
+        both = direct.selectExpr("*", "false AS is_alias").union(
+            aliases.selectExpr("code", "label_id", "label", "true")
+        )
+        return best_match(both, ["key"], ["is_alias"]).drop("is_alias")
+
     def latest_loads(self) -> dict[str, Label]:
         """Per upper-cased client, its highest load in the target."""
         return first_by(reversed(self.labels("load")), lambda load: upper(load.label))
 
 
+def _joined(rows: DataFrame, key: Column, known: DataFrame) -> DataFrame:
+    """A shuffled join, in which adaptive execution can split the rows of a common code."""
+    return rows.withColumn("_key", key).join(known, "_key", "left").drop("_key")
+
+
 def ids_of(labels: dict[Hashable, Label]) -> dict[Hashable, tuple[int]]:
     """A dictionary of labels reduced to their ids."""
     return {key: (label.label_id,) for key, label in labels.items()}

@@ -14,7 +14,6 @@ from carryover.errors import MappingError, ReconciliationError
 from carryover.functions.literals import sql_literal
 from carryover.functions.text import clean_text, clean_text_sql, match_key, normalize_label, quoted
 from carryover.operators.conform import union_all
-from carryover.operators.joins import lookup
 from carryover.runtime import concurrently, together
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
@@ -105,10 +104,12 @@ def rewrite_codes(rows: DataFrame, table: str, codes: Codebook) -> DataFrame:
     return found.withColumns(rewritten).selectExpr(*map(quoted, rows.columns))
 
 
-def code_decisions(source: Source, columns: Sequence[CodedColumn] = CODED_COLUMNS) -> DataFrame:
-    """What becomes of each distinct code, per table and domain, and how many ``cells`` hold it.
+def code_decisions(
+    source: Source, columns: Sequence[CodedColumn] = CODED_COLUMNS, by: Sequence[str] = ()
+) -> DataFrame:
+    """What becomes of each distinct code, and its ``cells``, per table, domain and value of ``by``.
 
-    Each table is scanned once and counted before the dictionary is consulted.
+    Each table is scanned once and counted before the dictionaries are consulted.
     """
 
     def cells(table: str) -> DataFrame:
@@ -118,24 +119,28 @@ def code_decisions(source: Source, columns: Sequence[CodedColumn] = CODED_COLUMN
             if c.table == table
         )
         return source.staged(table).selectExpr(
-            f"'legacy_{table}' table_name", f"inline(array({coded}))"
+            *by, f"'legacy_{table}' table_name", f"inline(array({coded}))"
         )
 
-    counts = (
+    found = (
         union_all(map(cells, dict.fromkeys(column.table for column in columns)))
         .where("domain IS NOT NULL")
-        .groupBy("table_name", "domain", "old_value")
+        .groupBy(*by, "table_name", "domain", "old_value")
         .agg(F.count("*").alias("cells"))
     )
-    known = {}
-    for domain in {column.domain for column in columns}:
-        direct = source.codes.by_match_key(domain)
-        for key, label in source.codes.resolutions(domain).items():
-            known[domain, key] = (label.label, "label" if key in direct else "alias")
-    found = lookup(
-        counts, [F.col("domain"), match_key("old_value")], known, "label string, via string"
-    )
-    return found.withColumn("fallback", _fallback("domain", "old_value")).selectExpr(
+    domains = dict.fromkeys(column.domain for column in columns)
+    for domain in domains:
+        own = F.when(F.col("domain") == domain, F.col("old_value"))
+        found = source.codes.resolve(found, own, domain, domain)
+    label = F.coalesce(*[f"{domain}_label" for domain in domains])
+    via = F.when(match_key(label) == match_key("old_value"), "label").otherwise("alias")
+    decided = {
+        "label": label,
+        "via": F.when(label.isNotNull(), via),
+        "fallback": _fallback("domain", "old_value"),
+    }
+    return found.withColumns(decided).selectExpr(
+        *by,
         "table_name",
         "domain",
         "old_value",
@@ -148,7 +153,7 @@ def code_decisions(source: Source, columns: Sequence[CodedColumn] = CODED_COLUMN
 def missing_fallbacks(codes: Codebook) -> dict[str, str]:
     """The fallback labels, by domain, that the new system does not have."""
     fallbacks = {**BLANK_FALLBACKS, **UNMAPPED_FALLBACKS}.items()
-    return {name: text for name, text in fallbacks if text.upper() not in codes.by_text(name)}
+    return {name: text for name, text in fallbacks if codes.id_of(name, text) is None}
 
 
 def publish_canonical_staging(

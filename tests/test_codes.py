@@ -4,6 +4,7 @@ import pytest
 
 from carryover.codes import domains
 from carryover.codes.charges import reconcile_cost_codes
+from carryover.codes.codebook import Codebook
 from carryover.codes.incident_types import classify_incident_types
 from carryover.codes.users import map_operators
 from carryover.errors import MappingError
@@ -80,3 +81,22 @@ def test_a_strict_review_raises_on_undecided_money(spark, tmp_path):
     data = write_tables(tmp_path, legacy_costs=[{"chg_zzz": 7, "chg_col": 0}])
     with pytest.raises(MappingError, match="decision: ZZZ$"):
         reconcile_cost_codes(spark, data, settings=Settings(strict=True))
+
+
+def test_domains_too_large_for_memory_resolve_alike_through_joins(spark, rough_data):
+    source = Source(spark, rough_data)
+    joined = source.with_staging({}, Codebook(source.declared, capacity=5))
+    with pytest.raises(MappingError, match="too many entries"):
+        joined.codes.labels("account_status")
+
+    def outcomes(one):
+        accounts = one.staged("accounts", "worktype", "reason_closed")
+        found = one.codes.look_up(accounts, "worktype", "product", "product_id")
+        found = domains.with_label_id(found, one.codes, "reason_closed", "closure_reason", "id")
+        return rows(found), rows(domains.code_decisions(one)), domains.missing_fallbacks(one.codes)
+
+    assert outcomes(joined) == outcomes(source)
+    others = "domain != 'payment_method' OR label_id % 7 != 1"
+    fewer = Codebook(lambda name: source.declared(name).where(others), capacity=5)
+    topics = ("account_status labels", "payment_method labels")
+    assert [fewer.digest(topic) == joined.codes.digest(topic) for topic in topics] == [True, False]
