@@ -24,6 +24,11 @@ def parse_mixed_date(text: Column | str) -> Column:
     return F.regexp_replace(text, _ANY_DATE, _AS_ISO).try_cast("timestamp_ntz")
 
 
+def parse_mixed_date_sql(text: str) -> str:
+    """The SQL form of :func:`parse_mixed_date`, which can stand inside a lambda."""
+    return f"try_cast(regexp_replace({text}, r'{_ANY_DATE}', '{_AS_ISO}') AS timestamp_ntz)"
+
+
 def moment(value: datetime, months_before: int = 0) -> Column:
     """A literal time, or the same day and time some months earlier."""
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(' ')}' - INTERVAL '{months_before:d}' MONTH")

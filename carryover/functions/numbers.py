@@ -16,17 +16,20 @@ _ZERO = r"\A[+-]?(?:0+\.?0*|\.0+)[eE][+-]?\d+\z"
 _VANISHING = rf"\A{_MANTISSA}[eE]-0*[1-9]\d{{4,}}\z"
 
 
+def parse_money_sql(text: str) -> str:
+    """The SQL form of :func:`parse_money`, which can stand inside a lambda."""
+    return f"""coalesce(
+        IF({text} RLIKE r'{_NUMERAL}', try_cast({text} AS {MONEY}), NULL),
+        IF({text} RLIKE r'{_ZERO}|{_VANISHING}', 0, NULL))"""
+
+
 def parse_money(column: str) -> Column:
     """Read a decimal numeral as money, rounding half away from zero. All else gives null."""
-    return F.expr(
-        f"""coalesce(
-            IF({column} RLIKE r'{_NUMERAL}', try_cast({column} AS {MONEY}), NULL),
-            IF({column} RLIKE r'{_ZERO}|{_VANISHING}', 0, NULL))"""
-    )
+    return F.expr(parse_money_sql(column))
 
 
-def parse_integer(column: str) -> Column:
-    """Read a whole number, also one written like ``12.0`` or ``1e3``. All else gives null.
+def parse_integer_sql(text: str) -> str:
+    """The SQL form of :func:`parse_integer`.
 
     A numeral is whole if rounding it leaves its significant digits as they were.
     """
@@ -34,14 +37,17 @@ def parse_integer(column: str) -> Column:
     def significant_digits(numeral: str) -> str:
         return rf"btrim(regexp_replace(string({numeral}), r'[eE].*|\D', ''), '0')"
 
-    rounded = f"try_cast({column} AS decimal(19,0))"
-    return F.expr(
-        f"""CASE WHEN {column} RLIKE r'{_DIGITS}' THEN try_cast({column} AS bigint)
-            WHEN {column} RLIKE r'{_ZERO}' THEN 0
-            WHEN {column} IS NULL OR {column} NOT RLIKE r'{_NUMERAL}' THEN NULL
-            WHEN {significant_digits(column)} = {significant_digits(rounded)}
-            THEN try_cast({rounded} AS bigint) END"""
-    )
+    rounded = f"try_cast({text} AS decimal(19,0))"
+    return f"""CASE WHEN {text} RLIKE r'{_DIGITS}' THEN try_cast({text} AS bigint)
+        WHEN {text} RLIKE r'{_ZERO}' THEN 0
+        WHEN {text} IS NULL OR {text} NOT RLIKE r'{_NUMERAL}' THEN NULL
+        WHEN {significant_digits(text)} = {significant_digits(rounded)}
+        THEN try_cast({rounded} AS bigint) END"""
+
+
+def parse_integer(column: str) -> Column:
+    """Read a whole number, also one written like ``12.0`` or ``1e3``. All else gives null."""
+    return F.expr(parse_integer_sql(column))
 
 
 def money_total(column: str) -> Column:

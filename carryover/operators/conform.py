@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from carryover.functions.dates import parse_mixed_date
-from carryover.functions.numbers import parse_integer, parse_money
+from carryover.functions.dates import parse_mixed_date_sql
+from carryover.functions.numbers import parse_integer_sql, parse_money_sql
 from carryover.functions.text import clean_text_sql, quoted
 
 AS_DELIVERED = "as_delivered"
 TRUNCATED = "truncated"
 
+_NO_WIDTH = 2**31 - 1
 _PARSERS = {
-    "bigint": parse_integer,
-    "decimal": parse_money,
-    "timestamp": parse_mixed_date,
+    "bigint": parse_integer_sql,
+    "decimal": parse_money_sql,
+    "timestamp": parse_mixed_date_sql,
 }
 _ISSUES = {"bigint": "bad_number", "decimal": "bad_number", "timestamp": "bad_date"}
 _KINDS = {
@@ -49,7 +50,7 @@ class DeclaredColumn:
     def typed(self, text: str) -> Column:
         """The value of a cleaned cell."""
         if self.kind in _PARSERS:
-            return _PARSERS[self.kind](text)
+            return F.expr(_PARSERS[self.kind](text))
         return F.col(text) if self.width is None else F.substring(text, 1, self.width)
 
 
@@ -57,7 +58,8 @@ def issue_with(text: str, kind: str, width: str) -> Column:
     """The issue, if any, of typing a cleaned cell whose kind and width stand beside it."""
     issue = F.when(F.isnull(text), None)
     for name, parse in _PARSERS.items():
-        issue = issue.when(F.col(kind) == name, F.when(F.isnull(parse(text)), _ISSUES[name]))
+        unreadable = F.expr(f"{parse(text)} IS NULL")
+        issue = issue.when(F.col(kind) == name, F.when(unreadable, _ISSUES[name]))
     return issue.when(F.length(text) > F.col(width), TRUNCATED)
 
 
@@ -108,6 +110,47 @@ def coerce_types(cells: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFra
     return typed.selectExpr(*others, *names, f"struct({', '.join(losses)}) AS {AS_DELIVERED}")
 
 
+def coerce_array(rows: DataFrame, cells: str, columns: Sequence[DeclaredColumn]) -> DataFrame:
+    """Give the result of :func:`coerce_types` for an array with a cell per declared column.
+
+    That function has Spark generate a cleaner and a parser per column, which for hundreds of them
+    takes longer to compile than to run. Here the cells of each kind form one array, so the plan has
+    one of each per kind, and per column only the look at its place.
+    """
+    by_kind = defaultdict(list)
+    for index, column in enumerate(columns):
+        by_kind[column.kind if column.kind in _PARSERS else "string"].append(index)
+    texts, values, losses, places = [], [], [], {}
+    for kind, indices in by_kind.items():
+        picked = f"transform(array({', '.join(map(str, indices))}), i -> {cells}[i])"
+        cleaned = f"IF(cell IS NULL, NULL, {clean_text_sql('cell')})"
+        texts.append(f"transform({picked}, cell -> {cleaned}) AS _texts_{kind}")
+        if kind in _PARSERS:
+            parsed = f"IF(text IS NULL, NULL, {_PARSERS[kind]('text')})"
+            typed, is_lost = f"transform(_texts_{kind}, text -> {parsed})", "value IS NULL"
+        else:
+            widths = [_NO_WIDTH if columns[i].width is None else columns[i].width for i in indices]
+            cut = f"array({', '.join(map(str, widths))}), (text, width) -> substr(text, 1, width)"
+            typed, is_lost = f"zip_with(_texts_{kind}, {cut})", "value != text"
+        values.append(f"{typed} AS _values_{kind}")
+        compared = f"_texts_{kind}, _values_{kind}, (text, value) -> IF({is_lost}, text, NULL)"
+        losses.append(f"zip_with({compared}) AS _lost_{kind}")
+        places |= {index: f"{kind}[{place}]" for place, index in enumerate(indices)}
+
+    def spread(arrays: str) -> list[str]:
+        return [f"{arrays}_{places[n]} AS {quoted(one.name)}" for n, one in enumerate(columns)]
+
+    others = list(map(quoted, rows.drop(cells).columns))
+    return (
+        rows.selectExpr(*others, *texts)
+        .selectExpr("*", *values)
+        .selectExpr("*", *losses)
+        .selectExpr(
+            *others, *spread("_values"), f"struct({', '.join(spread('_lost'))}) AS {AS_DELIVERED}"
+        )
+    )
+
+
 def conform_columns(rows: DataFrame, layout: StructType) -> DataFrame:
     """Give rows exactly the layout's columns: missing ones are null and extra ones go.
 
@@ -121,12 +164,19 @@ def conform_columns(rows: DataFrame, layout: StructType) -> DataFrame:
             return name
         value = F.col(name) if field.name in found else F.lit(None)
         if kind and found.get(field.name) == "string":
-            value = _PARSERS[kind](name)
+            value = F.expr(_PARSERS[kind](name))
         return value.try_cast(field.dataType).alias(field.name)
 
     return rows.select(*map(conformed, layout))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Append frames by column name, keeping repeats. A column that a part lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    """Append frames by column name, keeping repeats. A column that a part lacks is null there.
+
+    Halves are appended first, since Spark analyses each union anew with all that is under it.
+    """
+    first, *others = parts = list(parts)
+    if not others:
+        return first
+    half = len(parts) // 2
+    return union_all(parts[:half]).unionByName(union_all(parts[half:]), allowMissingColumns=True)

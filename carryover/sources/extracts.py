@@ -6,7 +6,7 @@ large loose file is first cut into parts, each of which is then read like a file
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +18,13 @@ from carryover.functions import delimited
 from carryover.functions.charsets import decode_content, detect_encoding
 from carryover.functions.literals import constant, is_among, sql_literal
 from carryover.functions.text import clean_text, quoted, strip_sql
-from carryover.operators.conform import AS_DELIVERED, DeclaredColumn, coerce_types, issue_with
+from carryover.operators.conform import (
+    AS_DELIVERED,
+    DeclaredColumn,
+    coerce_array,
+    coerce_types,
+    issue_with,
+)
 from carryover.scratch import materialize
 from carryover.settings import Settings
 from carryover.sources.drop_folder import read_whole, route
@@ -34,6 +40,9 @@ KEYWORDS = {
 
 FILE_COLUMNS = ("file_name", "client_code", "keyword", "sequence_no")
 
+# Up to this many columns, code of its own for each is the faster way to type an extract.
+NARROW_COLUMNS = 32
+
 _DECLARED = "map<string, array<struct<header string, name string, kind string, width int>>>"
 
 _NAMES = f"transform({delimited.split_cells('first', 'damaged')}, cell -> {strip_sql('cell')})"
@@ -152,13 +161,8 @@ class Extracts:
     def cells(self, keyword: str, headers: Mapping[str, str]) -> DataFrame:
         """A keyword's records as text, with the cell under ``headers[name]`` in column ``name``."""
         names, record = list(map(quoted, headers)), (*FILE_COLUMNS, "record_no")
-        places = [
-            f"int(array_position(header, {sql_literal(text)})) - 1" for text in headers.values()
-        ]
-        files = self.where(is_among("keyword", [keyword])).split()
         return (
-            _numbered_records(files.selectExpr("*", f"array({', '.join(places)}) AS places"))
-            .selectExpr("*", f"{delimited.split_raw_cells('record', 'damaged')} AS cells")
+            self._placed_cells(keyword, headers.values())
             .selectExpr(
                 *record, "damaged", *[f"get(cells, places[{i}]) {n}" for i, n in enumerate(names)]
             )
@@ -182,7 +186,13 @@ class Extracts:
     def typed(self, keyword: str) -> DataFrame:
         """A keyword's records in its staging columns, with lost cells in ``as_delivered``."""
         columns = self.columns(keyword)
-        return coerce_types(self.cells(keyword, {c.name: c.header for c in columns}), columns)
+        if len(columns) <= NARROW_COLUMNS:
+            return coerce_types(self.cells(keyword, {c.name: c.header for c in columns}), columns)
+        unquoted = delimited.unquote("get(cells, place)", "damaged")
+        texts = f"transform(transform(places, place -> {unquoted}), t -> {self._or_null('t')})"
+        records = self._placed_cells(keyword, [column.header for column in columns])
+        ordered = records.selectExpr(*FILE_COLUMNS, "record_no", f"{texts} AS cells")
+        return coerce_array(ordered, "cells", columns)
 
     def long_cells(self, kind: str | None = None) -> DataFrame:
         """One row per record and staging column, of one kind or of any, with its cleaned ``value``.
@@ -246,6 +256,14 @@ class Extracts:
         files = inventory.withColumn("declared", constant(declared, _DECLARED)[F.col("keyword")])
         return files.selectExpr("file_name", "client_code", f"inline({differences})")
 
+    def _placed_cells(self, keyword: str, headers: Iterable[str]) -> DataFrame:
+        """A keyword's records as raw ``cells``, and the ``places`` of some headers among them."""
+        wanted = f"CAST(array({', '.join(map(sql_literal, headers))}) AS array<string>)"
+        places = f"transform({wanted}, name -> int(array_position(header, name)) - 1) places"
+        files = self.where(is_among("keyword", [keyword])).split().selectExpr("*", places)
+        cells = f"{delimited.split_raw_cells('record', 'damaged')} AS cells"
+        return _numbered_records(files).selectExpr("*", cells)
+
     def _or_null(self, cell: str) -> str:
         return delimited.or_null(cell, self.null_tokens)
 
