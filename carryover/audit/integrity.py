@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.codes.codebook import Codebook, Rule
+from carryover.plans.handover import entered_keys
 from carryover.runtime import local_frame
 from carryover.sources.source import Source
 from carryover.sources.target import REFERENCE_COLUMNS, Target
@@ -26,6 +27,13 @@ def foreign_keys(codes: Codebook, blocking: bool = False) -> set[tuple[str, str,
     return {(rule.scope, rule.code, rule.label) for rule in rules}
 
 
+def _target_keys(codes: Codebook, target: Target, blocking: bool = False) -> set[tuple]:
+    """The keys of the rules, and those of entered tables about which the rules say nothing."""
+    ruled = {key[:2] for key in foreign_keys(codes)}
+    others = {key for key in entered_keys(target) if key[:2] not in ruled}
+    return foreign_keys(codes, blocking) | others
+
+
 def _references(rows: DataFrame, keys: Collection[tuple[str, str, str]]) -> DataFrame:
     """One row per non-null reference and key, with the ``parent`` id that it names."""
     layout = "table_name string, column_name string, parent_table string"
@@ -41,8 +49,9 @@ def _as_parents(rows: DataFrame) -> DataFrame:
 def find_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List references that name no row of their parent table, as ``output_dir`` left it."""
     source = Source(spark, data_dir)
-    rows = Target(source, Warehouse(spark, output_dir)).rows()
-    references = _references(rows, foreign_keys(source.codes))
+    target = Target(source, Warehouse(spark, output_dir))
+    rows = target.rows()
+    references = _references(rows, _target_keys(source.codes, target))
     return references.join(_as_parents(rows), ["parent", "parent_table"], "left_anti").selectExpr(
         "row_id", "column_name", "parent_table", "table_name", "parent AS missing_id"
     )
@@ -57,7 +66,7 @@ def find_delete_blockers(
     load_id = target.latest_load() if load_id is None else load_id
     parents = _as_parents(target.rows().where(F.col("load_id") == load_id))
     return (
-        _references(target.rows(), foreign_keys(source.codes, blocking=True))
+        _references(target.rows(), _target_keys(source.codes, target, blocking=True))
         .join(parents, ["parent", "parent_table"], "left_semi")
         .selectExpr("parent_table", "table_name AS child_table", "column_name AS child_column")
         .groupBy("parent_table", "child_table", "child_column")

@@ -18,6 +18,8 @@ from carryover.sources.source import Source
 from carryover.sources.target import Target
 from carryover.sources.warehouse import Warehouse
 
+LINEAGE = ("load_id", "create_session_id", "session_id")
+
 # The lineage column by which the rows of each measured table belong to a load.
 METRIC_SCOPES = {
     "account": "load_id",
@@ -39,14 +41,18 @@ AMOUNT_METRICS = {
 }
 
 
-def _rows_and_loads(source: Source, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    """The target's rows, and the loads that its lookups or the output's register know."""
-    warehouse = Warehouse(source.spark, output_dir)
+def known_loads(source: Source, warehouse: Warehouse) -> DataFrame:
+    """The ``load_id`` and ``session_id`` of the loads that the lookups or the register know."""
     labels = source.declared("lookup_labels").where("domain = 'load'")
     loads = labels.selectExpr("label_id AS load_id", "ref_id AS session_id")
     if warehouse.has(LOADS):
         loads = loads.union(warehouse.read(LOADS).where("NOT withdrawn").select(loads.columns))
-    return Target(source, warehouse).rows(), loads
+    return loads
+
+
+def _rows_and_loads(source: Source, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    warehouse = Warehouse(source.spark, output_dir)
+    return Target(source, warehouse).rows(), known_loads(source, warehouse)
 
 
 def load_metrics(
@@ -75,23 +81,22 @@ def load_metrics(
     return zero_filled(found, columns).select("load_id", "table_name", *columns)
 
 
-def load_census(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count each load's rows per table, found by its id or by either session column.
+def rows_per_load(lineages: DataFrame, loads: DataFrame) -> DataFrame:
+    """Give rows that were counted by table and lineage to each load whose id or session they bear.
 
-    Rows are counted per lineage first, so the three-way match sees a few rows per load.
+    Counting comes first, so this three-way match sees only a few rows per load and table.
     """
-    rows, loads = _rows_and_loads(Source(spark, data_dir), output_dir)
-    lineage = (F.col("load_id").alias("own_load"), "create_session_id", "session_id")
-    lineages = rows.groupBy("table_name", *lineage).count()
-    clues = lineages.selectExpr(
+    table = lineages.drop(*LINEAGE, "count").columns
+    own = lineages.withColumnRenamed("load_id", "own_load")
+    clues = own.selectExpr(
         "*", "stack(3, 'load', own_load, 'session', create_session_id, 'session', session_id)"
     )
     loads = loads.selectExpr("load_id", "stack(2, 'load', load_id, 'session', session_id)")
     return (
         clues.join(loads, ["col0", "col1"])
-        .select("load_id", *lineages.columns)
+        .select("load_id", *own.columns)
         .distinct()
-        .groupBy("load_id", "table_name")
+        .groupBy("load_id", *table)
         .agg(
             F.sum("count").alias("row_count"),
             F.expr("sum(IF(own_load <=> load_id, 0, count)) AS session_only_rows"),
@@ -99,6 +104,12 @@ def load_census(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     )
 
 
+def load_census(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count each load's rows per table of the target, by its id or by either session column."""
+    rows, loads = _rows_and_loads(Source(spark, data_dir), output_dir)
+    return rows_per_load(rows.groupBy("table_name", *LINEAGE).count(), loads)
+
+
 def list_client_loads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

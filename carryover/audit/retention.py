@@ -11,7 +11,6 @@ from carryover.operators.aggregate import weighted_counts
 from carryover.operators.conform import union_all
 from carryover.operators.joins import flag_matching, lookup, one_per_key
 from carryover.operators.retention import CLAUSES
-from carryover.plans.handover import ID_SHIFTS
 from carryover.plans.loads import LoadRegister
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
@@ -118,10 +117,11 @@ def reconcile_population(
     The loads that were entered in the target from ``output_dir`` count too.
     """
     source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
-    built, entered = LoadRegister(warehouse).current(), warehouse.slices(ID_SHIFTS)
+    target, built = Target(source, warehouse), LoadRegister(warehouse).current()
+    entered = {part.load_id for part in target.stored_parts()}
     loads = ids_of(source.codes.latest_loads())
     loads |= {client: (load_id,) for client, load_id in built.items() if load_id in entered}
-    actual = Target(source, warehouse).rows("account")
+    actual = target.rows("account")
     staged = lookup(
         source.flagged_accounts(settings), [F.col("client_code")], loads, "load_id bigint"
     )

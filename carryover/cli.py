@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 import carryover
 from carryover import audit, codes, model, plans, streaming
 from carryover.errors import CheckFailed, MigrationError
-from carryover.plans.gates import STOPPED
+from carryover.plans.gates import FAILED, STOPPED
 from carryover.runtime import build_session
 from carryover.scratch import discarding_intermediates
 from carryover.settings import Settings
@@ -135,6 +135,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = result.sparkSession.read.parquet(save)
     result.show(show, truncate=60)
     judges_clients = result.columns[:2] == ["client_code", "status"]
-    if judges_clients and not result.where(result.status.isin(*STOPPED)).isEmpty():
+    if judges_clients and not result.where(result.status.isin(*STOPPED, *FAILED)).isEmpty():
         return CLIENTS_STOPPED
     return CHECK_FAILED if any(one.category is CheckFailed for one in warned) else 0

@@ -9,7 +9,7 @@ from carryover.codes.codebook import Codebook
 from carryover.functions.text import clean_text
 from carryover.runtime import together
 from carryover.sources.source import Source
-from carryover.sources.target import Target
+from carryover.sources.target import Part, Target
 from carryover.sources.warehouse import Warehouse
 
 
@@ -46,11 +46,16 @@ def repair_address_states(
     source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
     target = Target(source, warehouse)
     load_id = target.latest_load() if load_id is None else load_id
-    repaired = repair_states(target.rows("address"), source.codes, F.col("load_id") == load_id)
+    in_load = F.col("load_id") == load_id
+    repaired = repair_states(target.rows("address"), source.codes, in_load)
     unresolved = repaired.where("outcome = 'unresolved'").groupBy("load_id", "state").count()
+
+    def mended(addresses: DataFrame) -> DataFrame:
+        return repair_states(addresses, source.codes, in_load).drop("outcome")
+
     writes = together(
         spark,
-        lambda: target.write(["address"], repaired.drop("outcome")),
+        lambda: target.rewrite([Part("address", load_id)], mended),
         lambda: warehouse.write("unresolved_state", unresolved, "load_id", [load_id]),
     )
     target.commit(*writes)

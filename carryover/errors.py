@@ -1,8 +1,17 @@
 """The ways in which a job refuses to go on, or reports that it has found a fault."""
 
+from collections.abc import Collection
+
 
 class MigrationError(Exception):
-    """A job stopped on purpose; what it had not yet committed stays unpublished."""
+    """A job stopped on purpose; what it had not yet committed stays unpublished.
+
+    ``load_ids`` names the loads at fault where they are known, so that the others can go on.
+    """
+
+    def __init__(self, message: str, load_ids: Collection[int] = ()):
+        super().__init__(message)
+        self.load_ids = load_ids
 
 
 class MappingError(MigrationError):

@@ -78,13 +78,19 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(located).getLength()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a small file appear whole or not at all. Returns false if it already exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
     system, located = locate(spark, path)
-    draft = located.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    stream = system.create(located, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    return not system.exists(located) and system.rename(draft, located)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole or not at all. Returns false if it already exists."""
+    system, located = locate(spark, path)
+    suffix = f".{uuid.uuid4().hex}.draft"
+    write_bytes(spark, path + suffix, text.encode())
+    return not system.exists(located) and system.rename(located.suffix(suffix), located)

@@ -9,7 +9,7 @@ from carryover.codes.clients import resolve_clients
 from carryover.codes.domains import with_label_id
 from carryover.codes.users import with_user
 from carryover.functions.dates import parse_mixed_date
-from carryover.model.build import DEBT, OWNER, Build, Output, after, single_load
+from carryover.model.build import CROSSWALK, DEBT, OWNER, Build, Output, after, single_load
 from carryover.operators.conform import union_all
 from carryover.operators.joins import best_match, insert_missing, lookup, one_per_key, update_from
 from carryover.operators.ordering import assign_ids
@@ -74,15 +74,15 @@ def accounts(build: Build) -> list[Output]:
     )
     by_debt = numbered.where("debt_code IS NOT NULL").groupBy(*DEBT)
     crosswalk = by_debt.agg(F.min("account_id").alias("account_id"))
-    return [Output("account", resolved), Output("debt_crosswalk", crosswalk)]
+    return [Output("account", resolved), Output(CROSSWALK, crosswalk)]
 
 
 @after(accounts)
 def workflow_lines(build: Build) -> list[Output]:
-    """Start each account on the default workflow of its client's entity, under its own id."""
-    lines = build.table("account").where("entity_id IS NOT NULL")
-    columns = ("account_id AS workflow_line_id", *OWNER, "entity_id", "workflow_id", "status_id")
-    return [Output("workflow_line", lines.selectExpr(*columns))]
+    """Start each account on the default workflow of its client's entity."""
+    placed = build.table("account").where("entity_id IS NOT NULL")
+    lines = placed.select(*OWNER, "entity_id", "workflow_id", "status_id")
+    return [Output("workflow_line", build.number_by_account(lines, "workflow_line"))]
 
 
 @after(workflow_lines)
@@ -107,9 +107,8 @@ def status_history(build: Build) -> list[Output]:
 @after(accounts)
 def account_outcomes(build: Build) -> list[Output]:
     """A one-second work record per account; a known result adds an outcome and an entry."""
-    work = build.table("account").withColumns(
-        {"work_record_id": F.col("account_id"), "closed_at": build.now}
-    )
+    closed = build.table("account").withColumn("closed_at", build.now)
+    work = build.number_by_account(closed, "work_record")
     known = lookup(
         work,
         [F.upper("result_code")],
@@ -194,7 +193,8 @@ def assign_account_ids(
     source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
     kept = source.flagged_accounts(settings).where("kept")
     rows = kept.select("client_code", "last_pay", "debt_code")
-    numbered = assign_ids(rows, "account_id", _account_order(), Target(source, warehouse).next_id())
+    first_id = Target(source, warehouse).extent().next_id
+    numbered = assign_ids(rows, "account_id", _account_order(), first_id)
     return warehouse.publish("account_crosswalk", numbered)
 
 

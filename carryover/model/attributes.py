@@ -46,7 +46,8 @@ def attribute_groups(build: Build) -> list[Output]:
     )
     rows = build.migrated_accounts()
     debts = assign_ids(rows.select(*OWNER).distinct(), "debt_no", DEBT, first=0)
-    instance_id = f"{build.next_id('group_instance')} + debt_no * {len(configured)} + place"
+    first_id = build.reserve("group_instance", debts.count() * len(configured))
+    instance_id = f"{first_id}L + debt_no * {len(configured)} + place"
     instances = debts.select("*", F.inline(groups)).selectExpr(
         f"{instance_id} AS group_instance_id", *OWNER, "group_id", "group_name"
     )

@@ -11,29 +11,38 @@ build those, and they run first, so builders give linked rows in whatever order
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.codes.codebook import Codebook
-from carryover.errors import LoadError
 from carryover.functions.dates import moment
+from carryover.functions.literals import is_among
+from carryover.model.isolation import Failure, isolate
+from carryover.model.progress import Progress, Trace
+from carryover.operators.buckets import SLICE
 from carryover.operators.joins import resolve_keys
 from carryover.operators.ordering import assign_ids
-from carryover.runtime import collect_bookkeeping, concurrently, local_frame
+from carryover.runtime import concurrently, local_frame
 from carryover.scratch import discarding_intermediates
 from carryover.settings import Settings
+from carryover.sources.id_ranges import IdRanges
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse, Write
+from carryover.timing import timed
 
 log = logging.getLogger(__name__)
 
 ACTIVE = 1
-PROGRESS = "load_progress"
-_PROGRESS_LAYOUT = "load_id bigint, step string, run_no int, basis string"
+CROSSWALK = "debt_crosswalk"
+# The prefix of the tables that hold the rows of failed loads.
+QUARANTINED = "quarantined_"
+# The column in which a migration's own copy of staging has each row's load.
+STAGED_LOAD = "_load"
 _STATUS = "record_status_id"
 
 DEBT = ("debt_code", "load_id")
@@ -101,24 +110,28 @@ def ancestors(step: Step) -> Iterator[Step]:
 
 def model_tables(warehouse: Warehouse) -> list[str]:
     """The published tables that builder steps have made."""
-    return [name for name in warehouse.tables() if _STATUS in warehouse.writes(name)[-1].schema]
+    stamped = [name for name in warehouse.tables() if _STATUS in warehouse.writes(name)[-1].schema]
+    return [name for name in stamped if not name.startswith(QUARANTINED)]
 
 
 @dataclass(frozen=True)
 class Build:
     """Staging on its way into a warehouse, under some loads.
 
-    New ids start at ``first_id``, and with ``partitioned`` each load has folders of its own. The
-    ``basis`` is recorded with every step; a load is not continued on another one.
+    With ``partitioned``, each load has folders of its own. The ``basis`` is recorded with every
+    step; a load is not continued on another one. ``bucketed_crosswalk`` is the crosswalk in the
+    layout of staging, where that is bucketed.
     """
 
     source: Source
     warehouse: Warehouse
     loads: Sequence[Load]
     settings: Settings
-    first_id: int = 1
+    ids: IdRanges
     partitioned: bool = False
     basis: str = ""
+    bucketed_crosswalk: DataFrame | None = None
+    trace: Trace = field(default_factory=Trace)
 
     @property
     def codes(self) -> Codebook:
@@ -145,13 +158,19 @@ class Build:
 
     def with_load(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of clients that have a load, and add its ``load_id``."""
+        if STAGED_LOAD in rows.columns:
+            own = rows.where(is_among(STAGED_LOAD, self.load_ids))
+            return own.withColumnRenamed(STAGED_LOAD, "load_id")
         if self.loads and self.loads[0].for_all_clients:
             return rows.selectExpr("*", f"{self.loads[0].load_id}L AS load_id")
         return rows.join(self._load_table, F.expr("client_code <=> _client")).drop("_client")
 
     def kept_accounts(self) -> DataFrame:
         """The account rows that retention keeps, repeats and those without a debt included."""
-        return self.with_load(self.source.flagged_accounts(self.settings).where("kept"))
+        accounts = self.source.staged("accounts")
+        if STAGED_LOAD not in accounts.columns:
+            accounts = self.source.flagged_accounts(self.settings)
+        return self.with_load(accounts.where("kept"))
 
     def migrated_accounts(self) -> DataFrame:
         """The kept account rows that have a debt, with that debt's ``account_id``."""
@@ -159,11 +178,14 @@ class Build:
 
     def owners(self) -> DataFrame:
         """One row per debt that migrates, with the ``account_id`` of its first account."""
-        return self.table("debt_crosswalk").select(*OWNER)
+        return self.table(CROSSWALK).select(*OWNER)
 
     def migrated(self, rows: DataFrame) -> DataFrame:
         """The rows whose debt migrates, with that debt's ``account_id``."""
-        return rows.join(self.owners(), list(DEBT))
+        if self.bucketed_crosswalk is None or SLICE not in rows.columns:
+            return rows.join(self.owners(), list(DEBT))
+        self.trace.reads.add(CROSSWALK)
+        return rows.join(self.bucketed_crosswalk, [*DEBT, SLICE]).drop(SLICE)
 
     def has(self, table: str) -> bool:
         """Whether these loads have built a table."""
@@ -171,6 +193,7 @@ class Build:
 
     def table(self, name: str) -> DataFrame:
         """The loads' published rows of a table."""
+        self.trace.reads.add(name)
         return self.warehouse.read_slices(name, "load_id", self.load_ids)
 
     def link(
@@ -190,48 +213,46 @@ class Build:
         linked = resolve_keys(rows.withColumns(derived), parents, [*derived, *on], f"{parent}_id")
         return linked.drop(*derived)
 
-    def next_id(self, table: str) -> int:
-        """The first id that no row of a table has, in any load."""
-        rows = self.warehouse.read(table) if self.warehouse.has(table) else None
-        if rows is None or f"{table}_id" not in rows.columns:
-            return self.first_id
-        highest = rows.agg(F.max(f"{table}_id")).first()[0]
-        return self.first_id if highest is None else max(self.first_id, highest + 1)
+    def reserve(self, table: str, count: int) -> int:
+        """The first of so many consecutive ids that no other row of a table will ever have."""
+        self.trace.id_ranges.append(reserved := self.ids.reserve(table, count))
+        return reserved.first_id
 
-    def number(self, rows: DataFrame, table: str, order_by: Sequence[Column | str]) -> DataFrame:
-        """Give a table's new rows their ``<table>_id``. The result is stored, so cheap to reuse."""
-        return assign_ids(rows, f"{table}_id", order_by, self.next_id(table))
-
-    def number_by_account(
-        self, rows: DataFrame, table: str, further: DataFrame | None = None
+    def number(
+        self, rows: DataFrame, table: str, order_by: Sequence[Column | str] = ()
     ) -> DataFrame:
-        """Number at most one row per account in order, with gaps but without a shuffle.
+        """Give a table's new rows their ``<table>_id``. The result is stored, so cheap to reuse.
 
-        Any ``further`` rows, which are pages, follow all of those.
+        An order costs a sort of the whole rows, and is needed only where the lowest id is chosen.
         """
-        extremes = self.table("account").agg(F.min("account_id"), F.max("account_id"))
-        lowest, highest = extremes.first()
-        offset, name = self.next_id(table) - (lowest or 0), f"{table}_id"
-        numbered = rows.selectExpr(f"account_id + {offset} AS {name}", "*")
-        if further is None:
-            return numbered
-        first = (highest or 0) + offset + 1
-        return numbered.unionByName(assign_ids(further, name, ["account_id", "page_no"], first))
-
-    def run(self, *waves: Wave) -> Build:
+        return assign_ids(rows, f"{table}_id", order_by, partial(self.reserve, table))
+
+    def number_by_account(self, rows: DataFrame, table: str) -> DataFrame:
+        """Number at most one row per account in order, with gaps but without a shuffle."""
+        offset = self.reserve(table, len(self._account_ids)) - self._account_ids.start
+        return rows.selectExpr(f"account_id + {offset}L AS {table}_id", "*")
+
+    def run(
+        self,
+        *waves: Wave,
+        failures: dict[int, Failure] | None = None,
+        overrides: Sequence[Step] = (),
+    ) -> Build:
         """Run the steps, and before them their parents, that the loads have not finished.
 
         Steps and lanes listed together run side by side. They must not number or update the same
-        table, nor have a parent in each other.
+        table, nor have a parent in each other. ``overrides`` stand in for the steps of their names.
+
+        Given ``failures``, a load for which a step fails is entered there and takes no further
+        step, while the others go on. Otherwise the error is raised.
         """
-        finished, run_no = self._progress()
+        progress = Progress(self.warehouse, self.load_ids, self.basis)
+        stand_ins = {step.__name__: step for step in overrides}
 
         def run_step(step: Step) -> None:
-            done = finished.setdefault(step.__name__, set())
-            if pending := [load for load in self.loads if load.load_id not in done]:
-                build = self if len(pending) == len(self.loads) else replace(self, loads=pending)
-                build._publish(step, run_no)
-                done.update(build.load_ids)
+            skipped = progress.finished[step.__name__].union(list(failures or ()))
+            if pending := [load_id for load_id in self.load_ids if load_id not in skipped]:
+                self._finish(stand_ins.get(step.__name__, step), pending, progress, failures)
 
         def run_member(member: Step | Lane) -> None:
             if callable(member):
@@ -246,30 +267,55 @@ class Build:
         run_member(Lane(*waves))
         return self
 
-    def _progress(self) -> tuple[dict[str, set[int]], int]:
-        """Per step the loads that have finished it, and the number of the coming run."""
-        if not self.warehouse.has(PROGRESS):
-            return {}, 1
-        by_step = self.table(PROGRESS).groupBy("step", "basis").agg(
-            F.collect_set("load_id").alias("loads"), F.max("run_no").alias("run_no")
-        )
-        steps = collect_bookkeeping(by_step, "steps")
-        if any(step.basis != self.basis for step in steps):
-            raise LoadError(
-                f"loads {self.load_ids} began with other settings or input; withdraw them first"
-            )
-        finished = {step.step: set(step.loads) for step in steps}
-        return finished, 1 + max((step.run_no for step in steps), default=0)
+    def _finish(
+        self,
+        step: Step,
+        load_ids: Sequence[int],
+        progress: Progress,
+        failures: dict[int, Failure] | None,
+    ) -> None:
+        name, by_id = step.__name__, dict(zip(self.load_ids, self.loads))
+
+        def attempt(some: Sequence[int]) -> list[Write]:
+            log.info("running step %s for %d loads", name, len(some))
+            return self._attempt(step, [by_id[load_id] for load_id in some], progress)
+
+        def keep(changes: list[Write]) -> None:
+            self.warehouse.commit(*changes)
+
+        def fails_without_rows() -> bool:
+            try:
+                self._attempt(step, [Load(-1, -1, f"nobody {uuid.uuid4()}")], progress)
+            except Exception:
+                return True
+            return False
+
+        if failures is None:
+            keep(attempt(load_ids))
+        else:
+            for load_id, error in isolate(load_ids, attempt, keep, fails_without_rows).items():
+                log.error("step %s failed for load %d", name, load_id, exc_info=error)
+                failures.setdefault(load_id, Failure.of(name, error))
+        progress.finished[name].update(load_ids)
 
     @discarding_intermediates()
-    def _publish(self, step: Step, run_no: int) -> None:
-        spark, name = self.source.spark, step.__name__
-        log.info("running step %s for %d loads", name, len(self.loads))
-        records = [(load_id, name, run_no, self.basis) for load_id in self.load_ids]
-        progress = local_frame(spark, records, _PROGRESS_LAYOUT)
-        outputs = [self._stamped(output) for output in step(self)]
-        outputs.append(Output(PROGRESS, progress))
-        self.warehouse.commit(*concurrently(spark, self._write, outputs))
+    def _attempt(self, step: Step, loads: Sequence[Load], progress: Progress) -> list[Write]:
+        """Write and check a step's tables for some loads. Returns the changes that publish them."""
+        spark, trace = self.source.spark, Trace(step.__name__)
+        watched = self.source.with_staging({}, self.codes.watched(trace.topics))
+        build = replace(self, source=watched, loads=loads, trace=trace)
+
+        def write() -> list[Write]:
+            return concurrently(spark, build._write, map(build._stamped, step(build)))
+
+        try:
+            written, span = timed(spark, trace.step, write)
+        except Exception:
+            self.ids.release(trace.id_ranges)
+            raise
+        clients = {load.load_id: load.client_code for load in loads}
+        record = progress.record(trace, span, clients, self.codes)
+        return [*written, *self.ids.records(trace.id_ranges), record]
 
     def _stamped(self, output: Output) -> Output:
         if output.updates:
@@ -284,18 +330,24 @@ class Build:
         return replace(output, rows=output.rows.withColumns(stamps))
 
     def _write(self, output: Output) -> Write:
+        self.trace.writes.add(output.table)
         written = self.warehouse.write(
             output.table,
             output.rows,
             "load_id",
             self.load_ids,
             replaces=output.updates,
-            partitioned=self.partitioned and output.table != PROGRESS,
+            partitioned=self.partitioned,
         )
         if output.check:
             output.check(self.warehouse.read_back(written))
         return written
 
+    @cached_property
+    def _account_ids(self) -> range:
+        ends = self.table("account").selectExpr("min(account_id)", "max(account_id) + 1").first()
+        return range(*[end or 0 for end in ends])
+
     @cached_property
     def _load_table(self) -> DataFrame:
         """Broadcast, since the loads are a bounded list that is already in memory."""
@@ -313,4 +365,5 @@ def single_load(
     source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
     load = Load(settings.load_id, settings.session_id, for_all_clients=True)
     basis = str([settings.deciding(), output_dir and source.listing_hash()])
-    return Build(source, warehouse, [load], settings, settings.first_id, basis=basis)
+    ids = IdRanges(warehouse, settings.first_id)
+    return Build(source, warehouse, [load], settings, ids, basis=basis)

@@ -17,7 +17,7 @@ from carryover.operators.joins import one_per_key, update_from
 from carryover.runtime import concurrently
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
-from carryover.sources.target import Target
+from carryover.sources.target import Target, rows_per_part
 from carryover.sources.warehouse import Warehouse
 
 AUDITED_TABLES = ("contact", "contact_detail", "address")
@@ -25,7 +25,7 @@ POINTERS = ("email_detail_id", "phone_detail_id", "address_id")
 
 
 def with_primary_details(
-    contacts: DataFrame, details: DataFrame, addresses: DataFrame, where: Column | None = None
+    contacts: DataFrame, details: DataFrame, addresses: DataFrame
 ) -> DataFrame:
     """Point contacts at their best email, best phone and first address, each chosen on its own.
 
@@ -47,7 +47,7 @@ def with_primary_details(
     choices = zip(POINTERS, [best(EMAIL), best(*PHONE_TYPES), F.min("address_id")])
     chosen = one_per_key(candidates, ["contact_id"], *[c.alias(f"_{name}") for name, c in choices])
     assign = {name: F.col(f"_{name}") for name in POINTERS}
-    return update_from(contacts, chosen, ["contact_id"], assign, where)
+    return update_from(contacts, chosen, ["contact_id"], assign)
 
 
 def audit_snapshots(build: Build) -> list[Output]:
@@ -80,17 +80,15 @@ def pick_primary_details(
         rows = target.rows(table).where(F.col("status_id") == ACTIVE)
         return rows.selectExpr(f"row_id AS {table}_id", "contact_id", "type_id", "is_primary")
 
-    contacts = target.rows("contact").withColumnRenamed("contact_id", "_own_reference")
-    updated = with_primary_details(
-        contacts.withColumn("contact_id", F.col("row_id")),
-        active("contact_detail"),
-        active("address"),
-        where=F.isnotnull("load_id"),
-    )
-    restored = updated.drop("contact_id").withColumnRenamed("_own_reference", "contact_id")
-    target.commit(target.write(["contact"], restored))
-    migrated = target.rows("contact").where("load_id IS NOT NULL")
-    return migrated.selectExpr("row_id AS contact_id", *POINTERS)
+    def pointed(rows: DataFrame) -> DataFrame:
+        contacts = rows.withColumnRenamed("contact_id", "_own_reference")
+        keyed = contacts.withColumn("contact_id", F.col("row_id"))
+        updated = with_primary_details(keyed, active("contact_detail"), active("address"))
+        return updated.drop("contact_id").withColumnRenamed("_own_reference", "contact_id")
+
+    migrated = rows_per_part(target.rows("contact").where("load_id IS NOT NULL"))
+    target.commit(written := target.rewrite(migrated, pointed))
+    return target.warehouse.read_back(written).selectExpr("row_id AS contact_id", *POINTERS)
 
 
 def build_audit_snapshots(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,11 @@ from carryover.operators.notes import (
     fold_notes,
     fold_pages,
     join_blocks,
+    refuse_overlong,
+    within_limit,
 )
 from carryover.operators.skew import HeavyKeys
-from carryover.scratch import discarding_intermediates, materialize
+from carryover.scratch import discarding_intermediates
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
@@ -34,8 +37,6 @@ NOTE_ENTRY_TYPE_ID = 45
 TREATMENT_ENTRY_TYPE = "TreatmentService Entry Type"
 
 _TREATMENT_FIELDS = ("step", "treatment_type", "result_code", "result", "code", "description")
-# No heading and separator that folding puts before a row's own text is longer than this.
-_HEADING_CHARACTERS = 40
 
 
 def _is_intact() -> Column:
@@ -53,23 +54,29 @@ def require_lossless(notes: DataFrame, histories: DataFrame) -> None:
     require_equal_totals("note histories", lines, histories.selectExpr("source_rows AS lines"))
 
 
+def whole_histories(notes: DataFrame, settings: Settings) -> DataFrame:
+    """Every debt's note history as one value. One that is too long for that is refused by name."""
+    heavy, limit = heavy_debts(notes, settings), settings.max_entry_characters
+    return fold_histories(notes, heavy, settings.newest_notes_first, limit)
+
+
 def _histories(
-    build: Build, staged: DataFrame, size: Column, fold: Callable[..., DataFrame]
+    build: Build, staged: DataFrame, text: str, fold: Callable[..., DataFrame]
 ) -> DataFrame:
-    """Number one entry per debt, or several pages where a history is too long for one.
+    """Number one entry per debt, or its pages where the settings ask for those.
 
-    ``fold(rows, split, page_size)`` joins rows of ``size`` characters each. Texts are measured only
-    if some debt has very many rows.
+    ``fold(rows, split, page_size)`` joins the rows' texts. A history above the limit always fails;
+    where some debt has very many rows, the texts are measured first, so that it fails early.
     """
-    rows, heavy = build.with_load(staged), heavy_debts(staged, build.settings)
-    limit, pages = build.settings.entry_characters, None
+    settings, limit = build.settings, build.settings.max_entry_characters
+    rows = build.with_load(staged)
+    heavy = heavy_debts(staged, settings)
+    if settings.entry_page_characters:
+        pages = heavy.apart(rows, partial(fold, page_size=settings.entry_page_characters))
+        return build.number(pages, "entry", ["account_id", "page_no"])
     if heavy.any_large:
-        sizes = staged.groupBy("debt_code").agg(F.sum(size + _HEADING_CHARACTERS).alias("size"))
-        overlong = materialize(sizes.where(F.col("size") > limit).dropna(), "overlong")
-        if not overlong.isEmpty():
-            pages = fold(rows.join(overlong, "debt_code", "left_semi"), True, limit)
-            rows = rows.join(overlong, "debt_code", "left_anti")
-    return build.number_by_account(heavy.apart(rows, fold), "entry", pages)
+        refuse_overlong(rows.selectExpr(*DEBT, f"{text} AS text"), limit, build.owners())
+    return build.number_by_account(within_limit(heavy.apart(rows, fold), limit), "entry")
 
 
 def _entries(build: Build, rows: DataFrame, kind: str, type_id: int, *columns: str) -> DataFrame:
@@ -88,15 +95,14 @@ def note_entries(build: Build) -> list[Output]:
 
     def check(written: DataFrame) -> None:
         debts = build.migrated(build.staged("notes").groupBy(*DEBT).count())
-        read_back = written.withColumn("torn", (~_is_intact()).cast("int"))
+        counted = ("load_id", "int(page_no = 1) AS entries", "source_rows AS lines", "torn")
         require_equal_totals(
             "note entries",
-            debts.selectExpr("1 AS entries", "count AS lines", "0 AS torn"),
-            read_back.selectExpr("int(page_no = 1) AS entries", "source_rows AS lines", "torn"),
+            debts.selectExpr("load_id", "1 AS entries", "count AS lines", "0 AS torn"),
+            written.withColumn("torn", (~_is_intact()).cast("int")).selectExpr(*counted),
         )
 
-    size = F.length(F.concat_ws("", "operator", "text"))
-    histories = _histories(build, build.source.staged("notes"), size, fold)
+    histories = _histories(build, build.source.staged("notes"), "text", fold)
     dated = histories.withColumn("entry_date", F.coalesce("last_note_date", build.now))
     counts = ("page_no", "source_rows", "record_count AS source_records", "folded_bytes")
     entries = _entries(build, dated, "notes", NOTE_ENTRY_TYPE_ID, *counts)
@@ -148,7 +154,7 @@ def treatment_entries(build: Build) -> list[Output]:
         return join_blocks(blocks, OWNER, ["age"], figures, split, page_size)
 
     if build.settings.fold_notes:
-        entries = _histories(build, steps, F.length("entry"), fold)
+        entries = _histories(build, steps, "entry", fold)
     else:
         single = build.migrated(build.with_load(steps)).selectExpr("*", "1L AS page_no")
         entries = build.number(single, "entry", ["account_id", "entry_date"])
@@ -166,8 +172,7 @@ def consolidate_notes(
     Operators appear under their legacy codes. Nothing is published if a line went missing.
     """
     notes, warehouse = Source(spark, data_dir).staged("notes"), Warehouse(spark, output_dir)
-    histories = fold_histories(notes, heavy_debts(notes, settings), settings.newest_notes_first)
-    written = warehouse.write("note_history", histories.drop("record_count"))
+    written = warehouse.write("note_history", whole_histories(notes, settings).drop("record_count"))
     require_lossless(notes, warehouse.read_back(written))
     warehouse.commit(written)
     return warehouse.read("note_history")

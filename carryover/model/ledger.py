@@ -86,8 +86,9 @@ def costs(build: Build) -> list[Output]:
     reasons = local_frame(build.source.spark, undecided, profile.schema.toDDL())
 
     def check(landed: DataFrame) -> None:
-        charged = _charged_costs(build, sound).selectExpr("1 AS charges", "amount")
-        require_equal_totals("staged costs", charged, landed.selectExpr("1 AS charges", "amount"))
+        figures = ("load_id", "1 AS charges", "amount")
+        charged = _charged_costs(build, sound).selectExpr(*figures)
+        require_equal_totals("staged costs", charged, landed.selectExpr(*figures))
 
     return [
         Output("undecided_charge", build.with_load(reasons)),

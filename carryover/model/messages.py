@@ -22,7 +22,6 @@ NOT_PRINTED, PRINTED = 0, 3
 PHONE_CALLS, VOICE_RESPONSE = ("I", "O"), "V"
 
 _IDENTITY_RESULTS = ("check_type", "completed", "left_message", "wrong_number")
-_SENDING_ORDER = ("debt_code", "queued_at", "zid")
 _COMMUNICATION = ("communication_id", *OWNER, "zid", "queued_at", "user_id")
 
 
@@ -57,7 +56,7 @@ def _sent_by_user(build: Build, events: DataFrame) -> DataFrame:
 
 
 def _communications(build: Build, rows: DataFrame, channel: str) -> tuple[DataFrame, Output]:
-    numbered = build.number(rows, "communication", _SENDING_ORDER)
+    numbered = build.number(rows, "communication")
     records = numbered.selectExpr(*_COMMUNICATION, f"'{channel}' AS channel")
     return numbered, Output("communication", records)
 
@@ -75,7 +74,7 @@ def text_messages(build: Build) -> list[Output]:
         f"IF(error_message IS NULL, {SMS_SENT}, {SMS_FAILED}) AS status_id",
     )
     linked = with_contact(build, messages)
-    return [Output("sms", build.number(linked, "sms", _SENDING_ORDER))]
+    return [Output("sms", build.number(linked, "sms"))]
 
 
 @after(related_parties)

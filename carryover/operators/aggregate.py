@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carryover.errors import MappingError, ReconciliationError
 from carryover.functions.numbers import MONEY, money_average, money_total
 from carryover.operators.ordering import running_total
+from carryover.runtime import collect_bookkeeping
 
 _METRICS: dict[str, Callable[[str], Column]] = {
     "count": F.count,
@@ -50,11 +51,18 @@ def control_totals(metrics: Mapping[str, tuple[str, str]]) -> list[Column]:
 
 
 def require_equal_totals(what: str, expected: DataFrame, found: DataFrame) -> None:
-    """Raise unless each column adds up to the same in both frames, which one job sums."""
-    negated = found.selectExpr(*[f"-{name} AS {name}" for name in found.columns])
-    gaps = expected.unionByName(negated).agg(*[F.sum(name).alias(name) for name in found.columns])
-    if shortfall := {name: gap for name, gap in gaps.first().asDict().items() if gap}:
-        raise ReconciliationError(f"{what} fall short of what was read by {shortfall}")
+    """Raise unless each column adds up to the same in both frames, which one job sums.
+
+    Frames with a ``load_id`` are compared load by load, and the error names those that differ.
+    """
+    figures = found.drop("load_id").columns
+    negated = found.withColumns({name: -F.col(name) for name in figures})
+    both = expected.unionByName(negated).groupBy(found.drop(*figures).columns)
+    gaps = both.agg(*[F.sum(name).alias(name) for name in figures])
+    differing = gaps.where(" OR ".join(f"{name} != 0" for name in figures))
+    if wrong := [gap.asDict() for gap in collect_bookkeeping(differing, "loads")]:
+        load_ids = [gap["load_id"] for gap in wrong if "load_id" in gap]
+        raise ReconciliationError(f"{what} fall short of what was read by {wrong[:5]}", load_ids)
 
 
 def weighted_counts(weight: str, conditions: Mapping[str, str]) -> list[Column]:

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carryover.filesystem import full_path
+from carryover.functions.text import quoted
+from carryover.operators.conform import union_all
+from carryover.operators.joins import lookup
+from carryover.operators.skew import MAX_LISTED_KEYS
+from carryover.scratch import materialize
+
+SLICE = "_slice"
 
 
 @dataclass(frozen=True)
@@ -43,3 +53,56 @@ class Buckets:
             return spark.table(name)
         finally:
             spark.sql(f"DROP TABLE {name}")
+
+
+@dataclass(frozen=True)
+class SlicedBuckets:
+    """Buckets for a join in which some keys are heavy. Tables meet on their keys and their slice.
+
+    A bucket is read by one task, and without a shuffle adaptive execution cannot split it. The rows
+    of a heavy key are therefore dealt into *slices*, which are part of the bucket key, and the
+    table that is looked into holds that key's row once per slice.
+
+    Attributes:
+        count: The number of buckets.
+        slices: The number of slices of each heavy value of the first key, by its text.
+    """
+
+    count: int
+    slices: Mapping[str, tuple[int]]
+
+    @classmethod
+    def for_tables(cls, tables: Collection[DataFrame], key: str, slice_rows: int) -> SlicedBuckets:
+        """Find the heavy values, reading only the key.
+
+        The ten thousand heaviest are sliced, so no other has over a ten-thousandth of the rows.
+        """
+        keys = union_all(table.select(key) for table in tables)
+        sizes = keys.dropna().groupBy(key).count().where(F.col("count") > slice_rows)
+        heaviest = sizes.orderBy(F.desc("count"), key).take(MAX_LISTED_KEYS)
+        slices = {str(value): (math.ceil(rows / slice_rows),) for value, rows in heaviest}
+        return cls(Buckets.like_shuffles(keys.sparkSession, [key]).count, slices)
+
+    def store_facts(
+        self, rows: DataFrame, keys: Sequence[str], sort_first: Sequence[str] = ()
+    ) -> DataFrame:
+        """Store each row once, in a slice that its content decides. Null keys are spread too."""
+        cells = F.xxhash64(*map(quoted, rows.columns))
+        slices = F.when(F.isnull(keys[0]), self.count).otherwise(F.expr("nvl(_slices, 1)"))
+        dealt = self._with_slices(rows, keys[0]).withColumn(SLICE, F.pmod(cells, slices))
+        return self._store(dealt, keys, sort_first)
+
+    def store_dimension(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Store a table with one row per key, repeating that of a heavy key in all its slices."""
+        every_slice = F.expr("explode(sequence(0L, nvl(_slices, 1) - 1L))")
+        return self._store(self._with_slices(rows, keys[0]).withColumn(SLICE, every_slice), keys)
+
+    def _with_slices(self, rows: DataFrame, key: str) -> DataFrame:
+        return lookup(rows, [F.col(key).cast("string")], self.slices, "_slices int")
+
+    def _store(
+        self, rows: DataFrame, keys: Sequence[str], sort_first: Sequence[str] = ()
+    ) -> DataFrame:
+        buckets = Buckets([*keys, SLICE], self.count)
+        save = partial(buckets.save, sort_by=[*sort_first, *buckets.keys])
+        return materialize(buckets.gathered(rows.drop("_slices")), "buckets", save)

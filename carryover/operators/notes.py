@@ -14,16 +14,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carryover.errors import MigrationError
 from carryover.functions.dates import newest_first, oldest_first, print_minutes
 from carryover.functions.numbers import parse_integer
 from carryover.functions.text import CRLF, utf16_bytes
 from carryover.operators.aggregate import ordered_concat, paged_concat
 from carryover.operators.ordering import label_islands
 from carryover.operators.skew import HeavyKeys
+from carryover.settings import DEFAULTS
 
 DEBT = ("debt_code",)
 BLOCK_GAP = CRLF + CRLF
 
+_OVERLONG = "the history of debt {} is longer than {:,} characters; ask for pages"
+_NAMED_DEBTS = 20
+
 _LINE_ORDER = ("record", "sub", "line_no")
 _HISTORY_ORDER = ("turn", *_LINE_ORDER)
 _HISTORY_FIGURES = {
@@ -204,10 +209,38 @@ def fold_entries(
     return join_blocks(pieces, _debt_of(owners), _HISTORY_ORDER, _HISTORY_FIGURES, split, page_size)
 
 
-def fold_histories(notes: DataFrame, heavy: HeavyKeys, newest: bool) -> DataFrame:
-    """One row per debt with its whole history."""
+def refuse_overlong(texts: DataFrame, limit: int, owners: DataFrame | None = None) -> None:
+    """Raise, before anything is folded, if the ``text`` of a debt's rows is alone above a limit.
+
+    The error names the debts, and their loads if the rows have any. Given ``owners``, only those
+    debts count.
+    """
+    debt = [name for name in _debt_of(owners) if name in texts.columns]
+    sizes = texts.groupBy(*debt).agg(F.sum(F.length("text")).alias("size"))
+    overlong = sizes.where(f"debt_code IS NOT NULL AND size > {limit:d}")
+    if owners is not None:
+        overlong = overlong.join(owners, debt, "left_semi")
+    if found := overlong.orderBy(*debt).take(_NAMED_DEBTS):
+        named = ", ".join(str(row.debt_code) for row in found)
+        load_ids = [row.load_id for row in found if "load_id" in debt]
+        raise MigrationError(_OVERLONG.format(named, limit), load_ids)
+
+
+def within_limit(histories: DataFrame, limit: int) -> DataFrame:
+    """The folded histories. Computing one that is above the limit raises, and names its debt."""
+    complaint = F.raise_error(F.format_string(_OVERLONG.format("%d", limit), "debt_code"))
+    checked = F.when(F.length("entry") > limit, complaint).otherwise(F.col("entry"))
+    return histories.withColumn("entry", checked)
+
+
+def fold_histories(
+    notes: DataFrame, heavy: HeavyKeys, newest: bool, limit: int = DEFAULTS.max_entry_characters
+) -> DataFrame:
+    """One row per debt with its whole history. None may be longer than ``limit`` characters."""
+    if heavy.any_large:
+        refuse_overlong(notes, limit)
     histories = heavy.apart(notes, partial(fold_entries, newest=newest))
-    return histories.select(*DEBT, "entry", *_HISTORY_FIGURES)
+    return within_limit(histories, limit).select(*DEBT, "entry", *_HISTORY_FIGURES)
 
 
 def fold_pages(notes: DataFrame, heavy: HeavyKeys, newest: bool, page_size: int) -> DataFrame:

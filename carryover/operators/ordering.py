@@ -6,10 +6,10 @@ Each segment is then worked on alone, and only one value per segment crosses to
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from carryover.functions.literals import sql_literal
@@ -21,37 +21,53 @@ _POSITION_BITS = 33
 POSITION_IN_TASK = f"(monotonically_increasing_id() & {2**_POSITION_BITS - 1})"
 
 
-def _segmented(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Sort rows into stored segments, adding ``_segment`` and ``_position`` within it.
+def _ranged(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Sort rows across tasks.
 
     Ties are broken by a hash of the whole row, so that input order never shows. Exact copies
     are told apart by the partition they came from, so that even they can fill many segments.
     """
     cells = ", ".join(f"{name}, isnull({name})" for name in map(quoted, rows.columns))
-    ranged = (
+    return (
         rows.selectExpr("*", f"xxhash64({cells}) AS _row_hash", "spark_partition_id() AS _origin")
         .repartitionByRange(*order_by, "_row_hash", "_origin")
         .sortWithinPartitions(*order_by, "_row_hash")
         .drop("_row_hash", "_origin")
     )
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Store each task's rows as a ``_segment``, with their ``_position`` within it."""
     position = f"{POSITION_IN_TASK} AS _position"
-    return materialize(
-        ranged.selectExpr("*", "spark_partition_id() AS _segment", position), "order"
-    )
+    return materialize(rows.selectExpr("*", "spark_partition_id() AS _segment", position), "order")
+
+
+def _segmented(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    return _stored(_ranged(rows, order_by))
 
 
 def assign_ids(
-    rows: DataFrame, name: str, order_by: Sequence[Column | str], first: int = 1
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[Column | str],
+    first: int | Callable[[int], int] = 1,
 ) -> DataFrame:
-    """Add consecutive ids from ``first`` in the given order, the same on every run."""
-    segments = _segmented(rows, order_by)
-    start = sql_literal(first)
+    """Add consecutive ids in the given order, the same on every run.
+
+    They start at ``first``, or at what that returns for the number of rows. Without an order, rows
+    are numbered where they lie, which takes neither a shuffle nor a sort.
+    """
+    seen, ordered = Observation(), _ranged(rows, order_by) if order_by else rows
+    segments = _stored(ordered.observe(seen, F.count("*").alias("rows")))
     if len(segments.inputFiles()) > 1:
         sizes = dict(segments.groupBy("_segment").count().collect())
         counts = [sizes.get(segment, 0) for segment in range(max(sizes, default=0))]
-        starts = ", ".join(map(sql_literal, accumulate(counts, initial=first)))
-        start = f"array({starts})[_segment]"
-    return segments.selectExpr(f"{start} + _position AS {name}", *map(quoted, rows.columns))
+        offsets = ", ".join(map(sql_literal, accumulate(counts, initial=0)))
+        total, place = sum(sizes.values()), f"array({offsets})[_segment] + _position"
+    else:
+        total, place = seen.get["rows"], "_position"
+    start = sql_literal(first(total) if callable(first) else first)
+    return segments.selectExpr(f"{start} + {place} AS {name}", *map(quoted, rows.columns))
 
 
 def _with_carry(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Collection
 from dataclasses import replace
 from datetime import datetime
@@ -18,19 +17,21 @@ from carryover.model import catalog
 from carryover.model.entries import treatment_entry_type
 from carryover.operators.conform import union_all
 from carryover.plans.archive import archive_published
+from carryover.plans.figures import DISTINCT_PAYMENTS, NOTE_ENTRIES, Figure
 from carryover.plans.gates import SUCCESS, judge_clients
-from carryover.plans.loads import LoadRegister, Request
+from carryover.plans.loads import LoadRegister, Request, undo_deferred
 from carryover.plans.measures import MEASURES
-from carryover.plans.report import STATISTICS, report_run
-from carryover.plans.run import DISTINCT_PAYMENTS, NOTE_ENTRIES, Figure, Run
+from carryover.plans.report import STATISTICS, TOTAL, report_run
+from carryover.plans.reruns import review_loads
+from carryover.plans.run import Run
 from carryover.plans.staging import stage_files
 from carryover.runtime import collect_bookkeeping, local_frame, together
 from carryover.settings import DEFAULTS, Settings
-from carryover.sources.extracts import KEYWORDS, Extracts, staging_table
-from carryover.sources.layouts import STAGED_TABLES
+from carryover.sources.extracts import Extracts, staging_table
 from carryover.sources.source import Source
 from carryover.sources.staged_files import FURTHER_KEYWORDS, StagedFiles
 from carryover.sources.warehouse import Warehouse
+from carryover.timing import Stopwatch
 
 FIGURES = {
     "accounts": Figure("account"),
@@ -39,6 +40,13 @@ FIGURES = {
     "note_entries": NOTE_ENTRIES,
     "costs": Figure("cost"),
 }
+# The target lines in the report of a delivery that has only the four basic extracts.
+TARGET_LINES = {
+    "account": Figure("account"),
+    "payment": DISTINCT_PAYMENTS,
+    "note_entry": NOTE_ENTRIES,
+    "cost": Figure("cost"),
+}
 
 
 def run_migration(
@@ -57,8 +65,9 @@ def run_migration(
     given. Accounts, payments, note entries and costs are always built, and the whole model if the
     rules declare further extracts.
 
-    A delivery is known by its content. Running it again adds nothing, and a changed one is refused
-    unless the settings ask to replace loads. With ``load_ids``, only those loads are resumed, with
+    A delivery is known by its content, and running it again adds nothing. A client whose delivery
+    or rules have changed is refused unless the settings ask to replace loads. Neither that nor an
+    error in a step holds up any other client. With ``load_ids``, only those loads are resumed, with
     their own settings.
     """
     source, register = Source(spark, data_dir), LoadRegister(Warehouse(spark, output_dir))
@@ -67,7 +76,28 @@ def run_migration(
         settings, dropped_before = earlier.settings, earlier.dropped_before
         drop_folder = drop_folder or earlier.drop_folder
     request = Request.of(run_migration, source, settings, drop_folder, dropped_before)
-    return _deliver(source, register, request, clients, load_ids).summary(FIGURES)
+    run, _ = _deliver(source, register, request, clients, load_ids)
+    return run.summary(FIGURES)
+
+
+def report_table_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    clients: Collection[str] | None = None,
+    drop_folder: str | None = None,
+) -> DataFrame:
+    """Migrate the dropped files, and show per client and table its files, rows and error.
+
+    This is :func:`run_migration`, answering with the lines that it has added to ``run_statistics``.
+    Their times, money and messages are in that table and in each client's CSV file.
+    """
+    source, register = Source(spark, data_dir), LoadRegister(Warehouse(spark, output_dir))
+    request = Request.of(run_migration, source, settings, drop_folder)
+    _, report = _deliver(source, register, request, clients)
+    name = f"IF(stage = '{TOTAL}', stage, table_name) AS table_name"
+    return report.selectExpr("client_code", name, "files", "rows_read", "rows_written", "error")
 
 
 def _deliver(
@@ -76,8 +106,9 @@ def _deliver(
     request: Request,
     clients: Collection[str] | None = None,
     resuming: Collection[int] | None = None,
-) -> Run:
-    started, warehouse, settings = time.monotonic(), register.warehouse, request.settings
+) -> tuple[Run, DataFrame]:
+    """Returns the finished run and its report."""
+    watch, warehouse, settings = Stopwatch(), register.warehouse, request.settings
     extracts = source.extracts(request.drop_folder, settings)
     if clients is not None:
         extracts = extracts.where(is_among("client_code", clients))
@@ -86,38 +117,43 @@ def _deliver(
     if whole_model := not FURTHER_KEYWORDS.isdisjoint(extracts.rules):
         treatment_entry_type(source.codes)
 
-    # A delivery that is refused leaves staging as it was.
+    # A client that is refused keeps the staging that its load was built from.
     with warehouse.as_one_commit():
-        fingerprints, failed = _stage(extracts, warehouse)
+        staged = stage_files(extracts, warehouse)
+        fingerprints, rejected_in = _deliveries(staged)
         source = StagedFiles(warehouse, fingerprints).as_source(source, further=whole_model)
-        judgement = judge_clients(source, fingerprints, failed)
-        register.outdated({client: fingerprints[client] for client in judgement.passed}, request)
-
-    with Run.of_clients(source, register, request, judgement, fingerprints, resuming) as run:
+        judgement = judge_clients(source, fingerprints, rejected_in)
+        passed = {client: fingerprints[client] for client in judgement.passed}
+        review = review_loads(register, passed, request, source.codes, resuming)
+        if review.refused:
+            undo_deferred(warehouse, "client_code", review.refused)
+            unwritten = F.when(is_among("client_code", review.refused), 0)
+            staged = staged.withColumn("rows_written", unwritten.otherwise(F.col("rows_written")))
+
+    with Run.of_clients(source, register, request, judgement, review) as run:
         if whole_model:
             run.migrate(catalog.all_steps(settings), CODED_TABLES)
         else:
             run.migrate(catalog.delivery_steps(settings), ["accounts", "payments"])
-        together(
+        _, report = together(
             source.spark,
             lambda: _archive(run, extracts.rules),
-            lambda: report_run(run, STAGED_TABLES if whole_model else KEYWORDS, MEASURES, started),
+            lambda: report_run(run, MEASURES, watch, staged, None if whole_model else TARGET_LINES),
         )
-    return run
+    return run, report
 
 
 def _dropped_since(start: datetime) -> Column:
     return F.coalesce(F.col("dropped_at") >= moment(start), F.lit(False))
 
 
-def _stage(extracts: Extracts, warehouse: Warehouse) -> tuple[dict[str, str], list[str]]:
-    """Stage the files. Returns each client's fingerprint, and the clients with rejected lines."""
-    by_client = stage_files(extracts, warehouse).groupBy("client_code").agg(
-        F.hex(F.bit_xor("fingerprint")).alias("fingerprint"), F.bool_and("success").alias("sound")
+def _deliveries(staged: DataFrame) -> tuple[dict[str, str], dict[str, list[str]]]:
+    """Each client's fingerprint, and those of its extracts that have rejected lines."""
+    by_client = staged.groupBy("client_code").agg(
+        F.hex(F.bit_xor("fingerprint")), F.expr("collect_list(IF(success, NULL, keyword))")
     )
     rows = collect_bookkeeping(by_client, "clients")
-    fingerprints = {row.client_code: row.fingerprint for row in rows}
-    return fingerprints, [row.client_code for row in rows if not row.sound]
+    return {row[0]: row[1] for row in rows}, {row[0]: row[2] for row in rows}
 
 
 def _archive(run: Run, keywords: Collection[str]) -> None:
@@ -159,7 +195,7 @@ def replace_late_deliveries(
     earlier_loads, lines, statuses = register.current(), stored_accounts("1 AS before"), {}
     if late := [client for client in is_late if is_late[client]]:
         request = replace(request, settings=replace(settings, replace_loads=True))
-        statuses = _deliver(source, register, request, late).statuses
+        statuses = _deliver(source, register, request, late)[0].statuses
     loads = register.current()
 
     def action(client: str) -> str:

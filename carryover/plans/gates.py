@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -17,6 +18,9 @@ UNRESOLVED_CLIENT = "unresolved_client"
 STAGING_FAILED = "staging_failed"
 UNMAPPED_CHARGES = "unmapped_charges"
 STOPPED = (UNRESOLVED_CLIENT, STAGING_FAILED, UNMAPPED_CHARGES)
+# A client that passes the gates can still have an outdated load, or meet an error in a step.
+REFUSED, STEP_FAILED = "refused", "step_failed"
+FAILED = (REFUSED, STEP_FAILED)
 
 
 @dataclass(frozen=True)
@@ -28,12 +32,14 @@ class Judgement:
         entities: The entity of each client that has one.
         account_rows: The number of account rows of each client that has any.
         problems: Fatal rules and missing fallback labels, which concern no one client.
+        causes: What each stopped client must have mended, in words.
     """
 
     statuses: Mapping[str, str]
     entities: Mapping[str, int] = field(default_factory=dict)
     account_rows: Mapping[str, int] = field(default_factory=dict)
     problems: Sequence[str] = ()
+    causes: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def passed(self) -> list[str]:
@@ -42,9 +48,14 @@ class Judgement:
 
 
 def judge_clients(
-    source: Source, clients: Collection[str] | None = None, staging_failed: Collection[str] = ()
+    source: Source,
+    clients: Collection[str] | None = None,
+    rejected_in: Mapping[str, Collection[str]] | None = None,
 ) -> Judgement:
-    """Put the given clients, or all that have accounts, through the gates."""
+    """Put the given clients, or all that have accounts, through the gates.
+
+    ``rejected_in`` has, per client, the extracts of which staging has rejected lines.
+    """
     stated = source.staged("accounts", "client_code", "client_group")
     checks = {
         "clients": resolve_clients(stated, source.codes),
@@ -57,15 +68,21 @@ def judge_clients(
     problems = [f"operator rule {rule.rule_id} for {rule.code}: {rule.problem}" for rule in fatal]
     problems += [f"no label {text!r}" for text in missing_fallbacks(source.codes).values()]
     entities = {row.client_code: row.entity_id for row in found if row.resolved}
-    stopped = {row.client_code for row in undecided}
+    homeless = defaultdict(list)
+    for row in undecided:
+        homeless[row.client_code].append(row.cost_code)
 
-    def status(client: str) -> str:
+    def verdict(client: str) -> tuple[str, str | None]:
         if client not in entities:
-            return UNRESOLVED_CLIENT
-        if client in staging_failed:
-            return STAGING_FAILED
-        return UNMAPPED_CHARGES if client in stopped else SUCCESS
+            return UNRESOLVED_CLIENT, "no entity of its name is filed under any of its groups"
+        if extracts := (rejected_in or {}).get(client):
+            return STAGING_FAILED, f"lines were rejected in {', '.join(sorted(extracts))}"
+        if codes := homeless.get(client):
+            return UNMAPPED_CHARGES, f"nothing is decided for cost codes {', '.join(sorted(codes))}"
+        return SUCCESS, None
 
     account_rows = {row.client_code: row.account_rows for row in found}
-    statuses = {client: status(client) for client in (account_rows if clients is None else clients)}
-    return Judgement(statuses, entities, account_rows, problems)
+    verdicts = {name: verdict(name) for name in (account_rows if clients is None else clients)}
+    statuses = {client: status for client, (status, _) in verdicts.items()}
+    causes = {client: cause for client, (_, cause) in verdicts.items() if cause}
+    return Judgement(statuses, entities, account_rows, problems, causes)

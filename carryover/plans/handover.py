@@ -1,104 +1,145 @@
 """Entering built loads in the target, where its audits, top-up jobs and rollback then see them.
 
-The model numbers each table by itself, whereas the target has one range of ids for all. Accounts
-keep their ids. The ids of every other table are shifted to follow, by the ``shift`` that the table
-``target_id_shift`` records per load.
+The target has one range of ids for all its tables. A migration into it reserves all its ids from
+that range, so a row has the same id in the model and in the target. Which tables are entered, and
+how they refer to each other, follows from what was built and not from a list.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carryover.errors import LoadError
-from carryover.model.build import ACTIVE, Build
-from carryover.operators.conform import conform_columns, union_all
+from carryover.model.build import ACTIVE, CROSSWALK, Build, model_tables
+from carryover.model.catalog import PARENT_TABLES
+from carryover.model.progress import Trace
+from carryover.operators.conform import union_all
 from carryover.operators.ordering import assign_ids
-from carryover.runtime import local_frame
+from carryover.runtime import collect_bookkeeping
 from carryover.scratch import discarding_intermediates
 from carryover.sources import layouts
-from carryover.sources.target import Target
-
-ID_SHIFTS = "target_id_shift"
-
-
-@dataclass(frozen=True)
-class _Handed:
-    """A table of the target: its model table, its parent there, and its columns of other names."""
-
-    name: str
-    table: str
-    parent: str | None = None
-    renamed: tuple[tuple[str, str], ...] = ()
-
-
-_TABLES = (
-    _Handed("account", "account", renamed=(("amount", "total_principal"),)),
-    _Handed("contact", "contact", "address", (("detail", "coalesce(last_name, entity_name)"),)),
-    _Handed("account_contact", "account_contact"),
-    _Handed("address", "address", renamed=(("detail", "address"),)),
-    _Handed("contact_detail", "contact_detail"),
-    _Handed("principal", "principal"),
-    _Handed("cost", "cost"),
-    _Handed("bank_transaction", "bank_transaction"),
-    _Handed("payment", "payment", "bank_transaction"),
-    _Handed("allocation", "allocation", "payment"),
-    _Handed("arrangement", "arrangement"),
-    _Handed("instalment", "instalment", "arrangement"),
-    _Handed("complaint", "complaint"),
-    _Handed("complaint_issue", "complaint_issue", "complaint"),
-    _Handed("correspondence", "correspondence", renamed=(("detail", "channel"),)),
-    _Handed("entry", "entry"),
-    _Handed("time_on_account", "work_record", renamed=(("session_id", "create_session_id"),)),
-)
-
-
-def _id_shifts(build: Build, target: Target, tables: dict[str, DataFrame]) -> tuple[dict, int]:
-    """What to add to the ids of each numbered table, and the first id that then remains free."""
-    numbered = [name for name, rows in tables.items() if f"{name}_id" in rows.columns]
-    ids = union_all(tables[name].selectExpr(f"'{name}' name", f"{name}_id id") for name in numbered)
-    extremes = ids.groupBy("name").agg(F.min("id"), F.max("id")).collect()
-    spans = {name: span for name, *span in extremes}
-    taken = target.rows().where(F.col("row_id").between(*spans.pop("account", (1, 0))))
-    if not taken.join(tables["account"].selectExpr("account_id row_id"), "row_id").isEmpty():
-        raise LoadError("the target has since given out ids of these accounts; withdraw the loads")
-    shifts, free = dict.fromkeys(numbered, 0), build.next_id("account")
-    for name, (lowest, highest) in sorted(spans.items()):
-        shifts[name], free = free - lowest, free + highest - lowest + 1
-    return shifts, free
-
-
-def _as_target_rows(handed: _Handed, rows: DataFrame, shifts: dict[str, int]) -> DataFrame:
-    ids = {"row_id": handed.table, "parent_id": handed.parent}
-    ids |= {f"{name}_id": name for name in ("account", "contact") if name != handed.table}
-    columns = dict.fromkeys(("account_id", "contact_id"), "NULL") | {
-        column: f"{table}_id + {shifts.get(table, 0)}"
-        for column, table in ids.items()
-        if f"{table}_id" in rows.columns
+from carryover.sources.id_ranges import ANY_TABLE
+from carryover.sources.target import REFERENCE_COLUMNS, Part, Target
+
+log = logging.getLogger(__name__)
+
+# These serve the migration itself. Every other table of the model is a business table.
+WORKING_TABLES = (CROSSWALK, "list_issue", "staged_cost", "undecided_charge")
+
+# What the target calls otherwise than the model does.
+_TARGET_NAMES = {"work_record": "time_on_account"}
+_TARGET_COLUMNS = {
+    "account": {"amount": "total_principal"},
+    "address": {"detail": "address"},
+    "contact": {"detail": "coalesce(last_name, entity_name)"},
+    "correspondence": {"detail": "channel"},
+    "work_record": {"session_id": "create_session_id"},
+}
+
+
+def target_name(table: str) -> str:
+    """What the target calls a table of the model."""
+    return _TARGET_NAMES.get(table, table)
+
+
+def _parents(table: str, columns: Sequence[str]) -> dict[str, str]:
+    """The table that each of the target's reference columns names for a row of a model table."""
+    named = [PARENT_TABLES[name] for name in columns if name == f"{PARENT_TABLES.get(name)}_id"]
+    parents = {}
+    for parent in named:
+        if parent != table:
+            own_column = f"{parent}_id" in REFERENCE_COLUMNS
+            parents.setdefault(f"{parent}_id" if own_column else "parent_id", parent)
+    return parents
+
+
+def entered_keys(target: Target) -> set[tuple[str, str, str]]:
+    """The table, column and parent table of every reference that entered rows can hold."""
+    warehouse, entered = target.warehouse, {part.table_name for part in target.stored_parts()}
+    return {
+        (target_name(table), column, target_name(parent))
+        for table in model_tables(warehouse)
+        if target_name(table) in entered
+        for column, parent in _parents(table, warehouse.read(table).columns).items()
     }
-    columns |= {"table_name": f"'{handed.name}'", "status_id": str(ACTIVE), **dict(handed.renamed)}
-    placed = rows.withColumns({name: F.expr(value) for name, value in columns.items()})
-    return conform_columns(placed, StructType.fromDDL(layouts.TARGET_ROWS))
+
+
+def _as_target_rows(table: str, rows: DataFrame, layout: StructType) -> DataFrame:
+    values = {name: name for name in rows.columns if name not in REFERENCE_COLUMNS}
+    values |= {column: f"{parent}_id" for column, parent in _parents(table, rows.columns).items()}
+    values |= {"table_name": f"'{target_name(table)}'", "status_id": str(ACTIVE)}
+    values |= _TARGET_COLUMNS.get(table, {})
+    if f"{table}_id" in rows.columns:
+        values["row_id"] = f"{table}_id"
+    kinds = {field.name: field.dataType.simpleString() for field in layout}
+    return rows.selectExpr(
+        [f"try_cast({values.get(name, 'NULL')} AS {kind}) {name}" for name, kind in kinds.items()]
+    )
+
+
+def _own_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
+    numbered = [table for table, rows in tables.items() if f"{table}_id" in rows.columns]
+    return union_all(tables[name].selectExpr("load_id", f"{name}_id row_id") for name in numbered)
+
+
+def _overrun_loads(build: Build, target: Target, tables: Mapping[str, DataFrame]) -> set[int]:
+    """The loads with an id that the target has since given to a row of its own."""
+    next_id = target.extent().next_id
+    build.ids.skip_to(next_id)
+    if tables["account"].where(F.col("account_id") < next_id).isEmpty():
+        return set()
+    exposed = _own_ids(tables).where(F.col("row_id") < next_id)
+    overrun = exposed.join(target.rows(), "row_id", "left_semi").select("load_id").distinct()
+    return {row.load_id for row in collect_bookkeeping(overrun, "loads")}
+
+
+def _renumber(build: Build, names: Sequence[str]) -> None:
+    """Move all ids of the loads to a new range by one offset, which takes no shuffle."""
+    tables = {name: build.table(name) for name in names}
+    lowest, highest = _own_ids(tables).agg(F.min("row_id"), F.max("row_id")).first()
+    offset = build.reserve(ANY_TABLE, highest - lowest + 1) - lowest
+    log.warning("the target has used ids of loads %s; they move up by %d", build.load_ids, offset)
+
+    def moved(table: str, rows: DataFrame) -> DataFrame:
+        ids = [name for name in rows.columns if name in PARENT_TABLES or name == f"{table}_id"]
+        return rows.withColumns({name: F.col(name) + offset for name in ids})
+
+    rewritten = {table: moved(table, rows) for table, rows in tables.items()}
+    build.warehouse.commit(
+        *build.warehouse.write_all(
+            rewritten, "load_id", build.load_ids, partitioned=build.partitioned
+        )
+    )
 
 
 @discarding_intermediates()
 def enter_loads(build: Build, target: Target) -> None:
-    """Add the loads' rows to those tables that the target has. Its own rows are not rewritten."""
-    handed = [one for one in _TABLES if build.has(one.table)]
-    tables = {one.table: build.table(one.table) for one in handed}
-    shifts, free = _id_shifts(build, target, tables)
-    rows = {one.table: _as_target_rows(one, tables[one.table], shifts) for one in handed}
-    numbered = [rows.pop(table) for table in shifts]
-    if rows:
-        rest = union_all(rows.values()).drop("row_id")
-        numbered.append(assign_ids(rest, "row_id", ["table_name", "account_id"], free))
-    recorded = [(load_id, *shift) for load_id in build.load_ids for shift in shifts.items()]
-    layout = "load_id bigint, table_name string, shift bigint"
-    record = local_frame(build.source.spark, recorded, layout)
-    target.commit(
-        target.write([one.name for one in handed], union_all(numbered), replaces=False),
-        build.warehouse.write(ID_SHIFTS, record, "load_id", build.load_ids),
-    )
+    """Add the loads' rows of every business table to the target. Its own rows are not rewritten.
+
+    A live target that took no notice of the reserved ranges may have grown into them. The loads
+    that it has overrun are then renumbered first. Rows that have no id in the model get one now.
+    """
+    build = replace(build, trace=Trace())
+    built = list(filter(build.has, model_tables(build.warehouse)))
+    tables = {name: build.table(name) for name in built if name not in WORKING_TABLES}
+    with build.warehouse.as_one_commit():
+        if overrun := _overrun_loads(build, target, tables):
+            loads = [load for load in build.loads if load.load_id in overrun]
+            _renumber(replace(build, loads=loads), built)
+            tables = {name: build.table(name) for name in tables}
+        layout, numbered, others = StructType.fromDDL(layouts.TARGET_ROWS), [], []
+        for name, rows in tables.items():
+            has_id = f"{name}_id" in rows.columns
+            (numbered if has_id else others).append(_as_target_rows(name, rows, layout))
+        if others:
+            first = partial(build.reserve, ANY_TABLE)
+            numbered.append(assign_ids(union_all(others).drop("row_id"), "row_id", [], first))
+        parts = [Part(target_name(name), load_id) for name in tables for load_id in build.load_ids]
+        entered = target.add(parts, union_all(numbered), build.partitioned)
+        target.commit(entered, *build.ids.records(build.trace.id_ranges))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from carryover.errors import LoadError
 from carryover.filesystem import full_path
-from carryover.model.build import Load
-from carryover.runtime import collect_bookkeeping, local_frame
+from carryover.model.build import QUARANTINED, Load, model_tables
+from carryover.runtime import collect_bookkeeping
 from carryover.settings import Settings
+from carryover.sources.records import write_records
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse, Write
 
@@ -63,7 +64,9 @@ class Request:
         return (self.job, self.settings.deciding()) == (other.job, other.settings.deciding())
 
 
-class _Record(NamedTuple):
+class LoadRecord(NamedTuple):
+    """A row of the register. A ``held`` load has failed, and its rows are in quarantine."""
+
     load_id: int
     session_id: int
     client_code: str | None
@@ -72,10 +75,11 @@ class _Record(NamedTuple):
     complete: bool = False
     withdrawn: bool = False
     entity_id: int | None = None
+    held: bool = False
 
 
 _LAYOUT = """load_id bigint, session_id bigint, client_code string, delivery string,
-    request string, complete boolean, withdrawn boolean, entity_id bigint"""
+    request string, complete boolean, withdrawn boolean, entity_id bigint, held boolean"""
 
 
 class LoadRegister:
@@ -83,36 +87,18 @@ class LoadRegister:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self._records: dict[int, _Record] = {}
+        self._records: dict[int, LoadRecord] = {}
         if warehouse.has(LOADS):
             standing = collect_bookkeeping(warehouse.read(LOADS).where("NOT withdrawn"), "clients")
-            self._records = {row.load_id: _Record(*row) for row in standing}
+            self._records = {row.load_id: LoadRecord(*row) for row in standing}
 
     def current(self) -> dict[str | None, int]:
         """Each client's standing load."""
         return {record.client_code: record.load_id for record in self._standing()}
 
-    def outdated(self, deliveries: Mapping[str, str], request: Request) -> list[int]:
-        """The loads of these clients that came from another delivery, job or settings.
-
-        Loading a client twice would double its debts, so these are refused unless the request asks
-        to replace them.
-        """
-        outdated = []
-        for record in self._standing():
-            if record.client_code not in deliveries:
-                continue
-            if record.delivery != deliveries[record.client_code]:
-                reason = "came from a delivery that has changed"
-            elif not request.builds_like(Request.from_json(record.request)):
-                reason = "began as another job or with other settings"
-            else:
-                continue
-            if not request.settings.replace_loads:
-                named = f"load {record.load_id} of client {record.client_code}"
-                raise LoadError(f"{named} {reason}; withdraw it, or ask to replace loads")
-            outdated.append(record.load_id)
-        return outdated
+    def of_clients(self, clients: Collection[str]) -> list[LoadRecord]:
+        """The standing loads of some clients, in order."""
+        return sorted(record for record in self._standing() if record.client_code in clients)
 
     def open(
         self,
@@ -131,20 +117,44 @@ class LoadRegister:
         load_id, session_id = (max(ids[place] or 0 for ids in taken) for place in (0, 1))
         fresh = sorted(deliveries.keys() - self.current().keys(), key=lambda client: client or "")
         opened = [
-            _Record(load_id + n, session_id + n, client, deliveries[client], request.to_json())
+            LoadRecord(load_id + n, session_id + n, client, deliveries[client], request.to_json())
             for n, client in enumerate(fresh, start=1)
         ]
         self._store([one._replace(entity_id=entities.get(one.client_code)) for one in opened])
-        records = sorted(one for one in self._standing() if one.client_code in deliveries)
+        records = self.of_clients(deliveries)
         return [Load(one.load_id, one.session_id, one.client_code) for one in records]
 
     def unfinished(self, loads: Sequence[Load]) -> list[Load]:
         """Those of the loads that are not marked complete."""
         return [load for load in loads if not self._records[load.load_id].complete]
 
-    def complete(self, loads: Sequence[Load]) -> None:
+    def complete(self, load_ids: Collection[int]) -> None:
         """Mark loads complete. This is a migration's last act."""
-        self._store([self._records[load.load_id]._replace(complete=True) for load in loads])
+        self._store(self._changed(load_ids, complete=True))
+
+    def reopen(self, load_ids: Collection[int]) -> None:
+        """Mark loads as having steps to do again."""
+        self._store(self._changed(load_ids, complete=False))
+
+    def hold(self, load_ids: Collection[int]) -> None:
+        """Move failed loads' rows from each table of the model to ``quarantined_<table>``.
+
+        This is one commit that copies no row. Their progress stays, so a retry skips what is done.
+        """
+        moves = {table: QUARANTINED + table for table in model_tables(self.warehouse)}
+        self._store(self._changed(load_ids, held=True), *self._moved(load_ids, moves))
+
+    def release(self, load_ids: Collection[int]) -> None:
+        """Bring the rows of those loads that are held back into the model, to go on with them."""
+        held = [load_id for load_id in load_ids if self._records[load_id].held]
+        shelves = [table for table in self.warehouse.tables() if table.startswith(QUARANTINED)]
+        moves = {table: table.removeprefix(QUARANTINED) for table in shelves}
+        self._store(self._changed(held, held=False), *self._moved(held, moves))
+
+    def reinstate(self, load_ids: Collection[int]) -> None:
+        """Within a deferred commit, return some loads to how they are published."""
+        published = LoadRegister(undo_deferred(self.warehouse, "load_id", load_ids))
+        self._records.update({load_id: published._records[load_id] for load_id in load_ids})
 
     def request_for(
         self, load_ids: Collection[int], clients: Collection[str] | None
@@ -180,14 +190,36 @@ class LoadRegister:
         standing = [record for record in self._standing() if record.load_id in load_ids]
         self._store([record._replace(withdrawn=True) for record in standing], *removals)
 
-    def _standing(self) -> list[_Record]:
+    def _standing(self) -> list[LoadRecord]:
         return [record for record in self._records.values() if not record.withdrawn]
 
-    def _store(self, records: Sequence[_Record], *changes: Write) -> None:
+    def _changed(self, load_ids: Collection[int], **fields: bool) -> list[LoadRecord]:
+        return [self._records[load_id]._replace(**fields) for load_id in load_ids]
+
+    def _moved(self, load_ids: Collection[int], moves: Mapping[str, str]) -> Iterator[Write]:
+        for table, destination in moves.items():
+            if present := sorted(self.warehouse.slices(table).intersection(load_ids)):
+                yield from self.warehouse.shared(table, present, destination)
+                yield self.warehouse.removal(table, present)
+
+    def _store(self, records: Sequence[LoadRecord], *changes: Write) -> None:
         ids = [record.load_id for record in records]
         if records:
-            rows = local_frame(self.warehouse.spark, records, _LAYOUT)
-            changes += (self.warehouse.write(LOADS, rows, "load_id", ids),)
+            stored = write_records(self.warehouse, LOADS, records, _LAYOUT, "load_id", ids, True)
+            changes += (stored,)
         if changes:
             self.warehouse.commit(*changes)
         self._records.update(zip(ids, records))
+
+
+def undo_deferred(warehouse: Warehouse, key: str, values: Collection) -> Warehouse:
+    """Take back what a deferred commit holds for some values of a key. Returns what others see."""
+    published = Warehouse(warehouse.spark, warehouse.root)
+    for table in warehouse.tables():
+        if warehouse.writes(table)[-1].key != key:
+            continue
+        if published.has(table):
+            warehouse.commit(*published.shared(table, values, table))
+        else:
+            warehouse.commit(warehouse.removal(table, values))
+    return published

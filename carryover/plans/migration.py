@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,23 +14,27 @@ from pyspark.sql import functions as F
 from carryover.codes.domains import CODED_TABLES
 from carryover.findings import report_findings
 from carryover.functions.literals import is_among, sql_literal
-from carryover.functions.numbers import money_total
+from carryover.functions.numbers import MONEY_TOTAL, money_total
 from carryover.model import catalog
-from carryover.model.build import PROGRESS, Step
+from carryover.model.build import Step
 from carryover.model.entries import treatment_entry_type
+from carryover.model.progress import PROGRESS
 from carryover.operators.conform import union_all
 from carryover.operators.joins import flag_matching
+from carryover.plans.figures import DISTINCT_PAYMENTS, NOTE_ENTRIES, Figure
 from carryover.plans.gates import SUCCESS, Judgement, judge_clients
 from carryover.plans.loads import LoadRegister, Request
 from carryover.plans.measures import MEASURES, SIGNED_OFF, STAGING, TARGET, Measure, figure_totals
-from carryover.plans.report import report_run
-from carryover.plans.run import DISTINCT_PAYMENTS, NOTE_ENTRIES, Figure, Run
-from carryover.runtime import collect_bookkeeping, local_frame
+from carryover.plans.report import TIMING, report_run
+from carryover.plans.reruns import review_loads
+from carryover.plans.run import Run
+from carryover.plans.verdicts import migration_status
+from carryover.runtime import collect_bookkeeping, local_frame, together
 from carryover.settings import DEFAULTS, Settings
-from carryover.sources.layouts import STAGED_TABLES
 from carryover.sources.source import Source
 from carryover.sources.target import Target
 from carryover.sources.warehouse import Warehouse
+from carryover.timing import Stopwatch
 
 log = logging.getLogger(__name__)
 
@@ -48,12 +52,19 @@ _STEP_REPORT = "client_code string, step string, published_rows bigint, finished
 
 
 def _running(
-    job: Callable, source: Source, output_dir: str | None, settings: Settings, judgement: Judgement
+    job: Callable,
+    source: Source,
+    output_dir: str | None,
+    settings: Settings,
+    judge: Callable[[], Judgement],
 ) -> AbstractContextManager[Run]:
     """A client's delivery is known by the content of its staged rows."""
     register = LoadRegister(Warehouse(source.spark, output_dir))
     request = Request.of(job, source, settings)
-    return Run.of_clients(source, register, request, judgement, source.client_fingerprints())
+    judgement, fingerprints = together(source.spark, judge, source.client_fingerprints)
+    deliveries = {client: fingerprints.get(client, "") for client in judgement.passed}
+    review = review_loads(register, deliveries, request, source.codes)
+    return Run.of_clients(source, register, request, judgement, review)
 
 
 def migrate_staged_clients(
@@ -65,8 +76,8 @@ def migrate_staged_clients(
 ) -> DataFrame:
     """Migrate the core tables of all staged clients, and count per client what was published."""
     source = Source(spark, data_dir)
-    judgement = judge_clients(source, clients)
-    with _running(migrate_staged_clients, source, output_dir, settings, judgement) as run:
+    judge = partial(judge_clients, source, clients)
+    with _running(migrate_staged_clients, source, output_dir, settings, judge) as run:
         run.migrate(catalog.core_steps(settings), CODED_TABLES)
     return run.summary(CORE_FIGURES)
 
@@ -76,13 +87,17 @@ def build_model(
     output_dir: str | None,
     settings: Settings,
     clients: Collection[str] | None = None,
+    overrides: Sequence[Step] = (),
 ) -> Run:
-    """Build every table of the model for the clients that pass and do not have it yet."""
+    """Build every table of the model for the clients that pass and do not have it yet.
+
+    An installation's own ``overrides`` take the place of the steps of their names.
+    """
     source = source.with_custom_fields()
     treatment_entry_type(source.codes)
-    judgement = judge_clients(source, clients)
-    with _running(migrate_full_model, source, output_dir, settings, judgement) as run:
-        run.migrate(catalog.all_steps(settings), CODED_TABLES)
+    judge = partial(judge_clients, source, clients)
+    with _running(migrate_full_model, source, output_dir, settings, judge) as run:
+        run.migrate(catalog.all_steps(settings), CODED_TABLES, overrides)
     return run
 
 
@@ -92,15 +107,47 @@ def migrate_full_model(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     clients: Collection[str] | None = None,
+    find_target: bool = True,
 ) -> DataFrame:
     """Build the whole linked model, enter it in the target if there is one, and report on it.
 
-    The report has, per client, the rows and money of every staged and every built table.
+    The report has, per client, the rows and money of every staged and every built table. Without
+    ``find_target``, the settings alone say whether the model is entered.
     """
-    started, source = time.monotonic(), Source(spark, data_dir)
-    settings = replace(settings, into_target=source.has("target_rows"))
+    watch, source = Stopwatch(), Source(spark, data_dir)
+    if find_target:
+        settings = replace(settings, into_target=source.has("target_rows"))
     run = build_model(source, output_dir, settings, clients)
-    return report_run(run, STAGED_TABLES, MEASURES, started)
+    return report_run(run, MEASURES, watch).drop(*TIMING)
+
+
+def follow_rules(
+    source: Source, output_dir: str, settings: Settings, clients: Collection[str] | None = None
+) -> DataFrame:
+    """Do :func:`apply_current_rules` for any source, such as one with draft rules."""
+    build_model(source, output_dir, replace(settings, replace_loads=True), clients)
+    figures = {
+        "accounts": Figure("account"),
+        "default_status": Figure("account", f"status_id = {settings.creation_status_id}"),
+        "costs": Figure("cost"),
+        "cost_total": Figure("cost", value="amount", kind=MONEY_TOTAL),
+    }
+    return migration_status(source.spark, output_dir, figures)
+
+
+def apply_current_rules(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    clients: Collection[str] | None = None,
+) -> DataFrame:
+    """After correcting rules or lookups, rebuild what they outdated and admit stopped clients.
+
+    Shows each client's verdict and the published figures that depend most on the rules: how many
+    accounts have only the default status, and the costs.
+    """
+    return follow_rules(Source(spark, data_dir), output_dir, settings, clients)
 
 
 def migrate_into_target(
@@ -144,10 +191,10 @@ def sign_off_migration(
     Returns a row per client and ``signed`` measure, taken from the run's published report of all
     ``measures``. Every stopped client is named, with its reason, as a failed check.
     """
-    started = time.monotonic()
+    watch = Stopwatch()
     figure_totals(measures)
     run = build_model(Source(spark, data_dir), output_dir, settings)
-    report = report_run(run, STAGED_TABLES, measures, started)
+    report = report_run(run, measures, watch)
     stopped = [f"{client}: {why}" for client, why in sorted(run.statuses.items()) if why != SUCCESS]
     report_findings(run.build.warehouse, "stopped clients", stopped, settings)
     both_sides = [
@@ -158,7 +205,8 @@ def sign_off_migration(
         if one.name in signed
     ]
     return (
-        report.selectExpr("*", "NOT success AS stopped", f"inline(array({', '.join(both_sides)}))")
+        report.withColumn("stopped", F.col("status") != SUCCESS)
+        .selectExpr("client_code", "stopped", f"inline(array({', '.join(both_sides)}))")
         .groupBy("client_code", "measure", "stopped")
         .agg(money_total("staged").alias("staged"), money_total("migrated").alias("migrated"))
     )
@@ -181,11 +229,11 @@ def publish_retained_rows(
     if clients is None:
         found = source.staged("accounts", "client_code").distinct()
         clients = [row.client_code for row in collect_bookkeeping(found, "clients")]
-    if not clients:
+    judge = partial(Judgement, dict.fromkeys(clients, SUCCESS))
+    with _running(publish_retained_rows, source, output_dir, settings, judge) as run:
+        run.migrate(steps)
+    if not (build := run.build).loads:
         return local_frame(spark, [], _STEP_REPORT)
-    judgement = Judgement(dict.fromkeys(clients, SUCCESS))
-    with _running(publish_retained_rows, source, output_dir, settings, judgement) as run:
-        build = run.build.run(*steps)
     published = union_all(
         build.table(step.__name__).select("load_id", F.lit(step.__name__).alias("step"))
         for step in steps

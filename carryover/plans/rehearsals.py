@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carryover.audit.census import IN_TARGET, take_census
 from carryover.audit.model import check_model_links
 from carryover.operators.conform import union_all
+from carryover.plans.figures import NOTE_ENTRIES, Figure
 from carryover.plans.loads import LOADS
 from carryover.plans.migration import build_model
 from carryover.plans.rollback import withdraw_load
-from carryover.plans.run import NOTE_ENTRIES, Figure
 from carryover.runtime import local_frame
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
@@ -30,6 +33,7 @@ SHOWN_TABLES = {
     **{table: Figure(table) for table in ("account", "cost", "arrangement", "invoice", "sms")},
     "note_entry": NOTE_ENTRIES,
 }
+COUNTED_TABLES = ("account", "sms", "email", "letter", "call", "identity_check", "invoice")
 
 
 def rehearse_links(
@@ -45,6 +49,16 @@ def rehearse_links(
     return shown.join(counts, shown.columns[1:]).select("link", "linked", "unlinked", "dangling")
 
 
+def rehearse_census(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Migrate into the target, take its census, and show each client's rows in the main tables."""
+    run = build_model(Source(spark, data_dir), output_dir, replace(settings, into_target=True))
+    census = take_census(spark, data_dir, run.build.warehouse.root)
+    shown = census.where((F.col("store") == IN_TARGET) & F.col("table_name").isin(*COUNTED_TABLES))
+    return run.clients().join(shown, "load_id").select("client_code", "table_name", "row_count")
+
+
 def _rows_per_load(warehouse: Warehouse, name: str) -> DataFrame:
     return union_all(
         figure.values(warehouse.read(figure.table), name).withColumn("table_name", F.lit(table))

@@ -1,24 +1,39 @@
-"""The run report: rows and money per client, as staged and as migrated."""
+"""The run report: a line per client and table, as staged and as migrated, and a total per client.
+
+A line has its own files, rows, money and error, and the time and job group of the step that wrote
+its table, which the clients of a run share. Where several steps add to a table, their durations are
+summed. The total sums the files and rows, but has the time that the run took, and no money.
+"""
 
 from __future__ import annotations
 
-import time
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carryover.functions.dates import moment
+from carryover.functions.literals import constant, sql_literal
 from carryover.functions.numbers import MONEY_TOTAL, money_total
 from carryover.model.build import model_tables
+from carryover.model.progress import PROGRESS
 from carryover.operators.conform import union_all
 from carryover.operators.reshape import unpivot_roles
-from carryover.plans.gates import SUCCESS
+from carryover.plans.figures import Figure
+from carryover.plans.gates import REFUSED, STAGING_FAILED, SUCCESS
 from carryover.plans.measures import STAGING, TARGET, Measure, figure_totals, money_of
 from carryover.plans.run import Run
+from carryover.plans.verdicts import next_run_no
+from carryover.runtime import local_frame
+from carryover.scratch import discarding_intermediates, materialize
 from carryover.settings import DEFAULTS, Settings
+from carryover.sources.extracts import KEYWORDS
+from carryover.sources.layouts import STAGED_TABLES
 from carryover.sources.source import Source
+from carryover.sources.staged_files import ORIGIN_KEYWORDS
 from carryover.sources.warehouse import Warehouse
+from carryover.timing import SPAN_LAYOUT, Span, Stopwatch
 
 STATISTICS = "run_statistics"
 
@@ -35,16 +50,29 @@ _FORECAST_MONEY = {
     },
 }
 
+TOTAL = "total"
+# The columns that differ between two runs over the same input.
+TIMING = (*Span._fields, "rows_per_second")
+
 _LINE = ("client_code", "stage", "table_name")
+# What a run's postings can hold beside rows and money, and how each is summed up.
+_DETAILS = f"files bigint, rows_read bigint, rows_rejected bigint, {SPAN_LAYOUT}"
+_DETAIL_TOTALS = (
+    *[f"nvl(sum({name}), 0) AS {name}" for name in ("files", "rows_read", "rows_rejected")],
+    """struct(
+        min(started_at) AS started_at,
+        max(ended_at) AS ended_at,
+        sum(duration_seconds) AS duration_seconds,
+        listagg(job_group, ', ') WITHIN GROUP (ORDER BY job_group) AS job_group) AS span""",
+)
 
 
 def postings(rows: DataFrame, stage: str, table: str, money: Mapping[str, str]) -> DataFrame:
     """What each row adds to the line of its load or client. ``stage`` is a SQL expression."""
     figures = [f"CAST({value} AS {MONEY_TOTAL}) AS {name}" for name, value in money.items()]
     owner = "load_id" if "load_id" in rows.columns else "client_code"
-    return rows.selectExpr(
-        owner, f"{stage} AS stage", f"'{table}' AS table_name", "1L AS row_count", *figures
-    )
+    line = (owner, f"{stage} AS stage", f"{sql_literal(table)} AS table_name")
+    return rows.selectExpr(*line, "1L AS row_count", *figures)
 
 
 def summarize(
@@ -52,72 +80,148 @@ def summarize(
     lines: Mapping[str, Collection[str]],
     posted: DataFrame,
     totals: Mapping[str, Column],
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """For each client a line per stage and table, and a total that leaves the money out.
 
-    The same money appears in several tables, so adding it up would count it more than once.
+    The same money appears in several tables, so adding it up would count it more than once. Every
+    client has the ``lines``, and also those that the ``details``, a few rows per line, name for it.
     """
-    wanted = [
-        {"stage": stage, "table_name": table, "row_count": 0, "wanted": True}
-        for stage, tables in lines.items()
-        for table in tables
-    ]
-    blank = unpivot_roles(clients, ["client_code"], wanted)
-    blank = blank.withColumns(dict.fromkeys(totals, F.lit(None).cast(MONEY_TOTAL)))
-    is_line = F.grouping("stage") == 0
+    no_money = dict.fromkeys(totals, F.lit(None).cast(MONEY_TOTAL))
+    sums = union_all([posted, posted.limit(0).withColumns(no_money)]).groupBy(*_LINE)
+    money = [total.alias(name) for name, total in totals.items()]
+    parts = [sums.agg(F.sum("row_count").alias("row_count"), *money)]
+    if named := [{"stage": stage, "table_name": name} for stage in lines for name in lines[stage]]:
+        parts.append(unpivot_roles(clients, ["client_code"], named).selectExpr("*", "true wanted"))
+    if details is not None:
+        parts.append(details.selectExpr("*", "true AS wanted"))
+    is_line, kinds = F.grouping("stage") == 0, dict(parts[0].dtypes)
     return (
-        union_all([posted, blank])
+        union_all(parts)
         .groupingSets([list(_LINE), ["client_code"]], *_LINE)
         .agg(
-            F.sum("row_count").alias("row_count"),
-            *[F.when(is_line, total).alias(name) for name, total in totals.items()],
+            F.expr("nvl(sum(row_count), 0) AS row_count"),
+            *[
+                F.when(is_line, F.expr(f"nvl(max({name}), 0)").cast(kinds[name])).alias(name)
+                for name in totals
+            ],
+            *map(F.expr, () if details is None else _DETAIL_TOTALS),
             F.max("wanted").alias("wanted"),
         )
         .where("wanted")
         .drop("wanted")
-        .fillna({"stage": "total", "table_name": "all"})
+        .fillna({"stage": TOTAL, "table_name": "all"})
     )
 
 
-def publish_report(warehouse: Warehouse, report: DataFrame, started: float) -> DataFrame:
-    """Append a report to the statistics with the run's duration, and save it as CSV per client."""
-    timed = report.withColumn("duration_seconds", F.lit(round(time.monotonic() - started, 2)))
-    written = warehouse.write(STATISTICS, timed, replaces=False)
-    stored, folder = warehouse.read_back(written), f"_reports/run-{uuid.uuid4().hex}"
+def publish_report(warehouse: Warehouse, report: DataFrame, run_no: int) -> DataFrame:
+    """Append a run's report to the statistics, save it as CSV per client, and read it back."""
+    numbered = report.select(F.lit(run_no).alias("run_no"), "*")
+    written = warehouse.write(STATISTICS, numbered, "run_no", [run_no])
+    stored, folder = warehouse.read_back(written), f"_reports/run-{run_no}-{uuid.uuid4().hex}"
     stored.write.partitionBy("client_code").csv(f"{warehouse.root}/{folder}", header=True)
     warehouse.commit(written)
-    return stored.drop("duration_seconds")
+    return stored
 
 
-def report_run(
-    run: Run, staged_tables: Collection[str], measures: Sequence[Measure], started: float
+def _posted(
+    run: Run, measures: Sequence[Measure], stage: str, table: str, rows: DataFrame, line: str
 ) -> DataFrame:
-    """Publish each client's rows and money in the staged tables and in every table it has built.
-
-    The built figures are read back from the stored tables. Each line also has the client's
-    ``status``, which names the gate that stopped it, and its ``load_id``.
-    """
-    build, clients = run.build, run.clients()
-    built = list(filter(build.has, model_tables(build.warehouse)))
-
-    def posted(stage: str, table: str, rows: DataFrame) -> DataFrame:
-        return postings(rows, f"'{stage}'", table, money_of(measures, build.source, stage, table))
+    return postings(rows, f"'{stage}'", line, money_of(measures, run.build.source, stage, table))
+
+
+def _delivered_money(run: Run, measures: Sequence[Measure], further: bool) -> Iterator[DataFrame]:
+    """The money of each extract. Staging has counted the rows, so one without money is not read."""
+    extracts = [(keyword, table, "true") for table, keyword in KEYWORDS.items()]
+    for table, origins in ORIGIN_KEYWORDS.items() if further else ():
+        extracts += [(keyword, table, f"origin = '{name}'") for name, keyword in origins.items()]
+    for keyword, table, own in extracts:
+        if money_of(measures, run.build.source, STAGING, table):
+            rows = run.build.source.staged(table).where(own)
+            yield _posted(run, measures, STAGING, table, rows, keyword).drop("row_count")
+
+
+def _built(run: Run, measures: Sequence[Measure], line: str, figure: Figure) -> Iterator[DataFrame]:
+    stored = run.build.table(figure.table)
+    posted = _posted(run, measures, TARGET, figure.table, stored.where(figure.where), line)
+    if figure.distinct_on:
+        yield postings(figure.values(stored, "n"), f"'{TARGET}'", line, {})
+    yield posted.drop("row_count") if figure.distinct_on else posted
+
+
+def _step_times(run: Run, targets: Mapping[str, Figure]) -> DataFrame:
+    lines = constant({one.table: line for line, one in targets.items()}, "map<string, string>")
+    steps = run.build.table(PROGRESS).select("*", F.explode("writes").alias("written"))
+    line = (F.lit(TARGET).alias("stage"), lines[F.col("written")].alias("table_name"))
+    return steps.select("load_id", *line, *Span._fields).where("table_name IS NOT NULL")
+
+
+def _with_outcome(lines: DataFrame, elapsed: Span) -> DataFrame:
+    """Settle each line's error and time. A client without a load is shown the others' step."""
+    whole_run = F.struct(
+        moment(elapsed.started_at).alias("started_at"),
+        moment(elapsed.ended_at).alias("ended_at"),
+        F.lit(elapsed.duration_seconds).alias("duration_seconds"),
+        F.lit(None).cast("string").alias("job_group"),
+    )
+    latest = F.max("span").over(Window.partitionBy("stage", "table_name"))
+    span = F.when(F.col("stage") == TOTAL, whole_run).when(F.isnull("span.ended_at"), latest)
+    rejected = f"stage = '{STAGING}' AND rows_rejected > 0"
+    error = f"""CASE WHEN {rejected} THEN '{STAGING_FAILED}'
+        WHEN stage != '{STAGING}' OR status = '{REFUSED}' THEN nullif(status, '{SUCCESS}') END"""
+    message = f"IF({rejected}, rows_rejected || ' lines were rejected', nvl2(error, message, NULL))"
+    return (
+        lines.withColumns({"span": span.otherwise(F.col("span")), "error": F.expr(error)})
+        .withColumn("message", F.expr(message))
+        .selectExpr("*", "error IS NULL AS success", "span.*")
+        .withColumn("rows_per_second", F.try_divide("rows_written", "duration_seconds"))
+        .drop("span")
+    )
 
-    lines = [posted(STAGING, table, build.source.staged(table)) for table in staged_tables]
-    if built:
-        of_loads = union_all(posted(TARGET, table, build.table(table)) for table in built)
-        lines.append(of_loads.join(F.broadcast(clients), "load_id"))
-    tables = {STAGING: staged_tables, TARGET: built}
-    summary = summarize(clients, tables, union_all(lines), figure_totals(measures))
-    outcomes = clients.withColumn("success", F.col("status") == SUCCESS)
-    return publish_report(build.warehouse, outcomes.join(summary, "client_code"), started)
 
+def report_run(
+    run: Run,
+    measures: Sequence[Measure],
+    watch: Stopwatch,
+    staged: DataFrame | None = None,
+    targets: Mapping[str, Figure] | None = None,
+) -> DataFrame:
+    """Publish the report of a run, whose built figures are read back from the stored tables.
 
+    The staging lines are the extracts in the report of what the run has ``staged``, or else the
+    source's typed tables. The target lines are the ``targets``, or else every table that was built.
+    """
+    build, clients, whole_model = run.build, run.clients(), targets is None
+    if whole_model:
+        targets = {name: Figure(name) for name in model_tables(build.warehouse) if build.has(name)}
+    layout = f"client_code string, stage string, table_name string, row_count bigint, {_DETAILS}"
+    nothing = local_frame(build.source.spark, [], layout)
+    posted, details, lines = [nothing], [nothing], {TARGET: targets}
+    if staged is None:
+        typed = {table: build.source.staged(table) for table in STAGED_TABLES}
+        posted += [_posted(run, measures, STAGING, name, typed[name], name) for name in typed]
+        lines[STAGING] = STAGED_TABLES
+    else:
+        posted += _delivered_money(run, measures, whole_model)
+        renamed = staged.withColumnsRenamed({"keyword": "table_name", "rows_written": "row_count"})
+        details.append(renamed.withColumn("stage", F.lit(STAGING)).select(nothing.columns))
+    if build.loads:
+        owners = F.broadcast(clients.select("load_id", "client_code"))
+        built = [part for line in targets for part in _built(run, measures, line, targets[line])]
+        posted.append(union_all(built).join(owners, "load_id"))
+        details.append(_step_times(run, targets).join(owners, "load_id"))
+    totals = figure_totals(measures)
+    summary = summarize(clients, lines, union_all(posted), totals, union_all(details))
+    named = clients.join(summary, "client_code").withColumnRenamed("row_count", "rows_written")
+    return publish_report(build.warehouse, _with_outcome(named, watch.span()), run.number)
+
+
+@discarding_intermediates()
 def run_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Forecast each client's accounts, invoices and payments before and after retention."""
-    started, source = time.monotonic(), Source(spark, data_dir)
+    watch, source, warehouse = Stopwatch(), Source(spark, data_dir), Warehouse(spark, output_dir)
     debts = source.debts(settings)
     invoices = source.staged("invoices").where("origin = 'INVOICE'")
     judged = {
@@ -130,5 +234,7 @@ def run_report(
     clients = source.staged("accounts", "client_code").distinct()
     totals = {name: money_total(name) for name in _FORECAST_FIGURES}
     report = summarize(clients, {STAGING: judged, TARGET: judged}, union_all(posted), totals)
-    of_run = report.selectExpr("*", f"{settings.load_id}L AS load_id", "true AS success")
-    return publish_report(Warehouse(spark, output_dir), of_run, started).select(report.columns)
+    lines = materialize(report, "report")
+    of_run = lines.selectExpr("*", f"{settings.load_id}L AS load_id", "true AS success")
+    timed = of_run.withColumn("duration_seconds", F.lit(watch.span().duration_seconds))
+    return publish_report(warehouse, timed, next_run_no(warehouse)).select(report.columns)

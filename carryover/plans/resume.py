@@ -1,21 +1,38 @@
-"""Continuing an interrupted migration from what its warehouse has stored."""
+"""Continuing an interrupted or partly failed migration from what its warehouse has stored."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carryover.plans.delivery import run_migration
-from carryover.plans.loads import LoadRegister
+from carryover.plans.gates import STEP_FAILED
+from carryover.plans.loads import LoadRegister, Request
 from carryover.plans.migration import (
     migrate_full_model,
     migrate_staged_clients,
     publish_retained_rows,
 )
+from carryover.plans.verdicts import latest_verdicts, migration_status
+from carryover.runtime import collect_bookkeeping
 from carryover.sources.warehouse import Warehouse
 
-_FROM_STAGING = (migrate_staged_clients, migrate_full_model, publish_retained_rows)
+
+def _repeat(
+    spark: SparkSession, output_dir: str, request: Request, clients: Collection[str]
+) -> DataFrame:
+    files = {"drop_folder": request.drop_folder, "dropped_before": request.dropped_before}
+    jobs = (
+        partial(run_migration, **files),
+        partial(migrate_full_model, find_target=False),
+        partial(migrate_staged_clients),
+        partial(publish_retained_rows),
+    )
+    job = next(job for job in jobs if job.func.__name__ == request.job)
+    return job(spark, request.data_dir, output_dir, request.settings, clients)
 
 
 def resume_loads(
@@ -31,5 +48,16 @@ def resume_loads(
     request, owners = LoadRegister(Warehouse(spark, output_dir)).request_for(load_ids, clients)
     if request.job == run_migration.__name__:
         return run_migration(spark, request.data_dir, output_dir, load_ids=load_ids)
-    job = next(job for job in _FROM_STAGING if job.__name__ == request.job)
-    return job(spark, request.data_dir, output_dir, request.settings, owners)
+    return _repeat(spark, output_dir, request, owners)
+
+
+def retry_failed_clients(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Migrate again, as they were started, just those clients for which a step has last failed.
+
+    A held load goes on from the step that failed. Shows every client's status afterwards.
+    """
+    failed = latest_verdicts(Warehouse(spark, output_dir)).where(F.col("reason") == STEP_FAILED)
+    by_request = failed.groupBy("request").agg(F.collect_list("client_code"))
+    for request, clients in collect_bookkeeping(by_request, "requests"):
+        _repeat(spark, output_dir, Request.from_json(request), clients)
+    return migration_status(spark, output_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,11 @@ from carryover.functions.literals import is_among
 from carryover.model.build import model_tables
 from carryover.operators.conform import union_all
 from carryover.operators.graph import dependents
-from carryover.plans.handover import ID_SHIFTS
 from carryover.plans.loads import LoadRegister
-from carryover.runtime import collect_bookkeeping, local_frame
+from carryover.runtime import local_frame
 from carryover.scratch import discarding_intermediates
 from carryover.sources.source import Source
-from carryover.sources.target import REFERENCE_COLUMNS, Target
+from carryover.sources.target import REFERENCE_COLUMNS, Target, rows_per_part
 from carryover.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,25 +27,30 @@ WITHDRAWALS = "withdrawal"
 _LAST_CHOSEN = "rollback_choice"
 
 
-def _remove(target: Target, doomed: DataFrame) -> DataFrame:
+def _remove(target: Target, doomed: DataFrame, whole_loads: Collection[int] = ()) -> DataFrame:
     """Remove rows from the target and keep their list in ``removed_row``.
 
-    The list is written first, so it is fixed before anything changes. All tables that lose rows
-    then change in one commit, so a child is never seen without its parent.
+    The list is written first, so it is fixed before anything changes. It names the parts that lose
+    rows. Those of the ``whole_loads`` are just let go, the few others are rewritten, and the rest
+    of the target is not touched. All change in one commit, so no child is seen without its parent.
     """
     warehouse = target.warehouse
     listed = warehouse.write("removed_row", doomed, replaces=False)
     removed = warehouse.read_back(listed)
-    counts = dict(collect_bookkeeping(removed.groupBy("table_name").count(), "tables"))
-    if counts:
-        remaining = target.write(
-            list(counts), target.rows(*counts).join(removed, "row_id", "left_anti")
-        )
-        if not warehouse.read_back(remaining).join(removed, "row_id", "left_semi").isEmpty():
+    losses, per_table = rows_per_part(removed), Counter()
+    emptied = {part for part in (*losses, *target.stored_parts()) if part.load_id in whole_loads}
+    changes = [target.removal(emptied)] if emptied else []
+    if thinned := losses.keys() - emptied:
+        strays = removed.where(~is_among("load_id", whole_loads))
+        changes.append(target.rewrite(thinned, lambda rows: rows.join(strays, "row_id", "anti")))
+        if not warehouse.read_back(changes[-1]).join(strays, "row_id", "left_semi").isEmpty():
             raise ReconciliationError("rows that were to be removed are still in the target")
-        target.commit(remaining, listed)
-    log.info("removed rows per table: %s", counts)
-    return removed
+    if changes:
+        target.commit(*changes, listed)
+    for part, count in losses.items():
+        per_table[part.table_name] += count
+    log.info("removed rows per table: %s", dict(per_table))
+    return removed.drop("load_id")
 
 
 @discarding_intermediates()
@@ -64,7 +69,8 @@ def _roll_back(target: Target, load_ids: Collection[int]) -> DataFrame:
     doomed = rows.join(dependents(rows, roots, REFERENCE_COLUMNS, "parent_id"), "row_id")
     reason = F.when(in_load, "load").when(F.col("depth") == 0, "unshared_contact")
     reason = reason.otherwise("dependent")
-    return _remove(target, doomed.select("row_id", "table_name", reason.alias("reason"), "depth"))
+    listed = doomed.select("row_id", "table_name", "load_id", reason.alias("reason"), "depth")
+    return _remove(target, listed, load_ids)
 
 
 def _latest_load(target: Target) -> int | None:
@@ -105,18 +111,15 @@ def sweep_stranded_complaints(
     linked = target.rows("complaint").where("account_id IS NOT NULL")
     stranded = linked.join(accounts, "account_id", "left_anti")
     doomed = rows.join(dependents(rows, stranded, ["parent_id"], "parent_id"), "row_id")
-    return _remove(
-        target, doomed.selectExpr("row_id", "table_name", "depth", "root_id complaint_id")
-    )
+    listed = doomed.selectExpr("row_id", "table_name", "load_id", "depth", "root_id complaint_id")
+    return _remove(target, listed)
 
 
-def take_back(register: LoadRegister, load_ids: Collection[int]) -> None:
-    """Remove loads from the model and, if they were entered there, from the target, all at once."""
-    warehouse = register.warehouse
-    with warehouse.as_one_commit():
-        if entered := warehouse.slices(ID_SHIFTS).intersection(load_ids):
-            _roll_back(Target(None, warehouse), entered)
-        register.withdraw(load_ids)
+def clear_from_target(warehouse: Warehouse, load_ids: Collection[int]) -> None:
+    """Roll back those of some loads that were entered in the target from this warehouse."""
+    target = Target(None, warehouse)
+    if entered := {part.load_id for part in target.stored_parts()}.intersection(load_ids):
+        _roll_back(target, entered)
 
 
 def withdraw_load(spark: SparkSession, output_dir: str, load_id: int) -> DataFrame:
@@ -139,7 +142,8 @@ def withdraw_load(spark: SparkSession, output_dir: str, load_id: int) -> DataFra
     with warehouse.as_one_commit():
         lines = [local_frame(spark, [(table, 0) for table in tables], "table_name string, n int")]
         lines += stored_rows(1)
-        take_back(register, [load_id])
+        clear_from_target(warehouse, list(filter(register.knows, [load_id])))
+        register.withdraw([load_id])
         lost = union_all(lines + stored_rows(-1)).groupBy("table_name")
         lost = lost.agg(F.sum("n").alias("row_count"), F.expr(f"{load_id}L AS withdrawn_load"))
         report = warehouse.write(WITHDRAWALS, lost, "withdrawn_load", [load_id], replaces=False)

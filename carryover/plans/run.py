@@ -1,62 +1,71 @@
 """One run of a migration over many clients, each under a load of its own.
 
 All clients go through each step together, so the cluster is as busy with forty small ones as with
-one large one. They are still independent: a client that fails a gate gets no load and publishes
-nothing, and no row is linked across loads.
+one large one. They are still independent: no row is linked across loads, a client that fails a gate
+gets no load, and one that fails later is held back while the others are finished.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from carryover.codes.domains import publish_canonical_staging
 from carryover.errors import LoadError, MappingError
 from carryover.findings import report_findings
-from carryover.model.build import Build, Wave
-from carryover.operators.conform import union_all
-from carryover.plans.gates import Judgement
+from carryover.model.accounts import accounts
+from carryover.model.build import CROSSWALK, Build, Step, Wave
+from carryover.model.isolation import Failure
+from carryover.model.progress import forget_steps
+from carryover.plans.figures import Figure, with_figures
+from carryover.plans.gates import FAILED, REFUSED, STEP_FAILED, SUCCESS, Judgement
 from carryover.plans.handover import enter_loads
 from carryover.plans.loads import LoadRegister, Request
-from carryover.plans.rollback import take_back
+from carryover.plans.preparation import debt_buckets, with_bucketed_crosswalk, with_own_staging
+from carryover.plans.reruns import Review
+from carryover.plans.rollback import clear_from_target
+from carryover.plans.verdicts import Verdict, next_run_no, write_verdicts
 from carryover.runtime import local_frame
+from carryover.scratch import discarding_intermediates
+from carryover.sources.id_ranges import IdRanges
 from carryover.sources.source import Source
 from carryover.sources.target import Target
 
+_CLIENT = "client_code string, status string, load_id bigint, session_id bigint, message string"
+
+
+def _open_build(
+    source: Source, register: LoadRegister, request: Request, judgement: Judgement, review: Review
+) -> Build:
+    """Give every admitted client a load from which all that is outdated has been removed."""
+    settings, warehouse = request.settings, register.warehouse
+    ids = IdRanges(warehouse, settings.first_id, shared=settings.into_target)
+    taken = [(load.label_id, load.ref_id) for load in source.codes.labels("load")]
+    if settings.into_target:
+        extent = Target(source, warehouse).extent()
+        ids.skip_to(extent.next_id)
+        taken.append((extent.highest_load, extent.highest_session))
+    register.withdraw(list(review.replaced.values()))
+    loads = register.open(review.deliveries, request, judgement.entities, taken)
+    register.release([load.load_id for load in loads])
+    register.reopen(review.stale)
+    forget_steps(warehouse, review.stale)
+    size = sum(judgement.account_rows.get(client, 0) for client in review.deliveries)
+    partitioned = size >= settings.partition_accounts * len(loads)
+    return Build(source, warehouse, loads, settings, ids, partitioned)
 
-@dataclass(frozen=True)
-class Figure:
-    """A number per load: the sum of ``value`` over a table's rows or their distinct keys."""
 
-    table: str
-    where: str = "true"
-    distinct_on: Sequence[str] = ()
-    value: str = "1"
-    kind: str = "bigint"
-
-    def values(self, table: DataFrame, name: str) -> DataFrame:
-        """What each counted row of the published table adds to its load's figure."""
-        rows = table.where(self.where)
-        if self.distinct_on:
-            rows = rows.selectExpr(*self.distinct_on, "load_id").distinct()
-        return rows.selectExpr("load_id", f"{self.value} AS {name}")
-
-
-DISTINCT_PAYMENTS = Figure("payment", distinct_on=("debt_code", "zid", "upper(transaction_no)"))
-NOTE_ENTRIES = Figure("entry", "entry_kind LIKE 'note%'", distinct_on=("debt_code",))
-
-
-@dataclass(frozen=True)
 class Run:
-    """Every client's status, and a build over the loads of those that passed."""
+    """Every client's status so far, and a ``build`` over the loads of those that are sound."""
 
-    build: Build
-    register: LoadRegister
-    statuses: Mapping[str, str]
+    def __init__(self, build: Build, register: LoadRegister, judgement: Judgement, review: Review):
+        self.build, self.number = build, next_run_no(build.warehouse)
+        self.statuses = {**judgement.statuses, **dict.fromkeys(review.refused, REFUSED)}
+        causes = {**judgement.causes, **review.refused}
+        self._causes = {client: Failure(None, cause) for client, cause in causes.items()}
+        self._register, self._review, self._account_rows = register, review, judgement.account_rows
 
     @classmethod
     @contextmanager
@@ -66,64 +75,107 @@ class Run:
         register: LoadRegister,
         request: Request,
         judgement: Judgement,
-        fingerprints: Mapping[str, str],
-        resuming: Collection[int] | None = None,
+        review: Review,
     ) -> Iterator[Run]:
-        """Find or open the loads of the clients that passed, and on leaving complete them.
+        """Find or open the admitted clients' loads, and on leaving complete those that are sound.
 
-        Steps normally commit one by one, so that a stopped run can be resumed. A run that replaces
-        a load commits only as a whole, so that the earlier load stays current until then.
+        Steps normally commit one by one, so that a stopped run can be resumed. A run that changes a
+        load commits only as a whole, so that the earlier one stays current until then. Failed
+        clients are signalled last, as a failed check, when all others are complete.
         """
         settings, warehouse = request.settings, register.warehouse
-        deliveries = {client: fingerprints.get(client, "") for client in judgement.passed}
-        outdated = register.outdated(deliveries, request)
-        continued = set(map(register.current().get, deliveries)).difference(outdated)
-        if resuming is not None and continued != set(resuming):
-            raise LoadError(f"the delivery of loads {sorted(resuming)} has changed or fails a gate")
         report_findings(warehouse, "mapping rules", judgement.problems, settings, MappingError)
-        target = Target(source, warehouse) if settings.into_target else None
-        taken = [(load.label_id, load.ref_id) for load in source.codes.labels("load")]
-        taken += [target.highest_lineage()] if target else []
-        accounts = sum(judgement.account_rows.get(client, 0) for client in deliveries)
-        partitioned = accounts >= settings.partition_accounts * len(deliveries)
-        with warehouse.as_one_commit() if outdated else nullcontext():
-            take_back(register, outdated)
-            loads = register.open(deliveries, request, judgement.entities, taken)
-            first_id = target.next_id() if target else settings.first_id
-            build = Build(source, warehouse, loads, settings, first_id, partitioned)
-            run = cls(build, register, judgement.statuses)
-            yield run
+        with warehouse.as_one_commit() if review.replaced or review.stale else nullcontext():
+            build = _open_build(source, register, request, judgement, review)
+            yield (run := cls(build, register, judgement, review))
             with warehouse.as_one_commit():
-                if target and run.unfinished.has("debt_crosswalk"):
-                    enter_loads(run.unfinished, target)
-                register.complete(run.unfinished.loads)
+                verdicts = run._complete(request)
+        failed = [f"{one.client_code}: {one.error}" for one in verdicts if one.reason in FAILED]
+        report_findings(warehouse, "failed clients", failed, settings, LoadError)
 
     @property
     def unfinished(self) -> Build:
         """The build over the loads that are not complete yet."""
-        return replace(self.build, loads=self.register.unfinished(self.build.loads))
-
-    def migrate(self, waves: Sequence[Wave], coded_tables: Sequence[str]) -> None:
-        """Rewrite the codes of some staged tables, then run the steps that are still to do."""
-        build = self.unfinished
-        if build.loads:
-            own = build.source.of_clients([load.client_code for load in build.loads], coded_tables)
-            source = publish_canonical_staging(own, build.warehouse, coded_tables, operators=True)
-            replace(build, source=source).run(*waves)
+        return replace(self.build, loads=self._register.unfinished(self.build.loads))
+
+    @discarding_intermediates()
+    def migrate(
+        self, waves: Sequence[Wave], coded: Sequence[str] = (), overrides: Sequence[Step] = ()
+    ) -> None:
+        """Rewrite the ``coded`` tables, run the steps that are left, and hold back what fails."""
+        build, failures = self.unfinished, {}
+        if not build.loads:
+            return
+        if coded:
+            size = sum(self._account_rows.get(load.client_code, 0) for load in build.loads)
+            buckets = debt_buckets(build, coded) if size >= build.settings.bucket_accounts else None
+            build = with_own_staging(build, coded, buckets)
+            if buckets:
+                build.run(accounts, failures=failures, overrides=overrides)
+            if buckets and len(failures) < len(build.loads):
+                build = with_bucketed_crosswalk(build, buckets)
+        build.run(*waves, failures=failures, overrides=overrides)
+        if failures:
+            self._set_aside(failures)
 
     def clients(self) -> DataFrame:
-        """Every ``client_code`` with its ``status`` and, if it passed, its ``load_id``."""
-        load_ids = {load.client_code: load.load_id for load in self.build.loads}
-        rows = [(client, status, load_ids.get(client)) for client, status in self.statuses.items()]
-        layout = "client_code string, status string, load_id bigint"
-        return local_frame(self.build.source.spark, rows, layout)
+        """Every ``client_code`` with its ``status``, and either its load or a ``message``."""
+        loads = {load.client_code: (load.load_id, load.session_id) for load in self.build.loads}
+        rows = [
+            (client, status, *loads.get(client, (None, None)), self._cause(client).message)
+            for client, status in self.statuses.items()
+        ]
+        return local_frame(self.build.source.spark, rows, _CLIENT)
 
     def summary(self, figures: Mapping[str, Figure]) -> DataFrame:
-        """Every client with its status and its load's figures, which are 0 without a load."""
-        zeros = {name: F.lit(0) for name in figures}
-        values = [self.clients().select("load_id").withColumns(zeros)]
-        if self.build.loads:
-            values += [f.values(self.build.table(f.table), name) for name, f in figures.items()]
-        sums = [F.sum(name).cast(figure.kind).alias(name) for name, figure in figures.items()]
-        by_load = union_all(values).groupBy(F.col("load_id").alias("load")).agg(*sums)
-        return self.clients().join(by_load, F.expr("load <=> load_id")).drop("load", "load_id")
+        """Every client with its status and its load's figures, which are 0 unless it is sound."""
+        clients, build = self.clients(), self.build
+
+        def read(table: str) -> DataFrame | None:
+            return build.table(table) if build.has(table) else None
+
+        return with_figures(clients.select("client_code", "status"), clients, figures, read)
+
+    def _cause(self, client: str) -> Failure:
+        return self._causes.get(client, Failure(None, None))
+
+    def _set_aside(self, failures: Mapping[int, Failure]) -> None:
+        """Quarantine a failed first load. A client that had one before gets that back unchanged."""
+        held, abandoned, earlier = [], [], []
+        for load in self.build.loads:
+            if load.load_id not in failures:
+                continue
+            self.statuses[load.client_code] = STEP_FAILED
+            self._causes[load.client_code] = failures[load.load_id]
+            if load.client_code in self._review.replaced:
+                abandoned.append(load.load_id)
+                earlier.append(self._review.replaced[load.client_code])
+            else:
+                (earlier if load.load_id in self._review.stale else held).append(load.load_id)
+        self._register.hold(held)
+        self._register.withdraw(abandoned)
+        if earlier:
+            self._register.reinstate(earlier)
+        sound = [load for load in self.build.loads if load.load_id not in failures]
+        self.build = replace(self.build, loads=sound)
+
+    def _complete(self, request: Request) -> list[Verdict]:
+        build, replaced = self.unfinished, self._review.replaced
+        migrated = {load.client_code for load in build.loads}
+        clear_from_target(build.warehouse, [replaced[name] for name in migrated & replaced.keys()])
+        if build.settings.into_target and build.has(CROSSWALK):
+            enter_loads(build, Target(build.source, build.warehouse))
+        self._register.complete(build.load_ids)
+        loads, started_by = self._register.current(), request.to_json()
+
+        def verdict(client: str, status: str) -> Verdict:
+            if status == SUCCESS:
+                outcome = ("migrated" if client in migrated else "unchanged", None)
+            else:
+                outcome = ("failed" if status in FAILED else "stopped", status)
+            details = (loads.get(client), *self._cause(client), started_by)
+            return Verdict(client, self.number, *outcome, *details)
+
+        verdicts = [verdict(*pair) for pair in self.statuses.items()]
+        build.warehouse.commit(write_verdicts(build.warehouse, self.number, verdicts))
+        return verdicts

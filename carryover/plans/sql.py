@@ -1,6 +1,16 @@
 """What the end-to-end jobs return, stated in DuckDB SQL."""
 
-from carryover.sql_terms import RETAINED, clean, squeezed, statement, total, user
+from carryover.sql_terms import (
+    RETAINED,
+    clean,
+    key,
+    looked_up,
+    resolved,
+    squeezed,
+    statement,
+    total,
+    user,
+)
 
 _OWN = "SEMI JOIN kept_row USING (client_code, debt_code)"
 _PUBLISHED = {
@@ -212,13 +222,83 @@ _WITHDRAWN_ROWS = {
     "sms": _PUBLISHED["sms_messages"],
     "note_entry": _PUBLISHED["note_entries"],
 }
-_ROWS_PER_CLIENT = " UNION ALL ".join(
-    f"""SELECT c.client_code, '{table}' AS table_name, count(r.client_code) AS n
-        FROM migrating_client c LEFT JOIN ({rows}) r ON r.client_code = c.client_code GROUP BY 1"""
-    for table, rows in _WITHDRAWN_ROWS.items()
-)
+
+
+def _rows_per_client(tables: dict[str, str]) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT c.client_code, '{table}' AS table_name, count(r.client_code) AS n
+            FROM migrating_client c LEFT JOIN ({rows}) r USING (client_code) GROUP BY 1"""
+        for table, rows in tables.items()
+    )
+
+
 ROWS_AFTER_WITHDRAWAL = statement(f"""
     SELECT client_code, table_name, IF(goes, n, 0) AS rows_removed, IF(goes, 0, n) AS rows_left
     FROM (SELECT *, client_code = first(client_code) OVER (
                         ORDER BY table_name != 'account', n DESC, client_code) AS goes
-          FROM ({_ROWS_PER_CLIENT}))""")
+          FROM ({_rows_per_client(_WITHDRAWN_ROWS)}))""")
+
+_ENTERED_ROWS = {
+    **{table: _WITHDRAWN_ROWS[table] for table in ("account", "sms", "invoice")},
+    "email": f"SELECT client_code FROM email_row {_OWN} WHERE doc_hist_code IS NOT NULL",
+    "letter": f"""SELECT client_code FROM document_row {_OWN}
+        WHERE upper(doc_link_via) IS DISTINCT FROM 'H' AND {looked_up("template", "document_code")}
+            IN (SELECT parent_id FROM label WHERE domain = 'template_version' AND active)""",
+    "call": f"""SELECT client_code FROM contact_row {_OWN}
+        WHERE upper(contact_type) IN ('I', 'O', 'V')""",
+    "identity_check": f"SELECT client_code FROM identity_row {_OWN}",
+}
+ROWS_IN_TARGET = statement(
+    f"SELECT client_code, table_name, n AS row_count FROM ({_rows_per_client(_ENTERED_ROWS)})"
+)
+
+FIGURES_UNDER_RULES = statement(f"""
+    SELECT client_code, coalesce(accounts, 0) AS accounts, coalesce(by_default, 0) default_status,
+           coalesce(costs, 0) AS costs, CAST(coalesce(charged, 0) AS DECIMAL(28,2)) AS cost_total
+    FROM migrating_client
+    LEFT JOIN (
+        SELECT client_code, count(*) AS accounts, count(*) FILTER (status_id = 1) AS by_default
+        FROM (SELECT client_code, coalesce({resolved("account_status", "ma_status")}, 1) status_id
+              FROM kept_row)
+        GROUP BY 1) USING (client_code)
+    LEFT JOIN (
+        SELECT client_code, count(*) AS costs, sum(amount) AS charged
+        FROM charge {_OWN} WHERE {_IS_COST} GROUP BY 1) USING (client_code)""")
+
+_CODED_CELLS = {
+    "account_status": "SELECT client_code, ma_status FROM account_row",
+    "payment_method": """SELECT client_code, payment_method FROM payment_row
+        UNION ALL SELECT client_code, payment_method FROM arrangement_row""",
+    **{
+        domain: f"SELECT client_code, {domain} FROM arrangement_row WHERE origin = 'PLAN'"
+        for domain in ("arrangement_type", "frequency")
+    },
+    "complaint_root": "SELECT client_code, unnest([issue_1, issue_2, issue_3]) FROM complaint_row",
+}
+_UNRESOLVED_CELLS = " UNION ALL ".join(
+    f"""SELECT client_code, '{domain}' FROM ({cells}) AS cells(client_code, cell)
+        WHERE cell IS NOT NULL AND {resolved(domain, "cell")} IS NULL"""
+    for domain, cells in _CODED_CELLS.items()
+)
+_BLOCKING = ["entity", "charges", "rules"]
+
+PREFLIGHT_VERDICTS = statement(f"""
+    WITH client AS (SELECT DISTINCT client_code FROM account_row),
+    finding(client_code, check_name) AS (
+        SELECT client_code, 'entity' FROM client ANTI JOIN client_entity USING (client_code)
+        UNION ALL
+        SELECT client_code, 'charges' FROM charge WHERE cost_code NOT IN
+            (SELECT cost_code FROM cost_rule WHERE domain IN ('cost_type', 'not_cost'))
+        UNION ALL
+        SELECT client_code, 'rules' FROM client, rule
+        WHERE rule.domain IN ('cost_type', 'master_cost', 'operator') AND NOT EXISTS (
+            FROM own_key o WHERE o.k = {key("rule.label")}
+                AND o.domain = IF(rule.domain = 'operator', 'user', rule.domain))
+        UNION ALL {_UNRESOLVED_CELLS}),
+    line AS (
+        SELECT client_code, check_name, count(f.check_name) AS findings,
+               CASE WHEN findings = 0 THEN 'ok'
+                    WHEN check_name IN {_BLOCKING} THEN 'stop' ELSE 'warn' END AS verdict
+        FROM (SELECT *, unnest({[*_BLOCKING, *_CODED_CELLS]}) AS check_name FROM client)
+        LEFT JOIN finding f USING (client_code, check_name) GROUP BY 1, 2)
+    SELECT *, bool_and(verdict != 'stop') OVER (PARTITION BY client_code) AS ready FROM line""")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -16,13 +16,14 @@ from carryover.functions.numbers import MONEY, money_total
 from carryover.operators.conform import conform_columns, union_all
 from carryover.operators.joins import one_per_key
 from carryover.operators.ordering import running_total
-from carryover.runtime import collect_bookkeeping, together
+from carryover.runtime import collect_bookkeeping, local_frame, together
 from carryover.scratch import discarding_intermediates
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.extracts import KEYWORDS, Extracts, staging_table, summarize_issues
 from carryover.sources.source import Source
 from carryover.sources.staged_files import with_client
 from carryover.sources.warehouse import Warehouse, Write
+from carryover.timing import SPAN_LAYOUT, Span, timed
 
 STAGING_REPORT, STAGED_FILES, REJECTED_LINES = "staging_report", "staging_file", "rejected_line"
 
@@ -58,11 +59,13 @@ def stage_files(
     )
     clients, inventory = [row.client_code for row in senders], parsed.inventory()
     broken = inventory.where("rejected_count > 0").select(*_TABLE).distinct()
-    failed, *typed = together(
+    steps = [(staging_table(k), partial(write_typed, parsed, warehouse, k)) for k in keywords]
+    failed, *results = together(
         spark,
         lambda: collect_bookkeeping(broken, "failed tables"),
-        *[partial(write_typed, parsed, warehouse, keyword) for keyword in keywords],
+        *[partial(timed, spark, table, step) for table, step in steps],
     )
+    typed, spans = zip(*results)
     writes = [
         replace(write, values=clients, superseded=[client for client, k in failed if k == keyword])
         for keyword, write in zip(keywords, typed)
@@ -71,8 +74,9 @@ def stage_files(
         extracts.coercion_issues(keyword, with_client(warehouse.read_back(write)))
         for keyword, write in zip(keywords, typed)
     )
+    stored = list(map(warehouse.read_back, writes))
     reports = {
-        STAGING_REPORT: _staging_report(inventory, list(map(warehouse.read_back, writes))),
+        STAGING_REPORT: _staging_report(inventory, stored, dict(zip(keywords, spans))),
         STAGED_FILES: inventory.join(broken, _TABLE, "left_anti").drop("header"),
         REJECTED_LINES: parsed.rejected_lines(),
         "column_drift": extracts.column_drift(inventory),
@@ -86,7 +90,9 @@ def stage_files(
     return report
 
 
-def _staging_report(inventory: DataFrame, staged: Sequence[DataFrame]) -> DataFrame:
+def _staging_report(
+    inventory: DataFrame, staged: Sequence[DataFrame], spans: Mapping[str, Span]
+) -> DataFrame:
     keys = StructType.fromDDL("client_code string, keyword string, debt_code bigint")
     written = union_all(conform_columns(with_client(rows), keys) for rows in staged)
     counted = written.groupBy(*_TABLE).agg(
@@ -100,7 +106,11 @@ def _staging_report(inventory: DataFrame, staged: Sequence[DataFrame]) -> DataFr
         F.bit_xor("fingerprint").alias("fingerprint"),
     )
     compared = read.join(counted, _TABLE, "left").fillna(0)
-    return compared.selectExpr("*", "rows_rejected = 0 AS success")
+    times = [(keyword, *span) for keyword, span in spans.items()]
+    timing = local_frame(inventory.sparkSession, times, f"keyword string, {SPAN_LAYOUT}")
+    return compared.join(timing, "keyword").selectExpr(
+        *compared.columns, "rows_rejected = 0 AS success", *Span._fields
+    )
 
 
 def stage_extracts(
@@ -112,7 +122,7 @@ def stage_extracts(
 ) -> DataFrame:
     """Stage a delivery, and show per client and table that no row was lost on the way."""
     extracts = Source(spark, data_dir).extracts(drop_folder, settings)
-    return stage_files(extracts, Warehouse(spark, output_dir)).drop("fingerprint")
+    return stage_files(extracts, Warehouse(spark, output_dir)).drop("fingerprint", *Span._fields)
 
 
 def restage_payments(

@@ -1,26 +1,65 @@
-"""Bringing a partly loaded target up to date. Running any of these twice changes nothing more."""
+"""Bringing a partly loaded target up to date. Running any of these twice changes nothing more.
+
+A top-up concerns few of the target's accounts. A Bloom filter of its debts keeps the others out of
+every shuffle, and only the loads in which some account changes are written again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carryover.model.build import ACTIVE
+from carryover.operators.bloom import KeyFilter
 from carryover.operators.conform import conform_columns, union_all
-from carryover.operators.joins import insert_missing, one_per_key, update_from
+from carryover.operators.joins import insert_missing, update_from
 from carryover.operators.ordering import assign_ids
 from carryover.scratch import discarding_intermediates, materialize
 from carryover.settings import DEFAULTS, Settings
+from carryover.sources.id_ranges import IdRanges
 from carryover.sources.layouts import TARGET_ROWS
 from carryover.sources.source import Source
-from carryover.sources.target import Target
-from carryover.sources.warehouse import Warehouse
+from carryover.sources.target import Part, Target, rows_per_part
+from carryover.sources.warehouse import Warehouse, Write
+
+_DEBT = ["debt_code"]
+
+
+class _AccountUpdate:
+    """New values for the accounts of some debts, wherever they ``differ`` from the present ones."""
+
+    def __init__(self, debts: DataFrame, assign: Mapping[str, Column], differ: str):
+        self.debts = materialize(debts, "debts")
+        self.filter = KeyFilter(self.debts, _DEBT)
+        self._assign, self._differ = {**assign, "changed": F.lit(True)}, F.expr(differ)
+
+    def applied(self, accounts: DataFrame) -> DataFrame:
+        """All the accounts after the update, each with whether it has ``changed``."""
+        return self.filter.around(
+            accounts.withColumn("changed", F.lit(False)),
+            lambda possible: update_from(possible, self.debts, _DEBT, self._assign, self._differ),
+        )
+
+    def written(self, target: Target) -> list[Write]:
+        """Write those parts of the target in which an account changes, without committing."""
+        touched = rows_per_part(self.applied(target.rows("account")).where("changed"))
+        if not touched:
+            return []
+        return [target.rewrite(touched, lambda rows: self.applied(rows).drop("changed"))]
 
 
-def _new_rows(target: Target, rows: DataFrame, table: str, settings: Settings) -> DataFrame:
-    """Rows numbered above the target's highest id and stamped, with any columns of their own."""
-    numbered = assign_ids(rows, "row_id", rows.columns, target.next_id()).selectExpr(
+def _insertion(target: Target, rows: DataFrame, table: str, settings: Settings) -> list[Write]:
+    """Write new rows, stamped and with any columns of their own, and then their range of ids."""
+    ids, ranges = IdRanges(target.warehouse, target.extent().next_id, shared=True), []
+
+    def first_id(count: int) -> int:
+        ranges.append(ids.reserve(table, count))
+        return ranges[-1].first_id
+
+    numbered = assign_ids(rows, "row_id", rows.columns, first_id).selectExpr(
         "*",
         f"'{table}' AS table_name",
         f"{settings.load_id}L AS load_id",
@@ -29,7 +68,8 @@ def _new_rows(target: Target, rows: DataFrame, table: str, settings: Settings) -
     )
     layout = StructType.fromDDL(TARGET_ROWS)
     own = [field for field in numbered.schema if field.name not in layout.names]
-    return conform_columns(numbered, StructType([*layout, *own]))
+    conformed = conform_columns(numbered, StructType([*layout, *own]))
+    return [target.add([Part(table, settings.load_id)], conformed), *ids.records(ranges)]
 
 
 @discarding_intermediates()
@@ -40,13 +80,14 @@ def insert_missing_complaints(
     source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
     target = Target(source, warehouse)
     staged = source.events("COMPLAINT").where("zid IS NOT NULL AND source IS NOT NULL")
-    accounts = target.rows("account").selectExpr("row_id AS account_id", "debt_code")
-    pairs = staged.join(accounts, "debt_code")
-    offered = pairs.selectExpr("account_id", "debt_code", "zid", "event_time AS received_at")
+    staged = materialize(staged.selectExpr(*_DEBT, "zid", "event_time received_at"), "complaints")
+    accounts = KeyFilter(staged, _DEBT).possible(target.rows("account"))
+    offered = staged.join(accounts.selectExpr("row_id AS account_id", *_DEBT), _DEBT)
     missing = insert_missing(offered, target.rows("complaint"), ["account_id", "zid"])
-    added = target.write(["complaint"], _new_rows(target, missing, "complaint", settings), False)
-    target.commit(added)
-    return warehouse.read_back(added).select(offered.columns)
+    shown = ["account_id", *staged.columns]
+    changes = _insertion(target, missing.select(shown), "complaint", settings)
+    target.commit(*changes)
+    return warehouse.read_back(changes[0]).select(shown)
 
 
 def update_last_contact(
@@ -55,39 +96,35 @@ def update_last_contact(
     """Set each active account's last contact to its debt's latest staged attempt."""
     source = Source(spark, data_dir)
     target = Target(source, Warehouse(spark, output_dir))
-    dated = source.events("CONTACT").where("event_time IS NOT NULL")
-    latest = one_per_key(dated, ["debt_code"], F.max("event_time").alias("latest"))
-    accounts = target.rows("account").withColumn("previous_contact", F.col("last_contact"))
-    assign, active = {"last_contact": F.col("latest")}, F.col("status_id") == ACTIVE
-    updated = materialize(update_from(accounts, latest, ["debt_code"], assign, active), "accounts")
-    target.commit(target.write(["account"], updated.drop("previous_contact")))
-    return updated.selectExpr(
-        "row_id AS account_id",
-        "debt_code",
-        "previous_contact",
-        "last_contact",
-        "last_contact IS DISTINCT FROM previous_contact AS changed",
+    dated = source.events("CONTACT").dropna(subset=[*_DEBT, "event_time"])
+    update = _AccountUpdate(
+        dated.groupBy(_DEBT).agg(F.max("event_time").alias("latest")),
+        {"last_contact": F.col("latest")},
+        differ=f"status_id = {ACTIVE} AND latest IS DISTINCT FROM last_contact",
     )
+    before = target.rows("account").selectExpr(
+        "row_id account_id", *_DEBT, "last_contact previous_contact", "last_contact", "status_id"
+    )
+    target.commit(*update.written(target))
+    return update.applied(before).drop("status_id")
 
 
 def upsert_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Insert the retained debts that the target lacks and refresh the principal of the others."""
-    source = Source(spark, data_dir)
-    target = Target(source, Warehouse(spark, output_dir))
+    source, warehouse = Source(spark, data_dir), Warehouse(spark, output_dir)
+    target = Target(source, warehouse)
     kept = source.flagged_accounts(settings).where("kept AND debt_code IS NOT NULL")
-    owed = materialize(kept.groupBy("debt_code").agg(F.max("debit_amts").alias("owed")), "debts")
-    accounts = target.rows("account")
-    refreshed = update_from(
-        accounts.selectExpr("*", "row_id AS existing_id", "'unchanged' AS action"),
-        owed,
-        ["debt_code"],
-        {"amount": F.col("owed"), "action": F.lit("updated")},
-        where=F.expr("owed IS NOT NULL AND owed IS DISTINCT FROM amount"),
+    update = _AccountUpdate(
+        kept.groupBy(_DEBT).agg(F.max("debit_amts").alias("owed")),
+        {"amount": F.col("owed")},
+        differ="owed IS NOT NULL AND owed IS DISTINCT FROM amount",
     )
-    missing = insert_missing(owed, accounts, ["debt_code"]).withColumnRenamed("owed", "amount")
-    inserted = _new_rows(target, missing.selectExpr("*", "'inserted' action"), "account", settings)
-    merged = union_all([refreshed, inserted])
-    target.commit(target.write(["account"], merged.select(accounts.columns)))
-    return merged.select("existing_id", "debt_code", "amount", "action")
+    before = target.rows("account").selectExpr("row_id AS existing_id", *_DEBT, "amount")
+    missing = insert_missing(update.debts, update.filter.possible(before), _DEBT)
+    added = _insertion(target, missing.withColumnRenamed("owed", "amount"), "account", settings)
+    target.commit(*update.written(target), *added)
+    action = "IF(changed, 'updated', 'unchanged') AS action"
+    inserted = warehouse.read_back(added[0]).selectExpr(*_DEBT, "amount", "'inserted' AS action")
+    return union_all([update.applied(before).selectExpr(*before.columns, action), inserted])

@@ -63,12 +63,16 @@ def collect_bookkeeping(rows: DataFrame, what: str) -> list[Row]:
     return found
 
 
+def arrow_table(rows: Iterable[Sequence], layout: StructType) -> pa.Table:
+    """Bookkeeping rows in Arrow's form."""
+    records = [dict(zip(layout.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(layout))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn bookkeeping rows into a one-partition DataFrame that needs no Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct).coalesce(1)
+    layout = StructType.fromDDL(schema)
+    return spark.createDataFrame(arrow_table(rows, layout), layout).coalesce(1)
 
 
 def concurrently(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -35,13 +35,14 @@ def _checkpoint_directory(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def _save_plainly(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder, mode="errorifexists")
+def save_plainly(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows to a new folder as Parquet, and read them back."""
+    rows.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(
-    rows: DataFrame, label: str, save: Callable[[DataFrame, str], DataFrame] = _save_plainly
+    rows: DataFrame, label: str, save: Callable[[DataFrame, str], DataFrame] = save_plainly
 ) -> DataFrame:
     """Write rows to a new scratch folder and read them back, by default as plain Parquet.
 

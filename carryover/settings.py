@@ -6,7 +6,10 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 
 # Settings that change how a job runs, never the rows that it builds.
-_OPERATIONAL = ("strict", "replace_loads", "heavy_rows", "whole_file_bytes", "partition_accounts")
+_OPERATIONAL = (
+    "strict", "replace_loads", "max_entry_characters", "heavy_rows", "whole_file_bytes",
+    "partition_accounts", "bucket_accounts",
+)
 
 
 @dataclass(frozen=True)
@@ -20,7 +23,8 @@ class Settings:
         load_id: The load that a single builder writes under. Migrations open their own.
         session_id: The session of that load.
         first_id: The id from which new rows are numbered.
-        into_target: Number a migration's rows above the target's, and enter them in the target.
+        into_target: Enter a migration's rows in the target. All tables then draw their ids from the
+            target's one range, accounts first and the others as their steps come to it.
         default_user_id: The user who creates rows and stands in for unknown operators.
         creation_status_id: The status of an account whose own is missing or unknown.
         debtor_relationship_id: The link between an account and its primary debtor.
@@ -34,16 +38,21 @@ class Settings:
             the name empty.
         fold_notes: Give each debt one note and one treatment history, not one entry per row.
         newest_notes_first: Begin a note history with its latest note rather than its first.
-        entry_characters: The history of a debt with over ``heavy_rows`` rows is published as
-            several entries if it is longer than this.
+        entry_page_characters: Unless 0, histories are published in pages of about this length,
+            each an entry of its own.
+        max_entry_characters: A whole history that is longer fails its client, and its debt is
+            named. The default keeps every value within the 2 GB that Spark allows.
         null_tokens: Read cells such as ``NA`` and ``None`` as null rather than as text.
         strict: Raise when a check fails, instead of saving the finding and warning of it.
-        replace_loads: Let a changed delivery replace its client's load instead of being refused.
+        replace_loads: Build a load anew where its delivery, settings or rules have changed, instead
+            of refusing its client.
         heavy_rows: A debt with more rows than this may be folded by many tasks instead of one,
             and one with ten times as many always is.
         whole_file_bytes: A loose file larger than this is read in parts, by many tasks.
         partition_accounts: Loads get folders of their own if they average this many accounts.
             Smaller ones share their files, which would otherwise be many and tiny.
+        bucket_accounts: A migration of this many accounts buckets its staging by debt. With fewer,
+            Spark broadcasts the crosswalk, so that there is no shuffle to save.
     """
 
     as_of: datetime = datetime(2025, 7, 15, 12, 0)
@@ -63,13 +72,15 @@ class Settings:
     name_after_organisation: bool = False
     fold_notes: bool = True
     newest_notes_first: bool = True
-    entry_characters: int = 1 << 27
+    entry_page_characters: int = 0
+    max_entry_characters: int = 500_000_000
     null_tokens: bool = True
     strict: bool = False
     replace_loads: bool = False
     heavy_rows: int = 200_000
     whole_file_bytes: int = 64 << 20
     partition_accounts: int = 100_000
+    bucket_accounts: int = 1_000_000
 
     def deciding(self) -> dict[str, object]:
         """The settings that decide which rows are built."""

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carryover import filesystem
 from carryover.codes.codebook import Codebook
 from carryover.functions.literals import is_among
 from carryover.functions.text import clean_text_sql, quoted
-from carryover.operators.conform import clean_columns, union_all, unpack
+from carryover.operators.conform import clean_columns, conform_columns, union_all, unpack
 from carryover.operators.retention import debt_retention, with_retention_flags
 from carryover.runtime import collect_bookkeeping, tune
 from carryover.settings import DEFAULTS, Settings
@@ -24,14 +25,17 @@ from carryover.sources.extracts import Extracts
 class Source:
     """Lazy access to the ``<name>.parquet`` tables of one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, given: Mapping[str, DataFrame] | None = None
+    ):
+        """Tables that are ``given`` stand in for the folder's, as draft rules may in a trial."""
         tune(spark)
+        self._given = dict(given or {})
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.codes = Codebook(self.declared)
         self.debt_key: tuple[str, ...] = ("debt_code",)
         self._staged: dict[str, DataFrame] = {}
-        self._payment_times: DataFrame | None = None
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -65,12 +69,16 @@ class Source:
 
     def stored(self, name: str) -> DataFrame:
         """A table with every column that its files hold."""
+        if name in self._given:
+            return self._given[name]
         return self.spark.read.parquet(self.path(name))
 
     def declared(self, name: str) -> DataFrame:
         """A table's declared columns, as stored."""
         if name not in layouts.BY_TABLE:
             return self.stored(name)
+        if name in self._given:
+            return conform_columns(self._given[name], StructType.fromDDL(layouts.BY_TABLE[name]))
         return self.spark.read.schema(layouts.BY_TABLE[name]).parquet(self.path(name))
 
     def staged(self, table: str, *columns: str) -> DataFrame:
@@ -132,13 +140,6 @@ class Source:
         accounts = clean_columns(self.stored("legacy_accounts"), layouts.UPPER_CASE_COLUMNS)
         return self.with_staging({"accounts": accounts})
 
-    def of_clients(self, clients: Collection[str | None], tables: Collection[str]) -> Source:
-        """This source with some tables cut to some clients. Retention still sees every payment."""
-        theirs = is_among("client_code", clients)
-        other = self.with_staging({table: self.staged(table).where(theirs) for table in tables})
-        other._payment_times = self._paid()
-        return other
-
     def with_staging(
         self,
         tables: Mapping[str, DataFrame],
@@ -153,6 +154,4 @@ class Source:
         return other
 
     def _paid(self) -> DataFrame:
-        if self._payment_times is not None:
-            return self._payment_times
         return self.staged("payments", *self.debt_key, "date_time_entered")

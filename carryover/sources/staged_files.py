@@ -75,7 +75,7 @@ class StagedFiles:
         }
         if further:
             tables.update({table: self._of_origins(table) for table in ORIGIN_KEYWORDS})
-        return source.with_staging(tables, debt_key=_DEBT)
+        return source.with_staging(tables, source.codes.without_rules("column"), _DEBT)
 
     def _records(self, keyword: str) -> DataFrame:
         """An extract's records with their place in the delivery as ``line_no``."""

@@ -2,57 +2,136 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover.filesystem import full_path
+from carryover.functions.literals import is_among
+from carryover.operators.conform import union_all
+from carryover.runtime import collect_bookkeeping
 from carryover.sources import layouts
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse, Write
 
-TARGET = "target_rows"
+TARGET, ORIGINAL = "target_rows", "original_target_rows"
 REFERENCE_COLUMNS = ("account_id", "contact_id", "parent_id")
 
+# Parts get folders of their own if they average this many rows. Smaller ones share their files.
+FOLDER_ROWS = 100_000
+
+_PART = "concat(table_name, '/', nvl(string(load_id), ''))"
+
+
+class Part(NamedTuple):
+    """The rows that one load, or else the staff, have in one table: the unit that is rewritten."""
+
+    table_name: str
+    load_id: int | None
+
+    def __str__(self) -> str:
+        return f"{self.table_name}/{'' if self.load_id is None else self.load_id}"
+
+
+class Extent(NamedTuple):
+    """How far the target's ids reach."""
+
+    next_id: int
+    highest_load: int | None
+    highest_session: int | None
+
+
+def rows_per_part(rows: DataFrame) -> dict[Part, int]:
+    """The parts in which some target rows lie, and how many lie in each."""
+    counts = collect_bookkeeping(rows.groupBy(*Part._fields).count(), "parts of the target")
+    return {Part(table, load_id): count for table, load_id, count in counts}
+
 
 class Target:
     """The target's tables, all held in one and told apart by ``table_name``.
 
-    A table is read from the source folder until a job changes it. From then on the warehouse
-    holds it, so a job writes only the tables that it changes and the next job sees the result.
+    A part is read from the source folder until a job changes it. From then on the warehouse holds
+    it, so a job writes only the parts that it changes and the next job sees the result.
     """
 
     def __init__(self, source: Source | None, warehouse: Warehouse):
         """The source is needed only as long as the warehouse has not changed the target."""
         self.warehouse = warehouse
         path = source and full_path(source.spark, source.path(TARGET))
-        self._original = Write(TARGET, path, layouts.TARGET_ROWS, "table_name", external=True)
+        self._original = Write(ORIGINAL, path, layouts.TARGET_ROWS, _PART, external=True)
+
+    def stored_parts(self) -> set[Part]:
+        """The parts that jobs have written to the warehouse, even without rows."""
+        named = [name.rpartition("/") for name in self.warehouse.slices(TARGET)]
+        return {Part(table, int(load) if load else None) for table, _, load in named}
 
     def rows(self, *tables: str) -> DataFrame:
         """The rows of the named tables, or of all."""
-        rows = self.warehouse.read_back(*(self.warehouse.writes(TARGET) or [self._original]))
-        return rows.where(F.col("table_name").isin(*tables)) if tables else rows
+        if not tables:
+            return self._scan(None, F.lit(True))
+        stored = [part for part in self.stored_parts() if part.table_name in tables]
+        return self._scan(stored, is_among("table_name", tables))
 
-    def next_id(self) -> int:
-        """The first id above every row's."""
-        highest = self.rows().agg(F.max("row_id")).first()[0]
-        return 1 if highest is None else highest + 1
+    def of_parts(self, parts: Collection[Part]) -> DataFrame:
+        """The rows of some parts. Their tables and loads are filters that reach the scans."""
+        tables, loads = ({part[place] for part in parts} for place in (0, 1))
+        coarse = is_among("table_name", tables) & is_among("load_id", loads)
+        stored = self.stored_parts().intersection(parts)
+        return self._scan(stored, coarse & is_among(_PART, map(str, parts)))
 
-    def highest_lineage(self) -> tuple[int | None, int | None]:
-        """The highest load and the highest session that any row names."""
+    def extent(self) -> Extent:
+        """The first id above every row's, and the highest load and session that any row names."""
         session = F.greatest("create_session_id", "session_id")
-        return tuple(self.rows().agg(F.max("load_id"), F.max(session)).first())
+        highest = (F.expr("nvl(max(row_id), 0) + 1"), F.max("load_id"), F.max(session))
+        return Extent(*self.rows().agg(*highest).first())
 
     def latest_load(self) -> int | None:
         """The highest load that has an account."""
         return self.rows("account").agg(F.max("load_id")).first()[0]
 
-    def write(self, tables: Sequence[str], rows: DataFrame, replaces: bool = True) -> Write:
-        """Write new content for some tables, or further rows for them, without committing."""
-        return self.warehouse.write(TARGET, rows, "table_name", tables, replaces=replaces)
+    def add(self, parts: Collection[Part], rows: DataFrame, own_folders: bool = False) -> Write:
+        """Write further rows for some parts, without committing."""
+        return self._write(parts, rows, False, own_folders)
+
+    def rewrite(self, parts: Collection[Part], change: Callable[[DataFrame], DataFrame]) -> Write:
+        """Write what a change makes of some parts' rows, without committing. No other is read."""
+        rows = self.of_parts(parts)
+        own_folders = len(parts) > 1 and rows.count() >= FOLDER_ROWS * len(parts)
+        return self._write(parts, change(rows), True, own_folders)
+
+    def removal(self, parts: Collection[Part]) -> Write:
+        """A change that empties some parts, and for that neither reads nor writes a row."""
+        return Write(TARGET, None, f"{layouts.TARGET_ROWS}, part string", "part", _names(parts))
 
     def commit(self, *changes: Write) -> None:
         """Make the changes visible, all at once."""
-        original = [] if self.warehouse.has(TARGET) else [self._original]
-        self.warehouse.commit(*original, *changes)
+        with self.warehouse.as_one_commit():
+            if not self.warehouse.has(ORIGINAL):
+                self.warehouse.commit(self._original)
+            taken_over = [one.values for one in changes if one.table == TARGET and one.replaces]
+            hidden = [self.warehouse.removal(ORIGINAL, parts) for parts in taken_over]
+            self.warehouse.commit(*hidden, *changes)
+
+    def _scan(self, stored: Collection[Part] | None, wanted: Column) -> DataFrame:
+        """The wanted rows of the original, and of some or else of all stored parts."""
+        warehouse = self.warehouse
+        scans = [warehouse.read_back(*(warehouse.writes(ORIGINAL) or [self._original]))]
+        if stored:
+            scans.append(warehouse.read_slices(TARGET, "part", _names(stored)))
+        elif stored is None and warehouse.has(TARGET):
+            scans.append(warehouse.read(TARGET))
+        return union_all(scans).drop("part").where(wanted)
+
+    def _write(
+        self, parts: Collection[Part], rows: DataFrame, replaces: bool, own_folders: bool
+    ) -> Write:
+        named, values = rows.withColumn("part", F.expr(_PART)), _names(parts)
+        return self.warehouse.write(
+            TARGET, named, "part", values, replaces=replaces, partitioned=own_folders
+        )
+
+
+def _names(parts: Collection[Part]) -> list[str]:
+    return sorted(map(str, parts))

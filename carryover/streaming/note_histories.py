@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.model.entries import heavy_debts, require_lossless
+from carryover.model.entries import require_lossless, whole_histories
 from carryover.operators.conform import clean_columns
 from carryover.operators.joins import keep_matching
-from carryover.operators.notes import fold_histories
 from carryover.operators.pruning import covering_ranges
 from carryover.runtime import local_frame
 from carryover.scratch import discarding_intermediates
@@ -65,7 +64,7 @@ def fold_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int, settings:
     if warehouse.has(LINES):
         earlier = warehouse.read(LINES).where(F.col(BATCH) != batch_id)
         touched = touched.unionByName(_of_debts(earlier, touched))
-    histories = fold_histories(touched, heavy_debts(touched, settings), settings.newest_notes_first)
+    histories = whole_histories(touched, settings)
     note_histories(warehouse).add(histories, batch_id, arrived)
     compact_batches(warehouse, LINES, ["debt_code", "zid", "line_no"], FOLDERS_PER_MERGE)
 

@@ -229,6 +229,19 @@ class Delivery:
             (client, *self._migrated(client)) for client in {file.client for file in self.files}
         ]
 
+    def report_table_statistics(self):
+        for client, status, accounts, _, payments, notes, costs in self.run_migration():
+            error = None if status == "success" else status
+            lines = [
+                (keyword, files, read, written, None if sound else "staging_failed")
+                for owner, keyword, files, read, _, written, _, sound in self.stage_extracts()
+                if owner == client
+            ]
+            built = {"account": accounts, "payment": payments, "note_entry": notes, "cost": costs}
+            lines += [(table, 0, 0, count, error) for table, count in built.items()]
+            yield from [(client, *line) for line in lines]
+            yield client, "total", *[sum(line[n] for line in lines) for n in (1, 2, 3)], error
+
     def _migrated(self, client):
         def records(keyword):
             return [

@@ -12,7 +12,7 @@ from carryover.audit import deliveries
 from carryover.audit.losses import check_file_sequences
 from carryover.audit.sql import FILE_ROUTES
 from carryover.plans import staging
-from carryover.plans.delivery import run_migration
+from carryover.plans.delivery import report_table_statistics, run_migration
 from carryover.settings import Settings
 from carryover.sources import large_files
 from carryover.sources.source import Source
@@ -96,6 +96,7 @@ def delivery(dropped):
         deliveries.parse_mixed_dates,
         deliveries.staging_control_totals,
         run_migration,
+        report_table_statistics,
     ],
     ids=lambda job: job.__name__,
 )

@@ -13,11 +13,12 @@ from carryover.model.build import Lane, Load, ancestors
 from carryover.plans import migration, sql, staging
 from carryover.plans.delivery import run_migration
 from carryover.plans.loads import LoadRegister, Request
-from carryover.plans.rehearsals import rehearse_links, rehearse_withdrawal
+from carryover.plans.rehearsals import rehearse_census, rehearse_links, rehearse_withdrawal
 from carryover.plans.resume import resume_loads
 from carryover.plans.rollback import withdraw_load
 from carryover.settings import Settings
 from carryover.sources.extracts import Extracts
+from carryover.sources.target import Target
 from carryover.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, rows, run_sql
 from tests.interruptions import dying_before_commit_of
@@ -111,7 +112,7 @@ def test_a_delivery_survives_a_crash_a_rerun_and_a_withdrawal(spark, tmp_path):
     assert rows(published.read("load"), "complete") == [(True,), (True,)]
     assert list(out.glob("_reports/*/client_code=COSTLY/*.csv"))
     report = published.read("run_statistics").where("client_code = 'A' AND total_debt > 0")
-    assert rows(report, "stage", "row_count", "total_debt") == [
+    assert rows(report, "stage", "rows_written", "total_debt") == [
         ("staging", 2, 30),
         ("target", 1, 10),
     ]
@@ -145,7 +146,7 @@ def test_a_heavy_debts_lines_keep_the_order_of_their_files(spark, tmp_path, many
 
 
 def test_a_load_is_not_resumed_from_other_files(spark, tmp_path):
-    with dying_before_commit_of("canonical_accounts"):
+    with dying_before_commit_of("account"):
         run_migration(spark, delivered(tmp_path, FILES), tmp_path / "out", clients=["B"])
     changed = delivered(tmp_path, {**FILES, "D_B_RC_PAYMENTS.csv": b""})
     with pytest.raises(LoadError, match="has changed"):
@@ -196,7 +197,7 @@ def test_resuming_needs_only_the_load_id(spark, tmp_path):
     with pytest.raises(LoadError, match="belongs to client A"):
         resume_loads(spark, out, [41], clients=["B"])
     with pytest.raises(LoadError, match="other settings"):
-        migration.publish_retained_rows(spark, data, out)
+        migration.publish_retained_rows(spark, data, out, Settings(strict=True))
     for _ in range(2):
         assert rows(resume_loads(spark, out, [41])) == [
             ("A", "account", 1, 1),
@@ -232,8 +233,9 @@ def test_every_link_of_the_model_resolves_within_its_load(spark, model, rough_da
         (migration.migrate_into_target, sql.TARGET_ACCOUNTS),
         (migration.sign_off_migration, sql.SIGNED_OFF_MONEY),
         (rehearse_withdrawal, sql.ROWS_AFTER_WITHDRAWAL),
+        (rehearse_census, sql.ROWS_IN_TARGET),
     ],
-    ids=["target", "sign-off", "withdrawal"],
+    ids=["target", "sign-off", "withdrawal", "census"],
 )
 def test_a_job_on_the_model_equals_its_statement(
     spark, model, rough_data, tmp_path, job, statement
@@ -260,13 +262,22 @@ def test_every_step_follows_its_parents_in_an_earlier_wave():
         assert finished_after(Lane(*plan(Settings())), set())
 
 
-def test_ids_of_the_model_are_consecutive_above_the_targets(model, rough_data):
+def test_ids_of_the_model_fill_their_reserved_ranges_above_the_targets(model, rough_data):
     highest = run_sql("SELECT max(row_id) FROM target_rows", rough_data)[0][0].as_py()
+    ranges = rows(model.read("id_range"), "first_id", "last_id", "table_name")
+    assert ranges[0][2] == "account"
+    assert [first for first, _, _ in ranges] == [highest + 1, *[r[1] + 1 for r in ranges[:-1]]]
     for table in (
         "account", "contact", "contact_detail", "address", "communication", "group_instance"
     ):
         ids = [row_id for (row_id,) in rows(model.read(table), f"{table}_id")]
-        assert ids == list(range(highest + 1, highest + 1 + len(ids))), table
+        own = [range(first, last + 1) for first, last, name in ranges if name == table]
+        assert ids == [row_id for one in own for row_id in one], table
+
+
+def test_every_row_in_the_target_has_an_id_of_its_own(model):
+    ids = rows(Target(None, model).rows(), "row_id")
+    assert len(set(ids) - {(None,)}) == len(ids)
 
 
 def test_entries_and_messages_have_ids_of_their_own(model):
@@ -278,7 +289,7 @@ def test_entries_and_messages_have_ids_of_their_own(model):
 def test_metrics_of_the_model_agree_with_the_core_counts(model, rough_data):
     measured = {
         row[:2]: row[2]
-        for row in rows(model.read("run_statistics"), "client_code", "table_name", "row_count")
+        for row in rows(model.read("run_statistics"), "client_code", "table_name", "rows_written")
     }
     for client in run_sql(sql.MIGRATED_CLIENTS, rough_data).to_pylist():
         counts = [

@@ -135,12 +135,32 @@ def test_an_overlong_history_is_published_in_pages_and_never_cut(spark, tmp_path
         found = rows(table, "entry_kind", "account_id", "page_no", "entry")
         return [[page[3] for page in pages] for _, pages in groupby(found, lambda row: row[:2])]
 
-    paged = published(Settings(heavy_rows=5, entry_characters=200))
+    paged = published(Settings(heavy_rows=5, entry_page_characters=200))
     assert [["".join(pages)] for pages in paged] == published(DEFAULTS)
     assert [len(pages) > 1 for pages in paged] == [True, False, True]
     assert max(len(page) for pages in paged for page in pages) < 250
 
 
+@pytest.mark.parametrize("heavy_rows", [5, 1000], ids=["measured first", "found while folding"])
+@pytest.mark.parametrize("job", [entries.consolidate_notes, entries.build_note_entries])
+def test_a_history_is_whole_up_to_the_limit_and_refused_by_name_beyond(
+    spark, tmp_path, job, heavy_rows
+):
+    notes = [{"debt_code": 77, "text": "x" * 20}] * 10 + [{"debt_code": 2, "text": "short"}]
+    accounts = [{"debt_code": 77}, {"debt_code": 2}]
+    data = write_tables(tmp_path, legacy_accounts=accounts, legacy_notes=notes)
+    length = len("---  |  ---\r\n") + 10 * 21 - 1
+
+    def folded(limit, out=None):
+        return job(spark, data, out, Settings(heavy_rows=heavy_rows, max_entry_characters=limit))
+
+    assert rows(folded(length), "debt_code", "source_rows") == [(2, 1), (77, 10)]
+    for limit in (length - 1, 199):
+        with pytest.raises(Exception, match=f"history of debt 77 is longer than {limit} "):
+            folded(limit, tmp_path / "out")
+    assert not {"entry", "note_history"} & set(Warehouse(spark, tmp_path / "out").tables())
+
+
 def test_treatments_are_not_written_without_their_entry_type(spark, diary, tmp_path):
     with pytest.raises(MappingError):
         entries.build_treatment_entries(spark, diary, tmp_path / "out")

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from carryover.errors import LoadError
+from carryover.errors import CheckFailed, LoadError
 from carryover.model.accounts import build_accounts
 from carryover.plans.delivery import replace_late_deliveries, run_migration
 from carryover.plans.migration import migrate_staged_clients
@@ -37,10 +37,12 @@ def test_late_files_are_refused_or_leave_exactly_one_current_copy(spark, tmp_pat
 
     assert rows(run_migration(spark, data, out, dropped_before=datetime(2025, 7, 16))) == OUTCOME
     loaded = ("load", "account", "payment", "entry", "cost", "archive_catalog")
-    first, staged = published(*loaded), published("staged_account_extract")
-    with pytest.raises(LoadError, match="client A came from a delivery that has changed"):
-        run_migration(spark, data, out)
-    assert published("staged_account_extract") == staged
+    first, staged = published(*loaded), rows(Warehouse(spark, out).read("staging_file"))
+    with pytest.warns(CheckFailed, match="A: load 41 came from a delivery that has changed"):
+        refused = run_migration(spark, data, out, clients=["A"])
+    assert rows(refused) == [("A", "refused", 0, 0, 0, 0, 0)]
+    assert rows(Warehouse(spark, out).read("staging_file")) == staged
+    assert Warehouse(spark, out).read("staged_account_extract").where("debt_code = 6").isEmpty()
     with dying_before_commit_of("payment"):
         replace_late_deliveries(spark, data, out)
     assert published(*loaded) == first
@@ -65,11 +67,15 @@ def test_late_files_are_refused_or_leave_exactly_one_current_copy(spark, tmp_pat
 def test_changed_staging_is_refused_for_its_own_client_only(spark, tmp_path):
     accounts = [{"debt_code": n, "client_code": c, "client_group": "G"} for n, c in enumerate("AB")]
     out = tmp_path / "out"
-    with dying_before_commit_of("canonical_accounts"):
+    with dying_before_commit_of("account"):
         migrate_staged_clients(spark, delivered(tmp_path, {}, legacy_accounts=accounts), out)
     grown = delivered(tmp_path, {}, legacy_accounts=[*accounts, accounts[1]])
-    with pytest.raises(LoadError, match="client B came from a delivery that has changed"):
-        migrate_staged_clients(spark, grown, out)
+    with pytest.warns(CheckFailed, match="B: load 42 came from a delivery that has changed"):
+        outcome = migrate_staged_clients(spark, grown, out)
+    assert rows(outcome, "client_code", "status", "accounts") == [
+        ("A", "success", 1),
+        ("B", "refused", 0),
+    ]
 
 
 def test_a_builder_refuses_other_settings_or_input_until_its_load_is_withdrawn(spark, tmp_path):

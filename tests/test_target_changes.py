@@ -5,13 +5,17 @@ import pytest
 from carryover.audit.integrity import find_orphans
 from carryover.codes.states import repair_address_states
 from carryover.model.contact_upkeep import pick_primary_details
+from carryover.operators import bloom
 from carryover.plans.rollback import rollback_load, sweep_stranded_complaints
 from carryover.plans.top_up import insert_missing_complaints, update_last_contact, upsert_accounts
+from carryover.sources import target as target_module
 from carryover.sources.source import Source
-from carryover.sources.target import Target
+from carryover.sources.target import Part, Target
 from carryover.sources.warehouse import Warehouse
 from tests.comparison import rows
+from tests.shuffles import shuffled_rows
 from tests.tables import write_tables
+from tests.worked_example import MAY
 
 
 def stored(spark, data, out=None):
@@ -88,3 +92,63 @@ def test_a_second_sweep_of_stranded_complaints_finds_none(spark, rough_data, tmp
     }
     assert set(stored(spark, rough_data, tmp_path)) == set(stored(spark, rough_data)) - swept
     assert sweep_stranded_complaints(spark, rough_data, tmp_path).isEmpty()
+
+
+def test_a_rollback_writes_only_the_parts_that_lose_some_of_their_rows(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(target_module, "FOLDER_ROWS", 1)
+    original = [
+        {"row_id": 10 * load + n, "table_name": table, "load_id": load, **reference}
+        for load in (1, 2, 3)
+        for n, (table, reference) in enumerate(
+            [("account", {}), *[(name, {"account_id": 10 * load}) for name in ("payment", "entry")]]
+        )
+    ]
+    reply = {"row_id": 99, "table_name": "entry", "load_id": 2, "parent_id": 32}
+    data, out = write_tables(tmp_path, target_rows=[*original, reply]), tmp_path / "out"
+    target = Target(Source(spark, data), Warehouse(spark, out))
+    parts = {Part(row["table_name"], row["load_id"]) for row in original if row["load_id"] > 1}
+    target.commit(target.rewrite(parts, lambda unchanged: unchanged))
+
+    def written_by_rollback(load_id):
+        before = set(out.glob("target_rows/**/*.parquet"))
+        rollback_load(spark, data, out, load_id)
+        added = map(str, set(out.glob("target_rows/**/*.parquet")) - before)
+        return [row for file in added for row in rows(spark.read.parquet(file), "row_id")]
+
+    assert len(list(out.glob("target_rows/*/part=*"))) == 6
+    assert written_by_rollback(3) == [(22,)]
+    assert set(stored(spark, data, out)) == {10, 11, 12, 20, 21, 22}
+    assert written_by_rollback(1) == []
+    assert set(stored(spark, data, out)) == {20, 21, 22}
+
+
+@pytest.mark.parametrize(
+    ("job", "is_change"),
+    [(update_last_contact, "changed"), (upsert_accounts, "action != 'unchanged'")],
+    ids=["contacts", "accounts"],
+)
+def test_a_sparse_update_shuffles_few_accounts_and_rewrites_one_load(
+    spark, tmp_path, session_conf, monkeypatch, job, is_change
+):
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    account = {"table_name": "account", "status_id": 1}
+    debts = [{"debt_code": debt} for debt in range(3000, 3100)]
+    data = write_tables(
+        tmp_path,
+        target_rows=[
+            {**account, "row_id": n, "debt_code": n, "load_id": n // 1000} for n in range(20_000)
+        ],
+        legacy_accounts=[{**debt, "debit_amts": 5} for debt in debts],
+        legacy_activity=[{**debt, "origin": "CONTACT", "event_time": MAY} for debt in debts],
+    )
+    result = job(spark, data, tmp_path / "out")
+    assert 200 <= shuffled_rows(result, "debt_code") < 600
+    assert rows(result.where(is_change), "debt_code") == [(debt,) for debt in range(3000, 3100)]
+    written = Warehouse(spark, tmp_path / "out").read("target_rows")
+    assert rows(written.groupBy("load_id").count()) == [(3, 1000)]
+    monkeypatch.setattr(bloom, "MAX_WORDS", 1)
+    without_filter = job(spark, data)
+    assert shuffled_rows(without_filter, "debt_code") > 20_000
+    assert rows(without_filter) == rows(result)

@@ -4,6 +4,7 @@ import shutil
 
 import pytest
 
+from carryover.audit.census import take_census
 from carryover.audit.integrity import find_delete_blockers, find_orphans
 from carryover.audit.loads import list_client_loads, load_census, load_metrics
 from carryover.audit.model import check_model_links
@@ -11,10 +12,13 @@ from carryover.audit.retention import reconcile_population
 from carryover.errors import CheckFailed, MappingError
 from carryover.model.build import model_tables
 from carryover.operators.conform import union_all
+from carryover.plans.handover import WORKING_TABLES, target_name
 from carryover.plans.measures import MEASURES, Measure
 from carryover.plans.migration import migrate_full_model, migrate_into_target, sign_off_migration
-from carryover.plans.rollback import rollback_load
+from carryover.plans.rollback import rollback_load, withdraw_load
+from carryover.runtime import local_frame
 from carryover.settings import Settings
+from carryover.sources.target import Part, Target
 from carryover.sources.warehouse import Warehouse
 from tests.comparison import rows
 from tests.tables import write_tables
@@ -55,7 +59,8 @@ def test_accounts_continue_the_targets_and_a_rerun_adds_none(spark, data, out, c
 def test_unfolded_notes_have_their_own_users_and_ids(spark, migrated):
     entries = Warehouse(spark, migrated).read("entry")
     assert rows(entries.where("entry_kind = 'note line'"), "line_no", "user_id") == [(0, 2), (1, 3)]
-    assert rows(entries, "entry_id") == [(entry_id,) for entry_id in range(101, 106)]
+    in_target = rows(Target(None, Warehouse(spark, migrated)).rows("entry"), "row_id")
+    assert rows(entries, "entry_id") == in_target and len(set(in_target)) == 5
 
 
 def test_a_large_load_has_folders_of_its_own(spark, migrated):
@@ -80,7 +85,7 @@ def test_the_sign_off_shows_stopped_clients_and_every_table(spark, data, out):
     ]
     warehouse = Warehouse(spark, out)
     report = warehouse.read("run_statistics").where("load_id = 41")
-    *lines, total = rows(report, "stage", "table_name", "row_count", "total_outstanding")
+    *lines, total = rows(report, "stage", "table_name", "rows_written", "total_outstanding")
     assert [line[1] for line in lines if line[0] == "target"] == model_tables(warehouse)
     assert ("target", "account_total", 2, 76) in lines
     assert total == ("total", "all", sum(line[2] for line in lines), None)
@@ -115,6 +120,53 @@ def test_audits_see_the_load_until_it_is_rolled_back(spark, data, out):
     assert union_all(warehouse.read(t).select("load_id") for t in model_tables(warehouse)).isEmpty()
 
 
+def test_the_census_finds_every_table_that_a_withdrawal_empties(spark, data, out):
+    before = Warehouse(spark, out)
+    census = take_census(spark, data, out).where("load_id = 41")
+    after = Warehouse(spark, out)
+    assert set(after.tables()) - set(before.tables()) == {"census"}
+    assert all(after.writes(table) == before.writes(table) for table in before.tables())
+    in_output, in_target = (
+        dict(rows(census.where(census.store == store), "table_name", "row_count"))
+        for store in ("output", "target")
+    )
+    removed = dict(rows(withdraw_load(spark, out, 41)))
+    assert len(removed) == 53 and removed.items() <= in_output.items()
+    business = {target_name(t): count for t, count in removed.items() if t not in WORKING_TABLES}
+    assert in_target == business and business["incident"] and business["letter"]
+    rolled_back = Warehouse(spark, out).read("removed_row").groupBy("table_name").count()
+    assert dict(rows(rolled_back)) == {table: count for table, count in business.items() if count}
+
+
+def test_the_census_goes_by_whichever_columns_a_table_has(spark, data, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    tables = {
+        "visit": ("LoadID int, SESSION_ID bigint", [(40, 700), (None, 700), (7, None), (None, 1)]),
+        "remark": ("CreateSessionID string", [("700",), ("none",)]),
+        "unused": ("load_id bigint", []),
+        "unrelated": ("id int", [(40,)]),
+    }
+    for name, (layout, content) in tables.items():
+        warehouse.publish(name, local_frame(spark, content, layout))
+    census = take_census(spark, data, tmp_path)
+    columns = ("table_name", "has_load_id", "has_create_session_id", "has_session_id", "row_count")
+    assert rows(census.where("load_id = 40"), *columns) == [
+        ("account", True, False, False, 1),
+        ("payment", False, True, False, 1),
+        ("remark", False, True, False, 1),
+        ("unused", True, False, False, 0),
+        ("visit", True, False, True, 2),
+    ]
+    assert rows(census.where("load_id = 7"), "row_count") == [(0,)] * 4 + [(1,)]
+
+
+def test_the_orphan_search_covers_tables_that_no_rule_names(spark, data, out):
+    target = Target(None, Warehouse(spark, out))
+    target.commit(target.removal([Part("incident", 41)]))
+    orphans = rows(find_orphans(spark, data, out), "table_name", "parent_table")
+    assert set(orphans) == {(name, "incident") for name in ("police_report", "policy", "witness")}
+
+
 def test_broken_links_are_listed_and_fail_the_check(spark, out):
     warehouse = Warehouse(spark, out)
     unlinked = warehouse.read("cost").selectExpr("* EXCEPT (account_id)", "bigint(NULL) account_id")
