@@ -77,6 +77,7 @@ from carryover.model.parties import build_debtors, build_related_parties, build_
 from carryover.plans import sql as plans_sql
 from carryover.plans.archive import archive_staging
 from carryover.plans.migration import migrate_staged_clients
+from carryover.plans.preflight import preflight_migration
 from carryover.plans.report import run_report
 from carryover.plans.rollback import rollback_load, sweep_stranded_complaints
 from carryover.plans.top_up import insert_missing_complaints, update_last_contact, upsert_accounts
@@ -161,6 +162,7 @@ STATEMENTS = {
     build_representatives: model_sql.REPRESENTATIVES,
     archive_staging: plans_sql.ARCHIVE_CATALOG,
     migrate_staged_clients: plans_sql.MIGRATED_CLIENTS,
+    preflight_migration: plans_sql.PREFLIGHT_VERDICTS,
     run_report: plans_sql.RUN_REPORT,
     rollback_load: plans_sql.ROLLED_BACK_ROWS,
     sweep_stranded_complaints: plans_sql.STRANDED_ROWS,
