@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import pickle
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _WithItsCode:
+    """Unpickles as the value that it wraps, even where the value's class cannot be imported."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send an object of this package, of a bounded size, to each worker once for all its tasks."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even one with dots."""
     return F.col(quoted(name))

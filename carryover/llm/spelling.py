@@ -23,7 +23,7 @@ from carryover.llm.edit_filters import (
     Spellings,
     lane_bits,
 )
-from carryover.llm.frames import column
+from carryover.llm.frames import broadcast, column
 from carryover.llm.texts import chunks
 from carryover.operators.conform import union_all
 from carryover.runtime import collect_bookkeeping, local_frame, tune
@@ -93,7 +93,7 @@ def _fill_window(words: DataFrame, shards: Shards, blocks: range) -> FilterWindo
 
 def _probe_window(words: DataFrame, window: FilterWindow, alphabet: str) -> DataFrame:
     """The edits that a window lets pass. They are stored, so that it can be let go."""
-    shared = words.sparkSession.sparkContext.broadcast(window)
+    shared = broadcast(words.sparkSession, window)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
