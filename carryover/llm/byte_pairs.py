@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import string
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -82,6 +83,16 @@ class TokenizerFile:
             self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.uint16)
             self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """Built once where the file arrives. Each build leaves some 40 MB behind in a worker."""
+        # A task has one core, so the library's own threads would only contend with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
 
 class Encoder:
     """Gives texts the ids that their tokenizer gives them, with no special tokens added.
@@ -92,12 +103,8 @@ class Encoder:
     """
 
     def __init__(self, file: TokenizerFile, spell_special_tokens: bool = False):
-        # A task has one core, so the library's own threads would only contend with other tasks.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(file.definition)
+        self._tokenizer = file.tokenizer
         self._tokenizer.encode_special_tokens = spell_special_tokens
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
         self._special_names = [] if spell_special_tokens else file.special_names
         self._token_bytes = file.token_bytes
         self._memo = WordMemo(self._encode_words)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from carryover.llm.arrays import offsets_of, owners, ranges
 from carryover.llm.byte_pairs import Encoder, TokenizerFile
-from carryover.llm.frames import column, packed, unpacked
+from carryover.llm.frames import broadcast, column, packed, unpacked
 from carryover.llm.linear_grouping import Pattern, plan_sequences
 from carryover.llm.texts import chunks, from_bytes
 from carryover.operators.buckets import Buckets
@@ -25,7 +25,7 @@ from carryover.operators.ordering import POSITION_IN_TASK
 from carryover.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 3 << 20
 _PIECE = "piece int, start bigint, length bigint, token_ids binary"
 
 
@@ -62,12 +62,12 @@ def cut_documents(
     """
     if sequence_tokens < 1:
         raise ValueError("a sequence holds at least one token")
-    file = TokenizerFile(tokenizer_path)
+    file = broadcast(documents.sparkSession, TokenizerFile(tokenizer_path))
     texts = documents.select(column(key).alias("key"), column(text).cast("string").alias("text"))
     schema = StructType([texts.schema["key"], *StructType.fromDDL(_PIECE)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(file, spell_special_tokens)
+        encoder = Encoder(file.value, spell_special_tokens)
         for batch in batches:
             for chunk in chunks(batch["text"], _CHUNK_BYTES):
                 ids, offsets = encoder.encode(batch["text"][chunk].fill_null(""))
@@ -77,6 +77,9 @@ def cut_documents(
                 ids, totals = ids.astype(f"<u{id_bytes}"), np.diff(offsets) + 1
                 pieces = _pieces(batch["key"][chunk], ids, totals, sequence_tokens)
                 yield pa.record_batch(pieces, names=schema.names)
+        # The worker lives on, and would otherwise keep what the remembered words took.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(cut, schema).withColumnRenamed("key", key)
 
