@@ -2,7 +2,8 @@
 
 The kernel between two sentences is the sum of the subsequence kernel over their pairs of words. It
 is approximated through landmark words (Williams and Seeger, "Using the Nystroem Method to Speed Up
-Kernel Machines", 2001), so a sentence's margin is a sum of one number per word.
+Kernel Machines", 2001), so a sentence's margin is a sum of one number per word. Where an insult's
+letters run across a space, the two words also count as one.
 
 All sentences of a clean text are clean, but a toxic text need have only one toxic sentence. Labels
 for its sentences are therefore found in turn with the machine (Andrews et al., "Support Vector
@@ -12,30 +13,67 @@ Machines for Multiple-Instance Learning", 2002). Texts that are single sentences
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from carryover.llm.arrays import bounded_spans, owners
-from carryover.llm.sentences import split_sentences
+from carryover.llm.arrays import bounded_spans, offsets_of, owners
+from carryover.llm.sentences import MAX_WORDS, split_sentences
 from carryover.llm.string_kernel import Landmarks, SubsequenceKernel
-from carryover.llm.texts import ArrayFunction, WordMemo
+from carryover.llm.texts import ArrayFunction, WordMemo, chunks
+from carryover.llm.whole_words import WholeWords
 
 _STEM_LENGTHS = (4, 6)
 # Sentences with a word this many times as frequent as chance would have it start out as toxic.
 _TELLING_LIFT = 5
 _RELABELLINGS = 3
-_DISGUISES = 1000
-_SENTENCES_PER_KIND = 4000
+# So many of the clean sentences count for nothing, or their noise would add up in a long text.
+_HARMLESS_SHARE = 0.9
 _WORDS_AT_ONCE = 4096
 _NEWTON_STEPS = 40
 _CALIBRATION_COST = 30.0
+# A text is judged by its worst stretch of each of these numbers of sentences.
+STRETCHES = (1, 4, 16, 64)
+# Sums of multiples of this do not depend on the order in which they are added.
+_GRAIN = 2.0**-32
 
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
+@dataclass(frozen=True)
+class TrainingOptions:
+    """How the machine is fitted.
+
+    Attributes:
+        texts_per_label: The most texts that are sampled with each of the two labels.
+        bytes_per_label: The most text that is sampled with each label. Texts are never cut; one
+            that is longer than this by itself is not learnt from.
+        sentences_per_kind: The most sentences of the sample that one fit takes of each kind: random
+            clean ones, the clean ones that look worst, and those that look toxic. The worst of
+            every toxic text is always taken.
+        disguises: The most insults that one fit also learns in disguise.
+        sentence_words: A longer sentence is read as several, in fitting and in scoring, so that
+            text without punctuation is judged like any other.
+        landmarks: The most landmark words. Scoring time grows with them.
+        kernel: The likeness of words.
+        cost: The weight of the machine's errors against the size of its weights.
+        seed: Decides the sample.
+    """
+
+    texts_per_label: int = 4000
+    bytes_per_label: int = 6 << 20
+    sentences_per_kind: int = 4000
+    disguises: int = 2000
+    sentence_words: int = MAX_WORDS
+    landmarks: int = 384
+    kernel: SubsequenceKernel = SubsequenceKernel()
+    cost: float = 0.5
+    seed: int = 0
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
@@ -79,49 +117,84 @@ def fit_linear(
     return weights[:-1], float(weights[-1])
 
 
+def fit_rising(features: np.ndarray, is_positive: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic regression without the features to which it would give a negative weight."""
+    weights, used = np.zeros(features.shape[1]), np.arange(features.shape[1])
+    while True:
+        found, bias = fit_linear(features[:, used], is_positive, logistic, _CALIBRATION_COST)
+        if (found >= 0).all():
+            weights[used] = found
+            return weights, bias
+        used = np.delete(used, found.argmin())
+
+
 def _ranked(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sentences, text by text, with each text's highest margins first."""
     return np.lexsort((-margins, owners(np.diff(offsets))))
 
 
-def _evidence(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per text: how toxic its three worst sentences are, how dense such ones are, and its size."""
-    counts = np.diff(offsets)
-    toxicity = (margins.clip(-1, 1) + 1) / 2
-    ranked = np.append(toxicity[_ranked(margins, offsets)], 0)
-    worst = [ranked[np.where(counts > place, offsets[:-1] + place, -1)] for place in range(3)]
-    density = np.bincount(owners(counts), toxicity**2, len(counts)) / counts.clip(1)
-    return np.column_stack([*worst, np.log1p(100 * density) / 2, np.log1p(counts) / 10])
+def _worst_stretches(excesses: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text and length of stretch, the greatest sum of its sentences' positive excesses."""
+    text_of = owners(np.diff(offsets))
+    before = offsets_of(np.rint(excesses.clip(0) / _GRAIN).astype(np.int64))
+    ends, worst = np.arange(len(excesses)) + 1, np.zeros((len(STRETCHES), len(offsets) - 1))
+    for highest, length in zip(worst, STRETCHES):
+        excess = before[ends] - before[np.maximum(ends - length, offsets[text_of])]
+        np.maximum.at(highest, text_of, excess * _GRAIN)
+    return np.log1p(worst.T)
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class SentenceMachine:
     """A sentence's margin is ``bias`` plus its words' kernel expansions over the ``landmarks``.
 
-    A text's score is a logistic function, with ``text_weights`` and ``text_bias``, of its
-    sentences' margins.
+    It counts against its text by as much as it exceeds the ``harmless`` margin.
     """
 
     landmarks: Landmarks
     coefficients: np.ndarray
     bias: float
+    sentence_words: int
+    harmless: float = -1.0
+
+    def word_margins(self, words: pa.Array) -> pa.Array:
+        """What each word adds to its sentence's margin."""
+        expansions = self.landmarks.expansion(words, self.coefficients)
+        return pa.array(np.rint(expansions / _GRAIN) * _GRAIN)
+
+    @property
+    def insults(self) -> list[str]:
+        """The landmarks that make a sentence toxic by themselves."""
+        words = pa.array(self.landmarks.words, pa.string())
+        return words.filter(self.word_margins(words).to_numpy() + self.bias > 0).to_pylist()
+
+    @cached_property
+    def _bridged(self) -> WholeWords:
+        return WholeWords(self.insults, self.landmarks.kernel.max_gaps)
+
+    def evidence(self, texts: pa.Array, word_margins: ArrayFunction) -> np.ndarray:
+        """How toxic each text's worst stretches are; NaN for a text without words."""
+        sentences = split_sentences(texts, self.sentence_words, self._bridged)
+        margins = sentences.sums(word_margins(sentences.vocabulary).to_numpy()) + self.bias
+        worst = _worst_stretches(margins - self.harmless, sentences.text_offsets)
+        return np.where(np.diff(sentences.text_offsets)[:, None] > 0, worst, np.nan)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A text's score is a logistic function of the machine's evidence, with no negative weight."""
+
+    machine: SentenceMachine
     text_weights: np.ndarray
     text_bias: float
 
-    def _word_margins(self, words: pa.Array) -> pa.Array:
-        """Multiples of 2**-32, whose sums do not depend on the order in which words are added."""
-        return pa.array(np.rint(self.landmarks.expansion(words, self.coefficients) * 2**32) / 2**32)
-
     def scorer(self) -> ArrayFunction:
         """A function from texts without nulls to their scores. A text without words scores 0."""
-        memo = WordMemo(self._word_margins)
+        memo = WordMemo(self.machine.word_margins)
 
         def score(texts: pa.Array) -> pa.Array:
-            sentences = split_sentences(texts)
-            margins = sentences.sums(memo(sentences.vocabulary).to_numpy()) + self.bias
-            evidence = _evidence(margins, sentences.text_offsets)
-            scores = _sigmoid((evidence * self.text_weights).sum(1) + self.text_bias)
-            return pa.array(np.where(np.diff(sentences.text_offsets) > 0, scores, 0.0))
+            weighted = self.machine.evidence(texts, memo) * self.text_weights
+            return pa.array(np.nan_to_num(_sigmoid(weighted.sum(1) + self.text_bias)))
 
         return score
 
@@ -133,9 +206,10 @@ def _highest(values: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
 class _TrainingSet:
     """The sentences of labelled texts. A sentence counts once, however often it is repeated."""
 
-    def __init__(self, texts: pa.Array, is_toxic: np.ndarray, random: np.random.Generator):
-        self.sentences = sentences = split_sentences(texts)
-        self._random = random
+    def __init__(self, texts: pa.Array, is_toxic: np.ndarray, options: TrainingOptions):
+        self.sentences = sentences = split_sentences(texts, options.sentence_words)
+        self._random = random = np.random.default_rng(options.seed)
+        self._options = options
         self._in_toxic = np.repeat(is_toxic, np.diff(sentences.text_offsets))
         content = sentences.sums(random.integers(2**63, size=len(sentences.vocabulary)))
         _, firsts, kind = np.unique(content, return_index=True, return_inverse=True)
@@ -174,7 +248,7 @@ class _TrainingSet:
 
     def some(self, sentences: np.ndarray) -> np.ndarray:
         """A bounded random choice of sentences."""
-        return self._random.permutation(sentences)[:_SENTENCES_PER_KIND]
+        return self._random.permutation(sentences)[: self._options.sentences_per_kind]
 
     def witnesses(self, margins: np.ndarray) -> np.ndarray:
         """The doubtful sentence with the highest margin in each toxic text."""
@@ -184,15 +258,18 @@ class _TrainingSet:
         return np.unique(best[best >= 0])
 
     def disguises(self, is_insult: np.ndarray) -> pa.Array:
-        """Insults from the doubtful sentences, each with a letter inserted somewhere inside it."""
-        vocabulary, random = self.sentences.vocabulary, self._random
+        """Insults from the doubtful sentences, each with a few letters or spaces put inside."""
+        vocabulary, random, options = self.sentences.vocabulary, self._random, self._options
         words, _ = self.sentences.words_of(self.doubtful)
-        insults = random.permutation(words[is_insult[words]])[:_DISGUISES]
+        insults = random.permutation(words[is_insult[words]])[: options.disguises]
         donors = vocabulary.take(random.choice(words, len(insults))).to_pylist()
+        counts = random.integers(max(options.kernel.max_gaps, 1), size=len(insults)) + 1
         disguised = []
-        for insult, donor in zip(vocabulary.take(insults).to_pylist(), donors):
-            place = random.integers(1, max(len(insult), 2))
-            disguised.append(insult[:place] + donor[random.integers(len(donor))] + insult[place:])
+        for insult, donor, count in zip(vocabulary.take(insults).to_pylist(), donors, counts):
+            letters = list(insult)
+            for stray in random.integers(len(donor) + 1, size=count):
+                letters.insert(random.integers(1, max(len(letters), 2)), f"{donor} "[stray])
+            disguised.append("".join(letters))
         disguised = pa.array(disguised, vocabulary.type)
         return disguised.filter(pc.invert(pc.is_in(disguised, vocabulary)))
 
@@ -215,25 +292,19 @@ def nystroem_map(landmarks: Landmarks) -> np.ndarray:
     return vectors[:, sound] / np.sqrt(values[sound])
 
 
-def fit_model(
-    texts: pa.Array,
-    is_toxic: np.ndarray,
-    kernel: SubsequenceKernel,
-    landmark_count: int,
-    cost: float,
-    seed: int,
-) -> ToxicityModel:
+def fit_model(texts: pa.Array, is_toxic: np.ndarray, options: TrainingOptions) -> ToxicityModel:
     """Fit a model to labelled texts without nulls.
 
     If no sentence tells the labels apart, every text scores the smoothed share of toxic ones.
     """
-    training = _TrainingSet(texts, is_toxic, np.random.default_rng(seed))
-    sentences = training.sentences
+    training = _TrainingSet(texts, is_toxic, options)
+    sentences, kernel = training.sentences, options.kernel
     if not len(training.clean) or not len(training.doubtful):
         log_odds = np.log((is_toxic.sum() + 0.5) / ((~is_toxic).sum() + 1))
-        return ToxicityModel(Landmarks(kernel, []), np.zeros(0), -1.0, np.zeros(1), log_odds)
+        untaught = SentenceMachine(Landmarks(kernel, []), np.zeros(0), -1.0, options.sentence_words)
+        return ToxicityModel(untaught, np.zeros(len(STRETCHES)), log_odds)
     suspicion = training.suspicion()
-    landmarks = training.landmarks(kernel, suspicion, landmark_count)
+    landmarks = training.landmarks(kernel, suspicion, options.landmarks)
     to_features = nystroem_map(landmarks).astype(np.float32)
     word_margins, bias = (suspicion / _TELLING_LIFT) ** 4, -1.0
     margins = sentences.sums(word_margins) + bias
@@ -241,7 +312,7 @@ def fit_model(
     for _ in range(_RELABELLINGS):
         convicted = training.some(training.doubtful[margins[training.doubtful] > 0])
         toxic = np.union1d(training.witnesses(margins), convicted)
-        hardest = _highest(margins, training.clean, _SENTENCES_PER_KIND)
+        hardest = _highest(margins, training.clean, options.sentences_per_kind)
         clean = np.union1d(training.some(clean), hardest)
         rows = [
             training.kernel_rows(landmarks, np.append(clean, toxic)),
@@ -249,10 +320,13 @@ def fit_model(
         ]
         features = np.concatenate(rows) @ to_features
         is_positive = np.arange(len(features)) >= len(clean)
-        weights, bias = fit_linear(features, is_positive, squared_hinge, cost)
-        coefficients = to_features @ weights
-        word_margins = landmarks.expansion(sentences.vocabulary, coefficients)
+        weights, bias = fit_linear(features, is_positive, squared_hinge, options.cost)
+        machine = SentenceMachine(landmarks, to_features @ weights, bias, options.sentence_words)
+        memo = WordMemo(machine.word_margins)
+        word_margins = memo(sentences.vocabulary).to_numpy()
         margins = sentences.sums(word_margins) + bias
-    evidence = _evidence(margins, sentences.text_offsets)
-    calibration = fit_linear(evidence, is_toxic, logistic, _CALIBRATION_COST)
-    return ToxicityModel(landmarks, coefficients, bias, *calibration)
+    machine = replace(machine, harmless=np.quantile(margins[training.clean], _HARMLESS_SHARE))
+    evidence = np.concatenate([machine.evidence(texts[chunk], memo) for chunk in chunks(texts)])
+    # Short texts, such as single sentences, cannot tell how much noise a long stretch gathers.
+    is_seen = np.median(np.diff(sentences.text_offsets)) > np.array([-1, *STRETCHES[:-1]])
+    return ToxicityModel(machine, *fit_rising(np.nan_to_num(evidence) * is_seen, is_toxic))

@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from carryover.llm.arrays import offsets_of, owners, ranges
+from carryover.llm.whole_words import WholeWords
 
-# A longer sentence is read as several, so that text without punctuation is judged like any other.
 MAX_WORDS = 24
 # Three or more letters that stand alone in a row spell one word.
 _SPACED_LETTERS = re.compile(r"(?<!\S)[^\W\d_](?: [^\W\d_](?!\w)){2,}")
@@ -51,11 +51,15 @@ def _join_spaced_letters(texts: pa.Array) -> pa.Array:
     return pc.replace_with_mask(texts, suspect, pa.array(joined, texts.type))
 
 
-def split_sentences(texts: pa.Array) -> Sentences:
+def split_sentences(
+    texts: pa.Array, max_words: int = MAX_WORDS, bridged: WholeWords | None = None
+) -> Sentences:
     """Split texts without nulls at white space, and end a sentence at ``.``, ``!`` or ``?``.
 
     Words are lower-cased and keep only their letters, marks and digits. A sentence holds each of
-    its words once, so that repeating a harmless word adds up to nothing.
+    its words once, so that repeating a harmless word adds up to nothing. One of more than
+    ``max_words`` is read as several. Two neighbours that together hold one of the ``bridged`` words
+    also count as one word, with the space inside it.
     """
     tokens = pc.utf8_split_whitespace(_join_spaced_letters(texts))
     text_of = owners(tokens.value_lengths().to_numpy())
@@ -67,15 +71,24 @@ def split_sentences(texts: pa.Array) -> Sentences:
     kept = np.flatnonzero(pc.binary_length(plain).to_numpy()[spelling_of])
     stops_before = offsets_of(is_last[spelling_of])[kept]
     text_of = text_of[kept]
-    starts = np.flatnonzero(np.diff(stops_before + text_of, prepend=-1))
-    parts = -(-np.diff(starts, append=len(kept)) // MAX_WORDS)
-    starts = np.repeat(starts, parts) + ranges(np.zeros_like(parts), parts) * MAX_WORDS
+    is_first = np.diff(stops_before + text_of, prepend=-1) != 0
+    starts = np.flatnonzero(is_first)
+    parts = -(-np.diff(starts, append=len(kept)) // max_words)
+    starts = np.repeat(starts, parts) + ranges(np.zeros_like(parts), parts) * max_words
     plain = plain.dictionary_encode()
+    vocabulary, words = plain.dictionary, plain.indices.to_numpy()[spelling_of[kept]]
     sentence_of = owners(np.diff(starts, append=len(kept)))
-    members = np.sort(sentence_of << 32 | plain.indices.to_numpy()[spelling_of[kept]])
+    if bridged:
+        places, pairs = bridged.across_spaces(vocabulary, words)
+        is_inside = ~is_first[places + 1]
+        pairs = pairs.filter(is_inside).dictionary_encode()
+        words = np.append(words, len(vocabulary) + pairs.indices.to_numpy())
+        sentence_of = np.append(sentence_of, sentence_of[places[is_inside]])
+        vocabulary = pa.concat_arrays([vocabulary, pairs.dictionary])
+    members = np.sort(sentence_of << 32 | words)
     members = members[np.diff(members, prepend=-1) != 0]
     return Sentences(
-        vocabulary=plain.dictionary,
+        vocabulary=vocabulary,
         words=members.astype(np.int32),
         word_offsets=offsets_of(np.bincount(members >> 32)),
         text_offsets=offsets_of(np.bincount(text_of[starts], minlength=len(texts))),

@@ -3,6 +3,9 @@
 See Lodhi et al., "Text Classification Using String Kernels" (2002). Words are alike if they share
 short subsequences, which need not be contiguous; each skipped character costs a factor. So a word
 stays like itself when characters are inserted, doubled, masked or left out.
+
+Two inserted characters spoil most short subsequences of a short word. The landmark words therefore
+count as subsequences too, at their full length. A space is a character like any other.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from carryover.llm.arrays import bounded_spans, offsets_of, owners, ranges
+from carryover.llm.whole_words import WholeWords
 
 # An occurrence is sorted as one number: its word, then its subsequence's hash, then its gaps.
 _HASH_BITS, _GAP_BITS = 44, 4
@@ -26,19 +30,23 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """The cosine between words' weighted subsequences, raised to a power.
+    """A power of the cosine between words' short subsequences, plus the landmarks that both hold.
 
     Attributes:
         order: Characters in a subsequence; the start and end of a word count as characters.
         max_gaps: Occurrences that skip more characters are pruned, which makes the work linear.
         decay: The factor for each skipped character.
         degree: The power, which suppresses the slight likeness of unrelated words.
+        whole_weight: What it adds if two words hold the same landmark from end to end.
+        whole_decay: The factor for each character that such an occurrence skips or lacks.
     """
 
     order: int = 3
     max_gaps: int = 2
     decay: float = 0.7
     degree: int = 3
+    whole_weight: float = 2.0
+    whole_decay: float = 0.95
 
     def __post_init__(self):
         if not (self.order >= 2 and self.degree >= 1 and 0 <= self.max_gaps < 2**_GAP_BITS):
@@ -79,6 +87,10 @@ class Landmarks:
         self._counts = np.append(counts, 0)
         self._starts = offsets_of(counts)
         self._landmarks, self._weights = landmark[order], weight[order]
+        self._wholes = WholeWords(words, kernel.max_gaps)
+        self._holders: list[list[tuple[int, float]]] = [[] for _ in words]
+        for holder, whole, gaps in self._wholes.within(pa.array(words, pa.string())):
+            self._holders[whole].append((holder, kernel.whole_weight * kernel.whole_decay**gaps))
 
     def _similarities(self, words: pa.Array) -> Iterator[np.ndarray]:
         width = len(self.words)
@@ -95,6 +107,9 @@ class Landmarks:
             power = cosines.astype(np.float64)
             for _ in range(self.kernel.degree - 1):
                 power *= cosines
+            for place, whole, gaps in self._wholes.within(words[start:stop]):
+                for holder, held in self._holders[whole]:
+                    power[place * width + holder] += held * self.kernel.whole_decay**gaps
             yield power.reshape(stop - start, width)
 
     def similarities(self, words: pa.Array) -> np.ndarray:

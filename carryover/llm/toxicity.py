@@ -6,41 +6,15 @@ It travels with the tasks, which score every sentence of every text where it lie
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryover.llm.arrays import whole
 from carryover.llm.frames import column, packed, unpacked
-from carryover.llm.kernel_svm import ToxicityModel, fit_model
-from carryover.llm.string_kernel import SubsequenceKernel
+from carryover.llm.kernel_svm import ToxicityModel, TrainingOptions, fit_model
 from carryover.llm.texts import per_text
 
-
-@dataclass(frozen=True)
-class TrainingOptions:
-    """How the machine is fitted.
-
-    Attributes:
-        texts_per_label: The most texts that are sampled with each of the two labels.
-        bytes_per_label: The most text that is sampled with each label. Texts are never cut; one
-            that is longer than this by itself is not learnt from.
-        landmarks: The most landmark words. Scoring time grows with them.
-        kernel: The likeness of words.
-        cost: The weight of the machine's errors against the size of its weights.
-        seed: Decides the sample.
-    """
-
-    texts_per_label: int = 4000
-    bytes_per_label: int = 6 << 20
-    landmarks: int = 384
-    kernel: SubsequenceKernel = SubsequenceKernel()
-    cost: float = 0.5
-    seed: int = 0
-
-
 DEFAULT_TRAINING = TrainingOptions()
 
 
@@ -85,15 +59,15 @@ def train_toxicity(
         labels.select(column(key).alias("key"), column(label).cast("boolean").alias("toxic")),
         options,
     )
-    texts, is_toxic = whole(sample["text"]), sample["toxic"].to_numpy()
-    return fit_model(texts, is_toxic, options.kernel, options.landmarks, options.cost, options.seed)
+    return fit_model(whole(sample["text"]), sample["toxic"].to_numpy(), options)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1: how likely the whole text is to be labelled toxic.
 
     Nothing but the text is read, and there is no shuffle. Every row and column is returned, except
-    that a column named ``score`` is replaced. A null text, or one without words, scores 0.
+    that a column named ``score`` is replaced. A null text, or one without words, scores 0. A text
+    is judged by its worst stretches, so further sentences never lower its score.
     """
     return documents.withColumn("score", per_text(model.scorer, "double")(column(text)))
 

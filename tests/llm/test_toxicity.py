@@ -1,8 +1,11 @@
 """The string kernel and the toxicity model. The insulting texts are made up for the tests."""
 
+import math
 import random
+import re
+import string
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +15,12 @@ from hypothesis import strategies as st
 
 from carryover.llm import toxicity
 from carryover.llm.frames import read_table
-from carryover.llm.kernel_svm import fit_linear, nystroem_map, squared_hinge
-from carryover.llm.queries import toxicity_scores
+from carryover.llm.kernel_svm import STRETCHES, fit_linear, nystroem_map, squared_hinge
+from carryover.llm.queries import toxicity_model, toxicity_scores
 from carryover.llm.sentences import MAX_WORDS, split_sentences
 from carryover.llm.string_kernel import Landmarks, SubsequenceKernel
 from carryover.llm.toxicity import TrainingOptions, drop_toxic, score_toxicity, train_toxicity
+from carryover.llm.whole_words import LEGIBLE_LETTERS
 from tests.comparison import in_order, rows
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose
 
@@ -26,7 +30,18 @@ INSULTS = ["nitwit", "dunderhead", "blockhead", "numbskull"]
 words = st.lists(st.text("abcé", min_size=1, max_size=9), min_size=1, max_size=5, unique=True)
 
 
-def plain_kernel(left, right):
+def plain_whole(word, landmark):
+    """The weight with which a word holds a landmark from end to end."""
+    shortened = {landmark[:n] + landmark[n + 1 :] for n in range(1, len(landmark) - 1)}
+    if len(landmark) >= LEGIBLE_LETTERS and word in shortened:
+        return KERNEL.whole_decay
+    gaps = len(word) - len(landmark)
+    holds = gaps <= KERNEL.max_gaps and re.search(".*".join(landmark), word)
+    same_ends = (word[0], word[-1]) == (landmark[0], landmark[-1])
+    return KERNEL.whole_decay**gaps if holds and same_ends else 0
+
+
+def plain_kernel(left, right, landmarks):
     def vector(word):
         marked, weights = f"<{word}>", Counter()
         for places in combinations(range(len(marked)), KERNEL.order):
@@ -38,13 +53,33 @@ def plain_kernel(left, right):
         return sum(weight * b[subsequence] for subsequence, weight in a.items())
 
     a, b = vector(left), vector(right)
-    return (dot(a, b) / np.sqrt(dot(a, a) * dot(b, b))) ** KERNEL.degree
+    cosine = dot(a, b) / np.sqrt(dot(a, a) * dot(b, b))
+    wholes = sum(plain_whole(left, one) * plain_whole(right, one) for one in landmarks)
+    return cosine**KERNEL.degree + KERNEL.whole_weight * wholes
+
+
+def plain_score(model, sentences):
+    machine, insults = model.machine, model.machine.insults
+    landmarks = machine.landmarks.words
+
+    def margin(word):
+        held = [one for one in landmarks if plain_whole(word, one)]
+        return machine.coefficients @ [plain_kernel(word, one, held) for one in landmarks]
+
+    def excess(sentence):
+        pairs = map(" ".join, pairwise(sentence))
+        bridged = [pair for pair in pairs if any(plain_whole(pair, one) for one in insults)]
+        return max(0, machine.bias - machine.harmless + sum(map(margin, {*sentence, *bridged})))
+
+    found = list(map(excess, sentences))
+    worst = [max(sum(found[n : n + length]) for n in range(len(found))) for length in STRETCHES]
+    return 1 / (1 + math.exp(-model.text_bias - model.text_weights @ np.log1p(worst)))
 
 
 @given(words, words)
 def test_the_kernel_equals_its_definition(some, landmarks):
     found = Landmarks(KERNEL, landmarks).similarities(pa.array(some))
-    assert np.allclose(found, [[plain_kernel(a, b) for b in landmarks] for a in some])
+    assert np.allclose(found, [[plain_kernel(a, b, landmarks) for b in landmarks] for a in some])
 
 
 @given(words)
@@ -87,17 +122,27 @@ def model(spark):
 
 def test_gapped_and_padded_insults_are_caught(model):
     disguised = ["NITWIT", "nitwiit", "dunderxhead", "numskull"]
-    disguised += ["b.l.o.c.k.head", "n u m b s k u l l"]
+    disguised += ["b.l.o.c.k.head", "n u m b s k u l l", "nixtwqit", "ni twit", "du nderhexad"]
     harmless = ["bakeli", "network", "headline", "numbers", "block"]
     texts = pa.array([f"moli {word} resito" for word in disguised + harmless])
     is_toxic = model.scorer()(texts).to_numpy() >= 0.5
     assert is_toxic.tolist() == [True] * len(disguised) + [False] * len(harmless)
 
 
+def test_scores_equal_their_definition(model):
+    chance = random.Random(19)
+    words = [*prose(chance, 12).replace(".", "").split(), "nit wit", "nitxwiit", "block"]
+    texts = [[" ".join(chance.choices(words, k=3)) for _ in range(count)] for count in (1, 2, 5, 9)]
+    scores = model.scorer()(pa.array(map(". ".join, texts))).to_pylist()
+    expected = [plain_score(model, map(str.split, text)) for text in texts]
+    assert scores == pytest.approx(expected, rel=1e-6)
+
+
 def test_the_end_of_a_long_text_counts(model):
     text = prose(random.Random(16), 50_000)
-    clean, insulting = model.scorer()(pa.array([text, f"{text}. You nitwit."])).to_pylist()
-    assert insulting > 10 * clean
+    texts = pa.array([text, "You nitwit.", f"{text}. You nitwit."])
+    clean, insult, buried = model.scorer()(texts).to_pylist()
+    assert 10 * clean < 0.5 <= insult <= buried
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
@@ -134,6 +179,30 @@ def test_held_out_accuracy(spark, data_root):
     assert outcomes[0, 1] < 0.01 * outcomes[0, 0]
 
 
+def test_held_out_documents_are_caught_in_disguise(spark, data_root):
+    sample, chance = data_root / "sf0.1", random.Random(20)
+    fitted = toxicity_model(spark, sample)
+    toxic = read_table(spark, sample, "labels").where("toxic = 1 AND crc32(string(doc_id)) % 5 = 0")
+    texts = pa.array(read_table(spark, sample, "documents").join(toxic, "doc_id").toArrow()["text"])
+    caught = sorted(texts.filter(fitted.scorer()(texts).to_numpy() >= 0.5).to_pylist())
+    spelled = pa.array(set(re.findall(r"\w\w+", " ".join(caught).lower())))
+    is_insult = fitted.machine.word_margins(spelled).to_numpy() + fitted.machine.bias > 0
+    insults = set(spelled.filter(is_insult).to_pylist())
+
+    def share_caught(strays, count):
+        def disguise(word):
+            letters = list(word[0])
+            for stray in chance.choices(strays, k=count * (word[0].lower() in insults)):
+                letters.insert(chance.randrange(1, len(letters)), stray)
+            return "".join(letters)
+
+        disguised = pa.array([re.sub(r"\w+", disguise, text) for text in caught])
+        return (fitted.scorer()(disguised).to_numpy() >= 0.5).mean()
+
+    assert share_caught(string.ascii_lowercase, 2) >= 0.9
+    assert share_caught(" ", 1) >= 0.9
+
+
 def test_held_out_labels_and_metadata_change_no_score(spark, data_root, tmp_path):
     sample = data_root / "sf0.001"
     flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic"
