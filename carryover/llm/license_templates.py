@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 from pathlib import Path
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence; ``kind`` is ``text``, ``header`` or ``notice``."""
+    """One wording of a licence; ``kind`` is ``text``, ``header`` or ``notice``.
+
+    ``marks`` are phrases of the text, of two words or more, that tell it from its relatives. A
+    passage must have them all, however like the rest it is.
+    """
 
     license: str
     kind: str
     text: str
+    marks: tuple[str, ...] = ()
 
 
 # Whole texts of short licences, without their copyright lines.
@@ -76,12 +83,30 @@ documentation would be appreciated but is not required.
 the original software.
 3. This notice may not be removed or altered from any source distribution.
 """
+# The long licences, whose texts are in license_texts, with the words that state their versions.
+_EDITIONS = {
+    "Apache-2.0": "Version 2.0, January 2004",
+    "Artistic-1.0-Perl": "Artistic License",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "Version 1.2, November 2002",
+    "GFDL-1.3": "Version 1.3, 3 November 2008",
+    "GPL-1.0": "Version 1, February 1989",
+    "GPL-2.0": "Version 2, June 1991",
+    "GPL-3.0": "Version 3, 29 June 2007",
+    "LGPL-2.0": "Version 2, June 1991",
+    "LGPL-2.1": "Version 2.1, February 1999",
+    "LGPL-3.0": "Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+_LONG_TEXTS = files(__package__) / "license_texts"
 TEXTS = {
     "MIT": _MIT,
     "ISC": _ISC,
     "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
     "BSD-3-Clause": _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
     "Zlib": _ZLIB,
+    **{name: (_LONG_TEXTS / f"{name}.txt").read_text("utf-8") for name in _EDITIONS},
 }
 
 # The headers that long licences ask to be put at the top of each file.
@@ -108,8 +133,10 @@ for more details.
 You should have received a copy of the {name} along with this program.
 """
 _GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
@@ -122,9 +149,23 @@ HEADERS = {
         for identifier, (name, version) in _GNU_LICENSES.items()
     },
 }
+_HEADER_MARKS = {
+    "Apache-2.0": ("Apache License, Version 2.0",),
+    "MPL-2.0": ("Mozilla Public License, v. 2.0",),
+    **{
+        identifier: (name, f"version {version} of")
+        for identifier, (name, version) in _GNU_LICENSES.items()
+    },
+}
 
-# One-sentence notices are an opening followed by a licence's name.
-_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+# Notices are an opening followed by a licence's name. The opening's second part is a mark, so that
+# a mere mention of the name is no notice.
+_OPENINGS = (
+    ("Licensed", "under"),
+    ("Released", "under"),
+    ("Distributed", "under"),
+    ("under the", "terms of"),
+)
 _COMMONS_TERMS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -140,14 +181,19 @@ def _names() -> list[tuple[str, str]]:
     names = [
         ("MIT", "the MIT License"),
         ("ISC", "the ISC License"),
+        ("Zlib", "the zlib License"),
         ("BSD-2-Clause", "the BSD 2-Clause License"),
         ("BSD-3-Clause", "the BSD 3-Clause License"),
         ("Apache-2.0", "the Apache License, Version 2.0"),
+        ("Apache-2.0", "the Apache 2.0 License"),
+        ("MPL-1.1", "the Mozilla Public License 1.1"),
         ("MPL-2.0", "the Mozilla Public License 2.0"),
-        ("CC0-1.0", "CC0 1.0 Universal"),
+        ("GFDL-1.2", "the GNU Free Documentation License, Version 1.2"),
+        ("GFDL-1.3", "the GNU Free Documentation License, Version 1.3"),
+        ("CC0-1.0", "CC0 1.0"),
     ]
     for identifier, (name, version) in _GNU_LICENSES.items():
-        names.append((identifier, f"the {name}, version {version}"))
+        names += [(identifier, f"the {name}, version {version}"), (identifier, f"the {identifier}")]
     commons = product(_COMMONS_TERMS.items(), _COMMONS_VERSIONS.items())
     for (code, terms), (version, reach) in commons:
         identifier = f"CC-{code}-{version}"
@@ -156,18 +202,25 @@ def _names() -> list[tuple[str, str]]:
     return names
 
 
-COMMON_TEMPLATES = (
-    *(Template(identifier, "text", text) for identifier, text in TEXTS.items()),
-    *(Template(identifier, "header", text) for identifier, text in HEADERS.items()),
-    *(
-        Template(identifier, "notice", f"{opening} {name}.")
-        for (identifier, name), opening in product(_names(), _OPENINGS)
-    ),
-    Template("LicenseRef-All-Rights-Reserved", "notice", "All rights reserved."),
-)
+def _common_templates() -> Iterator[Template]:
+    for identifier, text in TEXTS.items():
+        edition = _EDITIONS.get(identifier)
+        yield Template(identifier, "text", text, (edition,) if edition else ())
+    for identifier, text in HEADERS.items():
+        yield Template(identifier, "header", text, _HEADER_MARKS[identifier])
+    for (identifier, name), (lead, link) in product(_names(), _OPENINGS):
+        for called in sorted({name, name.removeprefix("the ").removeprefix("a ")}):
+            yield Template(identifier, "notice", f"{lead} {link} {called}.", (f"{link} {called}",))
+    for identifier in dict(_names()):
+        tag = f"SPDX-License-Identifier: {identifier}"
+        yield Template(identifier, "notice", tag, (tag,))
+    yield Template("LicenseRef-All-Rights-Reserved", "notice", "All rights reserved.")
+
+
+COMMON_TEMPLATES = tuple(_common_templates())
 
 
 def read_templates(folder: str) -> list[Template]:
     """Whole licence texts from the ``<identifier>.txt`` files of a local folder."""
-    files = sorted(Path(folder).glob("*.txt"))
-    return [Template(file.stem, "text", file.read_text("utf-8")) for file in files]
+    found = sorted(Path(folder).glob("*.txt"))
+    return [Template(file.stem, "text", file.read_text("utf-8")) for file in found]

@@ -1,21 +1,21 @@
 """Finding licence texts and notices in documents by the Dice coefficient over word bigrams.
 
 For sets of bigrams A and B the coefficient is 2|A & B| / (|A| + |B|). It can reach t only if
-neither set is more than (2 - t) / t times the size of the other, so templates are kept in order of
-size and a passage is compared only with those within these bounds.
+neither set is more than (2 - t) / t times the size of the other. These size bounds rule out most
+templates for a whole text at once, and limit how far a passage can grow for each of the rest.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from bisect import bisect_right
+from collections import Counter, OrderedDict, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +28,23 @@ from carryover.llm.texts import ArrayFunction, per_text
 
 Bigram = tuple[str, str]
 
-# Spellings that make no difference to a licence, and the form in which they are compared.
-_SPELLINGS = {"licenc": "licens", "&": " and ", "https:": "http:", "acknowledge": "acknowledg"}
-_WORD = re.compile(r"[^\W_]+")
-_SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s)|$)", re.MULTILINE)
+# Spellings that make no difference to a licence, and the form in which they are compared. A line
+# feed stands for the end of a word.
+_SPELLINGS = {
+    "licenc": "licens",
+    "&": "and",
+    "https\n": "http\n",
+    "acknowledge": "acknowledg",
+    "gplv\n": "gpl\n",
+    ".0\n": "\n",
+}
+# A number with its dots is one word, and takes in a "version" or "v" before it.
+_WORD = re.compile(r"(?:\b(?i:v(?:ersion)?)[\s.]*+(?=\d))?([^\W\d_]+|\d+(?:\.\d+)*|&)")
+# A negation at the end of some text, with at most three more words of its clause after it.
+_DENIAL = re.compile(r"(?i)(?:\b(?:not|never|nor|no longer)|n['’]t)(?: +\w+){0,3} +\Z")
+_DENIAL_CHARACTERS = 80
 _MATCHES = "array<struct<license string, kind string, dice double, start int, end int>>"
 _TOLERANCE = 1e-9
-# A passage with more words than this for each distinct bigram only repeats itself.
-_WORDS_PER_BIGRAM = 4
 
 
 class Match(NamedTuple):
@@ -48,102 +57,126 @@ class Match(NamedTuple):
     end: int
 
 
-class _Sentence(NamedTuple):
-    start: int
-    end: int
-    words: list[str]
-    may_bound: bool
+class _Described(NamedTuple):
+    """A template with its bigrams, those of its marks, and the fewest that a match shares."""
+
+    template: Template
+    bigrams: frozenset[Bigram]
+    marks: frozenset[Bigram]
+    least: int
+
+
+class Passage(NamedTuple):
+    """The bigrams from ``first`` to ``last`` of a text, and how like a template they are.
+
+    The ``evidence`` is the number of shared bigrams less those that only one side has.
+    """
+
+    evidence: int
+    dice: float
+    first: int
+    last: int
+    like: _Described
 
 
 def normalised_words(text: str) -> list[str]:
     """A text's words without case, punctuation, comment marks or variant spellings."""
-    text = unicodedata.normalize("NFKC", text).lower()
+    lines = unicodedata.normalize("NFKC", "\n".join([*_WORD.findall(text), ""])).lower()
     for variant, usual in _SPELLINGS.items():
-        text = text.replace(variant, usual)
-    return _WORD.findall(text)
+        lines = lines.replace(variant, usual)
+    return lines.split("\n")[:-1]
+
+
+def bigrams_of(*texts: str) -> frozenset[Bigram]:
+    """The pairs of neighbouring words in any of some texts."""
+    return frozenset(chain.from_iterable(pairwise(normalised_words(text)) for text in texts))
 
 
 class TemplateIndex:
     """Templates in order of size, and for each bigram the templates that have it."""
 
     def __init__(self, templates: Iterable[Template], threshold: float):
-        described = [(set(pairwise(normalised_words(one.text))), one) for one in templates]
-        described = sorted((pair for pair in described if pair[0]), key=lambda pair: len(pair[0]))
-        holders = defaultdict(list)
-        for number, (bigrams, _) in enumerate(described):
-            for bigram in bigrams:
-                holders[bigram].append(number)
-        self._holders = {bigram: np.array(numbers) for bigram, numbers in holders.items()}
-        self._known = frozenset(holders)
-        self._templates = [template for _, template in described]
-        self._sizes = np.array([len(bigrams) for bigrams, _ in described], np.int64)
-        self._threshold = threshold
-        self._least_ratio = threshold / (2 - threshold) - _TOLERANCE
-
-    def within_size_bounds(self, size: int) -> slice:
-        """The templates whose size lets them reach the threshold with this many bigrams."""
-        smallest = bisect_left(self._sizes, size * self._least_ratio)
-        return slice(smallest, bisect_right(self._sizes, size / self._least_ratio))
-
-    def _overlaps(self, bigrams: Iterable[Bigram]) -> np.ndarray:
-        """How many of some bigrams each template has."""
-        overlaps = np.zeros(len(self._sizes), np.int64)
-        for bigram in self._known.intersection(bigrams):
-            overlaps[self._holders[bigram]] += 1
-        return overlaps
-
-    def _sentences(self, text: str) -> Iterator[_Sentence]:
-        """Sentences and lines. One that is mostly foreign to all templates bounds no passage."""
-        found = [(one, normalised_words(one[0])) for one in _SENTENCE.finditer(text)]
-        before: list[str] = []
-        for sentence, words in found:
-            if words:
-                bigrams = set(pairwise(words if len(words) > 1 else before[-1:] + words))
-                known = len(bigrams & self._known)
-                may_bound = known > 0 and known >= len(bigrams) * self._threshold / 2
-                end = sentence.start() + len(sentence[0].rstrip())
-                yield _Sentence(sentence.start(), end, words, may_bound)
-                before = words
-
-    def _passages(self, sentences: Sequence[_Sentence], first: int) -> Iterator[tuple[int, Match]]:
-        """Grow a passage from one sentence; yields its matches, each with its evidence.
-
-        The evidence is the number of shared bigrams less those that only one side has.
+        self._threshold, self._widest_ratio = threshold, (2 - threshold) / threshold + _TOLERANCE
+        described = [
+            _Described(one, own, bigrams_of(*one.marks), math.ceil(len(own) / self._widest_ratio))
+            for one in templates
+            if (own := bigrams_of(one.text))
+        ]
+        self._templates = sorted(described, key=lambda one: len(one.bigrams))
+        self._holders = defaultdict(list)
+        for number, one in enumerate(self._templates):
+            for bigram in one.bigrams:
+                self._holders[bigram].append(number)
+        self._known = frozenset(self._holders)
+
+    def candidates(self, words: Sequence[str]) -> list[_Described]:
+        """The templates, smallest first, that size bounds and marks leave for a text."""
+        known = self._known.intersection(pairwise(words))
+        small_enough = bisect_right(self._templates, len(known), key=lambda one: one.least)
+        holders = chain.from_iterable(self._holders[bigram] for bigram in known)
+        overlaps = Counter(number for number in holders if number < small_enough)
+        found = ((self._templates[number], overlap) for number, overlap in sorted(overlaps.items()))
+        return [one for one, shared in found if shared >= one.least and one.marks <= known]
+
+    def _best_ending_at(
+        self, last: int, latest: OrderedDict[Bigram, int], one: _Described, most_shared: int
+    ) -> Passage | None:
+        """Grow a passage backwards, over each distinct bigram once, until it is too large."""
+        most_foreign = most_shared * self._widest_ratio - len(one.bigrams)
+        best, shared, unmarked = None, 0, len(one.marks)
+        for size, bigram in enumerate(reversed(latest), 1):
+            if bigram in one.bigrams:
+                shared, unmarked = shared + 1, unmarked - (bigram in one.marks)
+                both = size + len(one.bigrams)
+                evidence, dice = 3 * shared - both, 2 * shared / both
+                if not unmarked and dice >= self._threshold:
+                    if best is None or evidence > best.evidence:
+                        best = Passage(evidence, dice, latest[bigram], last, one)
+            elif size - shared > most_foreign:
+                break
+        return best
+
+    def passages(self, words: Sequence[str]) -> Iterator[Passage]:
+        """Per template, the best passage up to each place where a run of its bigrams ends.
+
+        Taking in a template's own bigram never makes a passage worse, so no other end need be
+        tried. Bigrams are kept in the order in which they were last seen, so repeats cost nothing.
         """
-        bigrams: set[Bigram] = set()
-        overlaps, before, length = self._overlaps(()), [], 0
-        for last in range(first, len(sentences)):
-            words = sentences[last].words
-            added = set(pairwise(before[-1:] + words)) - bigrams
-            bigrams |= added
-            before, length = words, length + len(words)
-            candidates = self.within_size_bounds(len(bigrams))
-            if candidates.start == len(self._sizes) or length > _WORDS_PER_BIGRAM * len(bigrams):
-                return
-            overlaps += self._overlaps(added)
-            if sentences[last].may_bound and candidates.start < candidates.stop:
-                both = len(bigrams) + self._sizes[candidates]
-                dice = 2 * overlaps[candidates] / both
-                if dice[best := dice.argmax()] >= self._threshold:
-                    name, kind, _ = self._templates[candidates.start + best]
-                    span = sentences[first].start, sentences[last].end
-                    evidence = 3 * overlaps[candidates][best] - both[best]
-                    yield evidence, Match(name, kind, float(dice[best]), *span)
+        candidates = self.candidates(words)
+        if not candidates:
+            return
+        wanted = frozenset().union(*[one.bigrams for one in candidates])
+        latest: OrderedDict[Bigram, int] = OrderedDict()
+        seen = [0] * len(candidates)
+        for place, (bigram, following) in enumerate(pairwise(chain(pairwise(words), [None]))):
+            is_new = latest.pop(bigram, None) is None
+            latest[bigram] = place
+            if bigram not in wanted:
+                continue
+            for number, one in enumerate(candidates):
+                if bigram in one.bigrams:
+                    seen[number] += is_new
+                    if seen[number] >= one.least and following not in one.bigrams:
+                        if best := self._best_ending_at(place, latest, one, seen[number]):
+                            yield best
 
     def matches(self, text: str) -> list[Match]:
         """The matching passages of a text, strongest first, no two of which overlap."""
-        overlaps = self._overlaps(pairwise(normalised_words(text)))
-        if not (overlaps >= self._sizes * self._least_ratio).any():
+        words = normalised_words(text)
+        found = sorted(self.passages(words), key=lambda one: -one.evidence)
+        if not found:
             return []
-        sentences = list(self._sentences(text))
-        starts = [first for first, sentence in enumerate(sentences) if sentence.may_bound]
-        found = [passage for first in starts for passage in self._passages(sentences, first)]
-        found.sort(key=lambda passage: (-passage[0], passage[1].start - passage[1].end))
-        chosen, taken = [], np.zeros(len(text), bool)
-        for _, match in found:
-            if not taken[match.start : match.end].any():
-                taken[match.start : match.end] = True
-                chosen.append(match)
+        spans = [word.span() for word in _WORD.finditer(text)]
+        chosen, taken = [], bytearray(len(words))
+        for _, dice, first, last, (template, bigrams, *_) in found:
+            if taken.find(1, first, last + 2) >= 0:
+                continue
+            while first and not taken[first - 1] and (words[first - 1], words[first]) in bigrams:
+                first -= 1
+            taken[first : last + 2] = [1] * (last + 2 - first)
+            start, end = spans[first][0], spans[last + 1][1]
+            if not _DENIAL.search(text, max(0, start - _DENIAL_CHARACTERS), start):
+                chosen.append(Match(template.license, template.kind, dice, start, end))
         return chosen
 
 
@@ -155,22 +188,24 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the passages of each whole text whose Dice coefficient with a template is high enough.
 
-    A passage is any run of sentences or lines, so a licence is found whether it is the whole text,
-    a wrapped comment or one line in a long article. Each is given its most similar template; ties
-    go to the smaller and then the earlier one. Of overlapping passages, the one with most evidence
-    wins, so a header is not reported as the notice that opens it. There is no shuffle.
+    A passage is any run of words, so a licence is found whether it is the whole text, a wrapped
+    comment or half a sentence in a long article. It must have the template's marks, such as name
+    and version. Of overlapping passages, the one with most evidence wins, so a licence is not
+    reported as the header that it quotes; ties go to the earlier passage and then to the smaller
+    template. A passage right after a negation is not reported. There is no shuffle.
 
     Every row and column is returned, with ``matches`` (strongest first; see :class:`Match`), the
     sorted distinct ``licenses``, and the strongest match's ``license`` and ``dice``. These replace
     any columns of the same names. A text that is null, empty or like no template has empty lists
-    and a null licence. Repeated rows are scanned like any other.
+    and a null licence. Texts may have any length, repeated rows are scanned like any other, and an
+    empty table gives an empty one.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    index = TemplateIndex(templates, threshold)
-    arrow_type = to_arrow_type(DataType.fromDDL(_MATCHES))
+    templates, arrow_type = list(templates), to_arrow_type(DataType.fromDDL(_MATCHES))
 
     def start_task() -> ArrayFunction:
+        index = TemplateIndex(templates, threshold)
         return lambda texts: pa.array(map(index.matches, texts.to_pylist()), arrow_type)
 
     matches = per_text(start_task, _MATCHES)(column(text))

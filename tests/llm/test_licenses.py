@@ -2,12 +2,18 @@
 
 import random
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
-from carryover.llm.license_templates import COMMON_TEMPLATES, HEADERS, TEXTS, read_templates
-from carryover.llm.licenses import TemplateIndex, normalised_words, scan_licenses
+from carryover.llm.license_templates import (
+    COMMON_TEMPLATES,
+    HEADERS,
+    TEXTS,
+    Template,
+    read_templates,
+)
+from carryover.llm.licenses import TemplateIndex, bigrams_of, normalised_words, scan_licenses
 from carryover.llm.queries import document_licenses
 from tests.comparison import rows
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose, sample_texts
@@ -16,10 +22,29 @@ INDEX = TemplateIndex(COMMON_TEMPLATES, 0.8)
 
 
 def dice(left, right):
-    a, b = (set(pairwise(normalised_words(text))) for text in (left, right))
+    a, b = bigrams_of(left), bigrams_of(right)
     return 2 * len(a & b) / (len(a) + len(b))
 
 
+def best_of_all_passages(words, templates, threshold=0.8):
+    """Per template that any run of words matches, the most evidence of such a run."""
+    described = [(one, bigrams_of(one.text), bigrams_of(*one.marks)) for one in templates]
+    best = {}
+    for start, stop in combinations(range(len(words) + 1), 2):
+        passage = set(pairwise(words[start:stop]))
+        for template, own, marks in described:
+            shared = len(passage & own)
+            if marks <= passage and 2 * shared / (len(passage) + len(own)) >= threshold:
+                evidence = shared - len(passage ^ own)
+                best[template] = max(evidence, best.get(template, evidence))
+    return best
+
+
+def best_found(index, words):
+    weakest_first = sorted(index.passages(words), key=lambda one: one.evidence)
+    return {one.like.template: one.evidence for one in weakest_first}
+
+
 def test_every_template_is_found_as_itself():
     for template in COMMON_TEMPLATES:
         assert [match[:3] for match in INDEX.matches(template.text)] == [(*template[:2], 1.0)]
@@ -27,14 +52,33 @@ def test_every_template_is_found_as_itself():
 
 def test_size_bounds_prune_no_template_that_brute_force_accepts():
     chance = random.Random(8)
-    for template in chance.sample(COMMON_TEMPLATES[12:], 30) + list(COMMON_TEMPLATES[:12]):
+    short = [one for one in COMMON_TEMPLATES if len(one.text) < 600]
+    for template in chance.sample(short, 40) + short[:3]:
         loss = chance.random() * 0.25
-        text = " ".join(w for w in normalised_words(template.text) if chance.random() > loss)
-        best = max(dice(text, other.text) for other in COMMON_TEMPLATES)
-        found = [match.dice for match in INDEX.matches(text)]
-        assert found == [pytest.approx(best)] * (best >= 0.8)
-    candidates = INDEX.within_size_bounds(150)
-    assert 0 < candidates.stop - candidates.start < 10
+        words = [word for word in normalised_words(template.text) if chance.random() > loss]
+        assert best_found(INDEX, words) == best_of_all_passages(words, COMMON_TEMPLATES)
+    assert len(INDEX.candidates(normalised_words(TEXTS["MIT"]))) == 1
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_passages_among_repeats_equal_brute_force(threshold):
+    chance = random.Random(10)
+    texts = [" ".join(chance.choices("abcde", k=size)) for size in (3, 4, 6, 9, 14)]
+    templates = [Template(text, "text", text, (text[:3],) * (len(text) > 8)) for text in texts]
+    index = TemplateIndex(templates, threshold)
+    for _ in range(60):
+        words = " ".join(chance.choices([*texts, *"abcdexyz"], k=12)).split()
+        assert best_found(index, words) == best_of_all_passages(words, templates, threshold)
+
+
+def test_long_licences_are_found_shortened_and_reworded_but_not_as_another_version():
+    chance = random.Random(11)
+    for name, text in TEXTS.items():
+        words = text.partition("END OF TERMS AND CONDITIONS")[0].split()
+        worn = [word if n < 20 or chance.random() > 0.01 else "x" for n, word in enumerate(words)]
+        assert [match[:2] for match in INDEX.matches(" ".join(worn))] == [(name, "text")]
+    unknown = TEXTS["MPL-2.0"].replace("2.0", "2.5")
+    assert INDEX.matches(unknown) == []
 
 
 def test_wrapped_and_commented_licences_are_found_with_their_spans():
@@ -44,7 +88,7 @@ def test_wrapped_and_commented_licences_are_found_with_their_spans():
     text = f"{filler}\n * Copyright 2020 A. Nobody\n{comment}\n{HEADERS['Apache-2.0']}\n{filler}"
     bsd, apache = INDEX.matches(text)
     assert (bsd.license, apache.license, apache.kind) == ("BSD-3-Clause", "Apache-2.0", "header")
-    assert text[apache.start : apache.end] == HEADERS["Apache-2.0"].strip()
+    assert text[apache.start : apache.end] == HEADERS["Apache-2.0"].strip("\n.")
     assert bsd.dice == pytest.approx(dice(text[bsd.start : bsd.end], TEXTS["BSD-3-Clause"]))
 
 
@@ -56,8 +100,17 @@ def test_wrapped_and_commented_licences_are_found_with_their_spans():
         ("She studied at MIT and holds a driving license under the rules.", []),
         (TEXTS["MIT"][:400], []),
         ("All rights reserved.\n" * 2000, ["LicenseRef-All-Rights-Reserved"] * 2000),
+        ("Released under the MIT License, " * 5, ["MIT"] * 5),
+        ("Released under the MIT " * 50_000 + "License", ["MIT"]),
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("This work is not licensed under the MIT License.", []),
+        ("It isn't available under the MIT License but under the GPLv3.", ["GPL-3.0"]),
+        ("Do not remove. Licensed under the Apache License v2", ["Apache-2.0"]),
+        ("// SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1"]),
+        ("Licensed under the GNU General Public License, version 2.5.", []),
+        ("Licensed under the Apache License, Version 1.1.", []),
     ],
-    ids=["inline", "version", "mention", "fragment", "repeats"],
+    ids=lambda value: str(value)[:30],
 )
 def test_notices_and_near_misses(text, expected):
     assert [match.license for match in INDEX.matches(text)] == expected
