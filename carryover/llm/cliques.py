@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.llm.vectors import Vectors, sample_vectors, scaled
+from carryover.llm.vectors import Vectors, directions, sample_vectors, scaled
 
 NO_CLIQUE = -1
 _FEWEST_SAMPLED_MEMBERS = 4
@@ -21,17 +21,13 @@ _FEWEST_SAMPLED_MEMBERS = 4
 _MARGIN = 1e-9
 
 
-def _directions(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _centres(directions: np.ndarray, threshold: float) -> list[np.ndarray]:
+def _centres(units: np.ndarray, threshold: float) -> list[np.ndarray]:
     """The means of the largest neighbourhoods among some directions, no two of which overlap."""
-    is_near, centres = directions @ directions.T >= threshold, []
+    is_near, centres = units @ units.T >= threshold, []
     sizes = is_near.sum(1)
     while sizes.max() >= _FEWEST_SAMPLED_MEMBERS:
         members = np.flatnonzero(is_near[sizes.argmax()])
-        centres.append(directions[members].mean(0))
+        centres.append(units[members].mean(0))
         sizes -= is_near[:, members].sum(1)
         is_near[:, members] = False
     return centres
@@ -40,15 +36,15 @@ def _centres(directions: np.ndarray, threshold: float) -> list[np.ndarray]:
 def clique_of(vectors: Vectors, threshold: float, sample_rows: int, seed: int) -> Column:
     """The number of the one clique to which a row's ``vector`` belongs, or :data:`NO_CLIQUE`."""
     sample = sample_vectors(vectors.rows, sample_rows, seed)["vector"]
-    found = _centres(_directions(scaled(sample)), threshold) if len(sample) else []
+    found = _centres(directions(scaled(sample)), threshold) if len(sample) else []
     if not found:
         return F.lit(NO_CLIQUE)
-    centres = _directions(np.array(found))
+    centres = directions(np.array(found))
     half_angle_cosine = math.sqrt((1 + threshold) / 2) + _MARGIN
 
     @F.arrow_udf("int")
     def nearest_centre(batch: pa.Array) -> pa.Array:
-        cosines = _directions(scaled(batch)) @ centres.T
+        cosines = directions(scaled(batch)) @ centres.T
         is_member = cosines.max(1) >= half_angle_cosine
         return pa.array(np.where(is_member, cosines.argmax(1), NO_CLIQUE), pa.int32())
 

@@ -5,18 +5,14 @@ first few. Vectors that meet in a list and share enough pivots are candidates, a
 linked if its exact cosine says so. See Tellez, Chavez and Navarro, "Succinct Nearest Neighbor
 Search" (2011).
 
-Pivots are seeded Gaussian points, and the nearest is the one with the greatest inner product. Two
-vectors' scores are then correlated by exactly their cosine, so the chance of finding a pair is the
-same in any dimension and for any data. Pivots drawn from the data would crowd into a large group of
-near copies and tear it apart. The tight core of such a group is a clique: its members are indexed
-like all others and meet every outsider in their lists, but the links among them are only counted.
+The tight core of a large group of near copies is a clique: its members are indexed like all others
+and meet every outsider in their lists, but the links among them are only counted.
 """
 
 from __future__ import annotations
 
-import math
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
@@ -28,87 +24,34 @@ from carryover.llm.arrays import matrix, matrix_rows
 from carryover.llm.cliques import NO_CLIQUE, clique_links, clique_of
 from carryover.llm.components import connected_components, merge_roots
 from carryover.llm.frames import column
+from carryover.llm.pivots import PivotOptions, Pivots, fit_centre, shared_pivots
 from carryover.llm.slicing import each_slice, slice_of
-from carryover.llm.vectors import scaled, usable_vectors
+from carryover.llm.vectors import Vectors, sample_vectors, scaled, usable_vectors
+from carryover.operators.conform import union_all
 from carryover.runtime import tune
 from carryover.scratch import materialize
 
-_NUMBERS_AT_ONCE = 1 << 21
-_MOST_PIVOT_NUMBERS = 1 << 25
-_MOST_SLICE_NUMBERS = 1 << 22
-_FEWEST_PIVOTS = _FEWEST_SLICE_ROWS = 256
-_LEFT_AT_ONCE, _RIGHT_AT_ONCE = 256, 2048
-
-
-@dataclass(frozen=True)
-class PivotOptions:
-    """How vectors are described and retrieved. The defaults suit cosines of 0.95 and more.
-
-    Attributes:
-        pivots: Number of pivots. By default it grows with the root of the number of vectors, which
-            balances describing them against comparing them, until the pivots take 256 MB.
-        described: Nearest pivots that describe a vector.
-        indexed: Nearest pivots in whose lists it is filed, each at the cost of a shuffled copy.
-        min_shared: Describing pivots that two vectors must share to be candidates.
-        slice_rows: A longer list is split into slices, which meet each other in separate tasks. By
-            default that is a list thrice as long as the average, or one of over 32 MB of vectors.
-        crowd_sample: The most vectors that are sampled to find the centres of large groups of near
-            copies. A group that the sample misses is compared pair by pair.
-        seed: Decides the pivots and the sample.
-    """
-
-    pivots: int | None = None
-    described: int = 24
-    indexed: int = 8
-    min_shared: int = 6
-    slice_rows: int | None = None
-    crowd_sample: int = 2048
-    seed: int = 0
-
-    def __post_init__(self):
-        if not (1 <= self.indexed <= self.described and self.min_shared <= self.described):
-            raise ValueError("indexed and min_shared cannot exceed described")
-
-    def pivots_for(self, count: int, dimension: int) -> int:
-        """The number of pivots for this many vectors."""
-        balanced = min(self.indexed * math.isqrt(count), _MOST_PIVOT_NUMBERS // max(dimension, 1))
-        return max(self.pivots or max(balanced, _FEWEST_PIVOTS), self.described)
-
-    def slice_rows_for(self, count: int, dimension: int) -> int:
-        """The rows of a slice for this many vectors."""
-        average = count * self.indexed // self.pivots_for(count, dimension)
-        affordable = min(3 * average, _MOST_SLICE_NUMBERS // max(dimension, self.described))
-        return self.slice_rows or max(affordable, _FEWEST_SLICE_ROWS)
-
+log = logging.getLogger(__name__)
 
 DEFAULT_PIVOTS = PivotOptions()
 
+_LEFT_AT_ONCE, _RIGHT_AT_ONCE = 256, 2048
+
 
-def _nearest_pivots(vector: str, pivots: int, dimension: int, options: PivotOptions) -> Column:
-    """The numbers of a vector's describing pivots, nearest first."""
+def _nearest_pivots(vectors: Vectors, threshold: float, options: PivotOptions) -> Column:
+    """The numbers of the pivots that describe a row's ``vector``, nearest first."""
+    sizes = options.pivots_for(vectors.count, vectors.dimension), vectors.dimension
+    sample = scaled(sample_vectors(vectors.rows, options.centre_sample, options.seed)["vector"])
+    centre, recall, needless = fit_centre(sample, Pivots(*sizes, options), threshold, options)
+    log.info("the lists find %.3f of the sampled links, among %.4f of all pairs", recall, needless)
 
     @F.arrow_udf("array<int>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        points = np.random.default_rng(options.seed).standard_normal((dimension, pivots))
-        step = max(1, _NUMBERS_AT_ONCE // pivots)
-        for vectors in batches:
-            for start in range(0, len(vectors), step):
-                farness = -scaled(vectors.slice(start, step)) @ points
-                nearest = np.argpartition(farness, options.described - 1)[:, : options.described]
-                order = np.argsort(np.take_along_axis(farness, nearest, 1))
-                yield matrix_rows(np.take_along_axis(nearest, order, 1).astype(np.int32))
-
-    return describe(vector)
+        pivots = Pivots(*sizes, options)
+        for batch in batches:
+            yield matrix_rows(pivots.describe(scaled(batch), centre))
 
-
-def shared_pivots(left: np.ndarray, right: np.ndarray, below: float = np.inf) -> np.ndarray:
-    """For each left and each right description, how many pivots under ``below`` they share."""
-    pivots, list_of = np.unique(left, return_inverse=True)
-    place = np.searchsorted(pivots, right).clip(max=len(pivots) - 1)
-    is_listed = (pivots[place] == right) & (right < below)
-    inverted_lists = np.zeros((len(pivots), len(right)), np.uint8)
-    inverted_lists[place[is_listed], np.nonzero(is_listed)[0]] = 1
-    return inverted_lists[list_of.T].sum(0, dtype=np.uint16)
+    return describe("vector")
 
 
 def _blocks(is_member: np.ndarray, size: int) -> list[np.ndarray]:
@@ -207,6 +150,23 @@ def _link_summaries(
     return verified.unionByName(clique_links(described))
 
 
+def _outcomes(vectors: Vectors, threshold: float, options: PivotOptions) -> DataFrame:
+    """For vectors of one dimension, each ``id`` with its ``links`` and the ``root`` it reaches."""
+    classes = vectors.rows.groupBy("vector").agg(F.expr("min(id) node"), F.expr("count(*) copies"))
+    description = _nearest_pivots(vectors, threshold, options)
+    clique = clique_of(vectors, threshold, options.crowd_sample, options.seed)
+    classes = classes.withColumns({"pivots": description, "clique": clique})
+    classes = materialize(classes, "permutations")
+    slice_rows = options.slice_rows_for(vectors.count, vectors.dimension)
+    summaries = materialize(_link_summaries(classes, slice_rows, threshold, options), "links")
+    outcomes = (
+        classes.join(summaries.groupBy("node").agg(F.expr("sum(links) links")), "node", "left")
+        .join(connected_components(summaries.select("node", "other")), "node", "left")
+        .selectExpr("vector", "coalesce(links, 0) + copies - 1 links", "coalesce(root, node) root")
+    )
+    return vectors.rows.join(outcomes, "vector").drop("vector")
+
+
 def near_duplicate_vectors(
     rows: DataFrame,
     threshold: float = 0.95,
@@ -222,27 +182,18 @@ def near_duplicate_vectors(
 
     A vector that :func:`usable_vectors` rejects, such as a null, zero or non-finite one, links with
     nothing and is kept. Rows that repeat a key are one vector, and rows without a key are left out.
-    An empty table gives an empty one. Other columns are ignored.
+    Each dimension has its own index, so a vector links only with those that are as long as it. An
+    empty table gives an empty one. Other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     tune(rows.sparkSession)
-    usable = usable_vectors(rows, key, vector)
-    pivots = options.pivots_for(usable.count, usable.dimension)
-    classes = usable.rows.groupBy("vector").agg(F.expr("min(id) node"), F.expr("count(*) copies"))
-    description = _nearest_pivots("vector", pivots, usable.dimension, options)
-    clique = clique_of(usable, threshold, options.crowd_sample, options.seed)
-    classes = classes.withColumns({"pivots": description, "clique": clique})
-    classes = materialize(classes, "permutations")
-    slice_rows = options.slice_rows_for(usable.count, usable.dimension)
-    summaries = materialize(_link_summaries(classes, slice_rows, threshold, options), "links")
-    outcomes = (
-        classes.join(summaries.groupBy("node").agg(F.expr("sum(links) links")), "node", "left")
-        .join(connected_components(summaries.select("node", "other")), "node", "left")
-        .selectExpr("vector", "coalesce(links, 0) + copies - 1 links", "coalesce(root, node) root")
-    )
     keys = rows.select(column(key).alias("id")).dropna().distinct()
-    return keys.join(usable.rows.join(outcomes, "vector"), "id", "left").select(
+    outcomes = [keys.selectExpr("id", "0L AS links", "id AS root").limit(0)]
+    for alike in usable_vectors(rows, key, vector).values():
+        if alike.count > 1:
+            outcomes.append(_outcomes(alike, threshold, options))
+    return keys.join(union_all(outcomes), "id", "left").select(
         F.col("id").alias(key),
         F.expr("coalesce(links, 0) AS n_links"),
         F.expr("coalesce(root, id) AS component_id"),

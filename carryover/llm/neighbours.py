@@ -7,6 +7,7 @@ are merged and ranked by exact distance, and only the best few leave the task.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -20,11 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carryover.llm.arrays import matrix, matrix_rows, nested, owners, ranges, unnested
+from carryover.llm.frames import column
 from carryover.llm.slicing import crowded_keys, each_slice, slice_of, with_slice_counts
 from carryover.llm.stable_hashing import HashTables, fit_tables, single_bucket
 from carryover.llm.vectors import Vectors, sample_vectors, usable_vectors
+from carryover.operators.conform import union_all
 from carryover.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _QUERIES_AT_ONCE = 256
 _BACKGROUND_PER_QUERY = 8
 _TILE = ("cell", "vector_slice", "query_slice")
@@ -35,7 +40,8 @@ class IndexOptions:
     """How the hash tables are sized and fitted.
 
     Attributes:
-        tables: Hash tables, each of which costs one shuffled copy of the vectors.
+        tables: Hash tables, each of which costs one shuffled copy of the vectors. There are more
+            only if so many cannot reach the recall.
         probes: Buckets that a query visits per table.
         recall: The share of true neighbours that the fitted tables must find for the sample.
         sample_queries: The most queries whose true neighbours are sought, in one scan, to fit the
@@ -175,7 +181,7 @@ def _fit(
     vectors, query_of = matrix(truth["vector"]), pc.index_in(truth["query_id"], sample["id"])
     background_rows = _BACKGROUND_PER_QUERY * options.sample_queries
     background = sample_vectors(corpus.rows, background_rows, ~options.seed)
-    return fit_tables(
+    fit = fit_tables(
         queries=matrix(sample["vector"]),
         neighbours=[vectors[query_of.to_numpy() == query] for query in range(len(sample))],
         background=matrix(background["vector"]),
@@ -184,6 +190,28 @@ def _fit(
         probes=options.probes,
         seed=options.seed,
     )
+    log.info(
+        "%d tables find %.3f of the sample's neighbours, among %.3f of all vectors per query",
+        fit.tables.tables,
+        fit.recall,
+        fit.candidate_share,
+    )
+    return fit.tables
+
+
+def _neighbours(
+    corpus: Vectors, queries: DataFrame, ranking: _Ranking, options: IndexOptions
+) -> DataFrame:
+    """Search vectors of one dimension."""
+    tables = _fit(corpus, queries, ranking, options)
+    found = materialize(_search(corpus, queries, tables, ranking, options.cell_numbers), "found")
+    satisfied = found.where(F.col("rank") == ranking.k).select("query_id")
+    short = queries.join(satisfied.toDF("id"), "id", "left_anti")
+    if not (count := short.count()):
+        return found
+    log.warning("%d queries met too few candidates, and are compared with all vectors", count)
+    rest = _search(corpus, short, single_bucket(corpus.dimension), ranking, options.cell_numbers)
+    return found.join(satisfied, "query_id", "left_semi").unionByName(rest)
 
 
 def nearest_neighbours(
@@ -200,30 +228,22 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` (from 1), ``neighbour_id`` and the exact ``distance``; ties go to
     the smaller id. With ``skip_own``, the row with a query's own key is no candidate for it. A
     query whose probes find fewer than ``k`` rows is compared with all rows, in blocks, so it has
-    fewer than ``k`` neighbours only if there are no more.
+    fewer than ``k`` neighbours only if there are no more. The number of such queries is logged, and
+    so is the recall of the fitted tables.
 
     On either side, only the rows that :func:`usable_vectors` keeps take part: not those with a null
-    key, with a null, zero or non-finite vector, or of another dimension. Repeated keys count once.
-    If a side is empty, so is the result. Other columns are ignored.
+    key, or with a null, zero or non-finite vector. Repeated keys count once. Each dimension has its
+    own index, so a query meets the vectors that are as long as it. If a side is empty, so is the
+    result. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    corpus = usable_vectors(rows, key, vector)
-    asked = usable_vectors(queries, key, vector, corpus.dimension)
-    schema = StructType(
-        [
-            *asked.rows.selectExpr("id AS query_id").schema,
-            *corpus.rows.selectExpr("id AS neighbour_id", "double(NULL) AS distance").schema,
-        ]
-    )
+    corpus, asked = usable_vectors(rows, key, vector), usable_vectors(queries, key, vector)
+    neighbours = rows.select(column(key).alias("neighbour_id"), F.expr("double(NULL) AS distance"))
+    schema = StructType([*queries.select(column(key).alias("query_id")).schema, *neighbours.schema])
     ranking = _Ranking(k, skip_own, schema)
-    if not asked.count:
-        return ranking.across_tasks(rows.sparkSession.createDataFrame([], schema))
-    tables = _fit(corpus, asked.rows, ranking, options)
-    found = materialize(_search(corpus, asked.rows, tables, ranking, options.cell_numbers), "found")
-    satisfied = found.where(F.col("rank") == k).select("query_id")
-    short = asked.rows.join(satisfied.toDF("id"), "id", "left_anti")
-    if short.isEmpty():
-        return found
-    rest = _search(corpus, short, single_bucket(corpus.dimension), ranking, options.cell_numbers)
-    return found.join(satisfied, "query_id", "left_semi").unionByName(rest)
+    found = [
+        _neighbours(corpus[dimension], asked[dimension].rows, ranking, options)
+        for dimension in asked.keys() & corpus.keys()
+    ]
+    return union_all(found or [ranking.across_tasks(rows.sparkSession.createDataFrame([], schema))])

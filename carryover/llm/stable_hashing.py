@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import heapq
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 
 MAX_HASHES = 24
+MAX_TABLES = 64
 # The slot widths that fitting tries, as multiples of the distance to a far-off true neighbour.
 _WIDTHS = (2.0, 3.0, 4.5)
 _LARGEST_SLOT = 2.0**62
@@ -88,6 +90,14 @@ def single_bucket(dimension: int) -> HashTables:
     return HashTables(dimension, tables=1, hashes=0, width=1.0, probes=1, seed=0)
 
 
+class Fit(NamedTuple):
+    """Tables, with the shares of true neighbours and of all vectors that a sampled query meets."""
+
+    tables: HashTables
+    recall: float
+    candidate_share: float
+
+
 def fit_tables(
     queries: np.ndarray,
     neighbours: list[np.ndarray],
@@ -96,16 +106,17 @@ def fit_tables(
     tables: int,
     probes: int,
     seed: int,
-) -> HashTables:
+) -> Fit:
     """The tables with fewest candidates among those that find enough of the true neighbours.
 
     ``neighbours`` holds those of each query. Candidates are counted among the ``background``
-    vectors. If no tables reach the ``recall``, the answer is a single bucket.
+    vectors. If so many tables cannot reach the ``recall``, their number is doubled until they do;
+    beyond :data:`MAX_TABLES`, the fit is refused.
     """
     dimension = queries.shape[1]
     distances = [np.linalg.norm(near - query, axis=1) for query, near in zip(queries, neighbours)]
     reach = np.quantile(np.concatenate(distances), recall) or background.std() or 1.0
-    best, fewest = single_bucket(dimension), np.inf
+    best, fewest, best_recall = None, np.inf, 0.0
     too_narrow: set[float] = set()
     for hashes, width in product(range(2, MAX_HASHES + 1, 2), _WIDTHS):
         if width in too_narrow:
@@ -113,11 +124,17 @@ def fit_tables(
         trial = HashTables(dimension, tables, hashes, width * reach, probes, seed)
         visited = trial.probes(queries)
         found = [np.isin(trial.buckets(near), own).any(1) for own, near in zip(visited, neighbours)]
-        if np.concatenate(found).mean() < recall:
+        if (reached := np.concatenate(found).mean()) < recall:
             too_narrow.add(width)
             continue
         visits, filled = np.sort(visited, None), trial.buckets(background)
         candidates = (visits.searchsorted(filled, "right") - visits.searchsorted(filled)).sum()
         if candidates <= fewest:
-            best, fewest = trial, candidates
-    return best
+            best, fewest, best_recall = trial, candidates, reached
+    if best:
+        filled = best.buckets(background)
+        met = [np.isin(filled, own).any(1) for own in best.probes(queries)]
+        return Fit(best, best_recall, np.mean(met))
+    if 2 * tables > MAX_TABLES:
+        raise ValueError(f"{tables} tables do not reach a recall of {recall}; allow more probes")
+    return fit_tables(queries, neighbours, background, recall, 2 * tables, probes, seed)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carryover.llm.arrays import matrix
 from carryover.llm.frames import column
+from carryover.runtime import collect_bookkeeping
 from carryover.scratch import materialize
 
 # Spark orders NaN above infinity, so one comparison rules out both.
@@ -29,21 +30,19 @@ class Vectors:
     dimension: int
 
 
-def usable_vectors(rows: DataFrame, key: str, vector: str, dimension: int | None = None) -> Vectors:
-    """The rows that have a key and a non-zero vector of finite numbers, one per key.
+def usable_vectors(rows: DataFrame, key: str, vector: str) -> dict[int, Vectors]:
+    """By dimension, the rows that have a key and a non-zero vector of finite numbers, one per key.
 
-    Vectors must have the given ``dimension``, by default the most common one. Where rows repeat a
-    key, the least of their vectors stands for it.
+    Where rows repeat a key, the least of their vectors stands for it.
     """
     named = rows.select(column(key).alias("id"), column(vector).alias("vector"))
     distinct = named.where(_IS_USABLE).groupBy("id").agg(F.min("vector").alias("vector"))
     stored = materialize(distinct.withColumn("dimension", F.size("vector")), "vectors")
-    if dimension is not None:
-        stored = stored.where(F.col("dimension") == dimension)
-    commonest = stored.groupBy("dimension").count().orderBy(F.desc("count"), "dimension").first()
-    dimension, count = commonest or (0, 0)
-    alike = stored.where(F.col("dimension") == dimension).drop("dimension")
-    return Vectors(alike, count, dimension)
+    counts = collect_bookkeeping(stored.groupBy("dimension").count(), "lengths of vectors")
+    return {
+        size: Vectors(stored.where(F.col("dimension") == size).drop("dimension"), count, size)
+        for size, count in sorted(counts)
+    }
 
 
 def sample_vectors(rows: DataFrame, size: int, seed: int) -> pa.Table:
@@ -55,3 +54,8 @@ def scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors scaled by powers of two, which changes no cosine and keeps squares in range."""
     values = matrix(vectors)
     return np.ldexp(values, -np.frexp(np.abs(values).max(1, keepdims=True))[1])
+
+
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """Vectors at unit length."""
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from carryover.llm.cliques import NO_CLIQUE, clique_of
-from carryover.llm.embedding_dedup import PivotOptions, list_tiles, near_duplicate_vectors
+from carryover.llm.embedding_dedup import list_tiles, near_duplicate_vectors
+from carryover.llm.pivots import PivotOptions
 from carryover.llm.vectors import usable_vectors
 from tests.comparison import rows
 from tests.llm.corpus import smallest_reachable, vector_frame
@@ -26,7 +27,7 @@ def crowds():
 
 def test_all_pairs_of_a_clique_are_linked(spark, crowds):
     vectors, linked = crowds
-    usable = usable_vectors(vector_frame(spark, vectors), "vec_id", "embedding")
+    usable = usable_vectors(vector_frame(spark, vectors), "vec_id", "embedding")[32]
     assigned = usable.rows.select("id", clique_of(usable, 0.95, 200, 0).alias("clique"))
     cliques = np.array(rows(assigned))[:, 1]
     assert 100 < (cliques != NO_CLIQUE).sum() < 320

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from carryover.llm.embedding_dedup import PivotOptions, near_duplicate_vectors, shared_pivots
+from carryover.llm.embedding_dedup import near_duplicate_vectors
+from carryover.llm.pivots import PivotOptions, Pivots, fit_centre, shared_pivots
 from carryover.llm.queries import embedding_duplicates
 from tests.comparison import rows
 from tests.llm.corpus import ODD_VECTORS, VECTORS, frame, smallest_reachable, vector_frame
@@ -55,6 +56,39 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark, dimension):
     assert found.sum() >= 0.98 * expected.sum()
 
 
+def leaning(count, mean_cosine, random):
+    """Vectors that share a direction, and for each a partner at 0.951 that shares it as much."""
+    own = unit(random.standard_normal((count, 63)))
+    near = turned(own, (0.951 - mean_cosine) / (1 - mean_cosine), random)
+    common = np.full((count, 1), np.sqrt(mean_cosine))
+    return [np.hstack([common, np.sqrt(1 - mean_cosine) * rest]) for rest in (own, near)]
+
+
+@pytest.mark.parametrize("mean_cosine, most_candidates", [(0, 0.002), (0.7, 0.05), (0.9, 1)])
+def test_a_shared_direction_is_set_aside_as_far_as_recall_allows(mean_cosine, most_candidates):
+    vectors, partners = leaning(1500, mean_cosine, np.random.default_rng(5))
+    options = PivotOptions()
+    pivots = Pivots(options.pivots_for(50_000, 64), 64, options)
+    centre = fit_centre(vectors[:500], pivots, 0.95, options).point
+    own, near = (pivots.describe(side[500:], centre) for side in (vectors, partners))
+    is_candidate = shared_pivots(own, near) >= options.min_shared
+    is_candidate &= shared_pivots(own[:, : options.indexed], near[:, : options.indexed]) > 0
+    assert is_candidate.diagonal().mean() > 0.92
+    assert is_candidate.mean() < most_candidates
+
+
+def test_links_among_vectors_that_share_a_direction(spark):
+    vectors = np.concatenate(leaning(600, 0.7, np.random.default_rng(6)))
+    links = np.array(rows(near_duplicate_vectors(vector_frame(spark, vectors))))[:, 1]
+    assert links.max() == 1 and links.mean() > 0.92
+
+
+def test_each_length_of_vector_has_its_links(spark):
+    vectors = [[1.0, 0.0], [2.0, 0.0], [0.0, 1.0], [1.0, 1.0, 1.0], [2.0, 2.0, 2.1], [7.0], [1.0]]
+    found = near_duplicate_vectors(frame(spark, enumerate(vectors), VECTORS))
+    assert [row[2] for row in rows(found)] == [0, 0, 2, 3, 3, 5, 5]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     sound = [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [3e38, -0.0]), (12, [1e-44, 0.0])]
     vectors = [*enumerate(ODD_VECTORS), *sound, (13, [-1.0, 0.0]), (None, [1.0, 0.0])]

@@ -4,6 +4,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from carryover.llm.neighbours import IndexOptions, nearest_neighbours
 from carryover.llm.queries import embedding_neighbours
@@ -55,10 +56,21 @@ def test_earlier_probes_succeed_more_often():
 def test_fitted_tables_read_little_of_clustered_data():
     vectors = clustered(4000)
     neighbours = [vectors[true_neighbours(vectors, query)] for query in range(40)]
-    tables = fit_tables(vectors[:40], neighbours, vectors[:500], 0.97, 8, 64, 0)
+    tables, recall, share = fit_tables(vectors[:40], neighbours, vectors[:500], 0.97, 8, 64, 0)
     buckets = tables.buckets(vectors)
     read = [np.isin(buckets, own).any(1).mean() for own in tables.probes(vectors[40:80])]
     assert np.mean(read) < 0.05
+    assert recall >= 0.97 and share == pytest.approx(np.mean(read), abs=0.01)
+
+
+def test_too_few_tables_are_doubled_and_a_hopeless_recall_is_refused(monkeypatch):
+    vectors = clustered(800)
+    sample = vectors[:20], [vectors[true_neighbours(vectors, n)] for n in range(20)], vectors[:200]
+    fit = fit_tables(*sample, recall=0.99, tables=1, probes=1, seed=0)
+    assert fit.tables.tables > 1 and fit.recall >= 0.99 and fit.candidate_share < 1
+    monkeypatch.setattr("carryover.llm.stable_hashing.MAX_TABLES", 1)
+    with pytest.raises(ValueError, match="do not reach"):
+        fit_tables(*sample, recall=0.99, tables=1, probes=1, seed=0)
 
 
 def test_the_job_reaches_its_recall_on_vectors_without_structure(spark, data_root):
@@ -89,6 +101,13 @@ def test_few_odd_rows_are_searched_whole(spark):
     ]
 
 
+def test_each_length_of_vector_is_searched(spark):
+    vectors = [[1.0, 0.0], [2.0, 0.0], [5.0, 0.0], [1.0, 1.0, 1.0], [1.0, 1.0, 3.0], [7.0]]
+    table = frame(spark, enumerate(vectors), VECTORS)
+    found = nearest_neighbours(table, table.where("vec_id > 1"), k=1)
+    assert rows(found) == [(2, 1, 1, 3.0), (3, 1, 4, 2.0), (4, 1, 3, 2.0)]
+
+
 def test_a_lone_row_is_a_neighbour_only_of_other_queries(spark):
     table = frame(spark, [(1, [1.0])], VECTORS)
     assert nearest_neighbours(table, table).isEmpty()
