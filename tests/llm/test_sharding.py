@@ -1,10 +1,13 @@
 """Shuffling a table into shards."""
 
+import random
+import struct
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import functions as F
 
 from carryover.llm.queries import sharded_documents
@@ -20,6 +23,34 @@ def assert_even_and_gapless(places, shards):
     assert sorted(places) == [(n, slot) for n in range(shards) for slot in range(sizes[n])]
 
 
+def spark_hash(layout, *values):
+    """Spark's xxhash64 of integers, in which each one's hash seeds the next."""
+    digest = 42
+    for kind, value in zip(layout, values):
+        digest = xxhash.xxh64_intdigest(struct.pack(f"<{kind}", value), digest)
+    return digest - (digest >> 63 << 64)
+
+
+def fisher_yates(items, seed):
+    """The inside-out shuffle, with draws as Spark takes them from its Mersenne Twister."""
+    twister, shuffled = random.Random(seed << 32), []
+    for count, item in enumerate(items, 1):
+        bits = twister.getrandbits(31)
+        place = count * bits >> 31 if count.bit_count() == 1 else bits % count
+        shuffled.append(item)
+        shuffled[place], shuffled[-1] = item, shuffled[place]
+    return shuffled
+
+
+def test_the_order_equals_a_plain_scatter_and_shuffle(spark):
+    seed, buckets = 5, [[], [], [], []]
+    for digest, key in sorted((spark_hash("iqi", seed, key, False), key) for key in range(400)):
+        buckets[spark_hash("qq", digest, 0) % 4].append(key)
+    expected = [key for n, bucket in enumerate(buckets) for key in fisher_yates(bucket, seed + n)]
+    sharded = shuffle_into_shards(spark.range(400), 3, seed, bucket_bytes=5000)
+    assert [key for _, _, key in rows(sharded, "shard", "slot", "id")] == expected
+
+
 def test_the_job_lists_what_its_files_hold(spark, data_root, tmp_path):
     listed = sharded_documents(spark, data_root / "sf0.001", str(tmp_path / "shards"))
     texts = {key: text.encode() for key, text in sample_texts(data_root).items()}

@@ -76,6 +76,14 @@ def test_the_job_equals_brute_force(spark, data_root):
     assert rows(simhash_duplicates(spark, data_root / "sf0.001")) == expected
 
 
+def test_a_very_long_text_is_fingerprinted_to_its_end(spark):
+    start = prose(random.Random(6), 20_000)
+    texts = [start, f"{start} {'and so on ' * 20_000}"]
+    found = rows(near_duplicate_groups(frame(spark, enumerate(texts))), "doc_id", "fingerprint")
+    assert [value % 2**64 for _, value in found] == list(map(plain_fingerprint, texts))
+    assert found[0][1] != found[1][1]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     documents = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, None), (4, ""), (None, "a b"), (5, "c")]
     clashing = frame(spark, documents).selectExpr("*", "0 AS key", "1 AS component_id")
