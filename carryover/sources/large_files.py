@@ -22,7 +22,7 @@ from carryover.functions import delimited
 from carryover.functions.charsets import HEAD_BYTES, decode_content, encoding_of_head, is_ascii
 from carryover.operators.aggregate import ordered_concat
 from carryover.operators.conform import union_all
-from carryover.runtime import concurrently, local_frame
+from carryover.runtime import collect_bookkeeping, concurrently, local_frame
 from carryover.scratch import materialize
 from carryover.sources.drop_folder import file_name_of
 
@@ -62,7 +62,7 @@ def _inspect(files: DataFrame) -> list[_LargeFile]:
         return _LargeFile(name, uri, encoding, has_mark, head.isascii(), is_ended)
 
     large = files.where("large_file IS NOT NULL").select("file_name", "large_file", "size_bytes")
-    return concurrently(spark, inspect, large.collect())
+    return concurrently(spark, inspect, collect_bookkeeping(large, "large files"))
 
 
 def _lines(spark: SparkSession, files: Sequence[_LargeFile], line_feed: bytes) -> DataFrame:
