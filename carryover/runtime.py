@@ -29,6 +29,8 @@ _PREFERENCES = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Cleaning a wide table generates a method beyond the size that the JVM still compiles.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # An Arrow batch lies outside the heap, once in the JVM and many times over in its worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 
