@@ -21,7 +21,9 @@ ArrayFunction = Callable[[pa.Array], pa.Array]
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut a batch between texts into chunks, which bounds the memory that working on one takes."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return (slice(*span) for span in bounded_spans(offsets_of(sizes), limit))
+    for span in bounded_spans(offsets_of(sizes), limit):
+        yield slice(*span)
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(start_task: Callable[[], ArrayFunction], result: str) -> Callable[[Column], Column]:
