@@ -115,10 +115,12 @@ def letters(build: Build) -> list[Output]:
     keys = ("communication_id", *OWNER)
     recipients = numbered.where("party_code IS NOT NULL").select(*keys, "party_code")
     templated = numbered.where("version_id IS NOT NULL")
+    # A column named after its table is the row's own id, which this lookup value is not.
+    groups = templated.selectExpr(*keys, "document_group_id AS template_group_id")
     return [
         communications,
         Output("recipient", with_contact(build, recipients)),
-        Output("document_group", templated.select(*keys, "document_group_id")),
+        Output("document_group", groups),
         Output(
             "document", templated.select(*keys, "template_id", "version_id", "user_id", "active")
         ),
