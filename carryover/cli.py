@@ -134,7 +134,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.write.parquet(save)
         result = result.sparkSession.read.parquet(save)
     result.show(show, truncate=60)
-    judges_clients = result.columns[:2] == ["client_code", "status"]
+    judges_clients = {"client_code", "status"}.issubset(result.columns)
     if judges_clients and not result.where(result.status.isin(*STOPPED, *FAILED)).isEmpty():
         return CLIENTS_STOPPED
     return CHECK_FAILED if any(one.category is CheckFailed for one in warned) else 0
