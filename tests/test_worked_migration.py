@@ -169,13 +169,14 @@ def test_the_orphan_search_covers_tables_that_no_rule_names(spark, data, out):
 
 def test_broken_links_are_listed_and_fail_the_check(spark, out):
     warehouse = Warehouse(spark, out)
+    [(arrangement_id,)] = rows(warehouse.read("reminder"), "arrangement_id")
     unlinked = warehouse.read("cost").selectExpr("* EXCEPT (account_id)", "bigint(NULL) account_id")
     warehouse.commit(warehouse.removal("arrangement", [41]), warehouse.write("cost", unlinked))
     with pytest.warns(CheckFailed):
         check_model_links(spark, out)
     read = Warehouse(spark, out).read
     dangling = rows(read("dangling_reference"), "table_name", "column_name", "id")
-    assert dangling == [("reminder", "arrangement_id", 101)]
+    assert dangling == [("reminder", "arrangement_id", arrangement_id)]
     assert rows(read("failed_check"), "problem") == [
         ("cost.account_id is null in 1 rows",),
         ("reminder.arrangement_id dangles in 1 rows",),
