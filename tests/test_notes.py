@@ -16,6 +16,7 @@ from tests.comparison import assert_matches_sql, rows, run_sql
 from tests.tables import labels, write_tables
 
 FEBRUARY, MARCH = datetime(2024, 2, 1, 9), datetime(2024, 3, 5, 10, 30)
+ACCOUNT_TABLES = ["account", "debt_crosswalk", "id_range", PROGRESS]
 
 # These diary lines are made up for the test.
 LINES = [
@@ -105,7 +106,7 @@ def test_pages_add_up_to_the_history(spark, rough_data, many_partitions):
     ("job", "folding", "parents"),
     [
         (entries.consolidate_notes, "fold_histories", []),
-        (entries.build_note_entries, "fold_entries", ["account", "debt_crosswalk", PROGRESS]),
+        (entries.build_note_entries, "fold_entries", ACCOUNT_TABLES),
     ],
 )
 @pytest.mark.parametrize("surviving", ["zid != '10'", "false"])
