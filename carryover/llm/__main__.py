@@ -24,6 +24,7 @@ JOBS = (
     queries.document_quality,
     queries.document_manifest,
     queries.verified_documents,
+    queries.changed_documents,
     queries.spelling_variants,
 )
 

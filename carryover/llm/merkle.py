@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from carryover.llm.frames import column
+from carryover.llm.frames import column, packed, unpacked
 from carryover.operators.conform import union_all
 from carryover.operators.joins import one_per_key
 from carryover.operators.ordering import assign_ids
@@ -313,3 +313,24 @@ def verify_leaves(
         f"{_hex('folded')} <=> root AS verified",
     )
     return proved.withColumnRenamed("key", manifest.key)
+
+
+def check_proofs(proved: DataFrame, fields: Sequence[str], root: str) -> DataFrame:
+    """Tell, without the manifest, whether rows belong to the table that has a published root.
+
+    Each row brings its ``fields``, and the ``leaf_id`` and ``siblings`` that :func:`verify_leaves`
+    gave it. All rows and columns are returned, repeats included, with ``folded_root`` and
+    ``verified`` in place of any columns of those names. Nothing is shuffled.
+
+    A proof that is null, or has a sibling that is no hash, folds to null and is not verified. Any
+    other text as a sibling would let a row pass whose hash is merely quoted in a listed one.
+    """
+    is_sound = """leaf_id IS NOT NULL AND forall(siblings,
+        sibling -> sibling IS NULL OR length(sibling) = 64 AND sibling NOT RLIKE '[^0-9a-f]')"""
+    steps = """transform(siblings, (sibling, level) ->
+        struct(coalesce(sibling, '') AS other, shiftright(leaf_id, level) % 2 = 1 AS is_left))"""
+    parent = "sha2(IF(step.is_left, step.other || below, below || step.other), 256)"
+    folded = f"IF({is_sound}, aggregate({steps}, {_hex('leaf')}, (below, step) -> {parent}), NULL)"
+    hashed = proved.select(packed(proved), "leaf_id", "siblings", leaf_hash(fields).alias("leaf"))
+    results = {"folded_root": F.col("folded"), "verified": F.col("folded").eqNullSafe(root.lower())}
+    return unpacked(hashed.withColumn("folded", F.expr(folded)), results)

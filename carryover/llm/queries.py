@@ -16,7 +16,7 @@ from carryover.llm.kernel_svm import ToxicityModel
 from carryover.llm.licenses import scan_licenses
 from carryover.llm.line_dedup import remove_boilerplate
 from carryover.llm.line_quality import clean_lines, with_text_statistics
-from carryover.llm.merkle import Manifest, build_manifest, verify_leaves
+from carryover.llm.merkle import Manifest, build_manifest, differences, verify_leaves
 from carryover.llm.neighbours import nearest_neighbours
 from carryover.llm.packing import cut_documents, pack_pieces
 from carryover.llm.piece_sampling import sample_segmentations
@@ -160,6 +160,15 @@ def verified_documents(spark: SparkSession, data_dir: str, manifest_dir: str) ->
     return verify_leaves(Manifest.load(spark, manifest_dir), documents)
 
 
+def changed_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Every document that was added, removed or altered since a manifest was written."""
+    documents = read_table(spark, data_dir, "documents")
+    by_id = differences(Manifest.load(spark, manifest_dir), documents).groupBy(F.expr("key doc_id"))
+    change = """CASE WHEN every(found > listed) THEN 'added'
+        WHEN every(found < listed) THEN 'removed' ELSE 'altered' END"""
+    return by_id.agg(F.expr(change).alias("change"))
+
+
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frequent word of six letters or more, with the spelling that it is a variant of."""
     return group_spellings(count_words(word_occurrences(read_table(spark, data_dir, "documents"))))

@@ -6,8 +6,13 @@ from itertools import batched
 
 import pytest
 
-from carryover.llm.merkle import Manifest, build_manifest, differences, verify_leaves
-from carryover.llm.queries import MANIFEST_FIELDS, document_manifest, verified_documents
+from carryover.llm.merkle import Manifest, build_manifest, check_proofs, differences, verify_leaves
+from carryover.llm.queries import (
+    MANIFEST_FIELDS,
+    changed_documents,
+    document_manifest,
+    verified_documents,
+)
 from tests.comparison import in_order, rows
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of
 
@@ -109,3 +114,27 @@ def test_a_saved_manifest_finds_removed_altered_and_added_rows(spark, tmp_path):
     ]
     changes = differences(Manifest.load(spark, folder), frame(spark, after, LAYOUT))
     assert rows(changes, "key", "listed", "found") == [(2, 0, 1), (2, 1, 0), (3, 1, 0), (9, 0, 1)]
+    changed = changed_documents(spark, tmp_path / "after", folder)
+    assert rows(changed) == [(2, "altered"), (3, "removed"), (9, "added")]
+
+
+def test_a_recipient_checks_rows_with_only_their_proofs_and_the_root(spark):
+    documents = [(n, None, "en" if n % 4 else None, n, f"text {n}") for n in range(23)]
+    table = frame(spark, documents, LAYOUT)
+    manifest = build_manifest(table, MANIFEST_FIELDS)
+    paths = rows(verify_leaves(manifest, table), "doc_id", "leaf_id", "siblings")
+    sent = [(*every_third_altered(row), *path[1:], 1) for row, path in zip(documents, paths)]
+    received = frame(spark, sent, f"{LAYOUT}, leaf_id bigint, siblings array<string>, leaf int")
+    checked = check_proofs(received, MANIFEST_FIELDS, manifest.root())
+    expected = [(one[0], 1, *one[5:]) for one in proofs(documents, every_third_altered)]
+    assert rows(checked, "doc_id", "leaf", "folded_root", "verified") == sorted(expected)
+    assert check_proofs(received.limit(0), MANIFEST_FIELDS, manifest.root()).isEmpty()
+
+
+def test_a_missing_proof_or_a_hash_quoted_in_a_listed_text_proves_nothing(spark):
+    forged = leaf_of(["never listed"])
+    sent = [(forged, 1, []), ("never listed", 3, ["64:"]), (forged, None, []), (forged, 1, None)]
+    received = frame(spark, sent, "text string, leaf_id bigint, siblings array<string>")
+    checked = check_proofs(received, ["text"], root=leaf_of([forged]))
+    assert rows(checked.where("verified"), *received.columns) == sent[:1]
+    assert rows(checked.where("NOT verified"), "folded_root") == [(None,)] * 3
