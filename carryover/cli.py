@@ -31,6 +31,9 @@ _OPTIONS = {
     "output_dir": ("--output", {"help": "folder of the published tables"}),
     "drop_folder": ("--drop-folder", {"help": "folder of loose CSV files"}),
     "cold_dir": ("--cold", {"help": "folder of the cold archive"}),
+    "draft_dir": ("--draft", {"help": "folder of draft rules or lookups"}),
+    "earlier_dir": ("--earlier", {"help": "folder of an earlier migration's tables"}),
+    "ignored": ("--ignore", {"action": "append", "help": "a column to leave out; may be repeated"}),
     "clients": ("--client", {"action": "append", "help": "only this client; may be repeated"}),
     "load_id": ("--load", {"type": int, "help": "the load to work on"}),
     "load_ids": ("--load", {"type": int, "action": "append", "help": "a load; may be repeated"}),

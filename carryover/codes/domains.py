@@ -128,10 +128,18 @@ def code_decisions(
         .groupBy(*by, "table_name", "domain", "old_value")
         .agg(F.count("*").alias("cells"))
     )
-    domains = dict.fromkeys(column.domain for column in columns)
+    decided = with_decisions(found, source.codes, columns)
+    return decided.select(*by, "table_name", "domain", "old_value", "new_value", "outcome", "cells")
+
+
+def with_decisions(
+    rows: DataFrame, codes: Codebook, columns: Sequence[CodedColumn] = CODED_COLUMNS
+) -> DataFrame:
+    """Add the ``new_value`` that each ``old_value`` gets in its ``domain``, and the ``outcome``."""
+    found, domains = rows, dict.fromkeys(column.domain for column in columns)
     for domain in domains:
         own = F.when(F.col("domain") == domain, F.col("old_value"))
-        found = source.codes.resolve(found, own, domain, domain)
+        found = codes.resolve(found, own, domain, domain)
     label = F.coalesce(*[f"{domain}_label" for domain in domains])
     via = F.when(match_key(label) == match_key("old_value"), "label").otherwise("alias")
     decided = {
@@ -140,13 +148,9 @@ def code_decisions(
         "fallback": _fallback("domain", "old_value"),
     }
     return found.withColumns(decided).selectExpr(
-        *by,
-        "table_name",
-        "domain",
-        "old_value",
+        *rows.columns,
         "coalesce(label, fallback, old_value) AS new_value",
         "coalesce(via, nvl2(fallback, 'fallback', nvl2(old_value, 'unresolved', 'blank'))) outcome",
-        "cells",
     )
 
 

@@ -1,18 +1,23 @@
-"""Migrating again after the rules or lookups have changed."""
+"""Previewing a change of the rules or lookups, migrating again, and comparing the results."""
 
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
-from carryover.errors import CheckFailed
+from carryover.codes.drafts import preview_rule_changes, rule_change_impact
+from carryover.codes.sql import CODE_DECISIONS
+from carryover.errors import CheckFailed, MappingError, MigrationError
 from carryover.model import entries, ledger
 from carryover.model.build import model_tables
+from carryover.plans.comparison import compare_migrations
 from carryover.plans.delivery import run_migration
 from carryover.plans.reruns import list_outdated_loads
 from carryover.settings import Settings
+from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
 from tests import test_migration as delivery
-from tests.comparison import rows
+from tests.comparison import assert_matches_sql, rows
 from tests.interruptions import dying_before_commit_of
 from tests.tables import labels, rules
 from tests.three_clients import LABELS, RULES, failing_for, loads_in_model, migrate, staged
@@ -116,3 +121,79 @@ def test_a_column_rule_outdates_a_delivery_whose_files_are_the_same(spark, tmp_p
     assert rows(list_outdated_loads(spark, data, out), "changed") == [(["column rules"],)]
     again = run_migration(spark, data, out, REPLACING, clients=["B"])
     assert rows(again, "status", "accounts", "total_debt") == [("success", 1, 0)]
+
+
+def test_a_preview_shows_the_codes_and_the_money_that_a_draft_moves(spark, tmp_path):
+    data, draft = staged(tmp_path / "data"), staged(tmp_path / "draft", mapping_rules=NEW_STATUS)
+    assert rows(preview_rule_changes(spark, data, draft)) == [
+        (client, *line)
+        for client, debts in {"A": 1, "B": 2, "C": 1}.items()
+        for line in [
+            ("account_status", "LIMBO", "LIMBO", "unresolved", "Tracing", "alias", debts, None),
+            ("cost_type", "ADM", "Fee", "mapped", None, "excluded", debts, 2 * debts),
+            ("cost_type", "COL", "Fee", "mapped", "Handling", "mapped", debts, 5 * debts),
+        ]
+    ]
+    assert preview_rule_changes(spark, data, data).isEmpty()
+    undecided = preview_rule_changes(spark, data, staged(tmp_path / "none", mapping_rules=[]))
+    assert rows(undecided, "draft_outcome") == [("unmapped",)] * 6
+    with pytest.raises(MappingError, match="holds neither"):
+        preview_rule_changes(spark, data, tmp_path)
+
+
+def test_a_preview_equals_the_difference_of_two_reports(spark, rough_data):
+    source = Source(spark, rough_data)
+    fewer = {"mapping_rules": source.declared("mapping_rules").where("rule_id % 2 = 0")}
+    impact = rule_change_impact(source, Source(spark, rough_data, fewer).codes)
+    coded = impact.where("amount IS NULL").groupBy(impact.columns[1:-2]).sum("cells")
+    statement = f"""
+        WITH fewer AS (FROM mapping_rules WHERE rule_id % 2 = 0)
+        SELECT domain, old_value, a.new_value present_value, a.outcome present_outcome,
+               b.new_value draft_value, b.outcome draft_outcome, a.cells "sum(cells)"
+        FROM ({CODE_DECISIONS}) a
+        JOIN ({CODE_DECISIONS.replace("mapping_rules", "fewer")}) b USING (domain, old_value)
+        WHERE a.new_value != b.new_value OR a.outcome != b.outcome"""
+    assert not coded.isEmpty()
+    assert_matches_sql(coded, statement, rough_data)
+
+
+def test_a_comparison_finds_what_the_rules_changed_whatever_the_ids(spark, migrated, tmp_path):
+    later = tmp_path / "later"
+    migrate(spark, staged(tmp_path, mapping_rules=NEW_COSTS), later, settings=Settings(first_id=70))
+    lines = rows(compare_migrations(spark, later, migrated))
+    filled = {table for table, held in content(spark, later).items() if held}
+    assert {line[1] for line in lines} == filled
+    unequal = [line for line in lines if line[4:] != (0, 0, [])]
+    assert [line[:6] for line in unequal] == [
+        (client, table, 2 * debts, debts, 2 * debts, debts)
+        for client, debts in {"A": 1, "B": 2, "C": 1}.items()
+        for table in ("cost", "staged_cost")
+    ]
+    with pytest.raises(MigrationError, match="no model"):
+        compare_migrations(spark, later, tmp_path / "elsewhere")
+
+
+def test_a_comparison_sees_swapped_values_copies_lost_links_and_new_columns(spark, migrated, out):
+    warehouse = Warehouse(spark, out)
+    costs, notes, accounts = map(warehouse.read, ("cost", "entry", "account"))
+    swapped = "CAST(IF(load_id = 1, 7 - amount, amount) AS decimal(18, 2))"
+    edited = {
+        "cost": costs.withColumn("amount", F.expr(swapped)),
+        "entry": notes.withColumn("account_id", F.expr("IF(debt_code = 2, NULL, account_id)")),
+        "account": accounts.withColumn("remark", F.expr("IF(load_id = 3, 'new', NULL)")),
+        "fee": costs.where("load_id = 3").union(costs.where("load_id = 3")),
+    }
+    warehouse.commit(*warehouse.write_all(edited, "load_id", [1, 2, 3]))
+
+    def unequal(*ignored):
+        lines = compare_migrations(spark, out, migrated, ignored).where("rows_added > 0")
+        return {line[:2]: line[2:] for line in rows(lines)}
+
+    found = unequal()
+    assert found.pop(("C", "fee"))[:4] == (0, 4, 0, 4)
+    assert found == {
+        ("A", "cost"): (2, 2, 2, 2, []),
+        ("B", "entry"): (2, 2, 1, 1, ["account_id"]),
+        ("C", "account"): (1, 1, 1, 1, ["remark"]),
+    }
+    assert set(unequal("amount", "remark")) == {("B", "entry"), ("C", "fee")}
