@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -62,6 +63,22 @@ class IndexOptions:
 DEFAULT_INDEX = IndexOptions()
 
 
+def contenders(candidates: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
+    """The places of the candidates that may be among the ``k`` nearest, ties included.
+
+    Inner products give squared distances much faster than differences do, but lose digits. Only a
+    candidate that is too far even at the worst rounding is ruled out.
+    """
+    if len(candidates) <= k:
+        return np.arange(len(candidates))
+    with np.errstate(over="ignore", invalid="ignore"):
+        squares = np.einsum("nd,nd->n", candidates, candidates) + query @ query
+        estimates = squares - 2 * np.einsum("nd,d->n", candidates, query)
+        slack = 8 * (len(query) + 4) * sys.float_info.epsilon * squares + sys.float_info.min
+        is_too_far = estimates - slack > np.partition(estimates + slack, k - 1)[k - 1]
+    return np.flatnonzero(~is_too_far)
+
+
 @dataclass(frozen=True)
 class _Ranking:
     """What a search returns: the ``k`` nearest, perhaps without the row of the query's own id."""
@@ -81,6 +98,7 @@ class _Ranking:
         best, distances = [], []
         for query, own_place, places in zip(matrix(queries["vector"]), own, candidates):
             places = places[places != own_place]
+            places = places[contenders(vectors.take(places, 0), query, self.k)]
             distance = np.sqrt(np.square(vectors[places] - query).sum(1))
             nearest = np.argsort(distance, kind="stable")[: self.k]
             best.append(places[nearest])
@@ -124,11 +142,13 @@ def _search_tile(ranking: _Ranking, entries: pa.Table, queries: pa.Table) -> pa.
     probes, offsets = unnested(queries["buckets"])
     starts = np.searchsorted(buckets, probes)
     sizes = np.searchsorted(buckets, probes, "right") - starts
-    merged = (
-        np.unique(row_of[ranges(starts[first:last], sizes[first:last])])
-        for first, last in zip(offsets, offsets[1:])
-    )
-    return ranking.within_task(queries, entries.take(firsts), merged)
+
+    def merged(first: int, last: int) -> np.ndarray:
+        is_met = np.zeros(len(firsts), bool)
+        is_met[row_of[ranges(starts[first:last], sizes[first:last])]] = True
+        return np.flatnonzero(is_met)
+
+    return ranking.within_task(queries, entries.take(firsts), map(merged, offsets, offsets[1:]))
 
 
 def _search(

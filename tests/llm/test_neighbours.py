@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from carryover.llm.neighbours import IndexOptions, nearest_neighbours
+from carryover.llm.neighbours import IndexOptions, contenders, nearest_neighbours
 from carryover.llm.queries import embedding_neighbours
 from carryover.llm.stable_hashing import HashTables, fit_tables, perturbation_sets
 from tests.comparison import rows
@@ -73,6 +73,22 @@ def test_too_few_tables_are_doubled_and_a_hopeless_recall_is_refused(monkeypatch
         fit_tables(*sample, recall=0.99, tables=1, probes=1, seed=0)
 
 
+@pytest.mark.parametrize(
+    ("scale", "offset"), [(1, 0), (1e-3, 1e6), (1, 1e9), (1e-160, 0), (1e140, 1e154)]
+)
+def test_screening_keeps_the_nearest_and_their_ties_despite_rounding(scale, offset):
+    vectors = offset + scale * np.random.default_rng(8).integers(-2, 3, (2000, 6))
+    for query in vectors[:20]:
+        distances = np.sqrt(np.square(vectors - query).sum(1))
+        nearest = np.flatnonzero(distances <= np.sort(distances)[9])
+        assert set(nearest) <= set(contenders(vectors.astype(float), query.astype(float), 10))
+
+
+def test_screening_leaves_only_the_nearest_of_ordinary_vectors():
+    vectors = clustered(2000)
+    assert set(contenders(vectors, vectors[0], 11)) == {0, *true_neighbours(vectors, 0)}
+
+
 def test_the_job_reaches_its_recall_on_vectors_without_structure(spark, data_root):
     table = pq.read_table(data_root / "sf0.1" / "embeddings.parquet").sort_by("vec_id")
     vectors = np.array(table["embedding"].to_pylist())
