@@ -31,9 +31,15 @@ def with_contact(build: Build, rows: DataFrame) -> DataFrame:
 
 
 def new_contacts(build: Build, rows: DataFrame, role: str) -> DataFrame:
-    """Merge equal rows and number them as contacts of one role."""
+    """Merge equal rows and number them as contacts of one role.
+
+    A party's details go to its first contact. Ties are therefore settled by content before any id,
+    so that a client who is migrated again gets the same result under other ids.
+    """
     holder = "representative" if role == "representative" else "party"
-    numbered = build.number(merge_duplicates(rows), "contact", CONTACT_ORDER)
+    others = [name for name in rows.columns if name not in CONTACT_ORDER]
+    order = (*CONTACT_ORDER, *sorted(others, key=lambda name: name.endswith("_id")))
+    numbered = build.number(merge_duplicates(rows), "contact", order)
     return numbered.withColumns({"role": F.lit(role), "holder": F.lit(holder)})
 
 

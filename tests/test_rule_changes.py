@@ -10,6 +10,7 @@ from carryover.codes.sql import CODE_DECISIONS
 from carryover.errors import CheckFailed, MappingError, MigrationError
 from carryover.model import entries, ledger
 from carryover.model.build import model_tables
+from carryover.model.parties import build_debtors
 from carryover.plans.comparison import compare_migrations
 from carryover.plans.delivery import run_migration
 from carryover.plans.reruns import list_outdated_loads
@@ -197,3 +198,12 @@ def test_a_comparison_sees_swapped_values_copies_lost_links_and_new_columns(spar
         ("C", "account"): (1, 1, 1, 1, ["remark"]),
     }
     assert set(unequal("amount", "remark")) == {("B", "entry"), ("C", "fee")}
+
+
+@pytest.mark.parametrize("first_id", [1, 5000])
+def test_the_order_of_a_partys_contacts_does_not_depend_on_the_ids(spark, tmp_path, first_id):
+    party = {"debt_code": 1, "party_code": "1*1", "origin": "DEBTOR"}
+    data = staged(tmp_path, legacy_parties=[{**party, "last_name": name} for name in "DBFACE"])
+    build_debtors(spark, data, tmp_path / "out", Settings(first_id=first_id))
+    contacts = rows(Warehouse(spark, tmp_path / "out").read("contact"), "contact_id", "last_name")
+    assert [name for _, name in contacts] == list("ABCDEF")
