@@ -70,6 +70,33 @@ LINE_RULES: Mapping[str, LineRule] = {
 }
 
 
+def _failed_rule(line: Column, rules: Mapping[str, LineRule]) -> Column:
+    """The name of the first rule that a trimmed line fails; null if none, or if it is blank."""
+    failed = F.when(line == "", F.lit(None).cast("string"))
+    for name, rule in rules.items():
+        failed = failed.when(rule(line), name)
+    return failed
+
+
+def removed_lines(
+    documents: DataFrame,
+    rules: Mapping[str, LineRule] = LINE_RULES,
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """Every line that :func:`clean_lines` removes, so that a cleaning can be reviewed or undone.
+
+    Returns its document's ``key``, its ``line_no`` from 0, the first ``rule`` that it fails, and
+    the ``line`` as it was, whatever its length. A null or empty text has none, a repeated row has
+    its lines again, and other columns are ignored.
+    """
+    lines = F.posexplode(F.split(column(text), "\n")).alias("line_no", "line")
+    rule = _failed_rule(F.btrim("line", F.lit(SPACES)), rules).alias("rule")
+    numbered = documents.select(column(key).alias("key"), lines)
+    judged = numbered.select("key", "line_no", rule, "line")
+    return judged.where("rule IS NOT NULL").withColumnRenamed("key", key)
+
+
 def clean_lines(
     documents: DataFrame,
     rules: Mapping[str, LineRule] = LINE_RULES,
@@ -91,10 +118,7 @@ def clean_lines(
     """
 
     def judged(line: Column) -> Column:
-        failed = F.when(line == "", F.lit(None).cast("string"))
-        for name, rule in rules.items():
-            failed = failed.when(rule(line), name)
-        return F.struct(failed.alias("rule"), F.length(line).alias("size"))
+        return F.struct(_failed_rule(line, rules).alias("rule"), F.length(line).alias("size"))
 
     def total_size(verdicts: str) -> Column:
         return F.expr(f"aggregate({verdicts}.size, 0L, (total, size) -> total + size)")

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from carryover.llm.frames import column, packed, unpacked
 from carryover.operators.conform import union_all
-from carryover.operators.joins import one_per_key
+from carryover.operators.joins import keep_matching, one_per_key
 from carryover.operators.ordering import assign_ids
 from carryover.runtime import tune
 from carryover.scratch import materialize
@@ -315,12 +315,58 @@ def verify_leaves(
     return proved.withColumnRenamed("key", manifest.key)
 
 
+def _nodes_above(nodes: DataFrame, leaves: DataFrame, tile_levels: int) -> DataFrame:
+    """The nodes of just those tiles through which some leaves climb."""
+    depth = _depth("node_id")
+    tops = f"transform(sequence(0, {depth}, {tile_levels}), d -> shiftright(node_id, {depth} - d))"
+    passed = leaves.selectExpr(f"explode({tops}) AS tile")
+    below_root = nodes.where("parent_id IS NOT NULL")
+    tiled = below_root.withColumn("tile", F.expr(_tile("node_id", tile_levels)))
+    return keep_matching(tiled, passed, ["tile"]).drop("tile")
+
+
+def prove_rows(
+    manifest: Manifest,
+    excerpt: DataFrame,
+    tile_levels: int = TILE_LEVELS,
+    lane_leaves: int = LANE_LEAVES,
+) -> DataFrame:
+    """Prove an excerpt of a table, such as one shard, without reading the rest of that table.
+
+    Returns per distinct row its key and ``leaf``, and the ``leaf_id`` and ``siblings`` with which
+    :func:`check_proofs` accepts it. Both are null if the manifest does not list the row as it is.
+    Only the excerpt is hashed, only its leaves climb, and only the tiles on their way are gathered.
+
+    Copies share the proof of their first leaf. Nulls and texts of any length are hashed as in
+    :func:`build_manifest`, other columns are ignored, and an empty excerpt gives an empty result.
+    """
+    tune(excerpt.sparkSession)
+    hashed = [column(manifest.key).alias("key"), leaf_hash(manifest.fields).alias("hash")]
+    wanted = materialize(excerpt.select(*hashed).distinct(), "wanted")
+    listed = keep_matching(manifest.leaves, wanted, ["hash"])
+    first = [F.min(name).alias(name) for name in ("key", "node_id", "leaf_no")]
+    lane = f"leaf_no DIV {lane_leaves} AS lane"
+    starts = one_per_key(listed, ["hash"], *first).selectExpr("*", "hash AS presented", lane)
+    starts = materialize(starts, "starts")
+    nodes = _nodes_above(manifest.nodes, starts, tile_levels)
+    tiles = keep_matching(_links_by_tile(nodes, tile_levels, lane_leaves), starts, ["lane"])
+    arrived = _climb(starts, materialize(tiles, "tiles"), tile_levels)
+    paths = arrived.selectExpr("leaf AS hash", "leaf_id", "siblings")
+    proved = wanted.join(paths, "hash", "left").selectExpr(
+        "key",
+        f"{_hex('hash')} AS leaf",
+        "leaf_id",
+        f"transform(siblings, sibling -> {_hex('sibling')}) AS siblings",
+    )
+    return proved.withColumnRenamed("key", manifest.key)
+
+
 def check_proofs(proved: DataFrame, fields: Sequence[str], root: str) -> DataFrame:
     """Tell, without the manifest, whether rows belong to the table that has a published root.
 
     Each row brings its ``fields``, and the ``leaf_id`` and ``siblings`` that :func:`verify_leaves`
-    gave it. All rows and columns are returned, repeats included, with ``folded_root`` and
-    ``verified`` in place of any columns of those names. Nothing is shuffled.
+    or :func:`prove_rows` gave it. All rows and columns are returned, repeats included, with
+    ``folded_root`` and ``verified`` in place of any columns of those names. Nothing is shuffled.
 
     A proof that is null, or has a sibling that is no hash, folds to null and is not verified. Any
     other text as a sibling would let a row pass whose hash is merely quoted in a listed one.

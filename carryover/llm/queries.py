@@ -15,8 +15,8 @@ from carryover.llm.frames import read_table, tokenizer_file
 from carryover.llm.kernel_svm import ToxicityModel
 from carryover.llm.licenses import scan_licenses
 from carryover.llm.line_dedup import remove_boilerplate
-from carryover.llm.line_quality import clean_lines, with_text_statistics
-from carryover.llm.merkle import Manifest, build_manifest, differences, verify_leaves
+from carryover.llm.line_quality import clean_lines, removed_lines, with_text_statistics
+from carryover.llm.merkle import Manifest, build_manifest, differences, prove_rows, verify_leaves
 from carryover.llm.neighbours import nearest_neighbours
 from carryover.llm.packing import cut_documents, pack_pieces
 from carryover.llm.piece_sampling import sample_segmentations
@@ -146,6 +146,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lines_failing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that the quality rules remove, with its place and the rule that it fails."""
+    return removed_lines(read_table(spark, data_dir, "documents"))
+
+
 def document_manifest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -160,6 +165,11 @@ def verified_documents(spark: SparkSession, data_dir: str, manifest_dir: str) ->
     return verify_leaves(Manifest.load(spark, manifest_dir), documents)
 
 
+def excerpt_proofs(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """A proof for each document of an excerpt, from the written manifest of the whole corpus."""
+    return prove_rows(Manifest.load(spark, manifest_dir), read_table(spark, data_dir, "documents"))
+
+
 def changed_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
     """Every document that was added, removed or altered since a manifest was written."""
     documents = read_table(spark, data_dir, "documents")

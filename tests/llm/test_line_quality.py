@@ -9,7 +9,7 @@ import pytest
 
 from carryover.llm import line_quality
 from carryover.llm.frames import read_table
-from carryover.llm.line_quality import clean_lines, with_text_statistics
+from carryover.llm.line_quality import clean_lines, removed_lines, with_text_statistics
 from carryover.llm.queries import document_quality
 from tests.comparison import rows
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, sample_texts
@@ -118,3 +118,21 @@ def test_odd_rows_long_texts_and_clashing_columns(spark):
 
 def test_an_empty_table(spark):
     assert clean_lines(with_text_statistics(frame(spark, []))).isEmpty()
+
+
+def test_the_removed_lines_restore_every_text(spark, data_root):
+    sample = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
+    texts = [text for (text,) in rows(sample, "text")]
+    texts += [*ODD_TEXTS, " Home\r\n\nA full sentence.\nWe use cookies.\n" + "x" * 10**5]
+    documents = frame(spark, enumerate(texts), "doc_id bigint, text string")
+    documents = documents.selectExpr("*", "1 AS line", "2 AS rule", "3 AS key")
+    removed = rows(removed_lines(documents))
+    last = [line[1:3] for line in removed if line[0] == len(texts) - 1]
+    assert last == [(0, "navigation"), (3, "boilerplate"), (4, "punctuation")]
+    for doc_id, cleaned, count in rows(clean_lines(documents), "doc_id", "text", "lines_removed"):
+        gone = {line_no: line for key, line_no, _, line in removed if key == doc_id}
+        lines = (texts[doc_id] or "").split("\n")
+        left = iter((cleaned or "").split("\n"))
+        assert [gone[n] if n in gone else next(left) for n in range(len(lines))] == lines
+        assert len(gone) == count
+    assert removed_lines(documents.limit(0)).isEmpty()

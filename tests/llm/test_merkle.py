@@ -6,7 +6,14 @@ from itertools import batched
 
 import pytest
 
-from carryover.llm.merkle import Manifest, build_manifest, check_proofs, differences, verify_leaves
+from carryover.llm.merkle import (
+    Manifest,
+    build_manifest,
+    check_proofs,
+    differences,
+    prove_rows,
+    verify_leaves,
+)
 from carryover.llm.queries import (
     MANIFEST_FIELDS,
     changed_documents,
@@ -94,6 +101,7 @@ def test_the_smallest_tables(spark, documents):
     manifest = build_manifest(table, MANIFEST_FIELDS)
     assert manifest.root() == next(map(leaf_of, documents), None)
     assert found_proofs(verify_leaves(manifest, table)) == Counter(proofs(documents))
+    assert rows(prove_rows(manifest, table)) == [(3, leaf_of(row), 1, []) for row in documents]
 
 
 def test_a_saved_manifest_finds_removed_altered_and_added_rows(spark, tmp_path):
@@ -138,3 +146,20 @@ def test_a_missing_proof_or_a_hash_quoted_in_a_listed_text_proves_nothing(spark)
     checked = check_proofs(received, ["text"], root=leaf_of([forged]))
     assert rows(checked.where("verified"), *received.columns) == sent[:1]
     assert rows(checked.where("NOT verified"), "folded_root") == [(None,)] * 3
+
+
+def test_an_excerpt_gets_the_proofs_that_it_has_in_the_whole_table(spark):
+    documents = [(n, None, "en" if n % 9 else None, n, f"text {n}") for n in range(28)]
+    documents += [documents[5], (None, "s", "de", None, "é" * 10**6)]
+    manifest = build_manifest(frame(spark, documents, LAYOUT), MANIFEST_FIELDS)
+    listed, altered = [documents[n] for n in (0, 5, 26, -1)], every_third_altered(documents[3])
+    excerpt = frame(spark, [*listed, documents[5], altered], LAYOUT).selectExpr("*", "1 AS hash")
+    proved = rows(prove_rows(manifest, excerpt, tile_levels=3, lane_leaves=4))
+    first_proofs = {one[1]: list(one[4]) for one in reversed(list(proofs(documents)))}
+    assert [(key, siblings) for key, _, _, siblings in proved] == in_order(
+        (row[0], first_proofs.get(leaf_of(row))) for row in [*listed, altered]
+    )
+    sent = [(*row, *proof[2:]) for row, proof in zip(in_order([*listed, altered]), proved)]
+    received = frame(spark, sent, f"{LAYOUT}, leaf_id bigint, siblings array<string>")
+    checked = check_proofs(received, MANIFEST_FIELDS, manifest.root())
+    assert rows(checked.where("NOT verified"), "doc_id") == [(3,)]
