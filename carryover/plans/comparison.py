@@ -26,13 +26,18 @@ from carryover.scratch import materialize
 from carryover.sources.warehouse import Warehouse
 
 STAMPS = (*LINEAGE, "create_time")
+NO_CLIENT = ""
 
 _EARLIER, _LATER = -1, 1
 _LINE = ["client_code", "table_name"]
-_NO_CLIENT = ""
 
 
-class _Model:
+def is_id(table: str, column: str) -> bool:
+    """Whether a column holds a row's own new id, or that of a row it is linked to."""
+    return column in PARENT_TABLES or column == f"{table}_id"
+
+
+class PublishedModel:
     """The published tables of one output, with each load's client."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,20 +48,27 @@ class _Model:
         loads = LoadRegister(self._warehouse).current()
         self._clients = {str(load_id): (client,) for client, load_id in loads.items()}
 
+    def rows(self, table: str) -> DataFrame:
+        """A table's rows, each with its ``_client``."""
+        rows = self._warehouse.read(table)
+        owned = lookup(rows, [F.col("load_id").cast("string")], self._clients, "_client string")
+        return owned.fillna({"_client": NO_CLIENT})
+
     def cell_hashes(self, table: str, ignored: Collection[str]) -> DataFrame:
         """Each row's ``_client`` and a hash of each cell, or null. Any id is as good as another."""
-        rows = self._warehouse.read(table)
+        rows = self.rows(table)
 
         def hashed(name: str) -> str:
-            is_id = name in PARENT_TABLES or name == f"{table}_id"
-            return f"nvl2({quoted(name)}, xxhash64({0 if is_id else quoted(name)}), NULL)"
+            value = 0 if is_id(table, name) else quoted(name)
+            return f"nvl2({quoted(name)}, xxhash64({value}), NULL) AS {quoted(name)}"
 
-        cells = [f"{hashed(name)} {quoted(name)}" for name in rows.columns if name not in ignored]
-        owned = lookup(rows, [F.col("load_id").cast("string")], self._clients, "_client string")
-        return owned.selectExpr(f"coalesce(_client, '{_NO_CLIENT}') AS _client", *cells)
+        names = [name for name in rows.columns if name not in {"_client", *ignored}]
+        return rows.selectExpr("_client", *map(hashed, names))
 
 
-def _hashed_rows(models: Mapping[int, _Model], table: str, ignored: Collection[str]) -> DataFrame:
+def _hashed_rows(
+    models: Mapping[int, PublishedModel], table: str, ignored: Collection[str]
+) -> DataFrame:
     """The rows of both sides, each with its ``sign``, its ``cells`` and one ``hash`` over them."""
     both = union_all(
         model.cell_hashes(table, ignored).withColumn("_sign", F.lit(sign))
@@ -102,10 +114,11 @@ def compare_migrations(
     link, only its presence counts. An altered row is among both ``rows_removed`` and
     ``rows_added``, and ``changed_columns`` are those whose bags of values differ. A table that one
     side lacks is empty there, and a column that it lacks is null. A client without rows in a table
-    has no line for it.
+    has no line for it. ``compare_links`` tells where the links lead.
     """
     tune(spark)
-    models = {_EARLIER: _Model(spark, earlier_dir), _LATER: _Model(spark, output_dir)}
+    folders = {_EARLIER: earlier_dir, _LATER: output_dir}
+    models = {sign: PublishedModel(spark, folder) for sign, folder in folders.items()}
     tables = sorted({table for model in models.values() for table in model.tables})
     hashed = {table: _hashed_rows(models, table, {*STAMPS, *ignored}) for table in tables}
     totals = materialize(union_all(map(_totals, hashed.values())), "totals")
@@ -117,5 +130,5 @@ def compare_migrations(
     rows = union_all(some.drop("cells") for some in suspects or [hashed[tables[0]].limit(0)])
     counts = ["earlier_rows", "later_rows", "rows_removed", "rows_added"]
     lines = zero_filled(totals.join(_unmatched(rows), _LINE, "left"), counts)
-    client = f"nullif(client_code, '{_NO_CLIENT}') AS client_code"
+    client = f"nullif(client_code, '{NO_CLIENT}') AS client_code"
     return lines.selectExpr(client, "table_name", *counts, "changed_columns")
