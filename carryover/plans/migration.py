@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -31,6 +31,7 @@ from carryover.plans.run import Run
 from carryover.plans.verdicts import migration_status
 from carryover.runtime import collect_bookkeeping, local_frame, together
 from carryover.settings import DEFAULTS, Settings
+from carryover.sources.fingerprints import fingerprint_clients
 from carryover.sources.source import Source
 from carryover.sources.target import Target
 from carryover.sources.warehouse import Warehouse
@@ -51,20 +52,38 @@ CORE_FIGURES = {
 _STEP_REPORT = "client_code string, step string, published_rows bigint, finished_in_run int"
 
 
+@contextmanager
 def _running(
     job: Callable,
     source: Source,
     output_dir: str | None,
     settings: Settings,
     judge: Callable[[], Judgement],
-) -> AbstractContextManager[Run]:
+) -> Iterator[Run]:
     """A client's delivery is known by the content of its staged rows."""
     register = LoadRegister(Warehouse(source.spark, output_dir))
     request = Request.of(job, source, settings)
-    judgement, fingerprints = together(source.spark, judge, source.client_fingerprints)
-    deliveries = {client: fingerprints.get(client, "") for client in judgement.passed}
+    fingerprint = partial(fingerprint_clients, source, register.warehouse)
+    judgement, fingerprints = together(source.spark, judge, fingerprint)
+    deliveries = {client: fingerprints.by_client.get(client, "") for client in judgement.passed}
     review = review_loads(register, deliveries, request, source.codes)
-    return Run.of_clients(source, register, request, judgement, review)
+    with Run.of_clients(source, register, request, judgement, review) as run:
+        if fingerprints.changes:
+            register.warehouse.commit(*fingerprints.changes)
+        yield run
+
+
+def build_core(
+    source: Source,
+    output_dir: str | None,
+    settings: Settings,
+    clients: Collection[str] | None = None,
+) -> Run:
+    """Build the core tables for the clients that pass and do not have them yet."""
+    judge = partial(judge_clients, source, clients)
+    with _running(migrate_staged_clients, source, output_dir, settings, judge) as run:
+        run.migrate(catalog.core_steps(settings), CODED_TABLES)
+    return run
 
 
 def migrate_staged_clients(
@@ -75,11 +94,7 @@ def migrate_staged_clients(
     clients: Collection[str] | None = None,
 ) -> DataFrame:
     """Migrate the core tables of all staged clients, and count per client what was published."""
-    source = Source(spark, data_dir)
-    judge = partial(judge_clients, source, clients)
-    with _running(migrate_staged_clients, source, output_dir, settings, judge) as run:
-        run.migrate(catalog.core_steps(settings), CODED_TABLES)
-    return run.summary(CORE_FIGURES)
+    return build_core(Source(spark, data_dir), output_dir, settings, clients).summary(CORE_FIGURES)
 
 
 def build_model(

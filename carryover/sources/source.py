@@ -11,11 +11,9 @@ from pyspark.sql.types import StructType
 
 from carryover import filesystem
 from carryover.codes.codebook import Codebook
-from carryover.functions.literals import is_among
-from carryover.functions.text import clean_text_sql, quoted
-from carryover.operators.conform import clean_columns, conform_columns, union_all, unpack
+from carryover.operators.conform import clean_columns, conform_columns, unpack
 from carryover.operators.retention import debt_retention, with_retention_flags
-from carryover.runtime import collect_bookkeeping, tune
+from carryover.runtime import tune
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources import layouts
 from carryover.sources.drop_folder import as_dropped, read_drop_folder
@@ -51,21 +49,9 @@ class Source:
         files = self.spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
         return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
-    def client_fingerprints(self) -> dict[str | None, str]:
-        """Per client, a hash of all its staged rows, in whatever order and files they lie."""
-
-        def hashed(table: str) -> DataFrame:
-            rows = self.stored(f"legacy_{table}")
-            cells = ", ".join(f"{name}, isnull({name})" for name in map(quoted, rows.columns))
-            return rows.selectExpr("client_code", f"xxhash64('{table}', {cells}) AS hash")
-
-        spellings = union_all(map(hashed, layouts.STAGED_TABLES)).groupBy("client_code")
-        totals = (
-            spellings.agg(F.expr("sum(CAST(hash AS decimal(20, 0))) AS hash"))
-            .groupBy(F.expr(f"upper({clean_text_sql('client_code')})"))
-            .agg(F.sum("hash").cast("string"))
-        )
-        return dict(collect_bookkeeping(totals, "clients"))
+    def is_given(self, name: str) -> bool:
+        """Whether other rows stand in for a table's files."""
+        return name in self._given
 
     def stored(self, name: str) -> DataFrame:
         """A table with every column that its files hold."""
