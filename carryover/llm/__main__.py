@@ -22,7 +22,9 @@ JOBS = (
     queries.sampled_segmentations,
     queries.simhash_duplicates,
     queries.document_quality,
+    queries.lines_failing_quality,
     queries.document_manifest,
+    queries.excerpt_proofs,
     queries.verified_documents,
     queries.changed_documents,
     queries.spelling_variants,

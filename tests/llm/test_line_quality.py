@@ -121,7 +121,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_removed_lines_restore_every_text(spark, data_root):
-    sample = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
+    sample = read_table(spark, data_root / "sf0.001", "documents")
     texts = [text for (text,) in rows(sample, "text")]
     texts += [*ODD_TEXTS, " Home\r\n\nA full sentence.\nWe use cookies.\n" + "x" * 10**5]
     documents = frame(spark, enumerate(texts), "doc_id bigint, text string")
