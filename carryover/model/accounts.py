@@ -55,7 +55,7 @@ def accounts(build: Build) -> list[Output]:
         "status_times",
         *_ACCOUNT_CODES,
     )
-    numbered = build.number(carried, "account", _account_order())
+    numbered = build.number(carried, "account", _account_order(), _ACCOUNT_CODES)
     stated = build.source.staged("accounts", "client_code", "client_group")
     entities = resolve_clients(stated, codes).where("resolved")
     # Every resolved client is an entity of the codebook, whose size has been checked.

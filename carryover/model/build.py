@@ -219,13 +219,20 @@ class Build:
         return reserved.first_id
 
     def number(
-        self, rows: DataFrame, table: str, order_by: Sequence[Column | str] = ()
+        self,
+        rows: DataFrame,
+        table: str,
+        order_by: Sequence[Column | str] = (),
+        codes: Sequence[str] = (),
     ) -> DataFrame:
         """Give a table's new rows their ``<table>_id``. The result is stored, so cheap to reuse.
 
         An order costs a sort of the whole rows, and is needed only where the lowest id is chosen.
+        Ids, and the ``codes`` that rules rewrite, settle a tie only after all other content. So a
+        client who is migrated again under another load or corrected rules keeps those choices.
         """
-        return assign_ids(rows, f"{table}_id", order_by, partial(self.reserve, table))
+        changing = [*codes, *[name for name in rows.columns if name.endswith("_id")]]
+        return assign_ids(rows, f"{table}_id", order_by, partial(self.reserve, table), changing)
 
     def number_by_account(self, rows: DataFrame, table: str) -> DataFrame:
         """Number at most one row per account in order, with gaps but without a shuffle."""

@@ -21,17 +21,22 @@ _POSITION_BITS = 33
 POSITION_IN_TASK = f"(monotonically_increasing_id() & {2**_POSITION_BITS - 1})"
 
 
-def _ranged(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+def _ranged(
+    rows: DataFrame, order_by: Sequence[Column | str], compared_last: Sequence[str] = ()
+) -> DataFrame:
     """Sort rows across tasks.
 
-    Ties are broken by a hash of the whole row, so that input order never shows. Exact copies
-    are told apart by the partition they came from, so that even they can fill many segments.
+    Ties are broken by a hash of the row, and then by the columns ``compared_last``, which that hash
+    leaves out. So input order never shows. Exact copies are told apart by the partition they came
+    from, so that even they can fill many segments.
     """
-    cells = ", ".join(f"{name}, isnull({name})" for name in map(quoted, rows.columns))
+    hashed = [quoted(name) for name in rows.columns if name not in compared_last]
+    cells = ", ".join(f"{name}, isnull({name})" for name in hashed) or "0"
+    order = [*order_by, "_row_hash", *map(quoted, compared_last)]
     return (
         rows.selectExpr("*", f"xxhash64({cells}) AS _row_hash", "spark_partition_id() AS _origin")
-        .repartitionByRange(*order_by, "_row_hash", "_origin")
-        .sortWithinPartitions(*order_by, "_row_hash")
+        .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order)
         .drop("_row_hash", "_origin")
     )
 
@@ -51,13 +56,15 @@ def assign_ids(
     name: str,
     order_by: Sequence[Column | str],
     first: int | Callable[[int], int] = 1,
+    compared_last: Sequence[str] = (),
 ) -> DataFrame:
     """Add consecutive ids in the given order, the same on every run.
 
     They start at ``first``, or at what that returns for the number of rows. Without an order, rows
-    are numbered where they lie, which takes neither a shuffle nor a sort.
+    are numbered where they lie, which takes neither a shuffle nor a sort. The columns
+    ``compared_last`` decide only between tied rows that are equal in all others.
     """
-    seen, ordered = Observation(), _ranged(rows, order_by) if order_by else rows
+    seen, ordered = Observation(), _ranged(rows, order_by, compared_last) if order_by else rows
     segments = _stored(ordered.observe(seen, F.count("*").alias("rows")))
     if len(segments.inputFiles()) > 1:
         sizes = dict(segments.groupBy("_segment").count().collect())

@@ -129,6 +129,18 @@ def test_ids_are_consecutive_and_blind_to_partitioning(frame, lopsided, many_par
     assert rows(assign_ids(table.limit(0), "id", ["k"])) == []
 
 
+def test_columns_compared_last_decide_only_between_otherwise_equal_rows(spark, many_partitions):
+    def numbered(offset):
+        tied = [(0, name, offset + n) for name in "abcdefgh" for n in (2, 1)]
+        table = local_frame(spark, tied, "k int, name string, owner int")
+        found = rows(assign_ids(table, "id", ["k"], compared_last=["owner"]))
+        return [(name, owner - offset) for _, _, name, owner in found]
+
+    first = numbered(0)
+    assert numbered(500) == first
+    assert [owner for _, owner in first] == [1, 2] * 8
+
+
 def test_running_totals_cross_segments(frame, lopsided, many_partitions):
     table = frame("k int, place int, v int", *lopsided).repartition(3)
     groups = [
