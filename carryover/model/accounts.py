@@ -11,7 +11,14 @@ from carryover.codes.users import with_user
 from carryover.functions.dates import parse_mixed_date
 from carryover.model.build import CROSSWALK, DEBT, OWNER, Build, Output, after, single_load
 from carryover.operators.conform import union_all
-from carryover.operators.joins import best_match, insert_missing, lookup, one_per_key, update_from
+from carryover.operators.joins import (
+    best_match,
+    insert_missing,
+    lookup,
+    one_per_key,
+    shuffled,
+    update_from,
+)
 from carryover.operators.ordering import assign_ids
 from carryover.operators.reshape import zip_explode
 from carryover.scratch import discarding_intermediates
@@ -89,7 +96,7 @@ def workflow_lines(build: Build) -> list[Output]:
 def status_history(build: Build) -> list[Output]:
     """One status change per item of an account's status list, on its latest workflow line."""
     latest = F.max("workflow_line_id").alias("workflow_line_id")
-    lines = build.table("workflow_line").groupBy("account_id").agg(latest)
+    lines = shuffled(build.table("workflow_line").groupBy("account_id").agg(latest))
     rows = build.table("account").where("debt_code IS NOT NULL").join(lines, "account_id", "left")
     items = zip_explode(
         rows.drop("status_id"), {"status": "status_history", "time": "status_times"}
@@ -148,7 +155,8 @@ def treatment_plans(build: Build) -> list[Output]:
     ]
     rows = build.migrated_accounts().select(*OWNER, "current_treatment", "next_step_no")
     headers = build.number(best_match(rows, DEBT, most_advanced), "treatment_plan", DEBT)
-    steps = build.events("TREATMENT").join(headers.select(*OWNER, "treatment_plan_id"), list(DEBT))
+    plans = shuffled(headers.select(*OWNER, "treatment_plan_id"))
+    steps = build.events("TREATMENT").join(plans, list(DEBT))
     lines = steps.selectExpr(
         "treatment_plan_id", *OWNER, "event_time AS treatment_date", "step", "code", "result"
     )
@@ -168,8 +176,9 @@ def account_names_and_contacts(build: Build) -> list[Output]:
     )
     names = best_match(named, DEBT, ["origin", "party_code", "name"]).select(*DEBT, "name")
     attempts = one_per_key(build.events("CONTACT"), DEBT, F.max("event_time").alias("latest"))
-    updated = update_from(build.table("account"), names, DEBT, {"account_name": F.col("name")})
-    updated = update_from(updated, attempts, DEBT, {"last_contact": F.col("latest")})
+    rows = build.table("account")
+    updated = update_from(rows, shuffled(names), DEBT, {"account_name": F.col("name")})
+    updated = update_from(updated, shuffled(attempts), DEBT, {"last_contact": F.col("latest")})
     return [Output("account", updated, updates=True)]
 
 

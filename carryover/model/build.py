@@ -25,7 +25,7 @@ from carryover.functions.literals import is_among
 from carryover.model.isolation import Failure, isolate
 from carryover.model.progress import Progress, Trace
 from carryover.operators.buckets import SLICE
-from carryover.operators.joins import resolve_keys
+from carryover.operators.joins import resolve_keys, shuffled
 from carryover.operators.ordering import assign_ids
 from carryover.runtime import concurrently, local_frame
 from carryover.scratch import discarding_intermediates
@@ -183,9 +183,9 @@ class Build:
     def migrated(self, rows: DataFrame) -> DataFrame:
         """The rows whose debt migrates, with that debt's ``account_id``."""
         if self.bucketed_crosswalk is None or SLICE not in rows.columns:
-            return rows.join(self.owners(), list(DEBT))
+            return rows.join(shuffled(self.owners()), list(DEBT))
         self.trace.reads.add(CROSSWALK)
-        return rows.join(self.bucketed_crosswalk, [*DEBT, SLICE]).drop(SLICE)
+        return rows.join(shuffled(self.bucketed_crosswalk), [*DEBT, SLICE]).drop(SLICE)
 
     def has(self, table: str) -> bool:
         """Whether these loads have built a table."""
@@ -209,7 +209,7 @@ class Build:
         ``derived`` names further parts of the key, which are worked out on both sides.
         """
         derived = dict(derived or {})
-        parents = self.table(parent).where(where).withColumns(derived)
+        parents = shuffled(self.table(parent).where(where).withColumns(derived))
         linked = resolve_keys(rows.withColumns(derived), parents, [*derived, *on], f"{parent}_id")
         return linked.drop(*derived)
 

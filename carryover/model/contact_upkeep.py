@@ -13,7 +13,7 @@ from carryover.functions.dates import moment
 from carryover.model.build import ACTIVE, Build, Output
 from carryover.model.contact_details import EMAIL, PHONE_TYPES
 from carryover.operators.conform import union_all
-from carryover.operators.joins import one_per_key, update_from
+from carryover.operators.joins import one_per_key, shuffled, update_from
 from carryover.runtime import concurrently
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
@@ -47,7 +47,7 @@ def with_primary_details(
     choices = zip(POINTERS, [best(EMAIL), best(*PHONE_TYPES), F.min("address_id")])
     chosen = one_per_key(candidates, ["contact_id"], *[c.alias(f"_{name}") for name, c in choices])
     assign = {name: F.col(f"_{name}") for name in POINTERS}
-    return update_from(contacts, chosen, ["contact_id"], assign)
+    return update_from(contacts, shuffled(chosen), ["contact_id"], assign)
 
 
 def audit_snapshots(build: Build) -> list[Output]:

@@ -10,7 +10,7 @@ from carryover.model.build import OWNER, PARTY, Build, Output, after, single_loa
 from carryover.model.messages import PHONE_CALLS, VOICE_RESPONSE, posted_documents
 from carryover.model.parties import related_parties, with_contact
 from carryover.operators.conform import union_all
-from carryover.operators.joins import keep_matching, one_per_key
+from carryover.operators.joins import keep_matching, one_per_key, shuffled
 from carryover.settings import DEFAULTS, Settings
 
 ATTEMPTED, DELIVERED = 1, 2
@@ -47,7 +47,7 @@ def correspondence(build: Build) -> list[Output]:
     asked = F.when(F.max(is_any_of("solicited", "Y")), "Y").alias("solicited")
     document = ["doc_hist_code", "load_id"]
     emails = build.events("EMAIL").drop("solicited")
-    emails = emails.join(one_per_key(documents, document, asked), document)
+    emails = emails.join(shuffled(one_per_key(documents, document, asked)), document)
     events = union_all(
         [
             timeline(build.events("SMS"), "SMS", "error_message IS NULL"),
@@ -60,7 +60,7 @@ def correspondence(build: Build) -> list[Output]:
             timeline(build.events("CONTACT"), call_channel("contact_type"), "false"),
         ]
     ).where("zid IS NOT NULL AND channel IS NOT NULL")
-    addressed = keep_matching(events.distinct(), build.staged("parties"), PARTY)
+    addressed = keep_matching(events.distinct(), shuffled(build.staged("parties")), PARTY)
     return [Output("correspondence", with_contact(build, build.migrated(addressed)))]
 
 

@@ -23,6 +23,7 @@ from carryover.operators.notes import (
     fold_histories,
     fold_notes,
     fold_pages,
+    gather_debts,
     join_blocks,
     refuse_overlong,
     within_limit,
@@ -147,7 +148,7 @@ def treatment_entries(build: Build) -> list[Output]:
 
     def fold(rows: DataFrame, split: bool, page_size: int | None = None) -> DataFrame:
         heading = (F.lit(f"{BLOCK_GAP}--- "), print_minutes("entry_date"), F.lit(f" ---{CRLF}"))
-        blocks = build.migrated(rows if split else rows.repartition(*DEBT)).withColumns(
+        blocks = gather_debts(rows, split, build.owners()).withColumns(
             {"entry": F.concat(*heading, "entry"), "age": newest_first("entry_date")}
         )
         figures = {"entry_date": F.max, "source_rows": F.sum}

@@ -16,7 +16,7 @@ from carryover.model.contact_details import EMAIL, HOME, MOBILE, WORK, new_addre
 from carryover.model.parties import new_contacts, related_parties, with_contact
 from carryover.operators.aggregate import merge_duplicates
 from carryover.operators.conform import unpack
-from carryover.operators.joins import one_per_key
+from carryover.operators.joins import one_per_key, shuffled
 from carryover.operators.reshape import unpivot_roles, zip_explode
 from carryover.settings import DEFAULTS, Settings
 
@@ -164,7 +164,7 @@ def _parties_of_incidents(build: Build, origin: str) -> DataFrame:
     """The party rows of debts that have an incident, with the id of the debt's first."""
     firsts = [F.min(name).alias(name) for name in ("account_id", "incident_id")]
     parties = build.staged("parties").where(F.col("origin") == origin)
-    return parties.join(one_per_key(build.table("incident"), DEBT, *firsts), list(DEBT))
+    return parties.join(shuffled(one_per_key(build.table("incident"), DEBT, *firsts)), list(DEBT))
 
 
 @after(incidents)

@@ -15,7 +15,7 @@ from carryover.model.build import DEBT, OWNER, Build, Output, after, single_load
 from carryover.model.lists import typed_items
 from carryover.operators.aggregate import merge_duplicates, require_equal_totals
 from carryover.operators.conform import union_all
-from carryover.operators.joins import one_per_key, resolve_keys
+from carryover.operators.joins import one_per_key, resolve_keys, shuffled
 from carryover.operators.reshape import unpivot_roles
 from carryover.runtime import collect_bookkeeping, local_frame
 from carryover.settings import DEFAULTS, Settings
@@ -82,7 +82,7 @@ def costs(build: Build) -> list[Output]:
     sound = staged.where(~is_among("client_code", {row.client_code for row in undecided}))
     long_form = typed_charges(sound, types, *DEBT, "client_code")
     starts = one_per_key(build.staged("accounts"), DEBT, F.min("date_of_debt").alias("cost_date"))
-    dated = build.migrated(long_form).join(starts, list(DEBT))
+    dated = build.migrated(long_form).join(shuffled(starts), list(DEBT))
     reasons = local_frame(build.source.spark, undecided, profile.schema.toDDL())
 
     def check(landed: DataFrame) -> None:
@@ -171,7 +171,7 @@ def allocations(build: Build) -> list[Output]:
         .select(*OWNER, "payment", "invoice", *amounts)
         .distinct()
     )
-    published = build.table("payment").withColumns(payment)
+    published = shuffled(build.table("payment").withColumns(payment))
     linked = resolve_keys(distinct, published, [*DEBT, "payment"], "payment_id")
     parts = [
         {"type_id": PRINCIPAL, "amount": F.col("allocated_principal"), "sought": F.col("invoice")},
@@ -181,7 +181,7 @@ def allocations(build: Build) -> list[Output]:
     allocated = (
         unpivot_roles(linked, [*OWNER, "payment_id", "payment.zid"], parts)
         .where("amount != 0")
-        .join(_allocation_targets(build), [*DEBT, "type_id", "sought"], "left")
+        .join(shuffled(_allocation_targets(build)), [*DEBT, "type_id", "sought"], "left")
         .where(f"allocated_to IS NOT NULL OR type_id = {OVERPAYMENT}")
     )
     return [Output("allocation", allocated.drop("sought"))]
@@ -201,7 +201,7 @@ def account_totals(build: Build) -> list[Output]:
         "total_principal": build.table("principal"),
         "total_cost": build.table("cost"),
         "total_payment": standing,
-        "total_overpayment": overpaid.join(standing, "payment_id", "left_semi"),
+        "total_overpayment": overpaid.join(shuffled(standing), "payment_id", "left_semi"),
     }
     claims = {
         "stated_principal": F.col("total_principal"), "stated_payment": F.col("total_payment")

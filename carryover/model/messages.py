@@ -11,7 +11,7 @@ from carryover.functions.text import is_any_of
 from carryover.model.build import OWNER, PARTY, Build, Output, after, single_load
 from carryover.model.parties import related_parties, with_contact
 from carryover.operators.conform import union_all
-from carryover.operators.joins import flag_matching, lookup
+from carryover.operators.joins import flag_matching, lookup, shuffled
 from carryover.settings import DEFAULTS, Settings
 
 # Statuses of the new system for text messages and for printing.
@@ -46,7 +46,7 @@ def posted_documents(build: Build) -> DataFrame:
 
 def _with_known_party(build: Build, rows: DataFrame) -> DataFrame:
     """Blank out a ``party_code`` that is no party of the row's own debt."""
-    flagged = flag_matching(rows, build.staged("parties"), PARTY, "_known")
+    flagged = flag_matching(rows, shuffled(build.staged("parties")), PARTY, "_known")
     return flagged.withColumn("party_code", F.expr("IF(_known, party_code, NULL)")).drop("_known")
 
 

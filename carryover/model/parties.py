@@ -11,7 +11,7 @@ from carryover.functions.text import is_any_of
 from carryover.model.accounts import accounts
 from carryover.model.build import OWNER, PARTY, Build, Output, after, single_load
 from carryover.operators.aggregate import merge_duplicates
-from carryover.operators.joins import best_match, update_from
+from carryover.operators.joins import best_match, shuffled, update_from
 from carryover.settings import DEFAULTS, Settings
 
 # Contact types of the new system.
@@ -117,7 +117,7 @@ def _pointing_at_representatives(build: Build, numbered: DataFrame) -> DataFrame
     if shared == {settings.debtor_relationship_id}:
         assign["relationship_id"] = F.lit(settings.demoted_relationship_id)
         assign["former_relationship_id"] = F.col("relationship_id")
-    firsts = best_match(candidates, PARTY, ["first_id"])
+    firsts = shuffled(best_match(candidates, PARTY, ["first_id"]))
     links = build.table("account_contact")
     return update_from(links, firsts, PARTY, assign, where=F.col("role") == "debtor")
 

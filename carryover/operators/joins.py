@@ -32,6 +32,16 @@ def one_per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
     return hashed.groupBy(*keys, "_key_hash").agg(*aggregates).drop("_key_hash")
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the data, so that neither side is broadcast.
+
+    Spark judges each join alone, and by compressed size, so a job of many joins can pull tables of
+    a million rows through the driver dozens of times. Each task hashes its share of this side
+    instead, which spares the other a sort. It must come to the join narrow, with one row per key.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def best_match(
     candidates: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
 ) -> DataFrame:

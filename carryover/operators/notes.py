@@ -50,6 +50,19 @@ def _debt_of(owners: DataFrame | None) -> Sequence[str]:
     return DEBT if owners is None else owners.columns
 
 
+def gather_debts(rows: DataFrame, split: bool, owners: DataFrame | None = None) -> DataFrame:
+    """Bring each debt's rows into one task unless ``split``, and join them with any ``owners``.
+
+    Only the owners of split debts may be broadcast: they are few, and their rows stay spread out.
+    """
+    shared = [name for name in _debt_of(owners) if name in rows.columns]
+    if not split:
+        rows = rows.repartition(*shared)
+    if owners is None:
+        return rows
+    return rows.join(owners if split else owners.hint("merge"), shared)
+
+
 def _marked_lines(
     notes: DataFrame, split: bool, owners: DataFrame | None = None, numbered: bool = False
 ) -> DataFrame:
@@ -66,10 +79,7 @@ def _marked_lines(
         "coalesce(operator, '') AS operator",
         "coalesce(text, '') AS text",
     )
-    if not split:
-        lines = lines.repartition(*shared)
-    if owners is not None:
-        lines = lines.join(owners, shared)
+    lines = gather_debts(lines, split, owners)
     return _mark_across_tasks(lines, debt, numbered) if split else _mark_within_task(lines, debt)
 
 

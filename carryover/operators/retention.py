@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.functions.dates import moment, parse_mixed_date
-from carryover.operators.joins import flag_matching, one_per_key
+from carryover.operators.joins import flag_matching, one_per_key, shuffled
 from carryover.settings import Settings
 
 _OWN_CLAUSES = ("still_open", "closed_recently", "recent_last_pay")
@@ -47,7 +47,7 @@ def with_retention_flags(
     all the other rows, also those for which a comparison had no answer.
     """
     own = _with_own_clauses(accounts, settings)
-    flagged = flag_matching(own, _recent(payments, settings), debt, "recent_payment")
+    flagged = flag_matching(own, shuffled(_recent(payments, settings)), debt, "recent_payment")
     return flagged.withColumn("kept", F.expr(" OR ".join(CLAUSES)))
 
 

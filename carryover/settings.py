@@ -52,7 +52,7 @@ class Settings:
         partition_accounts: Loads get folders of their own if they average this many accounts.
             Smaller ones share their files, which would otherwise be many and tiny.
         bucket_accounts: A migration of this many accounts buckets its staging by debt. With fewer,
-            Spark broadcasts the crosswalk, so that there is no shuffle to save.
+            each step shuffles its own rows to the crosswalk.
     """
 
     as_of: datetime = datetime(2025, 7, 15, 12, 0)
