@@ -67,11 +67,11 @@ def _histories(
     """Number one entry per debt, or its pages where the settings ask for those.
 
     ``fold(rows, split, page_size)`` joins the rows' texts. A history above the limit always fails;
-    where some debt has very many rows, the texts are measured first, so that it fails early.
+    where a debt of these loads has very many rows, the texts are measured first, to fail early.
     """
     settings, limit = build.settings, build.settings.max_entry_characters
     rows = build.with_load(staged)
-    heavy = heavy_debts(staged, settings)
+    heavy = heavy_debts(rows, settings)
     if settings.entry_page_characters:
         pages = heavy.apart(rows, partial(fold, page_size=settings.entry_page_characters))
         return build.number(pages, "entry", ["account_id", "page_no"])
