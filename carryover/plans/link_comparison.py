@@ -23,7 +23,8 @@ from carryover.scratch import materialize
 
 _TABLE = ["client_code", "table_name"]
 _COLUMN = [*_TABLE, "column_name"]
-_PARENT = ["later", "client_code", "parent_table", "parent_id"]
+# Join keys lead with their most varied column, since Spark sorts fastest when the first decides.
+_PARENT = ["parent_id", "later", "client_code", "parent_table"]
 _LINKS = "array<struct<column_name string, parent_table string, parent_id bigint>>"
 _UNSET, _DANGLING = 0, 1
 
@@ -55,7 +56,7 @@ def _digests(model: PublishedModel, table: str, ignored: Collection[str]) -> Dat
 def _destinations(digests: DataFrame) -> DataFrame:
     """What each id ``leads_to``: its row's content if both sides have that, or else its debt."""
     parents = digests.where(is_among("table_name", set(PARENT_TABLES.values())))
-    alike = [*_TABLE, "content"]
+    alike = ["content", *_TABLE]
     sides = one_per_key(parents, alike, F.expr("min(later) != max(later) AS on_both_sides"))
     known = parents.join(sides, alike).withColumnsRenamed(
         {"table_name": "parent_table", "id": "parent_id"}
