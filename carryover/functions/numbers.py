@@ -50,6 +50,22 @@ def parse_integer(column: str) -> Column:
     return F.expr(parse_integer_sql(column))
 
 
+def signed_total_sql(value: str, sign: str) -> str:
+    """Aggregate, as SQL: the exact sum of 64-bit values, each taken with a ``sign`` of 1 or -1.
+
+    Decimals that are wide enough cost several objects per row. So each third of the bits is added
+    up as a plain integer, with room for two trillion rows, and only the three sums become decimals.
+    """
+    low = 2**22 - 1
+    thirds = {
+        1: f"{value} & {low}",
+        2**22: f"shiftright({value}, 22) & {low}",
+        2**44: f"shiftright({value}, 44)",
+    }
+    terms = [f"sum({sign} * ({bits})) * {weight}BD" for weight, bits in thirds.items()]
+    return f"({' + '.join(terms)})"
+
+
 def money_total(column: str) -> Column:
     """Aggregate: the exact sum, or 0 without values."""
     return F.expr(f"CAST(coalesce(sum({column}), 0) AS {MONEY_TOTAL})")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carryover.audit.loads import LINEAGE
 from carryover.errors import MigrationError
 from carryover.functions.literals import is_among, sql_literal
+from carryover.functions.numbers import signed_total_sql
 from carryover.functions.text import quoted
 from carryover.model.build import model_tables
 from carryover.model.catalog import PARENT_TABLES
@@ -83,7 +84,7 @@ def _hashed_rows(
 
 def _totals(rows: DataFrame) -> DataFrame:
     def differs(value: str) -> str:
-        return f"sum(sign * CAST({value} AS decimal(20, 0))) != 0"
+        return f"{signed_total_sql(value, 'sign')} != 0"
 
     changed = ", ".join(
         f"IF({differs(f'cells.{quoted(name)}')}, {sql_literal(name)}, NULL)"
