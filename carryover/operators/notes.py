@@ -47,7 +47,8 @@ def with_record_id(notes: DataFrame) -> DataFrame:
 
 
 def _debt_of(owners: DataFrame | None) -> Sequence[str]:
-    return DEBT if owners is None else owners.columns
+    """The debt's code leads, since Spark sorts fastest when the first key decides."""
+    return DEBT if owners is None else list(dict.fromkeys([*DEBT, *owners.columns]))
 
 
 def gather_debts(rows: DataFrame, split: bool, owners: DataFrame | None = None) -> DataFrame:
