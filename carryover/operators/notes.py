@@ -19,6 +19,7 @@ from carryover.functions.dates import newest_first, oldest_first, print_minutes
 from carryover.functions.numbers import parse_integer
 from carryover.functions.text import CRLF, utf16_bytes
 from carryover.operators.aggregate import ordered_concat, paged_concat
+from carryover.operators.joins import shuffled
 from carryover.operators.ordering import label_islands
 from carryover.operators.skew import HeavyKeys
 from carryover.settings import DEFAULTS
@@ -230,7 +231,7 @@ def refuse_overlong(texts: DataFrame, limit: int, owners: DataFrame | None = Non
     sizes = texts.groupBy(*debt).agg(F.sum(F.length("text")).alias("size"))
     overlong = sizes.where(f"debt_code IS NOT NULL AND size > {limit:d}")
     if owners is not None:
-        overlong = overlong.join(owners, debt, "left_semi")
+        overlong = overlong.join(shuffled(owners), debt, "left_semi")
     if found := overlong.orderBy(*debt).take(_NAMED_DEBTS):
         named = ", ".join(str(row.debt_code) for row in found)
         load_ids = [row.load_id for row in found if "load_id" in debt]

@@ -29,6 +29,9 @@ _PREFERENCES = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Cleaning a wide table generates a method beyond the size that the JVM still compiles.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Every ordered numbering fetches three times this many whole sort keys per shuffle partition.
+    # This is what Spark samples to sort an RDD, and still balances ranges to about an eighth.
+    "spark.sql.execution.rangeExchange.sampleSizePerPartition": "20",
     # An Arrow batch lies outside the heap, once in the JVM and many times over in its worker.
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }

@@ -1,9 +1,12 @@
 """Tables that grow with a migration meet in shuffles, even where Spark would broadcast them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from carryover.model import accounts, entries, ledger
 from carryover.model.build import DEBT, single_load
+from carryover.operators.notes import refuse_overlong
+from carryover.operators.ordering import _ranged
 from carryover.settings import DEFAULTS
 from tests.comparison import rows
 from tests.tables import write_tables
@@ -43,3 +46,19 @@ def test_parents_are_not_broadcast_and_multiply_no_row(build, capsys):
     assert joins_without_broadcast(linked, capsys)
     found = rows(linked.fillna(0), "debt_code", "account_id")
     assert sorted(found) == [(0, 0), (1, 1), (2, 3), (2, 3), (3, 0)]
+
+
+def test_the_search_for_overlong_histories_broadcasts_no_crosswalk(build, capsys, monkeypatch):
+    texts, searches = build.staged("payments").selectExpr(*DEBT, "'called' AS text"), []
+    owners = build.owners()
+    monkeypatch.setattr(type(texts), "take", lambda search, _: searches.append(search))
+    refuse_overlong(texts, 100, owners)
+    [search] = searches
+    assert joins_without_broadcast(search, capsys)
+
+
+def test_a_small_sample_of_sort_keys_balances_the_ranges(spark, build, many_partitions):
+    assert int(spark.conf.get("spark.sql.execution.rangeExchange.sampleSizePerPartition")) <= 20
+    keys = spark.range(80_000).selectExpr("IF(id % 2 = 0, 7, xxhash64(id)) AS key")
+    ranges = _ranged(keys, ["key"]).groupBy(F.spark_partition_id()).count().collect()
+    assert len(ranges) == 8 and max(size for _, size in ranges) <= 30_000
