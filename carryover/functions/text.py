@@ -62,7 +62,7 @@ def normalize_label(text: Column | str) -> Column:
 
 def match_key(text: Column | str) -> Column:
     """Reduce text to A-Z and 0-9, so that ``Direct Debit`` meets ``DIRECT-DEBIT``."""
-    return F.regexp_replace(F.upper(F.coalesce(text, F.lit(""))), NOT_IN_KEYS, "")
+    return F.coalesce(F.regexp_replace(F.upper(text), NOT_IN_KEYS, ""), F.lit(""))
 
 
 def clean_reference(text: Column | str) -> Column:

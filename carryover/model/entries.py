@@ -29,7 +29,7 @@ from carryover.operators.notes import (
     within_limit,
 )
 from carryover.operators.skew import HeavyKeys
-from carryover.scratch import discarding_intermediates
+from carryover.scratch import discarding_intermediates, materialize
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.source import Source
 from carryover.sources.warehouse import Warehouse
@@ -61,22 +61,27 @@ def whole_histories(notes: DataFrame, settings: Settings) -> DataFrame:
     return fold_histories(notes, heavy, settings.newest_notes_first, limit)
 
 
+def _debt_sizes(rows: DataFrame, text: str) -> DataFrame:
+    """Each debt's ``lines`` and ``characters``, stored, so that one scan serves all checks."""
+    figures = (F.count("*").alias("lines"), F.sum(F.length(text)).alias("characters"))
+    return materialize(rows.groupBy(*DEBT).agg(*figures), "sizes")
+
+
 def _histories(
-    build: Build, staged: DataFrame, text: str, fold: Callable[..., DataFrame]
+    build: Build, rows: DataFrame, sizes: DataFrame, fold: Callable[..., DataFrame]
 ) -> DataFrame:
     """Number one entry per debt, or its pages where the settings ask for those.
 
     ``fold(rows, split, page_size)`` joins the rows' texts. A history above the limit always fails;
-    where a debt of these loads has very many rows, the texts are measured first, to fail early.
+    where a debt of these loads has very many rows, the debts' ``sizes`` make it fail early.
     """
     settings, limit = build.settings, build.settings.max_entry_characters
-    rows = build.with_load(staged)
-    heavy = heavy_debts(rows, settings)
+    heavy = HeavyKeys.among(sizes, "debt_code", settings.heavy_rows, "lines")
     if settings.entry_page_characters:
         pages = heavy.apart(rows, partial(fold, page_size=settings.entry_page_characters))
         return build.number(pages, "entry", ["account_id", "page_no"])
     if heavy.any_large:
-        refuse_overlong(rows.selectExpr(*DEBT, f"{text} AS text"), limit, build.owners())
+        refuse_overlong(sizes, limit, build.owners(), "characters")
     return build.number_by_account(within_limit(heavy.apart(rows, fold), limit), "entry")
 
 
@@ -89,21 +94,23 @@ def _entries(build: Build, rows: DataFrame, kind: str, type_id: int, *columns: s
 @after(accounts)
 def note_entries(build: Build) -> list[Output]:
     """One entry per debt with its whole note history, published only if it arrived intact."""
+    notes = build.staged("notes")
+    sizes = _debt_sizes(notes, "text")
 
     def fold(rows: DataFrame, split: bool, page_size: int | None = None) -> DataFrame:
         newest = build.settings.newest_notes_first
         return fold_entries(rows, split, newest, build.owners(), page_size)
 
     def check(written: DataFrame) -> None:
-        debts = build.migrated(build.staged("notes").groupBy(*DEBT).count())
+        debts = build.migrated(sizes)
         counted = ("load_id", "int(page_no = 1) AS entries", "source_rows AS lines", "torn")
         require_equal_totals(
             "note entries",
-            debts.selectExpr("load_id", "1 AS entries", "count AS lines", "0 AS torn"),
+            debts.selectExpr("load_id", "1 AS entries", "lines", "0 AS torn"),
             written.withColumn("torn", (~_is_intact()).cast("int")).selectExpr(*counted),
         )
 
-    histories = _histories(build, build.source.staged("notes"), "text", fold)
+    histories = _histories(build, notes, sizes, fold)
     dated = histories.withColumn("entry_date", F.coalesce("last_note_date", build.now))
     counts = ("page_no", "source_rows", "record_count AS source_records", "folded_bytes")
     entries = _entries(build, dated, "notes", NOTE_ENTRY_TYPE_ID, *counts)
@@ -154,10 +161,11 @@ def treatment_entries(build: Build) -> list[Output]:
         figures = {"entry_date": F.max, "source_rows": F.sum}
         return join_blocks(blocks, OWNER, ["age"], figures, split, page_size)
 
+    own = build.with_load(steps)
     if build.settings.fold_notes:
-        entries = _histories(build, steps, "entry", fold)
+        entries = _histories(build, own, _debt_sizes(own, "entry"), fold)
     else:
-        single = build.migrated(build.with_load(steps)).selectExpr("*", "1L AS page_no")
+        single = build.migrated(own).selectExpr("*", "1L AS page_no")
         entries = build.number(single, "entry", ["account_id", "entry_date"])
     type_id = treatment_entry_type(build.codes)
     described = _entries(build, entries, "treatments", type_id, "page_no", "source_rows")

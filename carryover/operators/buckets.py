@@ -89,7 +89,8 @@ class SlicedBuckets:
         """Store each row once, in a slice that its content decides. Null keys are spread too."""
         cells = F.xxhash64(*map(quoted, rows.columns))
         slices = F.when(F.isnull(keys[0]), self.count).otherwise(F.expr("nvl(_slices, 1)"))
-        dealt = self._with_slices(rows, keys[0]).withColumn(SLICE, F.pmod(cells, slices))
+        place = F.when(slices > 1, F.pmod(cells, slices)).otherwise(0)
+        dealt = self._with_slices(rows, keys[0]).withColumn(SLICE, place)
         return self._store(dealt, keys, sort_first)
 
     def store_dimension(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

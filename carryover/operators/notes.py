@@ -221,14 +221,16 @@ def fold_entries(
     return join_blocks(pieces, _debt_of(owners), _HISTORY_ORDER, _HISTORY_FIGURES, split, page_size)
 
 
-def refuse_overlong(texts: DataFrame, limit: int, owners: DataFrame | None = None) -> None:
+def refuse_overlong(
+    texts: DataFrame, limit: int, owners: DataFrame | None = None, size: str = "length(text)"
+) -> None:
     """Raise, before anything is folded, if the ``text`` of a debt's rows is alone above a limit.
 
     The error names the debts, and their loads if the rows have any. Given ``owners``, only those
-    debts count.
+    debts count. Texts that were measured beforehand need only their ``size``.
     """
     debt = [name for name in _debt_of(owners) if name in texts.columns]
-    sizes = texts.groupBy(*debt).agg(F.sum(F.length("text")).alias("size"))
+    sizes = texts.groupBy(*debt).agg(F.expr(f"sum({size}) AS size"))
     overlong = sizes.where(f"debt_code IS NOT NULL AND size > {limit:d}")
     if owners is not None:
         overlong = overlong.join(shuffled(owners), debt, "left_semi")

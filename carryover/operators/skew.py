@@ -28,18 +28,21 @@ class HeavyKeys:
     any_large: bool = False
 
     @classmethod
-    def among(cls, rows: DataFrame, column: str, heavy_rows: int) -> HeavyKeys:
+    def among(cls, rows: DataFrame, column: str, heavy_rows: int, weight: str = "1") -> HeavyKeys:
         """Find the heavy values, reading only that column.
 
+        Rows that were counted beforehand each stand for as many as their ``weight`` says.
+
         A group of up to ``heavy_rows`` rows is never heavy, and one of ten times as many always
         is. In between, splitting pays only if the group exceeds one core's share of the table.
         """
-        counts = rows.where(F.isnotnull(column)).groupBy(column).count()
+        count = F.expr(f"sum({weight}) AS count")
+        counts = rows.where(F.isnotnull(column)).groupBy(column).agg(count)
         large = dict(counts.where(F.col("count") > heavy_rows).take(MAX_LISTED_KEYS + 1))
         if not large:
             return cls(column, [])
         cores = max(rows.sparkSession.sparkContext.defaultParallelism, _FEWEST_CORES)
-        limit = max(heavy_rows, min(rows.count() // cores, 10 * heavy_rows))
+        limit = max(heavy_rows, min(rows.agg(count).first()[0] // cores, 10 * heavy_rows))
         if len(large) > MAX_LISTED_KEYS:
             large = dict(counts.where(F.col("count") > limit).take(MAX_LISTED_KEYS + 1))
         return cls(column, [value for value, size in large.items() if size > limit], True)

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carryover.functions.numbers import signed_total_sql
 from carryover.functions.text import clean_text_sql, quoted
 from carryover.operators.conform import union_all
 from carryover.runtime import collect_bookkeeping, concurrently, local_frame
@@ -60,10 +61,11 @@ class _StagedTable:
     def sums(self, first: int, last: int) -> DataFrame:
         """The ``hash`` per client of each file last modified within a span. No other is read."""
         cells = ", ".join(f"{name}, isnull({name})" for name in map(quoted, self._rows.columns))
-        row_hash = f"CAST(xxhash64('{self.name}', {cells}) AS decimal(20, 0)) AS hash"
+        row_hash = f"xxhash64('{self.name}', {cells}) AS hash"
         hashed = self._rows.selectExpr(*self._file, "client_code", row_hash)
         due = hashed.where(F.col("modified").between(first, last))
-        return self._named(due.groupBy(due.columns[:-1]).agg(F.sum("hash").alias("hash")))
+        total = F.expr(signed_total_sql("hash", "1")).cast("decimal(30, 0)")
+        return self._named(due.groupBy(due.columns[:-1]).agg(total.alias("hash")))
 
     def _named(self, rows: DataFrame) -> DataFrame:
         layout = F.xxhash64(F.lit(self._rows.schema.simpleString()))
