@@ -27,6 +27,13 @@ _COLUMN = [*_TABLE, "column_name"]
 _PARENT = ["parent_id", "later", "client_code", "parent_table"]
 _LINKS = "array<struct<column_name string, parent_table string, parent_id bigint>>"
 _UNSET, _DANGLING = 0, 1
+_ALL_PARENTS = frozenset(PARENT_TABLES.values())
+
+
+def _parents_of(table: str, columns: Collection[str]) -> dict[str, str]:
+    """The table that each of a table's link columns leads to."""
+    links = PARENT_TABLES.keys() - {f"{table}_id"}
+    return {name: PARENT_TABLES[name] for name in columns if name in links}
 
 
 def _digests(model: PublishedModel, table: str, ignored: Collection[str]) -> DataFrame:
@@ -39,9 +46,8 @@ def _digests(model: PublishedModel, table: str, ignored: Collection[str]) -> Dat
         return f"xxhash64({', '.join([sql_literal(table), *cells])})"
 
     links = [
-        f"struct('{name}', '{PARENT_TABLES[name]}', bigint({name}) AS id)"
-        for name in names
-        if name in PARENT_TABLES and name != own_id
+        f"struct('{name}', '{parent}', bigint({name}) AS id)"
+        for name, parent in _parents_of(table, names).items()
     ]
     return rows.selectExpr(
         "_client AS client_code",
@@ -53,25 +59,41 @@ def _digests(model: PublishedModel, table: str, ignored: Collection[str]) -> Dat
     )
 
 
-def _destinations(digests: DataFrame) -> DataFrame:
+def _destinations(digests: DataFrame, tables: Collection[str]) -> DataFrame:
     """What each id ``leads_to``: its row's content if both sides have that, or else its debt."""
-    parents = digests.where(is_among("table_name", set(PARENT_TABLES.values())))
+    parents = digests.where(is_among("table_name", tables))
     alike = ["content", *_TABLE]
-    sides = one_per_key(parents, alike, F.expr("min(later) != max(later) AS on_both_sides"))
-    known = parents.join(sides, alike).withColumnsRenamed(
+    sides = one_per_key(parents, alike, F.expr("min(later) = max(later) AS altered"))
+    known = parents.join(sides.where("altered").hint("merge"), alike, "left").withColumnsRenamed(
         {"table_name": "parent_table", "id": "parent_id"}
     )
-    return one_per_key(known, _PARENT, F.expr("min(IF(on_both_sides, content, debt)) AS leads_to"))
+    return one_per_key(known, _PARENT, F.expr("min(IF(altered, debt, content)) AS leads_to"))
 
 
-def _followed_links(digests: DataFrame) -> DataFrame:
+def _followed_links(digests: DataFrame, parents: Collection[str] = _ALL_PARENTS) -> DataFrame:
     """Every link with what it ``leads_to``. The many that are not set stay out of the join."""
     links = digests.selectExpr("later", *_TABLE, "content", "inline(links)")
     unset = links.where("parent_id IS NULL").withColumn("leads_to", F.lit(_UNSET))
-    followed = links.where("parent_id IS NOT NULL").join(_destinations(digests), _PARENT, "left")
+    destinations = _destinations(digests, parents)
+    followed = links.where("parent_id IS NOT NULL").join(destinations, _PARENT, "left")
     return union_all([unset, followed.fillna({"leads_to": _DANGLING})])
 
 
+def _paired(links: DataFrame) -> DataFrame:
+    """Pair the two sides' rows of equal content, and count the pairs whose link ``stayed``.
+
+    Links that both sides have equally often pair off among themselves whatever their content, so
+    they are added up where they lie and only the others are shuffled again.
+    """
+    return (
+        links.groupBy("content", "leads_to", *_COLUMN)
+        .agg(F.expr("count_if(NOT later) AS was"), F.expr("count_if(later) AS now"))
+        .withColumn("unsettled", F.expr("IF(was = now, NULL, content)"))
+        .groupBy("unsettled", *_COLUMN)
+        .agg(F.expr("least(sum(was), sum(now)) AS paired"), F.expr("sum(least(was, now)) stayed"))
+    )
+
+
 def compare_links(
     spark: SparkSession, output_dir: str, earlier_dir: str, ignored: Collection[str] = ()
 ) -> DataFrame:
@@ -91,12 +113,14 @@ def compare_links(
         for later, model in models.items()
         for table in model.tables
     )
+    parents = {
+        parent
+        for model in models.values()
+        for table in model.tables
+        for parent in _parents_of(table, model.rows(table).columns).values()
+    }
     return (
-        _followed_links(materialize(digests, "digests"))
-        .groupBy(*_COLUMN, "content", "leads_to")
-        .agg(F.expr("count_if(NOT later) AS was"), F.expr("count_if(later) AS now"))
-        .groupBy(*_COLUMN, "content")
-        .agg(F.expr("least(sum(was), sum(now)) AS paired"), F.expr("sum(least(was, now)) stayed"))
+        _paired(_followed_links(materialize(digests, "digests"), parents))
         .groupBy(*_COLUMN)
         .agg(F.expr("sum(paired) AS rows_compared"), F.expr("sum(paired - stayed) AS rows_moved"))
         .withColumn("client_code", F.nullif("client_code", F.lit(NO_CLIENT)))

@@ -1,8 +1,9 @@
-"""The order in which a comparison of links sorts the sides of its joins."""
+"""What a comparison of links sorts and shuffles."""
 
 import re
 
-from carryover.plans.link_comparison import _followed_links
+from carryover.plans.link_comparison import _followed_links, _paired
+from tests.shuffles import shuffled_rows
 
 
 def test_links_are_sorted_by_id_or_content_first(spark, session_conf, capsys):
@@ -18,3 +19,17 @@ def test_links_are_sorted_by_id_or_content_first(spark, session_conf, capsys):
     )
     _followed_links(digests).explain()
     assert set(re.findall(r"Sort \[(\w+)", capsys.readouterr().out)) == {"parent_id", "content"}
+
+
+def test_only_links_that_differ_are_shuffled_again(spark):
+    links = spark.range(4000).selectExpr(
+        "'A' AS client_code",
+        "'cost' AS table_name",
+        "'account_id' AS column_name",
+        "id DIV 2 AS content",
+        "IF(id = 1, -1, id DIV 2) AS leads_to",
+        "id % 2 = 1 AS later",
+    )
+    totals = _paired(links).groupBy().sum("paired", "stayed")
+    assert totals.collect() == [(2000, 1999)]
+    assert 0 < shuffled_rows(totals, "unsettled") < 20
