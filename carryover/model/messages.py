@@ -74,7 +74,7 @@ def text_messages(build: Build) -> list[Output]:
         f"IF(error_message IS NULL, {SMS_SENT}, {SMS_FAILED}) AS status_id",
     )
     linked = with_contact(build, messages)
-    return [Output("sms", build.number(linked, "sms"))]
+    return [Output("sms", build.number(linked, "sms", ["debt_code", "zid"]))]
 
 
 @after(related_parties)
