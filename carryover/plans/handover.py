@@ -20,6 +20,7 @@ from carryover.model.build import ACTIVE, CROSSWALK, Build, model_tables
 from carryover.model.catalog import PARENT_TABLES
 from carryover.model.progress import Trace
 from carryover.operators.conform import union_all
+from carryover.operators.joins import shuffled
 from carryover.operators.ordering import assign_ids
 from carryover.runtime import collect_bookkeeping
 from carryover.scratch import discarding_intermediates
@@ -95,7 +96,8 @@ def _overrun_loads(build: Build, target: Target, tables: Mapping[str, DataFrame]
     if tables["account"].where(F.col("account_id") < next_id).isEmpty():
         return set()
     exposed = _own_ids(tables).where(F.col("row_id") < next_id)
-    overrun = exposed.join(target.rows(), "row_id", "left_semi").select("load_id").distinct()
+    taken = shuffled(target.rows().select("row_id"))
+    overrun = exposed.join(taken, "row_id", "left_semi").select("load_id").distinct()
     return {row.load_id for row in collect_bookkeeping(overrun, "loads")}
 
 

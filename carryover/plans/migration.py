@@ -20,7 +20,7 @@ from carryover.model.build import Step
 from carryover.model.entries import treatment_entry_type
 from carryover.model.progress import PROGRESS
 from carryover.operators.conform import union_all
-from carryover.operators.joins import flag_matching
+from carryover.operators.joins import flag_matching, shuffled
 from carryover.plans.figures import DISTINCT_PAYMENTS, NOTE_ENTRIES, Figure
 from carryover.plans.gates import SUCCESS, Judgement, judge_clients
 from carryover.plans.loads import LoadRegister, Request
@@ -184,8 +184,8 @@ def migrate_into_target(
         .selectExpr("row_id AS account_id", "entity_id", "load_id", "debt_code")
         .withColumn("is_new", is_among("load_id", build.load_ids))
     )
-    earlier = accounts.where("NOT is_new")
-    added = flag_matching(accounts.where("is_new"), earlier, ["debt_code"], "already_present")
+    new, earlier = accounts.where("is_new"), accounts.where("NOT is_new")
+    added = flag_matching(new, shuffled(earlier), ["debt_code"], "already_present")
     doubled = added.where("already_present").groupBy("load_id").agg(F.count_distinct("debt_code"))
     owners = {load.load_id: load.client_code for load in build.loads}
     for load_id, debts in sorted(collect_bookkeeping(doubled, "clients")):

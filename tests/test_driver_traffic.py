@@ -1,5 +1,7 @@
 """Tables that grow with a migration meet in shuffles, even where Spark would broadcast them."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from carryover.model import accounts, entries, ledger
 from carryover.model.build import DEBT, single_load
 from carryover.operators.notes import refuse_overlong
 from carryover.operators.ordering import _ranged
+from carryover.plans import handover, migration
 from carryover.settings import DEFAULTS
+from carryover.sources.target import Target
 from tests.comparison import rows
 from tests.tables import write_tables
 
@@ -22,6 +26,22 @@ def build(spark, tmp_path_factory):
     return single_load(spark, data, None, DEFAULTS).run(accounts.accounts)
 
 
+@pytest.fixture
+def beside_target(spark, tmp_path):
+    """Two built accounts, and a target with the first one's id and accounts of two loads."""
+    own, other = DEFAULTS.load_id, DEFAULTS.load_id + 1
+    held = [(1, other, 1), (11, other, 1), (12, other, None), (13, own, 1), (14, own, None)]
+    data = write_tables(
+        tmp_path,
+        legacy_accounts=[{"debt_code": debt} for debt in (1, 2)],
+        target_rows=[
+            {"table_name": "account", "row_id": row_id, "load_id": load_id, "debt_code": debt}
+            for row_id, load_id, debt in held
+        ],
+    )
+    return single_load(spark, data, None, DEFAULTS).run(accounts.accounts)
+
+
 def joins_without_broadcast(frame, capsys):
     capsys.readouterr()
     frame.explain()
@@ -62,3 +82,27 @@ def test_a_small_sample_of_sort_keys_balances_the_ranges(spark, build, many_part
     keys = spark.range(80_000).selectExpr("IF(id % 2 = 0, 7, xxhash64(id)) AS key")
     ranges = _ranged(keys, ["key"]).groupBy(F.spark_partition_id()).count().collect()
     assert len(ranges) == 8 and max(size for _, size in ranges) <= 30_000
+
+
+def test_the_debts_that_a_target_holds_are_not_broadcast(spark, beside_target, capsys, monkeypatch):
+    monkeypatch.setattr(migration, "build_model", lambda *_: SimpleNamespace(build=beside_target))
+    listed = migration.migrate_into_target(spark, beside_target.source.folder)
+    assert joins_without_broadcast(listed, capsys)
+    assert sorted(rows(listed, "account_id", "is_new", "already_present")) == [
+        (1, False, False),
+        (11, False, False),
+        (12, False, False),
+        (13, True, True),
+        (14, True, False),
+    ]
+
+
+def test_the_ids_that_a_target_has_taken_are_not_broadcast(beside_target, capsys, monkeypatch):
+    def fetch(search, _):
+        assert joins_without_broadcast(search, capsys)
+        return search.collect()
+
+    monkeypatch.setattr(handover, "collect_bookkeeping", fetch)
+    target = Target(beside_target.source, beside_target.warehouse)
+    tables = {"account": beside_target.table("account")}
+    assert handover._overrun_loads(beside_target, target, tables) == {DEFAULTS.load_id}
