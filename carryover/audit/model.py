@@ -38,8 +38,10 @@ def _references(warehouse: Warehouse) -> tuple[list[tuple[str, str, str]], DataF
     if not cells or not parents:
         raise MigrationError(f"no linked tables are published in {warehouse.root}")
     counted = one_per_key(union_all(cells), ["load_id", *_LINK, "id"], F.count("*").alias("n"))
+    # These are all ids of the model: too many to broadcast, and unlike a hash table a sort spills.
+    ids = union_all(parents).hint("merge")
     return links, (
-        flag_matching(counted, union_all(parents), ["load_id", "parent_table", "id"], "found")
+        flag_matching(counted, ids, ["load_id", "parent_table", "id"], "found")
         .groupBy("load_id", *_LINK, "found", F.expr("IF(found, NULL, id) AS id"))
         .agg(F.sum("n").alias("row_count"))
     )
