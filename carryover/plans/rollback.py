@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Collection
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from carryover.model.build import model_tables
 from carryover.operators.conform import union_all
 from carryover.operators.graph import dependents
 from carryover.plans.loads import LoadRegister
-from carryover.runtime import local_frame
-from carryover.scratch import discarding_intermediates
+from carryover.runtime import MAX_TABLES_PER_JOB, local_frame
+from carryover.scratch import discarding_intermediates, materialize_each
 from carryover.sources.source import Source
 from carryover.sources.target import REFERENCE_COLUMNS, Target, rows_per_part
 from carryover.sources.warehouse import Warehouse
@@ -122,6 +123,7 @@ def clear_from_target(warehouse: Warehouse, load_ids: Collection[int]) -> None:
         _roll_back(target, entered)
 
 
+@discarding_intermediates()
 def withdraw_load(spark: SparkSession, output_dir: str, load_id: int) -> DataFrame:
     """Take back a load that was published here, and show the rows that each table has lost.
 
@@ -139,12 +141,16 @@ def withdraw_load(spark: SparkSession, output_dir: str, load_id: int) -> DataFra
         own = {table: warehouse.read_slices(table, "load_id", [load_id]) for table in tables}
         return [own[table].selectExpr(f"'{table}' table_name", f"{weight} n") for table in tables]
 
+    def net_rows(lines: Collection[DataFrame]) -> DataFrame:
+        return union_all(lines).groupBy("table_name").agg(F.sum("n").alias("n"))
+
     with warehouse.as_one_commit():
-        lines = [local_frame(spark, [(table, 0) for table in tables], "table_name string, n int")]
-        lines += stored_rows(1)
+        zeros = local_frame(spark, [(table, 0) for table in tables], "table_name string, n bigint")
+        before = stored_rows(1)
         clear_from_target(warehouse, list(filter(register.knows, [load_id])))
         register.withdraw([load_id])
-        lost = union_all(lines + stored_rows(-1)).groupBy("table_name")
+        counts = map(net_rows, batched(before + stored_rows(-1), MAX_TABLES_PER_JOB))
+        lost = materialize_each([zeros, *counts], "withdrawn").groupBy("table_name")
         lost = lost.agg(F.sum("n").alias("row_count"), F.expr(f"{load_id}L AS withdrawn_load"))
         report = warehouse.write(WITHDRAWALS, lost, "withdrawn_load", [load_id], replaces=False)
         warehouse.commit(report)

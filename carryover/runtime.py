@@ -21,6 +21,9 @@ Result = TypeVar("Result")
 
 MAX_BOOKKEEPING_ROWS = 200_000
 MAX_CONCURRENT_JOBS = 8
+# Each task reports the metrics of all scans in its stage to Spark's driver, not just of its own.
+# So what a union of tables sends there grows with the number of tables times that of all tasks.
+MAX_TABLES_PER_JOB = 6
 
 # These change how a plan runs, never what it returns.
 _PREFERENCES = {

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carryover import filesystem
 from carryover.errors import MigrationError
+from carryover.runtime import concurrently
 
 _lock = threading.Lock()
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
@@ -56,6 +57,17 @@ def materialize(
     return stored
 
 
+def materialize_each(frames: Sequence[DataFrame], label: str) -> DataFrame:
+    """Store frames of one layout side by side, each by its own job, and read them in one scan."""
+
+    def save(first: DataFrame, folder: str) -> DataFrame:
+        spark = first.sparkSession
+        concurrently(spark, lambda n: frames[n].write.parquet(f"{folder}/{n}"), range(len(frames)))
+        return spark.read.schema(first.schema).parquet(folder, recursiveFileLookup=True)
+
+    return materialize(frames[0], label, save)
+
+
 @contextmanager
 def discarding_intermediates() -> Iterator[None]:
     """On leaving, remove the folders that :func:`materialize` created inside, and no others.
