@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from carryover.functions.literals import constant, sql_literal
 from carryover.functions.text import quoted
 from carryover.operators.aggregate import zero_filled
 from carryover.operators.conform import union_all
-from carryover.runtime import collect_bookkeeping
-from carryover.scratch import discarding_intermediates, materialize
+from carryover.runtime import MAX_TABLES_PER_JOB, collect_bookkeeping
+from carryover.scratch import discarding_intermediates, materialize_each
 from carryover.sources.source import Source
 from carryover.sources.target import ORIGINAL, TARGET, Target
 from carryover.sources.warehouse import Warehouse
@@ -77,7 +78,9 @@ def take_census(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         scans.append(target.rows().selectExpr(f"'{IN_TARGET}' AS store", "table_name", *LINEAGE))
     if not scans:
         raise MigrationError(f"there is no target, and nothing is published in {warehouse.root}")
-    lineages = materialize(union_all(scans).groupBy(*_TABLE, *LINEAGE).count(), "lineages")
+    groups = map(union_all, batched(scans, MAX_TABLES_PER_JOB))
+    counts = [rows.groupBy(*_TABLE, *LINEAGE).count() for rows in groups]
+    lineages = materialize_each(counts, "lineages")
     tables += [(IN_TARGET, name, *has) for name, has in _target_tables(target, lineages).items()]
 
     loads = union_all([known_loads(source, warehouse), lineages.select("load_id").dropna()])

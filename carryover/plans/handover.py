@@ -11,6 +11,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +23,12 @@ from carryover.model.progress import Trace
 from carryover.operators.conform import union_all
 from carryover.operators.joins import shuffled
 from carryover.operators.ordering import assign_ids
-from carryover.runtime import collect_bookkeeping
+from carryover.runtime import MAX_TABLES_PER_JOB, collect_bookkeeping, concurrently
 from carryover.scratch import discarding_intermediates
 from carryover.sources import layouts
 from carryover.sources.id_ranges import ANY_TABLE
 from carryover.sources.target import REFERENCE_COLUMNS, Part, Target
+from carryover.sources.warehouse import Write
 
 log = logging.getLogger(__name__)
 
@@ -120,6 +122,25 @@ def _renumber(build: Build, names: Sequence[str]) -> None:
     )
 
 
+def _add_tables(build: Build, target: Target, tables: Mapping[str, DataFrame]) -> list[Write]:
+    """Write the tables' rows for the target, a few tables at a time and without committing."""
+    layout, first = StructType.fromDDL(layouts.TARGET_ROWS), partial(build.reserve, ANY_TABLE)
+
+    def united(names: Sequence[str]) -> DataFrame:
+        return union_all(_as_target_rows(name, tables[name], layout) for name in names)
+
+    numbered = [name for name, rows in tables.items() if f"{name}_id" in rows.columns]
+    groups = {names: united(names) for names in batched(numbered, MAX_TABLES_PER_JOB)}
+    for names in batched([name for name in tables if name not in numbered], MAX_TABLES_PER_JOB):
+        groups[names] = assign_ids(united(names).drop("row_id"), "row_id", [], first)
+
+    def add(names: Sequence[str]) -> Write:
+        parts = [Part(target_name(name), load_id) for name in names for load_id in build.load_ids]
+        return target.add(parts, groups[names].select(layout.names), build.partitioned)
+
+    return concurrently(build.source.spark, add, groups)
+
+
 @discarding_intermediates()
 def enter_loads(build: Build, target: Target) -> None:
     """Add the loads' rows of every business table to the target. Its own rows are not rewritten.
@@ -135,13 +156,5 @@ def enter_loads(build: Build, target: Target) -> None:
             loads = [load for load in build.loads if load.load_id in overrun]
             _renumber(replace(build, loads=loads), built)
             tables = {name: build.table(name) for name in tables}
-        layout, numbered, others = StructType.fromDDL(layouts.TARGET_ROWS), [], []
-        for name, rows in tables.items():
-            has_id = f"{name}_id" in rows.columns
-            (numbered if has_id else others).append(_as_target_rows(name, rows, layout))
-        if others:
-            first = partial(build.reserve, ANY_TABLE)
-            numbered.append(assign_ids(union_all(others).drop("row_id"), "row_id", [], first))
-        parts = [Part(target_name(name), load_id) for name in tables for load_id in build.load_ids]
-        entered = target.add(parts, union_all(numbered), build.partitioned)
-        target.commit(entered, *build.ids.records(build.trace.id_ranges))
+        entered = _add_tables(build, target, tables)
+        target.commit(*entered, *build.ids.records(build.trace.id_ranges))
