@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from carryover.plans.gates import REFUSED, STAGING_FAILED, SUCCESS
 from carryover.plans.measures import STAGING, TARGET, Measure, figure_totals, money_of
 from carryover.plans.run import Run
 from carryover.plans.verdicts import next_run_no
-from carryover.runtime import local_frame
-from carryover.scratch import discarding_intermediates, materialize
+from carryover.runtime import MAX_TABLES_PER_JOB, local_frame
+from carryover.scratch import discarding_intermediates, materialize, materialize_each
 from carryover.settings import DEFAULTS, Settings
 from carryover.sources.extracts import KEYWORDS
 from carryover.sources.layouts import STAGED_TABLES
@@ -75,6 +76,14 @@ def postings(rows: DataFrame, stage: str, table: str, money: Mapping[str, str])
     return rows.selectExpr(*line, "1L AS row_count", *figures)
 
 
+def _line_sums(posted: DataFrame, line: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """The rows and every figure of each line, given all its postings."""
+    no_money = dict.fromkeys(totals, F.lit(None).cast(MONEY_TOTAL))
+    sums = union_all([posted, posted.limit(0).withColumns(no_money)]).groupBy(*line)
+    money = [total.alias(name) for name, total in totals.items()]
+    return sums.agg(F.sum("row_count").alias("row_count"), *money)
+
+
 def summarize(
     clients: DataFrame,
     lines: Mapping[str, Collection[str]],
@@ -87,10 +96,7 @@ def summarize(
     The same money appears in several tables, so adding it up would count it more than once. Every
     client has the ``lines``, and also those that the ``details``, a few rows per line, name for it.
     """
-    no_money = dict.fromkeys(totals, F.lit(None).cast(MONEY_TOTAL))
-    sums = union_all([posted, posted.limit(0).withColumns(no_money)]).groupBy(*_LINE)
-    money = [total.alias(name) for name, total in totals.items()]
-    parts = [sums.agg(F.sum("row_count").alias("row_count"), *money)]
+    parts = [_line_sums(posted, _LINE, totals)]
     if named := [{"stage": stage, "table_name": name} for stage in lines for name in lines[stage]]:
         parts.append(unpivot_roles(clients, ["client_code"], named).selectExpr("*", "true wanted"))
     if details is not None:
@@ -149,6 +155,15 @@ def _built(run: Run, measures: Sequence[Measure], line: str, figure: Figure) ->
     yield posted.drop("row_count") if figure.distinct_on else posted
 
 
+def _built_sums(run: Run, measures: Sequence[Measure], targets: Mapping[str, Figure]) -> DataFrame:
+    """Each load's sums per built table. One job sees a whole line, so even an average is exact."""
+    totals, sums = figure_totals(measures), []
+    for lines in batched(targets, MAX_TABLES_PER_JOB):
+        built = [part for line in lines for part in _built(run, measures, line, targets[line])]
+        sums.append(_line_sums(union_all(built), ("load_id", *_LINE[1:]), totals))
+    return materialize_each(sums, "sums")
+
+
 def _step_times(run: Run, targets: Mapping[str, Figure]) -> DataFrame:
     lines = constant({one.table: line for line, one in targets.items()}, "map<string, string>")
     steps = run.build.table(PROGRESS).select("*", F.explode("writes").alias("written"))
@@ -179,6 +194,7 @@ def _with_outcome(lines: DataFrame, elapsed: Span) -> DataFrame:
     )
 
 
+@discarding_intermediates()
 def report_run(
     run: Run,
     measures: Sequence[Measure],
@@ -207,8 +223,7 @@ def report_run(
         details.append(renamed.withColumn("stage", F.lit(STAGING)).select(nothing.columns))
     if build.loads:
         owners = F.broadcast(clients.select("load_id", "client_code"))
-        built = [part for line in targets for part in _built(run, measures, line, targets[line])]
-        posted.append(union_all(built).join(owners, "load_id"))
+        details.append(_built_sums(run, measures, targets).join(owners, "load_id"))
         details.append(_step_times(run, targets).join(owners, "load_id"))
     totals = figure_totals(measures)
     summary = summarize(clients, lines, union_all(posted), totals, union_all(details))
