@@ -5,7 +5,8 @@ Every node is stored as a row that links to its parent. A node's id spells its p
 and the children of n are 2n and 2n + 1.
 
 Building and climbing both work on *tiles*, the subtrees of a few levels below every so many levels.
-A tile has a bounded size, and lets one shuffle do for all its levels.
+A tile has a bounded size, and lets one shuffle do for all its levels. The leaves of a tile share
+the way from its top to the root, so the recursion climbs that way once for all of them.
 """
 
 from __future__ import annotations
@@ -22,19 +23,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from carryover.functions.text import quoted
 from carryover.llm.frames import column, packed, unpacked
 from carryover.operators.conform import union_all
-from carryover.operators.joins import keep_matching, one_per_key
+from carryover.operators.joins import keep_matching, one_per_key, shuffled
 from carryover.operators.ordering import assign_ids
 from carryover.runtime import tune
 from carryover.scratch import materialize
 
 ROOT = 1
 TILE_LEVELS = 8
-# A tile is copied once per so many leaves below it, so that no task meets all leaves at the root.
+# A tile is copied once per so many leaves below it, so that no task meets all ways at the root.
 LANE_LEAVES = 4096
 
 _DEEPEST = 62
+_MOST_TASKS = 2**31 - 1
 _NODE = """node_id bigint, hash binary, first_leaf bigint, last_leaf bigint, below_subroot int,
     parent_id bigint, sibling binary"""
 
@@ -72,6 +75,11 @@ class Manifest:
         found = self.nodes.where(F.col("node_id") == ROOT).first()
         return found and found["hash"].hex()
 
+    def depth(self) -> int:
+        """How many links lead from the deepest leaf to the root."""
+        deepest = self.leaves.agg(F.max("node_id")).first()[0] or ROOT
+        return deepest.bit_length() - 1
+
     def summary(self) -> DataFrame:
         """Each ``group`` with its number of ``leaves`` and its ``subroot``, beside the ``root``."""
         subroots = self.nodes.where("below_subroot = 0").selectExpr(
@@ -109,13 +117,29 @@ def _depth(node_id: str) -> str:
     return f"(length(bin({node_id})) - 1)"
 
 
-def _rung(node_id: str, tile_levels: int) -> str:
-    """How many links lead from a node, which is not the root, to the top of its tile."""
-    return f"(({_depth(node_id)} - 1) % {tile_levels} + 1)"
+@dataclass(frozen=True)
+class _Tiling:
+    """The cut of a tree of some ``depth`` into tiles of so many ``levels``.
+
+    It starts at the deepest leaves, so that their tiles are full and have few tops to go on from.
+    The root's tile takes the levels that are left.
+    """
+
+    depth: int
+    levels: int
+
+    def rung(self, node_id: str) -> str:
+        """How many links lead from a node to the top of its tile; none from the root."""
+        own = _depth(node_id)
+        return f"least({self.levels} - ({self.depth} - {own}) % {self.levels}, {own})"
 
+    def top(self, node_id: str) -> str:
+        return f"shiftright({node_id}, {self.rung(node_id)})"
 
-def _tile(node_id: str, tile_levels: int) -> str:
-    return f"shiftright({node_id}, {_rung(node_id, tile_levels)})"
+
+def _in_few_tasks(tiles: DataFrame, top_depth: int) -> DataFrame:
+    """Start no more tasks than a tree has nodes at the depth of these tiles' tops."""
+    return tiles.coalesce(min(1 << max(top_depth, 0), _MOST_TASKS))
 
 
 def _grow_tile(top_id: int, members: Iterable[_Node]) -> Iterator[_Node]:
@@ -134,7 +158,7 @@ def _grow_tile(top_id: int, members: Iterable[_Node]) -> Iterator[_Node]:
     yield unlinked[top_id]
 
 
-def _grow_tiles(members: DataFrame, tile_levels: int) -> DataFrame:
+def _grow_tiles(members: DataFrame, tiling: _Tiling, top_depth: int) -> DataFrame:
     layout = to_arrow_schema(StructType.fromDDL(_NODE))
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +170,9 @@ def _grow_tiles(members: DataFrame, tile_levels: int) -> DataFrame:
         for some in batched(nodes, 10_000):
             yield pa.record_batch(list(map(list, zip(*some))), schema=layout)
 
-    tiled = members.selectExpr(f"{_tile('node_id', tile_levels)} AS tile", *_Node._fields[:5])
-    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(grow, _NODE)
+    tiled = members.selectExpr(f"{tiling.top('node_id')} AS tile", *_Node._fields[:5])
+    dealt = _in_few_tasks(tiled.repartition("tile"), top_depth)
+    return dealt.sortWithinPartitions("tile").mapInArrow(grow, _NODE)
 
 
 def _placed_leaves(hashed: DataFrame) -> tuple[DataFrame, int]:
@@ -192,10 +217,11 @@ def build_manifest(
         "node_id", "hash", "leaf_no first_leaf", "leaf_no last_leaf", "height below_subroot",
         "bigint(NULL) parent_id", "binary(NULL) sibling",
     )
-    linked, tops = [], bottom.limit(0)
-    for top_depth in reversed(range(0, depth, tile_levels)):
+    linked, tops, tiling = [], bottom.limit(0), _Tiling(depth, tile_levels)
+    for top_depth in range(depth - tile_levels, -tile_levels, -tile_levels):
         within = F.expr(_depth("node_id")).between(top_depth + 1, top_depth + tile_levels)
-        grown = materialize(_grow_tiles(tops.union(bottom.where(within)), tile_levels), "nodes")
+        members = tops.union(bottom.where(within))
+        grown = materialize(_grow_tiles(members, tiling, top_depth), "nodes")
         linked.append(grown.where("parent_id IS NOT NULL"))
         tops = grown.where("parent_id IS NULL")
     nodes = union_all([*linked, tops]) if linked else bottom
@@ -220,7 +246,7 @@ def _presented_leaves(manifest: Manifest, documents: DataFrame) -> DataFrame:
     added = changes.where("listed = 0").selectExpr("key AS new_key", "hash")
     substitutes = one_per_key(added, ["new_key"], F.min("hash").alias("substitute"))
     lost = changes.where("found < listed").join(substitutes, F.expr("key <=> new_key"), "left")
-    lost = materialize(lost.selectExpr("hash", "substitute", "true AS lost"), "lost")
+    lost = lost.selectExpr("hash", "substitute", "true AS lost")
     presented = F.expr("IF(lost, substitute, hash)")
     return manifest.leaves.join(lost, "hash", "left").withColumn("presented", presented)
 
@@ -230,52 +256,96 @@ def _slot(node_id: str, rung: str) -> str:
     return f"int({node_id} % shiftleft(1L, {rung}) + shiftleft(1L, {rung}))"
 
 
-def _links_by_tile(nodes: DataFrame, tile_levels: int, lane_leaves: int) -> DataFrame:
-    """One row per tile and lane, with the ``links`` of the tile's nodes in their slots."""
+def _links_by_tile(nodes: DataFrame, tiling: _Tiling) -> DataFrame:
+    """One row per tile, with the ``links`` of its nodes in their slots and its span of leaves."""
     link = "struct(parent_id, sibling, IF(below_subroot = 0, hash, NULL) AS subroot)"
-    slot = _slot("node_id", _rung("node_id", tile_levels))
+    slot = _slot("node_id", tiling.rung("node_id"))
     tiles = (
         nodes.where("parent_id IS NOT NULL")
-        .groupBy(F.expr(f"{_tile('node_id', tile_levels)} AS top_id"))
+        .groupBy(F.expr(f"{tiling.top('node_id')} AS top_id"))
         .agg(
             F.expr(f"map_from_entries(collect_list(struct({slot}, {link}))) AS by_slot"),
-            F.expr(f"min(first_leaf) DIV {lane_leaves} AS first_lane"),
-            F.expr(f"max(last_leaf) DIV {lane_leaves} AS last_lane"),
+            F.min("first_leaf").alias("first_leaf"),
+            F.max("last_leaf").alias("last_leaf"),
         )
     )
     links = "transform(sequence(0, array_max(map_keys(by_slot))), slot -> by_slot[slot])"
-    lanes = "explode(sequence(first_lane, last_lane)) AS lane"
-    return tiles.withColumn("links", F.expr(links)).selectExpr("top_id", "links", lanes)
+    return tiles.withColumn("links", F.expr(links)).drop("by_slot")
+
+
+def _upper_tiles(nodes: DataFrame, tiling: _Tiling, lane_leaves: int) -> DataFrame:
+    """The tiles above the deepest ones, each once per ``lane`` of the leaves below it."""
+    upper = nodes.where(F.col("node_id") < 2 << max(tiling.depth - tiling.levels, 0))
+    tiles = _in_few_tasks(_links_by_tile(upper, tiling), tiling.depth - 2 * tiling.levels)
+    lanes = f"explode(sequence(first_leaf DIV {lane_leaves}, last_leaf DIV {lane_leaves})) AS lane"
+    return tiles.selectExpr("top_id", "links", lanes)
+
+
+def _tops(leaves: DataFrame, tiling: _Tiling, lane_leaves: int) -> DataFrame:
+    """The ``top_id`` of each tile that holds some of the leaves, and a ``lane`` for it to take."""
+    tiles = leaves.groupBy(F.expr(f"{tiling.top('node_id')} AS top_id"))
+    return tiles.agg(F.expr(f"min(leaf_no) DIV {lane_leaves} AS lane"))
+
+
+def _way_from(node_id: str) -> str:
+    """A way that has passed no sibling and no subroot yet."""
+    return f"""named_struct(
+        'node_id', {node_id},
+        'siblings', CAST(array() AS array<binary>),
+        'subroot', binary(NULL))"""
+
+
+def _through_tile(way: str, tiling: _Tiling) -> str:
+    """A way, taken on along the ``links`` of the tile in which it ends, up to that tile's top."""
+    link = f"links[{_slot('at.node_id', 'rung')}]"
+    return f"""aggregate(
+        array_remove(sequence({tiling.rung(f"{way}.node_id")}, 0, -1), 0),
+        {way},
+        (at, rung) -> named_struct(
+            'node_id', {link}.parent_id,
+            'siblings', array_append(at.siblings, {link}.sibling),
+            'subroot', coalesce(at.subroot, {link}.subroot)))"""
 
 
-def _climb(starts: DataFrame, tiles: DataFrame, tile_levels: int) -> DataFrame:
-    """Take every start to the root. Each turn of the recursion follows its links through a tile."""
-    link = f"tile.links[{_slot('at.node_id', 'rung')}]"
-    sibling = _hex(f"{link}.sibling")
+def _climb(tops: DataFrame, tiles: DataFrame, tiling: _Tiling) -> DataFrame:
+    """The way ``above`` each top. Each turn of the recursion follows its links through a tile."""
     statement = f"""
-        WITH RECURSIVE climb (key, leaf_id, leaf, lane, reached) AS (
-            SELECT key, node_id, hash, lane, named_struct(
-                'node_id', node_id,
-                'folded', presented,
-                'siblings', CAST(array() AS array<binary>),
-                'subroot', binary(NULL))
-            FROM {{starts}}
+        WITH RECURSIVE climb (top_id, lane, way) AS (
+            SELECT top_id, lane, {_way_from("top_id")} FROM {{tops}}
             UNION ALL
-            SELECT /*+ SHUFFLE_HASH(tile) */ key, leaf_id, leaf, climb.lane, aggregate(
-                sequence({_rung("reached.node_id", tile_levels)}, 1, -1),
-                reached,
-                (at, rung) -> named_struct(
-                    'node_id', {link}.parent_id,
-                    'folded', unhex(sha2(IF(at.node_id % 2 = 0,
-                        {_hex("at.folded")} || coalesce({sibling}, ''),
-                        {sibling} || {_hex("at.folded")}), 256)),
-                    'siblings', array_append(at.siblings, {link}.sibling),
-                    'subroot', coalesce(at.subroot, {link}.subroot)))
+            SELECT /*+ SHUFFLE_HASH(tile) */ climb.top_id, climb.lane,
+                {_through_tile("way", tiling)}
             FROM climb JOIN {{tiles}} AS tile
-                ON tile.top_id = {_tile("reached.node_id", tile_levels)} AND tile.lane = climb.lane
-            WHERE reached.node_id != {ROOT})
-        SELECT key, leaf_id, leaf, reached.* FROM climb WHERE reached.node_id = {ROOT} LIMIT ALL"""
-    return starts.sparkSession.sql(statement, starts=starts, tiles=tiles)
+                ON tile.top_id = {tiling.top("way.node_id")} AND tile.lane = climb.lane
+            WHERE way.node_id != {ROOT})
+        SELECT top_id, way AS above FROM climb WHERE way.node_id = {ROOT} LIMIT ALL"""
+    return tops.sparkSession.sql(statement, tops=tops, tiles=materialize(tiles, "tiles"))
+
+
+def _with_proofs(
+    leaves: DataFrame, nodes: DataFrame, ways: DataFrame, tiling: _Tiling
+) -> DataFrame:
+    """Add a leaf's ``siblings`` and ``subroot``: its way through its tile, then the way above.
+
+    A leaf that is the root has no links, and a lone group's subroot is passed by no way.
+    """
+    links = _links_by_tile(nodes, tiling).select("top_id", "links")
+    tiles = ways.join(shuffled(links), "top_id", "left")
+    placed = leaves.withColumn("top_id", F.expr(tiling.top("node_id")))
+    started = placed.join(shuffled(tiles), "top_id").withColumn("way", F.expr(_way_from("node_id")))
+    return started.withColumn("below", F.expr(_through_tile("way", tiling))).selectExpr(
+        *map(quoted, leaves.columns),
+        f"transform(below.siblings || above.siblings, sibling -> {_hex('sibling')}) AS siblings",
+        f"{_hex('coalesce(below.subroot, above.subroot)')} AS subroot",
+    )
+
+
+def _fold(leaf: str, leaf_id: str) -> str:
+    """The root, in hexadecimal, that a hash gives with the ``siblings`` of a leaf."""
+    steps = f"""transform(siblings, (sibling, level) ->
+        struct(coalesce(sibling, '') AS other, shiftright({leaf_id}, level) % 2 = 1 AS is_left))"""
+    parent = "sha2(IF(step.is_left, step.other || below, below || step.other), 256)"
+    return f"aggregate({steps}, {_hex(leaf)}, (below, step) -> {parent})"
 
 
 def verify_leaves(
@@ -298,30 +368,34 @@ def verify_leaves(
     change only the plan: with one level per tile, each turn of the recursion follows one link.
     """
     tune(documents.sparkSession)
-    lane = F.expr(f"leaf_no DIV {lane_leaves}")
-    starts = _presented_leaves(manifest, documents).withColumn("lane", lane)
-    tiles = materialize(_links_by_tile(manifest.nodes, tile_levels, lane_leaves), "tiles")
-    arrived = _climb(starts, tiles, tile_levels)
-    proved = arrived.withColumn("root", F.lit(manifest.root()).cast("string")).selectExpr(
+    tiling = _Tiling(manifest.depth(), tile_levels)
+    tops = _tops(manifest.leaves, tiling, lane_leaves)
+    ways = _climb(tops, _upper_tiles(manifest.nodes, tiling, lane_leaves), tiling)
+    proved = _with_proofs(_presented_leaves(manifest, documents), manifest.nodes, ways, tiling)
+    roots = {
+        "root": F.lit(manifest.root()).cast("string"),
+        "folded_root": F.expr(_fold("presented", "node_id")),
+    }
+    verified = proved.withColumns(roots).selectExpr(
         "key",
-        "leaf_id",
-        f"{_hex('leaf')} AS leaf",
-        f"coalesce({_hex('subroot')}, root) AS subroot",
+        "node_id AS leaf_id",
+        f"{_hex('hash')} AS leaf",
+        "coalesce(subroot, root) AS subroot",
         "root",
-        f"transform(siblings, sibling -> {_hex('sibling')}) AS siblings",
-        f"{_hex('folded')} AS folded_root",
-        f"{_hex('folded')} <=> root AS verified",
+        "siblings",
+        "folded_root",
+        "folded_root <=> root AS verified",
     )
-    return proved.withColumnRenamed("key", manifest.key)
+    return verified.withColumnRenamed("key", manifest.key)
 
 
-def _nodes_above(nodes: DataFrame, leaves: DataFrame, tile_levels: int) -> DataFrame:
+def _nodes_above(nodes: DataFrame, leaves: DataFrame, tiling: _Tiling) -> DataFrame:
     """The nodes of just those tiles through which some leaves climb."""
-    depth = _depth("node_id")
-    tops = f"transform(sequence(0, {depth}, {tile_levels}), d -> shiftright(node_id, {depth} - d))"
+    top = tiling.top("shiftright(node_id, up)")
+    tops = f"array_distinct(transform(sequence(0, {_depth('node_id')}), up -> {top}))"
     passed = leaves.selectExpr(f"explode({tops}) AS tile")
     below_root = nodes.where("parent_id IS NOT NULL")
-    tiled = below_root.withColumn("tile", F.expr(_tile("node_id", tile_levels)))
+    tiled = below_root.withColumn("tile", F.expr(tiling.top("node_id")))
     return keep_matching(tiled, passed, ["tile"]).drop("tile")
 
 
@@ -344,19 +418,15 @@ def prove_rows(
     hashed = [column(manifest.key).alias("key"), leaf_hash(manifest.fields).alias("hash")]
     wanted = materialize(excerpt.select(*hashed).distinct(), "wanted")
     listed = keep_matching(manifest.leaves, wanted, ["hash"])
-    first = [F.min(name).alias(name) for name in ("key", "node_id", "leaf_no")]
-    lane = f"leaf_no DIV {lane_leaves} AS lane"
-    starts = one_per_key(listed, ["hash"], *first).selectExpr("*", "hash AS presented", lane)
-    starts = materialize(starts, "starts")
-    nodes = _nodes_above(manifest.nodes, starts, tile_levels)
-    tiles = keep_matching(_links_by_tile(nodes, tile_levels, lane_leaves), starts, ["lane"])
-    arrived = _climb(starts, materialize(tiles, "tiles"), tile_levels)
-    paths = arrived.selectExpr("leaf AS hash", "leaf_id", "siblings")
+    first = [F.min(name).alias(name) for name in ("node_id", "leaf_no")]
+    starts = materialize(one_per_key(listed, ["hash"], *first), "starts")
+    tiling = _Tiling(manifest.depth(), tile_levels)
+    nodes = materialize(_nodes_above(manifest.nodes, starts, tiling), "nodes")
+    tops = _tops(starts, tiling, lane_leaves)
+    tiles = keep_matching(_upper_tiles(nodes, tiling, lane_leaves), tops, ["lane"])
+    paths = _with_proofs(starts, nodes, _climb(tops, tiles, tiling), tiling)
     proved = wanted.join(paths, "hash", "left").selectExpr(
-        "key",
-        f"{_hex('hash')} AS leaf",
-        "leaf_id",
-        f"transform(siblings, sibling -> {_hex('sibling')}) AS siblings",
+        "key", f"{_hex('hash')} AS leaf", "node_id AS leaf_id", "siblings"
     )
     return proved.withColumnRenamed("key", manifest.key)
 
@@ -373,10 +443,7 @@ def check_proofs(proved: DataFrame, fields: Sequence[str], root: str) -> DataFra
     """
     is_sound = """leaf_id IS NOT NULL AND forall(siblings,
         sibling -> sibling IS NULL OR length(sibling) = 64 AND sibling NOT RLIKE '[^0-9a-f]')"""
-    steps = """transform(siblings, (sibling, level) ->
-        struct(coalesce(sibling, '') AS other, shiftright(leaf_id, level) % 2 = 1 AS is_left))"""
-    parent = "sha2(IF(step.is_left, step.other || below, below || step.other), 256)"
-    folded = f"IF({is_sound}, aggregate({steps}, {_hex('leaf')}, (below, step) -> {parent}), NULL)"
+    folded = f"IF({is_sound}, {_fold('leaf', 'leaf_id')}, NULL)"
     hashed = proved.select(packed(proved), "leaf_id", "siblings", leaf_hash(fields).alias("leaf"))
     results = {"folded_root": F.col("folded"), "verified": F.col("folded").eqNullSafe(root.lower())}
     return unpacked(hashed.withColumn("folded", F.expr(folded)), results)

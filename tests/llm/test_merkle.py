@@ -22,6 +22,7 @@ from carryover.llm.queries import (
 )
 from tests.comparison import in_order, rows
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of
+from tests.shuffles import recursed_rows
 
 LAYOUT = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 PROOF = ("doc_id", "leaf", "subroot", "root", "siblings", "folded_root", "verified")
@@ -82,6 +83,25 @@ def test_proofs_equal_brute_force_whatever_the_tiles(spark, tile_levels, lane_le
     assert "UnionLoop" in plan_of(result)
 
 
+@pytest.mark.parametrize("size", [256, 257], ids=["whole tiles", "one level more"])
+def test_the_leaves_of_a_tile_climb_as_one(spark, session_conf, size):
+    session_conf({"spark.sql.cteRecursionRowLimit": "5"})
+    documents = [(n, "s", "en", n, "copy") for n in range(size)]
+    table = frame(spark, documents, LAYOUT)
+    manifest = build_manifest(table, MANIFEST_FIELDS)
+    verified = verify_leaves(manifest, table, tile_levels=4, lane_leaves=24)
+    assert 0 < recursed_rows(verified) < size / 4
+    assert 0 < recursed_rows(prove_rows(manifest, table, tile_levels=4, lane_leaves=24)) < size / 4
+    assert found_proofs(verified) == Counter(proofs(documents))
+
+
+def test_the_root_is_grown_by_one_task(spark, many_partitions):
+    documents = [(n, "s", "en", n, "copy") for n in range(40)]
+    manifest = build_manifest(frame(spark, documents, LAYOUT), MANIFEST_FIELDS)
+    assert len(manifest.nodes.inputFiles()) == 1
+    assert manifest.root() == next(proofs(documents))[3]
+
+
 def test_odd_rows_repeats_and_clashing_columns(spark, session_conf):
     session_conf({"spark.sql.cteRecursionRowLimit": "5"})
     documents = [(n, None, "xx", None, text) for n, text in enumerate([*ODD_TEXTS, "é" * 10**6])]

@@ -29,3 +29,13 @@ def shuffled_rows(frame: DataFrame, column: str) -> int:
         for node in _operators(frame._jdf.queryExecution().executedPlan())
         if node.nodeName() == "Exchange" and column in node.schema().fieldNames()
     )
+
+
+def recursed_rows(frame: DataFrame) -> int:
+    """Run a query, and count the rows that all turns of its recursions make."""
+    frame.collect()
+    return sum(
+        node.metrics().apply("numOutputRows").value()
+        for node in _operators(frame._jdf.queryExecution().executedPlan())
+        if node.nodeName() == "UnionLoop"
+    )
